@@ -66,7 +66,6 @@ def begin(start: np.ndarray) -> Search:
     )
 
 
-@np.errstate(all="ignore")
 def advance(search: Search, curve: Curve) -> Search:
     """Move on from the curve at `search.coef`: a new step if that point is no worse, else half the old one."""
     at_start = np.isneginf(search.value)

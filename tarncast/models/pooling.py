@@ -76,7 +76,6 @@ def _best_intercept(sample: Sample, slopes: np.ndarray) -> float:
     return float(intercept)
 
 
-@np.errstate(all="ignore")
 def _profile(sample: Sample, slopes: np.ndarray) -> dict:
     """A site's best intercept for the slopes, and its likelihood as a function of the slopes alone."""
     n, n_events = int(sample.trials.sum()), int(sample.events.sum())

@@ -56,7 +56,6 @@ class Sample:
     def _term_products(self) -> np.ndarray:
         return (self.design[:, :, None] * self.design[:, None, :]).reshape(len(self.design), -1)
 
-    @np.errstate(all="ignore")
     def curve(self, coef: np.ndarray, copies: np.ndarray | float = 1.0) -> Curve:
         """The likelihood at each row of `coef`, with every sample row counted `copies` times.
 
@@ -91,7 +90,8 @@ def per_sample(rows: DataFrame, keys: Sequence[str], work: Callable[[Sample, dic
 
     def run(key_values, table):
         key = {name: value.as_py() for name, value in zip(keys, key_values)}
-        return pa.Table.from_pylist([key | work(Sample.from_arrow(table), key)], schema=arrow_schema)
+        with np.errstate(all="ignore"):
+            return pa.Table.from_pylist([key | work(Sample.from_arrow(table), key)], schema=arrow_schema)
 
     return rows.select(*keys, "terms", "n", "n_events").groupBy(*keys).applyInArrow(run, schema)
 

@@ -1,32 +1,42 @@
 """The results of the queries stated in plain SQL, in DuckDB's dialect, for checking the Spark plans against.
 
-Each file in `sql` holds one SELECT over the input tables. A first line such as `-- uses: a, b` names other
-files that it reads as if they were tables. The SQL is written to be obviously right, not to scale.
+`sql/<module>/<query>.sql` holds one SELECT over the input tables, written to be obviously right rather than
+to scale. Its first line may name other files that it reads as if they were tables, and hand one of them a table:
+
+    -- uses: target_sites, logistic_fits(cases = daily_cases)
 """
 
 from __future__ import annotations
 
-from importlib.resources import files
+import re
+from collections.abc import Mapping
+from pathlib import Path
 
-_FOLDER = files(__package__) / "sql"
+_FILES = {path.stem: path for path in Path(__file__).with_name("sql").glob("*/*.sql")}
 _USES = "-- uses: "
+_USE = re.compile(r"(\w+)(?:\((\w+) = (\w+)\))?")
 
 
-def names() -> list[str]:
-    """Everything that has a definition: queries, and the steps that several of them share."""
-    return sorted(path.name.removesuffix(".sql") for path in _FOLDER.iterdir() if path.name.endswith(".sql"))
+def defined_queries() -> list[str]:
+    """The queries that have a definition."""
+    return sorted(name for name, path in _FILES.items() if path.parent.name != "shared")
 
 
 def statement(name: str) -> str:
-    """One self-contained statement for a definition."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_prerequisites(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _with_prerequisites(name: str) -> dict[str, str]:
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    first_line = text.partition("\n")[0]
-    steps: dict[str, str] = {}
-    for used in first_line.removeprefix(_USES).split(", ") if first_line.startswith(_USES) else ():
-        steps |= _with_prerequisites(used)
-    return steps | {name: text}
+    """One self-contained statement for a query's definition."""
+    return _expand(name, {})
+
+
+def _expand(name: str, handed: Mapping[str, str]) -> str:
+    if name in handed:
+        return handed[name]
+    text = _FILES[name].read_text(encoding="utf-8")
+    if not text.startswith(_USES):
+        return text
+    uses, _, select = text.removeprefix(_USES).partition("\n")
+    tables: dict[str, str] = {}
+    for used, table, source in _USE.findall(uses):
+        given = {table: _expand(source, handed)} if table else {}
+        tables |= given | {used: _expand(used, {**handed, **given})}
+    steps = ",\n".join(f"{table} AS (\n{query})" for table, query in tables.items())
+    return f"WITH {steps}\nSELECT * FROM (\n{select})\n"
