@@ -16,22 +16,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarncast.functions.cells import is_missing
 from tarncast.functions.dates import each_of, horizon_days
 from tarncast.functions.draws import keyed_normal, random_stream
 from tarncast.functions.values import clamp, count_missing, if_complete, inverse_logit, repeatable_mean, repeatable_sd
+from tarncast.models.newton import OK
 from tarncast.models.samples import logit_of
 from tarncast.models.site_fits import by_term, usable, with_centres
-from tarncast.operators.coverage import is_needed, runs_for
+from tarncast.operators import coverage
 from tarncast.operators.weather import member_features
 from tarncast.settings import DEFAULT_SEED, PREDICTORS, STANDARD_DESIGN, TERMS, EnsembleDesign
 
-FORECAST_DAY = ("site_id", "reference_datetime", "datetime")
+SITE_ISSUE = ("site_id", "reference_datetime")
+FORECAST_DAY = (*SITE_ISSUE, "datetime")
 
 
 def issue_weather(runs: DataFrame, issue_dates: Sequence[date], design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
     """The predictors per site, issue date, valid day and weather member, wherever the run has any row."""
-    features = member_features(runs_for(runs, issue_dates, design).where(is_needed(design)))
-    issued = features.withColumn("reference_datetime", F.date_add("run_date", design.weather_lag))
+    features = member_features(coverage.runs_for(runs, issue_dates, design).where(coverage.is_needed(design)))
+    issued = features.withColumn("reference_datetime", coverage.issue_date(design))
     return issued.select(*FORECAST_DAY, horizon_days().alias("horizon"), "driver_member", *PREDICTORS)
 
 
@@ -72,7 +75,9 @@ def _ready_to_draw(models: DataFrame, seed: int, design: EnsembleDesign) -> Data
     return with_centres(usable(models), design.digits).withColumns(streams)
 
 
-def coefficient_draws(models: DataFrame, seed: int = DEFAULT_SEED, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
+def coefficient_draws(
+    models: DataFrame, seed: int = DEFAULT_SEED, design: EnsembleDesign = STANDARD_DESIGN
+) -> DataFrame:
     """The coefficients that `simulate` gives each member, one row per site, member and term."""
     terms = by_term(_ready_to_draw(models, seed, design), centre="centre", std_error="se")
     draw = _coefficient_draw(F.col("centre"), F.col("std_error"), F.col("place"))
@@ -93,11 +98,10 @@ def simulate(
     `models` has a row per site, or per site and `reference_datetime` if every issue date has its own fit.
     For a partitioned write, `gather_by` names the column to rebalance by while the rows are still few.
     """
-    keys = [name for name in ("site_id", "reference_datetime") if name in models.columns]
-    fits = _ready_to_draw(models, seed, design).select(*keys, "centre", "se", "sigma", "coefficient_stream", "noise_stream")
+    keys = [name for name in SITE_ISSUE if name in models.columns]
     drawn = [_coefficient_draw(F.col("centre")[place], F.col("se")[place], F.lit(place)) for place in range(len(TERMS))]
     noise = F.col("sigma") * keyed_normal("noise_stream", "reference_datetime", "datetime", "parameter")
-    cells = weather.join(fits, keys)
+    cells = weather.join(_ready_to_draw(models, seed, design), keys)
     members = deal_members(cells.hint("rebalance", gather_by) if gather_by else cells, design).select(
         *FORECAST_DAY,
         "parameter",
@@ -120,3 +124,23 @@ def simulated_moments(members: DataFrame) -> DataFrame:
         if_complete("prediction", repeatable_mean("prediction")).alias("mean_pred"),
         if_complete("prediction", repeatable_sd("prediction")).alias("sd_pred"),
     )
+
+
+def site_outcomes(members: DataFrame, models: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
+    """Per site and issue date of `models`, its `days` with their `prob`, and any `reason` not to publish them.
+
+    `prob` is the mean of the members that have a prediction. There is one entry per day of the horizon at most.
+    """
+    forecasts = (
+        members.groupBy(*FORECAST_DAY)
+        .agg(repeatable_mean("prediction").alias("prob"), F.count("*").alias("n_members"))
+        .groupBy(*SITE_ISSUE)
+        .agg(F.collect_list(F.struct("datetime", "prob")).alias("days"), F.sum("n_members").alias("n_members"))
+    )
+    reason = (
+        F.when(is_missing("site_id"), "unusable_site_id")
+        .when(F.col("status") != OK, F.col("status"))
+        .when(F.col("n_members").isNull(), "no_weather_run")
+        .when(F.col("n_members") < design.members * design.days, "incomplete_weather_run")
+    )
+    return models.join(forecasts, list(SITE_ISSUE), "left").select(*SITE_ISSUE, "days", reason.alias("reason"))

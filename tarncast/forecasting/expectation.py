@@ -1,61 +1,61 @@
 """What the ensemble tends to with unlimited members, by integration in place of sampling.
 
-With independent normal coefficients the logit is normal, and the clamped process noise has moments in closed
-form. That leaves one integral over the logit.
+With normal coefficients the logit is normal, and the clamped process noise has moments in closed form.
+That leaves one integral over the logit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from numpy.polynomial.legendre import leggauss
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting.ensemble import FORECAST_DAY
 from tarncast.functions.normal import clamped_mean, clamped_sd, normal_cdf, normal_pdf
-from tarncast.functions.values import clamp, inverse_logit, weighted_mean
-from tarncast.models.samples import logit_of
-from tarncast.models.site_fits import independent_logit_sd, usable, with_centres
+from tarncast.functions.values import add_up, clamp, inverse_logit, weighted_mean
+from tarncast.models.diagnostics import independent_logit_sd
+from tarncast.models.samples import logit_of, model_terms
+from tarncast.models.site_fits import usable, with_centres
 from tarncast.settings import PREDICTORS, STANDARD_DESIGN, EnsembleDesign
 
 # The inverse logit is flat beyond this logit, and the normal density beyond this many sds. Within both
-# limits the integrand is smooth, and this many nodes keep the error below 1e-4 however wide the logit is.
-_FLAT_LOGIT = 11.0
-_FLAT_SDS = 5.5
-_NODES = 20
+# limits the integrand is smooth, and this many nodes keep the error below 2e-4 however wide the logit is.
+_FLAT_LOGIT = 10.0
+_FLAT_SDS = 5.0
+_NODES = 18
 
 
-def _fits(models: DataFrame, design: EnsembleDesign) -> DataFrame:
-    return with_centres(usable(models), design.digits).select("site_id", "centre", "se", "sigma")
+def with_fits(weather: DataFrame, models: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
+    """The rows of `issue_weather` that have all predictors and a usable model, with that model's columns."""
+    return weather.dropna(subset=list(PREDICTORS)).join(with_centres(usable(models), design.digits), "site_id")
 
 
-def _over_coefficients(rows: DataFrame) -> DataFrame:
-    """Expand each row into points, `probability` with `weight`, that stand for all its coefficient draws.
+def _over_logits(rows: DataFrame) -> DataFrame:
+    """Expand each row into points, `probability` with `weight`, that stand for its normal logit.
 
     They are Gauss-Legendre nodes, and one point at either end (`node` -1 and 1) for the mass beyond it.
     """
     mean, sd, node, z = F.col("logit_mean"), F.col("logit_sd"), F.col("node"), F.col("z")
     nodes, widths = (values.tolist() for values in leggauss(_NODES))
     points = F.arrays_zip(F.lit([-1.0, *nodes, 1.0]), F.lit([0.0, *widths, 0.0]))
-    ends = {
-        end: clamp((logit - mean) / sd, -_FLAT_SDS, _FLAT_SDS) for end, logit in (("low", -_FLAT_LOGIT), ("high", _FLAT_LOGIT))
-    }
+    low, high = (clamp((logit - mean) / sd, -_FLAT_SDS, _FLAT_SDS) for logit in (-_FLAT_LOGIT, _FLAT_LOGIT))
     half = (F.col("high") - F.col("low")) / 2
     weight = F.when(F.abs(node) == 1, normal_cdf(-node * z)).otherwise(half * F.col("width") * normal_pdf(z))
     return (
-        rows.withColumns({"logit_mean": logit_of(F.col("centre")), "logit_sd": independent_logit_sd()})
-        .withColumns(ends)
+        rows.withColumns({"low": low, "high": high})
         .select("*", F.inline(points).alias("node", "width"))
         .withColumn("z", F.col("low") + half * (node + 1))
         .withColumns({"probability": inverse_logit(mean + sd * z), "weight": weight})
     )
 
 
-def expected_probability(weather: DataFrame, models: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
-    """Per site, issue date and valid day, the expected prediction over the weather members that are complete."""
-    complete = weather.dropna(subset=list(PREDICTORS)).join(_fits(models, design), "site_id")
+def mean_prediction(logits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, `n_driver_members` rows of `logit_mean`, `logit_sd` and `sigma`, and their expected `prediction`."""
     return (
-        _over_coefficients(complete)
-        .groupBy(*FORECAST_DAY)
+        _over_logits(logits.select(*keys, "logit_mean", "logit_sd", "sigma"))
+        .groupBy(*keys)
         .agg(
             F.count_if(F.col("node") == 1).alias("n_driver_members"),
             weighted_mean(clamped_mean(F.col("probability"), F.col("sigma"))).alias("prediction"),
@@ -63,25 +63,40 @@ def expected_probability(weather: DataFrame, models: DataFrame, design: Ensemble
     )
 
 
+def expected_probability(weather: DataFrame, models: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
+    """Per site, issue date and valid day, the expected prediction over the weather members that are complete."""
+    logits = {"logit_mean": logit_of(F.col("centre")), "logit_sd": independent_logit_sd()}
+    return mean_prediction(with_fits(weather, models, design).withColumns(logits), FORECAST_DAY)
+
+
 def spread_by_source(weather: DataFrame, models: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
     """Per site, issue date and horizon, the sd of the forecast when only one source of uncertainty is on.
 
     With the weather off, the predictors are their means over the complete weather members.
     """
     keys = ["site_id", "reference_datetime", "horizon"]
-    central = inverse_logit(logit_of(F.col("centre")))
+    logit = logit_of(F.col("centre"))
+    term_sds = (F.avg(F.col("se")[place] * term) for place, term in enumerate(model_terms()))
     mean_weather = (
-        weather.dropna(subset=list(PREDICTORS))
-        .join(_fits(models, design), "site_id")
-        .groupBy(*keys, "centre", "se", "sigma")
-        .agg(F.stddev_pop(central).alias("sd_weather"), *(F.avg(name).alias(name) for name in PREDICTORS))
-        .withColumn("central", central)
+        with_fits(weather, models, design)
+        .groupBy(*keys)
+        .agg(
+            F.stddev_pop(inverse_logit(logit)).alias("sd_weather"),
+            F.avg(logit).alias("logit_mean"),
+            F.sqrt(add_up(F.pow(sd, 2) for sd in term_sds)).alias("logit_sd"),
+            F.max("sigma").alias("sigma"),
+        )
+        .withColumn("central", inverse_logit(F.col("logit_mean")))
+        .withColumn("sd_process", clamped_sd(F.col("central"), F.col("sigma")))
     )
     deviation = F.col("probability") - F.col("central")
     variance = weighted_mean(deviation * deviation) - F.pow(weighted_mean(deviation), 2)
     return (
-        _over_coefficients(mean_weather)
-        .groupBy(*keys, "sd_weather", "central", "sigma")
-        .agg(F.sqrt(F.greatest(variance, F.lit(0.0))).alias("sd_parameter"))
-        .select(*keys, "sd_weather", "sd_parameter", clamped_sd(F.col("central"), F.col("sigma")).alias("sd_process"))
+        _over_logits(mean_weather)
+        .groupBy(*keys)
+        .agg(
+            F.max("sd_weather").alias("sd_weather"),
+            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("sd_parameter"),
+            F.max("sd_process").alias("sd_process"),
+        )
     )

@@ -26,15 +26,19 @@ def verdicts(submissions: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def accepted_forecasts(judged: DataFrame, cells: DataFrame) -> DataFrame:
-    """The rows of the files that `verdicts` accepts, typed. A key may occur in several files."""
-    accepted = judged.where("accepted").select("submission_id", "submitted_at")
+def judged_cells(judged: DataFrame, cells: DataFrame) -> DataFrame:
+    """The rows of the files in `verdicts`, each with its file's `submitted_at` and `accepted`."""
+    return Lookup(judged.select("submission_id", "submitted_at", "accepted"), "submission_id").attach(cells)
+
+
+def accepted_forecasts(cells: DataFrame) -> DataFrame:
+    """The accepted rows among `judged_cells`, typed. A key may occur in several files."""
     dates = {name: parse_date(name) for name in ("reference_datetime", "datetime")}
     numbers = {name: parse_number(name) for name in ("depth_m", "prediction")}
-    typed = Lookup(accepted, "submission_id").attach(cells).withColumns(dates | numbers)
-    return typed.select(*FORECAST_KEY, "prediction", *PRECEDENCE)
+    return cells.where("accepted").withColumns(dates | numbers).select(*FORECAST_KEY, "prediction", *PRECEDENCE)
 
 
 def standing_forecasts(submissions: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per forecast key: that of the latest accepted file which holds it."""
-    return newest_per_key(accepted_forecasts(verdicts(submissions, cells), cells), FORECAST_KEY, PRECEDENCE)
+    accepted = accepted_forecasts(judged_cells(verdicts(submissions, cells), cells))
+    return newest_per_key(accepted, FORECAST_KEY, PRECEDENCE)

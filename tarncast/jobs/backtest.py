@@ -8,13 +8,14 @@ own finished work from half-written folders and from those of an earlier run.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting.ensemble import issue_weather, simulate
@@ -33,6 +34,8 @@ from tarncast.sources import archives, files
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.schemas import BACKTEST_MEMBERS
 
+logger = logging.getLogger(__name__)
+
 _RUN_MARKER = "_RUN"
 
 
@@ -62,12 +65,12 @@ def run_backtest(
     """
     spark, models_path, members_path = inputs.spark, f"{output}/models", f"{output}/members"
     settings = hashlib.sha256(repr((cutoff, seed, design, variable)).encode()).hexdigest()[:16]
-    run = _stopped_run(spark, models_path, settings) if resume else None
+    models_folder = files.Folder(spark, models_path)
+    run = _stopped_run(models_folder, settings) if resume else None
     if run is None:
         run = f"{_RUN_MARKER}-{settings}-{uuid.uuid4().hex}"
-        fits = fit_every_site(inputs.observations, inputs.weather_history, None, cutoff, variable)
-        files.replacing(fits).parquet(models_path)
-        files.mark(spark, models_path, run)
+        files.write_table(fit_every_site(inputs, None, cutoff, variable), models_path)
+        models_folder.touch(run)
     models = load_models(spark, models_path)
 
     pending = sorted(set(issue_dates) - archives.finished_issue_dates(spark, members_path, run))
@@ -76,6 +79,7 @@ def run_backtest(
         members = simulate(weather, models, seed, design, gather_by="reference_datetime")
         members = members.withColumn("variable", F.lit(variable)).select(*BACKTEST_MEMBERS.names)
         archives.replace_issue_dates(members, members_path, dates, run)
+        logger.info("saved the members of %d issue dates, up to %s", len(dates), dates[-1])
 
     return Backtest(
         archives.read_members(spark, members_path, BACKTEST_MEMBERS, issue_dates),
@@ -83,9 +87,9 @@ def run_backtest(
     )
 
 
-def _stopped_run(spark: SparkSession, models_path: str, settings: str) -> str | None:
+def _stopped_run(models: files.Folder, settings: str) -> str | None:
     """The name of the run whose fits are stored, if any are."""
-    run = next(iter(files.find(spark, models_path, f"{_RUN_MARKER}-*")), None)
+    run = next(iter(models.find(f"{_RUN_MARKER}-*")), None)
     if run is not None and not run.startswith(f"{_RUN_MARKER}-{settings}-"):
-        raise ValueError(f"cannot resume: {models_path} belongs to a run with another cutoff, seed, design or variable")
+        raise ValueError("cannot resume: the stored fits belong to a run with another cutoff, seed, design or variable")
     return run

@@ -1,29 +1,24 @@
 """The daily forecast: refit every site, run the ensemble, validate and publish.
 
 Under the output folder, each issue date gets `<theme>-<date>-<model>.csv`, a folder of CSV parts that are in
-order of site and date, and `withheld/<that name>`, which lists the sites left out and why.
+order of site and date, and `withheld/<model>-<date>`, a CSV list of the sites left out and why.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting import standard
-from tarncast.forecasting.ensemble import FORECAST_DAY, issue_weather, simulate
-from tarncast.functions.cells import is_missing
-from tarncast.functions.dates import date_array
-from tarncast.functions.values import repeatable_mean
-from tarncast.models.newton import OK
-from tarncast.models.samples import spread_sites
+from tarncast.forecasting.ensemble import SITE_ISSUE, issue_weather, simulate, site_outcomes
+from tarncast.models.selection import fit_before_each
 from tarncast.models.site_fits import fit_sites, for_every
-from tarncast.operators.sites import site_calendar, target_sites
+from tarncast.operators.sites import site_calendar, target_sites, with_site_column
 from tarncast.operators.training import training_days
 from tarncast.settings import BLOOM_PRODUCT, DEFAULT_SEED, STANDARD_DESIGN, TRAINING_START, EnsembleDesign, Product
 from tarncast.sources import files
@@ -34,134 +29,87 @@ from tarncast.sources.workspace import materialise
 
 logger = logging.getLogger(__name__)
 
-_SITE_ISSUE = ["site_id", "reference_datetime"]
 
-
-class InvalidForecast(ValueError):
-    """The forecast breaks a rule of the standard format, and nothing was published."""
-
-
-class Publication(NamedTuple):
-    """The rows of the published files, and a report of what was held back."""
-
-    forecast: DataFrame
-    withheld: DataFrame
-
-
-def run_daily_forecast(
-    inputs: Inputs,
-    output: str,
-    issue_date: date | None = None,
-    seed: int = DEFAULT_SEED,
-    *,
-    training_start: date = TRAINING_START,
-    design: EnsembleDesign = STANDARD_DESIGN,
-    product: Product = BLOOM_PRODUCT,
-) -> Publication:
-    """Publish the forecast of one issue date, today in UTC by default, from a fit on all readings at hand.
+@dataclass(frozen=True)
+class DailyForecast:
+    """The daily job for one set of inputs and one output folder.
 
     A site is withheld, and never fails the job, if it has no usable fit, lacks any weather member on any day,
-    or has an id that CSV would read as missing. A rerun replaces this issue date's output only.
+    or has an id that CSV would read as missing. An issue date on which every site is withheld gets no file.
+    If a forecast breaks a rule of the standard format, `InvalidForecast` is raised and nothing is published.
     """
-    issue_date = issue_date or datetime.now(UTC).date()
-    days = training_days(inputs.observations, inputs.weather_history, training_start, variable=product.variable)
-    models = fit_sites(days).withColumn("reference_datetime", F.lit(issue_date))
-    published, withheld = _publish(inputs, output, models, [issue_date], seed, design, product)
-    return Publication(read_published(inputs.spark, output, published, product), withheld)
-
-
-def catch_up(
-    inputs: Inputs,
-    output: str,
-    issue_dates: Sequence[date],
-    seed: int = DEFAULT_SEED,
-    *,
-    training_start: date = TRAINING_START,
-    design: EnsembleDesign = STANDARD_DESIGN,
-    product: Product = BLOOM_PRODUCT,
-) -> list[date]:
-    """Publish those of the issue dates that have no finished output yet, and return the ones it published.
-
-    Each gets its own fit on the days before it, as if it had run on time; all share one pass over the inputs.
-    """
-    missing = sorted(set(issue_dates) - set(published_dates(inputs.spark, output, issue_dates, product)))
-    if not missing:
-        return []
-    days = training_days(inputs.observations, inputs.weather_history, training_start, missing[-1], product.variable)
-    per_issue = spread_sites(days).withColumn("reference_datetime", F.explode(date_array(missing)))
-    models = fit_sites(per_issue.where(F.col("datetime") < F.col("reference_datetime")), _SITE_ISSUE)
-    return _publish(inputs, output, models, missing, seed, design, product)[0]
-
-
-def published_dates(
-    spark: SparkSession, output: str, issue_dates: Sequence[date], product: Product = BLOOM_PRODUCT
-) -> list[date]:
-    """Those of the issue dates whose output is there and was written to its end."""
-    return [day for day in issue_dates if files.is_finished(spark, f"{output}/{standard.file_name(day, product)}")]
-
-
-def read_published(
-    spark: SparkSession, output: str, issue_dates: Sequence[date], product: Product = BLOOM_PRODUCT
-) -> DataFrame:
-    """The rows of the finished outputs of these issue dates."""
-    names = (standard.file_name(day, product) for day in published_dates(spark, output, issue_dates, product))
-    outputs = (read_written_csv(spark, FORECAST, f"{output}/{name}") for name in names)
-    return reduce(DataFrame.unionByName, outputs, no_rows(spark, FORECAST))
-
-
-def _publish(
-    inputs: Inputs,
-    output: str,
-    models: DataFrame,
-    issue_dates: Sequence[date],
-    seed: int,
-    design: EnsembleDesign,
-    product: Product,
-) -> tuple[list[date], DataFrame]:
-    """Forecast, validate and write; return the issue dates that got a file, and the withheld sites."""
-    models = materialise(models)
-    all_members = F.sum("n_members").over(Window.partitionBy(*_SITE_ISSUE)) == design.members * design.days
-    days = materialise(
-        simulate(issue_weather(inputs.weather_runs, issue_dates, design), models, seed, design)
-        .groupBy(*FORECAST_DAY)
-        .agg(repeatable_mean("prediction").alias("prob"), F.count("*").alias("n_members"))
-        .withColumn("is_complete", all_members)
-    )
-    fit_to_publish = days.where(F.col("is_complete") & ~is_missing("site_id")).withColumn("model_id", F.lit(product.model_id))
-    forecast = standard.standard_forecast(fit_to_publish, inputs.sites, product)
-    cells = standard.as_cells(standard.with_file_name(forecast, product.theme))
-    sound_files = _validated_file_names(cells)
-
-    expected = site_calendar(target_sites(inputs.observations, product.variable), issue_dates)
-    withheld = _withheld_sites(for_every(expected, models), days)
-    published = []
-    for day in issue_dates:
-        name = standard.file_name(day, product)
-        write_csv(withheld.where(F.col("reference_datetime") == day), f"{output}/withheld/{name}")
-        if name not in sound_files:
-            logger.warning("no site can be forecast for %s; see %s/withheld/%s", day, output, name)
-            continue
-        rows = cells.where(F.col("file_name") == name).drop("file_name")
-        write_csv(rows.orderBy("site_id", "datetime"), f"{output}/{name}")
-        published.append(day)
-    return published, withheld
-
-
-def _validated_file_names(cells: DataFrame) -> set[str]:
-    """The names of the files that have rows, at most one per issue date. Raises if any breaks a rule."""
-    reports = standard.count_violations(cells, "file_name").collect()
-    for report in reports:
-        if broken := {rule: report[rule] for rule in standard.RULES if report[rule]}:
-            raise InvalidForecast(f"{report['file_name']} has rows that break these rules: {broken}")
-    return {report["file_name"] for report in reports}
-
-
-def _withheld_sites(models: DataFrame, days: DataFrame) -> DataFrame:
-    reason = (
-        F.when(is_missing("site_id"), "unusable_site_id")
-        .when(F.col("status") != OK, F.col("status"))
-        .when(F.col("is_complete").isNull(), "no_weather_run")
-        .when(~F.col("is_complete"), "incomplete_weather_run")
-    )
-    sites = models.join(days.select(*_SITE_ISSUE, "is_complete").distinct(), _SITE_ISSUE, "left")
-    return sites.select(*_SITE_ISSUE, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+    inputs: Inputs
+    output: str
+    seed: int = DEFAULT_SEED
+    training_start: date = TRAINING_START
+    design: EnsembleDesign = STANDARD_DESIGN
+    product: Product = BLOOM_PRODUCT
+
+    def run(self, issue_date: date | None = None) -> standard.Publication:
+        """Publish one issue date, today in UTC by default, from a fit on all readings at hand.
+
+        A rerun replaces this issue date's output only.
+        """
+        issue_date = issue_date or datetime.now(UTC).date()
+        models = fit_sites(self._training_days()).withColumn("reference_datetime", F.lit(issue_date))
+        outcomes = self._forecast(models, [issue_date])
+        return standard.Publication(self.read(self._publish(outcomes, [issue_date])), _withheld(outcomes))
+
+    def catch_up(self, issue_dates: Sequence[date]) -> list[date]:
+        """Publish those of the issue dates that have no finished output yet, and return the ones it published.
+
+        Each gets its own fit on the days before it, as if it had run on time; all share one pass over the inputs.
+        """
+        missing = sorted(set(issue_dates) - set(self.published_dates(issue_dates)))
+        if not missing:
+            return []
+        models = fit_before_each(self._training_days(before=missing[-1]), missing, "reference_datetime")
+        return self._publish(self._forecast(models, missing), missing)
+
+    def published_dates(self, issue_dates: Sequence[date]) -> list[date]:
+        """Those of the issue dates whose output is there and was written to its end."""
+        folder = files.Folder(self.inputs.spark, self.output)
+        return [day for day in issue_dates if folder.exists(f"{self._name(day)}/{files.FINISHED_MARKER}")]
+
+    def read(self, issue_dates: Sequence[date]) -> DataFrame:
+        """The rows of the finished outputs of these issue dates."""
+        paths = [f"{self.output}/{self._name(day)}" for day in self.published_dates(issue_dates)]
+        return read_written_csv(self.inputs.spark, FORECAST, *paths) if paths else no_rows(self.inputs.spark, FORECAST)
+
+    def _name(self, issue_date: date) -> str:
+        return standard.file_name(issue_date, self.product)
+
+    def _training_days(self, before: date | None = None) -> DataFrame:
+        observations, history = self.inputs.observations, self.inputs.weather_history
+        return training_days(observations, history, self.training_start, before, self.product.variable)
+
+    def _forecast(self, models: DataFrame, issue_dates: Sequence[date]) -> DataFrame:
+        """The `site_outcomes` of every site with a target series, with its forecast depth."""
+        expected = site_calendar(target_sites(self.inputs.observations, self.product.variable), issue_dates)
+        models = materialise(for_every(expected, models))
+        weather = issue_weather(self.inputs.weather_runs, issue_dates, self.design)
+        outcomes = site_outcomes(simulate(weather, models, self.seed, self.design), models, self.design)
+        return materialise(with_site_column(outcomes, self.inputs.sites, "depth_m"))
+
+    def _publish(self, outcomes: DataFrame, issue_dates: Sequence[date]) -> list[date]:
+        """Validate all issue dates, then write each; return the ones that got a file."""
+        model_id = F.lit(self.product.model_id).alias("model_id")
+        days = outcomes.where(F.col("reason").isNull()).select(*SITE_ISSUE, "depth_m", model_id, F.inline("days"))
+        cells = standard.as_cells(standard.standard_forecast(days, self.product))
+        row_counts = standard.require_valid(cells)
+
+        for day in issue_dates:
+            name, report = self._name(day), f"{self.output}/withheld/{self.product.model_id}-{day}"
+            write_csv(_withheld(outcomes).where(F.col("reference_datetime") == day), report)
+            if name in row_counts:
+                rows = cells.where(F.col("file_name") == name).drop("file_name")
+                write_csv(rows.orderBy("site_id", "datetime"), f"{self.output}/{name}")
+                logger.info("published %s with %d rows", name, row_counts[name])
+            else:
+                logger.warning("no site can be forecast for %s; see %s", day, report)
+        return [day for day in issue_dates if self._name(day) in row_counts]
+
+
+def _withheld(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("reason").isNotNull()).select(*SITE_ISSUE, "reason")

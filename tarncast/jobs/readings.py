@@ -1,15 +1,19 @@
-"""Getting water readings into stored tables: from raw CSV lines, and from the feed of corrections."""
+"""Getting water readings into stored tables, from raw CSV lines and the feed of corrections, and out as CSV."""
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.functions.dates import day_of
+from tarncast.operators.keys import during
 from tarncast.operators.observations import READING_KEY, parse_lines, settled_readings
 from tarncast.sources import files
+from tarncast.sources.csv_files import write_csv
+from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
 from tarncast.sources.schemas import OBSERVATIONS
 from tarncast.sources.workspace import materialise
@@ -22,32 +26,39 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
-def ingest_lines(lines: DataFrame, output: str) -> Ingested:
-    """Parse raw CSV lines and append them to the tables `readings` and `quarantine`.
+def ingest_lines(inputs: Inputs, output: str) -> Ingested:
+    """Parse raw CSV lines and append them to the tables `parsed_lines` and `quarantined_lines`.
 
     A line that a table already holds is skipped, so a rerun, also after a crash, adds no row twice.
     """
-    parsed = materialise(parse_lines(lines))
-    is_ok = F.col("status") == "ok"
+    parsed = materialise(parse_lines(inputs.read("observation_lines")))
+    is_ok, origin = F.col("status") == "ok", ("line_id", "file_name")
     return Ingested(
-        _append_new(parsed.where(is_ok).select("line_id", "file_name", *OBSERVATIONS.names), f"{output}/readings"),
-        _append_new(parsed.where(~is_ok).select("line_id", "file_name", "status", "line"), f"{output}/quarantine"),
+        _append_new(parsed.where(is_ok).select(*origin, *OBSERVATIONS.names), f"{output}/parsed_lines"),
+        _append_new(parsed.where(~is_ok).select(*origin, "status", "line"), f"{output}/quarantined_lines"),
     )
 
 
 def _append_new(rows: DataFrame, path: str) -> DataFrame:
     reader = rows.sparkSession.read.schema(rows.schema)
-    if files.exists(rows.sparkSession, path):
+    if files.Folder(rows.sparkSession, path).exists():
         rows = rows.join(reader.parquet(path), "line_id", "left_anti")
     rows.write.mode("append").parquet(path)
     return reader.parquet(path)
 
 
-def start_reading_table(observations: DataFrame, path: str) -> KeyedTable:
-    """The stored reading table at `path`; if there is none yet, it starts with one row per key of `observations`."""
+def export_observations(inputs: Inputs, output: str) -> str:
+    """Write all observations as `observations.csv.gz`, a folder of gzip CSV parts, and return its path."""
+    path = f"{output}/observations.csv.gz"
+    write_csv(inputs.observations, path, compression="gzip")
+    return path
+
+
+def reading_table(inputs: Inputs, output: str) -> KeyedTable:
+    """The stored table `readings`; if there is none yet, it starts with one row per key of the observations."""
     never_updated = {"update_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
-    readings = settled_readings(observations).select(*OBSERVATIONS.names).withColumns(never_updated)
-    table = KeyedTable.shaped_like(readings, path, READING_KEY)
+    readings = settled_readings(inputs.observations).select(*OBSERVATIONS.names).withColumns(never_updated)
+    table = KeyedTable.shaped_like(readings, f"{output}/readings", READING_KEY, time="datetime")
     table.merge("start", readings)
     return table
 
@@ -60,14 +71,17 @@ def apply_updates(table: KeyedTable, batch: str, updates: DataFrame) -> None:
     table.merge_newer(batch, updates.select(*table.schema.names), ["update_id"])
 
 
-def apply_updates_by_month(table: KeyedTable, updates: DataFrame) -> None:
-    """Merge updates in one batch per calendar month of arrival, skipping the batches already finished.
+def merge_updates(inputs: Inputs, output: str) -> DataFrame:
+    """Merge the feed into `reading_table`, one batch per calendar month of arrival, and return `current_readings`.
 
-    A batch is named by its month and size, so a month that has grown since the last run is merged again.
+    Finished batches are skipped. A batch is named by its month and size, so a month that has grown since the last
+    run is merged again.
     """
-    month = F.trunc(day_of("received_at"), "month")
-    for first_day, size in sorted(updates.groupBy(month).count().collect()):
-        apply_updates(table, f"{first_day:%Y-%m}-{size}", updates.where(month == first_day))
+    table, updates = reading_table(inputs, output), inputs.read("observation_updates")
+    for month, size in sorted(updates.groupBy(F.trunc(day_of("received_at"), "month")).count().collect()):
+        next_month = (month + timedelta(days=31)).replace(day=1)
+        apply_updates(table, f"{month:%Y-%m}-{size}", during(updates, month, before=next_month, column="received_at"))
+    return current_readings(table)
 
 
 def current_readings(table: KeyedTable) -> DataFrame:

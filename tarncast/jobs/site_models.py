@@ -5,44 +5,54 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tarncast.jobs.readings import apply_updates, current_readings, reading_table
 from tarncast.models.site_fits import fit_sites, for_every
 from tarncast.operators.observations import series
 from tarncast.operators.sites import target_sites
 from tarncast.operators.skew import Lookup
 from tarncast.operators.training import training_days
 from tarncast.settings import BLOOM, TRAINING_START
+from tarncast.sources.files import save_table
+from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
-from tarncast.sources.workspace import materialise
 
 
 def fit_every_site(
-    observations: DataFrame,
-    history: DataFrame,
-    start: date | None = TRAINING_START,
-    before: date | None = None,
-    variable: str = BLOOM,
+    inputs: Inputs, start: date | None = TRAINING_START, before: date | None = None, variable: str = BLOOM
 ) -> DataFrame:
     """A model table with a row for every site that has readings of the variable, fitted on the given period."""
-    days = training_days(observations, history, start, before, variable)
+    observations = inputs.observations
+    days = training_days(observations, inputs.weather_history, start, before, variable)
     return for_every(target_sites(observations, variable), fit_sites(days))
 
 
-def start_model_table(observations: DataFrame, history: DataFrame, path: str) -> KeyedTable:
-    """The stored model table at `path`; if there is none yet, it starts with a fit of every site."""
-    models = fit_every_site(observations, history)
-    table = KeyedTable.shaped_like(models, path, ["site_id"])
-    table.merge("start", models)
-    return table
+def store_models(
+    inputs: Inputs, output: str, start: date | None = TRAINING_START, before: date | None = None, variable: str = BLOOM
+) -> DataFrame:
+    """Fit every site and write the table `models`, which `load_models` reads; return it as stored."""
+    return save_table(fit_every_site(inputs, start, before, variable), f"{output}/models")
 
 
-def refit_sites(table: KeyedTable, batch: str, sites: DataFrame, observations: DataFrame, history: DataFrame) -> None:
-    """Refit the given sites on the current readings and keep every other model as it is.
+def refit_changed_sites(inputs: Inputs, output: str, batch: str) -> DataFrame:
+    """Merge a batch of updates into the stored `readings`, then refit the sites it touches in `current_models`.
 
-    A new site gains a row, and one that has no target readings any more loses its row.
+    On the first run both tables start from the observations. A new site gains a model, and one that has no target
+    readings any more loses it. Returns the current models, with `refitted` marking the touched sites.
     """
-    if table.has(batch):
-        return
-    touched = Lookup(sites, "site_id")
-    refits = materialise(fit_every_site(touched.select(series(observations)), touched.select(history)))
-    table.replace_groups(batch, touched.table, refits)
+    first_fits = fit_every_site(inputs)
+    models = KeyedTable.shaped_like(first_fits, f"{output}/current_models", ["site_id"])
+    models.merge("start", first_fits)
+
+    readings, updates = reading_table(inputs, output), inputs.read("observation_updates")
+    apply_updates(readings, batch, updates)
+    touched = Lookup(target_sites(updates), "site_id")
+    their_inputs = inputs.replace(
+        observations=touched.select(series(current_readings(readings))),
+        driver_history=touched.select(inputs.weather_history),
+    )
+    models.replace_groups(batch, touched.table, fit_every_site(their_inputs))
+
+    marks = touched.table.withColumn("refitted", F.lit(True))
+    return models.read().join(marks, "site_id", "left").fillna(False, ["refitted"])

@@ -6,33 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting.standard import RULES, offending_rows
-from tarncast.forecasting.submissions import FORECAST_KEY, PRECEDENCE, accepted_forecasts, verdicts
-from tarncast.operators.skew import Lookup
+from tarncast.forecasting.submissions import FORECAST_KEY, PRECEDENCE, accepted_forecasts, judged_cells, verdicts
 from tarncast.sources import files
+from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
 from tarncast.sources.workspace import materialise
 
 
-def check_submissions(submissions: DataFrame, cells: DataFrame, output: str) -> DataFrame:
+def check_submissions(inputs: Inputs, output: str) -> DataFrame:
     """Write `offending_rows`, each with the rules it breaks, and `verdicts`, one per file; return the latter."""
-    files.replacing(offending_rows(cells, "submission_id", "row_id")).parquet(f"{output}/offending_rows")
+    submissions, cells = inputs.read("submissions"), inputs.read("submission_rows")
+    files.write_table(offending_rows(cells, "submission_id", "row_id"), f"{output}/offending_rows")
     report = verdicts(submissions, cells).select("submission_id", "n_rows", *RULES, "header_ok", "accepted")
     return files.save_table(report, f"{output}/verdicts")
 
 
-def load_submissions(submissions: DataFrame, cells: DataFrame, output: str, batch: str) -> KeyedTable:
-    """Validate a batch of files and merge the accepted ones into the table `forecasts`, which is returned.
+def load_submissions(inputs: Inputs, output: str, batch: str) -> KeyedTable:
+    """Validate a batch of files and merge the accepted ones into the table `submitted`, which is returned.
 
     The latest submission of a key wins, so neither the order of batches nor a repeat matters. A rejected file
-    changes nothing: its verdict and all its rows go to `quarantine/<batch>`.
+    changes nothing: its verdict and all its rows go to `rejected/<batch>`. Rows of other files are ignored.
     """
+    submissions = inputs.read("submissions")
+    cells = inputs.read("submission_rows").join(submissions, "submission_id", "left_semi")
     judged = materialise(verdicts(submissions, cells))
-    accepted = accepted_forecasts(judged, cells)
-    table = KeyedTable.shaped_like(accepted, f"{output}/forecasts", FORECAST_KEY)
+    rows = judged_cells(judged, inputs.read("submission_rows"))
+    accepted = accepted_forecasts(rows)
+    table = KeyedTable.shaped_like(accepted, f"{output}/submitted", FORECAST_KEY, time="reference_datetime")
     if not table.has(batch):
-        rejected = judged.where(~F.col("accepted"))
-        rejected_rows = Lookup(rejected.select("submission_id"), "submission_id").select(cells)
-        files.replacing(rejected).parquet(f"{output}/quarantine/{batch}/files")
-        files.replacing(rejected_rows).parquet(f"{output}/quarantine/{batch}/rows")
+        is_rejected = ~F.col("accepted")
+        files.write_table(judged.where(is_rejected), f"{output}/rejected/{batch}/files")
+        files.write_table(rows.where(is_rejected).select(*cells.columns), f"{output}/rejected/{batch}/rows")
         table.merge_newer(batch, accepted, PRECEDENCE)
     return table

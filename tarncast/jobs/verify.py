@@ -7,13 +7,15 @@ issue dates; `n` shows how much stands behind each mean.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting.ensemble import simulated_moments
-from tarncast.forecasting.summaries import moments
+from tarncast.forecasting.summaries import moments, product_members
+from tarncast.functions.cells import MISSING
 from tarncast.jobs.backtest import run_backtest
 from tarncast.operators.keys import during
 from tarncast.operators.observations import binary_targets, repeated_keys, series
@@ -21,7 +23,6 @@ from tarncast.operators.sites import with_site_column
 from tarncast.settings import (
     BACKTEST_CUTOFF,
     BACKTEST_END,
-    BLOOM,
     BLOOM_PRODUCT,
     DEFAULT_SEED,
     STANDARD_DESIGN,
@@ -39,82 +40,80 @@ from tarncast.verification.pairing import baseline_forecasts, ensemble_forecasts
 COMPARISONS = {"date": crps_by_date, "horizon": crps_by_horizon}
 
 
-def verify_backtest(
-    inputs: Inputs,
-    output: str,
-    by: Sequence[str] = tuple(COMPARISONS),
-    cutoff: date = BACKTEST_CUTOFF,
-    last_day: date = BACKTEST_END,
-    seed: int = DEFAULT_SEED,
-    *,
-    resume: bool = False,
-    design: EnsembleDesign = STANDARD_DESIGN,
-    product: Product = BLOOM_PRODUCT,
-) -> dict[str, DataFrame]:
-    """Run the backtest weekly from the cutoff to the last day and compare it with the baselines.
-
-    Writes the backtest, `heldout_targets.csv` and a table `crps_by_<by>` per comparison, and returns those tables.
-    """
-    issue_dates = issue_calendar(cutoff, last_day)
-    backtest = run_backtest(inputs, output, cutoff, issue_dates, seed, resume=resume, design=design, variable=product.variable)
-    own = ensemble_forecasts(simulated_moments(backtest.members).withColumn("model_id", F.lit(product.model_id)))
-    forecasts = own.unionByName(baseline_forecasts(inputs.forecast_summaries, cutoff, last_day, product))
-    targets = _heldout_targets(inputs.observations, cutoff, product.variable)
-    _write_targets(targets, output, product.variable)
-    return _compare(forecasts, targets, inputs.sites, ["model_id"], by, output)
-
-
-def verify_archive(
-    inputs: Inputs,
-    output: str,
-    by: Sequence[str] = tuple(COMPARISONS),
-    cutoff: date = BACKTEST_CUTOFF,
-    last_day: date = BACKTEST_END,
-    *,
-    product: Product = BLOOM_PRODUCT,
-) -> dict[str, DataFrame]:
-    """Compare saved ensembles with the baselines; `source` tells them apart even if they share a model id.
-
-    Writes a table `crps_by_<by>` per comparison, and returns those tables.
-    """
-    ensembles = ensemble_forecasts(moments(series(inputs.member_forecasts, product.variable)))
-    baselines = baseline_forecasts(inputs.forecast_summaries, cutoff, last_day, product)
-    forecasts = ensembles.withColumn("source", F.lit("members")).unionByName(baselines.withColumn("source", F.lit("baseline")))
-    targets = _heldout_targets(inputs.observations, cutoff, product.variable)
-    return _compare(forecasts, targets, inputs.sites, ["source", "model_id"], by, output)
-
+@dataclass(frozen=True)
+class Verification:
+    """The verification of the period from `cutoff` to `last_day`.
 
-def export_heldout_targets(inputs: Inputs, output: str, cutoff: date = BACKTEST_CUTOFF, variable: str = BLOOM) -> DataFrame:
-    """Write `heldout_targets.csv`, the targets from the cutoff on, and return it as written.
-
-    Keys whose readings differ have no value there; they are listed in `conflicting_targets.csv`.
+    Each comparison in `by` is written as a table `crps_by_<name>` under the output folder and returned by name.
     """
-    readings = series(during(inputs.observations, cutoff), variable)
-    write_csv(repeated_keys(readings).where("conflict").drop("conflict"), f"{output}/conflicting_targets.csv")
-    return _write_targets(_heldout_targets(inputs.observations, cutoff, variable), output, variable)
-
-
-def _heldout_targets(observations: DataFrame, cutoff: date, variable: str) -> DataFrame:
-    return binary_targets(during(observations, cutoff), variable)
-
-
-def _write_targets(targets: DataFrame, output: str, variable: str) -> DataFrame:
-    path = f"{output}/heldout_targets.csv"
-    wide = targets.select("datetime", "site_id", "depth_m", F.col("y").cast("double").alias(variable.lower()))
-    write_csv(wide, path)
-    return read_written_csv(targets.sparkSession, wide.schema, path)
-
-
-def _compare(
-    forecasts: DataFrame, targets: DataFrame, sites: DataFrame, models: Sequence[str], by: Sequence[str], output: str
-) -> dict[str, DataFrame]:
-    if len(by) > 1:
-        forecasts, targets = materialise(forecasts), materialise(targets)
-    tables = {}
-    for axis in by:
-        # Names are added after grouping, so sites that share a name, or have none, stay apart.
-        scores = COMPARISONS[axis](forecasts, targets, models)
-        named = with_site_column(scores, sites, "site_name")
-        columns = [*models, "site_id", "site_name", *scores.drop(*models, "site_id").columns]
-        tables[axis] = save_table(named.select(*columns), f"{output}/crps_by_{axis}")
-    return tables
+
+    inputs: Inputs
+    output: str
+    by: Sequence[str] = tuple(COMPARISONS)
+    cutoff: date = BACKTEST_CUTOFF
+    last_day: date = BACKTEST_END
+    product: Product = BLOOM_PRODUCT
+
+    def of_backtest(
+        self, seed: int = DEFAULT_SEED, design: EnsembleDesign = STANDARD_DESIGN, resume: bool = False
+    ) -> dict[str, DataFrame]:
+        """Run and save the weekly backtest of the period, write `heldout_targets.csv`, and compare."""
+        backtest = run_backtest(
+            self.inputs,
+            self.output,
+            self.cutoff,
+            issue_calendar(self.cutoff, self.last_day),
+            seed,
+            resume=resume,
+            design=design,
+            variable=self.product.variable,
+        )
+        own = simulated_moments(backtest.members).withColumn("model_id", F.lit(self.product.model_id))
+        self._write_targets()
+        return self._compare(ensemble_forecasts(own).unionByName(self._baselines()), ["model_id"])
+
+    def of_archive(self) -> dict[str, DataFrame]:
+        """Compare saved ensembles with the baselines; `source` tells them apart even if they share a model id."""
+        ensembles = ensemble_forecasts(moments(product_members(self.inputs.member_forecasts, self.product)))
+        members = ensembles.withColumn("source", F.lit("members"))
+        baselines = self._baselines().withColumn("source", F.lit("baseline"))
+        return self._compare(members.unionByName(baselines), ["source", "model_id"])
+
+    def export_targets(self) -> DataFrame:
+        """Write `heldout_targets.csv`, the targets from the cutoff on, and return it as written.
+
+        Keys whose readings differ have no value there; they are listed in `conflicting_targets.csv`.
+        """
+        conflicts = repeated_keys(self._readings()).where("conflict").drop("conflict")
+        write_csv(conflicts, f"{self.output}/conflicting_targets.csv")
+        return self._write_targets()
+
+    def _readings(self) -> DataFrame:
+        return series(during(self.inputs.observations, self.cutoff), self.product.variable)
+
+    def _targets(self) -> DataFrame:
+        return binary_targets(self._readings(), self.product.variable)
+
+    def _baselines(self) -> DataFrame:
+        return baseline_forecasts(self.inputs.forecast_summaries, self.cutoff, self.last_day, self.product)
+
+    def _write_targets(self) -> DataFrame:
+        path = f"{self.output}/heldout_targets.csv"
+        value = F.col("y").cast("double").alias(self.product.variable.lower())
+        wide = self._targets().select("datetime", "site_id", "depth_m", value)
+        write_csv(wide, path)
+        # A site id is never missing, so NA in that column is the id itself.
+        return read_written_csv(self.inputs.spark, wide.schema, path).fillna(MISSING, ["site_id"])
+
+    def _compare(self, forecasts: DataFrame, models: Sequence[str]) -> dict[str, DataFrame]:
+        targets = self._targets()
+        if len(self.by) > 1:
+            forecasts, targets = materialise(forecasts), materialise(targets)
+        tables = {}
+        for name in self.by:
+            # Names are added after grouping, so sites that share a name, or have none, stay apart.
+            scores = COMPARISONS[name](forecasts, targets, models)
+            named = with_site_column(scores, self.inputs.sites, "site_name")
+            columns = [*models, "site_id", "site_name", *scores.drop(*models, "site_id").columns]
+            tables[name] = save_table(named.select(*columns), f"{self.output}/crps_by_{name}")
+        return tables

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tarncast.operators.keys import during
 from tarncast.operators.sites import target_sites
@@ -18,27 +17,26 @@ from tarncast.sources.keyed_table import KeyedTable
 from tarncast.sources.workspace import materialise
 
 
-def extract_training_weather(inputs: Inputs, path: str, start: date = TRAINING_START) -> DataFrame:
-    """Store, in place of any earlier extract, the past weather of sites with a target series from `start` on."""
+def extract_training_weather(inputs: Inputs, output: str, start: date = TRAINING_START) -> DataFrame:
+    """Replace the table `training_weather` with the past weather, from `start` on, of sites with a target series."""
     sites = Lookup(target_sites(inputs.observations), "site_id")
-    return save_table(sites.select(during(inputs.weather_history, start)), path)
+    return save_table(sites.select(during(inputs.weather_history, start)), f"{output}/training_weather")
 
 
-def refresh_features(delivery: DataFrame, path: str, batch: str) -> KeyedTable:
-    """Bring a delivery of past weather into the stored table of daily features, and return that table.
+def refresh_features(inputs: Inputs, output: str, batch: str) -> KeyedTable:
+    """Bring past weather, as one delivery, into the stored table `daily_features`, and return that table.
 
     The table keeps each day's sums and counts beside its features, so a day that comes in pieces is completed
     without reading any older weather. Only the touched days are written. A delivery is known by its batch name,
     and a repeated one is skipped.
     """
-    totals = daily_totals(delivery)
-    table = KeyedTable.shaped_like(features_from_totals(totals), path, SITE_DAY)
+    totals = daily_totals(inputs.weather_history)
+    table = KeyedTable.shaped_like(features_from_totals(totals), f"{output}/daily_features", SITE_DAY, time="datetime")
     if table.has(batch):
         return table
     if table.exists():
         totals = materialise(totals)
-        first_day, last_day = totals.agg(F.min("datetime"), F.max("datetime")).first()
-        stored = table.read().where(F.col("datetime").between(first_day, last_day)).select(*totals.columns)
-        totals = totals.unionByName(stored.join(totals, list(SITE_DAY), "left_semi"))
+        earlier = table.read_near(totals).join(totals, list(SITE_DAY), "left_semi")
+        totals = totals.unionByName(earlier.select(*totals.columns))
     table.merge(batch, features_from_totals(totals))
     return table

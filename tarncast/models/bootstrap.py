@@ -1,6 +1,6 @@
-"""Bootstrap intervals. Resamples are counts drawn inside tasks; no resampled row is ever shuffled.
+"""Bootstrap intervals. Resamples are drawn inside tasks; no resampled row is ever shuffled.
 
-Every generator is seeded by the caller's seed and the group's key and runs over rows in a canonical order,
+Every generator is seeded by the caller's seed and the group's key and runs over rows in a fixed order,
 so the same seed gives the same intervals however the input is ordered or partitioned.
 """
 
@@ -8,41 +8,50 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.functions.draws import random_stream
 from tarncast.models import newton
-from tarncast.models.samples import Sample, per_sample, spread_sites, with_terms
-from tarncast.models.site_fits import by_term, fit_sample
+from tarncast.models.samples import BATCH_ROWS, Samples, per_sample, spread_sites, with_terms
+from tarncast.models.site_fits import by_term, fit_samples
+from tarncast.operators.skew import TASK_ROWS, group_sizes
 from tarncast.settings import DEFAULT_SEED
 from tarncast.sources.workspace import materialise
 
 INTERVAL = (0.05, 0.95)
-BLOCK_SITES = 2000
 
-# Refits are solved together in batches of about this many days, which keeps their arrays in the CPU cache.
-_BATCH_DAYS = 16_000
 
+def _generator(stream: int) -> np.random.Generator:
+    return np.random.default_rng(int(stream) % 2**64)
 
-def _refit_resampled_days(sample: Sample, stream: int, resamples: int) -> dict:
-    model = fit_sample(sample)
-    if model["status"] != newton.OK:
-        return {}
-    n_days = len(sample.trials)
-    generator = np.random.default_rng(stream % 2**64)
-    drawn = generator.integers(n_days, size=(resamples, n_days))
-    copies = np.stack([np.bincount(days, minlength=n_days) for days in drawn]).astype(float)
 
-    def refit(batch: np.ndarray) -> np.ndarray:
-        start = np.tile(model["coef"], (len(batch), 1))
-        search = newton.maximise(lambda coef, which: sample.curve(coef, batch[which]), start)
-        return search.coef[search.status == newton.OK]
-
-    batches = np.array_split(copies, min(resamples, 1 + copies.size // _BATCH_DAYS))
-    refits = np.concatenate([refit(batch) for batch in batches])
-    low, high = np.quantile(refits, INTERVAL, axis=0) if len(refits) else (None, None)
-    return {"n_days": n_days, "n_ok": len(refits), "coef": model["coef"], "low": low, "high": high}
+def _refit(site: Samples, copies: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The estimates of those resamples that have any. A row of `copies` says how often it holds each day."""
+    days, counts = np.nonzero(copies)[1], copies[copies > 0]
+    resamples = Samples(
+        site.terms.take(days, axis=1), site.trials[days] * counts, site.events[days] * counts, (copies > 0).sum(axis=1)
+    )
+    search = newton.begin(np.tile(start, (len(copies), 1)))
+    search = newton.maximise(lambda coef, which: resamples.only(which).curve(coef), search)
+    return search.coef[search.status == newton.OK]
+
+
+def _resample_days(samples: Samples, keys: pa.StructArray, resamples: int) -> dict[str, np.ndarray]:
+    fits = fit_samples(samples)
+    coef, places = fits["coef"], np.arange(len(keys))
+    n_ok, bounds = np.zeros(len(keys), dtype=np.int64), np.full((len(INTERVAL), *coef.shape), np.nan)
+    for place in places[fits["status"] == newton.OK]:
+        site, n_days = samples.only(places == place), samples.sizes[place]
+        drawn = _generator(keys[place]["stream"].as_py()).integers(n_days, size=(resamples, n_days))
+        copies = np.stack([np.bincount(days, minlength=n_days) for days in drawn])
+        batches = np.array_split(copies, min(resamples, 1 + np.count_nonzero(copies) // BATCH_ROWS))
+        refits = np.concatenate([_refit(site, batch, coef[place]) for batch in batches])
+        n_ok[place] = len(refits)
+        if len(refits):
+            bounds[:, place] = np.quantile(refits, INTERVAL, axis=0)
+    return {"n_days": samples.sizes, "n_ok": n_ok, "coef": coef, "low": bounds[0], "high": bounds[1]}
 
 
 def coefficient_intervals(days: DataFrame, seed: int = DEFAULT_SEED, resamples: int = 200) -> DataFrame:
@@ -53,58 +62,67 @@ def coefficient_intervals(days: DataFrame, seed: int = DEFAULT_SEED, resamples:
     intervals = per_sample(
         with_terms(spread_sites(days)).withColumn("stream", random_stream(seed, "site_id")),
         ["site_id", "stream"],
-        lambda sample, key: _refit_resampled_days(sample, key["stream"], resamples),
+        lambda samples, keys: _resample_days(samples, keys, resamples),
         "n_days bigint, n_ok bigint, coef array<double>, low array<double>, high array<double>",
     )
     terms = by_term(intervals.where(F.col("coef").isNotNull()), estimate="coef", ci_low="low", ci_high="high")
     return terms.select("site_id", "term", "n_days", "estimate", "n_ok", "ci_low", "ci_high")
 
 
+def _share_draws(blocks: pd.DataFrame, resamples: int) -> pd.DataFrame:
+    """For each of a model's blocks, how many of every resample's draws fall into it."""
+    blocks = blocks.sort_values("block")
+    sizes = blocks["count"].to_numpy()
+    shares = _generator(blocks["stream"].iloc[0]).multinomial(sizes.sum(), sizes / sizes.sum(), size=resamples)
+    return blocks[["model_id", "block"]].assign(draws=list(shares.T))
+
+
+def _draw_from_block(sites: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
+    """Per resample, the count and total of the differences drawn from one block. Resample 0 is the block itself."""
+    values = sites.sort_values("site_id")["difference"].to_numpy()
+    model_id, draws, stream = (share[name].iloc[0] for name in ("model_id", "draws", "stream"))
+    generator = _generator(stream)
+    totals = [values.sum(), *(values[generator.integers(len(values), size=count)].sum() for count in draws)]
+    counts = [len(values), *draws]
+    return pd.DataFrame({"model_id": model_id, "resample": range(len(totals)), "n": counts, "total": totals})
+
+
 def mean_interval(
-    differences: DataFrame, seed: int = DEFAULT_SEED, resamples: int = 1000, block_sites: int = BLOCK_SITES
+    differences: DataFrame, seed: int = DEFAULT_SEED, resamples: int = 1000, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Per model, the mean `difference` over its sites, with a 90% interval from resampling the sites.
 
-    A model's sites are hashed into blocks of about `block_sites`. Each resample first shares its draws
-    among the blocks by their sizes, then every block draws its share from its own sites. Together that is
-    exactly sampling with replacement, and no task holds more than a block.
+    A model's sites are hashed into blocks that fit a task. Each resample first shares its draws among the
+    blocks by their sizes, then every block draws its share from its own sites. Together that is exactly
+    sampling with replacement.
     """
     differences = materialise(differences)
-    models = differences.groupBy("model_id").agg(
-        F.count("*").alias("n_sites"), F.avg("difference").alias("mean_difference")
-    )
-    block = F.pmod(F.xxhash64("site_id"), F.ceil(F.col("n_sites") / block_sites))
-    sites = differences.join(models, "model_id").select("model_id", block.alias("block"), "difference")
-    blocks = materialise(sites.groupBy("model_id", "block").agg(F.sort_array(F.collect_list("difference")).alias("values")))
-
-    def share_draws(model: pd.DataFrame) -> pd.DataFrame:
-        model = model.sort_values("block")
-        sizes = model["size"].to_numpy(dtype=np.int64)
-        generator = np.random.default_rng(int(model["stream"].iloc[0]) % 2**64)
-        shares = generator.multinomial(sizes.sum(), sizes / sizes.sum(), size=resamples)
-        return model[["model_id", "block"]].assign(draws=list(shares.T))
-
-    @F.pandas_udf("array<double>")
-    def resampled_totals(values: pd.Series, draws: pd.Series, streams: pd.Series) -> pd.Series:
-        generators = (np.random.default_rng(int(stream) % 2**64) for stream in streams)
-        return pd.Series(
-            generator.multinomial(counts, np.full(len(own), 1 / len(own))) @ own
-            for own, counts, generator in zip(values, draws, generators)
-        )
-
+    most_sites, _ = group_sizes(differences, ["model_id"])
+    block = F.pmod(F.xxhash64("site_id"), F.lit(1 + most_sites // task_rows))
+    block_key, sites = ["model_id", "block"], differences.withColumn("block", block)
     shares = (
-        blocks.select("model_id", "block", F.size("values").alias("size"), random_stream(seed, "model_id").alias("stream"))
+        sites.groupBy(*block_key)
+        .count()
+        .withColumn("stream", random_stream(seed, "model_id"))
         .groupBy("model_id")
-        .applyInPandas(share_draws, "model_id string, block bigint, draws array<bigint>")
+        .applyInPandas(lambda blocks: _share_draws(blocks, resamples), "model_id string, block long, draws array<long>")
+        .withColumn("stream", random_stream(seed, *block_key))
     )
-    totals = resampled_totals("values", "draws", random_stream(seed, "model_id", "block"))
-    bounds = (
-        blocks.join(shares, ["model_id", "block"])
-        .select("model_id", F.posexplode(totals).alias("resample", "total"))
-        .groupBy("model_id", "resample")
-        .agg(F.sum("total").alias("total"))
+    drawn = (
+        sites.groupBy(*block_key)
+        .cogroup(shares.groupBy(*block_key))
+        .applyInPandas(_draw_from_block, "model_id string, resample int, n long, total double")
+    )
+    is_original, mean = F.col("resample") == 0, F.col("total") / F.col("n")
+    low, high = (F.percentile(F.when(~is_original, mean), level) for level in INTERVAL)
+    return (
+        drawn.groupBy("model_id", "resample")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         .groupBy("model_id")
-        .agg(F.percentile("total", list(INTERVAL)).alias("bounds"))
+        .agg(
+            F.max("n").alias("n_sites"),
+            F.max(F.when(is_original, mean)).alias("mean_difference"),
+            low.alias("ci_low"),
+            high.alias("ci_high"),
+        )
     )
-    ends = {name: F.col("bounds")[place] / F.col("n_sites") for place, name in enumerate(("ci_low", "ci_high"))}
-    return models.join(bounds, "model_id").withColumns(ends).drop("bounds")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarncast.functions.dates import day_of, horizon_days, time_literal
+from tarncast.functions.losses import brier_score
 from tarncast.functions.values import clamp, inverse_logit, sum_where, weighted_mean
 from tarncast.models.large_fits import fit_groups_of_any_size
 from tarncast.models.samples import logit_of, with_terms
-from tarncast.operators.skew import TASK_ROWS, ordered_slices
-from tarncast.settings import CLIMATOLOGY, PERSISTENCE
+from tarncast.operators.skew import TASK_ROWS, Lookup, ordered_slices
+from tarncast.settings import BASELINES
 from tarncast.sources.workspace import materialise
 from tarncast.verification.pairing import count_pairs, labelled_pairs
 
@@ -30,42 +32,44 @@ def logistic_recalibration(pairs: DataFrame, split: date, task_rows: int = TASK_
 
     `pairs` come from `probability_pairs`. The fit and `brier_after` are null without a unique finite maximum.
     """
-    is_early = F.col("is_early")
-    points = materialise(
-        count_pairs(pairs.withColumn("is_early", F.col("datetime") < time_literal(split)), ["model_id", "is_early", "p"])
-    )
-    fits = fit_groups_of_any_size(with_terms(points.where(is_early), ["p"]), ["model_id"], 2, task_rows)
-
-    def late_brier(probability: Column) -> Column:
-        squares = F.col("n_events") * F.pow(1 - probability, 2) + (F.col("n") - F.col("n_events")) * F.pow(probability, 2)
-        return F.try_divide(F.sum(F.when(~is_early, squares)), sum_where(~is_early, "n"))
-
+    is_early, coef = F.col("is_early"), F.col("coef")
+    period = (F.col("datetime") < time_literal(split)).alias("is_early")
+    points = materialise(count_pairs(pairs, ["model_id", period, "p"]))
+    fits = fit_groups_of_any_size(with_terms(points.where(is_early), ["p"]), ["model_id"], "p", 2, task_rows)
     return (
-        points.join(fits, "model_id", "left")
+        Lookup(fits, "model_id")
+        .attach(points, "left")
         .groupBy("model_id")
         .agg(
             sum_where(is_early, "n").alias("n_train"),
             sum_where(~is_early, "n").alias("n_test"),
-            F.max(F.col("coef")[0]).alias("intercept"),
-            F.max(F.col("coef")[1]).alias("slope"),
-            late_brier(F.col("p")).alias("brier_before"),
-            late_brier(inverse_logit(logit_of(F.col("coef"), ["p"]))).alias("brier_after"),
+            F.max(coef[0]).alias("intercept"),
+            F.max(coef[1]).alias("slope"),
+            brier_score(F.when(~is_early, F.col("p"))).alias("brier_before"),
+            brier_score(F.when(~is_early, inverse_logit(logit_of(coef, ["p"])))).alias("brier_after"),
         )
     )
 
 
+class _Block(NamedTuple):
+    """Neighbouring probabilities that share one event rate. `p` is the least of them."""
+
+    p: float
+    first_slice: int
+    last_slice: int
+    n: int
+    n_events: int
+
+
 def _pool_adjacent_violators(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring blocks until their event rates rise strictly. A block's `p` is its least."""
-    blocks = blocks.sort_values("p", ignore_index=True)
-    pooled: list[tuple[int, int, int, int]] = []
-    for last, (n, n_events) in enumerate(zip(blocks["n"].tolist(), blocks["n_events"].tolist())):
-        first = last
-        while pooled and pooled[-1][3] * n >= n_events * pooled[-1][2]:
-            first, _, more, more_events = pooled.pop()
-            n, n_events = n + more, n_events + more_events
-        pooled.append((first, last, n, n_events))
-    firsts, lasts, counts, events = (list(column) for column in zip(*pooled))
-    return blocks.iloc[firsts].assign(last_slice=blocks["last_slice"].to_numpy()[lasts], n=counts, n_events=events)
+    """Merge neighbouring blocks until their event rates rise strictly."""
+    pooled: list[_Block] = []
+    for block in map(_Block._make, blocks.sort_values("p")[list(_Block._fields)].itertuples(index=False)):
+        while pooled and pooled[-1].n_events * block.n >= block.n_events * pooled[-1].n:
+            left = pooled.pop()
+            block = _Block(left.p, left.first_slice, block.last_slice, left.n + block.n, left.n_events + block.n_events)
+        pooled.append(block)
+    return pd.DataFrame(pooled).assign(model_id=blocks["model_id"].iloc[0], slice=blocks["slice"].iloc[0])
 
 
 def isotonic_map(pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -106,18 +110,18 @@ def blend_weights(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
 
     The error is quadratic in the weight, so one aggregation gives it. On a tie the weight is 0.
     """
-    means = {
-        model: clamp(F.avg(F.when(F.col("model_id") == model, F.col("mean")))) for model in (CLIMATOLOGY, PERSISTENCE)
-    }
+    climatology, persistence = (clamp(F.avg(F.when(F.col("model_id") == model, F.col("mean")))) for model in BASELINES)
     both = (
-        forecasts.where(F.col("model_id").isin(*means))
+        forecasts.where(F.col("model_id").isin(*BASELINES))
         .groupBy("site_id", day_of("reference_datetime").alias("reference_datetime"), "datetime")
-        .agg(means[CLIMATOLOGY].alias("climatology"), means[PERSISTENCE].alias("persistence"))
+        .agg(climatology.alias("climatology"), persistence.alias("persistence"))
         .dropna()
     )
     miss, difference = F.col("y") - F.col("climatology"), F.col("persistence") - F.col("climatology")
     gap = F.when(F.abs(difference) > _SAME_FORECAST, difference).otherwise(0.0)
-    moments = (
+    weight = F.col("weight")
+    blend = F.col("brier_climatology") + weight * (weight * F.col("gap_square") - 2 * F.col("gap_miss"))
+    return (
         labelled_pairs(both, targets)
         .groupBy(horizon_days().alias("horizon"))
         .agg(
@@ -128,9 +132,6 @@ def blend_weights(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
             weighted_mean(miss * miss).alias("brier_climatology"),
         )
         .withColumn("weight", F.coalesce(clamp(F.try_divide("gap_miss", "gap_square")), F.lit(0.0)))
-    )
-    weight = F.col("weight")
-    blend = F.col("brier_climatology") + weight * (weight * F.col("gap_square") - 2 * F.col("gap_miss"))
-    return moments.select(
-        "horizon", "n", weight, F.greatest(blend, F.lit(0.0)).alias("brier_blend"), "brier_persistence", "brier_climatology"
+        .withColumn("brier_blend", F.greatest(blend, F.lit(0.0)))
+        .select("horizon", "n", "weight", "brier_blend", "brier_persistence", "brier_climatology")
     )

@@ -7,7 +7,7 @@ per site and day, weighted by the number of labels, which minimises the Brier sc
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarncast.functions.values import clamp
+from tarncast.operators.skew import Lookup
+from tarncast.operators.training import FEATURES
+from tarncast.operators.weather import SITE_DAY
+from tarncast.session import shuffle_partitions
 from tarncast.settings import DEFAULT_SEED
 from tarncast.sources import files
 from tarncast.sources.workspace import materialise
 
-_INPUTS = ("air_temperature", "shortwave", "longwave", "cumul_wind", "high_rad", "spring", "summer", "site_rate")
+_INPUTS = (*FEATURES, "spring", "summer", "site_rate")
 _DAYS_PER_YEAR = 365.25
 
 # A site's base rate is drawn towards the overall one as if it had this many more labels.
@@ -31,21 +35,23 @@ class Challenger:
     """A trained challenger. `forest` is None if there was nothing to learn from."""
 
     forest: RandomForestRegressionModel | None
-    site_rates: DataFrame
+    site_labels: Lookup
     base_rate: float
 
     @classmethod
-    def train(cls, days: DataFrame, seed: int = DEFAULT_SEED, trees: int = 20, depth: int = 7) -> Challenger:
+    def train(cls, days: DataFrame, seed: int = DEFAULT_SEED, trees: int = 16, depth: int = 7) -> Challenger:
         """Learn from `training_days`."""
-        # Spark samples split points per partition, so a repeatable forest needs a fixed layout of the rows.
-        partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        days = materialise(days.repartition(partitions, "site_id", "datetime").sortWithinPartitions("site_id", "datetime"))
-        n, n_events = days.agg(F.sum("n"), F.sum("n_events")).first()
-        base_rate = n_events / n if n else 0.5
-        rate = (F.sum("n_events") + _PRIOR_LABELS * base_rate) / (F.sum("n") + _PRIOR_LABELS)
-        untrained = cls(None, days.groupBy("site_id").agg(rate.alias("site_rate")), base_rate)
-        if not n:
+        days = materialise(days)
+        untrained = cls._with_labels(days.groupBy("site_id").agg(*(F.sum(n).alias(n) for n in ("n", "n_events"))))
+        if days.isEmpty():
             return untrained
+        # Spark samples split points per partition, so a repeatable forest needs a fixed layout of the rows.
+        examples = (
+            untrained._with_inputs(days)
+            .repartition(shuffle_partitions(days.sparkSession), *SITE_DAY)
+            .sortWithinPartitions(*SITE_DAY)
+            .select("features", (F.col("n_events") / F.col("n")).alias("share"), "n")
+        )
         learner = RandomForestRegressor(
             labelCol="share",
             weightCol="n",
@@ -56,36 +62,42 @@ class Challenger:
             featureSubsetStrategy="0.5",
             seed=seed,
         )
-        examples = untrained._with_inputs(days).withColumn("share", F.col("n_events") / F.col("n"))
-        return cls(learner.fit(materialise(examples.select("features", "share", "n"))), untrained.site_rates, base_rate)
+        return replace(untrained, forest=learner.fit(materialise(examples)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Challenger:
         """A challenger that `save` wrote."""
-        base_rate, has_forest = spark.read.schema("base_rate double, has_forest boolean").parquet(f"{path}/overall").first()
+        labels = spark.read.schema("site_id string, n bigint, n_events bigint").parquet(f"{path}/site_labels")
+        has_forest = files.Folder(spark, path).exists("forest")
         forest = RandomForestRegressionModel.load(f"{path}/forest") if has_forest else None
-        return cls(forest, spark.read.schema("site_id string, site_rate double").parquet(f"{path}/site_rates"), base_rate)
+        return replace(cls._with_labels(labels), forest=forest)
 
     def save(self, path: str) -> None:
-        """Write the challenger to a folder, in place of any earlier one."""
+        """Write the challenger to a folder that holds none yet."""
         if self.forest is not None:
-            self.forest.write().overwrite().save(f"{path}/forest")
-        files.replacing(self.site_rates).parquet(f"{path}/site_rates")
-        overall = {"base_rate": F.lit(self.base_rate), "has_forest": F.lit(self.forest is not None)}
-        one_row = self.site_rates.sparkSession.range(1, numPartitions=1).withColumns(overall).drop("id")
-        files.replacing(one_row).parquet(f"{path}/overall")
+            self.forest.save(f"{path}/forest")
+        self.site_labels.table.write.parquet(f"{path}/site_labels")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `probability` to rows with a site, a day and complete features. An unseen site gets the base rate."""
         if self.forest is None:
             return rows.withColumn("probability", F.lit(self.base_rate))
-        return self.forest.transform(self._with_inputs(rows)).select(*rows.columns, clamp("probability").alias("probability"))
+        scored = self.forest.transform(self._with_inputs(rows))
+        return scored.select(*rows.columns, clamp("probability").alias("probability"))
+
+    @classmethod
+    def _with_labels(cls, site_labels: DataFrame) -> Challenger:
+        lookup = Lookup(site_labels, "site_id")
+        base_rate = lookup.table.agg(F.coalesce(F.sum("n_events") / F.sum("n"), F.lit(0.5))).first()[0]
+        return cls(None, lookup, base_rate)
 
     def _with_inputs(self, rows: DataFrame) -> DataFrame:
-        angle = F.dayofyear("datetime") * (2 * math.pi / _DAYS_PER_YEAR)
-        inputs = (
-            rows.join(self.site_rates, "site_id", "left")
-            .fillna(self.base_rate, ["site_rate"])
-            .withColumns({"spring": F.sin(angle), "summer": -F.cos(angle)})
+        rate = (F.col("n_events") + _PRIOR_LABELS * self.base_rate) / (F.col("n") + _PRIOR_LABELS)
+        angle = F.dayofyear("own.datetime") * (2 * math.pi / _DAYS_PER_YEAR)
+        inputs = self.site_labels.attach(rows.select("site_id", F.struct("*").alias("own")), "left").select(
+            "own.*",
+            F.coalesce(rate, F.lit(self.base_rate)).alias("site_rate"),
+            F.sin(angle).alias("spring"),
+            (-F.cos(angle)).alias("summer"),
         )
         return VectorAssembler(inputCols=list(_INPUTS), outputCol="features").transform(inputs)

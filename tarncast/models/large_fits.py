@@ -6,7 +6,8 @@ term, go any further.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -16,32 +17,35 @@ from pyspark.sql import types as T
 
 from tarncast.functions.values import add_up, inverse_logit, log_one_plus_exp
 from tarncast.models import newton
-from tarncast.models.samples import with_terms
-from tarncast.models.site_fits import MIN_ROWS, MODEL_COLUMNS, base_rate_start, estimates, fit_groups, unfit_status
+from tarncast.models.samples import per_sample, with_terms
+from tarncast.models.site_fits import begin_fits, estimates, fit_samples
 from tarncast.operators.skew import TASK_ROWS, group_sizes
 from tarncast.settings import PREDICTORS
 from tarncast.sources.files import save_table
 from tarncast.sources.workspace import fresh_folder, materialise
 
+_POOLED_COLUMNS = "n bigint, status string, coef array<double>, se array<double>, deviance double"
 _SEARCH_COLUMNS = "status string, point array<double>, step array<double>, best double"
 
 
-def _likelihood_sums(samples: DataFrame, keys: Sequence[str], coef: Sequence[Column]) -> DataFrame:
-    """Per group, the fields of a `newton.Curve` at the given coefficients."""
-    terms = [F.col("terms")[place] for place in range(len(coef))]
+def _likelihood_sums(keys: Sequence[str], width: int) -> Callable[[DataFrame], DataFrame]:
+    """The aggregation from sample rows with their group's `coef` to the fields of a `newton.Curve` per group."""
+    places = range(width)
+    terms = [F.col("terms")[place] for place in places]
     logit, events, clear = F.col("logit"), F.col("n_events"), F.col("n") - F.col("n_events")
     p_event, p_clear = inverse_logit(logit), inverse_logit(-logit)
-    scored = samples.withColumn("logit", add_up(b * x for b, x in zip(coef, terms))).withColumns(
-        {"residual": events * p_clear - clear * p_event, "variance": F.col("n") * p_event * p_clear}
-    )
-    places = range(len(terms))
-    information = (F.sum(F.col("variance") * terms[min(i, j)] * terms[max(i, j)]) for i in places for j in places)
-    return scored.groupBy(*keys).agg(
+    linear = {"logit": add_up(F.col("coef")[place] * terms[place] for place in places)}
+    derivatives = {"residual": events * p_clear - clear * p_event, "variance": F.col("n") * p_event * p_clear}
+    products = {
+        (i, j): F.sum(F.col("variance") * terms[i] * terms[j]) for i, j in combinations_with_replacement(places, 2)
+    }
+    sums = [
         (-F.sum(events * log_one_plus_exp(-logit) + clear * log_one_plus_exp(logit))).alias("value"),
-        F.array(*(F.sum(F.col("residual") * x) for x in terms)).alias("gradient"),
-        F.array(*information).alias("information"),
-        F.array(*(F.max(F.abs(x)) for x in terms)).alias("reach"),
-    )
+        F.array(*(F.sum(F.col("residual") * term) for term in terms)).alias("gradient"),
+        F.array(*(products[min(i, j), max(i, j)] for i in places for j in places)).alias("information"),
+        F.array(*(F.max(F.abs(term)) for term in terms)).alias("reach"),
+    ]
+    return lambda rows: rows.withColumns(linear).withColumns(derivatives).groupBy(*keys).agg(*sums)
 
 
 def as_curve(sums: Mapping[str, Sequence]) -> newton.Curve:
@@ -56,56 +60,65 @@ def single_curve(sums: DataFrame) -> newton.Curve:
 
 
 def pooled_model(samples: DataFrame, width: int) -> dict:
-    """One fit to all sample rows, as a row of a model table without `sigma`. Materialise the rows first."""
+    """One fit to all sample rows: `n`, `status` and, if that is ok, the estimates. Materialise the rows first."""
     n, n_events = (total or 0 for total in samples.agg(F.sum("n"), F.sum("n_events")).first())
-    model = {"n": n, "n_events": n_events, "status": unfit_status(n, n_events, MIN_ROWS)}
-    if model["status"] is not None:
-        return model
+    summed = _likelihood_sums([], width)
 
     def curve_at(coef: np.ndarray, _: np.ndarray) -> newton.Curve:
-        return single_curve(_likelihood_sums(samples, [], [F.lit(b) for b in coef[0].tolist()]))
+        # As a generated column the coefficients are data, so every step reuses the same compiled code.
+        return single_curve(summed(samples.withColumn("coef", F.explode(F.lit(coef.tolist())))))
 
-    return model | estimates(newton.maximise(curve_at, base_rate_start(n, n_events, width)))
+    search = newton.maximise(curve_at, begin_fits(np.array([n]), np.array([n_events]), width))
+    if search.status[0] != newton.OK:
+        return {"n": n, "status": search.status[0]}
+    return {"n": n} | {name: values.tolist()[0] for name, values in estimates(search).items()}
 
 
 def fit_pooled(days: DataFrame, predictors: Sequence[Column | str] = PREDICTORS) -> DataFrame:
-    """A model table of one row: a single fit to the training days of all sites."""
+    """A single fit to the training days of all sites: one row with `n`, `status`, `coef`, `se` and `deviance`."""
     samples = materialise(with_terms(days, predictors).select("terms", "n", "n_events"))
     model = pooled_model(samples, len(predictors) + 1)
-    columns = (F.lit(model.get(f.name)).cast(f.dataType).alias(f.name) for f in T.DataType.fromDDL(MODEL_COLUMNS))
+    columns = (F.lit(model.get(f.name)).cast(f.dataType).alias(f.name) for f in T.DataType.fromDDL(_POOLED_COLUMNS))
     return days.sparkSession.range(1, numPartitions=1).select(*columns)
 
 
-def fit_groups_of_any_size(samples: DataFrame, keys: Sequence[str], width: int, task_rows: int = TASK_ROWS) -> DataFrame:
+def fit_groups_of_any_size(
+    samples: DataFrame, keys: Sequence[str], order: str, width: int, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """The keys and `coef` of every group that has a unique finite maximum. Materialise the rows first.
 
     If every group is measured to fit a task, each is fitted in one. Otherwise all groups step together,
     and their searches live in a stored table that is joined to the rows at each step.
     """
-    if group_sizes(samples, keys)[0] <= task_rows:
-        return fit_groups(samples, keys, min_rows=0).where(F.col("status") == newton.OK).select(*keys, "coef")
+    largest, _ = group_sizes(samples, keys)
+    if largest > task_rows:
+        return _step_together(samples, list(keys), width)
+    fits = per_sample(samples, keys, lambda batch, _: fit_samples(batch, min_rows=0), "coef array<double>", order)
+    return fits.where(F.col("coef").isNotNull())
+
 
+def _step_together(samples: DataFrame, keys: list[str], width: int) -> DataFrame:
     n, n_events, zero = F.sum("n"), F.sum("n_events"), F.lit(0.0)
     searches = samples.groupBy(*keys).agg(
         F.when(n_events.between(1, n - 1), newton.RUNNING).otherwise(newton.SINGLE_CLASS).alias("status"),
-        F.array(F.log(F.try_divide(n_events, n - n_events)), *[zero] * (width - 1)).alias("point"),
+        F.array(F.log((n_events + 0.5) / (n - n_events + 0.5)), *[zero] * (width - 1)).alias("point"),
         F.array_repeat(zero, width).alias("step"),
         F.lit(-np.inf).alias("best"),
     )
     schema = T.StructType([*(samples.schema[key] for key in keys), *T.DataType.fromDDL(_SEARCH_COLUMNS)])
-    coef = [F.col("point")[place] + F.col("step")[place] for place in range(width)]
+    coef = F.zip_with("point", "step", lambda point, step: point + step).alias("coef")
     is_running = F.col("status") == newton.RUNNING
-    folder = fresh_folder(samples.sparkSession, "searches")
+    summed, folder = _likelihood_sums(keys, width), fresh_folder(samples.sparkSession, "searches")
     for step in range(newton.MAX_STEPS):
         # Written as a table, the searches have a known size, by which Spark chooses how to join them.
         searches = save_table(searches, f"{folder}/{step}")
         running = searches.where(is_running)
         if running.isEmpty():
             break
-        sums = _likelihood_sums(samples.join(running, list(keys)), keys, coef)
-        advanced = running.join(sums, list(keys)).mapInPandas(_advance_searches, schema)
+        sums = summed(samples.join(running.select(*keys, coef), keys))
+        advanced = running.join(sums, keys).mapInPandas(_advance_searches, schema)
         searches = searches.where(~is_running).unionByName(advanced)
-    return searches.where(F.col("status") == newton.OK).select(*keys, F.array(*coef).alias("coef"))
+    return searches.where(F.col("status") == newton.OK).select(*keys, coef)
 
 
 def _advance_searches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -24,7 +24,9 @@ SEPARATED = "separated"
 RUNNING = "running"
 
 MAX_STEPS = 60
-_SETTLED_LOGIT = 1e-5
+
+# Convergence is quadratic, so after a step this small the next point is right to about its square.
+_SETTLED_LOGIT = 1e-4
 _ROUNDING_SLACK = 1e-10
 
 # Limits on the least eigenvalue of the information matrix, scaled to a unit diagonal. Below the first at
@@ -56,43 +58,50 @@ class Search(NamedTuple):
         """The point to evaluate next; once the status is ok, the estimates."""
         return self.point + self.step
 
+    def where_ok(self, values: np.ndarray) -> np.ndarray:
+        """Values that have an entry or a row per problem, with NaN for the problems that are not solved."""
+        return np.where(self.status == OK, values.T, np.nan).T
+
 
-def begin(start: np.ndarray) -> Search:
-    """A search from one starting point per row."""
+def begin(start: np.ndarray, status: np.ndarray | str = RUNNING) -> Search:
+    """A search from one starting point per row. Only the problems whose status is running take part."""
     size, width = start.shape
-    status = np.full(size, RUNNING, dtype=object)
     return Search(
-        status, start.astype(float), np.zeros((size, width)), np.full(size, -np.inf), np.zeros((size, width, width))
+        status=np.full(size, status, dtype=object),
+        point=start.astype(float),
+        step=np.zeros((size, width)),
+        value=np.full(size, -np.inf),
+        covariance=np.zeros((size, width, width)),
     )
 
 
 def advance(search: Search, curve: Curve) -> Search:
     """Move on from the curve at `search.coef`: a new step if that point is no worse, else half the old one."""
     at_start = np.isneginf(search.value)
-    better = at_start | (curve.value >= search.value - _ROUNDING_SLACK * np.abs(search.value))
-    covariance, least_eigenvalue = _invert(curve.information)
-    step = np.einsum("bij,bj->bi", covariance, curve.gradient)
-    logit_change = (np.maximum(np.abs(step), np.abs(search.step)) * curve.reach).sum(axis=1)
+    with np.errstate(all="ignore"):
+        better = at_start | (curve.value >= search.value - _ROUNDING_SLACK * np.abs(search.value))
+        covariance, least_eigenvalue = _invert(curve.information)
+        step = (covariance * curve.gradient[:, None, :]).sum(axis=2)
+        logit_change = (np.maximum(np.abs(step), np.abs(search.step)) * curve.reach).sum(axis=1)
 
     status = search.status.copy()
     status[better & (logit_change < _SETTLED_LOGIT)] = OK
     status[better & (least_eigenvalue < _FLAT)] = SEPARATED
     status[at_start & (least_eigenvalue < _DEPENDENT)] = SINGULAR
     return Search(
-        status,
-        np.where(better[:, None], search.coef, search.point),
-        np.where(better[:, None], step, search.step / 2),
-        np.where(better, curve.value, search.value),
-        covariance,
+        status=status,
+        point=np.where(better[:, None], search.coef, search.point),
+        step=np.where(better[:, None], step, search.step / 2),
+        value=np.where(better, curve.value, search.value),
+        covariance=covariance,
     )
 
 
-def maximise(curve_at: Callable[[np.ndarray, np.ndarray], Curve], start: np.ndarray) -> Search:
-    """Run a search to its end. `curve_at(coef, which)` evaluates the problems numbered `which`."""
-    search = begin(start)
+def maximise(curve_at: Callable[[np.ndarray, np.ndarray], Curve], search: Search) -> Search:
+    """Run a search to its end. `curve_at(coef, which)` evaluates the problems that the mask `which` selects."""
     for _ in range(MAX_STEPS):
-        which = np.flatnonzero(search.status == RUNNING)
-        if not which.size:
+        which = search.status == RUNNING
+        if not which.any():
             break
         running = Search(*(field[which] for field in search))
         for field, update in zip(search, advance(running, curve_at(running.coef, which))):

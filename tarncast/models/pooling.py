@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarncast.models import newton
 from tarncast.models.large_fits import pooled_model, single_curve
-from tarncast.models.samples import Sample, per_sample, spread_sites, with_terms
+from tarncast.models.samples import Samples, per_sample, spread_sites, with_terms
 from tarncast.models.site_fits import by_term
 from tarncast.settings import PREDICTORS
 from tarncast.sources.workspace import materialise
@@ -36,15 +36,25 @@ _POPULATION_TOLERANCE = 2e-3
 _MAX_POPULATION_PASSES = 40
 _NORMAL_95 = 1.6448536269514722
 
+_SETTLED_INTERCEPT = 1e-11
+_DAY_COLUMNS = ("site_id", "datetime", "n", "n_events", *PREDICTORS)
+_PROFILE_COLUMNS = (
+    "n bigint, has_both_labels boolean, coef array<double>, "
+    "value double, gradient array<double>, information array<double>, reach array<double>"
+)
+
 
 def _scaled_predictors() -> list[Column | str]:
     return ["cumul_wind", (F.col("longwave") - _TYPICAL_LONGWAVE) / _LONGWAVE_UNIT, "high_rad"]
 
 
 @contextmanager
-def _held_by_site(samples: DataFrame) -> Iterator[DataFrame]:
-    """Cache samples partitioned and sorted by site, so that repeated passes shuffle nothing."""
-    held = spread_sites(samples.select("site_id", "terms", "n", "n_events")).sortWithinPartitions("site_id").persist()
+def _held_by_site(days: DataFrame) -> Iterator[DataFrame]:
+    """Cache days partitioned and sorted by site, so that repeated passes shuffle nothing.
+
+    The cache keeps its lineage, so what is lost with an executor is computed again.
+    """
+    held = spread_sites(days.select(*_DAY_COLUMNS)).sortWithinPartitions("site_id", "datetime").persist()
     try:
         held.count()
         yield held
@@ -53,98 +63,105 @@ def _held_by_site(samples: DataFrame) -> Iterator[DataFrame]:
 
 
 def _elementwise(aggregate: Callable[[Column], Column], array: str, length: int) -> Column:
-    return F.array(*(F.coalesce(aggregate(F.col(array)[place]), F.lit(0.0)) for place in range(length))).alias(array)
+    entries = (F.coalesce(aggregate(F.col(array)[place]), F.lit(0.0)) for place in range(length))
+    return F.array(*entries).alias(array)
 
 
-def _best_intercept(sample: Sample, slopes: np.ndarray) -> float:
-    """The intercept at which the fitted probabilities add up to the number of events.
+def _best_intercepts(samples: Samples, slopes: np.ndarray) -> np.ndarray:
+    """Per site, the intercept at which the fitted probabilities add up to its events; NaN with one label only.
 
     Newton steps inside a shrinking bracket, which converge whatever the slopes are.
     """
-    offset = sample.design[:, 1:] @ slopes
-    n, n_events = sample.trials.sum(), sample.events.sum()
-    base = np.log(n_events / (n - n_events))
-    low, high, intercept = base - offset.max(), base - offset.min(), base - sample.trials @ offset / n
+    offset = (samples.terms[1:] * slopes[:, None]).sum(axis=0)
+    n, n_events = samples.total(samples.trials), samples.total(samples.events)
+    base = np.where((n_events > 0) & (n_events < n), np.log(n_events / (n - n_events)), np.nan)
+    low, high = base - samples.greatest(offset), base + samples.greatest(-offset)
+    intercept = base - samples.total(samples.trials * offset) / n
     for _ in range(2 * newton.MAX_STEPS):
-        curve = sample.curve(np.array([[intercept, *slopes]]))
-        shortfall, slope = curve.gradient[0, 0], curve.information[0, 0, 0]
-        if not abs(shortfall) > 1e-12 * slope:
+        residual, variance = samples.likelihood(offset + samples.per_row(intercept))[1:]
+        step = samples.total(residual) / samples.total(variance)
+        moving = np.abs(step) > _SETTLED_INTERCEPT
+        if not moving.any():
             break
-        low, high = (intercept, high) if shortfall > 0 else (low, intercept)
-        inside = abs(shortfall) < (high - low) * slope
-        intercept = intercept + shortfall / slope if inside else (low + high) / 2
-    return float(intercept)
+        low, high = np.where(step > 0, intercept, low), np.where(step < 0, intercept, high)
+        proposal = np.where(np.abs(step) < high - low, intercept + step, (low + high) / 2)
+        intercept = np.where(moving, proposal, intercept)
+    return intercept
 
 
-def _profile(sample: Sample, slopes: np.ndarray) -> dict:
-    """A site's best intercept for the slopes, and its likelihood as a function of the slopes alone."""
-    n, n_events = int(sample.trials.sum()), int(sample.events.sum())
-    if n_events in (0, n):
-        return {}
+def _profiles(samples: Samples, slopes: np.ndarray) -> dict[str, np.ndarray]:
+    """Each site's best intercept for the slopes, and its likelihood as a function of the slopes alone."""
     # Measured from the site's first row, a predictor that never varies there is exactly 0.
-    origin = np.array([0.0, *sample.design[0, 1:]])
-    shifted = np.where(np.isclose(sample.design, origin, rtol=1e-12, atol=0.0), 0.0, sample.design - origin)
-    local = Sample(shifted, sample.trials, sample.events)
-    intercept = _best_intercept(local, slopes)
-    value, gradient, information = (field[0] for field in local.curve(np.array([[intercept, *slopes]]))[:3])
-    centre = np.nan_to_num(information[0, 1:] / information[0, 0])
+    origin = samples.terms[1:, samples.starts].T
+    predictors, first = samples.terms[1:], samples.per_row(origin)
+    shifted = np.where(np.isclose(predictors, first, rtol=1e-12, atol=0.0), 0.0, predictors - first)
+    local = Samples(np.vstack([samples.terms[0], shifted]), samples.trials, samples.events, samples.sizes)
+
+    intercept, every_slope = _best_intercepts(local, slopes), np.broadcast_to(slopes, origin.shape)
+    value, gradient, information, reach = local.curve(np.column_stack([intercept, every_slope]))
+    centre = np.nan_to_num(information[:, 0, 1:] / information[:, 0, :1])
     return {
-        "n": n,
-        "coef": [intercept - origin[1:] @ slopes, *slopes],
+        "n": samples.total(samples.trials).astype(np.int64),
+        "has_both_labels": ~np.isnan(intercept),
+        "coef": np.column_stack([intercept - (origin * slopes).sum(axis=1), every_slope]),
         "value": value,
-        "gradient": gradient[1:] - centre * gradient[0],
-        "information": (information[1:, 1:] - np.outer(centre, information[0, 1:])).ravel(),
-        "reach": 2 * local.reach[1:],
+        "gradient": gradient[:, 1:] - centre * gradient[:, :1],
+        "information": information[:, 1:, 1:] - centre[:, :, None] * information[:, :1, 1:],
+        "reach": 2 * reach[:, 1:],
     }
 
 
 def shared_slopes(days: DataFrame) -> DataFrame:
     """One logistic fit with an intercept per site and common slopes: `site_id`, `n` and `coef`.
 
-    Sites with one class only are left out. Every `coef` is null if there is no unique finite maximum.
+    Sites with one label only are left out. Every `coef` is null if there is no unique finite maximum.
     The intercepts are profiled out site by site, so the search has three unknowns however many sites there are.
     """
     width = len(PREDICTORS)
-    columns = (
-        "n bigint, coef array<double>, value double, gradient array<double>, "
-        "information array<double>, reach array<double>"
-    )
-    with _held_by_site(with_terms(days)) as samples:
-
-        def profiles(slopes: np.ndarray) -> DataFrame:
-            sites = per_sample(samples, ["site_id"], lambda sample, _: _profile(sample, slopes), columns)
-            return sites.where(F.col("n").isNotNull())
-
-        totals = [
-            F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"),
-            _elementwise(F.sum, "gradient", width),
-            _elementwise(F.sum, "information", width * width),
-            _elementwise(F.max, "reach", width),
-        ]
-        search = newton.maximise(lambda coef, _: single_curve(profiles(coef[0]).agg(*totals)), np.zeros((1, width)))
+    totals = [
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"),
+        _elementwise(F.sum, "gradient", width),
+        _elementwise(F.sum, "information", width * width),
+        _elementwise(F.max, "reach", width),
+    ]
+    with _held_by_site(days) as held:
+        samples = with_terms(held)
+
+        def sites_at(slopes: np.ndarray) -> DataFrame:
+            sites = per_sample(samples, ["site_id"], lambda batch, _: _profiles(batch, slopes), _PROFILE_COLUMNS)
+            return sites.where("has_both_labels")
+
+        start = newton.begin(np.zeros((1, width)))
+        search = newton.maximise(lambda coef, _: single_curve(sites_at(coef[0]).agg(*totals)), start)
         found = search.status[0] == newton.OK
-        sites = profiles(search.coef[0] if found else np.zeros(width))
+        sites = sites_at(search.coef[0] if found else np.zeros(width))
         return materialise(sites.select("site_id", "n", F.when(F.lit(found), F.col("coef")).alias("coef")))
 
 
-def _posterior(sample: Sample, mean: np.ndarray, sd: np.ndarray) -> dict:
-    """The mode and covariance of a site's coefficients under independent normal priors."""
+def _posterior_modes(samples: Samples, mean: np.ndarray, sd: np.ndarray) -> dict[str, np.ndarray]:
+    """The mode and covariance of each site's coefficients under independent normal priors."""
     precision = sd**-2.0
 
-    def curve_at(coef: np.ndarray, _: np.ndarray) -> newton.Curve:
-        value, gradient, information, reach = sample.curve(coef)
+    def curve_at(coef: np.ndarray, which: np.ndarray) -> newton.Curve:
+        value, gradient, information, reach = samples.only(which).curve(coef)
         pull = (coef - mean) * precision
         penalty = (pull * (coef - mean)).sum(axis=1) / 2
         return newton.Curve(value - penalty, gradient - pull, information + np.diag(precision), reach)
 
-    search = newton.maximise(curve_at, mean[None, :])
-    fit = {"coef": search.coef[0], "covariance": search.covariance[0].ravel()} if search.status[0] == newton.OK else {}
-    return {"n": int(sample.trials.sum()), **fit}
+    search = newton.maximise(curve_at, newton.begin(np.tile(mean, (len(samples.sizes), 1))))
+    coef = search.where_ok(search.coef)
+    return {
+        "n": samples.total(samples.trials).astype(np.int64),
+        "coef": coef,
+        "covariance": search.where_ok(search.covariance),
+        "deviation": coef - mean,
+        "square": (coef - mean) ** 2,
+    }
 
 
 def _posteriors(samples: DataFrame, mean: np.ndarray, sd: np.ndarray) -> DataFrame:
-    columns = "n bigint, coef array<double>, covariance array<double>"
-    return per_sample(samples, ["site_id"], lambda sample, _: _posterior(sample, mean, sd), columns)
+    columns = "n bigint, coef array<double>, covariance array<double>, deviation array<double>, square array<double>"
+    return per_sample(samples, ["site_id"], lambda batch, _: _posterior_modes(batch, mean, sd), columns)
 
 
 def _or_prior(sites: DataFrame, posteriors: DataFrame, mean: np.ndarray, sd: np.ndarray) -> DataFrame:
@@ -163,7 +180,7 @@ def shrink_to_pooled(days: DataFrame, sites: DataFrame, strength: float = 1.0) -
     The penalty is `strength` times half the squared distance, so degenerate sites get finite values too.
     Every `coef` is null if the pooled fit has no unique finite maximum.
     """
-    samples = materialise(with_terms(days, _scaled_predictors()).select("site_id", "terms", "n", "n_events"))
+    samples = with_terms(materialise(days.select(*_DAY_COLUMNS)), _scaled_predictors())
     pooled = pooled_model(samples, len(SCALED_TERMS)).get("coef")
     if pooled is None:
         counts = sites.join(samples.groupBy("site_id").agg(F.sum("n").alias("n")), "site_id", "left")
@@ -172,49 +189,40 @@ def shrink_to_pooled(days: DataFrame, sites: DataFrame, strength: float = 1.0) -
     return _or_prior(sites, _posteriors(samples, mean, sd), mean, sd).drop("covariance")
 
 
-def _update_population(samples: DataFrame, mean: np.ndarray, sd: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One empirical Bayes pass: a Newton step for the mean and MacKay's (1992) update for the variances."""
-    width = len(mean)
-    deviations = [F.col("coef")[place] - centre for place, centre in enumerate(mean.tolist())]
-    sums = (
-        _posteriors(samples, mean, sd)
-        .where(F.col("coef").isNotNull())
-        .withColumns({"deviation": F.array(*deviations), "square": F.array(*(d * d for d in deviations))})
-        .agg(
-            F.count("*"),
-            _elementwise(F.sum, "deviation", width),
-            _elementwise(F.sum, "square", width),
-            _elementwise(F.sum, "covariance", width * width),
-        )
-    )
-    n_sites, deviation, square, covariance = (np.array(total) for total in sums.first())
-    precision, covariance = np.diag(sd**-2.0), covariance.reshape(width, width)
-    information = n_sites * precision - precision @ covariance @ precision
-    step = np.linalg.solve(
-        information + np.eye(width) / _POPULATION_MEAN_SD**2, precision @ deviation - mean / _POPULATION_MEAN_SD**2
-    )
-    determined_sites = np.diag(information) * sd**2
-    variance = (square + _IMAGINARY_DEVIATION**2) / (determined_sites + 1)
-    return mean + step / max(1.0, np.abs(step).max() / 2), np.sqrt(variance)
+def _learn_population(samples: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and sd of the coefficients across sites, by empirical Bayes.
+
+    Each pass takes a Newton step for the mean and MacKay's (1992) update for the variances.
+    """
+    lengths = {"deviation": width, "square": width, "covariance": width * width}
+    totals = [F.count("coef"), *(_elementwise(F.sum, array, length) for array, length in lengths.items())]
+    mean, sd = np.zeros(width), np.ones(width)
+    for _ in range(_MAX_POPULATION_PASSES):
+        n_sites, deviation, square, covariance = map(np.array, _posteriors(samples, mean, sd).agg(*totals).first())
+        precision, mean_precision = np.diag(sd**-2.0), np.eye(width) / _POPULATION_MEAN_SD**2
+        information = n_sites * precision - precision @ covariance.reshape(width, width) @ precision
+        step = np.linalg.solve(information + mean_precision, precision @ deviation - mean_precision @ mean)
+        determined_sites = np.diag(information) * sd**2
+        new_sd = np.sqrt((square + _IMAGINARY_DEVIATION**2) / (determined_sites + 1))
+        change = max(np.abs(step).max(), np.abs(new_sd - sd).max())
+        mean, sd = mean + step / max(1.0, np.abs(step).max() / 2), new_sd
+        if change < _POPULATION_TOLERANCE:
+            return mean, sd
+    logger.warning("the population estimates were still moving after %d passes", _MAX_POPULATION_PASSES)
+    return mean, sd
 
 
 def hierarchical(days: DataFrame, sites: DataFrame) -> DataFrame:
-    """A logistic model whose coefficients on `SCALED_TERMS` vary normally between sites, by empirical Bayes.
+    """A logistic model whose coefficients on `SCALED_TERMS` vary normally between sites.
 
     One row per site and term. `population_mean` and `between_site_sd` are learnt from all sites.
     `estimate`, `std_error` and the 90% interval describe the site's posterior in the Laplace approximation,
     given those two. `pooling` runs from 0, where the site's own data decide, to 1, where it has none.
     """
     width = len(SCALED_TERMS)
-    mean, sd = np.zeros(width), np.ones(width)
-    with _held_by_site(with_terms(days, _scaled_predictors())) as samples:
-        for _ in range(_MAX_POPULATION_PASSES):
-            before = np.concatenate([mean, sd])
-            mean, sd = _update_population(samples, mean, sd)
-            if np.abs(np.concatenate([mean, sd]) - before).max() < _POPULATION_TOLERANCE:
-                break
-        else:
-            logger.warning("the population estimates were still moving after %d passes", _MAX_POPULATION_PASSES)
+    with _held_by_site(days) as held:
+        samples = with_terms(held, _scaled_predictors())
+        mean, sd = _learn_population(samples, width)
         posteriors = materialise(_posteriors(samples, mean, sd))
 
     arrays = {

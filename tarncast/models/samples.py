@@ -1,4 +1,4 @@
-"""Binomial samples, and running numpy on each group's sample.
+"""Binomial samples, and running numpy on the samples of many groups at once.
 
 A sample row holds `terms`, an array with the value of each model term, and `n` labels of which `n_events`
 are 1. Groups handed to `per_sample` must be bounded, as a site's days are by the calendar.
@@ -6,20 +6,24 @@ are 1. Groups handed to `per_sample` must be bounded, as a site's days are by th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tarncast.functions.values import add_up, as_column
 from tarncast.models.newton import Curve
+from tarncast.session import shuffle_partitions
 from tarncast.settings import PREDICTORS
 
+# Groups are solved together until they have this many rows: enough to share the cost of each numpy call,
+# few enough to stay in the CPU cache.
+BATCH_ROWS = 20_000
+
 
 def model_terms(predictors: Iterable[Column | str] = PREDICTORS) -> list[Column]:
     """The values of a model's terms: the intercept's 1, then the predictors."""
@@ -36,64 +40,91 @@ def logit_of(coef: Column | Sequence[Column], predictors: Iterable[Column | str]
     return add_up(coef[place] * term for place, term in enumerate(model_terms(predictors)))
 
 
-class Sample:
-    """One group's rows in a canonical order, so that no result depends on the order they arrived in."""
+class Samples:
+    """The rows of several groups, laid end to end.
+
+    Attributes:
+        terms: one line per model term, with an entry per row.
+        trials, events: per row, the number of labels and of those that are 1.
+        sizes: per group, its number of rows.
+    """
+
+    def __init__(self, terms: np.ndarray, trials: np.ndarray, events: np.ndarray, sizes: np.ndarray) -> None:
+        self.terms, self.trials, self.events, self.sizes = np.ascontiguousarray(terms), trials, events, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    def total(self, per_row: np.ndarray) -> np.ndarray:
+        """Per group, the sum of values that have an entry per row."""
+        return np.add.reduceat(per_row, self.starts, axis=-1).T
 
-    def __init__(self, design: np.ndarray, trials: np.ndarray, events: np.ndarray) -> None:
-        order = np.lexsort((events, trials, *design.T))
-        self.design = design[order]
-        self.trials = trials[order].astype(float)
-        self.events = events[order].astype(float)
-        self.reach = np.abs(design).max(axis=0)
+    def greatest(self, per_row: np.ndarray) -> np.ndarray:
+        """Per group, the greatest of values that have an entry per row."""
+        return np.maximum.reduceat(per_row, self.starts, axis=-1).T
 
-    @classmethod
-    def from_arrow(cls, rows: pa.Table) -> Sample:
-        """The sample in the `terms`, `n` and `n_events` columns."""
-        design = rows["terms"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-        return cls(design, rows["n"].to_numpy(), rows["n_events"].to_numpy())
+    def per_row(self, per_group: np.ndarray) -> np.ndarray:
+        """Each group's values, repeated for its rows."""
+        return np.repeat(per_group.T, self.sizes, axis=-1)
 
-    @cached_property
-    def _term_products(self) -> np.ndarray:
-        return (self.design[:, :, None] * self.design[:, None, :]).reshape(len(self.design), -1)
+    def only(self, which: np.ndarray) -> Samples:
+        """The groups that a mask selects."""
+        if which.all():
+            return self
+        rows = self.per_row(which)
+        return Samples(self.terms.compress(rows, axis=1), self.trials[rows], self.events[rows], self.sizes[which])
 
-    def curve(self, coef: np.ndarray, copies: np.ndarray | float = 1.0) -> Curve:
-        """The likelihood at each row of `coef`, with every sample row counted `copies` times.
+    def logit(self, coef: np.ndarray) -> np.ndarray:
+        """Each row's logit under its group's coefficients."""
+        return (self.terms * self.per_row(coef)).sum(axis=0)
+
+    def likelihood(self, logit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's log-likelihood, residual and variance.
 
         Neither probability is taken as 1 minus the other, which keeps the residuals of almost certain
         rows from cancelling to 0; telling separation from convergence depends on them.
         """
-        events, clear = self.events * copies, (self.trials - self.events) * copies
-        logit = coef @ self.design.T
-        above, below = np.maximum(logit, 0.0), np.minimum(logit, 0.0)
-        odds = np.exp(below - above)
+        certainty = np.abs(logit)
+        odds = np.exp(-certainty)
         likely = 1.0 / (1.0 + odds)
-        unlikely = odds * likely
-        positive = logit > 0
-        residual = np.where(positive, events * unlikely - clear * likely, events * likely - clear * unlikely)
-        value = (events * below - clear * above - (events + clear) * np.log1p(odds)).sum(axis=1)
-        information = ((events + clear) * likely * unlikely) @ self._term_products
-        return Curve(value, residual @ self.design, information.reshape(*coef.shape, -1), self.reach)
-
-    def residual_sd(self, coef: np.ndarray) -> float:
-        """The sample sd of label minus fitted probability over the single labels."""
-        fitted = 0.5 + 0.5 * np.tanh(self.design @ coef / 2)
-        residuals = np.concatenate([1 - fitted, -fitted])
-        counts = np.concatenate([self.events, self.trials - self.events])
-        deviations = residuals - counts @ residuals / counts.sum()
-        return float(np.sqrt(counts @ deviations**2 / (counts.sum() - 1)))
-
-
-def per_sample(rows: DataFrame, keys: Sequence[str], work: Callable[[Sample, dict], dict], columns: str) -> DataFrame:
-    """One row per group: its keys and `work(sample, key)`, a record of `columns` in which absent ones are null."""
-    schema = T.StructType([*(T.StructField(key, rows.schema[key].dataType) for key in keys), *T.DataType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
+        expected_surprises = self.trials * odds * likely
+        surprises = np.where(np.signbit(logit), self.events, self.trials - self.events)
+        value = -surprises * certainty - self.trials * np.log1p(odds)
+        return value, (expected_surprises - surprises) * np.copysign(1.0, logit), expected_surprises * likely
+
+    def curve(self, coef: np.ndarray) -> Curve:
+        """Each group's likelihood at its coefficients."""
+        value, residual, variance = self.likelihood(self.logit(coef))
+        weighted = self.terms * variance
+        information = np.empty((*coef.shape, len(self.terms)))
+        for i, j in combinations_with_replacement(range(len(self.terms)), 2):
+            information[:, i, j] = information[:, j, i] = self.total(weighted[i] * self.terms[j])
+        return Curve(self.total(value), self.total(self.terms * residual), information, self.greatest(abs(self.terms)))
+
+
+def per_sample(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[Samples, pa.StructArray], Mapping[str, np.ndarray]],
+    columns: str,
+    order: str = "datetime",
+) -> DataFrame:
+    """One row per group: its keys and the `columns` that `work(samples, their_keys)` returns for a batch of groups.
+
+    A column is an array with an entry or a row per group, in which NaN becomes null. Rows are sorted by `order`,
+    so if that is unique within a group, no result depends on how the input was ordered or partitioned.
+    """
+    opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
+    marked = rows.select(F.when(opens_group, F.struct(*keys)).alias("key"), "terms", "n", "n_events")
+    schema = T.StructType([marked.schema["key"], *T.DataType.fromDDL(columns)])
+    names = schema.names[1:]
 
-    def run(key_values, table):
-        key = {name: value.as_py() for name, value in zip(keys, key_values)}
-        with np.errstate(all="ignore"):
-            return pa.Table.from_pylist([key | work(Sample.from_arrow(table), key)], schema=arrow_schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches):
+            their_keys = batch["key"].drop_null()
+            with np.errstate(all="ignore"):
+                results = work(_samples_in(batch), their_keys)
+            yield pa.record_batch({"key": their_keys} | {name: _to_arrow(results[name]) for name in names})
 
-    return rows.select(*keys, "terms", "n", "n_events").groupBy(*keys).applyInArrow(run, schema)
+    return marked.mapInArrow(run, schema).select("key.*", *names)
 
 
 def spread_sites(days: DataFrame) -> DataFrame:
@@ -102,4 +133,34 @@ def spread_sites(days: DataFrame) -> DataFrame:
     Adaptive execution would merge these small partitions. Variants of a site's model that are exploded
     after this step are grouped where they lie, without a further shuffle.
     """
-    return days.repartition(int(days.sparkSession.conf.get("spark.sql.shuffle.partitions")), "site_id")
+    return days.repartition(shuffle_partitions(days.sparkSession), "site_id")
+
+
+def _group_starts(batch: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(batch["key"].is_valid().to_numpy(zero_copy_only=False))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end where a group ends."""
+    pending = None
+    for batch in batches:
+        pending = batch if pending is None else pa.concat_batches([pending, batch])
+        if (last_start := _group_starts(pending)[-1]) >= BATCH_ROWS:
+            yield pending.slice(0, last_start)
+            pending = pending.slice(last_start)
+    if pending is not None:
+        yield pending
+
+
+def _samples_in(batch: pa.RecordBatch) -> Samples:
+    terms = batch["terms"].flatten().to_numpy().reshape(batch.num_rows, -1).T
+    trials, events = (batch[name].to_numpy().astype(float) for name in ("n", "n_events"))
+    return Samples(terms, trials, events, np.diff(_group_starts(batch), append=batch.num_rows))
+
+
+def _to_arrow(values: np.ndarray) -> pa.Array:
+    if values.ndim == 1:
+        return pa.array(values, from_pandas=True)
+    rows = values.reshape(len(values), -1)
+    offsets = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, rows.ravel(), mask=pa.array(np.isnan(rows).any(axis=1)))

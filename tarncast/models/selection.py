@@ -8,56 +8,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import compress, product
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarncast.functions.dates import date_array
-from tarncast.functions.values import inverse_logit, log_one_plus_exp
-from tarncast.models.samples import logit_of, model_terms, spread_sites
-from tarncast.models.site_fits import fit_groups, fit_sites, usable
+from tarncast.functions.losses import brier_score, log_loss
+from tarncast.functions.values import add_up, inverse_logit
+from tarncast.models.samples import Samples, logit_of, per_sample, spread_sites, with_terms
+from tarncast.models.site_fits import fit_samples, fit_sites, usable
 from tarncast.operators.weather import is_bright
-from tarncast.settings import PREDICTORS
+from tarncast.settings import PREDICTORS, TERMS
+from tarncast.sources.workspace import materialise
 
 THRESHOLDS = (100, 125, 150, 175, 200)
 
 _USES = ("uses_wind", "uses_longwave", "uses_high_rad")
+_SUBSETS = tuple(product((False, True), repeat=len(PREDICTORS)))
+_HIGH_RAD = TERMS.index("high_rad")
 _TIE = 1e-6
 
 
-def _is_best(criterion: str) -> Column:
-    return (F.col(criterion) - F.min(criterion).over(Window.partitionBy("site_id")) <= _TIE).alias("best")
-
-
-def _mean_loss(if_event: Column, if_clear: Column) -> Column:
-    """Aggregate over training days: the mean loss of their single labels."""
-    return F.sum(F.col("n_events") * if_event + (F.col("n") - F.col("n_events")) * if_clear) / F.sum("n")
-
-
-def _brier(probability: Column) -> Column:
-    return _mean_loss(F.pow(1 - probability, 2), F.pow(probability, 2))
+def _fit_subsets(samples: Samples, _) -> dict[str, np.ndarray]:
+    """Each site's deviance under every subset of the predictors. All have one if the full model does."""
+    subsets = (samples.terms[[True, *uses]] for uses in _SUBSETS)
+    fits = [fit_samples(Samples(terms, samples.trials, samples.events, samples.sizes)) for terms in subsets]
+    return {"n": fits[0]["n"], "deviances": np.column_stack([fit["deviance"] for fit in fits])}
 
 
 def compare_predictors(days: DataFrame) -> DataFrame:
     """Deviance and AIC of every subset of the predictors, for each site whose full model is usable."""
-    subsets = (
-        F.struct(
-            *(F.lit(used).alias(name) for used, name in zip(uses, _USES)),
-            F.array(*model_terms(compress(PREDICTORS, uses))).alias("terms"),
-        )
-        for uses in product((False, True), repeat=len(PREDICTORS))
-    )
-    samples = spread_sites(days).select("site_id", "n", "n_events", F.inline(F.array(*subsets)))
-    full_model_fits = F.max(F.size("coef")).over(Window.partitionBy("site_id")) == len(PREDICTORS) + 1
+    fits = per_sample(with_terms(spread_sites(days)), ["site_id"], _fit_subsets, "n bigint, deviances array<double>")
+    flags = (F.lit(list(used)).alias(name) for name, used in zip(_USES, zip(*_SUBSETS)))
+    n_coefficients = 1 + add_up(F.col(name).cast("int") for name in _USES)
     return (
-        usable(fit_groups(samples, ["site_id", *_USES]))
-        .withColumns({"aic": F.col("deviance") + 2 * F.size("coef"), "full_model_fits": full_model_fits})
-        .where("full_model_fits")
+        fits.select("*", *flags)
+        .select("site_id", "n", F.inline(F.arrays_zip(*_USES, "deviances")).alias(*_USES, "deviance"))
+        .withColumn("aic", F.col("deviance") + 2 * n_coefficients)
         .select("site_id", *_USES, "n", "deviance", "aic", _is_best("aic"))
     )
 
 
+def _fit_and_count_bright(samples: Samples, _) -> dict[str, np.ndarray]:
+    n_high = samples.total(samples.trials * samples.terms[_HIGH_RAD])
+    return {"n_high": n_high.astype(np.int64), **fit_samples(samples)}
+
+
 def compare_thresholds(days: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """The deviance of each site's model at every shortwave threshold for `high_rad` that gives a usable fit."""
     keys = ["site_id", "threshold"]
@@ -65,43 +63,46 @@ def compare_thresholds(days: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
         spread_sites(days)
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .withColumn("high_rad", is_bright("shortwave", F.col("threshold")))
-        .withColumn("n_high", F.sum(F.col("n") * F.col("high_rad")).over(Window.partitionBy(*keys)))
     )
-    b_high_rad = F.col("coef")[PREDICTORS.index("high_rad") + 1].alias("b_high_rad")
-    fits = usable(fit_sites(variants, [*keys, "n_high"]))
+    columns = "n bigint, n_high bigint, status string, deviance double, coef array<double>"
+    fits = usable(per_sample(with_terms(variants), keys, _fit_and_count_bright, columns))
+    b_high_rad = F.col("coef")[_HIGH_RAD].alias("b_high_rad")
     return fits.select(*keys, "n", "n_high", "deviance", b_high_rad, _is_best("deviance"))
 
 
+def fit_before_each(days: DataFrame, dates: Sequence[date], column: str) -> DataFrame:
+    """A model table with a fit per site and date, named `column`, on the site's days before that date."""
+    variants = spread_sites(days).withColumn(column, F.explode(date_array(dates)))
+    return fit_sites(variants.where(F.col("datetime") < F.col(column)), ["site_id", column])
+
+
 def rolling_refits(days: DataFrame, months: Sequence[date]) -> DataFrame:
     """Per site and month, the Brier score of a fit on all earlier days, and that of the first month's fit.
 
-    `months` are first days of months. `days` is read twice, so materialise it first.
+    `months` are first days of months.
     """
     keys = ["site_id", "cutoff"]
-    earlier = (
-        spread_sites(days).withColumn("cutoff", F.explode(date_array(months))).where(F.col("datetime") < F.col("cutoff"))
-    )
+    days = materialise(days)
     frozen = F.max(F.when(F.col("cutoff") == min(months), F.col("coef"))).over(Window.partitionBy("site_id"))
-    fits = usable(fit_sites(earlier, keys)).select(*keys, F.col("n").alias("n_train"), "coef", frozen.alias("frozen"))
+    fits = usable(fit_before_each(days, months, "cutoff"))
     return (
         days.withColumn("cutoff", F.trunc("datetime", "month"))
-        .join(fits, keys)
+        .where(F.col("cutoff").isin(*months))
+        .join(fits.select(*keys, F.col("n").alias("n_train"), "coef", frozen.alias("frozen")), keys)
         .groupBy(*keys, "n_train")
         .agg(
             F.sum("n").alias("n_test"),
-            _brier(inverse_logit(logit_of(F.col("coef")))).alias("brier"),
-            _brier(inverse_logit(logit_of(F.col("frozen")))).alias("frozen_brier"),
+            brier_score(inverse_logit(logit_of(F.col("coef")))).alias("brier"),
+            brier_score(inverse_logit(logit_of(F.col("frozen")))).alias("frozen_brier"),
         )
     )
 
 
 def leave_one_year_out(days: DataFrame) -> DataFrame:
-    """Per site and calendar year, the losses of a fit on its other years, and of predicting their base rate.
-
-    `days` is read twice, so materialise it first.
-    """
+    """Per site and calendar year, the losses of a fit on its other years, and of predicting their base rate."""
     keys = ["site_id", "test_year"]
-    year = F.year("datetime")
+    days = materialise(days)
+    year, logit = F.year("datetime"), logit_of(F.col("coef"))
     other_years = (
         spread_sites(days)
         .withColumn("years", F.collect_set(year).over(Window.partitionBy("site_id")))
@@ -110,15 +111,18 @@ def leave_one_year_out(days: DataFrame) -> DataFrame:
     fits = usable(fit_sites(other_years, keys)).select(
         *keys, F.col("n").alias("n_train"), (F.col("n_events") / F.col("n")).alias("base_rate"), "coef"
     )
-    logit = logit_of(F.col("coef"))
     return (
         days.withColumn("test_year", year)
         .join(fits, keys)
         .groupBy(*keys, "n_train")
         .agg(
             F.sum("n").alias("n_test"),
-            _brier(inverse_logit(logit)).alias("brier"),
-            _mean_loss(log_one_plus_exp(-logit), log_one_plus_exp(logit)).alias("log_loss"),
-            _brier(F.col("base_rate")).alias("base_brier"),
+            brier_score(inverse_logit(logit)).alias("brier"),
+            log_loss(logit).alias("log_loss"),
+            brier_score(F.col("base_rate")).alias("base_brier"),
         )
     )
+
+
+def _is_best(criterion: str) -> Column:
+    return (F.col(criterion) - F.min(criterion).over(Window.partitionBy("site_id")) <= _TIE).alias("best")

@@ -1,7 +1,7 @@
 """One unpenalised logistic regression per site, all sites in one job.
 
-A model table has the group's keys and `n`, `status`, `coef`, `se`, `covariance` (row by row), `sigma` and
-`deviance`. Arrays start with the intercept. Everything after the status is null unless that is ok, so a
+A model table has the group's keys and `n`, `n_events`, `status`, `coef`, `se`, `covariance` (row by row), `sigma`
+and `deviance`. Arrays start with the intercept. Everything after the status is null unless that is ok, so a
 degenerate site never fails a job.
 """
 
@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarncast.functions.values import add_up, inverse_logit, weighted_mean
+from tarncast.functions.values import inverse_logit
 from tarncast.models import newton
-from tarncast.models.samples import Sample, logit_of, model_terms, per_sample, with_terms
+from tarncast.models.samples import Samples, logit_of, per_sample, with_terms
 from tarncast.settings import PREDICTORS, STANDARD_DESIGN, TERMS
 
 MIN_ROWS = 5
@@ -25,51 +25,41 @@ MODEL_COLUMNS = (
 )
 
 
-def unfit_status(n: int, n_events: int, min_rows: int) -> str | None:
-    """Why label counts alone rule out a fit, if they do."""
-    if n < min_rows:
-        return newton.TOO_FEW_ROWS
-    return newton.SINGLE_CLASS if n_events in (0, n) else None
-
-
-def base_rate_start(n: int, n_events: int, width: int) -> np.ndarray:
-    """A starting point that fits the share of events and has no slopes."""
-    return np.log(n_events / (n - n_events)) * np.eye(1, width)
+def begin_fits(n: np.ndarray, n_events: np.ndarray, width: int, min_rows: int = MIN_ROWS) -> newton.Search:
+    """Searches that start from the share of events, for the groups whose label counts allow a fit at all."""
+    status = np.select(
+        [n < min_rows, (n_events == 0) | (n_events == n)], [newton.TOO_FEW_ROWS, newton.SINGLE_CLASS], newton.RUNNING
+    )
+    intercept = np.log((n_events + 0.5) / (n - n_events + 0.5))
+    return newton.begin(np.outer(intercept, np.eye(1, width)), status)
 
 
-def estimates(search: newton.Search) -> dict:
-    """The model columns that a finished search of one problem fills."""
-    if search.status[0] != newton.OK:
-        return {"status": search.status[0]}
+def estimates(search: newton.Search) -> dict[str, np.ndarray]:
+    """The model columns that a finished search fills."""
+    covariance = search.where_ok(search.covariance)
     return {
-        "status": newton.OK,
-        "coef": search.coef[0].tolist(),
-        "se": np.sqrt(np.diag(search.covariance[0])).tolist(),
-        "covariance": search.covariance[0].ravel().tolist(),
-        "deviance": -2 * float(search.value[0]),
+        "status": search.status,
+        "coef": search.where_ok(search.coef),
+        "se": np.sqrt(np.diagonal(covariance, axis1=1, axis2=2)),
+        "covariance": covariance.reshape(len(covariance), -1),
+        "deviance": search.where_ok(-2 * search.value),
     }
 
 
-def fit_sample(sample: Sample, min_rows: int = MIN_ROWS) -> dict:
-    """The maximum-likelihood fit of one sample, as a row of a model table."""
-    n, n_events = int(sample.trials.sum()), int(sample.events.sum())
-    model = {"n": n, "n_events": n_events, "status": unfit_status(n, n_events, min_rows)}
-    if model["status"] is None:
-        start = base_rate_start(n, n_events, sample.design.shape[1])
-        model |= estimates(newton.maximise(lambda coef, _: sample.curve(coef), start))
-    if model["status"] == newton.OK:
-        model["sigma"] = sample.residual_sd(np.array(model["coef"]))
-    return model
-
-
-def fit_groups(samples: DataFrame, keys: Sequence[str], min_rows: int = MIN_ROWS) -> DataFrame:
-    """A model table with one fit per bounded group of sample rows."""
-    return per_sample(samples, keys, lambda sample, _: fit_sample(sample, min_rows), MODEL_COLUMNS)
+def fit_samples(samples: Samples, min_rows: int = MIN_ROWS) -> dict[str, np.ndarray]:
+    """The maximum-likelihood fit of each group, as the columns of a model table."""
+    n, n_events = samples.total(samples.trials), samples.total(samples.events)
+    start = begin_fits(n, n_events, len(samples.terms), min_rows)
+    fits = estimates(newton.maximise(lambda coef, which: samples.only(which).curve(coef), start))
+    # At the maximum, a group's residuals average 0.
+    fitted = 0.5 + 0.5 * np.tanh(samples.logit(fits["coef"]) / 2)
+    squares = samples.total(samples.events * (1 - fitted) ** 2 + (samples.trials - samples.events) * fitted**2)
+    return {"n": n.astype(np.int64), "n_events": n_events.astype(np.int64), "sigma": np.sqrt(squares / (n - 1)), **fits}
 
 
 def fit_sites(days: DataFrame, keys: Sequence[str] = ("site_id",), predictors: Sequence[str] = PREDICTORS) -> DataFrame:
     """A model table with one fit per site of `training_days`, or per site and further keys."""
-    return fit_groups(with_terms(days, predictors), keys)
+    return per_sample(with_terms(days, predictors), keys, lambda samples, _: fit_samples(samples), MODEL_COLUMNS)
 
 
 def for_every(groups: DataFrame, models: DataFrame) -> DataFrame:
@@ -104,35 +94,7 @@ def by_term(models: DataFrame, terms: Sequence[str] = TERMS, **arrays: str) -> D
     return rows.withColumns({name: F.col(array)[F.col("place")] for name, array in arrays.items()})
 
 
-def predict(rows: DataFrame, models: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
-    """Add `probability` and `sigma` to the rows of sites with a usable model. A missing feature gives null."""
-    scored = rows.join(usable(models).select("site_id", "coef", "sigma"), "site_id")
+def predict(days: DataFrame, models: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+    """Add `probability` and `sigma` to the daily rows of sites with a usable model. A missing feature gives null."""
+    scored = days.join(usable(models).select("site_id", "coef", "sigma"), "site_id")
     return scored.withColumn("probability", inverse_logit(logit_of(F.col("coef"), predictors))).drop("coef")
-
-
-def independent_logit_sd(predictors: Sequence[str] = PREDICTORS) -> Column:
-    """The sd of the logit when coefficients vary by their standard errors, independently of each other."""
-    return F.sqrt(add_up(F.pow(F.col("se")[place] * term, 2) for place, term in enumerate(model_terms(predictors))))
-
-
-def design_effects(days: DataFrame, models: DataFrame, digits: int | None = STANDARD_DESIGN.digits) -> DataFrame:
-    """What the ensemble's two shortcuts cost each site, averaged over its training rows.
-
-    `mean_shift` and `max_abs_shift` are the change in probability from rounding the estimates.
-    `logit_sd_independent` is the spread that draws have; `logit_sd_joint` is what their covariance would give.
-    """
-    terms = list(enumerate(model_terms()))
-    joint_variance = add_up(x * y * F.col("covariance")[i * len(terms) + j] for i, x in terms for j, y in terms)
-    shift = inverse_logit(logit_of(F.col("centre"))) - inverse_logit(logit_of(F.col("coef")))
-    fits = with_centres(usable(models), digits).select("site_id", "coef", "centre", "se", "covariance")
-    return (
-        days.join(fits, "site_id")
-        .groupBy("site_id")
-        .agg(
-            F.sum("n").alias("n"),
-            weighted_mean(shift, "n").alias("mean_shift"),
-            F.max(F.abs(shift)).alias("max_abs_shift"),
-            weighted_mean(F.sqrt(F.greatest(joint_variance, F.lit(0.0))), "n").alias("logit_sd_joint"),
-            weighted_mean(independent_logit_sd(), "n").alias("logit_sd_independent"),
-        )
-    )

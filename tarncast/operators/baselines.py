@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarncast.functions.dates import date_array, day_of, each_of, time_literal
+from tarncast.functions.dates import date_array, day_of, each_of
 from tarncast.operators.keys import during
 from tarncast.operators.training import count_labels
-from tarncast.settings import STANDARD_DESIGN
+from tarncast.settings import STANDARD_DESIGN, issue_calendar
 
 # The sd that the persistence forecast gains in one day, as a random walk.
 DAILY_DRIFT = 0.1
@@ -25,7 +25,7 @@ def climatology(targets: DataFrame, first_day: date, last_day: date) -> DataFram
     labels = during(targets, before=first_day).where(F.col("y").isNotNull())
     monthly = count_labels(labels.withColumn("month", F.month("datetime")), ["site_id", "month"])
     by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("n", "n_events"))))
-    valid_days = F.sequence(day_of(time_literal(first_day)), day_of(time_literal(last_day)))
+    valid_days = date_array(issue_calendar(first_day, last_day, step_days=1))
     counts = F.try_element_at("by_month", F.month("datetime"))
     n, mean = F.col("n"), F.col("mean")
     return (
@@ -42,12 +42,15 @@ def persistence(targets: DataFrame, issue_dates: Sequence[date], horizon: int =
 
     At equal times the least depth wins, and a missing depth comes last. Each observed day names the
     issue dates that fall before the next observed day is over, which takes the place of an as-of join.
+    All days before the first issue date count as one.
     """
-    precedence = F.struct("datetime", (-F.col("depth_m")).alias("height"), "y")
+    precedence = F.struct("datetime", (-F.col("depth_m")).alias("height"))
+    day = F.greatest(day_of("datetime"), F.lit(min(issue_dates) - timedelta(days=1)))
     last_of_day = (
-        targets.where(F.col("y").isNotNull())
-        .groupBy("site_id", day_of("datetime").alias("day"))
-        .agg(F.max(precedence).alias("last"))
+        during(targets, before=max(issue_dates))
+        .where(F.col("y").isNotNull())
+        .groupBy("site_id", day.alias("day"))
+        .agg(F.max("datetime").alias("observed_at"), F.max_by("y", precedence).cast("double").alias("mean"))
         .withColumn("next_day", F.lead("day").over(Window.partitionBy("site_id").orderBy("day")))
     )
     served = F.filter(
@@ -56,13 +59,6 @@ def persistence(targets: DataFrame, issue_dates: Sequence[date], horizon: int =
     return (
         last_of_day.withColumn("reference_datetime", F.explode(served))
         .withColumn("horizon", each_of(0, horizon))
-        .select(
-            "site_id",
-            "reference_datetime",
-            "horizon",
-            F.date_add("reference_datetime", "horizon").alias("datetime"),
-            F.col("last.datetime").alias("observed_at"),
-            F.col("last.y").cast("double").alias("mean"),
-            (DAILY_DRIFT * F.sqrt("horizon")).alias("sd"),
-        )
+        .withColumns({"datetime": F.date_add("reference_datetime", "horizon"), "sd": DAILY_DRIFT * F.sqrt("horizon")})
+        .select("site_id", "reference_datetime", "horizon", "datetime", "observed_at", "mean", "sd")
     )

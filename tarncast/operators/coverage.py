@@ -19,11 +19,16 @@ from tarncast.operators.sites import site_calendar
 from tarncast.settings import STANDARD_DESIGN, WEATHER_VARIABLES, EnsembleDesign
 
 SITE_RUN = ("site_id", "run_date")
-MASK_KEY = (*SITE_RUN, "horizon", "word")
+MASK_PLACE = ("horizon", "word")
 
 _NEEDED_FEATURES = ("northward_wind", "eastward_wind", "shortwave", "longwave")
 
 
+def issue_date(design: EnsembleDesign = STANDARD_DESIGN) -> Column:
+    """The issue date that a run serves."""
+    return F.date_add("run_date", design.weather_lag)
+
+
 def issue_horizon(design: EnsembleDesign) -> Column:
     """Days from the issue date that a run serves to a weather row's valid day."""
     return horizon_days("datetime", "run_date") - design.weather_lag
@@ -57,8 +62,10 @@ def cell_masks(runs: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> Dat
         F.bit_or(F.when(F.col("filled") == WEATHER_VARIABLES[feature], F.col("bit")).otherwise(0))
         for feature in _NEEDED_FEATURES
     )
-    return placed.groupBy(*MASK_KEY).agg(
-        F.count("*").alias("n_rows"), F.bit_or("bit").alias("present"), reduce(lambda a, b: a.bitwiseAND(b), filled).alias("usable")
+    return placed.groupBy(*SITE_RUN, *MASK_PLACE).agg(
+        F.count("*").alias("n_rows"),
+        F.bit_or("bit").alias("present"),
+        reduce(lambda a, b: a.bitwiseAND(b), filled).alias("usable"),
     )
 
 

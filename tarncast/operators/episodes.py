@@ -1,4 +1,4 @@
-"""Blooms as episodes in time.
+"""Blooms in time: transitions, episodes, seasons, and the outages in between.
 
 Labels are first reduced to one state per site and day, so a window over a site holds one row a day.
 """
@@ -7,35 +7,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tarncast.functions.dates import day_of
 
 
+def _in_time() -> WindowSpec:
+    return Window.partitionBy("site_id").orderBy("datetime")
+
+
 def daily_states(targets: DataFrame) -> DataFrame:
-    """Per site and observed day, `state`: 1 if any label that day, at any time or depth, is 1."""
-    labelled = targets.where(F.col("y").isNotNull())
-    return labelled.groupBy("site_id", day_of("datetime").alias("datetime")).agg(F.max("y").alias("state"))
+    """Per site and observed day, `state`, and the `previous_state` and `previous_date` of the observed day before.
+
+    The state is 1 if any label that day, at any time or depth, is 1.
+    """
+    return (
+        targets.where(F.col("y").isNotNull())
+        .groupBy("site_id", day_of("datetime").alias("datetime"))
+        .agg(F.max("y").alias("state"))
+        .withColumn("previous_state", F.lag("state").over(_in_time()))
+        .withColumn("previous_date", F.lag("datetime").over(_in_time()))
+    )
 
 
 def transitions(targets: DataFrame) -> DataFrame:
     """The days whose state differs from the previous observed day's, as an `onset` or a `clearing`."""
-    in_time = Window.partitionBy("site_id").orderBy("datetime")
-    days = daily_states(targets).withColumns(
-        {"previous_state": F.lag("state").over(in_time), "previous_date": F.lag("datetime").over(in_time)}
-    )
     transition = F.when(F.col("state") == 1, "onset").otherwise("clearing").alias("transition")
-    changes = days.where(F.col("state") != F.col("previous_state"))
+    changes = daily_states(targets).where(F.col("state") != F.col("previous_state"))
     return changes.select("site_id", "datetime", transition, "previous_date")
 
 
 def episodes(targets: DataFrame) -> DataFrame:
     """One row per unbroken run of observed bloom days. Days without observations do not break a run."""
-    in_time = Window.partitionBy("site_id").orderBy("datetime")
-    days = daily_states(targets).withColumns(
-        {"clear_days_so_far": F.sum(1 - F.col("state")).over(in_time), "next_date": F.lead("datetime").over(in_time)}
-    )
     return (
-        days.where(F.col("state") == 1)
+        daily_states(targets)
+        .withColumn("clear_days_so_far", F.sum(1 - F.col("state")).over(_in_time()))
+        .withColumn("next_date", F.lead("datetime").over(_in_time()))
+        .where(F.col("state") == 1)
         .groupBy("site_id", "clear_days_so_far")
         .agg(
             F.min("datetime").alias("start_date"),
@@ -46,3 +54,41 @@ def episodes(targets: DataFrame) -> DataFrame:
         )
         .drop("clear_days_so_far")
     )
+
+
+def seasons(targets: DataFrame) -> DataFrame:
+    """Per site and calendar year with labels, its observed days, bloom days, onsets and first and last bloom day."""
+    bloom_day = F.when(F.col("state") == 1, F.col("datetime"))
+    return (
+        daily_states(targets)
+        .groupBy("site_id", F.year("datetime").alias("year"))
+        .agg(
+            F.count("*").alias("n_observed"),
+            F.count(bloom_day).alias("n_bloom_days"),
+            F.count_if(F.col("state") > F.col("previous_state")).alias("n_onsets"),
+            F.min(bloom_day).alias("first_bloom"),
+            F.max(bloom_day).alias("last_bloom"),
+        )
+    )
+
+
+def outages(targets: DataFrame, min_days: int = 14, factor: float = 4.0) -> DataFrame:
+    """The gaps between observed days that are longer than `min_days` and than `factor` times the site's median gap.
+
+    `state_changed` tells that a bloom began or ended unseen.
+    """
+    gap = F.col("gap_days")
+    return (
+        daily_states(targets)
+        .withColumn("gap_days", F.datediff("datetime", "previous_date"))
+        .withColumn("usual_gap_days", F.median(gap).over(Window.partitionBy("site_id")))
+        .where((gap > min_days) & (gap > factor * F.col("usual_gap_days")))
+        .select(
+            "site_id",
+            F.col("previous_date").alias("last_seen"),
+            F.col("datetime").alias("seen_again"),
+            gap,
+            "usual_gap_days",
+            (F.col("state") != F.col("previous_state")).alias("state_changed"),
+        )
+    )

@@ -21,13 +21,16 @@ _DISTINCT = {
 }
 
 
-def _profile(weather: DataFrame, keys: list[str], finer: list[Column | str], counts: list[Column]) -> DataFrame:
-    """Row counts and time span per key, plus `counts` over the distinct values of the `finer` columns."""
+def _profile(
+    weather: DataFrame, keys: list[str], finer: list[Column | str], noted: list[Column], counts: list[Column]
+) -> DataFrame:
+    """Row counts and time span per key, plus `counts` over its `finer` groups and what was `noted` of each."""
     parts = weather.groupBy(*keys, *finer).agg(
         F.count("*").alias("n_rows"),
         count_missing("prediction").alias("n_missing"),
         F.min("datetime").alias("first_datetime"),
         F.max("datetime").alias("last_datetime"),
+        *noted,
     )
     return parts.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_rows"),
@@ -39,14 +42,20 @@ def _profile(weather: DataFrame, keys: list[str], finer: list[Column | str], cou
 
 
 def history_contents(history: DataFrame) -> DataFrame:
-    """Rows, gaps, days and time span of past weather per site and variable."""
-    return _profile(history, ["site_id", "variable"], [day_of("datetime").alias("day")], [F.count("*").alias("n_days")])
+    """Rows, gaps, days and time span of past weather per site and variable.
+
+    Days are noted as bits, 64 to a word, so counting the distinct ones shuffles a row per word instead of per day.
+    """
+    numbered = history.withColumn("day", F.unix_date(day_of("datetime")))
+    days = F.bit_or(F.expr("shiftleft(1L, pmod(day, 64))")).alias("days")
+    n_days = F.sum(F.bit_count("days")).alias("n_days")
+    return _profile(numbered, ["site_id", "variable"], [F.shiftright("day", 6)], [days], [n_days])
 
 
 def run_contents(runs: DataFrame) -> DataFrame:
     """Rows, gaps, members, variables and time span of forecast weather per run and site."""
     counts = [F.count_distinct("parameter").alias("n_members"), F.count_distinct("variable").alias("n_variables")]
-    return _profile(runs, ["run_date", "site_id"], ["parameter", "variable"], counts)
+    return _profile(runs, ["run_date", "site_id"], ["parameter", "variable"], [], counts)
 
 
 def member_contents(members: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.functions.dates import time_literal
@@ -31,6 +31,12 @@ def during(
     return rows
 
 
+def span_of(rows: DataFrame, column: str) -> Column:
+    """Measure the range of a date or time column, as a condition that Spark can push into another table's scan."""
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in ends))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null, keeping the left side's key columns."""
     renamed = {key: f"right_{key}" for key in keys}
@@ -39,10 +45,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest version columns.
+    """Per key, the row with the greatest version columns. Rows of the same key and version must be copies.
 
     An aggregate rather than a window: a key with very many versions shrinks before the shuffle.
     """
-    others = [name for name in rows.columns if name not in (*keys, *version)]
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("newest"))
-    return newest.select(*keys, "newest.*").select(*rows.columns)
+    order = F.struct(*version) if len(version) > 1 else F.col(version[0])
+    newest = (F.max_by(name, order).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*newest).select(*rows.columns)

@@ -12,39 +12,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarncast.functions.dates import each_of
 from tarncast.sources.workspace import materialise
 
 BROADCAST_BYTES = 32 * 2**20
-TASK_ROWS = 500_000
-SALTS = 64
+TASK_ROWS = 200_000
+
+# At most this many keys are salted. Any other key then holds less than this share of the rows, inverted.
+_CROWDED_KEYS = 10_000
 
 
 class Lookup:
     """A table with one row per key, for joining to raw rows that may crowd on one key.
 
-    A table measured to be small is broadcast, and the rows stay where they are. A larger one is repeated for
-    each of `SALTS` salts, over which every key's rows are spread. The salt is a hash of the row, so a retried
-    task sends each row to the same place.
+    A table measured to be small is broadcast, and the rows stay where they are. A larger one is joined by
+    shuffle, with the rows of each crowded key spread over as many salts as they need.
     """
 
-    def __init__(self, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> None:
+    def __init__(
+        self, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES, task_rows: int = TASK_ROWS
+    ) -> None:
         self.table = materialise(table)
         self._key = key
+        self._task_rows = task_rows
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         self._is_small = size <= broadcast_bytes
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table to the rows."""
+        """Join the table to the rows: inner, left, left_semi or left_anti."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._key, how)
-        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        repeated = self.table.withColumn("salt", each_of(0, SALTS - 1))
+        crowded = F.broadcast(materialise(self._crowded_keys(rows)))
+        n_salts = F.coalesce("n_salts", F.lit(1))
+        # The partition tells identical copies apart. Unlike a random salt, it is the same when a task is retried.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        salted = rows.join(crowded, self._key, "left").withColumn("salt", salt).drop("n_salts")
+        repeated = self.table.join(crowded, self._key, "left").withColumn("salt", every_salt).drop("n_salts")
         return salted.join(repeated.hint("merge"), [self._key, "salt"], how).drop("salt")
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
-        return self.attach(rows, "left_semi")
+        return self.attach(rows, "left_semi").select(*rows.columns)
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the table."""
+        return self.attach(rows, "left_anti").select(*rows.columns)
+
+    def _crowded_keys(self, rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(self._key).agg(F.ceil(F.count("*") / self._task_rows).alias("n_salts"))
+        return sizes.where(F.col("n_salts") > 1).orderBy(F.desc("n_salts")).limit(_CROWDED_KEYS)
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
@@ -80,15 +96,17 @@ def running_totals(
     """
     sliced, n_slices = ordered_slices(rows, keys, order, task_rows)
     if n_slices == 1:
-        return _accumulate(sliced.drop("slice"), keys, order, amount)
+        return running_totals_in_small_groups(sliced.drop("slice"), keys, order, amount)
     slice_key = [*keys, "slice"]
     slice_totals = sliced.groupBy(*slice_key).agg(F.sum(amount).alias(amount))
-    offsets = _accumulate(slice_totals, keys, "slice", amount).select(*slice_key, "total", F.col("below").alias("offset"))
-    within = _accumulate(sliced, slice_key, order, amount).drop("total").join(offsets, slice_key)
-    return within.select(*rows.columns, (F.col("offset") + F.col("below")).alias("below"), "total")
+    offsets = running_totals_in_small_groups(slice_totals, keys, "slice", amount)
+    within = running_totals_in_small_groups(sliced, slice_key, order, amount).drop("total")
+    placed = within.join(offsets.select(*slice_key, "total", F.col("below").alias("offset")), slice_key)
+    return placed.select(*rows.columns, (F.col("offset") + F.col("below")).alias("below"), "total")
 
 
-def _accumulate(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
+def running_totals_in_small_groups(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
+    """`running_totals` as a plain window, for groups that are known to fit a task."""
     ordered = Window.partitionBy(*keys).orderBy(order)
     so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarncast.functions.dates import day_of, is_midnight
+from tarncast.functions.dates import as_time, day_of, is_midnight
 from tarncast.functions.values import any_of, binary_label, sum_where
 from tarncast.operators.keys import during
 from tarncast.operators.observations import binary_targets, settled_readings
@@ -23,16 +23,18 @@ FEATURES = ("air_temperature", "shortwave", "longwave", "cumul_wind", "high_rad"
 FATES = ("no_label", "no_depth", "not_midnight", "no_weather", "no_feature", "no_temperature", "kept")
 
 
-def _complete_targets(targets: DataFrame) -> DataFrame:
+def complete_targets(targets: DataFrame) -> DataFrame:
+    """The targets at midnight that have a label and a depth, with their day as `datetime`."""
     complete = targets.where(is_midnight("datetime") & F.col("y").isNotNull() & F.col("depth_m").isNotNull())
     return complete.withColumn("datetime", day_of("datetime"))
 
 
-def _with_complete_weather(days: DataFrame, history: DataFrame) -> DataFrame:
-    return days.join(history_features(history).select(*SITE_DAY, *FEATURES).dropna(), list(SITE_DAY))
+def complete_weather(history: DataFrame) -> DataFrame:
+    """The sites and days of past weather that have all `FEATURES`."""
+    return history_features(history).select(*SITE_DAY, *FEATURES).dropna()
 
 
-def count_labels(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_labels(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Per key, `n` labels of which `n_events` are 1."""
     return rows.groupBy(*keys).agg(F.count("y").alias("n"), F.sum("y").alias("n_events"))
 
@@ -45,9 +47,12 @@ def training_rows(
     variable: str = BLOOM,
 ) -> DataFrame:
     """One row per complete case in the period: site, day, depth, `y` and the day's features."""
-    targets = _complete_targets(binary_targets(during(observations, start, before=before), variable))
-    rows = _with_complete_weather(targets, during(history, start, before=before))
-    return rows.select(*SITE_DAY, "depth_m", "y", *FEATURES)
+    targets = complete_targets(binary_targets(during(observations, start, before=before), variable))
+    weather = complete_weather(during(history, start, before=before))
+    # Joined on the time, the daily weather gets a shuffle of its own, which lets Spark split a crowded day.
+    targets, weather = (side.withColumn("datetime", as_time("datetime")) for side in (targets, weather))
+    rows = targets.join(weather, list(SITE_DAY))
+    return rows.select("site_id", day_of("datetime").alias("datetime"), "depth_m", "y", *FEATURES)
 
 
 def training_days(
@@ -62,8 +67,8 @@ def training_days(
     All depths of a day share its weather, so a binomial fit on these counts equals the fit on the rows.
     This is what bounds a site's fit: at most 366 rows a year, however densely the site is sampled.
     """
-    targets = _complete_targets(binary_targets(during(observations, start, before=before), variable))
-    return _with_complete_weather(count_labels(targets, SITE_DAY), during(history, start, before=before))
+    targets = complete_targets(binary_targets(during(observations, start, before=before), variable))
+    return count_labels(targets, SITE_DAY).join(complete_weather(during(history, start, before=before)), list(SITE_DAY))
 
 
 def training_days_by_variable(
@@ -71,8 +76,8 @@ def training_days_by_variable(
 ) -> DataFrame:
     """`training_days` of several binary variables, from one pass over the weather."""
     readings = settled_readings(during(observations, start).where(F.col("variable").isin(*variables)))
-    targets = _complete_targets(readings.withColumn("y", binary_label("observation")))
-    return _with_complete_weather(count_labels(targets, ["variable", *SITE_DAY]), during(history, start))
+    targets = complete_targets(readings.withColumn("y", binary_label("observation")))
+    return count_labels(targets, ["variable", *SITE_DAY]).join(complete_weather(during(history, start)), list(SITE_DAY))
 
 
 def row_losses(targets: DataFrame, history: DataFrame) -> DataFrame:

@@ -2,5 +2,24 @@
 
 They run the library with its standard settings. One that has to write does so in a fresh folder under
 `spark.checkpoint.dir`; to choose the folder or the settings, call `tarncast.jobs` or `tarncast.streaming`.
-Where plain SQL can state a query's result, `sql/<query>.sql` does.
+Where plain SQL can state a query's result, `sql/<module>/<query>.sql` does.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarncast.plans import forecasts, models, publishing, readings, skill, streams, weather
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (readings, weather, models, forecasts, publishing, skill, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarncast.forecasting import ensemble, expectation
 from tarncast.forecasting.standard import with_file_name
-from tarncast.jobs import daily
 from tarncast.jobs.backtest import run_backtest
+from tarncast.jobs.daily import DailyForecast
+from tarncast.models.diagnostics import extrapolation
 from tarncast.models.site_fits import fit_sites, predict
 from tarncast.operators import baselines, inventory
 from tarncast.operators.observations import binary_targets
 from tarncast.operators.sites import target_sites
 from tarncast.operators.training import training_days
 from tarncast.operators.weather import MEMBER_DAY, member_features
+from tarncast.plans.common import ISSUE_DATE, MID_YEAR, open_inputs
 from tarncast.settings import (
     BACKTEST_CUTOFF,
     BACKTEST_END,
@@ -28,12 +30,13 @@ from tarncast.settings import (
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.workspace import fresh_folder
 
-ISSUE_DATE = date(2026, 2, 1)
-MID_YEAR = date(2025, 7, 1)
+
+def _daily_training(inputs: Inputs) -> DataFrame:
+    return training_days(inputs.observations, inputs.weather_history, TRAINING_START)
 
 
 def _daily_models(inputs: Inputs) -> DataFrame:
-    return fit_sites(training_days(inputs.observations, inputs.weather_history, TRAINING_START))
+    return fit_sites(_daily_training(inputs))
 
 
 def _daily_weather(inputs: Inputs) -> DataFrame:
@@ -42,74 +45,87 @@ def _daily_weather(inputs: Inputs) -> DataFrame:
 
 def daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecast of `ISSUE_DATE`: a bloom probability per site for each of the next 30 days."""
-    return daily.run_daily_forecast(Inputs(spark, data_dir), fresh_folder(spark, "daily"), ISSUE_DATE).forecast
+    return DailyForecast(open_inputs(spark, data_dir), fresh_folder(spark, "daily")).run(ISSUE_DATE).forecast
+
+
+def withheld_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that the daily forecast leaves out, each with its reason."""
+    return DailyForecast(open_inputs(spark, data_dir), fresh_folder(spark, "daily")).run(ISSUE_DATE).withheld
+
+
+def forecast_extrapolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the daily forecast rests on weather unlike any that the site was trained on."""
+    inputs = open_inputs(spark, data_dir)
+    return extrapolation(_daily_training(inputs), _daily_weather(inputs))
 
 
 def daily_forecast_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecasts of the three days up to `ISSUE_DATE`, the last of them made after a restart."""
-    inputs, output = Inputs(spark, data_dir), fresh_folder(spark, "catch-up")
+    job = DailyForecast(open_inputs(spark, data_dir), fresh_folder(spark, "catch-up"))
     issue_dates = issue_calendar(ISSUE_DATE - timedelta(days=2), ISSUE_DATE, step_days=1)
-    daily.catch_up(inputs, output, issue_dates[:-1])
-    daily.catch_up(inputs, output, issue_dates)
-    published = with_file_name(daily.read_published(spark, output, issue_dates))
+    job.catch_up(issue_dates[:-1])
+    job.catch_up(issue_dates)
+    published = with_file_name(job.read(issue_dates))
     return published.select("file_name", *ensemble.FORECAST_DAY, "depth_m", "prediction")
 
 
 def member_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weather member, with which features, each member of the daily forecast is dealt."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     grid = ensemble.member_grid(target_sites(inputs.observations), _daily_weather(inputs), ISSUE_DATE)
     return grid.select("site_id", "datetime", "parameter", "horizon", "driver_member", "has_weather", *PREDICTORS)
 
 
 def coefficient_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients that each member of the daily forecast draws."""
-    return ensemble.coefficient_draws(_daily_models(Inputs(spark, data_dir)))
+    return ensemble.coefficient_draws(_daily_models(open_inputs(spark, data_dir)))
 
 
 def daily_forecast_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of the daily forecast, with its probability, noise and prediction."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return ensemble.simulate(_daily_weather(inputs), _daily_models(inputs)).drop("reference_datetime")
 
 
 def expected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecast without sampling noise, as unlimited members would give it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     future = _daily_weather(inputs).where(F.col("horizon") > 0)
     return expectation.expected_probability(future, _daily_models(inputs)).drop("reference_datetime")
 
 
 def uncertainty_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecast's spread from weather, from coefficients and from process noise."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return expectation.spread_by_source(_daily_weather(inputs), _daily_models(inputs)).drop("reference_datetime")
 
 
 def weather_member_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every weather run scored by the backtest's fits, without random terms."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     models = fit_sites(training_days(inputs.observations, inputs.weather_history, before=BACKTEST_CUTOFF))
     return predict(member_features(inputs.weather_runs), models).select(*MEMBER_DAY, "probability")
 
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and sd of every ensemble that the weekly backtest saves."""
-    return ensemble.simulated_moments(run_backtest(Inputs(spark, data_dir), fresh_folder(spark, "backtest")).members)
+    backtest = run_backtest(open_inputs(spark, data_dir), fresh_folder(spark, "backtest"))
+    return ensemble.simulated_moments(backtest.members)
 
 
 def backtest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the member archive holds per site and issue date after the backtest stops at mid-year and resumes."""
-    inputs, output = Inputs(spark, data_dir), fresh_folder(spark, "backtest")
+    inputs, output = open_inputs(spark, data_dir), fresh_folder(spark, "backtest")
     run_backtest(inputs, output, issue_dates=[day for day in BACKTEST_ISSUE_DATES if day < MID_YEAR])
     return inventory.backtest_contents(run_backtest(inputs, output, resume=True).members)
 
 
 def climatology_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly climatology forecast of the backtest year for every site with earlier labels."""
-    return baselines.climatology(binary_targets(Inputs(spark, data_dir).observations), BACKTEST_CUTOFF, BACKTEST_END)
+    targets = binary_targets(open_inputs(spark, data_dir).observations)
+    return baselines.climatology(targets, BACKTEST_CUTOFF, BACKTEST_END)
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A persistence forecast for every site on the backtest's issue dates."""
-    return baselines.persistence(binary_targets(Inputs(spark, data_dir).observations), BACKTEST_ISSUE_DATES)
+    return baselines.persistence(binary_targets(open_inputs(spark, data_dir).observations), BACKTEST_ISSUE_DATES)

@@ -7,22 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarncast.jobs import readings, site_models
-from tarncast.models import bootstrap, large_fits, pooling, selection, site_fits
+from tarncast.jobs import site_models
+from tarncast.models import bootstrap, diagnostics, large_fits, pooling, selection, site_fits
 from tarncast.models.challenger import Challenger
 from tarncast.models.newton import OK
 from tarncast.models.site_fits import by_term, fit_sites, per_term, usable
 from tarncast.operators import training
+from tarncast.operators.keys import during
+from tarncast.operators.observations import binary_targets
 from tarncast.operators.sites import target_sites
 from tarncast.operators.weather import SITE_DAY
-from tarncast.settings import BACKTEST_CUTOFF, BLOOM, LOW_OXYGEN, PREDICTORS, TRAINING_START
-from tarncast.sources.files import save_table
-from tarncast.sources.inputs import Inputs
+from tarncast.plans.common import open_inputs
+from tarncast.settings import BACKTEST_CUTOFF, BLOOM, LOW_OXYGEN, TRAINING_START
 from tarncast.sources.workspace import fresh_folder, materialise
 
 
 def _days(spark: SparkSession, data_dir: str, start: date | None = None, before: date | None = None) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return training.training_days(inputs.observations, inputs.weather_history, start, before)
 
 
@@ -32,23 +33,13 @@ def _model_report(models: DataFrame, *more: str) -> DataFrame:
 
 def fit_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every site's bloom model: status, estimates, standard errors and residual sd."""
-    inputs = Inputs(spark, data_dir)
-    models = site_models.fit_every_site(inputs.observations, inputs.weather_history)
-    return _model_report(save_table(models, fresh_folder(spark, "models")))
+    return _model_report(site_models.store_models(open_inputs(spark, data_dir), fresh_folder(spark, "fit")))
 
 
 def refit_changed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model table after updates are merged into the readings and the sites they touch are refitted."""
-    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "refit")
-    updates = inputs.read("observation_updates")
-    models = site_models.start_model_table(inputs.observations, inputs.weather_history, f"{folder}/models")
-    stored_readings = readings.start_reading_table(inputs.observations, f"{folder}/readings")
-    readings.apply_updates(stored_readings, "updates", updates)
-
-    touched = target_sites(updates)
-    site_models.refit_sites(models, "updates", touched, readings.current_readings(stored_readings), inputs.weather_history)
-    marked = models.read().join(touched.withColumn("refitted", F.lit(True)), "site_id", "left")
-    return _model_report(marked.fillna(False, ["refitted"]), "refitted")
+    models = site_models.refit_changed_sites(open_inputs(spark, data_dir), fresh_folder(spark, "refit"), "updates")
+    return _model_report(models, "refitted")
 
 
 def backtest_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +51,14 @@ def backtest_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with its fitted probability, its residual and its site's residual sd."""
-    inputs = Inputs(spark, data_dir)
-    rows = training.training_rows(inputs.observations, inputs.weather_history, TRAINING_START)
-    rows = materialise(rows.select(*SITE_DAY, "depth_m", "y", *PREDICTORS))
-    models = fit_sites(training.count_labels(rows, [*SITE_DAY, *PREDICTORS]))
-    fitted = F.col("probability")
-    return site_fits.predict(rows, models).select(
-        *SITE_DAY, "depth_m", "y", fitted.alias("fitted"), (F.col("y") - fitted).alias("residual"), "sigma"
-    )
+    targets = binary_targets(during(open_inputs(spark, data_dir).observations, TRAINING_START))
+    days = materialise(_days(spark, data_dir, TRAINING_START))
+    return diagnostics.residuals(training.complete_targets(targets), days, fit_sites(days))
 
 
 def fit_binary_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather model of blooms and of low oxygen at every site, from one job."""
-    inputs, variables, keys = Inputs(spark, data_dir), (BLOOM, LOW_OXYGEN), ["variable", "site_id"]
+    inputs, variables, keys = open_inputs(spark, data_dir), (BLOOM, LOW_OXYGEN), ["variable", "site_id"]
     days = training.training_days_by_variable(inputs.observations, inputs.weather_history, variables, TRAINING_START)
     recorded = inputs.observations.where(F.col("variable").isin(*variables)).select(*keys).distinct()
     models = site_fits.for_every(recorded, fit_sites(days, keys))
@@ -92,14 +78,15 @@ def fit_shared_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shrunken_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients for every site, also a new or degenerate one, shrunk towards the pooled model."""
-    sites = target_sites(Inputs(spark, data_dir).observations)
+    sites = target_sites(open_inputs(spark, data_dir).observations)
     models = pooling.shrink_to_pooled(_days(spark, data_dir, TRAINING_START), sites)
     return models.select("site_id", "n", *per_term("coef", "b", pooling.SCALED_TERMS))
 
 
 def hierarchical_site_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each weather effect varies between sites, and every site's partially pooled value with an interval."""
-    return pooling.hierarchical(_days(spark, data_dir, TRAINING_START), target_sites(Inputs(spark, data_dir).observations))
+    sites = target_sites(open_inputs(spark, data_dir).observations)
+    return pooling.hierarchical(_days(spark, data_dir, TRAINING_START), sites)
 
 
 def predictor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,18 +102,18 @@ def radiation_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_refit_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a monthly refit beats the frozen fit in each month of the backtest year."""
     months = [BACKTEST_CUTOFF.replace(month=month) for month in range(1, 13)]
-    return selection.rolling_refits(materialise(_days(spark, data_dir)), months)
+    return selection.rolling_refits(_days(spark, data_dir), months)
 
 
 def cross_validate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site model's skill on each calendar year when fitted on the others."""
-    return selection.leave_one_year_out(materialise(_days(spark, data_dir)))
+    return selection.leave_one_year_out(_days(spark, data_dir))
 
 
 def draw_design_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rounding the estimates, and drawing them independently, does to each site's forecast."""
     days = materialise(_days(spark, data_dir, TRAINING_START))
-    return site_fits.design_effects(days, fit_sites(days))
+    return diagnostics.design_effects(days, fit_sites(days))
 
 
 def bootstrap_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +123,13 @@ def bootstrap_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonlinear_bloom_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out cases with their probability from a saved random forest that learnt from the earlier ones."""
-    inputs, path = Inputs(spark, data_dir), fresh_folder(spark, "challenger")
+    inputs, path = open_inputs(spark, data_dir), fresh_folder(spark, "challenger")
     Challenger.train(_days(spark, data_dir, before=BACKTEST_CUTOFF)).save(path)
     held_out = training.training_rows(inputs.observations, inputs.weather_history, BACKTEST_CUTOFF)
     return Challenger.load(spark, path).predict(held_out).select(*SITE_DAY, "depth_m", "y", "probability")
+
+
+def residual_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each site model's errors persist, which the ensemble's independent daily noise leaves out."""
+    days = materialise(_days(spark, data_dir, TRAINING_START))
+    return diagnostics.residual_memory(days, fit_sites(days))

@@ -5,55 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarncast.jobs import readings, verify
+from tarncast.jobs import readings
+from tarncast.jobs.verify import Verification
 from tarncast.operators import episodes, observations, sites, training
+from tarncast.plans.common import open_inputs
 from tarncast.settings import BACKTEST_CUTOFF
-from tarncast.sources.csv_files import read_csv, write_csv
-from tarncast.sources.inputs import Inputs
+from tarncast.sources.csv_files import read_csv
 from tarncast.sources.schemas import OBSERVATIONS
 from tarncast.sources.workspace import fresh_folder
 
 
 def ingest_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw CSV line of readings, as stored: typed if it is sound, else quarantined with its fault."""
-    stored = readings.ingest_lines(Inputs(spark, data_dir).read("observation_lines"), fresh_folder(spark, "ingest"))
+    stored = readings.ingest_lines(open_inputs(spark, data_dir), fresh_folder(spark, "ingest"))
     sound = stored.readings.select("line_id", "file_name", F.lit("ok").alias("status"), *OBSERVATIONS.names)
     return sound.unionByName(stored.quarantine.drop("line"), allowMissingColumns=True)
 
 
 def observation_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bloom series as a partner reads it, after all observations are exported as gzip CSV."""
-    export = fresh_folder(spark, "observations")
-    write_csv(Inputs(spark, data_dir).observations, export, compression="gzip")
+    export = readings.export_observations(open_inputs(spark, data_dir), fresh_folder(spark, "export"))
     return observations.series(read_csv(spark, OBSERVATIONS, export))
 
 
 def merge_observation_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings after the feed of updates has been merged in, month by month."""
-    inputs = Inputs(spark, data_dir)
-    table = readings.start_reading_table(inputs.observations, fresh_folder(spark, "readings"))
-    readings.apply_updates_by_month(table, inputs.read("observation_updates"))
-    return readings.current_readings(table)
+    return readings.merge_updates(open_inputs(spark, data_dir), fresh_folder(spark, "merge"))
 
 
 def export_heldout_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export of the targets that verification scores against."""
-    return verify.export_heldout_targets(Inputs(spark, data_dir), fresh_folder(spark, "heldout"))
+    return Verification(open_inputs(spark, data_dir), fresh_folder(spark, "heldout")).export_targets()
 
 
 def bloom_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 bloom label per site, time and depth."""
-    return observations.binary_targets(Inputs(spark, data_dir).observations)
+    return observations.binary_targets(open_inputs(spark, data_dir).observations)
 
 
 def observations_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The water readings with one column per variable."""
-    return observations.widen(Inputs(spark, data_dir).observations)
+    return observations.widen(open_inputs(spark, data_dir).observations)
 
 
 def observation_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings recorded more than once, and whether their values disagree."""
-    return observations.repeated_keys(Inputs(spark, data_dir).observations)
+    return observations.repeated_keys(open_inputs(spark, data_dir).observations)
 
 
 def bloom_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,24 +58,34 @@ def bloom_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.episodes(bloom_targets(spark, data_dir))
 
 
+def bloom_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site's bloom season began and ended in every year, and how much of it bloomed."""
+    return episodes.seasons(bloom_targets(spark, data_dir))
+
+
+def sampling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a site gave no bloom label for much longer than it usually does."""
+    return episodes.outages(bloom_targets(spark, data_dir))
+
+
 def site_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known site with its name, its depth and the inputs that exist for it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return sites.roster(inputs.observations, inputs.weather_history, inputs.weather_runs, inputs.sites)
 
 
 def limit_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bloom readings of the two sites whose ids come first."""
-    return sites.first_sites(observations.series(Inputs(spark, data_dir).observations), 2).drop("variable")
+    return sites.first_sites(observations.series(open_inputs(spark, data_dir).observations), 2).drop("variable")
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete cases of bloom label and weather; `held_out` marks those that the backtest does not fit on."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     rows = training.training_rows(inputs.observations, inputs.weather_history)
     return rows.withColumn("held_out", F.col("datetime") >= BACKTEST_CUTOFF)
 
 
 def training_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, how many bloom labels training loses, by reason."""
-    return training.row_losses(bloom_targets(spark, data_dir), Inputs(spark, data_dir).weather_history)
+    return training.row_losses(bloom_targets(spark, data_dir), open_inputs(spark, data_dir).weather_history)

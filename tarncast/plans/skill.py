@@ -5,31 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarncast.forecasting.ensemble import issue_weather
 from tarncast.forecasting.submissions import standing_forecasts
 from tarncast.forecasting.summaries import ENSEMBLE_KEY, moments
 from tarncast.functions.dates import day_of
-from tarncast.jobs.verify import verify_archive, verify_backtest
+from tarncast.jobs.verify import Verification
 from tarncast.models import bootstrap, calibration
+from tarncast.models.site_fits import fit_sites
 from tarncast.operators.keys import during
 from tarncast.operators.observations import series
-from tarncast.plans.forecasts import MID_YEAR
+from tarncast.operators.training import training_days
+from tarncast.plans.common import MID_YEAR, open_inputs
 from tarncast.plans.readings import bloom_targets
-from tarncast.settings import BACKTEST_CUTOFF, BLOOM_PRODUCT
-from tarncast.sources.inputs import Inputs
+from tarncast.settings import BACKTEST_CUTOFF, BACKTEST_ISSUE_DATES, BLOOM_PRODUCT
 from tarncast.sources.workspace import fresh_folder
-from tarncast.verification import comparison, ensembles, pairing, probabilities
+from tarncast.verification import comparison, designs, ensembles, pairing, probabilities
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairing.published_forecasts(Inputs(spark, data_dir).forecast_summaries)
+    return pairing.published_forecasts(open_inputs(spark, data_dir).forecast_summaries)
 
 
 def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairing.baseline_forecasts(Inputs(spark, data_dir).forecast_summaries)
+    return pairing.baseline_forecasts(open_inputs(spark, data_dir).forecast_summaries)
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series(Inputs(spark, data_dir).member_forecasts)
+    return series(open_inputs(spark, data_dir).member_forecasts)
 
 
 def _heldout_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,24 +46,28 @@ def _probability_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.probability_pairs(_published(spark, data_dir), bloom_targets(spark, data_dir))
 
 
+def _verification(spark: SparkSession, data_dir: str, by: str) -> Verification:
+    return Verification(open_inputs(spark, data_dir), fresh_folder(spark, "verification"), [by])
+
+
 def backtest_verification_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean CRPS of the backtest and the baselines per site and valid day."""
-    return verify_backtest(Inputs(spark, data_dir), fresh_folder(spark, "verification"), ["date"])["date"]
+    return _verification(spark, data_dir, "date").of_backtest()["date"]
 
 
 def backtest_verification_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean CRPS of the backtest and the baselines per site and horizon."""
-    return verify_backtest(Inputs(spark, data_dir), fresh_folder(spark, "verification"), ["horizon"])["horizon"]
+    return _verification(spark, data_dir, "horizon").of_backtest()["horizon"]
 
 
 def verify_archive_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean CRPS of the saved ensembles and the baselines per site and valid day."""
-    return verify_archive(Inputs(spark, data_dir), fresh_folder(spark, "verification"), ["date"])["date"]
+    return _verification(spark, data_dir, "date").of_archive()["date"]
 
 
 def verify_archive_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean CRPS of the saved ensembles and the baselines per site and horizon."""
-    return verify_archive(Inputs(spark, data_dir), fresh_folder(spark, "verification"), ["horizon"])["horizon"]
+    return _verification(spark, data_dir, "horizon").of_archive()["horizon"]
 
 
 def score_member_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +120,7 @@ def skill_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Brier score per model and horizon of the handed-in forecasts that stand."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     standing = series(standing_forecasts(inputs.read("submissions"), inputs.read("submission_rows")))
     forecasts = standing.where(F.col("project_id") == BLOOM_PRODUCT.project_id).withColumnRenamed("prediction", "mean")
     pairs = pairing.probability_pairs(forecasts, bloom_targets(spark, data_dir))
@@ -138,6 +144,11 @@ def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return probabilities.reliability(_probability_pairs(spark, data_dir))
 
 
+def brier_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every published model's Brier score is miscalibration, and how much skill lies beneath it."""
+    return probabilities.brier_parts(reliability_table(spark, data_dir))
+
+
 def roc_auc_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every published model ranks bloom days above clear days, per horizon."""
     return probabilities.roc_auc(_probability_pairs(spark, data_dir), ["model_id", "horizon"])
@@ -148,6 +159,11 @@ def alert_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     return probabilities.alert_outcomes(_probability_pairs(spark, data_dir))
 
 
+def alert_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert threshold that saves the most, per published model and cost of treating a reservoir."""
+    return probabilities.best_alert_rules(alert_contingency(spark, data_dir))
+
+
 def bloom_onset_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every published model foresees the first day of a bloom, per horizon."""
     return probabilities.onset_warnings(_published(spark, data_dir), bloom_targets(spark, data_dir))
@@ -171,3 +187,11 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best mix of persistence and climatology per horizon."""
     return calibration.blend_weights(_published(spark, data_dir), bloom_targets(spark, data_dir))
+
+
+def ensemble_design_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's Brier score per horizon as the ensemble's shortcuts are taken away, one after another."""
+    inputs = open_inputs(spark, data_dir)
+    models = fit_sites(training_days(inputs.observations, inputs.weather_history, before=BACKTEST_CUTOFF))
+    weather = issue_weather(inputs.weather_runs, BACKTEST_ISSUE_DATES)
+    return designs.skill_by_design(weather, models, _heldout_targets(spark, data_dir))

@@ -4,54 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarncast.jobs.site_models import fit_every_site
-from tarncast.settings import BACKTEST_CUTOFF
-from tarncast.sources.files import save_table
-from tarncast.sources.inputs import Inputs
+from tarncast.plans.common import open_inputs
 from tarncast.sources.workspace import fresh_folder
 from tarncast.streaming import ensembles, readings, weather
-from tarncast.verification.pairing import published_forecasts
 
 
 def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means per site and variable, from streamed past weather."""
-    history = Inputs(spark, data_dir).stream("driver_history")
-    return weather.daily_means(history, fresh_folder(spark, "daily-weather")).catch_up()
+    return weather.daily_means(open_inputs(spark, data_dir), fresh_folder(spark, "daily-weather")).catch_up()
 
 
 def stream_run_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites' weather runs are complete enough to forecast from, from streamed forecast weather."""
-    runs = Inputs(spark, data_dir).stream("driver_forecast")
-    return weather.run_readiness(runs, fresh_folder(spark, "readiness")).catch_up()
+    return weather.run_readiness(open_inputs(spark, data_dir), fresh_folder(spark, "readiness")).catch_up()
 
 
 def stream_bloom_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bloom probability per site, run and day, from streamed forecast weather and the stored backtest fits."""
-    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "outlook")
-    fits = fit_every_site(inputs.observations, inputs.weather_history, start=None, before=BACKTEST_CUTOFF)
-    return weather.bloom_outlook(inputs.stream("driver_forecast"), save_table(fits, f"{folder}/models"), folder).catch_up()
+    return weather.bloom_outlook(open_inputs(spark, data_dir), fresh_folder(spark, "outlook")).catch_up()
 
 
 def stream_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every reading, from the streamed feed of updates."""
-    updates = Inputs(spark, data_dir).stream("observation_updates")
-    return readings.latest_readings(updates, fresh_folder(spark, "latest-readings")).catch_up()
+    return readings.latest_readings(open_inputs(spark, data_dir), fresh_folder(spark, "latest-readings")).catch_up()
 
 
 def stream_score_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecasts' mean CRPS per site and day, against the labels in the streamed feed."""
-    inputs = Inputs(spark, data_dir)
-    updates, forecasts = inputs.stream("observation_updates"), published_forecasts(inputs.forecast_summaries)
-    return readings.forecast_scores(updates, forecasts, fresh_folder(spark, "scores")).catch_up()
+    return readings.forecast_scores(open_inputs(spark, data_dir), fresh_folder(spark, "scores")).catch_up()
 
 
 def stream_bloom_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The onsets and clearings of blooms, from the streamed feed of updates."""
-    updates = Inputs(spark, data_dir).stream("observation_updates")
-    return readings.bloom_transitions(updates, fresh_folder(spark, "transitions")).catch_up()
+    return readings.bloom_transitions(open_inputs(spark, data_dir), fresh_folder(spark, "transitions")).catch_up()
 
 
 def stream_ensemble_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability and moments of every ensemble, from streamed members."""
-    members = Inputs(spark, data_dir).stream("member_forecasts")
-    return ensembles.ensemble_moments(members, fresh_folder(spark, "moments")).catch_up()
+    return ensembles.ensemble_moments(open_inputs(spark, data_dir), fresh_folder(spark, "moments")).catch_up()

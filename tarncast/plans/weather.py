@@ -5,16 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarncast.jobs.weather import extract_training_weather, refresh_features
 from tarncast.operators import coverage, inventory, weather
 from tarncast.operators.keys import during
 from tarncast.operators.sites import at_sites, target_sites
-from tarncast.plans.forecasts import ISSUE_DATE
+from tarncast.plans.common import ISSUE_DATE, open_inputs
 from tarncast.settings import BACKTEST_ISSUE_DATES, STANDARD_DESIGN
 from tarncast.sources import archives
-from tarncast.sources.inputs import Inputs
 from tarncast.sources.workspace import fresh_folder
 from tarncast.verification import weather as skill
 
@@ -23,79 +21,81 @@ SECOND_DELIVERY_FROM = datetime(2025, 12, 15, 6)
 
 def load_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored extract of training weather holds per site and variable."""
-    return inventory.history_contents(extract_training_weather(Inputs(spark, data_dir), fresh_folder(spark, "history")))
+    extract = extract_training_weather(open_inputs(spark, data_dir), fresh_folder(spark, "history"))
+    return inventory.history_contents(extract)
 
 
 def read_weather_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive forecast weather by run, then describe the runs that the backtest and the daily forecast use."""
-    inputs, archive = Inputs(spark, data_dir), fresh_folder(spark, "weather-runs")
+    inputs, archive = open_inputs(spark, data_dir), fresh_folder(spark, "weather-runs")
     archives.write_weather_runs(inputs.weather_runs, archive)
     needed = archives.read_weather_runs(spark, archive, STANDARD_DESIGN.run_dates([*BACKTEST_ISSUE_DATES, ISSUE_DATE]))
     contents = at_sites(inventory.run_contents(needed), target_sites(inputs.observations))
-    issue_date = F.date_add("run_date", STANDARD_DESIGN.weather_lag).alias("issue_date")
+    issue_date = coverage.issue_date().alias("issue_date")
     return contents.select("run_date", "site_id", issue_date, *contents.drop("run_date", "site_id").columns)
 
 
 def history_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past weather averaged per site, day and variable."""
-    return weather.daily_means(Inputs(spark, data_dir).weather_history)
+    return weather.daily_means(open_inputs(spark, data_dir).weather_history)
 
 
 def history_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily features of past weather at sites with a bloom series."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return at_sites(weather.history_features(inputs.weather_history), target_sites(inputs.observations))
 
 
 def forecast_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily features of every weather run and member at sites with a bloom series."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return at_sites(weather.member_features(inputs.weather_runs), target_sites(inputs.observations))
 
 
 def refresh_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily features after past weather has come in two deliveries that share a day."""
-    history, path = Inputs(spark, data_dir).weather_history, fresh_folder(spark, "features")
-    refresh_features(during(history, before=SECOND_DELIVERY_FROM), path, "first")
-    table = refresh_features(during(history, SECOND_DELIVERY_FROM), path, "second")
+    inputs, output = open_inputs(spark, data_dir), fresh_folder(spark, "features")
+    history = inputs.weather_history
+    refresh_features(inputs.replace(driver_history=during(history, before=SECOND_DELIVERY_FROM)), output, "first")
+    table = refresh_features(inputs.replace(driver_history=during(history, SECOND_DELIVERY_FROM)), output, "second")
     return table.read().select(*weather.SITE_DAY, "n_rows", "air_temperature", "longwave", "cumul_wind", "high_rad")
 
 
 def weather_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the needed weather exists for every site and backtest issue date."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return coverage.run_coverage(inputs.weather_runs, target_sites(inputs.observations), BACKTEST_ISSUE_DATES)
 
 
 def latest_usable_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest weather run that could serve every site and backtest issue date."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return coverage.stand_in_runs(inputs.weather_runs, target_sites(inputs.observations), BACKTEST_ISSUE_DATES)
 
 
 def weather_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors and spread of the weather forecasts per variable and lead day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return skill.errors_by_lead(skill.weather_cases(inputs.weather_runs, inputs.weather_history))
 
 
 def weather_rank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the weather that came ranks among the members, per variable and lead week."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return skill.rank_histogram(inputs.weather_runs, inputs.weather_history)
 
 
 def weather_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that maps forecast weather onto past weather, per site, variable and lead week."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return skill.linear_corrections(skill.weather_cases(inputs.weather_runs, inputs.weather_history))
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every forecast weather variable by lead day."""
-    return inventory.weather_quantiles(Inputs(spark, data_dir).weather_runs)
+    return inventory.weather_quantiles(open_inputs(spark, data_dir).weather_runs)
 
 
 def approx_archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sites, series and points of forecast weather, per month and overall."""
-    return inventory.distinct_counts(Inputs(spark, data_dir).weather_runs)
+    return inventory.distinct_counts(open_inputs(spark, data_dir).weather_runs)

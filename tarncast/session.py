@@ -1,26 +1,68 @@
-"""A Spark session set up for these jobs. The library also works in any session you bring."""
+"""Spark settings that suit these tables. They change speed only, and never override what a session has set."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+TUNING = {
     # Split a skewed join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Weather compresses to under two bytes a row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
+    # Join by hashing rather than sorting where every partition is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A shuffled row may stand for a model fit or fan out into ten members, so few bytes are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Long tables compress to about two bytes a row. Without these, Spark would broadcast millions of rows
+    # because their file is small, and give one task more of them than its aggregation can hold.
+    "spark.sql.sources.fileCompressionFactor": "25",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
     # Sketches per variable and lead time number a few hundred; the default of 128 would sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+_AT_START = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session with the recommended settings. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("tarncast").config(map={**RECOMMENDED_SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or fetch a tuned session. Leave `master` out under spark-submit."""
+    builder = SparkSession.builder.appName("tarncast").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fill_in(spark, TUNING)
+    return spark
+
+
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves open, and return their names."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    return left_open
+
+
+@contextmanager
+def filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`fill_in` for the length of a block."""
+    applied = fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,23 +20,6 @@ _SUMMARY_LEVELS = ("project_id", "duration", "variable", "model_id")
 _ISSUE_DATE = "reference_datetime"
 
 
-def _write(rows: DataFrame, root: str, *levels: str) -> None:
-    # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
-    files.replacing_partitions(rows.hint("rebalance", *levels), *levels).parquet(root)
-
-
-def _read(
-    spark: SparkSession, root: str, schema: T.StructType, levels: Sequence[str], wanted: Iterable[Sequence[object]]
-) -> DataFrame:
-    """The rows of the wanted folders, each given by its value at every level. An absent one has none."""
-    names = {"/".join(f"{level}={value}" for level, value in zip(levels, values)) for values in wanted}
-    stored = files.find(spark, root, "/".join(f"{level}=*" for level in levels))
-    folders = [files.escape_glob(f"{root}/{folder}") for folder in stored if unquote(folder) in names]
-    if not folders:
-        return schemas.no_rows(spark, schema)
-    return schemas.conform(spark.read.schema(schema).option("basePath", root).parquet(*folders), schema)
-
-
 def write_weather_runs(runs: DataFrame, root: str) -> None:
     """Store ensemble weather in one folder per run date. A run delivered again replaces itself."""
     _write(runs, root, "run_date")
@@ -74,20 +57,20 @@ def replace_issue_dates(members: DataFrame, root: str, issue_dates: Iterable[dat
     A date without members ends up empty and marked, so a restart does not try it again. The rows are written
     as they are partitioned, so gather them by issue date first.
     """
-    spark = members.sparkSession
-    folders = [f"{root}/{_ISSUE_DATE}={day}" for day in issue_dates]
-    earlier_parts = {folder: files.find(spark, folder, "part-*") for folder in folders}
-    files.replacing_partitions(members, _ISSUE_DATE).parquet(root)
-    for folder, parts in earlier_parts.items():
-        # An earlier part survives the write only where the date has no members any more.
-        if parts and files.exists(spark, f"{folder}/{parts[0]}"):
-            files.replacing(members.drop(_ISSUE_DATE).limit(0)).parquet(folder)
-        files.mark(spark, folder, marker)
+    archive = files.Folder(members.sparkSession, root)
+    folders = [f"{_ISSUE_DATE}={day}" for day in issue_dates]
+    earlier_parts = [part for folder in folders for part in archive.find(f"{folder}/part-*")[:1]]
+    files.replacing_partitions(members, root, _ISSUE_DATE).save(format="parquet")
+    # An earlier part survives that write only where its date has no members any more.
+    for stale in filter(archive.exists, earlier_parts):
+        files.write_table(members.drop(_ISSUE_DATE).limit(0), f"{root}/{stale.partition('/')[0]}")
+    for folder in folders:
+        archive.touch(f"{folder}/{marker}")
 
 
 def finished_issue_dates(spark: SparkSession, root: str, marker: str) -> set[date]:
     """The issue dates that `replace_issue_dates` wrote to their end under this marker."""
-    return {date.fromisoformat(name.partition("=")[2]) for name in files.finished_folders(spark, root, marker)}
+    return {date.fromisoformat(name.partition("=")[2]) for name in files.Folder(spark, root).finished(marker)}
 
 
 def read_members(
@@ -100,3 +83,20 @@ def read_members(
     if issue_dates is None:
         return schemas.conform(spark.read.schema(schema).parquet(root), schema)
     return _read(spark, root, schema, [_ISSUE_DATE], ([day] for day in issue_dates))
+
+
+def _write(rows: DataFrame, root: str, *levels: str) -> None:
+    # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
+    files.replacing_partitions(rows.hint("rebalance", *levels), root, *levels).save(format="parquet")
+
+
+def _read(
+    spark: SparkSession, root: str, schema: T.StructType, levels: Sequence[str], wanted: Iterable[Sequence[object]]
+) -> DataFrame:
+    """The rows of the wanted folders, each given by its value at every level. An absent one has none."""
+    names = {"/".join(f"{level}={value}" for level, value in zip(levels, values)) for values in wanted}
+    stored = files.Folder(spark, root).find("/".join(f"{level}=*" for level in levels))
+    folders = [files.escape_glob(f"{root}/{folder}") for folder in stored if unquote(folder) in names]
+    if not folders:
+        return schemas.no_rows(spark, schema)
+    return schemas.conform(spark.read.schema(schema).option("basePath", root).parquet(*folders), schema)

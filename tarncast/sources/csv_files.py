@@ -18,12 +18,12 @@ _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write a folder of CSV parts in place of any earlier one. Sorted rows stay sorted across parts."""
-    files.replacing(rows).options(**_WRITING, compression=compression).csv(path)
+    files.replacing(rows, path).save(format="csv", compression=compression, **_WRITING)
 
 
 def write_csv_per_value(rows: DataFrame, folder: str, column: str) -> None:
     """Write one CSV output per value of a column, in one job, replacing only outputs of the same values."""
-    files.replacing_partitions(rows, column).options(**_WRITING).csv(folder)
+    files.replacing_partitions(rows, folder, column).save(format="csv", **_WRITING)
 
 
 def read_csv(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
@@ -31,14 +31,14 @@ def read_csv(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFram
 
     Each path may order its columns differently and have extra ones. The files under one path must
     share a header; one that differs fails the read rather than being misread. Empty and NA cells, and
-    cells that are not of the declared type, are null.
+    cells that are not of the declared type, are null. Times are taken as UTC.
     """
     typed = [present(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
     parts = (spark.read.options(**_READING).csv(path).select(*typed) for path in paths)
     return conform(reduce(DataFrame.unionByName, parts), schema)
 
 
-def read_written_csv(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """Read all CSV below a path that was written with exactly this schema; headers are checked against it."""
+def read_written_csv(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
+    """Read CSV outputs that were written with exactly this schema; their headers are checked against it."""
     options = {**_WRITING, **_READING, "recursiveFileLookup": True, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options).csv([files.escape_glob(path) for path in paths])

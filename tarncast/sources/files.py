@@ -3,69 +3,81 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
+_ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\..*\.crc")
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
+class Folder:
+    """A folder, which need not exist yet. Names are relative to it."""
 
-def escape_glob(path: str) -> str:
-    """A glob pattern that matches this very path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_system = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of this name, or without a name, at the path itself."""
+        return self._file_system.exists(self._at(name))
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    def is_file(self) -> bool:
+        """Whether the path is a single file after all."""
+        return self._file_system.isFile(self._at(""))
 
+    def find(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, sorted."""
+        matches = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self._path)}/{pattern}")) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a single file."""
-    file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    def finished(self, marker: str = FINISHED_MARKER) -> list[str]:
+        """The subfolders that hold the marker, sorted. A half-written one has none."""
+        return [name.partition("/")[0] for name in self.find(f"*/{marker}")]
 
+    def touch(self, name: str) -> None:
+        """Create an empty file, and the folders above it. Spark's readers skip names that start with `_`."""
+        self._file_system.create(self._at(name), True).close()
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below a folder that match a glob pattern, relative to it and sorted."""
-    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+    def size(self, names: Iterable[str]) -> int:
+        """The bytes in these subfolders together."""
+        return sum(self._file_system.getContentSummary(self._at(name)).getLength() for name in names)
 
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self._path}/{name}")
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a write into the folder ran to its end. A half-written folder has no marker."""
-    return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches this very path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
-def finished_folders(spark: SparkSession, parent: str, marker: str = FINISHED_MARKER) -> list[str]:
-    """The names of the folders directly below `parent` that hold the marker, sorted."""
-    return [path.split("/")[0] for path in find(spark, parent, f"*/{marker}")]
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output and marks the new one as finished.
 
-def mark(spark: SparkSession, folder: str, marker: str) -> None:
-    """Put an empty file into a folder, creating that if need be. Spark skips names that start with `_`."""
-    file_system, location = _locate(spark, f"{folder}/{marker}")
-    file_system.create(location, True).close()
+    It refuses a path that holds anything but Spark's own parts and markers.
+    """
+    target = Folder(rows.sparkSession, path)
+    if target.is_file() or not all(map(_OUTPUT_ENTRY.fullmatch, target.find("*"))):
+        raise FileExistsError(f"{path} holds something other than an earlier output, so it is left as it is")
+    return rows.write.mode("overwrite").options(path=path, **_ALWAYS_MARK)
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its output and marks it as finished, also where the cluster turns markers off."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def replacing_partitions(rows: DataFrame, path: str, *columns: str) -> DataFrameWriter:
+    """A writer of key=value folders that replaces only the folders it has rows for."""
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="dynamic").partitionBy(*columns)
 
 
-def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer of key=value folders that replaces only the folders it has rows for."""
-    return replacing(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+def write_table(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table in place of any earlier one."""
+    replacing(rows, path).save(format="parquet")
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one and return it as stored."""
-    replacing(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """`write_table`, returning the table as it is stored."""
+    write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -22,42 +22,45 @@ TABLES = {
 
 
 class Inputs:
-    """The paths of the input tables: `<folder>/<table>.parquet`, unless a table is given its own.
+    """The input tables: `<folder>/<table>.parquet`, unless a table is given its own path or a DataFrame.
 
-        Inputs(spark, "s3a://lake/inputs", observations="s3a://lake/exports/readings.csv.gz")
+        Inputs(spark, "/data/inputs", observations="/data/readings.csv.gz", sites=spark.table("sites"))
 
     A path is a Parquet file or folder, partitioned or not, or CSV if it ends in .csv or .csv.gz.
     Only the tables that a job reads have to exist.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **paths: str) -> None:
-        if unknown := sorted(paths.keys() - TABLES.keys()):
+    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: str | DataFrame) -> None:
+        if unknown := sorted(tables.keys() - TABLES.keys()):
             raise ValueError(f"unknown input tables {unknown}; expected some of {list(TABLES)}")
         self.spark = spark
-        self._paths = {table: f"{folder}/{table}.parquet" for table in TABLES if folder} | paths
+        self._sources = {table: f"{folder}/{table}.parquet" for table in TABLES if folder} | tables
 
-    def path(self, table: str) -> str:
-        """Where a table is."""
-        if table not in self._paths:
-            raise ValueError(f"no path for {table}: give an input folder or a path for this table")
-        return self._paths[table]
+    def replace(self, **tables: str | DataFrame) -> Inputs:
+        """The same inputs, with some tables taken from elsewhere."""
+        return Inputs(self.spark, **(self._sources | tables))
 
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema, with non-finite numbers as null."""
-        path, schema = self.path(table), TABLES[table]
-        if path.endswith((".csv", ".csv.gz")):
-            return read_csv(self.spark, schema, path)
-        return schemas.conform(self.spark.read.schema(schema).parquet(path), schema)
+        source, schema = self._source(table), TABLES[table]
+        if isinstance(source, DataFrame):
+            return schemas.conform(source.to(schema), schema)
+        if source.endswith((".csv", ".csv.gz")):
+            return read_csv(self.spark, schema, source)
+        return schemas.conform(self.spark.read.schema(schema).parquet(source), schema)
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
-        """A Parquet table as a stream of the files that arrive in it, cleaned as by `read`."""
-        path, schema = self.path(table), TABLES[table]
-        if files.is_file(self.spark, path):
+        """A table as a stream, cleaned as by `read`: the Parquet files that arrive in it, or the stream given."""
+        source, schema = self._source(table), TABLES[table]
+        if isinstance(source, DataFrame):
+            return self.read(table)
+        if files.Folder(self.spark, source).is_file():
             # The file source takes folders and patterns only, so name a single file by a pattern.
-            folder, slash, name = files.escape_glob(path).rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        return schemas.conform(reader.parquet(path), schema)
+            folder, slash, name = files.escape_glob(source).rpartition("/")
+            source = f"{folder}{slash}{{{name}}}"
+        # By default Spark would skip a file whose time stamp is a week behind the newest one.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return schemas.conform(self.spark.readStream.schema(schema).options(**options).parquet(source), schema)
 
     @property
     def observations(self) -> DataFrame:
@@ -86,5 +89,10 @@ class Inputs:
 
     @property
     def member_forecasts(self) -> DataFrame:
-        """Saved ensemble members of other models."""
+        """Saved ensemble members."""
         return self.read("member_forecasts")
+
+    def _source(self, table: str) -> str | DataFrame:
+        if table not in self._sources:
+            raise ValueError(f"no path for {table}: give an input folder or a path for this table")
+        return self._sources[table]

@@ -15,32 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarncast.operators.keys import join_null_safe, newest_per_key
+from tarncast.operators.keys import join_null_safe, newest_per_key, span_of
 from tarncast.sources import files
 from tarncast.sources.schemas import no_rows
+from tarncast.sources.workspace import materialise
 
 _SNAPSHOT = "snapshot"
 _DELETED = "is_deleted"
+_NUMBER = "folder_number"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key; null key parts are equal.
 
-    After `snapshot_every` batches the whole table is written out afresh, so a read never merges more
-    than that many. Older folders are left in place.
+    Attributes:
+        time: a key column that is never null. Files are sorted by it, so a batch of recent rows is compared
+            with recent rows only.
+        snapshot_every: after this many batches the table is written out afresh, provided that their changes
+            have reached `snapshot_share` of its size. Rewriting thus costs a fixed multiple of what changes.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     keys: Sequence[str]
+    time: str | None = None
     snapshot_every: int = 20
+    snapshot_share: float = 0.1
 
     @classmethod
-    def shaped_like(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
+    def shaped_like(cls, rows: DataFrame, path: str, keys: Sequence[str], time: str | None = None) -> KeyedTable:
         """The table at `path`, which holds or will hold rows with these columns."""
-        return cls(rows.sparkSession, path, rows.schema, keys)
+        return cls(rows.sparkSession, path, rows.schema, keys, time)
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
@@ -52,17 +59,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are aggregated; the snapshot is just filtered by their keys."""
-        folders = self._since_snapshot()
+        folders = _since_snapshot(self._folders())
         if not folders:
             return no_rows(self.spark, self.schema)
         rows = self._scan(folders[0])
         if changed := folders[1:]:
-            # Folder numbers have a fixed width, so a later batch has the greater path.
-            changes = self._scan(*changed).withColumn("origin", F.col("_metadata.file_path"))
-            newest = newest_per_key(changes, self.keys, ["origin"]).drop("origin")
-            rows = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(newest)
+            changes = self._scan(*changed)
+            unchanged = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.unionByName(newest_per_key(changes, self.keys, [_NUMBER]))
         return rows.where(~F.col(_DELETED)).select(*self.schema.names)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows, narrowed to the span of `time` that other rows cover if they have that column."""
+        if self.time in rows.columns and self.exists():
+            return self.read().where(span_of(rows, self.time))
+        return self.read()
+
     def keys_changed_by(self, batch: str) -> DataFrame:
         """The keys that an applied batch inserted, updated or deleted."""
         return self._scan(self._folder_of(batch)).select(*self.keys)
@@ -74,10 +86,9 @@ class KeyedTable:
         """
         if self.has(batch):
             return
-        changes = rows.select(*self.schema.names, (F.col(deleted) if deleted else F.lit(False)).alias(_DELETED))
-        self._append(changes, _label(batch))
-        if len(self._since_snapshot()) > self.snapshot_every:
-            self._append(self.read().withColumn(_DELETED, F.lit(False)).hint("rebalance"), _SNAPSHOT)
+        self._append(rows, _label(batch), deleted)
+        if self._is_due_for_snapshot():
+            self._append(self.read().hint("rebalance"), _SNAPSHOT)
 
     def merge_newer(self, batch: str, rows: DataFrame, version: Sequence[str]) -> None:
         """Per key, keep whichever of the stored row and the given rows has the greatest version.
@@ -86,38 +97,65 @@ class KeyedTable:
         """
         if self.has(batch):
             return
-        stored = self.read().dropna(subset=list(version)).select(*self.keys, F.struct(*version).alias("stored"))
+        versioned = self.read_near(rows).where(F.col(version[0]).isNotNull())
+        stored = versioned.select(*self.keys, F.struct(*version).alias("stored"))
         compared = join_null_safe(newest_per_key(rows, self.keys, version), stored, self.keys, "left")
         self.merge(batch, compared.where(F.col("stored").isNull() | (F.struct(*version) > F.col("stored"))))
 
     def replace_groups(self, batch: str, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some groups, which are given by a part of the key."""
-        stored = join_null_safe(self.read(), groups, groups.columns, "left_semi")
-        gone = join_null_safe(stored, rows.select(*self.keys), self.keys, "left_anti").withColumn(_DELETED, F.lit(True))
-        self.merge(batch, rows.withColumn(_DELETED, F.lit(False)).unionByName(gone), _DELETED)
+        if self.has(batch):
+            return
+        rows = materialise(rows)
+        stored = join_null_safe(self.read_near(groups), groups, groups.columns, "left_semi")
+        gone = join_null_safe(stored, rows.select(*self.keys), self.keys, "left_anti")
+        changes = rows.withColumn(_DELETED, F.lit(False)).unionByName(gone.withColumn(_DELETED, F.lit(True)))
+        self.merge(batch, changes, _DELETED)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the last snapshot but one, which no reader or restart needs.
+
+        The library leaves them in place. Removing one frees its space and forgets that its batch was applied.
+        """
+        folders = self._folders()
+        for _ in range(2):
+            folders = folders[: -len(_since_snapshot(folders))]
+        return [f"{self.path}/{folder}" for folder in folders]
 
     def _folders(self) -> list[str]:
-        return files.finished_folders(self.spark, self.path)
+        return files.Folder(self.spark, self.path).finished()
 
     def _folder_of(self, batch: str) -> str | None:
         label = _label(batch)
         return next((folder for folder in self._folders() if folder.partition("-")[2] == label), None)
 
-    def _since_snapshot(self) -> list[str]:
-        folders = self._folders()
-        snapshots = [place for place, folder in enumerate(folders) if folder.partition("-")[2] == _SNAPSHOT]
-        return folders[max(snapshots, default=0) :]
+    def _is_due_for_snapshot(self) -> bool:
+        snapshot, *changed = _since_snapshot(self._folders())
+        if not changed or len(changed) % self.snapshot_every:
+            return False
+        root = files.Folder(self.spark, self.path)
+        return root.size(changed) >= self.snapshot_share * root.size([snapshot])
 
     def _scan(self, *folders: str) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField(_DELETED, T.BooleanType())])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        schema = T.StructType(list(self.schema)).add(_DELETED, "boolean").add(_NUMBER, "integer")
+        return self.spark.read.schema(schema).parquet(*(files.escape_glob(f"{self.path}/{name}") for name in folders))
 
-    def _append(self, rows: DataFrame, label: str) -> None:
+    def _append(self, rows: DataFrame, label: str, deleted: str | None = None) -> None:
         number = max((int(folder.partition("-")[0]) for folder in self._folders()), default=0) + 1
-        files.replacing(rows).parquet(f"{self.path}/{number:010d}-{label}")
+        is_deleted = F.col(deleted) if deleted else F.lit(False)
+        rows = rows.select(*self.schema.names, is_deleted.alias(_DELETED), F.lit(number).alias(_NUMBER))
+        if self.time:
+            rows = rows.sortWithinPartitions(self.time)
+        files.write_table(rows, f"{self.path}/{number:010d}-{label}")
 
 
 def _label(batch: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9._-]+", batch):
-        raise ValueError(f"a batch name may hold only letters, digits, dots, dashes and underscores: {batch!r}")
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", batch):
+        raise ValueError(f"a batch name is a letter or digit, then any of those, dots, - and _; not {batch!r}")
     return f"batch-{batch}"
+
+
+def _since_snapshot(folders: list[str]) -> list[str]:
+    """The last snapshot and the folders after it. The first batch serves as a snapshot."""
+    snapshots = [place for place, folder in enumerate(folders) if folder.partition("-")[2] == _SNAPSHOT]
+    return folders[max(snapshots, default=0) :]

@@ -6,35 +6,43 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
+from tarncast.session import is_single_machine
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="tarncast-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
+    """The folder that `spark.checkpoint.dir` names, made ready for checkpoints. Only a local session may omit it."""
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _single_machine_folder(context.master))
-    return configured or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        configured = configured.rstrip("/")
+        if f"{urlsplit(configured).path}/" not in in_use:
+            context.setCheckpointDir(configured)
+        return configured
+    if not in_use:
+        context.setCheckpointDir(_temporary_folder(spark))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a reliable checkpoint, for several later uses."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_single_machine(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="tarncast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -1 +1,14 @@
 """Stored tables that Structured Streaming keeps current as files arrive."""
+
+from tarncast.streaming import ensembles, readings, weather
+
+# Each takes the inputs and a folder of its own, and returns a `LiveTable` to start.
+LIVE_TABLES = {
+    "daily_weather": weather.daily_means,
+    "run_readiness": weather.run_readiness,
+    "bloom_outlook": weather.bloom_outlook,
+    "latest_readings": readings.latest_readings,
+    "forecast_scores": readings.forecast_scores,
+    "bloom_transitions": readings.bloom_transitions,
+    "ensemble_moments": ensembles.ensemble_moments,
+}

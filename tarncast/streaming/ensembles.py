@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from tarncast.forecasting.summaries import ENSEMBLE_KEY, moments
 from tarncast.operators.observations import series
+from tarncast.sources.inputs import Inputs
 from tarncast.streaming.live_table import LiveTable, live_aggregate
 
 
-def ensemble_moments(members: DataFrame, folder: str) -> LiveTable:
+def ensemble_moments(inputs: Inputs, folder: str) -> LiveTable:
     """The probability and moments of every bloom ensemble, over the members that have come so far."""
-    return live_aggregate(moments(series(members)), ENSEMBLE_KEY, folder)
+    changes = moments(series(inputs.stream("member_forecasts")))
+    return live_aggregate(changes, folder, keys=ENSEMBLE_KEY, time="reference_datetime")

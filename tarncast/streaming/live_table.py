@@ -7,13 +7,15 @@ the table, and each micro-batch is merged under its own number, so a restart nei
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tarncast.operators.keys import join_null_safe
+from tarncast.session import filled_in, is_single_machine
+from tarncast.sources import files
 from tarncast.sources.keyed_table import KeyedTable
 from tarncast.sources.schemas import no_rows
 
@@ -28,19 +30,26 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table, and the stream of changes that keeps it current."""
+    """A stored table, and the stream of changes that keeps it current. Both live in `folder`."""
 
+    folder: str
     table: KeyedTable
     changes: DataFrame
     apply: Callable[[DataFrame, int], None]
-    checkpoint: str
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every `interval`, such as "5 minutes"; without one, take what is there and stop."""
+        spark = self.table.spark
+        if self.table.exists() and not files.Folder(spark, self.folder).exists("checkpoint"):
+            raise FileNotFoundError(f"the table in {self.folder} has lost its checkpoint; start in a new folder")
+        settings = dict(_STATE_ON_DISK)
+        if is_single_machine(spark):
+            # Every partition is a state store of its own, and adaptive execution cannot merge those.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.changes.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with _by_default(self.table.spark, _STATE_ON_DISK):
-            return writer.foreachBatch(self.apply).trigger(**trigger).start()
+        writer = self.changes.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
+        with filled_in(spark, settings):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the table's rows."""
@@ -48,60 +57,47 @@ class LiveTable:
         return self.table.read()
 
 
-def live_aggregate(changes: DataFrame, keys: Sequence[str], folder: str, deleted: str | None = None) -> LiveTable:
-    """Store a streaming aggregate as it is. Where the column named by `deleted` is true, the key is removed."""
-    rows = changes.drop(deleted) if deleted else changes
-    table = KeyedTable.shaped_like(rows, f"{folder}/table", keys)
-    return LiveTable(table, changes, lambda batch, number: _store(table, batch, number, deleted), f"{folder}/checkpoint")
+def live_aggregate(changes: DataFrame, folder: str, *, keys: Sequence[str], time: str) -> LiveTable:
+    """Store a streaming aggregate as it is."""
+    table = KeyedTable.shaped_like(changes, f"{folder}/table", keys, time)
+    return LiveTable(folder, table, changes, lambda batch, number: _store(table, batch, number))
 
 
 def live_summary(
     changes: DataFrame,
-    keys: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
     folder: str,
     *,
-    group: Mapping[str, Column],
-    summarise: Callable[[DataFrame], DataFrame],
-    summary_keys: Sequence[str],
+    group: Sequence[str],
+    detail_keys: Sequence[str],
+    summary_keys: Sequence[str] = (),
+    time: str | None = None,
 ) -> LiveTable:
     """Store a summary of a streaming aggregate, which update mode could not compute as a second aggregate.
 
     The aggregate's rows are stored as details. Each micro-batch summarises again only the groups whose details
-    changed, and summary rows that no longer come out are removed. `group` gives a detail's group, as expressions
-    over its keys under the names that the summary has for them.
+    changed, and summary rows that no longer come out are removed. Within a `group`, details are told apart by
+    `detail_keys` and summary rows by `summary_keys`. If the group has a `time`, only that span is read.
     """
-    details = KeyedTable.shaped_like(changes, f"{folder}/details", keys)
+    details = KeyedTable.shaped_like(changes, f"{folder}/details", [*group, *detail_keys], time)
     shape = summarise(no_rows(details.spark, details.schema))
-    table = KeyedTable.shaped_like(shape, f"{folder}/table", summary_keys)
-    labels = {f"group_{name}": expression for name, expression in group.items()}
+    table = KeyedTable.shaped_like(shape, f"{folder}/table", [*group, *summary_keys], time)
 
     def apply(batch: DataFrame, number: int) -> None:
         _store(details, batch, number)
-        touched = details.keys_changed_by(str(number)).withColumns(labels).select(*labels).distinct()
-        current = details.read()
-        if table.exists():
-            current = current.withColumns(labels).join(touched, list(labels), "left_semi").drop(*labels)
-        table.replace_groups(str(number), touched.toDF(*group), summarise(current))
+        if not table.exists():
+            table.merge(str(number), summarise(details.read()))
+            return
+        touched = details.keys_changed_by(str(number)).select(*group).distinct()
+        current = join_null_safe(details.read_near(touched), touched, group, "left_semi")
+        table.replace_groups(str(number), touched, summarise(current))
 
-    return LiveTable(table, changes, apply, f"{folder}/checkpoint")
+    return LiveTable(folder, table, changes, apply)
 
 
-def _store(table: KeyedTable, batch: DataFrame, number: int, deleted: str | None = None) -> None:
+def _store(table: KeyedTable, batch: DataFrame, number: int) -> None:
     if table.has(str(number)):
         # The batch is being replayed after a crash. Its rows are stored, but the state still has to advance.
         batch.write.format("noop").mode("overwrite").save()
     else:
-        table.merge(str(number), batch, deleted)
-
-
-@contextmanager
-def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open; a query copies them when it starts."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
+        table.merge(str(number), batch)

@@ -11,58 +11,74 @@ from pyspark.sql import functions as F
 from tarncast.functions.dates import day_of
 from tarncast.functions.values import binary_label, weighted_mean
 from tarncast.operators.episodes import transitions
+from tarncast.operators.keys import span_of
 from tarncast.operators.observations import READING_KEY, TARGET_KEY, series
-from tarncast.streaming.live_table import LiveTable, live_aggregate, live_summary
-from tarncast.verification.pairing import scored_pairs
+from tarncast.operators.weather import SITE_DAY
+from tarncast.sources.inputs import Inputs
+from tarncast.streaming.live_table import LiveTable, live_summary
+from tarncast.verification.pairing import published_forecasts, scored_pairs
 
 
-def _deciding(value: Column | str) -> Column:
-    return F.max_by(value, "update_id")
-
-
-def _labels(updates: DataFrame) -> DataFrame:
-    """The current label per target; null once it is withdrawn or corrected to something other than 0 or 1."""
-    label = F.when(~F.col("withdrawn"), binary_label("observation"))
-    return series(updates).groupBy(*TARGET_KEY).agg(_deciding(label).alias("y"))
-
-
-def latest_readings(updates: DataFrame, folder: str) -> LiveTable:
+def latest_readings(inputs: Inputs, folder: str) -> LiveTable:
     """The current version of every reading that is not withdrawn, with how many versions it has had."""
-    versions = updates.dropDuplicates(["update_id"]).groupBy(*READING_KEY)
-    latest = versions.agg(
-        F.max("update_id").alias("update_id"),
-        _deciding("observation").alias("observation"),
-        F.count("*").alias("n_versions"),
-        F.min("received_at").alias("first_received"),
-        _deciding("withdrawn").alias("withdrawn"),
-    )
-    return live_aggregate(latest, READING_KEY, folder, deleted="withdrawn")
-
-
-def forecast_scores(updates: DataFrame, forecasts: DataFrame, folder: str) -> LiveTable:
-    """The mean CRPS of stored forecasts per model, site and valid day, against the labels as they now stand."""
-
-    def score(labels: DataFrame) -> DataFrame:
-        days = scored_pairs(forecasts, labels).groupBy("model_id", "site_id", day_of("datetime").alias("datetime"))
+    # An aggregate rather than dropDuplicates, so that copies of an update are merged before the shuffle.
+    fields = (F.min(name).alias(name) for name in ("observation", "received_at", "withdrawn"))
+    updates = inputs.stream("observation_updates").groupBy(*READING_KEY, "update_id").agg(*fields)
+
+    def latest(versions: DataFrame) -> DataFrame:
+        readings = versions.groupBy(*READING_KEY).agg(
+            F.max("update_id").alias("update_id"),
+            _deciding("observation").alias("observation"),
+            F.count("*").alias("n_versions"),
+            F.min("received_at").alias("first_received"),
+            _deciding("withdrawn").alias("withdrawn"),
+        )
+        return readings.where(~F.col("withdrawn")).drop("withdrawn")
+
+    return live_summary(updates, latest, folder, group=READING_KEY, detail_keys=["update_id"], time="datetime")
+
+
+def forecast_scores(inputs: Inputs, folder: str) -> LiveTable:
+    """The mean CRPS per model, site and valid day, against the labels as they now stand.
+
+    A day is scored, with the forecasts stored by then, whenever one of its labels arrives or changes.
+    """
+    labels = _labels(inputs).withColumns({"observed_at": F.col("datetime"), "datetime": day_of("datetime")})
+
+    def score(current: DataFrame) -> DataFrame:
+        targets = current.withColumn("datetime", F.col("observed_at"))
+        forecasts = published_forecasts(inputs.forecast_summaries).where(span_of(targets, "datetime"))
+        days = scored_pairs(forecasts, targets).groupBy("model_id", "site_id", day_of("datetime").alias("datetime"))
         return days.agg(F.sum("weight").alias("n"), weighted_mean("crps").alias("mean_crps"))
 
     return live_summary(
-        _labels(updates),
-        TARGET_KEY,
+        labels,
+        score,
         folder,
-        group={"site_id": F.col("site_id"), "datetime": day_of("datetime")},
-        summarise=score,
-        summary_keys=["model_id", "site_id", "datetime"],
+        group=SITE_DAY,
+        detail_keys=["observed_at", "depth_m"],
+        summary_keys=["model_id"],
+        time="datetime",
     )
 
 
-def bloom_transitions(updates: DataFrame, folder: str) -> LiveTable:
+def bloom_transitions(inputs: Inputs, folder: str) -> LiveTable:
     """The onsets and clearings of blooms per site. A report that a later correction undoes is taken back."""
     return live_summary(
-        _labels(updates),
-        TARGET_KEY,
+        _labels(inputs),
+        transitions,
         folder,
-        group={"site_id": F.col("site_id")},
-        summarise=transitions,
-        summary_keys=["site_id", "datetime"],
+        group=["site_id"],
+        detail_keys=["datetime", "depth_m"],
+        summary_keys=["datetime"],
     )
+
+
+def _deciding(value: Column | str) -> Column:
+    return F.max_by(value, "update_id")
+
+
+def _labels(inputs: Inputs) -> DataFrame:
+    """The current label per target; null once it is withdrawn or corrected to something other than 0 or 1."""
+    label = F.when(~F.col("withdrawn"), binary_label("observation"))
+    return series(inputs.stream("observation_updates")).groupBy(*TARGET_KEY).agg(_deciding(label).alias("y"))

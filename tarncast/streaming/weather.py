@@ -2,51 +2,64 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting.ensemble import FORECAST_DAY
-from tarncast.models.site_fits import predict
+from tarncast.models.site_fits import fit_sites, load_models, predict
 from tarncast.operators import coverage, weather
-from tarncast.settings import PREDICTORS, STANDARD_DESIGN, EnsembleDesign
+from tarncast.operators.training import training_days
+from tarncast.settings import BACKTEST_CUTOFF, PREDICTORS, STANDARD_DESIGN, EnsembleDesign
+from tarncast.sources import files
+from tarncast.sources.inputs import Inputs
 from tarncast.streaming.live_table import LiveTable, live_aggregate, live_summary
 
 
-def daily_means(history: DataFrame, folder: str) -> LiveTable:
-    """The daily mean per site and variable of a stream of past weather."""
-    return live_aggregate(weather.daily_means(history), [*weather.SITE_DAY, "variable"], folder)
+def daily_means(inputs: Inputs, folder: str) -> LiveTable:
+    """The daily mean of past weather per site and variable."""
+    means = weather.daily_means(inputs.stream("driver_history"))
+    return live_aggregate(means, folder, keys=[*weather.SITE_DAY, "variable"], time="datetime")
 
 
-def run_readiness(runs: DataFrame, folder: str, design: EnsembleDesign = STANDARD_DESIGN) -> LiveTable:
-    """Per site and run of a stream of forecast weather, its cell counts and whether the forecast can start."""
+def run_readiness(inputs: Inputs, folder: str, design: EnsembleDesign = STANDARD_DESIGN) -> LiveTable:
+    """Per site and run of forecast weather, its cell counts and whether the forecast can start."""
     return live_summary(
-        coverage.cell_masks(runs, design),
-        coverage.MASK_KEY,
+        coverage.cell_masks(inputs.stream("driver_forecast"), design),
+        lambda masks: coverage.run_readiness(masks, design),
         folder,
-        group={name: F.col(name) for name in coverage.SITE_RUN},
-        summarise=lambda masks: coverage.run_readiness(masks, design),
-        summary_keys=coverage.SITE_RUN,
+        group=coverage.SITE_RUN,
+        detail_keys=coverage.MASK_PLACE,
+        time="run_date",
     )
 
 
-def bloom_outlook(runs: DataFrame, models: DataFrame, folder: str, design: EnsembleDesign = STANDARD_DESIGN) -> LiveTable:
+def bloom_outlook(
+    inputs: Inputs, folder: str, cutoff: date = BACKTEST_CUTOFF, design: EnsembleDesign = STANDARD_DESIGN
+) -> LiveTable:
     """Per site, issue date and future day, the mean probability over the weather members that have come so far.
 
-    It uses the unrounded coefficients and no random terms, and is revised as more of a run arrives.
+    It uses unrounded coefficients and no random terms. The sites are fitted once, on the days before the cutoff,
+    and stored as `models` in the folder; a restart loads them from there.
     """
-    ahead = runs.where(coverage.issue_horizon(design).between(1, design.horizon))
-    members = weather.member_features(ahead).withColumn("reference_datetime", F.date_add("run_date", design.weather_lag))
-    keys = [*FORECAST_DAY, "driver_member"]
+    if "models" not in files.Folder(inputs.spark, folder).finished():
+        days = training_days(inputs.observations, inputs.weather_history, before=cutoff)
+        files.write_table(fit_sites(days), f"{folder}/models")
+    models = load_models(inputs.spark, f"{folder}/models")
+
+    ahead = inputs.stream("driver_forecast").where(coverage.issue_horizon(design).between(1, design.horizon))
+    members = weather.member_features(ahead).withColumn("reference_datetime", coverage.issue_date(design))
 
     def outlook(features: DataFrame) -> DataFrame:
         days = predict(features, models).groupBy(*FORECAST_DAY)
         return days.agg(F.count("probability").alias("n_driver_members"), F.avg("probability").alias("prediction"))
 
     return live_summary(
-        members.select(*keys, *PREDICTORS),
-        keys,
+        members.select(*FORECAST_DAY, "driver_member", *PREDICTORS),
+        outlook,
         folder,
-        group={name: F.col(name) for name in FORECAST_DAY},
-        summarise=outlook,
-        summary_keys=FORECAST_DAY,
+        group=FORECAST_DAY,
+        detail_keys=["driver_member"],
+        time="reference_datetime",
     )

@@ -81,7 +81,8 @@ def leaderboard(pairs: DataFrame) -> DataFrame:
         f"RANGE BETWEEN {_LEADERBOARD_TIE}D PRECEDING AND UNBOUNDED FOLLOWING)"
     )
     place = (1 + F.col("n_models") - not_ahead).cast("int").alias("place")
-    return by_company.where(F.col("n_scoring") == F.col("n_models")).select("site_id", "model_id", "n", "mean_crps", place)
+    on_common_cases = by_company.where(F.col("n_scoring") == F.col("n_models"))
+    return on_common_cases.select("site_id", "model_id", "n", "mean_crps", place)
 
 
 def _beside(scores: DataFrame, baseline: str, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +92,9 @@ def _beside(scores: DataFrame, baseline: str, keys: Sequence[str]) -> DataFrame:
     return scores.withColumn("baseline_crps", score).where(~is_baseline & F.col("baseline_crps").isNotNull())
 
 
-def skilful_horizons(pairs: DataFrame, baseline: str = CLIMATOLOGY, horizon: int = STANDARD_DESIGN.horizon) -> DataFrame:
+def skilful_horizons(
+    pairs: DataFrame, baseline: str = CLIMATOLOGY, horizon: int = STANDARD_DESIGN.horizon
+) -> DataFrame:
     """Per site and model, at how many horizons from 1 on it beats the baseline, and the first where it does not."""
     scores = (
         pairs.where(F.col("horizon").between(1, horizon))
@@ -127,7 +130,8 @@ def rollup(pairs: DataFrame) -> DataFrame:
     # In the order of Spark's grouping ids, whose bits tell which columns are left out.
     grains = {"site_month": ["site_id", "valid_month"], "site": ["site_id"], "month": ["valid_month"], "overall": []}
     grain = F.lit(list(grains))[F.grouping_id().cast("int")].alias("grain")
-    grouped = finest.groupingSets([["model_id", *used] for used in grains.values()], "model_id", "site_id", "valid_month")
+    sets = [["model_id", *used] for used in grains.values()]
+    grouped = finest.groupingSets(sets, "model_id", "site_id", "valid_month")
     return grouped.agg(grain, *_totals()).select("model_id", "grain", "site_id", "valid_month", "n", "mean_crps")
 
 

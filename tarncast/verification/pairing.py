@@ -45,7 +45,8 @@ def baseline_forecasts(
 def ensemble_forecasts(moments: DataFrame) -> DataFrame:
     """Ensemble moments in the shape of `published_forecasts`; their dates mean midnight."""
     times = {name: as_time(name) for name in ("reference_datetime", "datetime")}
-    return moments.withColumns(times).select(*_FORECAST_KEY, F.col("mean_pred").alias("mean"), F.col("sd_pred").alias("sd"))
+    normal = {"mean": F.col("mean_pred"), "sd": F.col("sd_pred")}
+    return moments.withColumns(times | normal).select(*_FORECAST_KEY, "mean", "sd")
 
 
 def _label_counts(targets: DataFrame) -> DataFrame:
@@ -79,8 +80,15 @@ def scored_pairs(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def score_each_target(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
-    """One scored row per forecast and target, with its depth; a forecast without any target stays once."""
-    return with_crps(_at_valid_time(forecasts, targets.select(*_MOMENT, "depth_m", "y"), "left"))
+    """One scored row per forecast and target, with its depth; a forecast without any target stays once.
+
+    Moments without a target get an empty one. That makes the join an inner one, which Spark can split
+    whether it is forecasts or depths that crowd on a moment.
+    """
+    wanted = forecasts.select("site_id", as_time("datetime").alias("datetime")).distinct()
+    unobserved = wanted.join(targets.select(*_MOMENT).distinct(), _MOMENT, "left_anti")
+    padded = targets.select(*_MOMENT, "depth_m", "y").unionByName(unobserved, allowMissingColumns=True)
+    return with_crps(_at_valid_time(forecasts, padded, "inner"))
 
 
 def as_probabilities(forecasts: DataFrame) -> DataFrame:

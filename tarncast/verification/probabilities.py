@@ -14,6 +14,7 @@ from tarncast.operators.skew import TASK_ROWS, running_totals
 from tarncast.verification.pairing import as_probabilities, count_pairs
 
 ALERT_THRESHOLDS_PCT = tuple(range(10, 100, 10))
+TREATMENT_COSTS_PCT = (5, 10, 20, 35, 50)
 
 # Revisions are rounded to this many decimals, so that an unchanged forecast counts as exactly 0.
 _REVISION_DIGITS = 12
@@ -35,6 +36,27 @@ def reliability(pairs: DataFrame, bins: int = 10) -> DataFrame:
     return brier_scores(pairs, ["model_id", prob_bin.alias("prob_bin")])
 
 
+def brier_parts(bins: DataFrame) -> DataFrame:
+    """Per model of a `reliability` table, Murphy's (1973) split of its Brier score.
+
+    `miscalibration` is what a recalibration could remove, `resolution` what the model gains over the base rate
+    once calibrated, and `uncertainty` the score of the base rate. `within_bins` is the rest, due to binning.
+    """
+    rate, base_rate = F.col("event_rate"), weighted_mean("event_rate", "n")
+    explained = F.col("miscalibration") - F.col("resolution") + F.col("uncertainty")
+    return (
+        bins.groupBy("model_id")
+        .agg(
+            F.sum("n").alias("n"),
+            weighted_mean("brier", "n").alias("brier"),
+            weighted_mean(F.pow(F.col("mean_probability") - rate, 2), "n").alias("miscalibration"),
+            F.greatest(weighted_mean(rate * rate, "n") - base_rate * base_rate, F.lit(0.0)).alias("resolution"),
+            (base_rate * (1 - base_rate)).alias("uncertainty"),
+        )
+        .withColumns({"within_bins": F.col("brier") - explained, "skill": 1 - F.try_divide("brier", "uncertainty")})
+    )
+
+
 def roc_auc(pairs: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
     """Per key, the chance that an event has a higher probability than a clear day, ties counting half.
 
@@ -58,8 +80,9 @@ def alert_outcomes(pairs: DataFrame, thresholds_pct: Sequence[int] = ALERT_THRES
 
     Pairs are counted under the highest threshold they reach, and only those counts are repeated per threshold.
     """
-    reached = F.coalesce(*(F.when(F.col("p") >= pct / 100, pct) for pct in sorted(thresholds_pct, reverse=True)), F.lit(-1))
-    alerts, events, clear = F.col("reached") >= F.col("threshold_pct"), F.col("n_events"), F.col("n") - F.col("n_events")
+    reached = F.greatest(F.lit(-1), *(F.when(F.col("p") >= pct / 100, pct) for pct in thresholds_pct))
+    alerts = F.col("reached") >= F.col("threshold_pct")
+    events, clear = F.col("n_events"), F.col("n") - F.col("n_events")
     hits, false_alarms = F.col("hits"), F.col("false_alarms")
     return (
         count_pairs(pairs, ["model_id", reached.alias("reached")])
@@ -76,6 +99,25 @@ def alert_outcomes(pairs: DataFrame, thresholds_pct: Sequence[int] = ALERT_THRES
     )
 
 
+def best_alert_rules(outcomes: DataFrame, costs_pct: Sequence[int] = TREATMENT_COSTS_PCT) -> DataFrame:
+    """Per model of `alert_outcomes` and cost of a treatment, the cheapest threshold and its economic value.
+
+    Every alert is treated at `cost_pct` percent of the loss that a missed bloom brings (Richardson, 2000).
+    `value` is 1 for perfect forecasts and 0 for the better of always and never treating. Ties take the lower threshold.
+    """
+    cost, hits, misses = F.col("cost_pct"), F.col("hits"), F.col("misses")
+    alerts, events = hits + F.col("false_alarms"), hits + misses
+    expense = cost * alerts + 100 * misses
+    without_forecast = F.least(cost * (alerts + misses + F.col("correct_clears")), 100 * events)
+    value = F.try_divide(without_forecast - expense, without_forecast - cost * events)
+    return (
+        outcomes.withColumn("cost_pct", F.explode(F.lit(list(costs_pct))))
+        .groupBy("model_id", "cost_pct")
+        .agg(F.min_by("threshold_pct", F.struct(expense, "threshold_pct")).alias("threshold_pct"), F.max(value))
+        .toDF("model_id", "cost_pct", "threshold_pct", "value")
+    )
+
+
 def onset_warnings(forecasts: DataFrame, targets: DataFrame, warning_level: float = 0.5) -> DataFrame:
     """Per model and horizon, the forecasts valid on the first day of a bloom, and how many of them warned."""
     onsets = transitions(targets).where(F.col("transition") == "onset")

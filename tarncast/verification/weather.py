@@ -33,8 +33,8 @@ def _per_variable(days: DataFrame, fields: Callable[[str], Iterable[Column]]) ->
     """One row per day of a run and variable, with its lead time and the `fields` of that variable's column."""
     variables = (F.struct(F.lit(name).alias("variable"), *fields(column)) for column, name in WEATHER_VARIABLES.items())
     lead_days = horizon_days("datetime", "run_date")
-    lead_week = F.floor(lead_days / 7).cast("int")
-    return days.select("site_id", lead_days.alias("lead_days"), lead_week.alias("lead_week"), F.inline(F.array(*variables)))
+    lead_week = F.floor(lead_days / 7).cast("int").alias("lead_week")
+    return days.select("site_id", lead_days.alias("lead_days"), lead_week, F.inline(F.array(*variables)))
 
 
 def weather_cases(runs: DataFrame, history: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def frame(rows: DataFrame) -> pd.DataFrame:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7) -> None:
     """Same columns, types and rows in any order; numbers may differ by the tolerance, relatively or absolutely."""
-    actual, expected = (_in_order(rows if isinstance(rows, pa.Table) else rows.toArrow()) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for field in actual.schema:
@@ -49,7 +49,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
     rounded = {
         f.name: pa.array(table[f.name].to_numpy().round(6)) for f in table.schema if pa.types.is_floating(f.type)
