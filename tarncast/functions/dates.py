@@ -21,6 +21,11 @@ def as_time(day: Column | str) -> Column:
     return as_column(day).cast("timestamp_ntz")
 
 
+def utc_time(instant: Column | str) -> Column:
+    """A timestamp with a zone as the time that a clock in UTC shows. A cast would use the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(date(1970, 1, 1)))
+
+
 def time_literal(moment: date) -> Column:
     """A Python date or naive datetime as a constant time."""
     return as_time(F.lit(moment.isoformat()))

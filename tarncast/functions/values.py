@@ -96,5 +96,5 @@ def repeatable_sd(probability: Column | str) -> Column:
     """Aggregate: the sample sd that goes with `repeatable_mean`; null for fewer than two values."""
     probability = as_column(probability)
     n, mean = F.count(probability), repeatable_mean(probability)
-    variance = F.greatest(repeatable_mean(probability * probability) - mean * mean, F.lit(0.0))
-    return F.when(n > 1, F.sqrt(variance * n / (n - 1)))
+    variance = F.when(F.min(probability) < F.max(probability), repeatable_mean(probability * probability) - mean * mean)
+    return F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0)) * n / (n - 1)))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarncast.functions.cells import MISSING, present
+from tarncast.functions.dates import utc_time
 from tarncast.sources import files
 from tarncast.sources.schemas import conform
 
@@ -31,9 +33,9 @@ def read_csv(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFram
 
     Each path may order its columns differently and have extra ones. The files under one path must
     share a header; one that differs fails the read rather than being misread. Empty and NA cells, and
-    cells that are not of the declared type, are null. Times are taken as UTC.
+    cells that are not of the declared type, are null. A time without an offset is in UTC.
     """
-    typed = [present(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    typed = [_typed(present(field.name), field.dataType).alias(field.name) for field in schema]
     parts = (spark.read.options(**_READING).csv(path).select(*typed) for path in paths)
     return conform(reduce(DataFrame.unionByName, parts), schema)
 
@@ -42,3 +44,10 @@ def read_written_csv(spark: SparkSession, schema: T.StructType, *paths: str) ->
     """Read CSV outputs that were written with exactly this schema; their headers are checked against it."""
     options = {**_WRITING, **_READING, "recursiveFileLookup": True, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv([files.escape_glob(path) for path in paths])
+
+
+def _typed(cell: Column, data_type: T.DataType) -> Column:
+    if data_type != T.TimestampNTZType():
+        return cell.try_cast(data_type)
+    has_offset = F.substring(cell, -6, 6).rlike("[+-]..:..")
+    return F.when(has_offset, utc_time(cell.try_cast("timestamp_ltz"))).otherwise(cell.try_cast(data_type))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarncast.functions.dates import utc_time
 from tarncast.sources import files, schemas
 from tarncast.sources.csv_files import read_csv
 
@@ -44,7 +45,8 @@ class Inputs:
         """A table under its declared schema, with non-finite numbers as null."""
         source, schema = self._source(table), TABLES[table]
         if isinstance(source, DataFrame):
-            return schemas.conform(source.to(schema), schema)
+            zoned = {name: utc_time(name) for name, data_type in source.dtypes if data_type == "timestamp"}
+            return schemas.conform(source.withColumns(zoned).to(schema), schema)
         if source.endswith((".csv", ".csv.gz")):
             return read_csv(self.spark, schema, source)
         return schemas.conform(self.spark.read.schema(schema).parquet(source), schema)
