@@ -93,8 +93,13 @@ def repeatable_mean(probability: Column | str) -> Column:
 
 
 def repeatable_sd(probability: Column | str) -> Column:
-    """Aggregate: the sample sd that goes with `repeatable_mean`; null for fewer than two values."""
+    """Aggregate: the sample sd that goes with `repeatable_mean`."""
     probability = as_column(probability)
-    n, mean = F.count(probability), repeatable_mean(probability)
-    variance = F.when(F.min(probability) < F.max(probability), repeatable_mean(probability * probability) - mean * mean)
-    return F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0)) * n / (n - 1)))
+    n, varies = F.count(probability), F.min(probability) < F.max(probability)
+    return sd_from_sums(n, n * repeatable_mean(probability), n * repeatable_mean(probability * probability), varies)
+
+
+def sd_from_sums(n: Column, total: Column, squares: Column, varies: Column) -> Column:
+    """The sample sd of n probabilities: null for fewer than two, and exactly 0 unless they vary."""
+    deviations = F.greatest(F.when(varies, squares - total * total / n), F.lit(0.0))
+    return F.when(n > 1, F.sqrt(deviations / (n - 1)))

@@ -58,8 +58,8 @@ def reading_table(inputs: Inputs, output: str) -> KeyedTable:
     """The stored table `readings`; if there is none yet, it starts with one row per key of the observations."""
     never_updated = {"update_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
     readings = settled_readings(inputs.observations).select(*OBSERVATIONS.names).withColumns(never_updated)
-    table = KeyedTable.shaped_like(readings, f"{output}/readings", READING_KEY, time="datetime")
-    table.merge("start", readings)
+    table = KeyedTable.shaped_like(readings, f"{output}/readings", READING_KEY, time="datetime", version=["update_id"])
+    table.start_with(readings)
     return table
 
 
@@ -68,7 +68,7 @@ def apply_updates(table: KeyedTable, batch: str, updates: DataFrame) -> None:
 
     A withdrawn key keeps a marked row, which is what stops an older update from reviving it.
     """
-    table.merge_newer(batch, updates.select(*table.schema.names), ["update_id"])
+    table.merge(batch, updates.select(*table.schema.names))
 
 
 def merge_updates(inputs: Inputs, output: str) -> DataFrame:

@@ -43,7 +43,7 @@ def refit_changed_sites(inputs: Inputs, output: str, batch: str) -> DataFrame:
     """
     first_fits = fit_every_site(inputs)
     models = KeyedTable.shaped_like(first_fits, f"{output}/current_models", ["site_id"])
-    models.merge("start", first_fits)
+    models.start_with(first_fits)
 
     readings, updates = reading_table(inputs, output), inputs.read("observation_updates")
     apply_updates(readings, batch, updates)

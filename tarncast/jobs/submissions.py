@@ -32,10 +32,10 @@ def load_submissions(inputs: Inputs, output: str, batch: str) -> KeyedTable:
     judged = materialise(verdicts(submissions, cells))
     rows = judged_cells(judged, inputs.read("submission_rows"))
     accepted = accepted_forecasts(rows)
-    table = KeyedTable.shaped_like(accepted, f"{output}/submitted", FORECAST_KEY, time="reference_datetime")
+    table = KeyedTable.shaped_like(accepted, f"{output}/submitted", FORECAST_KEY, version=PRECEDENCE)
     if not table.has(batch):
         is_rejected = ~F.col("accepted")
         files.write_table(judged.where(is_rejected), f"{output}/rejected/{batch}/files")
         files.write_table(rows.where(is_rejected).select(*cells.columns), f"{output}/rejected/{batch}/rows")
-        table.merge_newer(batch, accepted, PRECEDENCE)
+        table.merge(batch, accepted)
     return table

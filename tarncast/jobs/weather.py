@@ -5,16 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarncast.operators.keys import during
 from tarncast.operators.sites import target_sites
 from tarncast.operators.skew import Lookup
-from tarncast.operators.weather import SITE_DAY, daily_totals, features_from_totals
+from tarncast.operators.weather import SITE_DAY, TOTALS, as_totals, features_of_totals
 from tarncast.settings import TRAINING_START
 from tarncast.sources.files import save_table
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
-from tarncast.sources.workspace import materialise
 
 
 def extract_training_weather(inputs: Inputs, output: str, start: date = TRAINING_START) -> DataFrame:
@@ -30,13 +30,11 @@ def refresh_features(inputs: Inputs, output: str, batch: str) -> KeyedTable:
     without reading any older weather. Only the touched days are written. A delivery is known by its batch name,
     and a repeated one is skipped.
     """
-    totals = daily_totals(inputs.weather_history)
-    table = KeyedTable.shaped_like(features_from_totals(totals), f"{output}/daily_features", SITE_DAY, time="datetime")
-    if table.has(batch):
-        return table
-    if table.exists():
-        totals = materialise(totals)
-        earlier = table.read_near(totals).join(totals, list(SITE_DAY), "left_semi")
-        totals = totals.unionByName(earlier.select(*totals.columns))
-    table.merge(batch, features_from_totals(totals))
+    delivery = _add_up_days(as_totals(inputs.weather_history))
+    table = KeyedTable.shaped_like(delivery, f"{output}/daily_features", SITE_DAY, time="datetime")
+    table.accumulate(batch, delivery, _add_up_days)
     return table
+
+
+def _add_up_days(totals: DataFrame) -> DataFrame:
+    return features_of_totals(totals.groupBy(*SITE_DAY).agg(*(F.sum(name).alias(name) for name in ("n_rows", *TOTALS))))

@@ -19,7 +19,7 @@ from tarncast.functions.values import add_up, inverse_logit, log_one_plus_exp
 from tarncast.models import newton
 from tarncast.models.samples import per_sample, with_terms
 from tarncast.models.site_fits import begin_fits, estimates, fit_samples
-from tarncast.operators.skew import TASK_ROWS, group_sizes
+from tarncast.operators.skew import TASK_ROWS, split_by_size
 from tarncast.settings import PREDICTORS
 from tarncast.sources.files import save_table
 from tarncast.sources.workspace import fresh_folder, materialise
@@ -87,13 +87,13 @@ def fit_groups_of_any_size(
 ) -> DataFrame:
     """The keys and `coef` of every group that has a unique finite maximum. Materialise the rows first.
 
-    If every group is measured to fit a task, each is fitted in one. Otherwise all groups step together,
-    and their searches live in a stored table that is joined to the rows at each step.
+    A group that is measured to fit a task is fitted in one. The larger groups all step together, and their
+    searches live in a stored table that is joined to their rows at each step.
     """
-    largest, _ = group_sizes(samples, keys)
-    if largest > task_rows:
-        return _step_together(samples, list(keys), width)
-    fits = per_sample(samples, keys, lambda batch, _: fit_samples(batch, min_rows=0), "coef array<double>", order)
+    small, large = split_by_size(samples, keys, task_rows)
+    fits = per_sample(small, keys, lambda batch, _: fit_samples(batch, min_rows=0), "coef array<double>", order)
+    if large is not None:
+        fits = fits.unionByName(_step_together(large, list(keys), width))
     return fits.where(F.col("coef").isNotNull())
 
 

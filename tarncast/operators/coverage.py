@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tarncast.operators.sites import site_calendar
 from tarncast.settings import STANDARD_DESIGN, WEATHER_VARIABLES, EnsembleDesign
 
 SITE_RUN = ("site_id", "run_date")
-MASK_PLACE = ("horizon", "word")
+MASK_KEY = (*SITE_RUN, "horizon", "word")
 
 _NEEDED_FEATURES = ("northward_wind", "eastward_wind", "shortwave", "longwave")
 
@@ -44,37 +43,36 @@ def runs_for(runs: DataFrame, issue_dates: Sequence[date], design: EnsembleDesig
     return runs.where(F.col("run_date").isin(design.run_dates(issue_dates)))
 
 
-def cell_masks(runs: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
-    """Per site, run and horizon, the `present` and `usable` members as bits, and `n_rows`.
+def cell_bits(runs: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
+    """Each row under its `MASK_KEY`, with its member's bit set in `present` and in the feature that it fills.
 
-    Rows of no needed cell count under a null horizon and set no bit.
+    A row of no needed cell has a null horizon and sets no bit.
     """
     needed = F.col("needed")
-    bit = F.when(needed, F.expr("shiftleft(1L, parameter % 64)")).otherwise(0)
     placed = runs.withColumn("needed", is_needed(design)).select(
         *SITE_RUN,
         F.when(needed, issue_horizon(design)).alias("horizon"),
         F.when(needed, F.shiftright("parameter", 6)).alias("word"),
+        F.lit(1).alias("n_rows"),
+        F.when(needed, F.expr("shiftleft(1L, parameter % 64)")).otherwise(0).alias("present"),
         F.when(F.col("prediction").isNotNull(), F.col("variable")).alias("filled"),
-        bit.alias("bit"),
-    )
-    filled = (
-        F.bit_or(F.when(F.col("filled") == WEATHER_VARIABLES[feature], F.col("bit")).otherwise(0))
-        for feature in _NEEDED_FEATURES
-    )
-    return placed.groupBy(*SITE_RUN, *MASK_PLACE).agg(
-        F.count("*").alias("n_rows"),
-        F.bit_or("bit").alias("present"),
-        reduce(lambda a, b: a.bitwiseAND(b), filled).alias("usable"),
     )
+    fills = {feature: F.col("filled") == WEATHER_VARIABLES[feature] for feature in _NEEDED_FEATURES}
+    return placed.withColumns({feature: F.when(fill, F.col("present")).otherwise(0) for feature, fill in fills.items()})
+
+
+def mask_aggregates() -> dict[str, Column]:
+    """How `cell_bits` of one key combine."""
+    return {"n_rows": F.sum("n_rows")} | {mask: F.bit_or(mask) for mask in ("present", *_NEEDED_FEATURES)}
 
 
 def _cell_counts() -> list[Column]:
-    return [F.sum(F.bit_count(mask)).alias(f"n_{mask}") for mask in ("present", "usable")]
+    usable = F.expr(" & ".join(_NEEDED_FEATURES))
+    return [F.sum(F.bit_count("present")).alias("n_present"), F.sum(F.bit_count(usable)).alias("n_usable")]
 
 
 def run_readiness(masks: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
-    """Per site and run of `cell_masks`, its cell counts and whether every needed cell is present."""
+    """Per site and run of aggregated `cell_bits`, its cell counts and whether every needed cell is present."""
     counts = masks.groupBy(*SITE_RUN).agg(F.sum("n_rows").alias("n_rows"), *_cell_counts())
     return counts.withColumn("ready", F.col("n_present") == design.days * design.weather_members)
 
@@ -83,10 +81,13 @@ def run_coverage(
     runs: DataFrame, sites: DataFrame, issue_dates: Sequence[date], design: EnsembleDesign = STANDARD_DESIGN
 ) -> DataFrame:
     """Per site and issue date, the cell counts of its run and `first_gap`, the least horizon that lacks a cell."""
-    masks = cell_masks(runs_for(runs, issue_dates, design), design)
+    bits = cell_bits(runs_for(runs, issue_dates, design), design)
     full_horizon = F.when(F.col("n_present") == design.weather_members, F.col("horizon"))
     per_run = (
-        masks.groupBy(*SITE_RUN, "horizon")
+        bits.groupBy(*MASK_KEY)
+        .agg(*(aggregate.alias(name) for name, aggregate in mask_aggregates().items()))
+        .repartition(*SITE_RUN)
+        .groupBy(*SITE_RUN, "horizon")
         .agg(*_cell_counts())
         .groupBy(*SITE_RUN)
         .agg(

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarncast.functions.dates import time_literal
+from tarncast.functions.dates import day_of, time_literal
 from tarncast.functions.values import all_of
 
 
@@ -32,9 +32,17 @@ def during(
 
 
 def span_of(rows: DataFrame, column: str) -> Column:
-    """Measure the range of a date or time column, as a condition that Spark can push into another table's scan."""
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in ends))
+    """Measure which times a column covers, as a condition that Spark can push into another table's scan.
+
+    It has one range per calendar month with rows, so a few late rows do not draw in everything since.
+    """
+    ends = (end(column).cast("string") for end in (F.min, F.max))
+    data_type = rows.schema[column].dataType.simpleString()
+    ranges = (
+        f"{column} BETWEEN {data_type} '{first}' AND {data_type} '{last}'"
+        for _, first, last in rows.groupBy(F.trunc(day_of(column), "month")).agg(*ends).collect()
+    )
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tarncast.sources.workspace import materialise
 BROADCAST_BYTES = 32 * 2**20
 TASK_ROWS = 200_000
 
-# At most this many keys are salted. Any other key then holds less than this share of the rows, inverted.
+# The list of salted keys is broadcast, so it has this bound. A key beyond it holds under 0.01% of the rows.
 _CROWDED_KEYS = 10_000
 
 
@@ -29,13 +29,13 @@ class Lookup:
     """
 
     def __init__(
-        self, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES, task_rows: int = TASK_ROWS
+        self, table: DataFrame, *key: str, broadcast_bytes: int = BROADCAST_BYTES, task_rows: int = TASK_ROWS
     ) -> None:
         self.table = materialise(table)
-        self._key = key
+        self._key = list(key)
         self._task_rows = task_rows
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        self._is_small = size <= broadcast_bytes
+        self.is_empty, self._is_small = size == 0, size <= broadcast_bytes
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to the rows: inner, left, left_semi or left_anti."""
@@ -48,7 +48,7 @@ class Lookup:
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         salted = rows.join(crowded, self._key, "left").withColumn("salt", salt).drop("n_salts")
         repeated = self.table.join(crowded, self._key, "left").withColumn("salt", every_salt).drop("n_salts")
-        return salted.join(repeated.hint("merge"), [self._key, "salt"], how).drop("salt")
+        return salted.join(repeated.hint("merge"), [*self._key, "salt"], how).drop("salt")
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
@@ -63,6 +63,12 @@ class Lookup:
         return sizes.where(F.col("n_salts") > 1).orderBy(F.desc("n_salts")).limit(_CROWDED_KEYS)
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str], task_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit a task, and those of the larger groups; None if there are no such groups."""
+    large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys), *keys)
+    return (rows, None) if large.is_empty else (large.exclude(rows), large.select(rows))
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     """The number of rows in the largest group and in all groups together."""
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()

@@ -15,6 +15,7 @@ from tarncast.settings import HIGH_RADIATION, WEATHER_VARIABLES, ZERO_CELSIUS_IN
 
 SITE_DAY = ("site_id", "datetime")
 MEMBER_DAY = ("site_id", "run_date", "datetime", "driver_member")
+TOTALS = tuple(f"{kind}_{feature}" for kind in ("sum", "n") for feature in WEATHER_VARIABLES)
 
 
 def _value_of(feature: str) -> Column:
@@ -34,11 +35,16 @@ def is_bright(shortwave: Column | str, threshold: Column | float = HIGH_RADIATIO
     return (as_column(shortwave) >= threshold).cast("int")
 
 
+def in_model_units(mean: Column) -> Column:
+    """The mean of a row's `variable` with air temperature in Celsius; the others keep their stored units."""
+    is_temperature = F.col("variable") == WEATHER_VARIABLES["air_temperature"]
+    return mean - F.when(is_temperature, ZERO_CELSIUS_IN_KELVIN).otherwise(0.0)
+
+
 def daily_means(history: DataFrame) -> DataFrame:
-    """The mean and count of values per site, day and variable, with air temperature in Celsius."""
-    offset = F.when(F.col("variable") == WEATHER_VARIABLES["air_temperature"], ZERO_CELSIUS_IN_KELVIN).otherwise(0.0)
+    """The count and mean of values per site, day and variable."""
     return _by_site_day(history, "variable").agg(
-        F.count("prediction").alias("n_values"), (F.avg("prediction") - offset).alias("prediction")
+        F.count("prediction").alias("n_values"), in_model_units(F.avg("prediction")).alias("prediction")
     )
 
 
@@ -78,15 +84,14 @@ def member_features(runs: DataFrame) -> DataFrame:
     return with_features(member_means(runs))
 
 
-def daily_totals(history: DataFrame) -> DataFrame:
-    """Sums and counts per site and day. Unlike means, those of separate deliveries can be added."""
-    sums = (F.sum(_value_of(feature)).alias(f"sum_{feature}") for feature in WEATHER_VARIABLES)
-    counts = (F.count(_value_of(feature)).alias(f"n_{feature}") for feature in WEATHER_VARIABLES)
-    return _by_site_day(history).agg(F.count("*").alias("n_rows"), *sums, *counts)
+def as_totals(weather: DataFrame) -> DataFrame:
+    """Each weather row as `n_rows` and `TOTALS` of its day. Unlike means, those of separate deliveries add up."""
+    sums = {f"sum_{feature}": _value_of(feature) for feature in WEATHER_VARIABLES}
+    counts = {f"n_{feature}": F.col(f"sum_{feature}").isNotNull().cast("int") for feature in WEATHER_VARIABLES}
+    return weather.withColumns({"datetime": day_of("datetime"), "n_rows": F.lit(1), **sums}).withColumns(counts)
 
 
-def features_from_totals(totals: DataFrame) -> DataFrame:
-    """Add up `daily_totals` rows of the same site and day, and put the day's features beside them."""
-    amounts = (F.sum(name).alias(name) for name in totals.columns if name not in SITE_DAY)
+def features_of_totals(totals: DataFrame) -> DataFrame:
+    """Put a day's features beside its `TOTALS`."""
     means = {feature: F.try_divide(f"sum_{feature}", f"n_{feature}") for feature in WEATHER_VARIABLES}
-    return with_features(totals.groupBy(*SITE_DAY).agg(*amounts).withColumns(means))
+    return with_features(totals.withColumns(means))

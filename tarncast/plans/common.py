@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tarncast.session import TUNING, fill_in
+from tarncast.session import tune
 from tarncast.sources.inputs import Inputs
 
 # The issue date of the ready-made daily forecast, and the day that halves the backtest year.
@@ -15,6 +15,5 @@ MID_YEAR = date(2025, 7, 1)
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """The input tables in a folder. The session also takes those `TUNING` settings that it has left open."""
-    fill_in(spark, TUNING)
-    return Inputs(spark, data_dir)
+    """The input tables in a folder. Settings that the session has left open are tuned for them."""
+    return Inputs(tune(spark), data_dir)

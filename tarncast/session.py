@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 TUNING = {
-    # Split a skewed join partition even where the next step then needs a shuffle of its own.
+    # Split a skewed join partition from a few million rows on, even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Join by hashing rather than sorting where every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A shuffled row may stand for a model fit or fan out into ten members, so few bytes are worth a task.
@@ -34,33 +36,15 @@ _AT_START = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a tuned session. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("tarncast").config(map={**_AT_START, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    fill_in(spark, TUNING)
-    return spark
-
-
-def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of the settings that the session leaves open, and return their names."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    return left_open
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-@contextmanager
-def filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """`fill_in` for the length of a block."""
-    applied = fill_in(spark, settings)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
-
-
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session those of the `TUNING` settings that it has left open, and return it."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ that comes again is recognised by its name. A table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,8 @@ class KeyedTable:
     Attributes:
         time: a key column that is never null. Files are sorted by it, so a batch of recent rows is compared
             with recent rows only.
+        version: columns by which the greatest row of a key counts, whichever batch brought it; null always loses.
+            Without them, the latest batch counts.
         snapshot_every: after this many batches the table is written out afresh, provided that their changes
             have reached `snapshot_share` of its size. Rewriting thus costs a fixed multiple of what changes.
     """
@@ -41,13 +43,14 @@ class KeyedTable:
     schema: T.StructType
     keys: Sequence[str]
     time: str | None = None
+    version: Sequence[str] = ()
     snapshot_every: int = 20
     snapshot_share: float = 0.1
 
     @classmethod
-    def shaped_like(cls, rows: DataFrame, path: str, keys: Sequence[str], time: str | None = None) -> KeyedTable:
+    def shaped_like(cls, rows: DataFrame, path: str, keys: Sequence[str], **options) -> KeyedTable:
         """The table at `path`, which holds or will hold rows with these columns."""
-        return cls(rows.sparkSession, path, rows.schema, keys, time)
+        return cls(rows.sparkSession, path, rows.schema, keys, **options)
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
@@ -58,57 +61,55 @@ class KeyedTable:
         return self._folder_of(batch) is not None
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are aggregated; the snapshot is just filtered by their keys."""
+        """The current rows. Only the changed keys are aggregated; the rest of the snapshot passes through."""
         folders = _since_snapshot(self._folders())
         if not folders:
             return no_rows(self.spark, self.schema)
         rows = self._scan(folders[0])
-        if changed := folders[1:]:
-            changes = self._scan(*changed)
-            unchanged = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = unchanged.unionByName(newest_per_key(changes, self.keys, [_NUMBER]))
+        if folders[1:]:
+            rows = self._apply(rows, self._scan(*folders[1:]))
         return rows.where(~F.col(_DELETED)).select(*self.schema.names)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows, narrowed to the span of `time` that other rows cover if they have that column."""
-        if self.time in rows.columns and self.exists():
-            return self.read().where(span_of(rows, self.time))
-        return self.read()
+    def read_matching(self, groups: DataFrame) -> DataFrame:
+        """The current rows of some groups, which are given by all or some of the key columns."""
+        rows = self.read()
+        if self.time in groups.columns:
+            rows = rows.where(span_of(groups, self.time))
+        return join_null_safe(rows, groups, groups.columns, "left_semi")
 
     def keys_changed_by(self, batch: str) -> DataFrame:
         """The keys that an applied batch inserted, updated or deleted."""
         return self._scan(self._folder_of(batch)).select(*self.keys)
 
     def merge(self, batch: str, rows: DataFrame, deleted: str | None = None) -> None:
-        """Insert or replace the rows, at most one per key, unless the batch has been applied.
+        """Insert or replace the rows, unless the batch has been applied. Without a `version`, give one per key.
 
         Where the column named by `deleted` is true, the row's key is removed instead.
         """
         if self.has(batch):
             return
-        self._append(rows, _label(batch), deleted)
+        self._append(newest_per_key(rows, self.keys, self.version) if self.version else rows, _label(batch), deleted)
         if self._is_due_for_snapshot():
             self._append(self.read().hint("rebalance"), _SNAPSHOT)
 
-    def merge_newer(self, batch: str, rows: DataFrame, version: Sequence[str]) -> None:
-        """Per key, keep whichever of the stored row and the given rows has the greatest version.
+    def start_with(self, rows: DataFrame) -> None:
+        """Give a table that does not exist yet its first rows, one per key."""
+        if not self.exists():
+            self._append(rows, _SNAPSHOT)
 
-        Batches may then come in any order, or overlap. A stored row with a null version always loses.
-        """
-        if self.has(batch):
-            return
-        versioned = self.read_near(rows).where(F.col(version[0]).isNotNull())
-        stored = versioned.select(*self.keys, F.struct(*version).alias("stored"))
-        compared = join_null_safe(newest_per_key(rows, self.keys, version), stored, self.keys, "left")
-        self.merge(batch, compared.where(F.col("stored").isNull() | (F.struct(*version) > F.col("stored"))))
+    def accumulate(self, batch: str, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold a batch's totals, one row per key, into the stored ones. `combine` makes one row of a key's rows."""
+        if self.exists() and not self.has(batch):
+            totals = materialise(totals)
+            totals = combine(totals.unionByName(self.read_matching(totals.select(*self.keys))))
+        self.merge(batch, totals)
 
     def replace_groups(self, batch: str, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the whole content of some groups, which are given by a part of the key."""
+        """Make `rows` the whole content of some groups, which are given by all or some of the key columns."""
         if self.has(batch):
             return
         rows = materialise(rows)
-        stored = join_null_safe(self.read_near(groups), groups, groups.columns, "left_semi")
-        gone = join_null_safe(stored, rows.select(*self.keys), self.keys, "left_anti")
+        gone = join_null_safe(self.read_matching(groups), rows.select(*self.keys), self.keys, "left_anti")
         changes = rows.withColumn(_DELETED, F.lit(False)).unionByName(gone.withColumn(_DELETED, F.lit(True)))
         self.merge(batch, changes, _DELETED)
 
@@ -122,6 +123,14 @@ class KeyedTable:
             folders = folders[: -len(_since_snapshot(folders))]
         return [f"{self.path}/{folder}" for folder in folders]
 
+    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        changed_keys = changes.select(*self.keys)
+        if self.version:
+            contenders = snapshot.where(F.col(self.version[0]).isNotNull())
+            changes = changes.unionByName(join_null_safe(contenders, changed_keys, self.keys, "left_semi"))
+        unchanged = join_null_safe(snapshot, changed_keys, self.keys, "left_anti")
+        return unchanged.unionByName(newest_per_key(changes, self.keys, self.version or [_NUMBER]))
+
     def _folders(self) -> list[str]:
         return files.Folder(self.spark, self.path).finished()
 
@@ -156,6 +165,6 @@ def _label(batch: str) -> str:
 
 
 def _since_snapshot(folders: list[str]) -> list[str]:
-    """The last snapshot and the folders after it. The first batch serves as a snapshot."""
+    """The last snapshot and the folders after it. Without one, the first batch serves as the snapshot."""
     snapshots = [place for place, folder in enumerate(folders) if folder.partition("-")[2] == _SNAPSHOT]
     return folders[max(snapshots, default=0) :]

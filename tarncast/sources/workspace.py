@@ -10,8 +10,6 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarncast.session import is_single_machine
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,7 +39,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def _temporary_folder(spark: SparkSession) -> str:
-    if not is_single_machine(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="tarncast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

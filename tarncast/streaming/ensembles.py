@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
-from tarncast.forecasting.summaries import ENSEMBLE_KEY, moments
-from tarncast.operators.observations import series
+from pyspark.sql import functions as F
+
+from tarncast.forecasting.summaries import ENSEMBLE_KEY, product_members
+from tarncast.functions.values import sd_from_sums
 from tarncast.sources.inputs import Inputs
-from tarncast.streaming.live_table import LiveTable, live_aggregate
+from tarncast.streaming.live_table import LiveTable
 
 
 def ensemble_moments(inputs: Inputs, folder: str) -> LiveTable:
     """The probability and moments of every bloom ensemble, over the members that have come so far."""
-    changes = moments(series(inputs.stream("member_forecasts")))
-    return live_aggregate(changes, folder, keys=ENSEMBLE_KEY, time="reference_datetime")
+    value = F.col("prediction")
+    counts = {"n_members": F.lit(1), "n_missing": value.isNull().cast("int")}
+    workings = {"total": value, "squares": value * value, "least": value, "greatest": value}
+    members = product_members(inputs.stream("member_forecasts")).withColumns(counts | workings)
+
+    n_values, is_whole = F.sum("n_members") - F.sum("n_missing"), F.sum("n_missing") == 0
+    mean = F.try_divide(F.sum("total"), n_values)
+    sd = sd_from_sums(n_values, F.sum("total"), F.sum("squares"), varies=F.min("least") < F.max("greatest"))
+    aggregates = {name: F.sum(name) for name in (*counts, "total", "squares")} | {
+        "least": F.min("least"),
+        "greatest": F.max("greatest"),
+        "prob": mean,
+        "mean_pred": F.when(is_whole, mean),
+        "sd_pred": F.when(is_whole, sd),
+    }
+    return LiveTable(
+        members, folder, keys=ENSEMBLE_KEY, time="reference_datetime", aggregates=aggregates, hidden=list(workings)
+    )

@@ -1,103 +1,93 @@
-"""A streaming aggregate that writes its changes into a stored table.
+"""A stream that is folded, micro-batch by micro-batch, into stored totals.
 
-The aggregates are the batch operators themselves, run in update mode. They have no watermark: a correction may
-come months late and still counts, so the state is kept on disk, in RocksDB. The stream's checkpoint lies beside
-the table, and each micro-batch is merged under its own number, so a restart neither loses nor doubles a row.
+A row may come months late and still counts, so no watermark could ever retire a key, and Spark's state store
+would end up holding the whole history on the executors. The totals live in a stored table instead. A micro-batch
+is reduced on its own and then combined with just the stored rows that it touches. It is merged under its number
+in the stream's checkpoint, so a restart neither loses nor doubles a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tarncast.operators.keys import join_null_safe
-from tarncast.session import filled_in, is_single_machine
 from tarncast.sources import files
 from tarncast.sources.keyed_table import KeyedTable
 from tarncast.sources.schemas import no_rows
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
+class Summary:
+    """A second table made from the totals, group by group.
+
+    Attributes:
+        make: turns the totals of some whole groups into those groups' rows.
+        group: the key columns that totals and summary share.
+        more_keys: what else tells the summary's rows apart.
+    """
+
+    make: Callable[[DataFrame], DataFrame]
+    group: Sequence[str]
+    more_keys: Sequence[str] = ()
+
+
 class LiveTable:
-    """A stored table, and the stream of changes that keeps it current. Both live in `folder`."""
+    """Totals per key of a stream of rows, and optionally a summary of them, kept current in a folder.
 
-    folder: str
-    table: KeyedTable
-    changes: DataFrame
-    apply: Callable[[DataFrame, int], None]
+    Each of the `aggregates` must give the same result on rows and on totals of rows, as sums and maxima do.
+    Of the summary, each micro-batch makes again only the groups whose totals changed, and removes the rows that
+    no longer come out.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        *,
+        keys: Sequence[str],
+        time: str,
+        aggregates: Mapping[str, Column],
+        summary: Summary | None = None,
+        hidden: Sequence[str] = (),
+    ) -> None:
+        self._rows, self._folder, self._keys, self._summary, self._hidden = rows, folder, keys, summary, hidden
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        shape = self._combine(no_rows(rows.sparkSession, rows.schema))
+        self._totals = self._result = KeyedTable.shaped_like(shape, f"{folder}/totals", keys, time=time)
+        if summary:
+            summary_keys = [*summary.group, *summary.more_keys]
+            self._result = KeyedTable.shaped_like(summary.make(shape), f"{folder}/summary", summary_keys, time=time)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every `interval`, such as "5 minutes"; without one, take what is there and stop."""
-        spark = self.table.spark
-        if self.table.exists() and not files.Folder(spark, self.folder).exists("checkpoint"):
-            raise FileNotFoundError(f"the table in {self.folder} has lost its checkpoint; start in a new folder")
-        settings = dict(_STATE_ON_DISK)
-        if is_single_machine(spark):
-            # Every partition is a state store of its own, and adaptive execution cannot merge those.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if self._totals.exists() and not files.Folder(self._totals.spark, self._folder).exists("checkpoint"):
+            raise FileNotFoundError(f"the table in {self._folder} has lost its checkpoint; start in a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.changes.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
-        with filled_in(spark, settings):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = self._rows.writeStream.foreachBatch(self._absorb).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
+
+    def read(self) -> DataFrame:
+        """The stored summary or, without one, the stored totals less their `hidden` columns."""
+        return self._result.read().drop(*self._hidden)
 
     def catch_up(self) -> DataFrame:
-        """Take in everything that has arrived since the last run, and return the table's rows."""
+        """Take in everything that has arrived since the last run, and `read` the table."""
         self.start().awaitTermination()
-        return self.table.read()
-
-
-def live_aggregate(changes: DataFrame, folder: str, *, keys: Sequence[str], time: str) -> LiveTable:
-    """Store a streaming aggregate as it is."""
-    table = KeyedTable.shaped_like(changes, f"{folder}/table", keys, time)
-    return LiveTable(folder, table, changes, lambda batch, number: _store(table, batch, number))
-
-
-def live_summary(
-    changes: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    folder: str,
-    *,
-    group: Sequence[str],
-    detail_keys: Sequence[str],
-    summary_keys: Sequence[str] = (),
-    time: str | None = None,
-) -> LiveTable:
-    """Store a summary of a streaming aggregate, which update mode could not compute as a second aggregate.
-
-    The aggregate's rows are stored as details. Each micro-batch summarises again only the groups whose details
-    changed, and summary rows that no longer come out are removed. Within a `group`, details are told apart by
-    `detail_keys` and summary rows by `summary_keys`. If the group has a `time`, only that span is read.
-    """
-    details = KeyedTable.shaped_like(changes, f"{folder}/details", [*group, *detail_keys], time)
-    shape = summarise(no_rows(details.spark, details.schema))
-    table = KeyedTable.shaped_like(shape, f"{folder}/table", [*group, *summary_keys], time)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        _store(details, batch, number)
-        if not table.exists():
-            table.merge(str(number), summarise(details.read()))
-            return
-        touched = details.keys_changed_by(str(number)).select(*group).distinct()
-        current = join_null_safe(details.read_near(touched), touched, group, "left_semi")
-        table.replace_groups(str(number), touched, summarise(current))
-
-    return LiveTable(folder, table, changes, apply)
+        return self.read()
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*self._aggregates)
 
-def _store(table: KeyedTable, batch: DataFrame, number: int) -> None:
-    if table.has(str(number)):
-        # The batch is being replayed after a crash. Its rows are stored, but the state still has to advance.
-        batch.write.format("noop").mode("overwrite").save()
-    else:
-        table.merge(str(number), batch)
+    def _absorb(self, rows: DataFrame, number: int) -> None:
+        batch = str(number)
+        self._totals.accumulate(batch, self._combine(rows), self._combine)
+        if self._summary is None:
+            return
+        if self._result.exists():
+            touched = self._totals.keys_changed_by(batch).select(*self._summary.group).distinct()
+            self._result.replace_groups(batch, touched, self._summary.make(self._totals.read_matching(touched)))
+        else:
+            self._result.merge(batch, self._summary.make(self._totals.read()))

@@ -12,18 +12,15 @@ from tarncast.functions.dates import day_of
 from tarncast.functions.values import binary_label, weighted_mean
 from tarncast.operators.episodes import transitions
 from tarncast.operators.keys import span_of
-from tarncast.operators.observations import READING_KEY, TARGET_KEY, series
+from tarncast.operators.observations import READING_KEY, series
 from tarncast.operators.weather import SITE_DAY
 from tarncast.sources.inputs import Inputs
-from tarncast.streaming.live_table import LiveTable, live_summary
+from tarncast.streaming.live_table import LiveTable, Summary
 from tarncast.verification.pairing import published_forecasts, scored_pairs
 
 
 def latest_readings(inputs: Inputs, folder: str) -> LiveTable:
     """The current version of every reading that is not withdrawn, with how many versions it has had."""
-    # An aggregate rather than dropDuplicates, so that copies of an update are merged before the shuffle.
-    fields = (F.min(name).alias(name) for name in ("observation", "received_at", "withdrawn"))
-    updates = inputs.stream("observation_updates").groupBy(*READING_KEY, "update_id").agg(*fields)
 
     def latest(versions: DataFrame) -> DataFrame:
         readings = versions.groupBy(*READING_KEY).agg(
@@ -35,7 +32,15 @@ def latest_readings(inputs: Inputs, folder: str) -> LiveTable:
         )
         return readings.where(~F.col("withdrawn")).drop("withdrawn")
 
-    return live_summary(updates, latest, folder, group=READING_KEY, detail_keys=["update_id"], time="datetime")
+    # Every distinct update is kept: only then can one that is delivered again be told from a new version.
+    return LiveTable(
+        inputs.stream("observation_updates"),
+        folder,
+        keys=[*READING_KEY, "update_id"],
+        time="datetime",
+        aggregates={name: F.min(name) for name in ("observation", "received_at", "withdrawn")},
+        summary=Summary(latest, READING_KEY),
+    )
 
 
 def forecast_scores(inputs: Inputs, folder: str) -> LiveTable:
@@ -43,42 +48,34 @@ def forecast_scores(inputs: Inputs, folder: str) -> LiveTable:
 
     A day is scored, with the forecasts stored by then, whenever one of its labels arrives or changes.
     """
-    labels = _labels(inputs).withColumns({"observed_at": F.col("datetime"), "datetime": day_of("datetime")})
 
-    def score(current: DataFrame) -> DataFrame:
-        targets = current.withColumn("datetime", F.col("observed_at"))
+    def score(labels: DataFrame) -> DataFrame:
+        targets = labels.withColumn("datetime", F.col("observed_at"))
         forecasts = published_forecasts(inputs.forecast_summaries).where(span_of(targets, "datetime"))
         days = scored_pairs(forecasts, targets).groupBy("model_id", "site_id", day_of("datetime").alias("datetime"))
         return days.agg(F.sum("weight").alias("n"), weighted_mean("crps").alias("mean_crps"))
 
-    return live_summary(
-        labels,
-        score,
-        folder,
-        group=SITE_DAY,
-        detail_keys=["observed_at", "depth_m"],
-        summary_keys=["model_id"],
-        time="datetime",
-    )
+    return _live_labels(inputs, folder, Summary(score, SITE_DAY, ["model_id"]))
 
 
 def bloom_transitions(inputs: Inputs, folder: str) -> LiveTable:
     """The onsets and clearings of blooms per site. A report that a later correction undoes is taken back."""
-    return live_summary(
-        _labels(inputs),
-        transitions,
-        folder,
-        group=["site_id"],
-        detail_keys=["datetime", "depth_m"],
-        summary_keys=["datetime"],
-    )
+    return _live_labels(inputs, folder, Summary(transitions, ["site_id"], ["datetime"]))
 
 
-def _deciding(value: Column | str) -> Column:
+def _deciding(value: str) -> Column:
     return F.max_by(value, "update_id")
 
 
-def _labels(inputs: Inputs) -> DataFrame:
+def _live_labels(inputs: Inputs, folder: str, summary: Summary) -> LiveTable:
     """The current label per target; null once it is withdrawn or corrected to something other than 0 or 1."""
     label = F.when(~F.col("withdrawn"), binary_label("observation"))
-    return series(inputs.stream("observation_updates")).groupBy(*TARGET_KEY).agg(_deciding(label).alias("y"))
+    columns = {"observed_at": F.col("datetime"), "datetime": day_of("datetime"), "y": label}
+    return LiveTable(
+        series(inputs.stream("observation_updates")).withColumns(columns),
+        folder,
+        keys=[*SITE_DAY, "observed_at", "depth_m"],
+        time="datetime",
+        aggregates={"update_id": F.max("update_id"), "y": _deciding("y")},
+        summary=summary,
+    )

@@ -8,30 +8,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting.ensemble import FORECAST_DAY
+from tarncast.functions.dates import day_of
 from tarncast.models.site_fits import fit_sites, load_models, predict
 from tarncast.operators import coverage, weather
 from tarncast.operators.training import training_days
-from tarncast.settings import BACKTEST_CUTOFF, PREDICTORS, STANDARD_DESIGN, EnsembleDesign
+from tarncast.settings import BACKTEST_CUTOFF, STANDARD_DESIGN, EnsembleDesign
 from tarncast.sources import files
 from tarncast.sources.inputs import Inputs
-from tarncast.streaming.live_table import LiveTable, live_aggregate, live_summary
+from tarncast.streaming.live_table import LiveTable, Summary
 
 
 def daily_means(inputs: Inputs, folder: str) -> LiveTable:
     """The daily mean of past weather per site and variable."""
-    means = weather.daily_means(inputs.stream("driver_history"))
-    return live_aggregate(means, folder, keys=[*weather.SITE_DAY, "variable"], time="datetime")
+    value = F.col("prediction")
+    columns = {"datetime": day_of("datetime"), "n_values": value.isNotNull().cast("int"), "total": value}
+    mean = weather.in_model_units(F.try_divide(F.sum("total"), F.sum("n_values")))
+    return LiveTable(
+        inputs.stream("driver_history").withColumns(columns),
+        folder,
+        keys=[*weather.SITE_DAY, "variable"],
+        time="datetime",
+        aggregates={"n_values": F.sum("n_values"), "total": F.sum("total"), "prediction": mean},
+        hidden=["total"],
+    )
 
 
 def run_readiness(inputs: Inputs, folder: str, design: EnsembleDesign = STANDARD_DESIGN) -> LiveTable:
     """Per site and run of forecast weather, its cell counts and whether the forecast can start."""
-    return live_summary(
-        coverage.cell_masks(inputs.stream("driver_forecast"), design),
-        lambda masks: coverage.run_readiness(masks, design),
+    return LiveTable(
+        coverage.cell_bits(inputs.stream("driver_forecast"), design),
         folder,
-        group=coverage.SITE_RUN,
-        detail_keys=coverage.MASK_PLACE,
+        keys=coverage.MASK_KEY,
         time="run_date",
+        aggregates=coverage.mask_aggregates(),
+        summary=Summary(lambda masks: coverage.run_readiness(masks, design), coverage.SITE_RUN),
     )
 
 
@@ -48,18 +58,16 @@ def bloom_outlook(
         files.write_table(fit_sites(days), f"{folder}/models")
     models = load_models(inputs.spark, f"{folder}/models")
 
-    ahead = inputs.stream("driver_forecast").where(coverage.issue_horizon(design).between(1, design.horizon))
-    members = weather.member_features(ahead).withColumn("reference_datetime", coverage.issue_date(design))
-
-    def outlook(features: DataFrame) -> DataFrame:
-        days = predict(features, models).groupBy(*FORECAST_DAY)
+    def outlook(totals: DataFrame) -> DataFrame:
+        days = predict(weather.features_of_totals(totals), models).groupBy(*FORECAST_DAY)
         return days.agg(F.count("probability").alias("n_driver_members"), F.avg("probability").alias("prediction"))
 
-    return live_summary(
-        members.select(*FORECAST_DAY, "driver_member", *PREDICTORS),
-        outlook,
+    ahead = inputs.stream("driver_forecast").where(coverage.issue_horizon(design).between(1, design.horizon))
+    return LiveTable(
+        weather.as_totals(ahead).withColumn("reference_datetime", coverage.issue_date(design)),
         folder,
-        group=FORECAST_DAY,
-        detail_keys=["driver_member"],
+        keys=[*FORECAST_DAY, "parameter"],
         time="reference_datetime",
+        aggregates={name: F.sum(name) for name in weather.TOTALS},
+        summary=Summary(outlook, FORECAST_DAY),
     )

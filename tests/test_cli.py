@@ -32,7 +32,7 @@ COMMANDS = {
     "extract-weather": "training_weather",
     "refresh-features --batch first": "daily_features/*-first",
     "archive member_forecasts": "member_forecasts.parquet/reference_datetime=2025-07-02",
-    "stream daily_weather": "daily_weather/table/*",
+    "stream daily_weather": "daily_weather/totals/*",
     "query bloom_episodes": "bloom_episodes",
 }
 

@@ -151,5 +151,5 @@ def test_a_batch_is_compared_with_its_own_span_of_a_stored_table(spark, tmp_path
     table = KeyedTable.shaped_like(days, str(tmp_path), ["day"], time="day")
     for batch in ("first", "second"):
         table.merge(batch, days)
-    scans = re.findall(r"PushedFilters: .*", plan_of(table.read_near(days.where("id >= 90")), capsys))
+    scans = re.findall(r"PushedFilters: .*", plan_of(table.read_matching(days.where("id >= 90").select("day")), capsys))
     assert sum("GreaterThanOrEqual(day,2025-04-01)" in scan for scan in scans) >= 2

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarncast.session import filled_in
+from tarncast.session import TUNING, tune
 from tarncast.sources import archives, files, schemas, workspace
 from tarncast.sources.csv_files import read_csv, write_csv
 from tarncast.sources.inputs import Inputs
@@ -103,8 +103,8 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_settings_never_override_the_session(spark):
-    with filled_in(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "5"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
-        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
-    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+def test_tuning_never_overrides_the_session(spark):
+    session, chosen = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(chosen, "1g")
+    tune(session)
+    assert {name: session.conf.get(name) for name in TUNING} == TUNING | {chosen: "1g"}
