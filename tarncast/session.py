@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 TUNING = {
-    # Split a skewed join partition from a few million rows on, even where the next step then needs a shuffle of its own.
+    # Split a skewed join partition from a few million rows on, even if the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",

@@ -57,7 +57,8 @@ def crps(observed: float, mean: float, sd: float) -> float:
     if sd == 0:
         return abs(observed - mean)
     z = (observed - mean) / sd
-    return sd * (z * math.erf(z / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.exp(-z * z / 2) - 1 / math.sqrt(math.pi))
+    density = math.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    return sd * (z * math.erf(z / math.sqrt(2)) + 2 * density - 1 / math.sqrt(math.pi))
 
 
 def normal_moments(function, mean: float, sd: float) -> tuple[float, float]:

@@ -24,6 +24,8 @@ TWO_LINES = "two\nlines"
 
 # These sites have a usable fit. The first four also have the whole weather run of the daily forecast.
 FITTED_SITES = ("alder", QUOTED, TWO_LINES, "NA", "", "short_run", "no_run")
+
+# These have none, except that the last has one once it has started, in 2025.
 DEGENERATE_SITES = ("few", "one_class", "never_bright", "separated", "quasi", "no_depth", "no_weather", "late")
 
 # In code point order the wave comes last; in UTF-16 it would come before the tilde.
@@ -120,7 +122,7 @@ def _readings_and_weather(chance: random.Random) -> tuple[Rows, Rows]:
         readings += [(day, "alder", chance.choice([0.0, 1.5, None]), *chance.choice(odd)) for _ in range(2)]
         readings.append((day + timedelta(microseconds=chance.choice([1, 43_200_000_000])), "alder", 1.5, BLOOM, 1.0))
         readings.append((day, "no_target", 1.5, "water_temp_c", 12.25))
-        history += [(day - timedelta(microseconds=1), site, "relative_humidity", 0.5) for site in ("alder", "no_target")]
+        history += [(day - timedelta.resolution, site, "relative_humidity", 0.5) for site in ("alder", "no_target")]
     return readings, history
 
 
@@ -128,7 +130,8 @@ def _weather_runs(chance: random.Random) -> Iterator[tuple]:
     whole = [(site, date(2026, 1, 31)) for site in (*FITTED_SITES[:4], "separated")]
     whole += [("alder", run) for run in (date(2024, 12, 31), date(2025, 7, 1), date(2026, 1, 29))]
     cells = [(site, run, lead, member) for site, run in whole for lead, member in product(range(33), range(31))]
-    cells += product(["short_run"], [date(2026, 1, 31), date(2025, 6, 24), date(2025, 3, 1)], range(-1, 9), range(-1, 33))
+    short_runs = [date(2026, 1, 31), date(2025, 6, 24), date(2025, 3, 1)]
+    cells += product(["short_run"], short_runs, range(-1, 9), range(-1, 33))
     cells += product([QUOTED], [date(2024, 12, 31)], [1, 2, 5], [30])
     for site, run, lead, member in cells:
         weather = _weather(chance) | ({"shortwave": None} if (site, lead) == (TWO_LINES, 4) else {})
@@ -174,7 +177,8 @@ def _updates(chance: random.Random, observations: Rows) -> Iterator[tuple]:
     keys += [(datetime(2025, 7, day), "new", 1.5, BLOOM) for day in range(1, 9)]
     values = [0.0, 1.0] * 6 + [0.5, *NOT_FINITE]
     changes = [(*chance.choice(keys), chance.choice(values), chance.random() < 0.2) for _ in range(400)]
-    changes += [(*row[:2], depth, BLOOM, None, True) for row in observations if row[1] == "few" for depth in (1.5, None)]
+    withdrawn = [row[:2] for row in observations if row[1] == "few"]
+    changes += [(*moment, depth, BLOOM, None, True) for moment in withdrawn for depth in (1.5, None)]
     for update_id, change in enumerate(changes):
         yield update_id, datetime(2025, 11, 1) + chance.randrange(80) * DAY, *change
 

@@ -62,7 +62,7 @@ def test_isotonic_map_equals_the_max_min_formula(pairs, single_pairs, task_rows)
     for _, own in found.groupby("model_id"):
         n, events = (np.concatenate([[0], own[name].cumsum()]) for name in ("n", "n_events"))
         expected = [
-            max(((events[place + 1 :] - events[first]) / (n[place + 1 :] - n[first])).min() for first in range(place + 1))
-            for place in range(len(own))
+            max(((events[end:] - events[start]) / (n[end:] - n[start])).min() for start in range(end))
+            for end in range(1, len(n))
         ]
         np.testing.assert_allclose(own.calibrated, expected)

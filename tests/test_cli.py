@@ -60,6 +60,7 @@ def test_daily_runs_from_csv_in_a_process_whose_workers_lack_the_package(spark,
     arguments = "--master local[2] daily --issue-date 2026-02-01 --first-sites 2 --horizon 3 --model-id trial".split()
     places = ["--inputs", awkward_dir, "--table", f"observations={tmp_path}/observations.csv.gz", "--output", "out"]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    subprocess.run([sys.executable, "-c", script, *arguments, *places], cwd=tmp_path, env=environment, check=True, timeout=600)
+    command = [sys.executable, "-c", script, *arguments, *places]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
     _, rows = csv_lines(tmp_path / "out/biological-2026-02-01-trial.csv")
     assert [row[3] for row in rows] == [QUOTED] * 3 + ["alder"] * 3

@@ -60,13 +60,14 @@ def test_draws_are_independent_normals_around_the_rounded_estimates(models):
 
 
 def test_each_member_is_its_own_draws_on_its_own_weather(awkward_dir, models, members):
-    draws = frame(ensemble.coefficient_draws(models)).pivot(index=["site_id", "parameter"], columns="term", values="draw")
+    draws = frame(ensemble.coefficient_draws(models)).set_index(["site_id", "parameter", "term"]).draw.unstack()
     dealt = defined(awkward_dir, "member_rotation").query("has_weather")
     dealt = dealt.join(draws.add_prefix("b_"), on=["site_id", "parameter"], how="inner")
     both = members.merge(dealt, on=["site_id", "datetime", "parameter", "driver_member"], validate="1:1")
     assert len(both) == len(members) == len(dealt)
     assert both.prediction.isna().any()
-    probability = brute_force.expit((brute_force.design(both) * both[[f"b_{term}" for term in TERMS]].values).sum(axis=1))
+    coefficients = both[[f"b_{term}" for term in TERMS]].to_numpy()
+    probability = brute_force.expit((brute_force.design(both) * coefficients).sum(axis=1))
     np.testing.assert_allclose(both.probability, probability, atol=1e-12)
     np.testing.assert_allclose(both.prediction, brute_force.clamp(probability + both.noise), atol=1e-12)
 
@@ -98,7 +99,8 @@ def test_moments_need_every_member(spark):
 
 def test_expectation_is_accurate_for_narrow_and_very_wide_logits(spark):
     cases = list(product((-40.0, -9.0, -2.0, 0.3, 4.0, 12.0), (0.01, 0.7, 2.0, 3.5, 8.0, 60.0), (0.0, 0.1, 0.5)))
-    logits = rows_of(spark, [(n, *case) for n, case in enumerate(cases)], "n int, logit_mean double, logit_sd double, sigma double")
+    schema = "n int, logit_mean double, logit_sd double, sigma double"
+    logits = rows_of(spark, [(n, *case) for n, case in enumerate(cases)], schema)
     found = frame(expectation.mean_prediction(logits, ["n"])).sort_values("n").prediction
     expected = [brute_force.expected_predictions([mean], [sd], sigma)[0] for mean, sd, sigma in cases]
     np.testing.assert_allclose(found, expected, atol=5e-4)
@@ -107,8 +109,12 @@ def test_expectation_is_accurate_for_narrow_and_very_wide_logits(spark):
 def test_a_large_ensemble_tends_to_the_expected_forecast(weather, models):
     early = weather.where(F.col("horizon") < 5)
     large = ensemble.simulate(early, models, design=EnsembleDesign(members=62_000))
-    means = large.where(F.col("prediction").isNotNull()).groupBy(*ensemble.FORECAST_DAY)
-    simulated = means.agg(F.count_distinct("driver_member").alias("n_driver_members"), F.avg("prediction").alias("prediction"))
+    simulated = (
+        large.groupBy(*ensemble.FORECAST_DAY, "driver_member")
+        .agg(F.avg("prediction").alias("mean"))
+        .groupBy(*ensemble.FORECAST_DAY)
+        .agg(F.count("mean").alias("n_driver_members"), F.avg("mean").alias("prediction"))
+    )
     assert_same_rows(expectation.expected_probability(early, models), simulated, tolerance=0.005)
 
 

@@ -18,7 +18,8 @@ from tests.tables import rows_of
 
 def test_weather_quantiles_keep_their_rank_error(spark, sample_dir):
     statement = """
-        SELECT variable, datetime::DATE - run_date AS lead_days, prediction FROM driver_forecast WHERE isfinite(prediction)
+        SELECT variable, datetime::DATE - run_date AS lead_days, prediction
+        FROM driver_forecast WHERE isfinite(prediction)
     """
     groups = run_sql(sample_dir, statement).to_pandas().groupby(["variable", "lead_days"]).prediction
     found = weather.approx_weather_quantiles(spark, sample_dir).collect()

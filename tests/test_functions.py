@@ -87,7 +87,8 @@ def test_keyed_draws_are_standard_normal_and_unrelated(spark):
 
 
 def test_horizon_counts_calendar_days(spark):
-    times = [(datetime(2025, 9, 6, 23), datetime(2025, 9, day, hour)) for day, hour in ((6, 0), (7, 0), (8, 23), (5, 0))]
+    issued = datetime(2025, 9, 6, 23)
+    times = [(issued, datetime(2025, 9, day, hour)) for day, hour in ((6, 0), (7, 0), (8, 23), (5, 0))]
     schema = "reference_datetime timestamp_ntz, datetime timestamp_ntz"
     assert evaluate(spark, times, schema, dates.horizon_days()) == [0, 1, 2, -1]
     assert evaluate(spark, times, schema, dates.is_midnight("datetime")) == [True, True, False, True]

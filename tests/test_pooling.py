@@ -67,7 +67,8 @@ def test_hierarchical_model_recovers_the_population_and_covers_the_sites(spark):
     mean, sd = np.array([-0.5, -0.3, 2.0, 1.0]), np.array([0.8, 0.15, 0.6, 0.4])
     truth = {f"site{number}": generator.normal(mean, sd) for number in range(300)}
     unscaled = {site: (b[0] - 3 * b[2], b[1], b[2] / 100, b[3]) for site, b in truth.items()}
-    days = days_of(spark, {site: simulated_site(generator, generator.choice([8, 300]), b) for site, b in unscaled.items()})
+    drawn = {site: simulated_site(generator, generator.choice([8, 300]), coef) for site, coef in unscaled.items()}
+    days = days_of(spark, drawn)
     sites = spark.createDataFrame([(site,) for site in (*truth, "new")], "site_id string")
     fits = frame(pooling.hierarchical(days, sites)).set_index(["site_id", "term"]).sort_index()
 

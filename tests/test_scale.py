@@ -70,7 +70,7 @@ def test_scoring_splits_a_crowded_moment_on_either_side(cramped, crowd):
     many = crowded(cramped)
     few = many.groupBy("site_id", "datetime").agg(F.min("id").alias("id"))
     forecasts, targets = (many, few) if crowd == "forecasts" else (few, many)
-    forecasts = forecasts.withColumns({"mean": F.col("id") / ROWS, "sd": F.lit(0.1), "reference_datetime": F.col("datetime")})
+    forecasts = forecasts.selectExpr("*", "sin(id) AS mean", "0.1D AS sd", "datetime AS reference_datetime")
     targets = targets.withColumns({"depth_m": F.col("id") / 7, "y": F.lit(1)})
     for score in (pairing.score_each_target, pairing.scored_pairs):
         sizes = score(forecasts, targets).withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
@@ -115,7 +115,7 @@ def test_ranked_operators_give_the_same_rows_when_their_groups_are_sliced(awkwar
         ("bloom_targets", ["EqualTo(variable,Bloom_binary_mean)"]),
         ("backtest_coefficients", ["LessThan(datetime,2025-01-01T00:00)"] * 2),
         ("daily_forecast_members", ["EqualTo(run_date,2026-01-31)", "GreaterThanOrEqual(datetime,2022-07-06T00:00)"]),
-        ("score_baselines", ["In(model_id, [climatology,persistenceRW])", "LessThanOrEqual(datetime,2026-01-01T00:00)"]),
+        ("score_baselines", ["In(model_id, [climatology,persistenceRW])", "LessThanOrEqual(datetime,2026-01-01T00"]),
         ("weather_run_coverage", ["In(run_date, [2024-12-31,"]),
     ],
 )

@@ -23,8 +23,8 @@ from tests.tables import FITTED_SITES, rows_of
 
 
 def test_two_by_two_table_has_its_closed_form(spark):
-    days = rows_of(spark, [("a", date(2025, 1, 1), 0.0, 0.0, 0.0, 4, 1), ("a", date(2025, 1, 2), 0.0, 0.0, 1.0, 4, 3)], DAYS)
-    fit = fit_sites(days, predictors=["high_rad"]).first()
+    days = [("a", date(2025, 1, 1), 0.0, 0.0, 0.0, 4, 1), ("a", date(2025, 1, 2), 0.0, 0.0, 1.0, 4, 3)]
+    fit = fit_sites(rows_of(spark, days, DAYS), predictors=["high_rad"]).first()
     assert fit.coef == pytest.approx([-math.log(3), 2 * math.log(3)], abs=1e-10)
     assert fit.se == pytest.approx([math.sqrt(4 / 3), math.sqrt(8 / 3)], abs=1e-8)
     assert fit.sigma == pytest.approx(math.sqrt(1.5 / 7), abs=1e-10)

@@ -33,7 +33,8 @@ def test_csv_round_trip_is_exact(spark, rows):
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    text = 'variable,extra,observation,site_id,depth_m,datetime\r\nv,x,NA,"a, b",,2025-09-07T00:30:00Z\r\nv,,1,c,2,2025-03-04\r\n'
+    header = "variable,extra,observation,site_id,depth_m,datetime"
+    text = f'{header}\r\nv,x,NA,"a, b",,2025-09-07T00:30:00Z\r\nv,,1,c,2,2025-03-04\r\n'
     (tmp_path / "readings.csv.gz").write_bytes(gzip.compress(text.encode()))
     expected = [(datetime(2025, 9, 7, 0, 30), "a, b", None, "v", None), (datetime(2025, 3, 4), "c", 2.0, "v", 1.0)]
     found = Inputs(spark, observations=f"{tmp_path}/readings.csv.gz").observations
@@ -44,7 +45,8 @@ def test_times_with_a_zone_are_read_as_utc(spark, tmp_path):
     row = {"datetime": datetime(2025, 3, 4, tzinfo=UTC), "site_id": "a", "variable": "v", "prediction": 1.0}
     pq.write_table(pa.Table.from_pylist([row]), tmp_path / "zoned.parquet")
     (tmp_path / "zoned.csv").write_text("datetime,site_id,variable,prediction\n2025-03-04T02:00:00+02:00,a,v,1\n")
-    for source in (f"{tmp_path}/zoned.parquet", spark.read.parquet(f"{tmp_path}/zoned.parquet"), f"{tmp_path}/zoned.csv"):
+    parquet = f"{tmp_path}/zoned.parquet"
+    for source in (parquet, spark.read.parquet(parquet), f"{tmp_path}/zoned.csv"):
         assert Inputs(spark, driver_history=source).weather_history.first().datetime == datetime(2025, 3, 4)
 
 
@@ -74,7 +76,8 @@ def test_weather_archive_opens_only_the_runs_asked_for(awkward, tmp_path):
 def test_summary_archive_has_four_levels_and_exact_names(awkward, tmp_path):
     archives.write_summaries(awkward.forecast_summaries, str(tmp_path))
     folder = "project_id=reservoir_challenge/duration=P1D/variable=Bloom_binary_mean/model_id=climatology/"
-    assert all(folder in path for path in archives.read_summaries(awkward.spark, str(tmp_path), ["climatology"]).inputFiles())
+    opened = archives.read_summaries(awkward.spark, str(tmp_path), ["climatology"]).inputFiles()
+    assert opened and all(folder in path for path in opened)
     assert archives.read_summaries(awkward.spark, str(tmp_path), ["a/b=c d"]).first().model_id == "a/b=c d"
 
 

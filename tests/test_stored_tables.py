@@ -23,7 +23,8 @@ ROWS = "day date, depth double, value int, gone boolean"
 
 
 def small_table(spark, path, **options) -> KeyedTable:
-    return KeyedTable(spark, str(path), rows_of(spark, [], ROWS).drop("gone").schema, ["day", "depth"], "day", **options)
+    shape = rows_of(spark, [], ROWS).drop("gone")
+    return KeyedTable.shaped_like(shape, str(path), ["day", "depth"], time="day", **options)
 
 
 def test_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
@@ -76,7 +77,8 @@ def test_updates_merge_alike_in_any_order_and_after_a_crash(awkward, awkward_dir
 def test_refit_touches_only_changed_sites_and_only_once(awkward, tmp_path):
     models = site_models.refit_changed_sites(awkward, str(tmp_path), "december")
     changes = awkward.spark.read.parquet(f"{tmp_path}/current_models/*-december")
-    assert dict(changes.select("site_id", "is_deleted").collect()) == {"alder": False, QUOTED: False, "new": False, "few": True}
+    deleted = dict(changes.select("site_id", "is_deleted").collect())
+    assert deleted == {"alder": False, QUOTED: False, "new": False, "few": True}
     assert {row.site_id for row in models.where("refitted").collect()} == {"alder", QUOTED, "new"}
     written = fingerprint(tmp_path)
     site_models.refit_changed_sites(awkward, str(tmp_path), "december")
