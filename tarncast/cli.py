@@ -23,7 +23,8 @@ from tarncast.session import build_session
 from tarncast.settings import EnsembleDesign, Product
 from tarncast.sources import archives, files
 from tarncast.sources.csv_files import write_csv
-from tarncast.sources.inputs import TABLES, Inputs
+from tarncast.sources.inputs import SCHEMAS, Inputs
+from tarncast.sources.keyed_table import KeyedTable
 
 logger = logging.getLogger("tarncast")
 
@@ -37,8 +38,8 @@ def _day(default: date | None, meaning: str) -> dict:
 
 def _table_path(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
-    if table not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(TABLES)}")
+    if table not in SCHEMAS or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(SCHEMAS)}")
     return table, path
 
 
@@ -46,9 +47,11 @@ def _digits(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+_TABLE_PATHS = {"type": _table_path, "action": "append", "default": [], "metavar": "TABLE=PATH"}
 _PLACES = {
     "--inputs": {"metavar": "FOLDER", "help": "holds <table>.parquet for each input table"},
-    "--table": {"type": _table_path, "action": "append", "default": [], "metavar": "TABLE=PATH"},
+    "--table": _TABLE_PATHS | {"help": "take a table from other Parquet or CSV files"},
+    "--stored": _TABLE_PATHS | {"help": "take a table from one that a job keeps current"},
     "--output": {"required": True, "metavar": "FOLDER", "help": "results go into named folders below it"},
     "--first-sites": {"type": int, "metavar": "N", "help": "a trial on the N sites whose ids come first"},
 }
@@ -249,6 +252,12 @@ def _stream(inputs: Inputs, options: Options) -> None:
     live.start(options.interval).awaitTermination()
 
 
+@_command("dump", {"path": {"help": "a table that a job or stream keeps current"}, "--output": _PLACES["--output"]})
+def _dump(inputs: Inputs, options: Options) -> None:
+    """Write the current rows of a stored table as plain Parquet."""
+    files.write_table(KeyedTable.open(inputs.spark, options.path).read(), f"{options.output}/rows")
+
+
 _QUERY = {
     "name": {"choices": list(plans.catalogue()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--inputs": _PLACES["--inputs"] | {"required": True},
@@ -266,11 +275,20 @@ def _query(inputs: Inputs, options: Options) -> None:
         result.show(truncate=False)
 
 
+def _open_inputs(options: Options) -> Inputs:
+    spark = build_session(options.master)
+    stored = {table: KeyedTable.open(spark, path).read() for table, path in options.stored}
+    inputs = Inputs(spark, options.inputs, **(dict(options.table) | stored))
+    if options.first_sites is None:
+        return inputs
+    return inputs.replace(observations=first_sites(series(inputs.observations, options.variable), options.first_sites))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of the command line."""
     parser = argparse.ArgumentParser(prog="tarncast", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
-    parser.set_defaults(table=[], first_sites=None, variable=Product.variable)
+    parser.set_defaults(inputs=None, table=[], stored=[], first_sites=None, variable=Product.variable)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -285,13 +303,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-
-    inputs = Inputs(build_session(options.master), options.inputs, **dict(options.table))
-    if options.first_sites is not None:
-        targets = series(inputs.observations, options.variable)
-        inputs = inputs.replace(observations=first_sites(targets, options.first_sites))
     try:
-        options.handler(inputs, options)
+        options.handler(_open_inputs(options), options)
     except InvalidForecast as error:
         logger.error("%s", error)
         return 1

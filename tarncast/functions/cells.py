@@ -13,7 +13,7 @@ from tarncast.functions.values import as_column
 MISSING = "NA"
 
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)?"
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 

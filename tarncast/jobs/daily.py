@@ -81,8 +81,8 @@ class DailyForecast:
         return standard.file_name(issue_date, self.product)
 
     def _training_days(self, before: date | None = None) -> DataFrame:
-        observations, history = self.inputs.observations, self.inputs.weather_history
-        return training_days(observations, history, self.training_start, before, self.product.variable)
+        observations, features = self.inputs.observations, self.inputs.daily_features
+        return training_days(observations, features, self.training_start, before, self.product.variable)
 
     def _forecast(self, models: DataFrame, issue_dates: Sequence[date]) -> DataFrame:
         """The `site_outcomes` of every site with a target series, with its forecast depth."""

@@ -55,24 +55,24 @@ def export_observations(inputs: Inputs, output: str) -> str:
 
 
 def reading_table(inputs: Inputs, output: str) -> KeyedTable:
-    """The stored table `readings`; if there is none yet, it starts with one row per key of the observations."""
-    never_updated = {"update_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
-    readings = settled_readings(inputs.observations).select(*OBSERVATIONS.names).withColumns(never_updated)
+    """The stored table `readings`, each with the `update_id` that decided it, or null if it was never updated.
+
+    If there is none yet, it starts with one row per key of the observations.
+    """
+    never_updated = F.lit(None).cast("bigint").alias("update_id")
+    readings = settled_readings(inputs.observations).select(*OBSERVATIONS.names, never_updated)
     table = KeyedTable.shaped_like(readings, f"{output}/readings", READING_KEY, time="datetime", version=["update_id"])
     table.start_with(readings)
     return table
 
 
 def apply_updates(table: KeyedTable, batch: str, updates: DataFrame) -> None:
-    """Merge new, corrected and withdrawn readings. Per key the greatest `update_id` decides, whenever it came.
-
-    A withdrawn key keeps a marked row, which is what stops an older update from reviving it.
-    """
-    table.merge(batch, updates.select(*table.schema.names))
+    """Merge new, corrected and withdrawn readings. Per key the greatest `update_id` decides, whenever it came."""
+    table.merge(batch, updates, deleted="withdrawn")
 
 
 def merge_updates(inputs: Inputs, output: str) -> DataFrame:
-    """Merge the feed into `reading_table`, one batch per calendar month of arrival, and return `current_readings`.
+    """Merge the feed into `reading_table`, one batch per calendar month of arrival, and return its rows.
 
     Finished batches are skipped. A batch is named by its month and size, so a month that has grown since the last
     run is merged again.
@@ -81,9 +81,4 @@ def merge_updates(inputs: Inputs, output: str) -> DataFrame:
     for month, size in sorted(updates.groupBy(F.trunc(day_of("received_at"), "month")).count().collect()):
         next_month = (month + timedelta(days=31)).replace(day=1)
         apply_updates(table, f"{month:%Y-%m}-{size}", during(updates, month, before=next_month, column="received_at"))
-    return current_readings(table)
-
-
-def current_readings(table: KeyedTable) -> DataFrame:
-    """The readings that stand, each with the `update_id` that decided it, or null if it was never updated."""
-    return table.read().where(~F.col("withdrawn")).drop("withdrawn")
+    return table.read()

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarncast.jobs.readings import apply_updates, current_readings, reading_table
+from tarncast.jobs.readings import apply_updates, reading_table
 from tarncast.models.site_fits import fit_sites, for_every
 from tarncast.operators.observations import series
 from tarncast.operators.sites import target_sites
@@ -24,7 +24,7 @@ def fit_every_site(
 ) -> DataFrame:
     """A model table with a row for every site that has readings of the variable, fitted on the given period."""
     observations = inputs.observations
-    days = training_days(observations, inputs.weather_history, start, before, variable)
+    days = training_days(observations, inputs.daily_features, start, before, variable)
     return for_every(target_sites(observations, variable), fit_sites(days))
 
 
@@ -49,8 +49,8 @@ def refit_changed_sites(inputs: Inputs, output: str, batch: str) -> DataFrame:
     apply_updates(readings, batch, updates)
     touched = Lookup(target_sites(updates), "site_id")
     their_inputs = inputs.replace(
-        observations=touched.select(series(current_readings(readings))),
-        driver_history=touched.select(inputs.weather_history),
+        observations=touched.select(series(readings.read())),
+        daily_features=touched.select(inputs.daily_features),
     )
     models.replace_groups(batch, touched.table, fit_every_site(their_inputs))
 

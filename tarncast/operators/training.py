@@ -16,7 +16,7 @@ from tarncast.functions.dates import as_time, day_of, is_midnight
 from tarncast.functions.values import any_of, binary_label, sum_where
 from tarncast.operators.keys import during
 from tarncast.operators.observations import binary_targets, settled_readings
-from tarncast.operators.weather import SITE_DAY, history_features
+from tarncast.operators.weather import SITE_DAY
 from tarncast.settings import BLOOM, PREDICTORS
 
 FEATURES = ("air_temperature", "shortwave", "longwave", "cumul_wind", "high_rad")
@@ -29,9 +29,9 @@ def complete_targets(targets: DataFrame) -> DataFrame:
     return complete.withColumn("datetime", day_of("datetime"))
 
 
-def complete_weather(history: DataFrame) -> DataFrame:
-    """The sites and days of past weather that have all `FEATURES`."""
-    return history_features(history).select(*SITE_DAY, *FEATURES).dropna()
+def complete_weather(features: DataFrame) -> DataFrame:
+    """The rows of daily features that have all `FEATURES`."""
+    return features.select(*SITE_DAY, *FEATURES).dropna()
 
 
 def count_labels(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -41,14 +41,14 @@ def count_labels(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
 def training_rows(
     observations: DataFrame,
-    history: DataFrame,
+    features: DataFrame,
     start: date | None = None,
     before: date | None = None,
     variable: str = BLOOM,
 ) -> DataFrame:
     """One row per complete case in the period: site, day, depth, `y` and the day's features."""
     targets = complete_targets(binary_targets(during(observations, start, before=before), variable))
-    weather = complete_weather(during(history, start, before=before))
+    weather = complete_weather(during(features, start, before=before))
     # Joined on the time, the daily weather gets a shuffle of its own, which lets Spark split a crowded day.
     targets, weather = (side.withColumn("datetime", as_time("datetime")) for side in (targets, weather))
     rows = targets.join(weather, list(SITE_DAY))
@@ -57,7 +57,7 @@ def training_rows(
 
 def training_days(
     observations: DataFrame,
-    history: DataFrame,
+    features: DataFrame,
     start: date | None = None,
     before: date | None = None,
     variable: str = BLOOM,
@@ -68,19 +68,21 @@ def training_days(
     This is what bounds a site's fit: at most 366 rows a year, however densely the site is sampled.
     """
     targets = complete_targets(binary_targets(during(observations, start, before=before), variable))
-    return count_labels(targets, SITE_DAY).join(complete_weather(during(history, start, before=before)), list(SITE_DAY))
+    weather = complete_weather(during(features, start, before=before))
+    return count_labels(targets, SITE_DAY).join(weather, list(SITE_DAY))
 
 
 def training_days_by_variable(
-    observations: DataFrame, history: DataFrame, variables: Sequence[str], start: date | None = None
+    observations: DataFrame, features: DataFrame, variables: Sequence[str], start: date | None = None
 ) -> DataFrame:
     """`training_days` of several binary variables, from one pass over the weather."""
     readings = settled_readings(during(observations, start).where(F.col("variable").isin(*variables)))
     targets = complete_targets(readings.withColumn("y", binary_label("observation")))
-    return count_labels(targets, ["variable", *SITE_DAY]).join(complete_weather(during(history, start)), list(SITE_DAY))
+    weather = complete_weather(during(features, start))
+    return count_labels(targets, ["variable", *SITE_DAY]).join(weather, list(SITE_DAY))
 
 
-def row_losses(targets: DataFrame, history: DataFrame) -> DataFrame:
+def row_losses(targets: DataFrame, features: DataFrame) -> DataFrame:
     """Per site, how many targets training keeps and how many it drops, under the first reason that applies."""
     own_fault = (
         F.when(F.col("y").isNull(), "no_label")
@@ -93,7 +95,7 @@ def row_losses(targets: DataFrame, history: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     days = targets.groupBy("site_id", day_of("datetime").alias("datetime"), own_fault.alias("own_fault")).count()
-    weather = history_features(history).select(*SITE_DAY, weather_fate.alias("weather_fate"))
+    weather = features.select(*SITE_DAY, weather_fate.alias("weather_fate"))
     fate = F.coalesce("own_fault", "weather_fate", F.lit("no_weather"))
     return (
         days.join(weather, list(SITE_DAY), "left")

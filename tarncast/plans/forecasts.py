@@ -32,7 +32,7 @@ from tarncast.sources.workspace import fresh_folder
 
 
 def _daily_training(inputs: Inputs) -> DataFrame:
-    return training_days(inputs.observations, inputs.weather_history, TRAINING_START)
+    return training_days(inputs.observations, inputs.daily_features, TRAINING_START)
 
 
 def _daily_models(inputs: Inputs) -> DataFrame:
@@ -103,7 +103,7 @@ def uncertainty_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_member_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every weather run scored by the backtest's fits, without random terms."""
     inputs = open_inputs(spark, data_dir)
-    models = fit_sites(training_days(inputs.observations, inputs.weather_history, before=BACKTEST_CUTOFF))
+    models = fit_sites(training_days(inputs.observations, inputs.daily_features, before=BACKTEST_CUTOFF))
     return predict(member_features(inputs.weather_runs), models).select(*MEMBER_DAY, "probability")
 
 

@@ -24,7 +24,7 @@ from tarncast.sources.workspace import fresh_folder, materialise
 
 def _days(spark: SparkSession, data_dir: str, start: date | None = None, before: date | None = None) -> DataFrame:
     inputs = open_inputs(spark, data_dir)
-    return training.training_days(inputs.observations, inputs.weather_history, start, before)
+    return training.training_days(inputs.observations, inputs.daily_features, start, before)
 
 
 def _model_report(models: DataFrame, *more: str) -> DataFrame:
@@ -59,7 +59,7 @@ def fitted_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_binary_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather model of blooms and of low oxygen at every site, from one job."""
     inputs, variables, keys = open_inputs(spark, data_dir), (BLOOM, LOW_OXYGEN), ["variable", "site_id"]
-    days = training.training_days_by_variable(inputs.observations, inputs.weather_history, variables, TRAINING_START)
+    days = training.training_days_by_variable(inputs.observations, inputs.daily_features, variables, TRAINING_START)
     recorded = inputs.observations.where(F.col("variable").isin(*variables)).select(*keys).distinct()
     models = site_fits.for_every(recorded, fit_sites(days, keys))
     return models.select(*keys, "n", (F.col("status") == OK).alias("ok"), *per_term("coef", "b"), "sigma")
@@ -125,7 +125,7 @@ def nonlinear_bloom_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out cases with their probability from a saved random forest that learnt from the earlier ones."""
     inputs, path = open_inputs(spark, data_dir), fresh_folder(spark, "challenger")
     Challenger.train(_days(spark, data_dir, before=BACKTEST_CUTOFF)).save(path)
-    held_out = training.training_rows(inputs.observations, inputs.weather_history, BACKTEST_CUTOFF)
+    held_out = training.training_rows(inputs.observations, inputs.daily_features, BACKTEST_CUTOFF)
     return Challenger.load(spark, path).predict(held_out).select(*SITE_DAY, "depth_m", "y", "probability")
 
 

@@ -82,10 +82,10 @@ def limit_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete cases of bloom label and weather; `held_out` marks those that the backtest does not fit on."""
     inputs = open_inputs(spark, data_dir)
-    rows = training.training_rows(inputs.observations, inputs.weather_history)
+    rows = training.training_rows(inputs.observations, inputs.daily_features)
     return rows.withColumn("held_out", F.col("datetime") >= BACKTEST_CUTOFF)
 
 
 def training_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, how many bloom labels training loses, by reason."""
-    return training.row_losses(bloom_targets(spark, data_dir), open_inputs(spark, data_dir).weather_history)
+    return training.row_losses(bloom_targets(spark, data_dir), open_inputs(spark, data_dir).daily_features)

@@ -192,6 +192,6 @@ def blend_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_design_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's Brier score per horizon as the ensemble's shortcuts are taken away, one after another."""
     inputs = open_inputs(spark, data_dir)
-    models = fit_sites(training_days(inputs.observations, inputs.weather_history, before=BACKTEST_CUTOFF))
+    models = fit_sites(training_days(inputs.observations, inputs.daily_features, before=BACKTEST_CUTOFF))
     weather = issue_weather(inputs.weather_runs, BACKTEST_ISSUE_DATES)
     return designs.skill_by_design(weather, models, _heldout_targets(spark, data_dir))

@@ -12,7 +12,7 @@ unquoted AS (
 ),
 typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(cells[1], '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ)?')
+           CASE WHEN regexp_full_match(cells[1], '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ)?') AND cells[1] > '0001'
                 THEN try_cast(cells[1] AS TIMESTAMP)
            END AS moment,
            [CASE WHEN regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(cell AS DOUBLE))

@@ -1,7 +1,10 @@
 -- The handed-in cells, with what the two dates and the two numbers mean; null where they mean nothing.
-SELECT *,
-       CASE WHEN regexp_full_match(datetime, '\d{4}-\d\d-\d\d') THEN try_cast(datetime AS DATE) END AS valid_day,
-       CASE WHEN regexp_full_match(reference_datetime, '\d{4}-\d\d-\d\d') THEN try_cast(reference_datetime AS DATE) END AS issue_day,
-       CASE WHEN regexp_full_match(depth_m, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast(depth_m AS DOUBLE) END AS depth,
-       CASE WHEN regexp_full_match(prediction, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast(prediction AS DOUBLE) END AS p
-FROM submission_rows
+SELECT * EXCLUDE (days, numbers), days[1] AS valid_day, days[2] AS issue_day, numbers[1] AS depth, numbers[2] AS p
+FROM (
+    SELECT *,
+           [if(regexp_full_match(cell, '\d{4}-\d\d-\d\d') AND cell > '0001', try_cast(cell AS DATE), NULL)
+            FOR cell IN [datetime, reference_datetime]] AS days,
+           [if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(cell AS DOUBLE), NULL)
+            FOR cell IN [depth_m, prediction]] AS numbers
+    FROM submission_rows
+)

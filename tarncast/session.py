@@ -12,8 +12,6 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    # Join by hashing rather than sorting where every partition is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A shuffled row may stand for a model fit or fan out into ten members, so few bytes are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Long tables compress to about two bytes a row. Without these, Spark would broadcast millions of rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarncast.functions.dates import utc_time
+from tarncast.operators.weather import history_features
 from tarncast.sources import files, schemas
 from tarncast.sources.csv_files import read_csv
 
@@ -21,6 +22,9 @@ TABLES = {
     "submission_rows": schemas.SUBMISSION_ROWS,
 }
 
+# With the tables that are computed from the others unless they are given.
+SCHEMAS = TABLES | {"daily_features": schemas.DAILY_FEATURES}
+
 
 class Inputs:
     """The input tables: `<folder>/<table>.parquet`, unless a table is given its own path or a DataFrame.
@@ -32,8 +36,8 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: str | DataFrame) -> None:
-        if unknown := sorted(tables.keys() - TABLES.keys()):
-            raise ValueError(f"unknown input tables {unknown}; expected some of {list(TABLES)}")
+        if unknown := sorted(tables.keys() - SCHEMAS.keys()):
+            raise ValueError(f"unknown input tables {unknown}; expected some of {list(SCHEMAS)}")
         self.spark = spark
         self._sources = {table: f"{folder}/{table}.parquet" for table in TABLES if folder} | tables
 
@@ -43,7 +47,7 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema, with non-finite numbers as null."""
-        source, schema = self._source(table), TABLES[table]
+        source, schema = self._source(table), SCHEMAS[table]
         if isinstance(source, DataFrame):
             zoned = {name: utc_time(name) for name, data_type in source.dtypes if data_type == "timestamp"}
             return schemas.conform(source.withColumns(zoned).to(schema), schema)
@@ -53,7 +57,7 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream, cleaned as by `read`: the Parquet files that arrive in it, or the stream given."""
-        source, schema = self._source(table), TABLES[table]
+        source, schema = self._source(table), SCHEMAS[table]
         if isinstance(source, DataFrame):
             return self.read(table)
         if files.Folder(self.spark, source).is_file():
@@ -79,6 +83,13 @@ class Inputs:
         """Past weather in long form."""
         return self.read("driver_history")
 
+    @property
+    def daily_features(self) -> DataFrame:
+        """The model's features per site and day. Giving them as a table spares every fit the raw past weather."""
+        if "daily_features" in self._sources:
+            return self.read("daily_features")
+        return history_features(self.weather_history)
+
     @property
     def weather_runs(self) -> DataFrame:
         """Ensemble weather forecasts in long form."""

@@ -7,6 +7,7 @@ that comes again is recognised by its name. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -52,6 +53,15 @@ class KeyedTable:
         """The table at `path`, which holds or will hold rows with these columns."""
         return cls(rows.sparkSession, path, rows.schema, keys, **options)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """An existing table. Its files tell its columns, keys, time and version."""
+        folders = files.Folder(spark, path).finished()
+        if not folders:
+            raise FileNotFoundError(f"there is no stored table in {path}")
+        *columns, _, number = spark.read.parquet(files.escape_glob(f"{path}/{folders[-1]}")).schema
+        return cls(spark, path, T.StructType(columns), **json.loads(number.metadata["layout"]))
+
     def exists(self) -> bool:
         """Whether any batch has been applied."""
         return bool(self._folders())
@@ -61,14 +71,10 @@ class KeyedTable:
         return self._folder_of(batch) is not None
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changed keys are aggregated; the rest of the snapshot passes through."""
-        folders = _since_snapshot(self._folders())
-        if not folders:
+        """The current rows."""
+        if not self.exists():
             return no_rows(self.spark, self.schema)
-        rows = self._scan(folders[0])
-        if folders[1:]:
-            rows = self._apply(rows, self._scan(*folders[1:]))
-        return rows.where(~F.col(_DELETED)).select(*self.schema.names)
+        return self._latest().where(~F.col(_DELETED)).select(*self.schema.names)
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
         """The current rows of some groups, which are given by all or some of the key columns."""
@@ -90,7 +96,9 @@ class KeyedTable:
             return
         self._append(newest_per_key(rows, self.keys, self.version) if self.version else rows, _label(batch), deleted)
         if self._is_due_for_snapshot():
-            self._append(self.read().hint("rebalance"), _SNAPSHOT)
+            # A versioned table keeps its deletions, so that no older row can revive their keys.
+            kept = self._latest() if self.version else self._latest().where(~F.col(_DELETED))
+            self._append(kept.hint("rebalance"), _SNAPSHOT, _DELETED)
 
     def start_with(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its first rows, one per key."""
@@ -123,7 +131,12 @@ class KeyedTable:
             folders = folders[: -len(_since_snapshot(folders))]
         return [f"{self.path}/{folder}" for folder in folders]
 
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    def _latest(self) -> DataFrame:
+        """The row or deletion that counts per key. Only changed keys are aggregated; the others pass through."""
+        first, *later = _since_snapshot(self._folders())
+        if not later:
+            return self._scan(first)
+        snapshot, changes = self._scan(first), self._scan(*later)
         changed_keys = changes.select(*self.keys)
         if self.version:
             contenders = snapshot.where(F.col(self.version[0]).isNotNull())
@@ -151,8 +164,9 @@ class KeyedTable:
 
     def _append(self, rows: DataFrame, label: str, deleted: str | None = None) -> None:
         number = max((int(folder.partition("-")[0]) for folder in self._folders()), default=0) + 1
-        is_deleted = F.col(deleted) if deleted else F.lit(False)
-        rows = rows.select(*self.schema.names, is_deleted.alias(_DELETED), F.lit(number).alias(_NUMBER))
+        is_deleted = (F.col(deleted) if deleted else F.lit(False)).alias(_DELETED)
+        layout = json.dumps({"keys": self.keys, "time": self.time, "version": self.version})
+        rows = rows.select(*self.schema.names, is_deleted, F.lit(number).alias(_NUMBER, metadata={"layout": layout}))
         if self.time:
             rows = rows.sortWithinPartitions(self.time)
         files.write_table(rows, f"{self.path}/{number:010d}-{label}")

@@ -33,6 +33,15 @@ WEATHER_HISTORY = _schema(datetime=_TIME, site_id=_TEXT, variable=_TEXT, predict
 WEATHER_RUNS = _schema(
     datetime=_TIME, site_id=_TEXT, variable=_TEXT, prediction=_NUMBER, parameter=_INT, run_date=_DATE
 )
+DAILY_FEATURES = _schema(
+    site_id=_TEXT,
+    datetime=_DATE,
+    air_temperature=_NUMBER,
+    shortwave=_NUMBER,
+    longwave=_NUMBER,
+    cumul_wind=_NUMBER,
+    high_rad=_INT,
+)
 FORECAST_SUMMARIES = _schema(
     datetime=_TIME,
     reference_datetime=_TIME,

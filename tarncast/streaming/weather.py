@@ -54,7 +54,7 @@ def bloom_outlook(
     and stored as `models` in the folder; a restart loads them from there.
     """
     if "models" not in files.Folder(inputs.spark, folder).finished():
-        days = training_days(inputs.observations, inputs.weather_history, before=cutoff)
+        days = training_days(inputs.observations, inputs.daily_features, before=cutoff)
         files.write_table(fit_sites(days), f"{folder}/models")
     models = load_models(inputs.spark, f"{folder}/models")
 

@@ -195,7 +195,7 @@ def _submissions(chance: random.Random) -> tuple[Rows, Rows]:
     faulty = {
         "prediction": ["1.0001", "NaN", "1e999", "0.5d", "0x1p-1", " 0.5", "0.5\n", "٠.٥", "error " * 5000],
         "datetime": ["2025-07-02", "2025-02-30", "2025-7-3", "2025-07-03T00:00:00Z", "2025-07-04", "NA"],
-        "reference_datetime": [None, "02/07/2025"],
+        "reference_datetime": [None, "02/07/2025", "0000-01-01"],
         "depth_m": ["deep", "Infinity"],
         "family": [None, "Bernoulli"],
         "site_id": [""],
@@ -231,6 +231,7 @@ LINES = {
     "2025-03-04T24:00:00Z,alder,1.5,secchi_m,2": "bad_datetime",
     "2025-03-04T23:59:60Z,alder,1.5,secchi_m,2": "bad_datetime",
     "2025-03-04 00:00:00,alder,1.5,secchi_m,2": "bad_datetime",
+    "0000-01-01,alder,1.5,secchi_m,2": "bad_datetime",
     "2025-3-4,alder,1.5,secchi_m,2": "bad_datetime",
     "DATETIME,SITE_ID,DEPTH_M,VARIABLE,OBSERVATION": "bad_datetime",
     "2025-03-04,alder, 1.5,secchi_m,2": "bad_number",

@@ -11,6 +11,7 @@ import pytest
 
 import tarncast
 from tarncast.cli import main
+from tests.comparing import assert_same_rows
 from tests.stored import csv_lines
 from tests.tables import QUOTED
 
@@ -23,14 +24,12 @@ COMMANDS = {
     "export-targets": "conflicting_targets.csv",
     "publish --theme algae": "forecasts/file_name=algae-2025-07-02-flat.csv",
     "fit --variable Low_oxygen_binary": "models",
-    "refit --batch december": "current_models/*-december",
     "ingest": "quarantined_lines",
     "merge-updates": "readings/*-2026-01-*",
     "export-observations": "observations.csv.gz",
     "check-submissions": "offending_rows",
     "load-submissions --batch july": "submitted/*-july",
     "extract-weather": "training_weather",
-    "refresh-features --batch first": "daily_features/*-first",
     "archive member_forecasts": "member_forecasts.parquet/reference_datetime=2025-07-02",
     "stream daily_weather": "daily_weather/totals/*",
     "query bloom_episodes": "bloom_episodes",
@@ -64,3 +63,14 @@ def test_daily_runs_from_csv_in_a_process_whose_workers_lack_the_package(spark,
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
     _, rows = csv_lines(tmp_path / "out/biological-2026-02-01-trial.csv")
     assert [row[3] for row in rows] == [QUOTED] * 3 + ["alder"] * 3
+
+
+def test_fits_can_run_on_the_tables_that_other_jobs_keep_current(spark, awkward_dir, tmp_path):
+    places = ["--inputs", awkward_dir, "--output", str(tmp_path)]
+    main(["refit", "--batch", "december", *places])
+    main(["refresh-features", "--batch", "first", *places])
+    main(["dump", f"{tmp_path}/current_models", "--output", str(tmp_path)])
+    stored = [f"--stored=observations={tmp_path}/readings", f"--stored=daily_features={tmp_path}/daily_features"]
+    main(["fit", *stored, "--output", str(tmp_path)])
+    refitted, fitted = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("rows", "models"))
+    assert_same_rows(fitted.select("site_id", "n", "deviance"), refitted.select("site_id", "n", "deviance"))

@@ -114,6 +114,7 @@ def test_a_large_ensemble_tends_to_the_expected_forecast(weather, models):
         .agg(F.avg("prediction").alias("mean"))
         .groupBy(*ensemble.FORECAST_DAY)
         .agg(F.count("mean").alias("n_driver_members"), F.avg("mean").alias("prediction"))
+        .where("n_driver_members > 0")
     )
     assert_same_rows(expectation.expected_probability(early, models), simulated, tolerance=0.005)
 

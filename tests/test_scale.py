@@ -13,6 +13,7 @@ from tarncast.forecasting import summaries
 from tarncast.operators import training
 from tarncast.operators.observations import binary_targets, series
 from tarncast.operators.skew import Lookup, ordered_slices
+from tarncast.operators.weather import history_features
 from tarncast.plans import catalogue
 from tarncast.session import TUNING
 from tarncast.settings import BLOOM, WEATHER_VARIABLES
@@ -81,9 +82,9 @@ def test_a_site_with_very_many_depths_is_one_row_to_the_fit_and_many_tasks_to_th
     columns = {"depth_m": F.col("id") / 7, "variable": F.lit(BLOOM), "observation": F.lit(1.0)}
     readings = crowded(cramped).withColumns(columns)
     variables = F.explode(F.lit(list(WEATHER_VARIABLES.values()))).alias("variable")
-    history = crowded(cramped).select("site_id", "datetime", variables, F.lit(1.0).alias("prediction"))
-    assert training.training_days(readings, history).where("site_id = 'dense'").select("n").collect() == [(ROWS / 3,)]
-    tasks = training.training_rows(readings, history).withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    weather = history_features(crowded(cramped).select("*", variables, F.lit(1.0).alias("prediction")))
+    assert training.training_days(readings, weather).where("site_id = 'dense'").select("n").collect() == [(ROWS / 3,)]
+    tasks = training.training_rows(readings, weather).withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 6
 
 

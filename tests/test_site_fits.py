@@ -32,8 +32,8 @@ def test_two_by_two_table_has_its_closed_form(spark):
 
 def test_fit_on_counted_days_equals_mllib_on_single_rows(awkward):
     readings = awkward.observations.where(F.col("site_id") == "alder")
-    fit = fit_sites(training_days(readings, awkward.weather_history)).first()
-    rows = awkward.spark.createDataFrame(training_rows(readings, awkward.weather_history).toArrow())
+    fit = fit_sites(training_days(readings, awkward.daily_features)).first()
+    rows = awkward.spark.createDataFrame(training_rows(readings, awkward.daily_features).toArrow())
     examples = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(rows)
     model = GeneralizedLinearRegression(family="binomial", labelCol="y", tol=1e-10).fit(examples)
     assert fit.coef == pytest.approx([model.intercept, *model.coefficients], rel=1e-7)

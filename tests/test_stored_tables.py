@@ -43,6 +43,16 @@ def test_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
     assert set(table.read().collect()) == current
 
 
+def test_no_older_version_revives_a_deleted_key_even_after_a_snapshot(spark, tmp_path):
+    table = small_table(spark, tmp_path, version=["value"], snapshot_every=1)
+
+    def merge(version: int, gone: bool) -> list[int]:
+        table.merge(str(version), rows_of(spark, [(date(2025, 1, 1), None, version, gone)], ROWS), "gone")
+        return [row.value for row in KeyedTable.open(spark, str(tmp_path)).read().collect()]
+
+    assert [merge(1, False), merge(5, True), merge(3, False), merge(6, False)] == [[1], [], [], [6]]
+
+
 def test_half_written_batch_does_not_count_and_a_repeated_one_is_skipped(spark, tmp_path):
     table = small_table(spark, tmp_path)
 
@@ -58,12 +68,12 @@ def test_half_written_batch_does_not_count_and_a_repeated_one_is_skipped(spark,
         merge("../elsewhere", 5)
 
 
-def test_updates_merge_alike_in_any_order_and_after_a_crash(awkward, awkward_dir, tmp_path):
+def test_updates_merge_alike_in_any_order_and_after_a_stop(awkward, awkward_dir, tmp_path):
     expected = run_sql(awkward_dir, definitions.statement("merge_observation_updates"))
     updates, table = awkward.read("observation_updates"), readings.reading_table(awkward, str(tmp_path))
     for batch, condition in {"newest": "update_id > 250", "oldest": "update_id < 300"}.items():
         readings.apply_updates(table, batch, updates.where(condition))
-    assert_same_rows(readings.current_readings(table), expected)
+    assert_same_rows(table.read(), expected)
 
     output = tmp_path / "monthly"
     until_mid_december = during(updates, before=date(2025, 12, 15), column="received_at")
