@@ -37,6 +37,7 @@ class DailyForecast:
     A site is withheld, and never fails the job, if it has no usable fit, lacks any weather member on any day,
     or has an id that CSV would read as missing. An issue date on which every site is withheld gets no file.
     If a forecast breaks a rule of the standard format, `InvalidForecast` is raised and nothing is published.
+    In both cases an earlier file of that date stays.
     """
 
     inputs: Inputs

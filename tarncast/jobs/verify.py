@@ -35,7 +35,7 @@ from tarncast.sources.files import save_table
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.workspace import materialise
 from tarncast.verification.comparison import crps_by_date, crps_by_horizon
-from tarncast.verification.pairing import baseline_forecasts, ensemble_forecasts
+from tarncast.verification.pairing import baseline_forecasts, count_copies, ensemble_forecasts
 
 COMPARISONS = {"date": crps_by_date, "horizon": crps_by_horizon}
 
@@ -95,7 +95,8 @@ class Verification:
         return binary_targets(self._readings(), self.product.variable)
 
     def _baselines(self) -> DataFrame:
-        return baseline_forecasts(self.inputs.forecast_summaries, self.cutoff, self.last_day, self.product)
+        summaries = self.inputs.forecast_summaries
+        return count_copies(baseline_forecasts(summaries, self.cutoff, self.last_day, self.product))
 
     def _write_targets(self) -> DataFrame:
         path = f"{self.output}/heldout_targets.csv"

@@ -1,4 +1,4 @@
-"""Spark settings that suit these tables. They change speed only, and never override what a session has set."""
+"""Spark settings that suit these tables. No result depends on them."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# These can only be set before the session starts.
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -32,7 +33,7 @@ _AT_START = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a tuned session. Leave `master` out under spark-submit."""
+    """Start or fetch a tuned session; `settings` take precedence. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("tarncast").config(map={**_AT_START, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 

@@ -1,8 +1,9 @@
 """Matching forecasts with the targets they are scored against.
 
-A forecast pairs with every target at its site and exact time; depth is not matched. Since a label is 0, 1 or
-missing, the targets are first counted per label. A forecast then meets at most three rows, each with a
-`weight` that says how many pairs it stands for, however many depths a site samples.
+A forecast pairs with every target at its site and exact time; depth is not matched. Both sides are counted before
+they are joined: the targets per label, which is 0, 1 or missing, and the forecasts per set of identical copies. A
+forecast then meets at most three rows, each with a `weight` that says how many pairs it stands for. Should
+differing forecasts still crowd on one moment, adaptive execution splits them.
 """
 
 from __future__ import annotations
@@ -43,14 +44,17 @@ def baseline_forecasts(
 
 
 def ensemble_forecasts(moments: DataFrame) -> DataFrame:
-    """Ensemble moments in the shape of `published_forecasts`; their dates mean midnight."""
+    """Ensemble moments in the shape of counted `published_forecasts`; their dates mean midnight."""
     times = {name: as_time(name) for name in ("reference_datetime", "datetime")}
     normal = {"mean": F.col("mean_pred"), "sd": F.col("sd_pred")}
-    return moments.withColumns(times | normal).select(*_FORECAST_KEY, "mean", "sd")
+    return moments.withColumns(times | normal).select(*_FORECAST_KEY, "mean", "sd", F.lit(1).alias("copies"))
 
 
-def _label_counts(targets: DataFrame) -> DataFrame:
-    return targets.groupBy(*_MOMENT, "y").agg(F.count("*").alias("weight"))
+def count_copies(forecasts: DataFrame) -> DataFrame:
+    """The distinct forecasts with their number of `copies`, unless they have been counted."""
+    if "copies" in forecasts.columns:
+        return forecasts
+    return forecasts.groupBy(*forecasts.columns).agg(F.count("*").alias("copies"))
 
 
 def _at_valid_time(forecasts: DataFrame, targets: DataFrame, how: str) -> DataFrame:
@@ -59,14 +63,20 @@ def _at_valid_time(forecasts: DataFrame, targets: DataFrame, how: str) -> DataFr
     return timed.join(targets.withColumnRenamed("datetime", "valid_time"), moment, how).drop("valid_time")
 
 
+def _weighted_pairs(forecasts: DataFrame, targets: DataFrame, how: str) -> DataFrame:
+    labels = targets.groupBy(*_MOMENT, "y").agg(F.count("*").alias("n_labels"))
+    pairs = _at_valid_time(count_copies(forecasts), labels, how)
+    return pairs.withColumn("weight", F.col("copies") * F.coalesce("n_labels", F.lit(1))).drop("copies", "n_labels")
+
+
 def labelled_pairs(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
     """Forecasts with each label `y` observed at their site and time, and its `weight`."""
-    return _at_valid_time(forecasts, _label_counts(targets.where(F.col("y").isNotNull())), "inner")
+    return _weighted_pairs(forecasts, targets.where(F.col("y").isNotNull()), "inner")
 
 
 def all_pairs(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
     """Like `labelled_pairs`, but unlabelled targets count, and a forecast without any stays once with a null `y`."""
-    return _at_valid_time(forecasts, _label_counts(targets), "left").fillna(1, ["weight"])
+    return _weighted_pairs(forecasts, targets, "left")
 
 
 def with_crps(pairs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tarncast.functions.dates import day_of
 from tarncast.functions.values import sum_where, weighted_mean
 from tarncast.operators.episodes import transitions
 from tarncast.operators.skew import TASK_ROWS, running_totals
-from tarncast.verification.pairing import as_probabilities, count_pairs
+from tarncast.verification.pairing import as_probabilities, count_copies, count_pairs
 
 ALERT_THRESHOLDS_PCT = tuple(range(10, 100, 10))
 TREATMENT_COSTS_PCT = (5, 10, 20, 35, 50)
@@ -122,14 +122,14 @@ def onset_warnings(forecasts: DataFrame, targets: DataFrame, warning_level: floa
     """Per model and horizon, the forecasts valid on the first day of a bloom, and how many of them warned."""
     onsets = transitions(targets).where(F.col("transition") == "onset")
     return (
-        as_probabilities(forecasts)
+        as_probabilities(count_copies(forecasts.drop("sd")))
         .withColumn("datetime", day_of("datetime"))
         .join(onsets, ["site_id", "datetime"], "left_semi")
         .groupBy("model_id", "horizon")
         .agg(
-            F.count("*").alias("n"),
-            F.avg("p").alias("mean_probability"),
-            F.count_if(F.col("p") >= warning_level).alias("n_warned"),
+            F.sum("copies").alias("n"),
+            weighted_mean("p", "copies").alias("mean_probability"),
+            sum_where(F.col("p") >= warning_level, "copies").alias("n_warned"),
         )
     )
 

@@ -78,6 +78,12 @@ def test_scoring_splits_a_crowded_moment_on_either_side(cramped, crowd):
         assert max(sizes.field("counts").to_pylist()) < ROWS / 6
 
 
+def test_copies_and_depths_pair_up_as_one_weighted_row(spark):
+    rows = crowded(spark).where("site_id = 'dense'")
+    copies = rows.drop("id").withColumn("mean", F.lit(0.5))
+    assert pairing.labelled_pairs(copies, rows.withColumn("y", F.lit(1))).select("weight").collect() == [(ROWS**2 / 9,)]
+
+
 def test_a_site_with_very_many_depths_is_one_row_to_the_fit_and_many_tasks_to_the_join(cramped):
     columns = {"depth_m": F.col("id") / 7, "variable": F.lit(BLOOM), "observation": F.lit(1.0)}
     readings = crowded(cramped).withColumns(columns)
