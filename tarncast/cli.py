@@ -62,6 +62,7 @@ _DESIGN = {
     "--weather-members": {"type": int, "default": EnsembleDesign.weather_members},
     "--weather-lag": {"type": int, "default": EnsembleDesign.weather_lag, "help": "age of the weather run in days"},
     "--digits": {"type": _digits, "default": EnsembleDesign.digits, "help": "decimals kept of the estimates, or all"},
+    "--high-radiation": {"type": float, "default": EnsembleDesign.high_radiation, "help": "W/m2 of a bright day"},
 }
 _VARIABLE = {"--variable": {"default": Product.variable, "help": "the 0/1 variable to forecast"}}
 _PRODUCT = _VARIABLE | {

@@ -24,7 +24,7 @@ from tarncast.models.newton import OK
 from tarncast.models.samples import logit_of
 from tarncast.models.site_fits import by_term, usable, with_centres
 from tarncast.operators import coverage
-from tarncast.operators.weather import member_features
+from tarncast.operators.weather import flag_bright_days, member_features
 from tarncast.settings import DEFAULT_SEED, PREDICTORS, STANDARD_DESIGN, TERMS, EnsembleDesign
 
 SITE_ISSUE = ("site_id", "reference_datetime")
@@ -33,7 +33,8 @@ FORECAST_DAY = (*SITE_ISSUE, "datetime")
 
 def issue_weather(runs: DataFrame, issue_dates: Sequence[date], design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
     """The predictors per site, issue date, valid day and weather member, wherever the run has any row."""
-    features = member_features(coverage.runs_for(runs, issue_dates, design).where(coverage.is_needed(design)))
+    needed = coverage.runs_for(runs, issue_dates, design).where(coverage.is_needed(design))
+    features = flag_bright_days(member_features(needed), design.high_radiation)
     issued = features.withColumn("reference_datetime", coverage.issue_date(design))
     return issued.select(*FORECAST_DAY, horizon_days().alias("horizon"), "driver_member", *PREDICTORS)
 

@@ -22,6 +22,7 @@ from tarncast.forecasting.ensemble import issue_weather, simulate
 from tarncast.jobs.site_models import fit_every_site
 from tarncast.models.newton import OK
 from tarncast.models.site_fits import load_models
+from tarncast.operators.weather import flag_bright_days
 from tarncast.settings import (
     BACKTEST_CUTOFF,
     BACKTEST_ISSUE_DATES,
@@ -69,7 +70,8 @@ def run_backtest(
     run = _stopped_run(models_folder, settings) if resume else None
     if run is None:
         run = f"{_RUN_MARKER}-{settings}-{uuid.uuid4().hex}"
-        files.write_table(fit_every_site(inputs, None, cutoff, variable), models_path)
+        features = flag_bright_days(inputs.daily_features, design.high_radiation)
+        files.write_table(fit_every_site(inputs.replace(daily_features=features), None, cutoff, variable), models_path)
         models_folder.touch(run)
     models = load_models(spark, models_path)
 

@@ -20,6 +20,7 @@ from tarncast.models.selection import fit_before_each
 from tarncast.models.site_fits import fit_sites, for_every
 from tarncast.operators.sites import site_calendar, target_sites, with_site_column
 from tarncast.operators.training import training_days
+from tarncast.operators.weather import flag_bright_days
 from tarncast.settings import BLOOM_PRODUCT, DEFAULT_SEED, STANDARD_DESIGN, TRAINING_START, EnsembleDesign, Product
 from tarncast.sources import files
 from tarncast.sources.csv_files import read_written_csv, write_csv
@@ -82,8 +83,8 @@ class DailyForecast:
         return standard.file_name(issue_date, self.product)
 
     def _training_days(self, before: date | None = None) -> DataFrame:
-        observations, features = self.inputs.observations, self.inputs.daily_features
-        return training_days(observations, features, self.training_start, before, self.product.variable)
+        features = flag_bright_days(self.inputs.daily_features, self.design.high_radiation)
+        return training_days(self.inputs.observations, features, self.training_start, before, self.product.variable)
 
     def _forecast(self, models: DataFrame, issue_dates: Sequence[date]) -> DataFrame:
         """The `site_outcomes` of every site with a target series, with its forecast depth."""

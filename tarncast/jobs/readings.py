@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarncast.functions.dates import day_of
-from tarncast.operators.keys import during
+from tarncast.operators.keys import months_of
 from tarncast.operators.observations import READING_KEY, parse_lines, settled_readings
 from tarncast.sources import files
 from tarncast.sources.csv_files import write_csv
@@ -74,11 +72,10 @@ def apply_updates(table: KeyedTable, batch: str, updates: DataFrame) -> None:
 def merge_updates(inputs: Inputs, output: str) -> DataFrame:
     """Merge the feed into `reading_table`, one batch per calendar month of arrival, and return its rows.
 
-    Finished batches are skipped. A batch is named by its month and size, so a month that has grown since the last
-    run is merged again.
+    Finished batches are skipped. A batch is named by its month, size and newest update, so a month that has changed
+    since the last run is merged again.
     """
     table, updates = reading_table(inputs, output), inputs.read("observation_updates")
-    for month, size in sorted(updates.groupBy(F.trunc(day_of("received_at"), "month")).count().collect()):
-        next_month = (month + timedelta(days=31)).replace(day=1)
-        apply_updates(table, f"{month:%Y-%m}-{size}", during(updates, month, before=next_month, column="received_at"))
+    for month, condition, size, newest in months_of(updates, "received_at", F.count("*"), F.max("update_id")):
+        apply_updates(table, f"{month}-{size}-{newest}", updates.where(condition))
     return table.read()

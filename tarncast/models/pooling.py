@@ -37,6 +37,7 @@ _MAX_POPULATION_PASSES = 40
 _NORMAL_95 = 1.6448536269514722
 
 _SETTLED_INTERCEPT = 1e-11
+_ROUNDING_NOISE = 1e-12
 _DAY_COLUMNS = ("site_id", "datetime", "n", "n_events", *PREDICTORS)
 _PROFILE_COLUMNS = (
     "n bigint, has_both_labels boolean, coef array<double>, "
@@ -91,10 +92,11 @@ def _best_intercepts(samples: Samples, slopes: np.ndarray) -> np.ndarray:
 
 def _profiles(samples: Samples, slopes: np.ndarray) -> dict[str, np.ndarray]:
     """Each site's best intercept for the slopes, and its likelihood as a function of the slopes alone."""
-    # Measured from the site's first row, a predictor that never varies there is exactly 0.
-    origin = samples.terms[1:, samples.starts].T
-    predictors, first = samples.terms[1:], samples.per_row(origin)
-    shifted = np.where(np.isclose(predictors, first, rtol=1e-12, atol=0.0), 0.0, predictors - first)
+    # Measured from its value nearest to 0, a predictor that never varies at the site is exactly 0.
+    predictors = samples.terms[1:]
+    origin = np.clip(0.0, -samples.greatest(-predictors), samples.greatest(predictors))
+    shifted = predictors - samples.per_row(origin)
+    shifted[np.abs(shifted) < _ROUNDING_NOISE * np.abs(predictors)] = 0.0
     local = Samples(np.vstack([samples.terms[0], shifted]), samples.trials, samples.events, samples.sizes)
 
     intercept, every_slope = _best_intercepts(local, slopes), np.broadcast_to(slopes, origin.shape)

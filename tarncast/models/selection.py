@@ -19,7 +19,7 @@ from tarncast.functions.losses import brier_score, log_loss
 from tarncast.functions.values import add_up, inverse_logit
 from tarncast.models.samples import Samples, logit_of, per_sample, spread_sites, with_terms
 from tarncast.models.site_fits import fit_samples, fit_sites, usable
-from tarncast.operators.weather import is_bright
+from tarncast.operators.weather import flag_bright_days
 from tarncast.settings import PREDICTORS, TERMS
 from tarncast.sources.workspace import materialise
 
@@ -59,11 +59,8 @@ def _fit_and_count_bright(samples: Samples, _) -> dict[str, np.ndarray]:
 def compare_thresholds(days: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """The deviance of each site's model at every shortwave threshold for `high_rad` that gives a usable fit."""
     keys = ["site_id", "threshold"]
-    variants = (
-        spread_sites(days)
-        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
-        .withColumn("high_rad", is_bright("shortwave", F.col("threshold")))
-    )
+    repeated = spread_sites(days).withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    variants = flag_bright_days(repeated, F.col("threshold"))
     columns = "n bigint, n_high bigint, status string, deviance double, coef array<double>"
     fits = usable(per_sample(with_terms(variants), keys, _fit_and_count_bright, columns))
     b_high_rad = F.col("coef")[_HIGH_RAD].alias("b_high_rad")

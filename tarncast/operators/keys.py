@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tarncast.functions.dates import day_of, time_literal
@@ -31,18 +31,28 @@ def during(
     return rows
 
 
-def span_of(rows: DataFrame, column: str) -> Column:
-    """Measure which times a column covers, as a condition that Spark can push into another table's scan.
+def months_of(rows: DataFrame, column: str, *measures: Column) -> list[Row]:
+    """The calendar months that a date or time column covers, in order.
 
-    It has one range per calendar month with rows, so a few late rows do not draw in everything since.
+    Each has a `month` such as 2025-03, a SQL `condition` for the span of its rows, and any further aggregates.
     """
-    ends = (end(column).cast("string") for end in (F.min, F.max))
     data_type = rows.schema[column].dataType.simpleString()
-    ranges = (
-        f"{column} BETWEEN {data_type} '{first}' AND {data_type} '{last}'"
-        for _, first, last in rows.groupBy(F.trunc(day_of(column), "month")).agg(*ends).collect()
+    ends = (end(column).cast("string") for end in (F.min, F.max))
+    condition = F.format_string(f"{column} BETWEEN {data_type} '%s' AND {data_type} '%s'", *ends)
+    months = (
+        rows.groupBy(F.trunc(day_of(column), "month").alias("month"))
+        .agg(condition.alias("condition"), *measures)
+        .withColumn("month", F.substring(F.col("month").cast("string"), 1, 7))
     )
-    return F.expr(" OR ".join(ranges) or "false")
+    return sorted(months.dropna().collect())
+
+
+def span_of(rows: DataFrame, column: str) -> Column:
+    """The times that a column covers, as a condition that Spark can push into another table's scan.
+
+    It has one range per month with rows, so a few late rows do not draw in everything since.
+    """
+    return F.expr(" OR ".join(month.condition for month in months_of(rows, column)) or "false")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarncast.functions.dates import date_array
 from tarncast.operators.observations import series
+from tarncast.operators.skew import Lookup
 from tarncast.settings import BLOOM
 
 
@@ -20,13 +21,13 @@ def target_sites(observations: DataFrame, variable: str = BLOOM) -> DataFrame:
 
 
 def at_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """The rows of the given sites. Meant for daily rows; `skew.Lookup` does the same for raw ones."""
+    """The rows of the given sites. Meant for daily rows; `Lookup` does the same for raw ones."""
     return rows.join(sites, "site_id", "left_semi")
 
 
 def first_sites(rows: DataFrame, count: int) -> DataFrame:
     """The rows of the `count` sites whose ids come first, for trying a job on a few sites."""
-    return at_sites(rows, rows.select("site_id").dropna().distinct().orderBy("site_id").limit(count))
+    return Lookup(rows.select("site_id").dropna().distinct().orderBy("site_id").limit(count), "site_id").select(rows)
 
 
 def site_calendar(sites: DataFrame, issue_dates: Iterable[date]) -> DataFrame:

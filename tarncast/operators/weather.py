@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tarncast.functions.dates import day_of
-from tarncast.functions.values import as_column
 from tarncast.settings import HIGH_RADIATION, WEATHER_VARIABLES, ZERO_CELSIUS_IN_KELVIN
 
 SITE_DAY = ("site_id", "datetime")
@@ -30,9 +29,9 @@ def _by_site_day(history: DataFrame, *more: str) -> GroupedData:
     return history.groupBy("site_id", day_of("datetime").alias("datetime"), *more)
 
 
-def is_bright(shortwave: Column | str, threshold: Column | float = HIGH_RADIATION) -> Column:
-    """1 where the daily mean shortwave reaches the threshold, 0 below it, null if it is missing."""
-    return (as_column(shortwave) >= threshold).cast("int")
+def flag_bright_days(days: DataFrame, threshold: Column | float = HIGH_RADIATION) -> DataFrame:
+    """Set `high_rad`: 1 where the daily mean shortwave reaches the threshold, 0 below it, null if it is missing."""
+    return days.withColumn("high_rad", (F.col("shortwave") >= threshold).cast("int"))
 
 
 def in_model_units(mean: Column) -> Column:
@@ -65,13 +64,8 @@ def with_features(means: DataFrame) -> DataFrame:
     `cumul_wind` adds the absolute daily means of the two components. It is not a wind speed: wind that
     turns during the day cancels out.
     """
-    return means.withColumns(
-        {
-            "air_temperature": F.col("air_temperature") - ZERO_CELSIUS_IN_KELVIN,
-            "cumul_wind": F.abs("northward_wind") + F.abs("eastward_wind"),
-            "high_rad": is_bright("shortwave"),
-        }
-    )
+    celsius, wind = F.col("air_temperature") - ZERO_CELSIUS_IN_KELVIN, F.abs("northward_wind") + F.abs("eastward_wind")
+    return flag_bright_days(means.withColumns({"air_temperature": celsius, "cumul_wind": wind}))
 
 
 def history_features(history: DataFrame) -> DataFrame:

@@ -12,17 +12,19 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    # A shuffled row may stand for a model fit or fan out into ten members, so few bytes are worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Long tables compress to about two bytes a row. Without these, Spark would broadcast millions of rows
-    # because their file is small, and give one task more of them than its aggregation can hold.
+    # Long tables compress to about two bytes a row, so a file small enough to broadcast can hold millions.
     "spark.sql.sources.fileCompressionFactor": "25",
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "128k",
     # Sketches per variable and lead time number a few hundred; the default of 128 would sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# Inputs that fit one machine have too few bytes to keep its cores busy at Spark's usual task sizes.
+SINGLE_MACHINE_TUNING = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 # These can only be set before the session starts.
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -39,13 +41,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Give a session those of the `TUNING` settings that it has left open, and return it."""
-    for name, value in TUNING.items():
+    """Give a session those of the tuning settings that it has left open, and return it."""
+    for name, value in (TUNING | (SINGLE_MACHINE_TUNING if is_single_machine(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether every task runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

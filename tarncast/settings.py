@@ -56,6 +56,7 @@ class EnsembleDesign:
         weather_members: members of a weather run, numbered from 0.
         weather_lag: days between the start of a weather run and the issue date that uses it.
         digits: decimals that estimates are rounded to before drawing around them; None keeps them whole.
+        high_radiation: the daily mean shortwave from which a day is bright, in the fit and in the forecast.
     """
 
     members: int = 300
@@ -63,6 +64,7 @@ class EnsembleDesign:
     weather_members: int = 31
     weather_lag: int = 1
     digits: int | None = 2
+    high_radiation: float = HIGH_RADIATION
 
     def __post_init__(self) -> None:
         if min(self.members, self.horizon, self.weather_members) < 1 or self.weather_lag < 0:

@@ -88,7 +88,7 @@ class Inputs:
         """The model's features per site and day. Giving them as a table spares every fit the raw past weather."""
         if "daily_features" in self._sources:
             return self.read("daily_features")
-        return history_features(self.weather_history)
+        return schemas.conform(history_features(self.weather_history), schemas.DAILY_FEATURES)
 
     @property
     def weather_runs(self) -> DataFrame:

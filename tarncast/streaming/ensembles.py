@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tarncast.forecasting.summaries import ENSEMBLE_KEY, product_members
-from tarncast.functions.values import sd_from_sums
+from tarncast.functions.values import weighted_mean
 from tarncast.sources.inputs import Inputs
 from tarncast.streaming.live_table import LiveTable
 
@@ -13,20 +13,22 @@ from tarncast.streaming.live_table import LiveTable
 def ensemble_moments(inputs: Inputs, folder: str) -> LiveTable:
     """The probability and moments of every bloom ensemble, over the members that have come so far."""
     value = F.col("prediction")
-    counts = {"n_members": F.lit(1), "n_missing": value.isNull().cast("int")}
-    workings = {"total": value, "squares": value * value, "least": value, "greatest": value}
-    members = product_members(inputs.stream("member_forecasts")).withColumns(counts | workings)
-
-    n_values, is_whole = F.sum("n_members") - F.sum("n_missing"), F.sum("n_missing") == 0
-    mean = F.try_divide(F.sum("total"), n_values)
-    sd = sd_from_sums(n_values, F.sum("total"), F.sum("squares"), varies=F.min("least") < F.max("greatest"))
-    aggregates = {name: F.sum(name) for name in (*counts, "total", "squares")} | {
-        "least": F.min("least"),
-        "greatest": F.max("greatest"),
-        "prob": mean,
-        "mean_pred": F.when(is_whole, mean),
-        "sd_pred": F.when(is_whole, sd),
+    members = product_members(inputs.stream("member_forecasts")).withColumns(
+        {"n_members": F.lit(1), "n_missing": value.isNull().cast("int"), "prob": value, "squares": F.lit(0.0)}
+    )
+    n, is_whole = F.col("n_members") - F.col("n_missing"), F.sum("n_missing") == 0
+    # The squared deviations within the parts, plus those between their means. This is exact for single members,
+    # and for two parts of any size (Chan, Golub and LeVeque, 1979).
+    between = F.var_pop("prob") * F.pow(F.count("prob"), 2) / F.sum(F.try_divide(F.lit(1), n))
+    squares = F.sum("squares") + between
+    aggregates = {
+        "n_members": F.sum("n_members"),
+        "n_missing": F.sum("n_missing"),
+        "prob": weighted_mean("prob", n),
+        "mean_pred": F.when(is_whole, weighted_mean("prob", n)),
+        "sd_pred": F.when(is_whole, F.sqrt(F.try_divide(squares, F.sum(n) - 1))),
+        "squares": squares,
     }
     return LiveTable(
-        members, folder, keys=ENSEMBLE_KEY, time="reference_datetime", aggregates=aggregates, hidden=list(workings)
+        members, folder, keys=ENSEMBLE_KEY, time="reference_datetime", aggregates=aggregates, hidden=["squares"]
     )

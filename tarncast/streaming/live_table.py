@@ -37,9 +37,9 @@ class Summary:
 class LiveTable:
     """Totals per key of a stream of rows, and optionally a summary of them, kept current in a folder.
 
-    Each of the `aggregates` must give the same result on rows and on totals of rows, as sums and maxima do.
-    Of the summary, each micro-batch makes again only the groups whose totals changed, and removes the rows that
-    no longer come out.
+    The `aggregates` are applied twice, as sums and maxima can be: to a micro-batch's rows, and then to a key's new
+    and stored total together. Of the summary, each micro-batch makes again only the groups whose totals changed,
+    and removes the rows that no longer come out.
     """
 
     def __init__(

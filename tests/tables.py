@@ -181,6 +181,7 @@ def _updates(chance: random.Random, observations: Rows) -> Iterator[tuple]:
     changes += [(*moment, depth, BLOOM, None, True) for moment in withdrawn for depth in (1.5, None)]
     for update_id, change in enumerate(changes):
         yield update_id, datetime(2025, 11, 1) + chance.randrange(80) * DAY, *change
+    yield 2**63 - 1, datetime.max, datetime.min, "new", 1.5, BLOOM, 1.0, False
 
 
 def _submissions(chance: random.Random) -> tuple[Rows, Rows]:

@@ -102,7 +102,7 @@ def test_calendars():
         EnsembleDesign(members=0)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text(' ,"aé\\\n'), min_size=3, max_size=3), min_size=20, max_size=40))
 def test_cells_survive_any_standard_csv_writer(spark, records):
     def line(record: list[str]) -> tuple[str]:

@@ -24,7 +24,7 @@ TEXTS = st.text(' \t\r\n,"\'\\#aNAé\U0001f30a', min_size=1).filter(lambda text:
 NUMBERS = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.datetimes(), TEXTS, NUMBERS, TEXTS, NUMBERS), min_size=30, max_size=60))
 def test_csv_round_trip_is_exact(spark, rows):
     path = workspace.fresh_folder(spark, "round-trip")
@@ -107,7 +107,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_tuning_never_overrides_the_session(spark):
-    session, chosen = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session, chosen = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     session.conf.set(chosen, "1g")
     tune(session)
     assert {name: session.conf.get(name) for name in TUNING} == TUNING | {chosen: "1g"}

@@ -15,6 +15,7 @@ from tarncast.operators.keys import during
 from tarncast.operators.weather import history_features
 from tarncast.plans import definitions
 from tarncast.sources.keyed_table import KeyedTable
+from tarncast.sources.schemas import OBSERVATION_UPDATES
 from tests.comparing import assert_same_rows, frame, run_sql
 from tests.stored import fingerprint
 from tests.tables import LINES, QUOTED, rows_of
@@ -84,6 +85,13 @@ def test_updates_merge_alike_in_any_order_and_after_a_stop(awkward, awkward_dir,
     assert len(list(output.glob("readings/*2025-11*"))) == 1
 
 
+def test_two_deliveries_of_the_same_month_and_size_both_count(awkward, tmp_path):
+    for number in (1, 2):
+        update = (number, datetime(2026, 1, 5), datetime(2026, 1, number), "new", 1.5, "secchi_m", 2.0, False)
+        delivery = awkward.replace(observation_updates=rows_of(awkward.spark, [update], OBSERVATION_UPDATES))
+        assert readings.merge_updates(delivery, str(tmp_path)).where("site_id = 'new'").count() == number
+
+
 def test_refit_touches_only_changed_sites_and_only_once(awkward, tmp_path):
     models = site_models.refit_changed_sites(awkward, str(tmp_path), "december")
     changes = awkward.spark.read.parquet(f"{tmp_path}/current_models/*-december")
