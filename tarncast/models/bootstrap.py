@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarncast.functions.draws import random_stream
 from tarncast.models import newton
-from tarncast.models.samples import BATCH_ROWS, Samples, per_sample, spread_sites, with_terms
+from tarncast.models.samples import BATCH_ROWS, Samples, per_sample, with_terms
 from tarncast.models.site_fits import by_term, fit_samples
 from tarncast.operators.skew import TASK_ROWS, group_sizes
 from tarncast.settings import DEFAULT_SEED
@@ -60,7 +60,7 @@ def coefficient_intervals(days: DataFrame, seed: int = DEFAULT_SEED, resamples:
     A drawn day brings all its depths. `n_ok` counts the refits that have a unique finite maximum.
     """
     intervals = per_sample(
-        with_terms(spread_sites(days)).withColumn("stream", random_stream(seed, "site_id")),
+        with_terms(days).withColumn("stream", random_stream(seed, "site_id")),
         ["site_id", "stream"],
         lambda samples, keys: _resample_days(samples, keys, resamples),
         "n_days bigint, n_ok bigint, coef array<double>, low array<double>, high array<double>",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarncast.functions.values import clamp
-from tarncast.operators.skew import TASK_ROWS, Lookup
+from tarncast.operators.skew import Lookup, task_count
 from tarncast.operators.training import FEATURES
 from tarncast.operators.weather import SITE_DAY
 from tarncast.settings import DEFAULT_SEED
@@ -24,7 +24,6 @@ from tarncast.sources.workspace import materialise
 
 _INPUTS = (*FEATURES, "spring", "summer", "site_rate")
 _DAYS_PER_YEAR = 365.25
-_LEAST_PARTITIONS = 8
 
 # A site's base rate is drawn towards the overall one as if it had this many more labels.
 _PRIOR_LABELS = 20
@@ -43,13 +42,12 @@ class Challenger:
         """Learn from `training_days`."""
         days = materialise(days)
         untrained = cls._with_labels(days.groupBy("site_id").agg(*(F.sum(n).alias(n) for n in ("n", "n_events"))))
-        n_days = days.count()
-        if not n_days:
+        if untrained.site_labels.is_empty:
             return untrained
         # Spark samples split points per partition, so a repeatable forest needs a layout that only the rows decide.
         examples = (
             untrained._with_inputs(days)
-            .repartition(_LEAST_PARTITIONS + n_days // TASK_ROWS, *SITE_DAY)
+            .repartition(task_count(days), *SITE_DAY)
             .sortWithinPartitions(*SITE_DAY)
             .select("features", (F.col("n_events") / F.col("n")).alias("share"), "n")
         )

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tarncast.models import newton
 from tarncast.models.large_fits import pooled_model, single_curve
-from tarncast.models.samples import Samples, per_sample, spread_sites, with_terms
+from tarncast.models.samples import Samples, per_sample, with_terms
 from tarncast.models.site_fits import by_term
+from tarncast.operators.skew import task_count
 from tarncast.settings import PREDICTORS
 from tarncast.sources.workspace import materialise
 
@@ -53,9 +54,10 @@ def _scaled_predictors() -> list[Column | str]:
 def _held_by_site(days: DataFrame) -> Iterator[DataFrame]:
     """Cache days partitioned and sorted by site, so that repeated passes shuffle nothing.
 
-    The cache keeps its lineage, so what is lost with an executor is computed again.
+    What is lost with an executor is rebuilt from a checkpoint of the days.
     """
-    held = spread_sites(days.select(*_DAY_COLUMNS)).sortWithinPartitions("site_id", "datetime").persist()
+    days = materialise(days.select(*_DAY_COLUMNS))
+    held = days.repartition(task_count(days), "site_id").sortWithinPartitions("site_id", "datetime").persist()
     try:
         held.count()
         yield held

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from tarncast.functions.values import add_up, as_column
 from tarncast.models.newton import Curve
-from tarncast.session import shuffle_partitions
 from tarncast.settings import PREDICTORS
 
 # Groups are solved together until they have this many rows: enough to share the cost of each numpy call,
@@ -127,13 +126,9 @@ def per_sample(
     return marked.mapInArrow(run, schema).select("key.*", *names)
 
 
-def spread_sites(days: DataFrame) -> DataFrame:
-    """Partition days by site, ahead of work that costs far more than its bytes suggest.
-
-    Adaptive execution would merge these small partitions. Variants of a site's model that are exploded
-    after this step are grouped where they lie, without a further shuffle.
-    """
-    return days.repartition(shuffle_partitions(days.sparkSession), "site_id")
+def by_site(days: DataFrame) -> DataFrame:
+    """Partition days by site. Variants of a site's model that are exploded after this need no further shuffle."""
+    return days.repartition("site_id")
 
 
 def _group_starts(batch: pa.RecordBatch) -> np.ndarray:

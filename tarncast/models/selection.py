@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarncast.functions.dates import date_array
 from tarncast.functions.losses import brier_score, log_loss
 from tarncast.functions.values import add_up, inverse_logit
-from tarncast.models.samples import Samples, logit_of, per_sample, spread_sites, with_terms
+from tarncast.models.samples import Samples, by_site, logit_of, per_sample, with_terms
 from tarncast.models.site_fits import fit_samples, fit_sites, usable
 from tarncast.operators.weather import flag_bright_days
 from tarncast.settings import PREDICTORS, TERMS
@@ -40,7 +40,7 @@ def _fit_subsets(samples: Samples, _) -> dict[str, np.ndarray]:
 
 def compare_predictors(days: DataFrame) -> DataFrame:
     """Deviance and AIC of every subset of the predictors, for each site whose full model is usable."""
-    fits = per_sample(with_terms(spread_sites(days)), ["site_id"], _fit_subsets, "n bigint, deviances array<double>")
+    fits = per_sample(with_terms(days), ["site_id"], _fit_subsets, "n bigint, deviances array<double>")
     flags = (F.lit(list(used)).alias(name) for name, used in zip(_USES, zip(*_SUBSETS)))
     n_coefficients = 1 + add_up(F.col(name).cast("int") for name in _USES)
     return (
@@ -59,7 +59,7 @@ def _fit_and_count_bright(samples: Samples, _) -> dict[str, np.ndarray]:
 def compare_thresholds(days: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """The deviance of each site's model at every shortwave threshold for `high_rad` that gives a usable fit."""
     keys = ["site_id", "threshold"]
-    repeated = spread_sites(days).withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    repeated = by_site(days).withColumn("threshold", F.explode(F.lit(list(thresholds))))
     variants = flag_bright_days(repeated, F.col("threshold"))
     columns = "n bigint, n_high bigint, status string, deviance double, coef array<double>"
     fits = usable(per_sample(with_terms(variants), keys, _fit_and_count_bright, columns))
@@ -69,7 +69,7 @@ def compare_thresholds(days: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
 
 def fit_before_each(days: DataFrame, dates: Sequence[date], column: str) -> DataFrame:
     """A model table with a fit per site and date, named `column`, on the site's days before that date."""
-    variants = spread_sites(days).withColumn(column, F.explode(date_array(dates)))
+    variants = by_site(days).withColumn(column, F.explode(date_array(dates)))
     return fit_sites(variants.where(F.col("datetime") < F.col(column)), ["site_id", column])
 
 
@@ -101,7 +101,7 @@ def leave_one_year_out(days: DataFrame) -> DataFrame:
     days = materialise(days)
     year, logit = F.year("datetime"), logit_of(F.col("coef"))
     other_years = (
-        spread_sites(days)
+        by_site(days)
         .withColumn("years", F.collect_set(year).over(Window.partitionBy("site_id")))
         .withColumn("test_year", F.explode(F.array_remove("years", year)))
     )

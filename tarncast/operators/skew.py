@@ -16,6 +16,7 @@ from tarncast.sources.workspace import materialise
 
 BROADCAST_BYTES = 32 * 2**20
 TASK_ROWS = 200_000
+_LEAST_TASKS = 8
 
 # The list of salted keys is broadcast, so it has this bound. A key beyond it holds under 0.01% of the rows.
 _CROWDED_KEYS = 10_000
@@ -63,6 +64,11 @@ class Lookup:
         return sizes.where(F.col("n_salts") > 1).orderBy(F.desc("n_salts")).limit(_CROWDED_KEYS)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many partitions suit materialised rows, for the steps whose partitions adaptive execution cannot size."""
+    return _LEAST_TASKS + rows.count() // TASK_ROWS
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], task_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit a task, and those of the larger groups; None if there are no such groups."""
     large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys), *keys)

@@ -76,7 +76,8 @@ def site_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bloom readings of the two sites whose ids come first."""
-    return sites.first_sites(observations.series(open_inputs(spark, data_dir).observations), 2).drop("variable")
+    blooms = observations.series(open_inputs(spark, data_dir).observations)
+    return sites.first_sites(blooms.select(*observations.TARGET_KEY, "observation"), 2)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:

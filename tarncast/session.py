@@ -51,8 +51,3 @@ def tune(spark: SparkSession) -> SparkSession:
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether every task runs on this machine."""
     return spark.sparkContext.master.startswith("local")
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
