@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarncast.forecasting.standard import RULES, offending_rows
 from tarncast.forecasting.submissions import FORECAST_KEY, PRECEDENCE, accepted_forecasts, judged_cells, verdicts
+from tarncast.operators.skew import Lookup
 from tarncast.sources import files
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
@@ -28,7 +29,7 @@ def load_submissions(inputs: Inputs, output: str, batch: str) -> KeyedTable:
     changes nothing: its verdict and all its rows go to `rejected/<batch>`. Rows of other files are ignored.
     """
     submissions = inputs.read("submissions")
-    cells = inputs.read("submission_rows").join(submissions, "submission_id", "left_semi")
+    cells = Lookup(submissions.select("submission_id"), "submission_id").select(inputs.read("submission_rows"))
     judged = materialise(verdicts(submissions, cells))
     rows = judged_cells(judged, inputs.read("submission_rows"))
     accepted = accepted_forecasts(rows)

@@ -19,7 +19,7 @@ from tarncast.functions.values import add_up, inverse_logit, log_one_plus_exp
 from tarncast.models import newton
 from tarncast.models.samples import per_sample, with_terms
 from tarncast.models.site_fits import begin_fits, estimates, fit_samples
-from tarncast.operators.skew import TASK_ROWS, split_by_size
+from tarncast.operators.skew import TASK_ROWS, Lookup, split_by_size
 from tarncast.settings import PREDICTORS
 from tarncast.sources.files import save_table
 from tarncast.sources.workspace import fresh_folder, materialise
@@ -110,13 +110,12 @@ def _step_together(samples: DataFrame, keys: list[str], width: int) -> DataFrame
     is_running = F.col("status") == newton.RUNNING
     summed, folder = _likelihood_sums(keys, width), fresh_folder(samples.sparkSession, "searches")
     for step in range(newton.MAX_STEPS):
-        # Written as a table, the searches have a known size, by which Spark chooses how to join them.
         searches = save_table(searches, f"{folder}/{step}")
         running = searches.where(is_running)
-        if running.isEmpty():
+        points = Lookup(running.select(*keys, coef), *keys)
+        if points.is_empty:
             break
-        sums = summed(samples.join(running.select(*keys, coef), keys))
-        advanced = running.join(sums, keys).mapInPandas(_advance_searches, schema)
+        advanced = running.join(summed(points.attach(samples)), keys).mapInPandas(_advance_searches, schema)
         searches = searches.where(~is_running).unionByName(advanced)
     return searches.where(F.col("status") == newton.OK).select(*keys, coef)
 

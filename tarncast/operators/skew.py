@@ -23,7 +23,7 @@ _CROWDED_KEYS = 10_000
 
 
 class Lookup:
-    """A table with one row per key, for joining to raw rows that may crowd on one key.
+    """A table to be joined to raw rows that may crowd on one key.
 
     A table measured to be small is broadcast, and the rows stay where they are. A larger one is joined by
     shuffle, with the rows of each crowded key spread over as many salts as they need.
@@ -123,3 +123,24 @@ def running_totals_in_small_groups(rows: DataFrame, keys: Sequence[str], order:
     so_far = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return rows.withColumns({"below": so_far - F.col(amount), "total": total})
+
+
+def previous_values(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Add `previous`, the `value` of the row before in its group; `value` must not be null.
+
+    The first row of each slice gets the last value of the slice before it.
+    """
+    sliced, _ = ordered_slices(rows, keys, order, task_rows)
+    slice_key = [*keys, "slice"]
+    last_values = sliced.groupBy(*slice_key).agg(F.max_by(value, order).alias(value))
+    handed_on = previous_values_in_small_groups(last_values, keys, "slice", value)
+    within = previous_values_in_small_groups(sliced, slice_key, order, value)
+    placed = within.join(handed_on.select(*slice_key, F.col("previous").alias("handed_on")), slice_key)
+    return placed.select(*rows.columns, F.coalesce("previous", "handed_on").alias("previous"))
+
+
+def previous_values_in_small_groups(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """`previous_values` as a plain window, for groups that are known to fit a task."""
+    return rows.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy(order)))

@@ -18,10 +18,11 @@ from tarncast.functions.dates import as_time, horizon_days
 from tarncast.functions.normal import normal_crps
 from tarncast.functions.values import clamp
 from tarncast.operators.keys import during
+from tarncast.operators.skew import Lookup
 from tarncast.settings import BACKTEST_CUTOFF, BACKTEST_END, BASELINES, BLOOM_PRODUCT, DAILY, Product
 
 _FORECAST_KEY = ("model_id", "site_id", "reference_datetime", "datetime")
-_MOMENT = ["site_id", "datetime"]
+_MOMENT = ["site_id", "valid_time"]
 
 
 def published_forecasts(summaries: DataFrame, product: Product = BLOOM_PRODUCT) -> DataFrame:
@@ -57,16 +58,18 @@ def count_copies(forecasts: DataFrame) -> DataFrame:
     return forecasts.groupBy(*forecasts.columns).agg(F.count("*").alias("copies"))
 
 
-def _at_valid_time(forecasts: DataFrame, targets: DataFrame, how: str) -> DataFrame:
-    moment = ["site_id", "valid_time"]
-    timed = forecasts.withColumn("valid_time", as_time("datetime"))
-    return timed.join(targets.withColumnRenamed("datetime", "valid_time"), moment, how).drop("valid_time")
+def _timed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("valid_time", as_time("datetime"))
 
 
 def _weighted_pairs(forecasts: DataFrame, targets: DataFrame, how: str) -> DataFrame:
-    labels = targets.groupBy(*_MOMENT, "y").agg(F.count("*").alias("n_labels"))
-    pairs = _at_valid_time(count_copies(forecasts), labels, how)
-    return pairs.withColumn("weight", F.col("copies") * F.coalesce("n_labels", F.lit(1))).drop("copies", "n_labels")
+    labels = _timed(targets).groupBy(*_MOMENT, "y").agg(F.count("*").alias("n_labels"))
+    return (
+        _timed(count_copies(forecasts))
+        .join(labels, _MOMENT, how)
+        .withColumn("weight", F.col("copies") * F.coalesce("n_labels", F.lit(1)))
+        .drop("valid_time", "copies", "n_labels")
+    )
 
 
 def labelled_pairs(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -89,16 +92,16 @@ def scored_pairs(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
     return with_crps(labelled_pairs(forecasts.where(F.col("mean").isNotNull() & (F.col("sd") >= 0)), targets))
 
 
-def score_each_target(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
+def score_each_target(forecasts: DataFrame, targets: DataFrame, **limits: int) -> DataFrame:
     """One scored row per forecast and target, with its depth; a forecast without any target stays once.
 
-    Moments without a target get an empty one. That makes the join an inner one, which Spark can split
-    whether it is forecasts or depths that crowd on a moment.
+    Every row is kept, so nothing can be counted first. A `Lookup`, which takes the `limits`, spreads crowded
+    forecasts. Moments without a target get an empty one: the join is then inner, and Spark can split crowded depths.
     """
-    wanted = forecasts.select("site_id", as_time("datetime").alias("datetime")).distinct()
-    unobserved = wanted.join(targets.select(*_MOMENT).distinct(), _MOMENT, "left_anti")
-    padded = targets.select(*_MOMENT, "depth_m", "y").unionByName(unobserved, allowMissingColumns=True)
-    return with_crps(_at_valid_time(forecasts, padded, "inner"))
+    forecasts, targets = _timed(forecasts), _timed(targets).select(*_MOMENT, "depth_m", "y")
+    unobserved = forecasts.select(*_MOMENT).distinct().join(targets.select(*_MOMENT).distinct(), _MOMENT, "left_anti")
+    padded = Lookup(targets.unionByName(unobserved, allowMissingColumns=True), *_MOMENT, **limits)
+    return with_crps(padded.attach(forecasts).drop("valid_time"))
 
 
 def as_probabilities(forecasts: DataFrame) -> DataFrame:

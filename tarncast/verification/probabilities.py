@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.functions.dates import day_of
 from tarncast.functions.values import sum_where, weighted_mean
+from tarncast.operators import skew
 from tarncast.operators.episodes import transitions
-from tarncast.operators.skew import TASK_ROWS, running_totals
 from tarncast.verification.pairing import as_probabilities, count_copies, count_pairs
 
 ALERT_THRESHOLDS_PCT = tuple(range(10, 100, 10))
@@ -57,7 +57,7 @@ def brier_parts(bins: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(pairs: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
+def roc_auc(pairs: DataFrame, keys: Sequence[str], task_rows: int = skew.TASK_ROWS) -> DataFrame:
     """Per key, the chance that an event has a higher probability than a clear day, ties counting half.
 
     It comes from running counts over the distinct probabilities, never from the combinations themselves.
@@ -65,7 +65,7 @@ def roc_auc(pairs: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -
     levels = count_pairs(pairs, [*keys, "p"]).withColumn("n_clear", F.col("n") - F.col("n_events"))
     wins = F.sum(F.col("n_events") * (F.col("below") + F.col("n_clear") / 2))
     return (
-        running_totals(levels, keys, "p", "n_clear", task_rows)
+        skew.running_totals(levels, keys, "p", "n_clear", task_rows)
         .groupBy(*keys)
         .agg(
             F.sum("n_events").alias("n_events"),
@@ -134,18 +134,20 @@ def onset_warnings(forecasts: DataFrame, targets: DataFrame, warning_level: floa
     )
 
 
-def revisions(forecasts: DataFrame) -> DataFrame:
+def revisions(forecasts: DataFrame, task_rows: int = skew.TASK_ROWS) -> DataFrame:
     """Per model and site, how far the mean for one valid time moves from each issue time to the next."""
-    versions = (
-        forecasts.where(F.col("mean").isNotNull())
-        .groupBy("model_id", "site_id", "datetime", "reference_datetime")
-        .agg(F.avg("mean").alias("mean"))
-    )
-    previous = F.lag("mean").over(Window.partitionBy("model_id", "site_id", "datetime").orderBy("reference_datetime"))
+    keys, issued = ["site_id", "datetime", "model_id"], "reference_datetime"
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, issued).agg(F.avg("mean").alias("mean"))
+
+    small, large = skew.split_by_size(forecasts.where(F.col("mean").isNotNull()), keys, task_rows)
+    in_turn = skew.previous_values_in_small_groups(versions(small.repartition(*keys)), keys, issued, "mean")
+    if large is not None:
+        in_turn = in_turn.unionByName(skew.previous_values(versions(large), keys, issued, "mean", task_rows))
     return (
-        versions.withColumn("change", F.col("mean") - previous)
-        .where(F.col("change").isNotNull())
-        .withColumn("size", F.abs(F.round("change", _REVISION_DIGITS)))
+        in_turn.where(F.col("previous").isNotNull())
+        .withColumn("size", F.abs(F.round(F.col("mean") - F.col("previous"), _REVISION_DIGITS)))
         .groupBy("model_id", "site_id")
         .agg(
             F.count("*").alias("n_revisions"),

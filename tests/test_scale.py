@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -73,7 +74,7 @@ def test_scoring_splits_a_crowded_moment_on_either_side(cramped, crowd):
     forecasts, targets = (many, few) if crowd == "forecasts" else (few, many)
     forecasts = forecasts.selectExpr("*", "sin(id) AS mean", "0.1D AS sd", "datetime AS reference_datetime")
     targets = targets.withColumns({"depth_m": F.col("id") / 7, "y": F.lit(1)})
-    for score in (pairing.score_each_target, pairing.scored_pairs):
+    for score in (partial(pairing.score_each_target, broadcast_bytes=0, task_rows=500), pairing.scored_pairs):
         sizes = score(forecasts, targets).withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
         assert max(sizes.field("counts").to_pylist()) < ROWS / 6
 
@@ -114,6 +115,7 @@ def test_ranked_operators_give_the_same_rows_when_their_groups_are_sliced(awkwar
     ]
     for operator, *arguments in operators:
         assert_same_rows(operator(*arguments, task_rows=6), operator(*arguments))
+    assert_same_rows(probabilities.revisions(forecasts, task_rows=2), probabilities.revisions(forecasts))
 
 
 @pytest.mark.parametrize(
