@@ -24,6 +24,7 @@ from tarncast.settings import PREDICTORS, TERMS
 from tarncast.sources.workspace import materialise
 
 THRESHOLDS = (100, 125, 150, 175, 200)
+STATE_LAGS = (1, 3, 7, 14)
 
 _USES = ("uses_wind", "uses_longwave", "uses_high_rad")
 _SUBSETS = tuple(product((False, True), repeat=len(PREDICTORS)))
@@ -121,5 +122,34 @@ def leave_one_year_out(days: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_last_state(days: DataFrame, cutoff: date, lags: Sequence[int] = STATE_LAGS) -> DataFrame:
+    """Per site and lag, the held-out Brier score with the last known state as a further predictor, and without it.
+
+    That state is whether the latest training day at least `lag_days` earlier bloomed at any depth.
+    """
+    keys, predictors = ["site_id", "lag_days"], (*PREDICTORS, "last_state")
+    days, is_early = materialise(days), F.col("datetime") < cutoff
+    by_day, bloomed = Window.partitionBy("site_id").orderBy(F.unix_date("datetime")), F.col("n_events") > 0
+    states = F.array(*(F.last(bloomed).over(by_day.rangeBetween(Window.unboundedPreceding, -lag)) for lag in lags))
+    variants = (
+        days.withColumn("by_lag", F.arrays_zip(F.lit(list(lags)), states))
+        .select(*days.columns, F.inline("by_lag").alias("lag_days", "last_state"))
+        .where(F.col("last_state").isNotNull())
+    )
+    fits = usable(fit_sites(variants.where(is_early), keys, predictors)).select(*keys, "coef")
+    weather_only = fit_sites(days.where(is_early)).select("site_id", F.col("coef").alias("weather_coef"))
+    return (
+        variants.where(~is_early)
+        .join(fits.join(weather_only, "site_id"), keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("n_test"),
+            F.max(F.element_at("coef", -1)).alias("b_last_state"),
+            brier_score(inverse_logit(logit_of(F.col("coef"), predictors))).alias("brier"),
+            brier_score(inverse_logit(logit_of(F.col("weather_coef")))).alias("weather_only_brier"),
+        )
+    )
+
+
 def _is_best(criterion: str) -> Column:
     return (F.col(criterion) - F.min(criterion).over(Window.partitionBy("site_id")) <= _TIE).alias("best")

@@ -16,7 +16,10 @@ from tarncast.sources.workspace import materialise
 
 BROADCAST_BYTES = 32 * 2**20
 TASK_ROWS = 200_000
+
+# Beyond the upper number, scheduling costs more than it gains, so tasks grow instead of multiplying.
 _LEAST_TASKS = 8
+_MOST_TASKS = 100_000
 
 # The list of salted keys is broadcast, so it has this bound. A key beyond it holds under 0.01% of the rows.
 _CROWDED_KEYS = 10_000
@@ -60,13 +63,14 @@ class Lookup:
         return self.attach(rows, "left_anti").select(*rows.columns)
 
     def _crowded_keys(self, rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy(self._key).agg(F.ceil(F.count("*") / self._task_rows).alias("n_salts"))
+        n_salts = F.least(F.ceil(F.count("*") / self._task_rows), F.lit(_MOST_TASKS))
+        sizes = rows.groupBy(self._key).agg(n_salts.alias("n_salts"))
         return sizes.where(F.col("n_salts") > 1).orderBy(F.desc("n_salts")).limit(_CROWDED_KEYS)
 
 
 def task_count(rows: DataFrame) -> int:
     """How many partitions suit materialised rows, for the steps whose partitions adaptive execution cannot size."""
-    return _LEAST_TASKS + rows.count() // TASK_ROWS
+    return min(_LEAST_TASKS + rows.count() // TASK_ROWS, _MOST_TASKS)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], task_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -93,7 +97,7 @@ def ordered_slices(
     largest, total = group_sizes(rows, keys)
     if largest <= task_rows:
         return rows.withColumn("slice", F.lit(0)), 1
-    n_slices = math.ceil(total / task_rows)
+    n_slices = min(math.ceil(total / task_rows), _MOST_TASKS)
     ranged = rows.repartitionByRange(n_slices, *keys, order)
     return materialise(ranged.withColumn("slice", F.spark_partition_id())), n_slices
 

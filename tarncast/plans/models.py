@@ -133,3 +133,8 @@ def residual_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each site model's errors persist, which the ensemble's independent daily noise leaves out."""
     days = materialise(_days(spark, data_dir, TRAINING_START))
     return diagnostics.residual_memory(days, fit_sites(days))
+
+
+def last_state_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site model would gain in the held-out year from knowing the bloom state some days earlier."""
+    return selection.compare_with_last_state(_days(spark, data_dir), BACKTEST_CUTOFF)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarncast.jobs import readings
 from tarncast.jobs.verify import Verification
-from tarncast.operators import episodes, observations, sites, training
+from tarncast.operators import episodes, observations, quality, sites, training
 from tarncast.plans.common import open_inputs
 from tarncast.settings import BACKTEST_CUTOFF
 from tarncast.sources.csv_files import read_csv
@@ -33,6 +33,11 @@ def merge_observation_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.merge_updates(open_inputs(spark, data_dir), fresh_folder(spark, "merge"))
 
 
+def update_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days readings take to arrive, and to stop being corrected, per variable."""
+    return quality.arrival_delays(open_inputs(spark, data_dir).read("observation_updates"))
+
+
 def export_heldout_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export of the targets that verification scores against."""
     return Verification(open_inputs(spark, data_dir), fresh_folder(spark, "heldout")).export_targets()

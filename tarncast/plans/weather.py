@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tarncast.jobs.weather import extract_training_weather, refresh_features
-from tarncast.operators import coverage, inventory, weather
+from tarncast.operators import coverage, inventory, quality, weather
 from tarncast.operators.keys import during
 from tarncast.operators.sites import at_sites, target_sites
 from tarncast.plans.common import ISSUE_DATE, open_inputs
@@ -61,6 +61,12 @@ def refresh_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*weather.SITE_DAY, "n_rows", "air_temperature", "longwave", "cumul_wind", "high_rad")
 
 
+def weather_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and variable, how much past and forecast weather is physically impossible."""
+    inputs = open_inputs(spark, data_dir)
+    return quality.implausible_weather(inputs.weather_history, inputs.weather_runs)
+
+
 def weather_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the needed weather exists for every site and backtest issue date."""
     inputs = open_inputs(spark, data_dir)

@@ -123,6 +123,7 @@ def _readings_and_weather(chance: random.Random) -> tuple[Rows, Rows]:
         readings.append((day + timedelta(microseconds=chance.choice([1, 43_200_000_000])), "alder", 1.5, BLOOM, 1.0))
         readings.append((day, "no_target", 1.5, "water_temp_c", 12.25))
         history += [(day - timedelta.resolution, site, "relative_humidity", 0.5) for site in ("alder", "no_target")]
+    history += [(day, "no_target", "air_temperature", value) for day, value in zip(sampled, (180.0, -999.0, 21.5))]
     return readings, history
 
 
@@ -193,6 +194,7 @@ def _submissions(chance: random.Random) -> tuple[Rows, Rows]:
         "site_id": ["alder ", "na"],
         "project_id": ["other"],
     }
+    # Made up to break one rule each.
     faulty = {
         "prediction": ["1.0001", "NaN", "1e999", "0.5d", "0x1p-1", " 0.5", "0.5\n", "٠.٥", "error " * 5000],
         "datetime": ["2025-07-02", "2025-02-30", "2025-7-3", "2025-07-03T00:00:00Z", "2025-07-04", "NA"],
@@ -211,7 +213,7 @@ def _submissions(chance: random.Random) -> tuple[Rows, Rows]:
     return submissions, cells
 
 
-# Raw CSV lines and the status that each should get; None for those that are skipped.
+# Raw CSV lines, made up and damaged on purpose, and the status that each should get; None if it is skipped.
 LINES = {
     "datetime,site_id,depth_m,variable,observation": None,
     "": None,

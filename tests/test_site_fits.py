@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,9 +16,10 @@ from tarncast.jobs.site_models import fit_every_site, store_models
 from tarncast.models.samples import BATCH_ROWS
 from tarncast.models.site_fits import fit_sites, load_models, usable, with_centres
 from tarncast.operators.training import training_days, training_rows
+from tarncast.plans.models import last_state_gain
 from tarncast.settings import PREDICTORS
 from tests import brute_force
-from tests.comparing import frame
+from tests.comparing import defined, frame
 from tests.simulated import DAYS, days_of, simulated_site
 from tests.tables import FITTED_SITES, rows_of
 
@@ -93,6 +95,21 @@ def test_fits_are_identical_whatever_the_order_partitioning_and_company(spark):
         assert (model.coef, model.se) == (list(together.coef[model.site_id]), list(together.se[model.site_id]))
 
 
+def test_last_state_gain_equals_plain_fits_with_one_more_column(spark, awkward_dir):
+    rows = defined(awkward_dir, "training_table")
+    found = last_state_gain(spark, awkward_dir).collect()
+    assert {(row.site_id, row.lag_days) for row in found} == set(product(FITTED_SITES, (1, 3, 7, 14)))
+    for site, lag, *scores in found:
+        own = rows[rows.site_id == site]
+        states = own.groupby("datetime").y.max()
+        last = np.array([next(iter(states[: day - timedelta(days=lag)][::-1]), np.nan) for day in own.datetime])
+        x, y, late = np.column_stack([brute_force.design(own), last]), own.y.to_numpy(), own.held_out.to_numpy()
+        coef, _ = brute_force.logistic(x[~late & (last >= 0)], y[~late & (last >= 0)])
+        plain, _ = brute_force.logistic(x[~late, :-1], y[~late])
+        briers = [((brute_force.expit(logit) - y)[late] ** 2).mean() for logit in (x @ coef, x[:, :-1] @ plain)]
+        assert scores == pytest.approx([late.sum(), coef[-1], *briers], rel=1e-7)
+
+
 def test_centres_round_half_to_even(spark):
     models = rows_of(spark, [([0.125, 0.375, -0.004, 1.0],)], "coef array<double>")
     assert with_centres(models).first().centre == [0.12, 0.38, 0.0, 1.0]
