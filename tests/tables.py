@@ -133,7 +133,7 @@ def _weather_runs(chance: random.Random) -> Iterator[tuple]:
     cells = [(site, run, lead, member) for site, run in whole for lead, member in product(range(33), range(31))]
     short_runs = [date(2026, 1, 31), date(2025, 6, 24), date(2025, 3, 1)]
     cells += product(["short_run"], short_runs, range(-1, 9), range(-1, 33))
-    cells += product([QUOTED], [date(2024, 12, 31)], [1, 2, 5], [30])
+    cells += product([QUOTED], [date(2024, 12, 31), date(2025, 1, 1)], [1, 2, 5], [30])
     for site, run, lead, member in cells:
         weather = _weather(chance) | ({"shortwave": None} if (site, lead) == (TWO_LINES, 4) else {})
         valid = datetime(run.year, run.month, run.day, chance.choice([0, 23])) + lead * DAY

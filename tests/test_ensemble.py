@@ -78,6 +78,13 @@ def test_noise_is_fresh_for_every_day_and_member(members):
     np.testing.assert_allclose(z.cov(), np.eye(31), atol=0.15)
 
 
+def test_another_issue_date_keeps_the_coefficients_but_not_the_noise(weather, models, members):
+    reissued = frame(ensemble.simulate(weather.withColumn("reference_datetime", F.lit(date(2026, 1, 1))), models))
+    both = members.merge(reissued, on=["site_id", "datetime", "parameter"], validate="1:1")
+    np.testing.assert_array_equal(both.probability_x, both.probability_y)
+    assert abs(both.noise_x.corr(both.noise_y)) < 0.02
+
+
 def test_members_depend_on_the_seed_and_on_nothing_else(weather, models):
     is_alder = F.col("site_id") == "alder"
     among_all = ensemble.simulate(weather, models).where(is_alder)
