@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Multiples of 2**-40 in [0, 1] add up without any rounding error, for up to 8192 of them.
-_EXACT_GRID = float(2**40)
+# Multiples of 2**-39 in [0, 1] add up without any rounding error, for up to 16384 of them.
+_EXACT_GRID = float(2**39)
 
 
 def as_column(value: Column | str) -> Column:

@@ -17,8 +17,8 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path, self._jvm = path, spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, name: str = "") -> bool:
@@ -31,9 +31,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
-        matches = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self._path)}/{pattern}")) or ()
+        matches = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self._path)}/{pattern}"))
+        if not matches:
+            return []
+        # Joined on the Java side, any number of paths reach Python in one call.
+        paths = self._jvm.scala.Predef.genericWrapArray(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches))
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths.mkString("\0").split("\0"))
 
     def finished(self, marker: str = FINISHED_MARKER) -> list[str]:
         """The subfolders that hold the marker, sorted. A half-written one has none."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,7 @@ class KeyedTable:
     version: Sequence[str] = ()
     snapshot_every: int = 20
     snapshot_share: float = 0.1
+    _seen_finished: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def shaped_like(cls, rows: DataFrame, path: str, keys: Sequence[str], **options) -> KeyedTable:
@@ -145,7 +146,11 @@ class KeyedTable:
         return unchanged.unionByName(newest_per_key(changes, self.keys, self.version or [_NUMBER]))
 
     def _folders(self) -> list[str]:
-        return files.Folder(self.spark, self.path).finished()
+        """The finished folders, in order. One that was seen finished is not probed again."""
+        root, seen = files.Folder(self.spark, self.path), self._seen_finished
+        folders = [name for name in root.find("*") if name in seen or root.exists(f"{name}/{files.FINISHED_MARKER}")]
+        seen.update(folders)
+        return folders
 
     def _folder_of(self, batch: str) -> str | None:
         label = _label(batch)

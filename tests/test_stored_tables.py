@@ -63,6 +63,7 @@ def test_half_written_batch_does_not_count_and_a_repeated_one_is_skipped(spark,
 
     assert (merge("first", 1), merge("second", 2), merge("first", 3)) == (1, 2, 2)
     next(tmp_path.glob("*-second/_SUCCESS")).unlink()
+    table = KeyedTable.open(spark, str(tmp_path))
     assert table.read().first().value == 1
     assert merge("second", 4) == 4
     with pytest.raises(ValueError, match="batch name"):
