@@ -9,8 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from tarncast.sources.workspace import materialise
 
@@ -38,7 +39,7 @@ class Lookup:
         self.table = materialise(table)
         self._key = list(key)
         self._task_rows = task_rows
-        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        size = self.table.agg(F.sum(_row_bytes(table.schema))).first()[0] or 0
         self.is_empty, self._is_small = size == 0, size <= broadcast_bytes
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -68,6 +69,17 @@ class Lookup:
         return sizes.where(F.col("n_salts") > 1).orderBy(F.desc("n_salts")).limit(_CROWDED_KEYS)
 
 
+def _row_bytes(schema: StructType) -> Column:
+    """About what a row takes in memory: a slot per column, and the contents of the columns that vary in length."""
+    size = F.lit(8 * (len(schema) + 1)).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
+
+
 def task_count(rows: DataFrame) -> int:
     """How many partitions suit materialised rows, for the steps whose partitions adaptive execution cannot size."""
     return min(_LEAST_TASKS + rows.count() // TASK_ROWS, _MOST_TASKS)

@@ -40,14 +40,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Give a session those of the tuning settings that it has left open, and return it."""
-    for name, value in (TUNING | (SINGLE_MACHINE_TUNING if is_single_machine(spark) else {})).items():
+def tune(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
+    """Give a session those of the tuning settings, and of `more`, that it has left open, and return it."""
+    settings = TUNING | (SINGLE_MACHINE_TUNING if is_single_machine(spark) else {}) | dict(more or {})
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether every task runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether every task runs in this process's own JVM, and so sees its folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -29,6 +29,14 @@ class Folder:
         """Whether the path is a single file after all."""
         return self._file_system.isFile(self._at(""))
 
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._file_system.makeQualified(self._at("")).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder, and those above it."""
+        self._file_system.mkdirs(self._at(""))
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         matches = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self._path)}/{pattern}"))

@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
+import os
 import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarncast.session import is_single_machine
+from tarncast.sources.files import escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "TARNCAST_WORK_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names, made ready for checkpoints. Only a local session may omit it."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir() or ""
-    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
-        configured = configured.rstrip("/")
-        if f"{urlsplit(configured).path}/" not in in_use:
-            context.setCheckpointDir(configured)
-        return configured
-    if not in_use:
-        context.setCheckpointDir(_temporary_folder(spark))
-    return context.getCheckpointDir()
+    """The folder that `spark.checkpoint.dir` names, made ready for checkpoints.
+
+    Only a local session may leave it unset. It then works where TARNCAST_WORK_DIR says, or else in its warehouse.
+    """
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not folder and not is_single_machine(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    folder = folder or os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work"
+    folder = folder.rstrip("/")
+    if f"{urlsplit(folder).path}/" not in (spark.sparkContext.getCheckpointDir() or ""):
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,9 +41,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _temporary_folder(spark: SparkSession) -> str:
-    if not is_single_machine(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="tarncast-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, into a Parquet table. Unlike a checkpoint, it is compressed and read column by column."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
