@@ -10,8 +10,9 @@ from collections.abc import Mapping
 
 import numpy as np
 
-# The linear program stops when it is provably within this share of its optimum.
+# The linear program stops when it is provably within this share of its optimum, or within this part of one bin.
 TOLERANCE = 1e-4
+_NEGLIGIBLE_BINS = 0.25
 
 
 def cutting_patterns(demand: Mapping[int, int], capacity: int) -> Counter[tuple[int, ...]]:
@@ -42,17 +43,16 @@ def relaxed_solution(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
     This is the revised simplex method. Its dual prices value each width, and a knapsack finds the patterns that are
     worth more than the one bin they cost.
     """
-    patterns = np.diag(capacity // widths)
     # Distinct tiny surpluses rule out ties, on which the simplex method can cycle.
     target = demand + 1e-6 * np.sqrt(np.arange(2, len(widths) + 2)) * max(1, demand.max() / 1e6)
-    bound = target @ widths / capacity
+    patterns, bound = _first_basis(widths, target, capacity), target @ widths / capacity
     while True:
         inverse = np.linalg.inv(patterns.T)
         usage, prices = np.maximum(inverse @ target, 0), inverse.sum(axis=0)
         offers = _best_patterns(widths, prices, capacity)
         worth = offers @ prices
         bound = max(bound, usage.sum() / worth.max())
-        if usage.sum() <= bound * (1 + TOLERANCE):
+        if usage.sum() - bound <= max(TOLERANCE * bound, _NEGLIGIBLE_BINS):
             return patterns, usage
         enough = 1 + (worth.max() - 1) / 4
         for _ in widths:
@@ -70,6 +70,20 @@ def relaxed_solution(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
                 break
 
 
+def _first_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Feasible patterns to start from. Each is filled widest first and uses up one width, so they are independent."""
+    patterns, left, wanted = np.zeros((len(widths), len(widths)), int), demand.copy(), np.ones(len(widths), bool)
+    for pattern in patterns:
+        room = capacity
+        while (fitting := np.flatnonzero(wanted & (widths <= room))).size:
+            pattern[fitting[-1]], room = divmod(room, widths[fitting[-1]])
+        held = np.flatnonzero(pattern)
+        used_up = held[(left[held] / pattern[held]).argmin()]
+        left -= left[used_up] / pattern[used_up] * pattern
+        wanted[used_up] = False
+    return patterns
+
+
 def _best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each width, the dearest pattern that holds it, from one unbounded knapsack table."""
     worth, contents = np.zeros(capacity + 1), np.zeros((capacity + 1, len(widths)))
