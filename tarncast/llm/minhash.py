@@ -55,7 +55,7 @@ class MinHash:
         """
         n_batches, t = math.ceil(self.n_bands * self.band_hashes / self.batch_hashes), self.percent / 100
         compared = range(self.batch_hashes, (n_batches + 1) * self.batch_hashes, self.batch_hashes)
-        posteriors = [accumulate(_binomial(m, n + 1, t) for m in range(n)) for n in compared]
+        posteriors = [accumulate([_binomial(m, n + 1, t) for m in range(n)]) for n in compared]
         return [sum(p < self.miss_probability / n_batches for p in posterior) for posterior in posteriors]
 
     def shingle_sets(self, documents: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
