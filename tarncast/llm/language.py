@@ -47,7 +47,8 @@ class Spectrum:
 
     def presence(self, texts: Sequence[str]) -> np.ndarray:
         """A 0/1 matrix with a row for each text and a column for each slot."""
-        padding = " " * (self.longest - 1)
+        # With this much padding, an n-gram that runs from one text into the next is only spaces, which both have.
+        padding = " " * self.longest
         padded = [padding + text.lower() + padding for text in texts]
         codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
         row_starts = np.repeat(np.arange(len(texts)) << self.bits, [len(text) for text in padded])
