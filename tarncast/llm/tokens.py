@@ -72,6 +72,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == 0x20) | (data[:-1] == 0x0A)
         is_cut[:-2] &= self._opens_word[data[1:]]
+        is_cut[origins - 1] = False
         is_cut[origins] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         coded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
