@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from tarncast.functions.draws import random_stream
 from tarncast.models import newton
 from tarncast.models.samples import BATCH_ROWS, Samples, per_sample, with_terms
-from tarncast.models.site_fits import by_term, fit_samples
-from tarncast.operators.skew import TASK_ROWS, group_sizes
+from tarncast.models.site_fits import by_term, fit_samples, solve
 from tarncast.settings import DEFAULT_SEED
 from tarncast.sources.workspace import materialise
 
 INTERVAL = (0.05, 0.95)
 
+# Part of the random layout, so it never follows the data. A hundred million sites make blocks of under a million.
+_SITE_BLOCKS = 128
+
 
 def _generator(stream: int) -> np.random.Generator:
     return np.random.default_rng(int(stream) % 2**64)
@@ -33,8 +35,7 @@ def _refit(site: Samples, copies: np.ndarray, start: np.ndarray) -> np.ndarray:
     resamples = Samples(
         site.terms.take(days, axis=1), site.trials[days] * counts, site.events[days] * counts, (copies > 0).sum(axis=1)
     )
-    search = newton.begin(np.tile(start, (len(copies), 1)))
-    search = newton.maximise(lambda coef, which: resamples.only(which).curve(coef), search)
+    search = solve(resamples, newton.begin(np.tile(start, (len(copies), 1))))
     return search.coef[search.status == newton.OK]
 
 
@@ -43,7 +44,7 @@ def _resample_days(samples: Samples, keys: pa.StructArray, resamples: int) -> di
     coef, places = fits["coef"], np.arange(len(keys))
     n_ok, bounds = np.zeros(len(keys), dtype=np.int64), np.full((len(INTERVAL), *coef.shape), np.nan)
     for place in places[fits["status"] == newton.OK]:
-        site, n_days = samples.only(places == place), samples.sizes[place]
+        site, n_days = samples.group(place), samples.sizes[place]
         drawn = _generator(keys[place]["stream"].as_py()).integers(n_days, size=(resamples, n_days))
         copies = np.stack([np.bincount(days, minlength=n_days) for days in drawn])
         batches = np.array_split(copies, min(resamples, 1 + np.count_nonzero(copies) // BATCH_ROWS))
@@ -81,24 +82,23 @@ def _draw_from_block(sites: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
     """Per resample, the count and total of the differences drawn from one block. Resample 0 is the block itself."""
     values = sites.sort_values("site_id")["difference"].to_numpy()
     model_id, draws, stream = (share[name].iloc[0] for name in ("model_id", "draws", "stream"))
-    generator = _generator(stream)
-    totals = [values.sum(), *(values[generator.integers(len(values), size=count)].sum() for count in draws)]
+    generator, totals = _generator(stream), [values.sum()]
+    for some in np.array_split(draws, min(len(draws), 1 + draws.sum() // BATCH_ROWS)):
+        drawn = values[generator.integers(len(values), size=some.sum())]
+        totals.extend(np.bincount(np.repeat(np.arange(len(some)), some), drawn, len(some)))
     counts = [len(values), *draws]
     return pd.DataFrame({"model_id": model_id, "resample": range(len(totals)), "n": counts, "total": totals})
 
 
-def mean_interval(
-    differences: DataFrame, seed: int = DEFAULT_SEED, resamples: int = 1000, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def mean_interval(differences: DataFrame, seed: int = DEFAULT_SEED, resamples: int = 1000) -> DataFrame:
     """Per model, the mean `difference` over its sites, with a 90% interval from resampling the sites.
 
-    A model's sites are hashed into blocks that fit a task. Each resample first shares its draws among the
+    A model's sites are hashed into a fixed set of blocks. Each resample first shares its draws among the
     blocks by their sizes, then every block draws its share from its own sites. Together that is exactly
     sampling with replacement.
     """
     differences = materialise(differences)
-    most_sites, _ = group_sizes(differences, ["model_id"])
-    block = F.pmod(F.xxhash64("site_id"), F.lit(1 + most_sites // task_rows))
+    block = F.pmod(F.xxhash64("site_id"), F.lit(_SITE_BLOCKS))
     block_key, sites = ["model_id", "block"], differences.withColumn("block", block)
     shares = (
         sites.groupBy(*block_key)

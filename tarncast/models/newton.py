@@ -3,10 +3,10 @@
 The search sees only sums over the data (`Curve`), so it serves fits whose sums numpy takes inside one
 task as well as fits whose sums are Spark aggregations.
 
-It also decides whether a finite maximum exists. If a Newton step moves every logit by less than 1, the
-residuals after that step keep their signs and are orthogonal to the terms, which rules out separation
-(Stiemke's lemma). So on separated data, completely or quasi-completely, the steps never shrink, and
-vanishing steps are the test of convergence. A settled deviance is not: separated fits reach one too.
+If a Newton step moves every logit by less than 1, the residuals after that step keep their signs and are
+orthogonal to the terms, which rules out separation (Stiemke's lemma). So vanishing steps prove a finite
+maximum. A settled deviance does not: separated fits reach one too. A search whose steps do not vanish ends as
+`not_converged`, and it is for the rows to say whether they are separated.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ TOO_FEW_ROWS = "too_few_rows"
 SINGLE_CLASS = "single_class"
 SINGULAR = "singular"
 SEPARATED = "separated"
+NOT_CONVERGED = "not_converged"
 RUNNING = "running"
 
 MAX_STEPS = 60
@@ -30,13 +31,20 @@ _SETTLED_LOGIT = 1e-4
 _ROUNDING_SLACK = 1e-10
 
 # Limits on the least eigenvalue of the information matrix, scaled to a unit diagonal. Below the first at
-# the start, the terms are dependent. Below the second later on, the search has run off to infinity.
+# the start, the terms look dependent. Below the second later on, no further step can be trusted.
 _DEPENDENT = 1e-11
 _FLAT = 1e-14
 
 
+class NotConverged(ArithmeticError):
+    """An iteration reached its limit before it settled."""
+
+
 class Curve(NamedTuple):
-    """Per problem, the log-likelihood at a point, its derivatives, and each term's greatest absolute value."""
+    """Per problem, the log-likelihood at a point and its derivatives.
+
+    `reach` is each term's greatest absolute value among the rows that are not yet certain to the last bit.
+    """
 
     value: np.ndarray
     gradient: np.ndarray
@@ -84,29 +92,29 @@ def advance(search: Search, curve: Curve) -> Search:
         step = (covariance * curve.gradient[:, None, :]).sum(axis=2)
         logit_change = (np.maximum(np.abs(step), np.abs(search.step)) * curve.reach).sum(axis=1)
 
-    status = search.status.copy()
+    status, is_flat = search.status.copy(), better & (least_eigenvalue < _FLAT)
     status[better & (logit_change < _SETTLED_LOGIT)] = OK
-    status[better & (least_eigenvalue < _FLAT)] = SEPARATED
+    status[is_flat] = NOT_CONVERGED
     status[at_start & (least_eigenvalue < _DEPENDENT)] = SINGULAR
     return Search(
         status=status,
         point=np.where(better[:, None], search.coef, search.point),
-        step=np.where(better[:, None], step, search.step / 2),
+        step=np.where((better & ~is_flat)[:, None], step, search.step / 2),
         value=np.where(better, curve.value, search.value),
         covariance=covariance,
     )
 
 
-def maximise(curve_at: Callable[[np.ndarray, np.ndarray], Curve], search: Search) -> Search:
+def maximise(curve_at: Callable[[np.ndarray, np.ndarray], Curve], search: Search, steps: int = MAX_STEPS) -> Search:
     """Run a search to its end. `curve_at(coef, which)` evaluates the problems that the mask `which` selects."""
-    for _ in range(MAX_STEPS):
+    for _ in range(steps):
         which = search.status == RUNNING
         if not which.any():
             break
         running = Search(*(field[which] for field in search))
         for field, update in zip(search, advance(running, curve_at(running.coef, which))):
             field[which] = update
-    search.status[search.status == RUNNING] = SEPARATED
+    search.status[search.status == RUNNING] = NOT_CONVERGED
     return search
 
 

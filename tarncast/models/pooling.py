@@ -34,7 +34,7 @@ _LONGWAVE_UNIT = 100.0
 _POPULATION_MEAN_SD = 10.0
 _IMAGINARY_DEVIATION = 0.5
 _POPULATION_TOLERANCE = 2e-3
-_MAX_POPULATION_PASSES = 40
+_MAX_POPULATION_PASSES = 200
 _NORMAL_95 = 1.6448536269514722
 
 _SETTLED_INTERCEPT = 1e-11
@@ -137,7 +137,8 @@ def shared_slopes(days: DataFrame) -> DataFrame:
 
         start = newton.begin(np.zeros((1, width)))
         search = newton.maximise(lambda coef, _: single_curve(sites_at(coef[0]).agg(*totals)), start)
-        found = search.status[0] == newton.OK
+        if not (found := search.status[0] == newton.OK):
+            logger.warning("there are no shared slopes: their search ended as %s", search.status[0])
         sites = sites_at(search.coef[0] if found else np.zeros(width))
         return materialise(sites.select("site_id", "n", F.when(F.lit(found), F.col("coef")).alias("coef")))
 
@@ -212,8 +213,7 @@ def _learn_population(samples: DataFrame, width: int) -> tuple[np.ndarray, np.nd
         mean, sd = mean + step / max(1.0, np.abs(step).max() / 2), new_sd
         if change < _POPULATION_TOLERANCE:
             return mean, sd
-    logger.warning("the population estimates were still moving after %d passes", _MAX_POPULATION_PASSES)
-    return mean, sd
+    raise newton.NotConverged(f"the population estimates were still moving after {_MAX_POPULATION_PASSES} passes")
 
 
 def hierarchical(days: DataFrame, sites: DataFrame) -> DataFrame:
@@ -222,6 +222,7 @@ def hierarchical(days: DataFrame, sites: DataFrame) -> DataFrame:
     One row per site and term. `population_mean` and `between_site_sd` are learnt from all sites.
     `estimate`, `std_error` and the 90% interval describe the site's posterior in the Laplace approximation,
     given those two. `pooling` runs from 0, where the site's own data decide, to 1, where it has none.
+    Raises `NotConverged` rather than return population estimates that are still moving.
     """
     width = len(SCALED_TERMS)
     with _held_by_site(days) as held:

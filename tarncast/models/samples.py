@@ -71,6 +71,11 @@ class Samples:
         rows = self.per_row(which)
         return Samples(self.terms.compress(rows, axis=1), self.trials[rows], self.events[rows], self.sizes[which])
 
+    def group(self, place: int) -> Samples:
+        """One of the groups."""
+        rows = slice(self.starts[place], self.starts[place] + self.sizes[place])
+        return Samples(self.terms[:, rows], self.trials[rows], self.events[rows], self.sizes[place : place + 1])
+
     def logit(self, coef: np.ndarray) -> np.ndarray:
         """Each row's logit under its group's coefficients."""
         return (self.terms * self.per_row(coef)).sum(axis=0)
@@ -96,7 +101,8 @@ class Samples:
         information = np.empty((*coef.shape, len(self.terms)))
         for i, j in combinations_with_replacement(range(len(self.terms)), 2):
             information[:, i, j] = information[:, j, i] = self.total(weighted[i] * self.terms[j])
-        return Curve(self.total(value), self.total(self.terms * residual), information, self.greatest(abs(self.terms)))
+        reach = self.greatest(abs(self.terms) * (variance > 0))
+        return Curve(self.total(value), self.total(self.terms * residual), information, reach)
 
 
 def per_sample(

@@ -2,7 +2,7 @@
 
 A model table has the group's keys and `n`, `n_events`, `status`, `coef`, `se`, `covariance` (row by row), `sigma`
 and `deviance`. Arrays start with the intercept. Everything after the status is null unless that is ok, so a
-degenerate site never fails a job.
+degenerate site never fails a job. `not_converged` is left for numbers beyond floating point, such as infinite weather.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarncast.functions.values import inverse_logit
-from tarncast.models import newton
+from tarncast.models import awkward_fits, newton
 from tarncast.models.samples import Samples, logit_of, per_sample, with_terms
 from tarncast.settings import PREDICTORS, STANDARD_DESIGN, TERMS
 
@@ -46,11 +46,22 @@ def estimates(search: newton.Search) -> dict[str, np.ndarray]:
     }
 
 
+def solve(samples: Samples, start: newton.Search) -> newton.Search:
+    """Search all groups together, then give each that this leaves unsolved a closer look."""
+    search = newton.maximise(lambda coef, which: samples.only(which).curve(coef), start)
+    for place in np.flatnonzero((search.status == newton.SINGULAR) | (search.status == newton.NOT_CONVERGED)):
+        group = samples.group(place)
+        found = awkward_fits.fit(group.terms, group.trials, group.events, group.likelihood)
+        search.status[place], search.point[place], search.covariance[place], search.value[place] = found
+        search.step[place] = 0.0
+    return search
+
+
 def fit_samples(samples: Samples, min_rows: int = MIN_ROWS) -> dict[str, np.ndarray]:
     """The maximum-likelihood fit of each group, as the columns of a model table."""
     n, n_events = samples.total(samples.trials), samples.total(samples.events)
     start = begin_fits(n, n_events, len(samples.terms), min_rows)
-    fits = estimates(newton.maximise(lambda coef, which: samples.only(which).curve(coef), start))
+    fits = estimates(solve(samples, start))
     # At the maximum, a group's residuals average 0.
     fitted = 0.5 + 0.5 * np.tanh(samples.logit(fits["coef"]) / 2)
     squares = samples.total(samples.events * (1 - fitted) ** 2 + (samples.trials - samples.events) * fitted**2)

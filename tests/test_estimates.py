@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 
 from tarncast.models.bootstrap import coefficient_intervals, mean_interval
-from tarncast.operators.skew import TASK_ROWS
 from tarncast.plans import skill, weather
 from tarncast.settings import TERMS
 from tests import brute_force
@@ -65,14 +65,15 @@ def test_skill_interval_is_centred_on_the_mean_over_sites(spark, sample_dir):
     assert found.mean_difference.between(found.ci_low, found.ci_high).all()
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 4])
-def test_resampling_in_blocks_is_plain_resampling(spark, task_rows):
+def test_resampling_in_blocks_is_plain_resampling_and_no_model_affects_another(spark):
     generator = np.random.default_rng(0)
     values = generator.exponential(size=40)
     rows = [("skewed", f"site{number}", value) for number, value in enumerate(values)] + [("alone", "site0", 0.25)]
     differences = rows_of(spark, rows, "model_id string, site_id string, difference double")
-    found = mean_interval(differences, task_rows=task_rows).toArrow()
-    assert_same_rows(found, mean_interval(differences.repartition(5), task_rows=task_rows), tolerance=1e-12)
+    found = mean_interval(differences).toArrow()
+    large = spark.range(210_000).selectExpr("'large'", "string(id)", "sin(id)")
+    in_company = mean_interval(differences.union(large).repartition(5)).toArrow()
+    assert_same_rows(found, in_company.filter(pc.field("model_id") != "large"), tolerance=1e-12)
 
     bounds = found.to_pandas().set_index("model_id")[["ci_low", "ci_high"]]
     means = generator.choice(values, size=(50_000, len(values))).mean(axis=1)

@@ -9,6 +9,7 @@ import pytest
 from tarncast.models import pooling
 from tarncast.models.challenger import Challenger
 from tarncast.models.large_fits import fit_pooled
+from tarncast.models.newton import NotConverged
 from tarncast.plans import models
 from tests import brute_force
 from tests.comparing import assert_same_rows, defined, frame
@@ -102,3 +103,9 @@ def test_challenger_learns_a_bend_and_repeats_itself_after_saving(spark, tmp_pat
     predicted = Challenger.load(spark, f"{tmp_path}/challenger").predict(unseen)
     assert frame(predicted).eval("(probability - n_events) ** 2").mean() < 0.05
     assert_same_rows(predicted, Challenger.train(days.repartition(3)).predict(unseen), tolerance=1e-12)
+
+
+def test_population_estimates_that_are_still_moving_are_never_returned(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(pooling, "_MAX_POPULATION_PASSES", 2)
+    with pytest.raises(NotConverged):
+        models.hierarchical_site_model(spark, awkward_dir)

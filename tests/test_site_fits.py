@@ -13,8 +13,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from tarncast.jobs.site_models import fit_every_site, store_models
+from tarncast.models.large_fits import fit_pooled
 from tarncast.models.samples import BATCH_ROWS
-from tarncast.models.site_fits import fit_sites, load_models, usable, with_centres
+from tarncast.models.site_fits import fit_sites, load_models, with_centres
 from tarncast.operators.training import training_days, training_rows
 from tarncast.plans.models import last_state_gain
 from tarncast.settings import PREDICTORS
@@ -77,10 +78,29 @@ def test_a_single_overlap_is_enough_for_a_finite_fit(spark):
     np.testing.assert_allclose(x[:, [0, 2]].T @ (y - brute_force.expit(x[:, [0, 2]] @ fit.coef)), 0, atol=1e-6)
 
 
-def test_absurd_weather_never_fails_the_job(spark):
-    sites = {name: simulated_site(np.random.default_rng(2), 60) for name in ("huge", "infinite", "plain")}
-    sites["huge"][0][0, 2], sites["infinite"][0][0, 1] = 1e300, math.inf
-    assert [row.site_id for row in usable(fit_sites(days_of(spark, sites))).collect()] == ["plain"]
+def test_fill_values_and_rescaling_leave_a_site_usable(spark):
+    x, y = simulated_site(np.random.default_rng(2), 400)
+    sites = {"narrow": (x * [1, 1, 0.001 / 40, 1] + [0, 0, 300, 0], y), "plain": (x, y)}
+    for value, label in product((1e15, 9.999e20, 9.969e36, 1e300, math.inf), (True, False)):
+        sites[f"{value} {label}"] = np.vstack([x, [1, 2, value, 0]]), np.append(y, label)
+    fits = {fit.site_id: fit for fit in fit_sites(days_of(spark, sites)).collect()}
+    assert {site: fit.status for site, fit in fits.items()} == {s: "not_converged" if "inf" in s else "ok" for s in sites}
+    for site in (site for site in sites if "inf" not in site):
+        terms, labels = sites[site]
+        signs = np.where(labels, 1, -1)
+        pulls = terms.T * signs * np.exp(-np.logaddexp(0, signs * (terms @ fits[site].coef)))
+        np.testing.assert_allclose(pulls.sum(axis=1) / np.abs(pulls).sum(axis=1), 0, atol=1e-8)
+    # A row that the fit gets right with certainty tells nothing, and a unit changes only its own slope.
+    assert fits["9.969e+36 True"].coef + fits["9.969e+36 True"].se == pytest.approx(fits["plain"].coef + fits["plain"].se)
+    assert fits["narrow"].se[1:] == pytest.approx(np.multiply(fits["plain"].se[1:], [1, 40 / 0.001, 1]))
+
+
+def test_a_fit_over_many_tasks_tells_separation_from_a_fill_value(spark):
+    x, y = simulated_site(np.random.default_rng(2), 200)
+    filled = fit_pooled(days_of(spark, {"a": (np.vstack([x, [1, 2, 1e15, 0]]), np.append(y, True))})).first()
+    assert filled.coef == pytest.approx(brute_force.logistic(x, y)[0])
+    for labels in (x[:, 2] > 300, y | (x[:, 3] > 0)):
+        assert fit_pooled(days_of(spark, {"a": (x, labels)})).first().status == "separated"
 
 
 def test_fits_are_identical_whatever_the_order_partitioning_and_company(spark):
