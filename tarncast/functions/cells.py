@@ -15,8 +15,20 @@ MISSING = "NA"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)?"
+_CLOCK = r"[0-9]{2}:[0-9]{2}"
+_ISO_TIME = rf"{_DATE}(?:[T ]{_CLOCK}(?::[0-9]{{2}}(?:\.[0-9]++)?+(?:Z|[+-]{_CLOCK})?+)?+)?+"
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+# How a file may write each type. Spark's own casts also take `2025` for a date and `1d` for a number.
+_SPELLINGS = {
+    "double": rf"(?:{_NUMBER}|NaN|[+-]?+Inf(?:inity)?+)",
+    "int": "[+-]?+[0-9]++",
+    "bigint": "[+-]?+[0-9]++",
+    "boolean": "(?i:true|false)",
+    "date": _DATE,
+    "timestamp_ntz": _ISO_TIME,
+}
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
@@ -38,6 +50,11 @@ def present(cell: Column | str) -> Column:
     return F.when(~is_missing(cell), as_column(cell))
 
 
+def is_damaged(cell: Column | str, data_type: str) -> Column:
+    """Whether a cell is neither missing nor a proper value of a type other than text."""
+    return ~is_missing(cell) & _parse(cell, _SPELLINGS[data_type], data_type).isNull()
+
+
 def parse_number(cell: Column | str) -> Column:
     """An ASCII decimal with optional sign and exponent. Words such as NaN and Inf are no numbers."""
     return _parse(cell, _NUMBER, "double")

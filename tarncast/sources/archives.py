@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarncast.settings import BASELINES, BLOOM_PRODUCT, DAILY, Product
-from tarncast.sources import files, schemas
+from tarncast.sources import deliveries, files, schemas
 
 _SUMMARY_LEVELS = ("project_id", "duration", "variable", "model_id")
 _ISSUE_DATE = "reference_datetime"
 
 
-def write_weather_runs(runs: DataFrame, root: str) -> None:
-    """Store ensemble weather in one folder per run date. A run delivered again replaces itself."""
-    _write(runs, root, "run_date")
+def add_weather_runs(runs: DataFrame, root: str, delivery: str | None = None) -> bool:
+    """Add a delivery of ensemble weather, by run date. A later piece of a run joins the earlier ones."""
+    return deliveries.add(runs, root, ["run_date"], delivery)
 
 
 def read_weather_runs(spark: SparkSession, root: str, run_dates: Iterable[date]) -> DataFrame:
@@ -30,9 +30,9 @@ def read_weather_runs(spark: SparkSession, root: str, run_dates: Iterable[date])
     return _read(spark, root, schemas.WEATHER_RUNS, ["run_date"], ([day] for day in run_dates))
 
 
-def write_summaries(summaries: DataFrame, root: str) -> None:
-    """Store forecast summaries in nested folders by project, duration, variable and model."""
-    _write(summaries, root, *_SUMMARY_LEVELS)
+def add_summaries(summaries: DataFrame, root: str, delivery: str | None = None) -> bool:
+    """Add a delivery of forecast summaries, in nested folders by project, duration, variable and model."""
+    return deliveries.add(summaries, root, _SUMMARY_LEVELS, delivery)
 
 
 def read_summaries(
@@ -48,7 +48,8 @@ def write_members(runs: Iterable[DataFrame], root: str) -> None:
 
     The runs are matched by column name, and repeated rows stay.
     """
-    _write(reduce(DataFrame.unionByName, runs), root, _ISSUE_DATE)
+    members = reduce(DataFrame.unionByName, runs).hint("rebalance", _ISSUE_DATE)
+    files.replacing_partitions(members, root, _ISSUE_DATE).save(format="parquet")
 
 
 def replace_issue_dates(members: DataFrame, root: str, issue_dates: Iterable[date], marker: str) -> None:
@@ -85,18 +86,13 @@ def read_members(
     return _read(spark, root, schema, [_ISSUE_DATE], ([day] for day in issue_dates))
 
 
-def _write(rows: DataFrame, root: str, *levels: str) -> None:
-    # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
-    files.replacing_partitions(rows.hint("rebalance", *levels), root, *levels).save(format="parquet")
-
-
 def _read(
     spark: SparkSession, root: str, schema: T.StructType, levels: Sequence[str], wanted: Iterable[Sequence[object]]
 ) -> DataFrame:
     """The rows of the wanted folders, each given by its value at every level. An absent one has none."""
     names = {"/".join(f"{level}={value}" for level, value in zip(levels, values)) for values in wanted}
     stored = files.Folder(spark, root).find("/".join(f"{level}=*" for level in levels))
-    folders = [files.escape_glob(f"{root}/{folder}") for folder in stored if unquote(folder) in names]
+    folders = [folder for folder in stored if unquote(folder) in names]
     if not folders:
         return schemas.no_rows(spark, schema)
-    return schemas.conform(spark.read.schema(schema).option("basePath", root).parquet(*folders), schema)
+    return schemas.conform(deliveries.read(spark, root, schema, folders), schema)

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarncast.functions.cells import MISSING, present
+from tarncast.functions.cells import MISSING, is_damaged, present
 from tarncast.functions.dates import utc_time
+from tarncast.functions.values import any_of
 from tarncast.sources import files
 from tarncast.sources.schemas import conform
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITING = {**_DIALECT, "nullValue": MISSING, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+_MISSHAPEN = "_misshapen_line"
 
 
 def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
@@ -28,15 +30,18 @@ def write_csv_per_value(rows: DataFrame, folder: str, column: str) -> None:
     files.replacing_partitions(rows, folder, column).save(format="csv", **_WRITING)
 
 
-def read_csv(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
+def read_csv(spark: SparkSession, schema: T.StructType, *paths: str, multi_line: bool = False) -> DataFrame:
     """Read plain or compressed CSV into a declared schema, finding the columns by their header names.
 
-    Each path may order its columns differently and have extra ones. The files under one path must
-    share a header; one that differs fails the read rather than being misread. Empty and NA cells, and
-    cells that are not of the declared type, are null. A time without an offset is in UTC.
+    Each path may order its columns differently and have extra ones, but the files under one path must share a
+    header. Empty and NA cells are null, and a time without an offset is in UTC. A row with too few or too many
+    cells, or with a cell that is not of its type, fails the read and is quoted in the error.
+
+    Plain files are read in splits, by many tasks. That rules out line breaks within cells unless `multi_line` is
+    set. Gzip cannot be split anyway, so there they are always allowed.
     """
     typed = [_typed(present(field.name), field.dataType).alias(field.name) for field in schema]
-    parts = (spark.read.options(**_READING).csv(path).select(*typed) for path in paths)
+    parts = (_sound_cells(spark, schema, path, multi_line).select(*typed) for path in paths)
     return conform(reduce(DataFrame.unionByName, parts), schema)
 
 
@@ -46,6 +51,17 @@ def read_written_csv(spark: SparkSession, schema: T.StructType, *paths: str) ->
     return spark.read.schema(schema).options(**options).csv([files.escape_glob(path) for path in paths])
 
 
+def _sound_cells(spark: SparkSession, schema: T.StructType, path: str, multi_line: bool) -> DataFrame:
+    multi_line = multi_line or all(name.endswith(".gz") for name in spark.read.text(path).inputFiles())
+    reader = spark.read.options(**_READING | {"multiLine": multi_line, "columnNameOfCorruptRecord": _MISSHAPEN})
+    cells = reader.csv(path, reader.csv(path).schema.add(_MISSHAPEN, "string"))
+    typed = (field for field in schema if field.dataType != T.StringType())
+    damaged = any_of([F.col(_MISSHAPEN).isNotNull(), *(is_damaged(f.name, f.dataType.simpleString()) for f in typed)])
+    row = F.left(F.coalesce(_MISSHAPEN, F.to_json(F.struct(*schema.names))), F.lit(500))
+    complaint = F.format_string("damaged row in %s: %s", "_metadata.file_path", row)
+    return cells.where(F.when(damaged, F.raise_error(complaint).cast("boolean")).otherwise(True))
+
+
 def _typed(cell: Column, data_type: T.DataType) -> Column:
     if data_type != T.TimestampNTZType():
         return cell.try_cast(data_type)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 FINISHED_MARKER = "_SUCCESS"
 
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\..*\.crc")
+_OUTPUT_ENTRY = re.compile(r"part[-=].*|_.*|\..*\.crc")
+# The characters that Spark writes as %XX in the name of a key=value folder.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
 class Folder:
@@ -55,6 +58,28 @@ class Folder:
         """Create an empty file, and the folders above it. Spark's readers skip names that start with `_`."""
         self._file_system.create(self._at(name), True).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small text file."""
+        stream = self._file_system.create(self._at(name), True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._file_system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken. On HDFS and local disks that is one atomic step."""
+        self._file_system.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._file_system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self._path}")
+
     def size(self, names: Iterable[str]) -> int:
         """The bytes in these subfolders together."""
         return sum(self._file_system.getContentSummary(self._at(name)).getLength() for name in names)
@@ -63,11 +88,24 @@ class Folder:
         return self._hadoop_path(f"{self._path}/{name}")
 
 
+def checked_name(batch: str) -> str:
+    """The name of a batch or delivery, if it is safe as part of a path."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", batch):
+        raise ValueError(f"a batch name is a letter or digit, then any of those, dots, - and _; not {batch!r}")
+    return batch
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches this very path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def can_name_folder(column: str) -> Column:
+    """Whether a text column's value can name a key=value folder: it has no NUL, and fits 255 bytes once escaped."""
+    n_escaped = F.regexp_count(column, F.lit(_ESCAPED))
+    return ~F.col(column).contains("\0") & (len(column) + 1 + F.octet_length(column) + 2 * n_escaped <= 255)
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that takes the place of an earlier output and marks the new one as finished.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarncast.functions.dates import utc_time
 from tarncast.operators.weather import history_features
-from tarncast.sources import files, schemas
+from tarncast.sources import deliveries, files, schemas
 from tarncast.sources.csv_files import read_csv
 
 TABLES = {
@@ -25,6 +25,8 @@ TABLES = {
 # With the tables that are computed from the others unless they are given.
 SCHEMAS = TABLES | {"daily_features": schemas.DAILY_FEATURES}
 
+_CSV_ENDINGS = (".csv", ".csv.gz")
+
 
 class Inputs:
     """The input tables: `<folder>/<table>.parquet`, unless a table is given its own path or a DataFrame.
@@ -51,9 +53,14 @@ class Inputs:
         if isinstance(source, DataFrame):
             zoned = {name: utc_time(name) for name, data_type in source.dtypes if data_type == "timestamp"}
             return schemas.conform(source.withColumns(zoned).to(schema), schema)
-        if source.endswith((".csv", ".csv.gz")):
+        if source.endswith(_CSV_ENDINGS):
             return read_csv(self.spark, schema, source)
-        return schemas.conform(self.spark.read.schema(schema).parquet(source), schema)
+        return schemas.conform(deliveries.read(self.spark, source, schema), schema)
+
+    def can_stream(self, table: str) -> bool:
+        """Whether a table is Parquet or a stream, so that `stream` can follow it."""
+        source = self._source(table)
+        return source.isStreaming if isinstance(source, DataFrame) else not source.endswith(_CSV_ENDINGS)
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream, cleaned as by `read`: the Parquet files that arrive in it, or the stream given."""

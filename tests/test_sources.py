@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tarncast.session import TUNING, tune
 from tarncast.sources import archives, files, schemas, workspace
@@ -41,6 +42,35 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert_same_rows(found, to_arrow(expected, schemas.OBSERVATIONS))
 
 
+# These rows are damaged on purpose.
+@pytest.mark.parametrize(
+    "row",
+    [
+        "04/03/2025,a,1,v,1",
+        "2025,a,1,v,1",
+        "2025-02-30,a,1,v,1",
+        "2025-03-04,a,1d,v,1",
+        "2025-03-04,a,1,v,1,2",
+        "2025-03-04,a,1,v",
+        '2025-03-04,"two\nlines",1,v,1',
+    ],
+)
+def test_a_damaged_csv_row_fails_the_read_whichever_columns_are_used(spark, tmp_path, row):
+    (tmp_path / "bad.csv").write_text(f"{','.join(schemas.OBSERVATIONS.names)}\n2025-03-04,a,NaN,v,1\n{row}\n")
+    with pytest.raises(PySparkException, match="damaged row in .*bad.csv"):
+        read_csv(spark, schemas.OBSERVATIONS, f"{tmp_path}/bad.csv").select("site_id").collect()
+
+
+def test_plain_csv_is_read_in_splits_unless_cells_may_hold_line_breaks(spark, tmp_path):
+    header, path = ",".join(schemas.OBSERVATIONS.names), tmp_path / "readings.csv"
+    path.write_text(header + '\n2025-03-04T00:00:00Z,"a site, with a long name",1.5,secchi_m,2' * 200_000)
+    rows = read_csv(spark, schemas.OBSERVATIONS, str(path))
+    assert rows.selectExpr("count(*)").first() == (200_000,)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
+    path.write_text(header + '\n2025-03-04,"two\nlines",1,v,1')
+    assert read_csv(spark, schemas.OBSERVATIONS, str(path), multi_line=True).first().site_id == "two\nlines"
+
+
 def test_times_with_a_zone_are_read_as_utc(spark, tmp_path):
     row = {"datetime": datetime(2025, 3, 4, tzinfo=UTC), "site_id": "a", "variable": "v", "prediction": 1.0}
     pq.write_table(pa.Table.from_pylist([row]), tmp_path / "zoned.parquet")
@@ -66,7 +96,7 @@ def test_a_writer_replaces_only_earlier_outputs(spark, tmp_path, target):
 
 
 def test_weather_archive_opens_only_the_runs_asked_for(awkward, tmp_path):
-    archives.write_weather_runs(awkward.weather_runs, str(tmp_path))
+    archives.add_weather_runs(awkward.weather_runs, str(tmp_path))
     runs = archives.read_weather_runs(awkward.spark, str(tmp_path), [date(2025, 7, 1), date(1999, 1, 1)])
     assert all("run_date=2025-07-01" in path for path in runs.inputFiles())
     assert_same_rows(runs, awkward.weather_runs.where("run_date = '2025-07-01'"))
@@ -74,13 +104,27 @@ def test_weather_archive_opens_only_the_runs_asked_for(awkward, tmp_path):
 
 
 def test_summary_archive_has_four_levels_and_exact_names(awkward, tmp_path):
-    archives.write_summaries(awkward.forecast_summaries, str(tmp_path))
+    archives.add_summaries(awkward.forecast_summaries, str(tmp_path))
     folder = "project_id=reservoir_challenge/duration=P1D/variable=Bloom_binary_mean/model_id=climatology/"
     opened = archives.read_summaries(awkward.spark, str(tmp_path), ["climatology"]).inputFiles()
     assert opened and all(folder in path for path in opened)
     assert archives.read_summaries(awkward.spark, str(tmp_path), ["a/b=c d"]).first().model_id == "a/b=c d"
 
 
+@pytest.mark.parametrize(
+    ("table", "add"), [("driver_forecast", archives.add_weather_runs), ("baseline_summaries", archives.add_summaries)]
+)
+def test_deliveries_join_up_and_neither_a_repeat_nor_a_crash_shows(awkward, tmp_path, table, add):
+    rows, root = awkward.read(table), str(tmp_path)
+    first, second = rows.where("day(datetime) < 9"), rows.where("day(datetime) >= 9")
+    assert add(first, root) and add(second, root, "second")
+    (tmp_path / "_deliveries/second").unlink()
+    assert_same_rows(awkward.replace(**{table: root}).read(table), first)
+    assert add(second, root, "second")
+    assert not add(second, root, "second") and not add(first.repartition(3), root)
+    assert_same_rows(awkward.replace(**{table: root}).read(table), rows)
+
+
 def test_member_archive_matches_columns_by_name_and_replaces_only_its_dates(awkward, tmp_path):
     members = awkward.member_forecasts
     runs = [members.where("model_id = 'flat'"), members.where("model_id != 'flat'").select(*reversed(members.columns))]
