@@ -1,7 +1,8 @@
 """The daily forecast: refit every site, run the ensemble, validate and publish.
 
 Under the output folder, each issue date gets `<theme>-<date>-<model>.csv`, a folder of CSV parts that are in
-order of site and date, and `withheld/<model>-<date>`, a CSV list of the sites left out and why.
+order of site and date. Inside it, `_withheld` is a CSV list of the sites left out and why, so forecast and report
+always change together. A run that can forecast no site reports to `unpublished/<model>-<date>` instead.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from tarncast.operators.sites import site_calendar, target_sites, with_site_colu
 from tarncast.operators.training import training_days
 from tarncast.operators.weather import flag_bright_days
 from tarncast.settings import BLOOM_PRODUCT, DEFAULT_SEED, STANDARD_DESIGN, TRAINING_START, EnsembleDesign, Product
-from tarncast.sources import files
 from tarncast.sources.csv_files import read_written_csv, write_csv
 from tarncast.sources.inputs import Inputs
+from tarncast.sources.releases import Releases
 from tarncast.sources.schemas import FORECAST, no_rows
 from tarncast.sources.workspace import materialise
 
@@ -38,7 +39,7 @@ class DailyForecast:
     A site is withheld, and never fails the job, if it has no usable fit, lacks any weather member on any day,
     or has an id that CSV would read as missing. An issue date on which every site is withheld gets no file.
     If a forecast breaks a rule of the standard format, `InvalidForecast` is raised and nothing is published.
-    In both cases an earlier file of that date stays.
+    In both cases, and after a crash, an earlier file of that date stays, with its own report.
     """
 
     inputs: Inputs
@@ -71,12 +72,13 @@ class DailyForecast:
 
     def published_dates(self, issue_dates: Sequence[date]) -> list[date]:
         """Those of the issue dates whose output is there and was written to its end."""
-        folder = files.Folder(self.inputs.spark, self.output)
-        return [day for day in issue_dates if folder.exists(f"{self._name(day)}/{files.FINISHED_MARKER}")]
+        releases = Releases(self.inputs.spark, self.output)
+        return [day for day in issue_dates if releases.current(self._name(day))]
 
     def read(self, issue_dates: Sequence[date]) -> DataFrame:
         """The rows of the finished outputs of these issue dates."""
-        paths = [f"{self.output}/{self._name(day)}" for day in self.published_dates(issue_dates)]
+        releases = Releases(self.inputs.spark, self.output)
+        paths = [path for day in issue_dates if (path := releases.current(self._name(day)))]
         return read_written_csv(self.inputs.spark, FORECAST, *paths) if paths else no_rows(self.inputs.spark, FORECAST)
 
     def _name(self, issue_date: date) -> str:
@@ -102,13 +104,15 @@ class DailyForecast:
         row_counts = standard.require_valid(cells)
 
         for day in issue_dates:
-            name, report = self._name(day), f"{self.output}/withheld/{self.product.model_id}-{day}"
-            write_csv(_withheld(outcomes).where(F.col("reference_datetime") == day), report)
+            name, withheld = self._name(day), _withheld(outcomes).where(F.col("reference_datetime") == day)
             if name in row_counts:
                 rows = cells.where(F.col("file_name") == name).drop("file_name")
-                write_csv(rows.orderBy("site_id", "datetime"), f"{self.output}/{name}")
+                with Releases(self.inputs.spark, self.output).new(name) as path:
+                    write_csv(rows.orderBy("site_id", "datetime"), path)
+                    write_csv(withheld, f"{path}/_withheld")
                 logger.info("published %s with %d rows", name, row_counts[name])
             else:
+                write_csv(withheld, report := f"{self.output}/unpublished/{self.product.model_id}-{day}")
                 logger.warning("no site can be forecast for %s; see %s", day, report)
         return [day for day in issue_dates if self._name(day) in row_counts]
 
