@@ -31,6 +31,11 @@ def during(
     return rows
 
 
+def month_of(column: str) -> Column:
+    """The calendar month of a date or time column, such as 2025-03."""
+    return F.substring_index(day_of(column).cast("string"), "-", 2)
+
+
 def months_of(rows: DataFrame, column: str, *measures: Column) -> list[Row]:
     """The calendar months that a date or time column covers, in order.
 
@@ -42,7 +47,7 @@ def months_of(rows: DataFrame, column: str, *measures: Column) -> list[Row]:
     months = (
         rows.groupBy(F.trunc(day_of(column), "month").alias("month"))
         .agg(condition.alias("condition"), *measures)
-        .withColumn("month", F.substring(F.col("month").cast("string"), 1, 7))
+        .withColumn("month", month_of("month"))
     )
     return sorted(months.dropna().collect())
 
@@ -52,7 +57,12 @@ def span_of(rows: DataFrame, column: str) -> Column:
 
     It has one range per month with rows, so a few late rows do not draw in everything since.
     """
-    return F.expr(" OR ".join(month.condition for month in months_of(rows, column)) or "false")
+    return within(months_of(rows, column))
+
+
+def within(months: Sequence[Row]) -> Column:
+    """Whether a row lies in the span of any of `months_of`."""
+    return F.expr(" OR ".join(month.condition for month in months) or "false")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

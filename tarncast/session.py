@@ -23,6 +23,8 @@ SINGLE_MACHINE_TUNING = {
     "spark.sql.files.maxPartitionBytes": "4m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a local folder is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 # These can only be set before the session starts.

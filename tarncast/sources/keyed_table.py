@@ -8,15 +8,14 @@ that comes again is recognised by its name. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarncast.operators.keys import join_null_safe, newest_per_key, span_of
+from tarncast.operators.keys import join_null_safe, month_of, months_of, newest_per_key, within
 from tarncast.sources import files
 from tarncast.sources.schemas import no_rows
 from tarncast.sources.workspace import materialise
@@ -24,6 +23,9 @@ from tarncast.sources.workspace import materialise
 _SNAPSHOT = "snapshot"
 _DELETED = "is_deleted"
 _NUMBER = "folder_number"
+_FOLDER, _PART = "folder", "part"
+_LAYOUT = "_layout.json"
+_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,9 @@ class KeyedTable:
     """A stored table with one row per key; null key parts are equal.
 
     Attributes:
-        time: a key column that is never null. Files are sorted by it, so a batch of recent rows is compared
-            with recent rows only.
+        time: a key column that is never null. A batch's folder has a part for each month of it, so a batch of
+            recent rows opens recent files only.
+        bucket: a key column whose hash decides the part instead, for a table that is read key by key over all time.
         version: columns by which the greatest row of a key counts, whichever batch brought it; null always loses.
             Without them, the latest batch counts.
         snapshot_every: after this many batches the table is written out afresh, provided that their changes
@@ -44,6 +47,7 @@ class KeyedTable:
     schema: T.StructType
     keys: Sequence[str]
     time: str | None = None
+    bucket: str | None = None
     version: Sequence[str] = ()
     snapshot_every: int = 20
     snapshot_share: float = 0.1
@@ -56,12 +60,12 @@ class KeyedTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
-        """An existing table. Its files tell its columns, keys, time and version."""
-        folders = files.Folder(spark, path).finished()
-        if not folders:
+        """An existing table. Its layout file tells its columns, keys, parts and version."""
+        root = files.Folder(spark, path)
+        if not root.exists(_LAYOUT):
             raise FileNotFoundError(f"there is no stored table in {path}")
-        *columns, _, number = spark.read.parquet(files.escape_glob(f"{path}/{folders[-1]}")).schema
-        return cls(spark, path, T.StructType(columns), **json.loads(number.metadata["layout"]))
+        layout = json.loads(root.read_text(_LAYOUT))
+        return cls(spark, path, T.StructType.fromJson(layout.pop("schema")), **layout)
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
@@ -73,16 +77,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        return self._latest().where(~F.col(_DELETED)).select(*self.schema.names)
+        return self._current(F.lit(True))
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
-        """The current rows of some groups, which are given by all or some of the key columns."""
-        rows = self.read()
-        if self.time in groups.columns:
-            rows = rows.where(span_of(groups, self.time))
-        return join_null_safe(rows, groups, groups.columns, "left_semi")
+        """The current rows of some groups, given by all or some of the key columns. Only their parts are opened."""
+        wanted = F.lit(True)
+        if self.bucket in groups.columns:
+            wanted = F.col(_PART).isin([part for (part,) in groups.select(self._part()).distinct().collect()])
+        elif self.time in groups.columns and not self.bucket:
+            months = months_of(groups, self.time)
+            wanted = F.col(_PART).isin([month.month for month in months]) & within(months)
+        return join_null_safe(self._current(wanted), groups, groups.columns, "left_semi")
 
     def keys_changed_by(self, batch: str) -> DataFrame:
         """The keys that an applied batch inserted, updated or deleted."""
@@ -98,8 +103,8 @@ class KeyedTable:
         self._append(newest_per_key(rows, self.keys, self.version) if self.version else rows, _label(batch), deleted)
         if self._is_due_for_snapshot():
             # A versioned table keeps its deletions, so that no older row can revive their keys.
-            kept = self._latest() if self.version else self._latest().where(~F.col(_DELETED))
-            self._append(kept.hint("rebalance"), _SNAPSHOT, _DELETED)
+            latest = self._latest(F.lit(True))
+            self._append(latest if self.version else latest.where(~F.col(_DELETED)), _SNAPSHOT, _DELETED)
 
     def start_with(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its first rows, one per key."""
@@ -115,12 +120,14 @@ class KeyedTable:
 
     def replace_groups(self, batch: str, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some groups, which are given by all or some of the key columns."""
-        if self.has(batch):
-            return
-        rows = materialise(rows)
-        gone = join_null_safe(self.read_matching(groups), rows.select(*self.keys), self.keys, "left_anti")
-        changes = rows.withColumn(_DELETED, F.lit(False)).unionByName(gone.withColumn(_DELETED, F.lit(True)))
-        self.merge(batch, changes, _DELETED)
+        if not self.has(batch):
+            self._replace(batch, self.read_matching(groups), rows)
+
+    def rewrite_groups(self, batch: str, groups: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """`replace_groups` with what `change` makes of the groups' current rows."""
+        if not self.has(batch):
+            before = materialise(self.read_matching(groups))
+            self._replace(batch, before, change(before))
 
     def superseded_folders(self) -> list[str]:
         """The folders from before the last snapshot but one, which no reader or restart needs.
@@ -132,12 +139,24 @@ class KeyedTable:
             folders = folders[: -len(_since_snapshot(folders))]
         return [f"{self.path}/{folder}" for folder in folders]
 
-    def _latest(self) -> DataFrame:
+    def _replace(self, batch: str, before: DataFrame, after: DataFrame) -> None:
+        after = materialise(after)
+        gone = join_null_safe(before, after.select(*self.keys), self.keys, "left_anti")
+        changes = after.withColumn(_DELETED, F.lit(False)).unionByName(gone.withColumn(_DELETED, F.lit(True)))
+        self.merge(batch, changes, _DELETED)
+
+    def _current(self, wanted: Column) -> DataFrame:
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        return self._latest(wanted).where(~F.col(_DELETED)).select(*self.schema.names)
+
+    def _latest(self, wanted: Column) -> DataFrame:
         """The row or deletion that counts per key. Only changed keys are aggregated; the others pass through."""
         first, *later = _since_snapshot(self._folders())
+        snapshot = self._scan(first).where(wanted).drop(_PART)
         if not later:
-            return self._scan(first)
-        snapshot, changes = self._scan(first), self._scan(*later)
+            return snapshot
+        changes = self._scan(*later).where(wanted).drop(_PART)
         changed_keys = changes.select(*self.keys)
         if self.version:
             contenders = snapshot.where(F.col(self.version[0]).isNotNull())
@@ -148,7 +167,8 @@ class KeyedTable:
     def _folders(self) -> list[str]:
         """The finished folders, in order. One that was seen finished is not probed again."""
         root, seen = files.Folder(self.spark, self.path), self._seen_finished
-        folders = [name for name in root.find("*") if name in seen or root.exists(f"{name}/{files.FINISHED_MARKER}")]
+        names = root.find(f"{_FOLDER}=*")
+        folders = [name for name in names if name in seen or root.exists(f"{name}/{files.FINISHED_MARKER}")]
         seen.update(folders)
         return folders
 
@@ -163,24 +183,37 @@ class KeyedTable:
         root = files.Folder(self.spark, self.path)
         return root.size(changed) >= self.snapshot_share * root.size([snapshot])
 
+    def _part(self) -> Column:
+        if self.bucket:
+            return F.pmod(F.xxhash64(self.bucket), F.lit(_BUCKETS)).cast("string")
+        return month_of(self.time) if self.time else F.lit("all")
+
     def _scan(self, *folders: str) -> DataFrame:
         schema = T.StructType(list(self.schema)).add(_DELETED, "boolean").add(_NUMBER, "integer")
-        return self.spark.read.schema(schema).parquet(*(files.escape_glob(f"{self.path}/{name}") for name in folders))
+        reader = self.spark.read.schema(schema.add(_FOLDER, "string").add(_PART, "string"))
+        paths = (files.escape_glob(f"{self.path}/{name}") for name in folders)
+        return reader.option("basePath", self.path).parquet(*paths).drop(_FOLDER)
 
     def _append(self, rows: DataFrame, label: str, deleted: str | None = None) -> None:
-        number = max((int(folder.partition("-")[0]) for folder in self._folders()), default=0) + 1
-        is_deleted = (F.col(deleted) if deleted else F.lit(False)).alias(_DELETED)
-        layout = json.dumps({"keys": self.keys, "time": self.time, "version": self.version})
-        rows = rows.select(*self.schema.names, is_deleted, F.lit(number).alias(_NUMBER, metadata={"layout": layout}))
-        if self.time:
-            rows = rows.sortWithinPartitions(self.time)
-        files.write_table(rows, f"{self.path}/{number:010d}-{label}")
+        numbers = [int(folder.removeprefix(f"{_FOLDER}=").partition("-")[0]) for folder in self._folders()]
+        if not numbers:
+            layout = {name: getattr(self, name) for name in ("keys", "time", "bucket", "version")}
+            text = json.dumps(layout | {"schema": self.schema.jsonValue()})
+            files.Folder(self.spark, self.path).write_text(_LAYOUT, text)
+        number = max(numbers, default=0) + 1
+        marks = {_DELETED: F.col(deleted) if deleted else F.lit(False), _NUMBER: F.lit(number), _PART: self._part()}
+        rows = rows.withColumns(marks).select(*self.schema.names, *marks)
+        if self.time or self.bucket:
+            # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, self.bucket or self.time)
+        elif label == _SNAPSHOT:
+            rows = rows.hint("rebalance")
+        folder = f"{self.path}/{_FOLDER}={number:010d}-{label}"
+        files.replacing(rows, folder).save(format="parquet", partitionBy=_PART, partitionOverwriteMode="static")
 
 
 def _label(batch: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", batch):
-        raise ValueError(f"a batch name is a letter or digit, then any of those, dots, - and _; not {batch!r}")
-    return f"batch-{batch}"
+    return f"batch-{files.checked_name(batch)}"
 
 
 def _since_snapshot(folders: list[str]) -> list[str]:

@@ -56,10 +56,12 @@ class LiveTable:
         self._rows, self._folder, self._keys, self._summary, self._hidden = rows, folder, keys, summary, hidden
         self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         shape = self._combine(no_rows(rows.sparkSession, rows.schema))
-        self._totals = self._result = KeyedTable.shaped_like(shape, f"{folder}/totals", keys, time=time)
+        # A summary over all time reads its groups whole, so such tables are cut by group rather than by month.
+        parts = {"bucket": summary.group[0]} if summary and time not in summary.group else {"time": time}
+        self._totals = self._result = KeyedTable.shaped_like(shape, f"{folder}/totals", keys, **parts)
         if summary:
             summary_keys = [*summary.group, *summary.more_keys]
-            self._result = KeyedTable.shaped_like(summary.make(shape), f"{folder}/summary", summary_keys, time=time)
+            self._result = KeyedTable.shaped_like(summary.make(shape), f"{folder}/summary", summary_keys, **parts)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every `interval`, such as "5 minutes"; without one, take what is there and stop."""

@@ -46,33 +46,40 @@ def latest_readings(inputs: Inputs, folder: str) -> LiveTable:
 def forecast_scores(inputs: Inputs, folder: str) -> LiveTable:
     """The mean CRPS per model, site and valid day, against the labels as they now stand.
 
-    A day is scored, with the forecasts stored by then, whenever one of its labels arrives or changes.
+    A site's day is scored again whenever one of its labels arrives or changes, and whenever a forecast of it is
+    stored. The latter takes forecasts in Parquet, since only those can be watched.
     """
 
     def score(labels: DataFrame) -> DataFrame:
-        targets = labels.withColumn("datetime", F.col("observed_at"))
+        targets = labels.where(F.col("y").isNotNull()).withColumn("datetime", F.col("observed_at"))
         forecasts = published_forecasts(inputs.forecast_summaries).where(span_of(targets, "datetime"))
         days = scored_pairs(forecasts, targets).groupBy("model_id", "site_id", day_of("datetime").alias("datetime"))
         return days.agg(F.sum("weight").alias("n"), weighted_mean("crps").alias("mean_crps"))
 
-    return _live_labels(inputs, folder, Summary(score, SITE_DAY, ["model_id"]))
+    news = series(inputs.stream("observation_updates"))
+    if inputs.can_stream("baseline_summaries"):
+        # A forecast counts as an update without a number: it decides no label, but marks its day as changed.
+        stored = published_forecasts(inputs.stream("baseline_summaries")).select(*SITE_DAY)
+        news = news.unionByName(stored, allowMissingColumns=True)
+    return _live_labels(news, folder, Summary(score, SITE_DAY, ["model_id"]))
 
 
 def bloom_transitions(inputs: Inputs, folder: str) -> LiveTable:
     """The onsets and clearings of blooms per site. A report that a later correction undoes is taken back."""
-    return _live_labels(inputs, folder, Summary(transitions, ["site_id"], ["datetime"]))
+    updates = series(inputs.stream("observation_updates"))
+    return _live_labels(updates, folder, Summary(transitions, ["site_id"], ["datetime"]))
 
 
 def _deciding(value: str) -> Column:
     return F.max_by(value, "update_id")
 
 
-def _live_labels(inputs: Inputs, folder: str, summary: Summary) -> LiveTable:
+def _live_labels(updates: DataFrame, folder: str, summary: Summary) -> LiveTable:
     """The current label per target; null once it is withdrawn or corrected to something other than 0 or 1."""
     label = F.when(~F.col("withdrawn"), binary_label("observation"))
     columns = {"observed_at": F.col("datetime"), "datetime": day_of("datetime"), "y": label}
     return LiveTable(
-        series(inputs.stream("observation_updates")).withColumns(columns),
+        updates.withColumns(columns),
         folder,
         keys=[*SITE_DAY, "observed_at", "depth_m"],
         time="datetime",
