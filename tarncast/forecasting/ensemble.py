@@ -138,10 +138,28 @@ def site_outcomes(members: DataFrame, models: DataFrame, design: EnsembleDesign
         .groupBy(*SITE_ISSUE)
         .agg(F.collect_list(F.struct("datetime", "prob")).alias("days"), F.sum("n_members").alias("n_members"))
     )
-    reason = (
+    reason = _reason(F.coalesce("n_members", F.lit(0)), design.members * design.days)
+    return models.join(forecasts, list(SITE_ISSUE), "left").select(*SITE_ISSUE, "days", reason)
+
+
+def sites_to_withhold(
+    models: DataFrame, runs: DataFrame, issue_date: date, design: EnsembleDesign = STANDARD_DESIGN
+) -> DataFrame:
+    """The sites of `models` that have a `reason` in `site_outcomes`, from counting weather cells without simulating.
+
+    It takes a design with at least as many members as weather members, so that every cell is needed.
+    """
+    cells = coverage.present_cells(coverage.runs_for(runs, [issue_date], design), design)
+    reason = _reason(F.coalesce("n_present", F.lit(0)), design.weather_members * design.days)
+    sites = models.join(cells, "site_id", "left").withColumn("reference_datetime", F.lit(issue_date))
+    return sites.select(*SITE_ISSUE, reason).where(F.col("reason").isNotNull())
+
+
+def _reason(n_with_weather: Column, n_needed: int) -> Column:
+    return (
         F.when(is_missing("site_id"), "unusable_site_id")
         .when(F.col("status") != OK, F.col("status"))
-        .when(F.col("n_members").isNull(), "no_weather_run")
-        .when(F.col("n_members") < design.members * design.days, "incomplete_weather_run")
+        .when(n_with_weather == 0, "no_weather_run")
+        .when(n_with_weather < n_needed, "incomplete_weather_run")
+        .alias("reason")
     )
-    return models.join(forecasts, list(SITE_ISSUE), "left").select(*SITE_ISSUE, "days", reason.alias("reason"))

@@ -16,10 +16,10 @@ FORECAST_KEY = ("project_id", "model_id", "site_id", "variable", "depth_m", "ref
 PRECEDENCE = ("submitted_at", "submission_id", "row_id")
 
 
-def verdicts(submissions: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every submission with its row count, its violations per rule, `header_ok` and `accepted`."""
+def verdicts(submissions: DataFrame, violations: DataFrame) -> DataFrame:
+    """Every submission with its counts from `count_violations`, `header_ok` and `accepted`."""
     return (
-        submissions.join(count_violations(cells, "submission_id"), "submission_id", "left")
+        submissions.join(violations, "submission_id", "left")
         .fillna(0, ["n_rows", *RULES])
         .withColumn("header_ok", F.col("header").eqNullSafe(HEADER))
         .withColumn("accepted", F.col("header_ok") & (F.col("n_rows") > 0) & breaks_no_rule())
@@ -40,5 +40,6 @@ def accepted_forecasts(cells: DataFrame) -> DataFrame:
 
 def standing_forecasts(submissions: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per forecast key: that of the latest accepted file which holds it."""
-    accepted = accepted_forecasts(judged_cells(verdicts(submissions, cells), cells))
+    judged = verdicts(submissions, count_violations(cells, "submission_id"))
+    accepted = accepted_forecasts(judged_cells(judged, cells))
     return newest_per_key(accepted, FORECAST_KEY, PRECEDENCE)

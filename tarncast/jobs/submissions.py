@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarncast.forecasting.standard import RULES, offending_rows
-from tarncast.forecasting.submissions import FORECAST_KEY, PRECEDENCE, accepted_forecasts, judged_cells, verdicts
+from tarncast.forecasting.standard import RULES, count_flags, count_violations, judge_rows, offending_rows
+from tarncast.forecasting.submissions import FORECAST_KEY, PRECEDENCE, accepted_forecasts, verdicts
 from tarncast.operators.skew import Lookup
 from tarncast.sources import files
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
+from tarncast.sources.schemas import SUBMISSION_ROWS
 from tarncast.sources.workspace import materialise
 
 
 def check_submissions(inputs: Inputs, output: str) -> DataFrame:
     """Write `offending_rows`, each with the rules it breaks, and `verdicts`, one per file; return the latter."""
-    submissions, cells = inputs.read("submissions"), inputs.read("submission_rows")
-    files.write_table(offending_rows(cells, "submission_id", "row_id"), f"{output}/offending_rows")
-    report = verdicts(submissions, cells).select("submission_id", "n_rows", *RULES, "header_ok", "accepted")
+    rows = judge_rows(inputs.read("submission_rows"), "submission_id", "row_id")
+    files.write_table(offending_rows(rows), f"{output}/offending_rows")
+    judged = verdicts(inputs.read("submissions"), count_flags(rows, "submission_id"))
+    report = judged.select("submission_id", "n_rows", *RULES, "header_ok", "accepted")
     return files.save_table(report, f"{output}/verdicts")
 
 
@@ -29,14 +31,14 @@ def load_submissions(inputs: Inputs, output: str, batch: str) -> KeyedTable:
     changes nothing: its verdict and all its rows go to `rejected/<batch>`. Rows of other files are ignored.
     """
     submissions = inputs.read("submissions")
-    cells = Lookup(submissions.select("submission_id"), "submission_id").select(inputs.read("submission_rows"))
-    judged = materialise(verdicts(submissions, cells))
-    rows = judged_cells(judged, inputs.read("submission_rows"))
+    cells = materialise(inputs.read("submission_rows").join(submissions, "submission_id", "left_semi"))
+    judged = Lookup(verdicts(submissions, count_violations(cells, "submission_id")), "submission_id")
+    rows = judged.attach(cells)
     accepted = accepted_forecasts(rows)
     table = KeyedTable.shaped_like(accepted, f"{output}/submitted", FORECAST_KEY, version=PRECEDENCE)
     if not table.has(batch):
         is_rejected = ~F.col("accepted")
-        files.write_table(judged.where(is_rejected), f"{output}/rejected/{batch}/files")
-        files.write_table(rows.where(is_rejected).select(*cells.columns), f"{output}/rejected/{batch}/rows")
+        files.write_table(judged.table.where(is_rejected), f"{output}/rejected/{batch}/files")
+        files.write_table(rows.where(is_rejected).select(*SUBMISSION_ROWS.names), f"{output}/rejected/{batch}/rows")
         table.merge(batch, accepted)
     return table

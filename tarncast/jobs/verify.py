@@ -69,15 +69,16 @@ class Verification:
             variable=self.product.variable,
         )
         own = simulated_moments(backtest.members).withColumn("model_id", F.lit(self.product.model_id))
-        self._write_targets()
-        return self._compare(ensemble_forecasts(own).unionByName(self._baselines()), ["model_id"])
+        targets = materialise(self._targets())
+        self._write_targets(targets)
+        return self._compare(ensemble_forecasts(own).unionByName(self._baselines()), targets, ["model_id"])
 
     def of_archive(self) -> dict[str, DataFrame]:
         """Compare saved ensembles with the baselines; `source` tells them apart even if they share a model id."""
         ensembles = ensemble_forecasts(moments(product_members(self.inputs.member_forecasts, self.product)))
         members = ensembles.withColumn("source", F.lit("members"))
         baselines = self._baselines().withColumn("source", F.lit("baseline"))
-        return self._compare(members.unionByName(baselines), ["source", "model_id"])
+        return self._compare(members.unionByName(baselines), self._reusable(self._targets()), ["source", "model_id"])
 
     def export_targets(self) -> DataFrame:
         """Write `heldout_targets.csv`, the targets from the cutoff on, and return it as written.
@@ -86,7 +87,7 @@ class Verification:
         """
         conflicts = repeated_keys(self._readings()).where("conflict").drop("conflict")
         write_csv(conflicts, f"{self.output}/conflicting_targets.csv")
-        return self._write_targets()
+        return self._write_targets(self._targets())
 
     def _readings(self) -> DataFrame:
         return series(during(self.inputs.observations, self.cutoff), self.product.variable)
@@ -98,19 +99,19 @@ class Verification:
         summaries = self.inputs.forecast_summaries
         return count_copies(baseline_forecasts(summaries, self.cutoff, self.last_day, self.product))
 
-    def _write_targets(self) -> DataFrame:
+    def _write_targets(self, targets: DataFrame) -> DataFrame:
         path = f"{self.output}/heldout_targets.csv"
         value = F.col("y").cast("double").alias(self.product.variable.lower())
-        wide = self._targets().select("datetime", "site_id", "depth_m", value)
+        wide = targets.select("datetime", "site_id", "depth_m", value)
         write_csv(wide, path)
         # A site id is never missing, so NA in that column is the id itself.
         return read_written_csv(self.inputs.spark, wide.schema, path).fillna(MISSING, ["site_id"])
 
-    def _compare(self, forecasts: DataFrame, models: Sequence[str]) -> dict[str, DataFrame]:
-        targets = self._targets()
-        if len(self.by) > 1:
-            forecasts, targets = materialise(forecasts), materialise(targets)
-        tables = {}
+    def _reusable(self, rows: DataFrame) -> DataFrame:
+        return materialise(rows) if len(self.by) > 1 else rows
+
+    def _compare(self, forecasts: DataFrame, targets: DataFrame, models: Sequence[str]) -> dict[str, DataFrame]:
+        forecasts, tables = self._reusable(forecasts), {}
         for name in self.by:
             # Names are added after grouping, so sites that share a name, or have none, stay apart.
             scores = COMPARISONS[name](forecasts, targets, models)

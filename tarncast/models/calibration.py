@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from datetime import date
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,25 +51,22 @@ def logistic_recalibration(pairs: DataFrame, split: date, task_rows: int = TASK_
     )
 
 
-class _Block(NamedTuple):
-    """Neighbouring probabilities that share one event rate. `p` is the least of them."""
-
-    p: float
-    first_slice: int
-    last_slice: int
-    n: int
-    n_events: int
-
-
 def _pool_adjacent_violators(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring blocks until their event rates rise strictly."""
-    pooled: list[_Block] = []
-    for block in map(_Block._make, blocks.sort_values("p")[list(_Block._fields)].itertuples(index=False)):
-        while pooled and pooled[-1].n_events * block.n >= block.n_events * pooled[-1].n:
-            left = pooled.pop()
-            block = _Block(left.p, left.first_slice, block.last_slice, left.n + block.n, left.n_events + block.n_events)
-        pooled.append(block)
-    return pd.DataFrame(pooled).assign(model_id=blocks["model_id"].iloc[0], slice=blocks["slice"].iloc[0])
+    """Merge neighbouring blocks, each named by its least `p`, until their event rates rise strictly."""
+    blocks = blocks.sort_values("p")
+    n, n_events, starts = blocks["n"].to_numpy(), blocks["n_events"].to_numpy(), np.arange(len(blocks))
+    # Whole falling runs are pooled at once for as long as that removes a good share of the blocks.
+    while len(rises := np.flatnonzero(np.diff(n_events / n, prepend=-1) > 0)) < 0.9 * len(n):
+        n, n_events, starts = np.add.reduceat(n, rises), np.add.reduceat(n_events, rises), starts[rises]
+    pooled: list[tuple[int, int, int]] = []
+    for start, size, events in zip(starts.tolist(), n.tolist(), n_events.tolist()):
+        while pooled and pooled[-1][2] * size >= events * pooled[-1][1]:
+            start, more, more_events = pooled.pop()
+            size, events = size + more, events + more_events
+        pooled.append((start, size, events))
+    starts, n, n_events = np.array(pooled).T
+    last_slice = np.maximum.reduceat(blocks["last_slice"].to_numpy(), starts)
+    return blocks.iloc[starts].assign(n=n, n_events=n_events, last_slice=last_slice)
 
 
 def isotonic_map(pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:

@@ -71,6 +71,12 @@ def _cell_counts() -> list[Column]:
     return [F.sum(F.bit_count("present")).alias("n_present"), F.sum(F.bit_count(usable)).alias("n_usable")]
 
 
+def present_cells(runs: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
+    """Per site and run, `n_present`, the number of needed cells that have any row."""
+    masks = cell_bits(runs, design).groupBy(*MASK_KEY).agg(F.bit_or("present").alias("present"))
+    return masks.groupBy(*SITE_RUN).agg(F.sum(F.bit_count("present")).alias("n_present"))
+
+
 def run_readiness(masks: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -> DataFrame:
     """Per site and run of aggregated `cell_bits`, its cell counts and whether every needed cell is present."""
     counts = masks.groupBy(*SITE_RUN).agg(F.sum("n_rows").alias("n_rows"), *_cell_counts())

@@ -55,6 +55,23 @@ class Lookup:
         repeated = self.table.join(crowded, self._key, "left").withColumn("salt", every_salt).drop("n_salts")
         return salted.join(repeated.hint("merge"), [*self._key, "salt"], how).drop("salt")
 
+    def attach_all(self, rows: DataFrame) -> DataFrame:
+        """A left join in which the table, too, may crowd on a key.
+
+        Spark cannot split that side of a left join. So a crowded key's entries are dealt into shards, and a row is
+        repeated for each shard that its key has.
+        """
+        if self._is_small:
+            return self.attach(rows, "left")
+        rows, crowded = materialise(rows), materialise(self._crowded_keys(self.table))
+        if crowded.isEmpty():
+            return self.attach(rows, "left")
+        shard = F.coalesce(F.pmod(F.hash(*self.table.columns), F.col("n_salts")), F.lit(-1))
+        sharded = self.table.join(F.broadcast(crowded), self._key, "left").withColumn("shard", shard).drop("n_salts")
+        sharded = Lookup(sharded, *self._key, "shard", broadcast_bytes=0, task_rows=self._task_rows)
+        shards = Lookup(sharded.table.where("shard >= 0").select(*self._key, "shard").distinct(), *self._key)
+        return sharded.attach(shards.attach(rows, "left").fillna(-1, ["shard"]), "left").drop("shard")
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
         return self.attach(rows, "left_semi").select(*rows.columns)

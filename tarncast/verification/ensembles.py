@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarncast.forecasting.summaries import ENSEMBLE_KEY, moments, ranked_values
+from tarncast.forecasting.summaries import SORTING_KEY, moments, ranked_values, sorted_values, split_ensembles
 from tarncast.functions.dates import horizon_days
 from tarncast.functions.values import weighted_mean
 from tarncast.operators.skew import TASK_ROWS
@@ -20,15 +20,17 @@ def empirical_crps(members: DataFrame, targets: DataFrame, task_rows: int = TASK
     """
     value, below, total = F.col("prediction"), F.col("below"), F.col("total")
     above = total - below - F.col("weight")
-    ensembles = (
-        ranked_values(members.where(value.isNotNull()), task_rows)
-        .groupBy(*ENSEMBLE_KEY)
-        .agg(
-            weighted_mean(F.abs(value - 1)).alias("to_event"),
-            weighted_mean(F.abs(value)).alias("to_clear"),
-            weighted_mean(value * (below - above) / total).alias("half_spread"),
-        )
-    )
+    distances = [
+        weighted_mean(F.abs(value - 1)).alias("to_event"),
+        weighted_mean(F.abs(value)).alias("to_clear"),
+        weighted_mean(value * (below - above) / total).alias("half_spread"),
+    ]
+    small, large = split_ensembles(members.where(value.isNotNull()), task_rows)
+    listed = small.groupBy(*SORTING_KEY).agg(sorted_values(), F.count("*").alias("total"), F.lit(1).alias("weight"))
+    ranked = listed.select(*SORTING_KEY, "total", "weight", F.posexplode("values").alias("below", "prediction"))
+    ensembles = ranked.groupBy(*SORTING_KEY).agg(*distances)
+    if large is not None:
+        ensembles = ensembles.unionByName(ranked_values(large, task_rows).groupBy(*SORTING_KEY).agg(*distances))
     distance = F.when(F.col("y") == 1, F.col("to_event")).otherwise(F.col("to_clear"))
     crps = F.greatest(distance - F.col("half_spread"), F.lit(0.0))
     return (

@@ -95,13 +95,11 @@ def scored_pairs(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
 def score_each_target(forecasts: DataFrame, targets: DataFrame, **limits: int) -> DataFrame:
     """One scored row per forecast and target, with its depth; a forecast without any target stays once.
 
-    Every row is kept, so nothing can be counted first. A `Lookup`, which takes the `limits`, spreads crowded
-    forecasts. Moments without a target get an empty one: the join is then inner, and Spark can split crowded depths.
+    Every row is kept, so nothing can be counted first. A `Lookup`, which takes the `limits`, spreads a moment that
+    is crowded on either side. Each input is scanned once.
     """
-    forecasts, targets = _timed(forecasts), _timed(targets).select(*_MOMENT, "depth_m", "y")
-    unobserved = forecasts.select(*_MOMENT).distinct().join(targets.select(*_MOMENT).distinct(), _MOMENT, "left_anti")
-    padded = Lookup(targets.unionByName(unobserved, allowMissingColumns=True), *_MOMENT, **limits)
-    return with_crps(padded.attach(forecasts).drop("valid_time"))
+    labels = Lookup(_timed(targets).select(*_MOMENT, "depth_m", "y"), *_MOMENT, **limits)
+    return with_crps(labels.attach_all(_timed(forecasts)).drop("valid_time"))
 
 
 def as_probabilities(forecasts: DataFrame) -> DataFrame:

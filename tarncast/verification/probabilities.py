@@ -11,6 +11,7 @@ from tarncast.functions.dates import day_of
 from tarncast.functions.values import sum_where, weighted_mean
 from tarncast.operators import skew
 from tarncast.operators.episodes import transitions
+from tarncast.sources.workspace import materialise
 from tarncast.verification.pairing import as_probabilities, count_copies, count_pairs
 
 ALERT_THRESHOLDS_PCT = tuple(range(10, 100, 10))
@@ -137,14 +138,11 @@ def onset_warnings(forecasts: DataFrame, targets: DataFrame, warning_level: floa
 def revisions(forecasts: DataFrame, task_rows: int = skew.TASK_ROWS) -> DataFrame:
     """Per model and site, how far the mean for one valid time moves from each issue time to the next."""
     keys, issued = ["site_id", "datetime", "model_id"], "reference_datetime"
-
-    def versions(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, issued).agg(F.avg("mean").alias("mean"))
-
-    small, large = skew.split_by_size(forecasts.where(F.col("mean").isNotNull()), keys, task_rows)
-    in_turn = skew.previous_values_in_small_groups(versions(small.repartition(*keys)), keys, issued, "mean")
+    versions = forecasts.where(F.col("mean").isNotNull()).groupBy(*keys, issued).agg(F.avg("mean").alias("mean"))
+    small, large = skew.split_by_size(materialise(versions), keys, task_rows)
+    in_turn = skew.previous_values_in_small_groups(small, keys, issued, "mean")
     if large is not None:
-        in_turn = in_turn.unionByName(skew.previous_values(versions(large), keys, issued, "mean", task_rows))
+        in_turn = in_turn.unionByName(skew.previous_values(large, keys, issued, "mean", task_rows))
     return (
         in_turn.where(F.col("previous").isNotNull())
         .withColumn("size", F.abs(F.round(F.col("mean") - F.col("previous"), _REVISION_DIGITS)))
