@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -16,9 +17,9 @@ from tarncast.jobs import readings, site_models, submissions, weather
 from tarncast.jobs.backtest import run_backtest
 from tarncast.jobs.daily import DailyForecast
 from tarncast.jobs.publish import publish_ensembles
+from tarncast.jobs.replay import replay
 from tarncast.jobs.verify import Verification
-from tarncast.operators.observations import series
-from tarncast.operators.sites import first_sites
+from tarncast.operators.versions import readings_at
 from tarncast.session import build_session
 from tarncast.settings import EnsembleDesign, Product
 from tarncast.sources import archives, files
@@ -43,6 +44,11 @@ def _table_path(text: str) -> tuple[str, str]:
     return table, path
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _digits(text: str) -> int | None:
     return None if text == "all" else int(text)
 
@@ -53,10 +59,9 @@ _PLACES = {
     "--table": _TABLE_PATHS | {"help": "take a table from other Parquet or CSV files"},
     "--stored": _TABLE_PATHS | {"help": "take a table from one that a job keeps current"},
     "--output": {"required": True, "metavar": "FOLDER", "help": "results go into named folders below it"},
-    "--first-sites": {"type": int, "metavar": "N", "help": "a trial on the N sites whose ids come first"},
 }
-_DESIGN = {
-    "--seed": {"type": int, "default": settings.DEFAULT_SEED},
+_SEED = {"--seed": {"type": int, "default": settings.DEFAULT_SEED}}
+_DESIGN = _SEED | {
     "--members": {"type": int, "default": EnsembleDesign.members},
     "--horizon": {"type": int, "default": EnsembleDesign.horizon, "help": "days ahead"},
     "--weather-members": {"type": int, "default": EnsembleDesign.weather_members},
@@ -147,6 +152,13 @@ def _backtest(inputs: Inputs, options: Options) -> None:
         write_csv(backtest.members, f"{options.output}/members.csv")
 
 
+@_command("replay", _PLACES | _SEED | {"--issue-dates": _day(None, "default: all with a weather run") | {"nargs": "+"}})
+def _replay(inputs: Inputs, options: Options) -> None:
+    """Replay the daily job on past issue dates, with only the readings known on each, and save models and members."""
+    unfitted = replay(inputs, options.output, options.issue_dates, options.seed).unfitted
+    _log_counts(unfitted, "status", "sites and issue dates without a fit")
+
+
 @_command("verify-backtest", _PLACES | _PERIOD | _RESUME | _DESIGN | _PRODUCT)
 def _verify_backtest(inputs: Inputs, options: Options) -> None:
     """Run the weekly backtest and compare its CRPS with the baselines', by date and by horizon."""
@@ -197,6 +209,25 @@ def _merge_updates(inputs: Inputs, options: Options) -> None:
     readings.merge_updates(inputs, options.output)
 
 
+@_command("record-versions", _PLACES)
+def _record_versions(inputs: Inputs, options: Options) -> None:
+    """Bring the feed of updates into the stored history of every reading's versions."""
+    readings.record_versions(inputs, options.output)
+
+
+_AS_OF = {
+    "path": {"help": "the stored reading_history"},
+    "moment": {"type": _utc_time, "help": "such as 2025-12-01T12:00; UTC unless it has an offset"},
+}
+
+
+@_command("readings-at", _AS_OF | {"--output": _PLACES["--output"]})
+def _readings_at(inputs: Inputs, options: Options) -> None:
+    """Write the readings as they stood at a past time. The output folder then serves as an input folder."""
+    history = KeyedTable.open(inputs.spark, options.path).read()
+    files.write_table(readings_at(history, options.moment), f"{options.output}/observations.parquet")
+
+
 @_command("export-observations", _PLACES)
 def _export_observations(inputs: Inputs, options: Options) -> None:
     """Write the observations as gzip CSV."""
@@ -221,23 +252,33 @@ def _extract_weather(inputs: Inputs, options: Options) -> None:
     weather.extract_training_weather(inputs, options.output, options.training_start)
 
 
+@_command("fill-weather", _PLACES)
+def _fill_weather(inputs: Inputs, options: Options) -> None:
+    """Store the past weather as unbroken daily series, with short gaps filled."""
+    _log_counts(weather.store_filled_weather(inputs, options.output), "status", "days")
+
+
 @_command("refresh-features", _PLACES | _BATCH)
 def _refresh_features(inputs: Inputs, options: Options) -> None:
     """Bring a delivery of past weather into the stored daily features."""
     weather.refresh_features(inputs, options.output, options.batch)
 
 
-_ARCHIVERS = {
-    "driver_forecast": archives.write_weather_runs,
-    "baseline_summaries": archives.write_summaries,
-    "member_forecasts": lambda members, root: archives.write_members([members], root),
+_DELIVERED = {"driver_forecast": archives.add_weather_runs, "baseline_summaries": archives.add_summaries}
+_ARCHIVE = {
+    "name": {"choices": [*_DELIVERED, "member_forecasts"]},
+    "--batch": {"help": "names this delivery; by default it is known by its rows"},
 }
 
 
-@_command("archive", {"name": {"choices": list(_ARCHIVERS)}} | _PLACES)
+@_command("archive", _ARCHIVE | _PLACES)
 def _archive(inputs: Inputs, options: Options) -> None:
-    """Add a table to its archive of key=value folders. The output folder then serves as an input folder."""
-    _ARCHIVERS[options.name](inputs.read(options.name), f"{options.output}/{options.name}.parquet")
+    """Add a delivery of weather or summaries to its archive, or replace issue dates in the archive of members."""
+    rows, root = inputs.read(options.name), f"{options.output}/{options.name}.parquet"
+    if options.name not in _DELIVERED:
+        archives.write_members([rows], root)
+    elif not _DELIVERED[options.name](rows, root, options.batch):
+        logger.info("this delivery is in the archive already")
 
 
 _STREAM = {
@@ -263,13 +304,20 @@ _QUERY = {
     "name": {"choices": list(plans.catalogue()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--inputs": _PLACES["--inputs"] | {"required": True},
     "--output": {"metavar": "FOLDER", "help": "write the result as Parquet to <FOLDER>/<NAME> instead of showing it"},
+    "--issue-date": _day(None, "for the queries on the daily forecast"),
+    "--cutoff": _day(None, "first held-out day, for the queries that have one"),
+    "--seed": {"type": int, "help": "for the queries that draw"},
 }
 
 
 @_command("query", _QUERY)
 def _query(inputs: Inputs, options: Options) -> None:
     """Run a ready-made query."""
-    result = plans.catalogue()[options.name](inputs.spark, options.inputs)
+    query = plans.catalogue()[options.name]
+    given = {name: value for name in ("issue_date", "cutoff", "seed") if (value := getattr(options, name)) is not None}
+    if unused := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{options.name} does not depend on {' or '.join(unused)}")
+    result = query(inputs.spark, options.inputs, **given)
     if options.output:
         files.write_table(result, f"{options.output}/{options.name}")
     else:
@@ -279,17 +327,14 @@ def _query(inputs: Inputs, options: Options) -> None:
 def _open_inputs(options: Options) -> Inputs:
     spark = build_session(options.master)
     stored = {table: KeyedTable.open(spark, path).read() for table, path in options.stored}
-    inputs = Inputs(spark, options.inputs, **(dict(options.table) | stored))
-    if options.first_sites is None:
-        return inputs
-    return inputs.replace(observations=first_sites(series(inputs.observations, options.variable), options.first_sites))
+    return Inputs(spark, options.inputs, **(dict(options.table) | stored))
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of the command line."""
     parser = argparse.ArgumentParser(prog="tarncast", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
-    parser.set_defaults(inputs=None, table=[], stored=[], first_sites=None, variable=Product.variable)
+    parser.set_defaults(inputs=None, table=[], stored=[])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarncast.operators import versions
 from tarncast.operators.keys import months_of
 from tarncast.operators.observations import READING_KEY, parse_lines, settled_readings
 from tarncast.sources import files
@@ -75,7 +78,27 @@ def merge_updates(inputs: Inputs, output: str) -> DataFrame:
     Finished batches are skipped. A batch is named by its month, size and newest update, so a month that has changed
     since the last run is merged again.
     """
-    table, updates = reading_table(inputs, output), inputs.read("observation_updates")
-    for month, condition, size, newest in months_of(updates, "received_at", F.count("*"), F.max("update_id")):
-        apply_updates(table, f"{month}-{size}-{newest}", updates.where(condition))
+    table = reading_table(inputs, output)
+    for batch, updates in _monthly_batches(inputs):
+        apply_updates(table, batch, updates)
     return table.read()
+
+
+def record_versions(inputs: Inputs, output: str) -> DataFrame:
+    """Bring the feed into the stored table `reading_history`, in the batches of `merge_updates`, and return its rows.
+
+    A batch closes and adds versions of only the readings that it touches.
+    """
+    start, keys = versions.starting_versions(inputs.observations), [*READING_KEY, "update_id"]
+    table = KeyedTable.shaped_like(start, f"{output}/reading_history", keys, time="datetime")
+    table.start_with(start)
+    for batch, updates in _monthly_batches(inputs):
+        touched = updates.select(*READING_KEY).distinct()
+        table.rewrite_groups(batch, touched, partial(versions.with_updates, updates=updates))
+    return table.read()
+
+
+def _monthly_batches(inputs: Inputs) -> Iterator[tuple[str, DataFrame]]:
+    updates = inputs.read("observation_updates")
+    for month, condition, size, newest in months_of(updates, "received_at", F.count("*"), F.max("update_id")):
+        yield f"{month}-{size}-{newest}", updates.where(condition)

@@ -1,4 +1,4 @@
-"""Stored tables of past weather: the extract that training needs, and daily features kept current."""
+"""Stored tables of past weather: the extract that training needs, gapless series, and daily features kept current."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarncast.operators.gaps import fill_gaps
 from tarncast.operators.keys import during
 from tarncast.operators.sites import target_sites
 from tarncast.operators.skew import Lookup
-from tarncast.operators.weather import SITE_DAY, TOTALS, as_totals, features_of_totals
+from tarncast.operators.weather import SITE_DAY, TOTALS, as_totals, daily_means, features_of_totals
 from tarncast.settings import TRAINING_START
 from tarncast.sources.files import save_table
 from tarncast.sources.inputs import Inputs
@@ -23,6 +24,11 @@ def extract_training_weather(inputs: Inputs, output: str, start: date = TRAINING
     return save_table(sites.select(during(inputs.weather_history, start)), f"{output}/training_weather")
 
 
+def store_filled_weather(inputs: Inputs, output: str) -> DataFrame:
+    """Replace the table `filled_weather` with the past weather as unbroken daily series."""
+    return save_table(fill_gaps(daily_means(inputs.weather_history)), f"{output}/filled_weather")
+
+
 def refresh_features(inputs: Inputs, output: str, batch: str) -> KeyedTable:
     """Bring past weather, as one delivery, into the stored table `daily_features`, and return that table.
 

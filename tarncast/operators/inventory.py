@@ -109,3 +109,13 @@ def distinct_counts(runs: DataFrame) -> DataFrame:
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
         *(F.hll_sketch_estimate(name).alias(name) for name in _DISTINCT),
     )
+
+
+def delivered_contents(rows: DataFrame, start: str, value: str) -> DataFrame:
+    """What an archive holds per site and day of its `start` column: rows, valid days, and a checksum of `value`."""
+    days = rows.groupBy(day_of(start).alias("start_day"), "site_id", day_of("datetime")).agg(
+        F.count("*").alias("n_rows"), count_missing(value).alias("n_missing"), F.sum(F.abs(value)).alias("sum_abs")
+    )
+    totals = {name: F.sum(name).alias(name) for name in ("n_rows", "n_missing", "sum_abs")}
+    n_days = F.count("*").alias("n_days")
+    return days.groupBy("start_day", "site_id").agg(totals["n_rows"], n_days, totals["n_missing"], totals["sum_abs"])

@@ -1,7 +1,8 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-They run the library with its standard settings. One that has to write does so in a fresh folder under
-`spark.checkpoint.dir`; to choose the folder or the settings, call `tarncast.jobs` or `tarncast.streaming`.
+Those that depend on an `issue_date`, a `cutoff` or a `seed` take it as a further argument. Otherwise they run the
+library with its standard settings. One that has to write does so in a fresh folder under `spark.checkpoint.dir`; to
+choose the folder or the settings, call `tarncast.jobs` or `tarncast.streaming`.
 Where plain SQL can state a query's result, `sql/<module>/<query>.sql` does.
 """
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from tarncast.session import tune
+from tarncast.settings import issue_calendar
 from tarncast.sources.inputs import Inputs
 
-# The issue date of the ready-made daily forecast, and the day that halves the backtest year.
+# The default issue date of the ready-made daily forecast, and the day that halves the backtest year.
 ISSUE_DATE = date(2026, 2, 1)
 MID_YEAR = date(2025, 7, 1)
 
@@ -17,3 +18,13 @@ MID_YEAR = date(2025, 7, 1)
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The input tables in a folder. Settings that the session has left open are tuned for them."""
     return Inputs(tune(spark), data_dir)
+
+
+def year_after(cutoff: date) -> date:
+    """The last day of the held-out year that begins at a cutoff."""
+    return cutoff + timedelta(days=365)
+
+
+def backtest_dates(cutoff: date) -> tuple[date, ...]:
+    """The weekly issue dates of that year."""
+    return issue_calendar(cutoff, year_after(cutoff))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +11,18 @@ from tarncast.forecasting import ensemble, expectation
 from tarncast.forecasting.standard import with_file_name
 from tarncast.jobs.backtest import run_backtest
 from tarncast.jobs.daily import DailyForecast
+from tarncast.jobs.replay import replay
+from tarncast.jobs.site_models import fit_every_site
+from tarncast.models.analogs import analog_forecast
 from tarncast.models.diagnostics import extrapolation
 from tarncast.models.site_fits import fit_sites, predict
-from tarncast.operators import baselines, inventory
+from tarncast.operators import baselines, coverage, inventory
 from tarncast.operators.observations import binary_targets
 from tarncast.operators.sites import target_sites
 from tarncast.operators.training import training_days
 from tarncast.operators.weather import MEMBER_DAY, member_features
-from tarncast.plans.common import ISSUE_DATE, MID_YEAR, open_inputs
-from tarncast.settings import (
-    BACKTEST_CUTOFF,
-    BACKTEST_END,
-    BACKTEST_ISSUE_DATES,
-    PREDICTORS,
-    TRAINING_START,
-    issue_calendar,
-)
+from tarncast.plans.common import ISSUE_DATE, backtest_dates, open_inputs, year_after
+from tarncast.settings import BACKTEST_CUTOFF, DEFAULT_SEED, PREDICTORS, STANDARD_DESIGN, TRAINING_START, issue_calendar
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.workspace import fresh_folder
 
@@ -39,93 +35,120 @@ def _daily_models(inputs: Inputs) -> DataFrame:
     return fit_sites(_daily_training(inputs))
 
 
-def _daily_weather(inputs: Inputs) -> DataFrame:
-    return ensemble.issue_weather(inputs.weather_runs, [ISSUE_DATE])
+def _daily_weather(inputs: Inputs, issue_date: date) -> DataFrame:
+    return ensemble.issue_weather(inputs.weather_runs, [issue_date])
 
 
-def daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published forecast of `ISSUE_DATE`: a bloom probability per site for each of the next 30 days."""
-    return DailyForecast(open_inputs(spark, data_dir), fresh_folder(spark, "daily")).run(ISSUE_DATE).forecast
+def daily_forecast(
+    spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The published forecast of an issue date: a bloom probability per site for each of the next 30 days."""
+    return DailyForecast(open_inputs(spark, data_dir), fresh_folder(spark, "daily"), seed).run(issue_date).forecast
 
 
-def withheld_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def withheld_sites(spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE) -> DataFrame:
     """The sites that the daily forecast leaves out, each with its reason."""
-    return DailyForecast(open_inputs(spark, data_dir), fresh_folder(spark, "daily")).run(ISSUE_DATE).withheld
+    inputs = open_inputs(spark, data_dir)
+    return ensemble.sites_to_withhold(fit_every_site(inputs), inputs.weather_runs, issue_date)
 
 
-def forecast_extrapolation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_extrapolation(spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE) -> DataFrame:
     """Where the daily forecast rests on weather unlike any that the site was trained on."""
     inputs = open_inputs(spark, data_dir)
-    return extrapolation(_daily_training(inputs), _daily_weather(inputs))
+    return extrapolation(_daily_training(inputs), _daily_weather(inputs, issue_date))
 
 
-def daily_forecast_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published forecasts of the three days up to `ISSUE_DATE`, the last of them made after a restart."""
-    job = DailyForecast(open_inputs(spark, data_dir), fresh_folder(spark, "catch-up"))
-    issue_dates = issue_calendar(ISSUE_DATE - timedelta(days=2), ISSUE_DATE, step_days=1)
+def daily_forecast_catch_up(
+    spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The published forecasts of the three days up to the issue date, the last of them made after a restart."""
+    job = DailyForecast(open_inputs(spark, data_dir), fresh_folder(spark, "catch-up"), seed)
+    issue_dates = issue_calendar(issue_date - timedelta(days=2), issue_date, step_days=1)
     job.catch_up(issue_dates[:-1])
     job.catch_up(issue_dates)
     published = with_file_name(job.read(issue_dates))
     return published.select("file_name", *ensemble.FORECAST_DAY, "depth_m", "prediction")
 
 
-def member_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_rotation(spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE) -> DataFrame:
     """Which weather member, with which features, each member of the daily forecast is dealt."""
     inputs = open_inputs(spark, data_dir)
-    grid = ensemble.member_grid(target_sites(inputs.observations), _daily_weather(inputs), ISSUE_DATE)
+    grid = ensemble.member_grid(target_sites(inputs.observations), _daily_weather(inputs, issue_date), issue_date)
     return grid.select("site_id", "datetime", "parameter", "horizon", "driver_member", "has_weather", *PREDICTORS)
 
 
-def coefficient_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_draws(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The coefficients that each member of the daily forecast draws."""
-    return ensemble.coefficient_draws(_daily_models(open_inputs(spark, data_dir)))
+    return ensemble.coefficient_draws(_daily_models(open_inputs(spark, data_dir)), seed)
 
 
-def daily_forecast_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_forecast_members(
+    spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Every member of the daily forecast, with its probability, noise and prediction."""
     inputs = open_inputs(spark, data_dir)
-    return ensemble.simulate(_daily_weather(inputs), _daily_models(inputs)).drop("reference_datetime")
+    members = ensemble.simulate(_daily_weather(inputs, issue_date), _daily_models(inputs), seed)
+    return members.drop("reference_datetime")
 
 
-def expected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_forecast(spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE) -> DataFrame:
     """The daily forecast without sampling noise, as unlimited members would give it."""
     inputs = open_inputs(spark, data_dir)
-    future = _daily_weather(inputs).where(F.col("horizon") > 0)
+    future = _daily_weather(inputs, issue_date).where(F.col("horizon") > 0)
     return expectation.expected_probability(future, _daily_models(inputs)).drop("reference_datetime")
 
 
-def uncertainty_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncertainty_partition(spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE) -> DataFrame:
     """The daily forecast's spread from weather, from coefficients and from process noise."""
     inputs = open_inputs(spark, data_dir)
-    return expectation.spread_by_source(_daily_weather(inputs), _daily_models(inputs)).drop("reference_datetime")
+    spread = expectation.spread_by_source(_daily_weather(inputs, issue_date), _daily_models(inputs))
+    return spread.drop("reference_datetime")
 
 
-def weather_member_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_member_probabilities(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """Every member of every weather run scored by the backtest's fits, without random terms."""
     inputs = open_inputs(spark, data_dir)
-    models = fit_sites(training_days(inputs.observations, inputs.daily_features, before=BACKTEST_CUTOFF))
+    models = fit_sites(training_days(inputs.observations, inputs.daily_features, before=cutoff))
     return predict(member_features(inputs.weather_runs), models).select(*MEMBER_DAY, "probability")
 
 
-def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_backtest(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The mean and sd of every ensemble that the weekly backtest saves."""
-    backtest = run_backtest(open_inputs(spark, data_dir), fresh_folder(spark, "backtest"))
-    return ensemble.simulated_moments(backtest.members)
+    inputs, output = open_inputs(spark, data_dir), fresh_folder(spark, "backtest")
+    return ensemble.simulated_moments(run_backtest(inputs, output, cutoff, backtest_dates(cutoff), seed).members)
 
 
-def backtest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_resume(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """What the member archive holds per site and issue date after the backtest stops at mid-year and resumes."""
     inputs, output = open_inputs(spark, data_dir), fresh_folder(spark, "backtest")
-    run_backtest(inputs, output, issue_dates=[day for day in BACKTEST_ISSUE_DATES if day < MID_YEAR])
-    return inventory.backtest_contents(run_backtest(inputs, output, resume=True).members)
+    issue_dates = backtest_dates(cutoff)
+    run_backtest(inputs, output, cutoff, issue_dates[: len(issue_dates) // 2], seed)
+    return inventory.backtest_contents(run_backtest(inputs, output, cutoff, issue_dates, seed, resume=True).members)
+
+
+def replay_daily_forecasts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """What the daily job would have forecast from every archived weather run, knowing only the readings of its day."""
+    return replay(open_inputs(spark, data_dir), fresh_folder(spark, "replay"), seed=seed).forecasts
+
+
+def analog_bloom_forecast(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """A forecast from every weather run, by the bloom rate of the most alike days before the cutoff."""
+    inputs = open_inputs(spark, data_dir)
+    ahead = inputs.weather_runs.where(coverage.issue_horizon(STANDARD_DESIGN).between(1, STANDARD_DESIGN.horizon))
+    members = member_features(ahead).withColumn("reference_datetime", coverage.issue_date())
+    return analog_forecast(training_days(inputs.observations, inputs.daily_features, before=cutoff), members)
 
 
-def climatology_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def climatology_baseline(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """A monthly climatology forecast of the backtest year for every site with earlier labels."""
     targets = binary_targets(open_inputs(spark, data_dir).observations)
-    return baselines.climatology(targets, BACKTEST_CUTOFF, BACKTEST_END)
+    return baselines.climatology(targets, cutoff, year_after(cutoff))
 
 
-def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistence_baseline(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """A persistence forecast for every site on the backtest's issue dates."""
-    return baselines.persistence(binary_targets(open_inputs(spark, data_dir).observations), BACKTEST_ISSUE_DATES)
+    return baselines.persistence(binary_targets(open_inputs(spark, data_dir).observations), backtest_dates(cutoff))

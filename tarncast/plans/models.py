@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarncast.jobs import site_models
 from tarncast.models import bootstrap, diagnostics, large_fits, pooling, selection, site_fits
+from tarncast.models.antecedents import screen_antecedents
 from tarncast.models.challenger import Challenger
 from tarncast.models.newton import OK
 from tarncast.models.site_fits import by_term, fit_sites, per_term, usable
@@ -18,7 +19,7 @@ from tarncast.operators.observations import binary_targets
 from tarncast.operators.sites import target_sites
 from tarncast.operators.weather import SITE_DAY
 from tarncast.plans.common import open_inputs
-from tarncast.settings import BACKTEST_CUTOFF, BLOOM, LOW_OXYGEN, TRAINING_START
+from tarncast.settings import BACKTEST_CUTOFF, BLOOM, DEFAULT_SEED, LOW_OXYGEN, TRAINING_START
 from tarncast.sources.workspace import fresh_folder, materialise
 
 
@@ -42,9 +43,9 @@ def refit_changed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_report(models, "refitted")
 
 
-def backtest_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_coefficients(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The backtest's fits term by term, with the rounded estimates that its draws are centred on."""
-    models = site_fits.with_centres(usable(fit_sites(_days(spark, data_dir, before=BACKTEST_CUTOFF))))
+    models = site_fits.with_centres(usable(fit_sites(_days(spark, data_dir, before=cutoff))))
     terms = by_term(models, estimate="coef", std_error="se", rounded="centre")
     return terms.select("site_id", "term", "n", "estimate", "std_error", "rounded")
 
@@ -89,19 +90,19 @@ def hierarchical_site_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooling.hierarchical(_days(spark, data_dir, TRAINING_START), sites)
 
 
-def predictor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictor_selection(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """Every subset of the predictors compared by AIC, per site, on the backtest's training period."""
-    return selection.compare_predictors(_days(spark, data_dir, before=BACKTEST_CUTOFF))
+    return selection.compare_predictors(_days(spark, data_dir, before=cutoff))
 
 
-def radiation_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def radiation_threshold_search(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """Five thresholds for a bright day compared by deviance, per site, on the backtest's training period."""
-    return selection.compare_thresholds(_days(spark, data_dir, before=BACKTEST_CUTOFF))
+    return selection.compare_thresholds(_days(spark, data_dir, before=cutoff))
 
 
-def rolling_refit_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_refit_skill(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """Whether a monthly refit beats the frozen fit in each month of the backtest year."""
-    months = [BACKTEST_CUTOFF.replace(month=month) for month in range(1, 13)]
+    months = [date(cutoff.year + n // 12, n % 12 + 1, 1) for n in range(cutoff.month - 1, cutoff.month + 11)]
     return selection.rolling_refits(_days(spark, data_dir), months)
 
 
@@ -116,16 +117,20 @@ def draw_design_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.design_effects(days, fit_sites(days))
 
 
-def bootstrap_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_coefficients(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """90% intervals for the backtest's coefficients from resampling each site's days."""
-    return bootstrap.coefficient_intervals(_days(spark, data_dir, before=BACKTEST_CUTOFF))
+    return bootstrap.coefficient_intervals(_days(spark, data_dir, before=cutoff), seed)
 
 
-def nonlinear_bloom_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonlinear_bloom_classifier(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The held-out cases with their probability from a saved random forest that learnt from the earlier ones."""
     inputs, path = open_inputs(spark, data_dir), fresh_folder(spark, "challenger")
-    Challenger.train(_days(spark, data_dir, before=BACKTEST_CUTOFF)).save(path)
-    held_out = training.training_rows(inputs.observations, inputs.daily_features, BACKTEST_CUTOFF)
+    Challenger.train(_days(spark, data_dir, before=cutoff), seed).save(path)
+    held_out = training.training_rows(inputs.observations, inputs.daily_features, cutoff)
     return Challenger.load(spark, path).predict(held_out).select(*SITE_DAY, "depth_m", "y", "probability")
 
 
@@ -135,6 +140,13 @@ def residual_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.residual_memory(days, fit_sites(days))
 
 
-def last_state_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_state_gain(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """What each site model would gain in the held-out year from knowing the bloom state some days earlier."""
-    return selection.compare_with_last_state(_days(spark, data_dir), BACKTEST_CUTOFF)
+    return selection.compare_with_last_state(_days(spark, data_dir), cutoff)
+
+
+def antecedent_weather_screen(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """How closely each site's blooms before the cutoff follow the mean weather of the last 1 to 30 days."""
+    inputs = open_inputs(spark, data_dir)
+    targets = binary_targets(during(inputs.observations, before=cutoff))
+    return screen_antecedents(targets, during(inputs.daily_features, before=cutoff))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,19 @@ def merge_observation_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.merge_updates(open_inputs(spark, data_dir), fresh_folder(spark, "merge"))
 
 
+def observation_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of every version of every reading, with the period in which it was current."""
+    return readings.record_versions(open_inputs(spark, data_dir), fresh_folder(spark, "history"))
+
+
 def update_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days readings take to arrive, and to stop being corrected, per variable."""
     return quality.arrival_delays(open_inputs(spark, data_dir).read("observation_updates"))
 
 
-def export_heldout_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_heldout_targets(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The CSV export of the targets that verification scores against."""
-    return Verification(open_inputs(spark, data_dir), fresh_folder(spark, "heldout")).export_targets()
+    return Verification(open_inputs(spark, data_dir), fresh_folder(spark, "heldout"), cutoff=cutoff).export_targets()
 
 
 def bloom_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +92,11 @@ def limit_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.first_sites(blooms.select(*observations.TARGET_KEY, "observation"), 2)
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The complete cases of bloom label and weather; `held_out` marks those that the backtest does not fit on."""
     inputs = open_inputs(spark, data_dir)
     rows = training.training_rows(inputs.observations, inputs.daily_features)
-    return rows.withColumn("held_out", F.col("datetime") >= BACKTEST_CUTOFF)
+    return rows.withColumn("held_out", F.col("datetime") >= cutoff)
 
 
 def training_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,30 +14,32 @@ from tarncast.functions.dates import day_of
 from tarncast.jobs.verify import Verification
 from tarncast.models import bootstrap, calibration
 from tarncast.models.site_fits import fit_sites
+from tarncast.operators import coverage
 from tarncast.operators.keys import during
 from tarncast.operators.observations import series
 from tarncast.operators.training import training_days
-from tarncast.plans.common import MID_YEAR, open_inputs
+from tarncast.operators.weather import member_features
+from tarncast.plans.common import MID_YEAR, backtest_dates, open_inputs, year_after
 from tarncast.plans.readings import bloom_targets
-from tarncast.settings import BACKTEST_CUTOFF, BACKTEST_ISSUE_DATES, BLOOM_PRODUCT
-from tarncast.sources.workspace import fresh_folder
-from tarncast.verification import comparison, designs, ensembles, pairing, probabilities
+from tarncast.settings import BACKTEST_CUTOFF, BLOOM_PRODUCT, DEFAULT_SEED, STANDARD_DESIGN
+from tarncast.sources.workspace import fresh_folder, materialise
+from tarncast.verification import attribution, comparison, designs, ensembles, pairing, probabilities
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.published_forecasts(open_inputs(spark, data_dir).forecast_summaries)
 
 
-def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairing.baseline_forecasts(open_inputs(spark, data_dir).forecast_summaries)
+def _baselines(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    return pairing.baseline_forecasts(open_inputs(spark, data_dir).forecast_summaries, cutoff, year_after(cutoff))
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return series(open_inputs(spark, data_dir).member_forecasts)
 
 
-def _heldout_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return during(bloom_targets(spark, data_dir), BACKTEST_CUTOFF)
+def _heldout_targets(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    return during(bloom_targets(spark, data_dir), cutoff)
 
 
 def _scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,51 +50,56 @@ def _probability_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.probability_pairs(_published(spark, data_dir), bloom_targets(spark, data_dir))
 
 
-def _verification(spark: SparkSession, data_dir: str, by: str) -> Verification:
-    return Verification(open_inputs(spark, data_dir), fresh_folder(spark, "verification"), [by])
+def _verification(spark: SparkSession, data_dir: str, by: str, cutoff: date) -> Verification:
+    output = fresh_folder(spark, "verification")
+    return Verification(open_inputs(spark, data_dir), output, [by], cutoff, year_after(cutoff))
 
 
-def backtest_verification_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_verification_by_date(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The mean CRPS of the backtest and the baselines per site and valid day."""
-    return _verification(spark, data_dir, "date").of_backtest()["date"]
+    return _verification(spark, data_dir, "date", cutoff).of_backtest(seed)["date"]
 
 
-def backtest_verification_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_verification_by_horizon(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The mean CRPS of the backtest and the baselines per site and horizon."""
-    return _verification(spark, data_dir, "horizon").of_backtest()["horizon"]
+    return _verification(spark, data_dir, "horizon", cutoff).of_backtest(seed)["horizon"]
 
 
-def verify_archive_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_archive_by_date(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The mean CRPS of the saved ensembles and the baselines per site and valid day."""
-    return _verification(spark, data_dir, "date").of_archive()["date"]
+    return _verification(spark, data_dir, "date", cutoff).of_archive()["date"]
 
 
-def verify_archive_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_archive_by_horizon(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The mean CRPS of the saved ensembles and the baselines per site and horizon."""
-    return _verification(spark, data_dir, "horizon").of_archive()["horizon"]
+    return _verification(spark, data_dir, "horizon", cutoff).of_archive()["horizon"]
 
 
-def score_member_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_member_forecasts(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The normal CRPS of every saved ensemble at every held-out target."""
     forecasts = pairing.ensemble_forecasts(moments(_members(spark, data_dir)))
-    scores = pairing.score_each_target(forecasts, _heldout_targets(spark, data_dir))
+    scores = pairing.score_each_target(forecasts, _heldout_targets(spark, data_dir, cutoff))
     dated = scores.withColumns({name: day_of(name) for name in ("reference_datetime", "datetime")})
     return dated.withColumnsRenamed({"mean": "mean_pred", "sd": "sd_pred"}).select(
         *ENSEMBLE_KEY, "depth_m", "horizon", "mean_pred", "sd_pred", "y", "crps"
     )
 
 
-def score_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_baselines(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The normal CRPS of every baseline forecast of the verification year at every target."""
-    scores = pairing.score_each_target(_baselines(spark, data_dir), _heldout_targets(spark, data_dir))
+    scores = pairing.score_each_target(_baselines(spark, data_dir, cutoff), _heldout_targets(spark, data_dir, cutoff))
     return scores.select(*ENSEMBLE_KEY, "depth_m", "horizon", "y", "crps")
 
 
-def paired_skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_skill_by_horizon(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """Every saved ensemble model against each baseline, on the cases that both forecast."""
-    targets = _heldout_targets(spark, data_dir)
+    targets = _heldout_targets(spark, data_dir, cutoff)
     models = pairing.scored_pairs(pairing.ensemble_forecasts(moments(_members(spark, data_dir))), targets)
-    return comparison.paired_skill(models, pairing.scored_pairs(_baselines(spark, data_dir), targets))
+    return comparison.paired_skill(models, pairing.scored_pairs(_baselines(spark, data_dir, cutoff), targets))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +122,9 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.score_quantiles(_scored_pairs(spark, data_dir))
 
 
-def skill_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_bootstrap_interval(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every published model's mean CRPS difference from climatology, with a 90% interval over sites."""
-    return bootstrap.mean_interval(comparison.site_differences(_scored_pairs(spark, data_dir)))
+    return bootstrap.mean_interval(comparison.site_differences(_scored_pairs(spark, data_dir)), seed)
 
 
 def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,9 +198,19 @@ def blend_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.blend_weights(_published(spark, data_dir), bloom_targets(spark, data_dir))
 
 
-def ensemble_design_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_design_skill(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The backtest's Brier score per horizon as the ensemble's shortcuts are taken away, one after another."""
     inputs = open_inputs(spark, data_dir)
-    models = fit_sites(training_days(inputs.observations, inputs.daily_features, before=BACKTEST_CUTOFF))
-    weather = issue_weather(inputs.weather_runs, BACKTEST_ISSUE_DATES)
-    return designs.skill_by_design(weather, models, _heldout_targets(spark, data_dir))
+    models = fit_sites(training_days(inputs.observations, inputs.daily_features, before=cutoff))
+    weather = issue_weather(inputs.weather_runs, backtest_dates(cutoff))
+    return designs.skill_by_design(weather, models, _heldout_targets(spark, data_dir, cutoff))
+
+
+def weather_error_cost(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """How much of the bloom forecast's error at each horizon would go if the weather forecast were perfect."""
+    inputs, horizon = open_inputs(spark, data_dir), coverage.issue_horizon(STANDARD_DESIGN)
+    days = materialise(training_days(inputs.observations, inputs.daily_features))
+    (first_run,) = STANDARD_DESIGN.run_dates([cutoff])
+    runs = inputs.weather_runs.where((F.col("run_date") >= first_run) & horizon.between(0, STANDARD_DESIGN.horizon))
+    members = member_features(runs).withColumn("horizon", horizon)
+    return attribution.weather_cost(members, during(days, cutoff), fit_sites(during(days, before=cutoff)))

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarncast.jobs.weather import extract_training_weather, refresh_features
+from tarncast.functions.dates import day_of, horizon_days
+from tarncast.jobs.weather import extract_training_weather, refresh_features, store_filled_weather
 from tarncast.operators import coverage, inventory, quality, weather
 from tarncast.operators.keys import during
 from tarncast.operators.sites import at_sites, target_sites
-from tarncast.plans.common import ISSUE_DATE, open_inputs
-from tarncast.settings import BACKTEST_ISSUE_DATES, STANDARD_DESIGN
+from tarncast.plans.common import ISSUE_DATE, MID_YEAR, backtest_dates, open_inputs
+from tarncast.settings import BACKTEST_CUTOFF, STANDARD_DESIGN
 from tarncast.sources import archives
 from tarncast.sources.workspace import fresh_folder
 from tarncast.verification import weather as skill
 
 SECOND_DELIVERY_FROM = datetime(2025, 12, 15, 6)
 
+# Forecasts that reach further ahead than this many days are delivered later than the rest of their run.
+SHORT_RANGE_DAYS = 16
+
 
 def load_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored extract of training weather holds per site and variable."""
@@ -25,14 +30,35 @@ def load_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.history_contents(extract)
 
 
-def read_weather_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_weather_runs(
+    spark: SparkSession, data_dir: str, issue_date: date = ISSUE_DATE, cutoff: date = BACKTEST_CUTOFF
+) -> DataFrame:
     """Archive forecast weather by run, then describe the runs that the backtest and the daily forecast use."""
     inputs, archive = open_inputs(spark, data_dir), fresh_folder(spark, "weather-runs")
-    archives.write_weather_runs(inputs.weather_runs, archive)
-    needed = archives.read_weather_runs(spark, archive, STANDARD_DESIGN.run_dates([*BACKTEST_ISSUE_DATES, ISSUE_DATE]))
+    archives.add_weather_runs(inputs.weather_runs, archive)
+    run_dates = STANDARD_DESIGN.run_dates([*backtest_dates(cutoff), issue_date])
+    needed = archives.read_weather_runs(spark, archive, run_dates)
     contents = at_sites(inventory.run_contents(needed), target_sites(inputs.observations))
-    issue_date = coverage.issue_date().alias("issue_date")
-    return contents.select("run_date", "site_id", issue_date, *contents.drop("run_date", "site_id").columns)
+    issued = coverage.issue_date().alias("issue_date")
+    return contents.select("run_date", "site_id", issued, *contents.drop("run_date", "site_id").columns)
+
+
+def ingest_archive_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the weather and summary archives hold after three partial deliveries, one of which comes twice."""
+    inputs, root = open_inputs(spark, data_dir), fresh_folder(spark, "archives")
+    contents = []
+    for archive, table, add, start, value in (
+        ("weather", "driver_forecast", archives.add_weather_runs, "run_date", "prediction"),
+        ("summaries", "baseline_summaries", archives.add_summaries, "reference_datetime", "mean"),
+    ):
+        is_far = horizon_days("datetime", start) > SHORT_RANGE_DAYS
+        is_early = day_of(start) < MID_YEAR
+        pieces = {"early": ~is_far & is_early, "late": ~is_far & ~is_early, "long-range": is_far}
+        for name in (*pieces, "late"):
+            add(inputs.read(table).where(pieces[name]), f"{root}/{table}.parquet", name)
+        stored = inventory.delivered_contents(open_inputs(spark, root).read(table), start, value)
+        contents.append(stored.select(F.lit(archive).alias("archive"), "*"))
+    return DataFrame.unionByName(*contents)
 
 
 def history_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,22 +87,27 @@ def refresh_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*weather.SITE_DAY, "n_rows", "air_temperature", "longwave", "cumul_wind", "high_rad")
 
 
+def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored past weather as unbroken daily series, with gaps of up to three days filled and marked."""
+    return store_filled_weather(open_inputs(spark, data_dir), fresh_folder(spark, "filled"))
+
+
 def weather_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and variable, how much past and forecast weather is physically impossible."""
     inputs = open_inputs(spark, data_dir)
     return quality.implausible_weather(inputs.weather_history, inputs.weather_runs)
 
 
-def weather_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_run_coverage(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """How much of the needed weather exists for every site and backtest issue date."""
     inputs = open_inputs(spark, data_dir)
-    return coverage.run_coverage(inputs.weather_runs, target_sites(inputs.observations), BACKTEST_ISSUE_DATES)
+    return coverage.run_coverage(inputs.weather_runs, target_sites(inputs.observations), backtest_dates(cutoff))
 
 
-def latest_usable_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_usable_run(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The newest weather run that could serve every site and backtest issue date."""
     inputs = open_inputs(spark, data_dir)
-    return coverage.stand_in_runs(inputs.weather_runs, target_sites(inputs.observations), BACKTEST_ISSUE_DATES)
+    return coverage.stand_in_runs(inputs.weather_runs, target_sites(inputs.observations), backtest_dates(cutoff))
 
 
 def weather_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

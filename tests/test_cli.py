@@ -11,9 +11,10 @@ import pytest
 
 import tarncast
 from tarncast.cli import main
+from tarncast.plans.readings import bloom_targets
 from tests.comparing import assert_same_rows
 from tests.stored import csv_lines
-from tests.tables import QUOTED
+from tests.tables import QUOTED, TWO_LINES
 
 # A command, and something that it writes under the output folder.
 COMMANDS = {
@@ -25,13 +26,16 @@ COMMANDS = {
     "publish --theme algae": "forecasts/file_name=algae-2025-07-02-flat.csv",
     "fit --variable Low_oxygen_binary": "models",
     "ingest": "quarantined_lines",
-    "merge-updates": "readings/*-2026-01-*",
+    "merge-updates": "readings/*-2026-01-*/*",
     "export-observations": "observations.csv.gz",
     "check-submissions": "offending_rows",
-    "load-submissions --batch july": "submitted/*-july",
+    "load-submissions --batch july": "submitted/*-july/*",
+    "replay --issue-dates 2025-07-02": "members/reference_datetime=2025-07-02",
+    "fill-weather": "filled_weather",
+    "archive driver_forecast --batch first": "driver_forecast.parquet/run_date=2025-07-01/delivery=first",
     "extract-weather": "training_weather",
     "archive member_forecasts": "member_forecasts.parquet/reference_datetime=2025-07-02",
-    "stream daily_weather": "daily_weather/totals/*",
+    "stream daily_weather": "daily_weather/totals/*/*",
     "query bloom_episodes": "bloom_episodes",
 }
 
@@ -46,6 +50,25 @@ def test_daily_fails_when_nothing_can_be_published(spark, awkward_dir, tmp_path)
     assert main(["daily", "--issue-date", "2026-01-31", "--inputs", awkward_dir, "--output", str(tmp_path)]) == 1
 
 
+def test_a_query_takes_another_date_and_seed_but_no_option_that_it_ignores(spark, awkward_dir, tmp_path):
+    def members(seed: str):
+        options = ["--issue-date", "2025-07-02", "--seed", seed, "--inputs", awkward_dir, "--output", str(tmp_path)]
+        main(["query", "daily_forecast_members", *options])
+        saved = spark.read.parquet(f"{tmp_path}/daily_forecast_members")
+        return saved.selectExpr("string(min(datetime))", "sum(prediction)").first()
+
+    (first_day, total), (_, other_total) = members("1"), members("2")
+    assert first_day == "2025-07-02" and total != other_total
+    with pytest.raises(SystemExit, match="does not depend on seed"):
+        main(["query", "bloom_episodes", "--seed", "2", "--inputs", awkward_dir])
+
+
+def test_past_readings_serve_as_input(spark, awkward_dir, tmp_path):
+    main(["record-versions", "--inputs", awkward_dir, "--output", str(tmp_path)])
+    main(["readings-at", f"{tmp_path}/reading_history", "2020-01-01T00:00+02:00", "--output", str(tmp_path)])
+    assert_same_rows(bloom_targets(spark, str(tmp_path)), bloom_targets(spark, awkward_dir))
+
+
 def test_unknown_table_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["fit", "--table", "weather=somewhere", "--output", "nowhere"])
@@ -56,13 +79,13 @@ def test_daily_runs_from_csv_in_a_process_whose_workers_lack_the_package(spark,
     main(["export-observations", "--inputs", awkward_dir, "--output", str(tmp_path)])
     package_root = str(Path(tarncast.__file__).parents[1])
     script = f"import sys; sys.path.insert(0, {package_root!r}); from tarncast.cli import main; sys.exit(main())"
-    arguments = "--master local[2] daily --issue-date 2026-02-01 --first-sites 2 --horizon 3 --model-id trial".split()
+    arguments = "--master local[2] daily --issue-date 2026-02-01 --horizon 3 --model-id trial".split()
     places = ["--inputs", awkward_dir, "--table", f"observations={tmp_path}/observations.csv.gz", "--output", "out"]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", script, *arguments, *places]
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
     _, rows = csv_lines(tmp_path / "out/biological-2026-02-01-trial.csv")
-    assert [row[3] for row in rows] == [QUOTED] * 3 + ["alder"] * 3
+    assert [row[3] for row in rows] == [QUOTED] * 3 + ["alder"] * 3 + [TWO_LINES] * 3
 
 
 def test_fits_can_run_on_the_tables_that_other_jobs_keep_current(spark, awkward_dir, tmp_path):
