@@ -37,7 +37,8 @@ def test_readings_at_a_past_time_equal_a_merge_that_stopped_then(awkward, tmp_pa
 def test_a_reading_with_many_versions_is_closed_across_ranges_of_ids(spark):
     chance, day = random.Random(0), datetime(2025, 1, 1)
     arrivals = {20_000 * n: day + timedelta(n + chance.randrange(9)) for n in range(60)}
-    updates = rows_of(spark, [(*pair, day, "a", None, "v", 1.0, False) for pair in arrivals.items()], OBSERVATION_UPDATES)
+    rows = [(number, received_at, day, "a", None, "v", 1.0, False) for number, received_at in arrivals.items()]
+    updates = rows_of(spark, rows, OBSERVATION_UPDATES)
     found = versions.with_updates(versions.starting_versions(rows_of(spark, [], OBSERVATIONS)), updates)
     ends = {number: min((at for n, at in arrivals.items() if n > number), default=None) for number in arrivals}
     expected = {number: end for number, end in ends.items() if end is None or arrivals[number] < end}
@@ -64,5 +65,5 @@ def test_a_replay_equals_the_daily_ensemble_on_what_was_known_before_noon(awkwar
     models = fit_every_site(inputs.replace(observations=readings.merge_updates(in_time, str(tmp_path))), before=ISSUED)
     members = simulate(issue_weather(inputs.weather_runs, [ISSUED]), models)
     assert_same_rows(again.members, members.select(again.members.columns))
-    fit, first = (rows.where("site_id = 'alder'") for rows in (models, again.forecasts.orderBy("datetime")))
-    assert first.first()[2:6] == (ISSUED + timedelta(1), *map(pytest.approx, fit.select("n", "n_events", "sigma").first()))
+    fit, first = (rows.where("site_id = 'alder'").first() for rows in (models, again.forecasts.orderBy("datetime")))
+    assert first[2:6] == (ISSUED + timedelta(1), fit.n, fit.n_events, pytest.approx(fit.sigma))

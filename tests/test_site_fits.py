@@ -84,15 +84,16 @@ def test_fill_values_and_rescaling_leave_a_site_usable(spark):
     for value, label in product((1e15, 9.999e20, 9.969e36, 1e300, math.inf), (True, False)):
         sites[f"{value} {label}"] = np.vstack([x, [1, 2, value, 0]]), np.append(y, label)
     fits = {fit.site_id: fit for fit in fit_sites(days_of(spark, sites)).collect()}
-    assert {site: fit.status for site, fit in fits.items()} == {s: "not_converged" if "inf" in s else "ok" for s in sites}
+    assert [fits[site].status for site in sites] == ["ok"] * 10 + ["not_converged"] * 2
     for site in (site for site in sites if "inf" not in site):
         terms, labels = sites[site]
         signs = np.where(labels, 1, -1)
         pulls = terms.T * signs * np.exp(-np.logaddexp(0, signs * (terms @ fits[site].coef)))
         np.testing.assert_allclose(pulls.sum(axis=1) / np.abs(pulls).sum(axis=1), 0, atol=1e-8)
     # A row that the fit gets right with certainty tells nothing, and a unit changes only its own slope.
-    assert fits["9.969e+36 True"].coef + fits["9.969e+36 True"].se == pytest.approx(fits["plain"].coef + fits["plain"].se)
-    assert fits["narrow"].se[1:] == pytest.approx(np.multiply(fits["plain"].se[1:], [1, 40 / 0.001, 1]))
+    filled, plain = fits["9.969e+36 True"], fits["plain"]
+    assert filled.coef + filled.se == pytest.approx(plain.coef + plain.se)
+    assert fits["narrow"].se[1:] == pytest.approx(np.multiply(plain.se[1:], [1, 40 / 0.001, 1]))
 
 
 def test_a_fit_over_many_tasks_tells_separation_from_a_fill_value(spark):
