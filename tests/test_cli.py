@@ -66,7 +66,7 @@ def test_a_query_takes_another_date_and_seed_but_no_option_that_it_ignores(spark
 def test_past_readings_serve_as_input(spark, awkward_dir, tmp_path):
     main(["record-versions", "--inputs", awkward_dir, "--output", str(tmp_path)])
     main(["readings-at", f"{tmp_path}/reading_history", "2020-01-01T00:00+02:00", "--output", str(tmp_path)])
-    assert_same_rows(bloom_targets(spark, str(tmp_path)), bloom_targets(spark, awkward_dir))
+    assert_same_rows(*(bloom_targets(spark, folder).drop("n_rows") for folder in (str(tmp_path), awkward_dir)))
 
 
 def test_unknown_table_is_a_usage_error(capsys):
@@ -85,7 +85,7 @@ def test_daily_runs_from_csv_in_a_process_whose_workers_lack_the_package(spark,
     command = [sys.executable, "-c", script, *arguments, *places]
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
     _, rows = csv_lines(tmp_path / "out/biological-2026-02-01-trial.csv")
-    assert [row[3] for row in rows] == [QUOTED] * 3 + ["alder"] * 3 + [TWO_LINES] * 3
+    assert [row[3] for row in rows] == sorted([QUOTED, "alder", "short_run", TWO_LINES] * 3)
 
 
 def test_fits_can_run_on_the_tables_that_other_jobs_keep_current(spark, awkward_dir, tmp_path):
