@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarncast.llm.columns import utf8
-from tarncast.llm.tasks import blocks, map_rows
+from tarncast.llm.tasks import blocks, broadcast, map_rows
 from tarncast.sources.workspace import store
 
 UNDETERMINED = "und"
@@ -84,7 +84,7 @@ class LanguageModel:
         """
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        model = broadcast(docs.sparkSession, self)
 
         @F.arrow_udf("lang string, score double")
         def classify(texts: pa.Array) -> pa.Array:

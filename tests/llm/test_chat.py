@@ -74,7 +74,8 @@ def test_odd_turns_render_as_stated(spark):
 def test_parts_of_long_conversations_add_up_to_the_whole(spark):
     chance = random.Random(0)
     sizes = {None: 70, 1: 3, 2: 4, 3: 5, 4: 16, 5: 40}
-    turns = [(c, chance.choice([n, n, n, 3, None]), chance.choice(ROLES), f"t{n}") for c in sizes for n in range(sizes[c])]
+    places = [(conv_id, n) for conv_id, size in sizes.items() for n in range(size)]
+    turns = [(conv_id, chance.choice([n, n, n, 3, None]), chance.choice(ROLES), f"t{n}") for conv_id, n in places]
     parts = formatted(spark, turns + turns[::7], part_turns=4)
     assert max(part.n_turns for part in parts) == 4
     for whole in formatted(spark, turns):

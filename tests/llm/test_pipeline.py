@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -57,3 +61,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     pieces, tokenizer = corpus_pipeline.pack(spark, docs, folder).collect(), Tokenizer.from_str(read_definition())
     assert {row.doc_id: tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in pieces} == texts
+
+
+def test_the_pipeline_runs_in_a_process_whose_workers_lack_the_package(sample_dir, tmp_path):
+    script = (
+        f"import sys; sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r}); import corpus_pipeline; "
+        "from tarncast.session import build_session; "
+        f"assert corpus_pipeline.run(build_session('local[2]'), {sample_dir!r}).count() > 0"
+    )
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=900)

@@ -87,8 +87,9 @@ def test_foreign_and_damaged_files(spark, tmp_path):
         return f"{header}hello\r\n\r\n".encode()
 
     (tmp_path / "plain.warc").write_bytes(record(sha1(b"hello")) + record(sha1(b"other")))
-    records = warc.describe_records(warc.read_chunks(spark, str(tmp_path))).select("record_type", "payload_bytes", "intact")
-    assert sorted(records.collect()) == [("resource", 5, False), ("resource", 5, True)]
+    records = warc.describe_records(warc.read_chunks(spark, str(tmp_path)))
+    found = sorted(records.select("record_type", "payload_bytes", "intact").collect())
+    assert found == [("resource", 5, False), ("resource", 5, True)]
     for damaged in (record("")[:-7], gzip.compress(record(""))[:-12], b"no archive\r\n"):
         (tmp_path / "damaged").write_bytes(damaged)
         with pytest.raises(ValueError, match="is damaged"):
