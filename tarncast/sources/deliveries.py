@@ -28,6 +28,8 @@ def add(rows: DataFrame, root: str, levels: Sequence[str], name: str | None = No
     ledger = files.Folder(rows.sparkSession, f"{root}/{_LEDGER}")
     if ledger.exists(name):
         return False
+    if not ledger.exists() and files.Folder(rows.sparkSession, root).find("*"):
+        raise FileExistsError(f"{root} holds something other than an archive of deliveries, so it is left as it is")
     ledger.create()
     # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
     named = rows.hint("rebalance", *levels).withColumn(_LEVEL, F.lit(name))

@@ -194,12 +194,17 @@ class KeyedTable:
         paths = (files.escape_glob(f"{self.path}/{name}") for name in folders)
         return reader.option("basePath", self.path).parquet(*paths).drop(_FOLDER)
 
+    def _write_layout(self) -> None:
+        root = files.Folder(self.spark, self.path)
+        if not root.exists(_LAYOUT) and root.find("*"):
+            raise FileExistsError(f"{self.path} holds something other than a stored table, so it is left as it is")
+        layout = {name: getattr(self, name) for name in ("keys", "time", "bucket", "version")}
+        root.write_text(_LAYOUT, json.dumps(layout | {"schema": self.schema.jsonValue()}))
+
     def _append(self, rows: DataFrame, label: str, deleted: str | None = None) -> None:
         numbers = [int(folder.removeprefix(f"{_FOLDER}=").partition("-")[0]) for folder in self._folders()]
         if not numbers:
-            layout = {name: getattr(self, name) for name in ("keys", "time", "bucket", "version")}
-            text = json.dumps(layout | {"schema": self.schema.jsonValue()})
-            files.Folder(self.spark, self.path).write_text(_LAYOUT, text)
+            self._write_layout()
         number = max(numbers, default=0) + 1
         marks = {_DELETED: F.col(deleted) if deleted else F.lit(False), _NUMBER: F.lit(number), _PART: self._part()}
         rows = rows.withColumns(marks).select(*self.schema.names, *marks)

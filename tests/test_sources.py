@@ -17,6 +17,7 @@ from tarncast.session import TUNING, tune
 from tarncast.sources import archives, files, schemas, workspace
 from tarncast.sources.csv_files import read_csv, write_csv
 from tarncast.sources.inputs import Inputs
+from tarncast.sources.keyed_table import KeyedTable
 from tests.comparing import assert_same_rows
 from tests.stored import fingerprint
 from tests.tables import rows_of, to_arrow
@@ -95,6 +96,14 @@ def test_a_writer_replaces_only_earlier_outputs(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_neither_an_archive_nor_a_stored_table_starts_among_other_files(awkward, tmp_path):
+    (tmp_path / "part-0.parquet").touch()
+    with pytest.raises(FileExistsError):
+        archives.add_weather_runs(awkward.weather_runs, str(tmp_path), "first")
+    with pytest.raises(FileExistsError):
+        KeyedTable.shaped_like(awkward.sites, str(tmp_path), ["site_id"]).start_with(awkward.sites)
+
+
 def test_weather_archive_opens_only_the_runs_asked_for(awkward, tmp_path):
     archives.add_weather_runs(awkward.weather_runs, str(tmp_path))
     runs = archives.read_weather_runs(awkward.spark, str(tmp_path), [date(2025, 7, 1), date(1999, 1, 1)])
