@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarncast.llm.columns import utf8
 from tarncast.llm.cutting_stock import cutting_patterns
-from tarncast.llm.tasks import blocks, map_rows
+from tarncast.llm.tasks import blocks, broadcast, map_rows
 from tarncast.llm.tokens import Encoder, read_definition
 from tarncast.sources.workspace import store
 
@@ -39,13 +39,11 @@ def token_pieces(
     A piece has `doc_id`, `start`, `length`, `doc_tokens` and `ids`, as little-endian unsigned 32-bit numbers. A null
     or empty text is just the end id. Every row is a document, whether its id is null, repeated or neither.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    encoder = broadcast(docs.sparkSession, Encoder(read_definition(tokenizer_path)))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = None
         for doc_ids, texts in blocks(rows, _TOKENISED_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
+            for doc_id, ids in zip(doc_ids, encoder.value.encode(texts)):
                 ids = np.concatenate([ids, np.array([end_id], "<u4")])
                 for start in range(0, len(ids), sequence_tokens):
                     piece = ids[start : start + sequence_tokens]
@@ -74,6 +72,7 @@ def lay_out(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFr
     if any(row.longest > sequence_tokens for row in histogram):
         raise ValueError(f"some pieces are longer than a sequence of {sequence_tokens} tokens")
     plan = cutting_patterns({row.width: row.n for row in histogram}, capacity)
+    # The number of patterns depends on the widths alone, so their slots are safe to broadcast.
     slots = pieces.sparkSession.createDataFrame(
         list(_slots(plan)), "width long, first_rank long, end_rank long, first_sequence long, per_sequence long"
     )

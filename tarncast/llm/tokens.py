@@ -5,18 +5,25 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# How a byte-level BPE splits text before it merges, and the bytes that stand for themselves in its vocabulary.
+_BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 # The first UTF-8 bytes of the whitespace characters outside ASCII.
 _WIDE_WHITESPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_WORDS_PER_CALL = 128
+_LONG_WORD_BYTES = 256
 _TEXTS_PER_CALL = 64
 
 
@@ -28,59 +35,91 @@ def read_definition(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
-    A byte-level BPE never merges across the whitespace before a word. For such a tokenizer each distinct word of a
-    block is encoded once, which is several times faster than encoding the texts.
+    A plain byte-level BPE never merges across the whitespace before a word, so each distinct word of a block is
+    encoded once. Ordinary words go to `tiktoken` with the same vocabulary, which gives the same ids several times
+    faster. Nothing is loaded before the first use, so an encoder can be broadcast.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         settings = json.loads(definition)
-        self._by_word = _is_plain_byte_level(settings)
-        added = bytes(token["content"].encode()[0] for token in settings["added_tokens"])
-        self._opens_word = np.array([b > 0x20 and b not in _WIDE_WHITESPACE_LEADS + added for b in range(256)])
-        # In a byte-level vocabulary, each character of a token stands for one byte.
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._definition, self._added = definition, [token["content"] for token in settings["added_tokens"]]
+        self._ranks = _merge_ranks(definition, settings["model"]) if _is_plain_byte_level(settings) else None
+        not_openers = _WIDE_WHITESPACE_LEADS + bytes(token.encode()[0] for token in self._added)
+        self._opens_word = np.array([byte > 0x20 and byte not in not_openers for byte in range(256)])
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text."""
-        if not self._by_word:
-            for batch in batched(texts, _TEXTS_PER_CALL):
-                yield from self._ids([text.decode() for text in batch])
+        if not self._ranks:
+            yield from self._whole([text.decode() for text in texts])
             return
-        lexicon, codes, bounds = self._distinct_words(texts)
-        ids = [np.empty(0, "<u4")]
-        for start in range(0, len(lexicon), _WORDS_PER_CALL):
-            some = lexicon.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            ids += self._ids([some], is_pretokenized=True)
-        ids = np.concatenate(ids)
-        word_ends = np.frombuffer(lexicon.buffers()[1], np.int32, len(lexicon) + 1)
-        firsts = np.searchsorted(np.cumsum(self._token_bytes[ids], dtype=np.int32), word_ends, "right")
-        for first, end in pairwise(bounds):
-            starts = firsts[own := codes[first:end]]
-            counts = firsts[own + 1] - starts
-            places = np.repeat(starts - np.cumsum(counts) + counts, counts)
-            yield ids[places + np.arange(len(places))]
-
-    def _distinct_words(self, texts: Sequence[bytes]) -> tuple[pa.StringArray, np.ndarray, list[int]]:
-        """The distinct words, each with the whitespace before it; every word's number; and each text's first word."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        origins = np.cumsum([0, *map(len, texts)])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) | (data[:-1] == 0x0A)
-        is_cut[:-2] &= self._opens_word[data[1:]]
-        is_cut[origins - 1] = False
+        data, origins = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)], dtype=np.int32)
+        is_cut = self._word_starts(data, origins)
         is_cut[origins] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         coded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, origins.astype(np.int32)).tolist()
-
-    def _ids(self, inputs: list, is_pretokenized: bool = False) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4") for encoding in encodings]
+        (ids, spans), codes = self._words(coded.dictionary), coded.indices.to_numpy()
+        for first, end in pairwise(np.searchsorted(cuts, origins).tolist()):
+            starts, counts = spans.take(codes[first:end], axis=0).T
+            places = np.repeat(starts - np.cumsum(counts) + counts, counts)
+            yield ids.take(places + np.arange(len(places)))
+
+    def _word_starts(self, data: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """Where a space or line feed comes before something of the same text that surely is no whitespace."""
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & self._opens_word[data[1:]]
+        starts[origins - 1] = False
+        return starts
+
+    def _words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words end to end, and the start and count of each word's among them."""
+        origins = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
+        data, lengths = np.frombuffer(words.buffers()[2], np.uint8, origins[-1]), np.diff(origins)
+        ordinary = self._word_starts(data, origins)[origins[:-1]] & (lengths <= _LONG_WORD_BYTES)
+        for token in self._added:
+            ordinary &= ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+        encoding, token_bytes = self._by_rank
+        together = encoding.encode_to_numpy(data[np.repeat(ordinary, lengths)].tobytes().decode())
+        singly = list(self._whole(words.filter(~ordinary).to_pylist()))
+
+        ends = np.searchsorted(np.cumsum(token_bytes[together]), np.cumsum(lengths[ordinary]), "right")
+        counts = np.concatenate([np.diff(ends, prepend=0), np.array([len(ids) for ids in singly], int)])
+        spans = np.empty((len(words), 2), np.int32)
+        spans[np.argsort(~ordinary, kind="stable")] = np.column_stack([np.cumsum(counts) - counts, counts])
+        return np.concatenate([together, *singly], dtype="<u4"), spans
+
+    def _whole(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        for batch in batched(texts, _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                yield np.array(encoding.ids, "<u4")
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _by_rank(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int32)
+        token_bytes[list(self._ranks.values())] = [len(token) for token in self._ranks]
+        encoding = tiktoken.Encoding("own", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=self._ranks, special_tokens={})
+        return encoding, token_bytes
+
+
+def _merge_ranks(definition: str, model: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if always merging into the lowest id is the same as following the merges.
+
+    It is if ids rise with the merges and every token's own text encodes to just that token: two neighbours that
+    spell a token can then only be the pair that it was made from.
+    """
+    hidden = (byte for byte in range(256) if byte not in _VISIBLE_BYTES)
+    byte_of = {byte: byte for byte in _VISIBLE_BYTES} | dict(enumerate(hidden, 256))
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    tokens, ids, bpe = [*map(chr, byte_of), *merged], model["vocab"], Tokenizer.from_str(definition).model
+    if all(ids[a] < ids[b] for a, b in pairwise(merged)) and all(len(bpe.tokenize(token)) == 1 for token in tokens):
+        return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
+    return None
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

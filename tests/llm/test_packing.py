@@ -21,6 +21,7 @@ from tarncast.llm.tokens import Encoder, read_definition
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 FRAGMENTS = ["a", "B", "the", "1", ".", "'s", "'", " ", " ", "\n", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "é"]
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "水", "ab" * 130]), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def test_ids_equal_those_of_whole_texts(name):
     encoder, plain = Encoder(definition), Tokenizer.from_str(definition)
 
     @settings(max_examples=500, deadline=None, derandomize=True)
-    @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "水"]), max_size=30).map("".join), min_size=1))
+    @given(st.lists(TEXTS, min_size=1))
     def check(texts):
         found = [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])]
         assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
