@@ -27,6 +27,8 @@ SEQUENCE_TOKENS = 2048
 _MOST_WIDTHS = 512
 # The pieces of one width are ranked in this many parts, so a common width is no burden to one task.
 _SALTS = 1024
+# Their counts number half a million at most, which these few tasks share evenly.
+_COUNTING_TASKS = 16
 # A larger block has fewer distinct words per byte.
 _TOKENISED_BYTES = 2**24
 
@@ -64,7 +66,7 @@ def lay_out(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFr
     capacity = sequence_tokens // grain
     pieces = store(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*columns), "pieces").withColumns(
         {
-            "width": F.least(F.ceil(F.col("length") / grain), F.lit(capacity)),
+            "width": F.least(F.ceil(F.col("length") / grain), F.lit(capacity)).cast("int"),
             "salt": F.pmod(F.xxhash64(*columns), F.lit(_SALTS)),
         }
     )
@@ -74,7 +76,7 @@ def lay_out(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFr
     plan = cutting_patterns({row.width: row.n for row in histogram}, capacity)
     # The number of patterns depends on the widths alone, so their slots are safe to broadcast.
     slots = pieces.sparkSession.createDataFrame(
-        list(_slots(plan)), "width long, first_rank long, end_rank long, first_sequence long, per_sequence long"
+        list(_slots(plan)), "width int, first_rank long, end_rank long, first_sequence long, per_sequence long"
     )
 
     placed = _ranked(pieces, columns).join(F.broadcast(slots), "width").where("rank >= first_rank AND rank < end_rank")
@@ -111,7 +113,7 @@ def sequences(placed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TO
 
 def _ranked(pieces: DataFrame, order: list[str]) -> DataFrame:
     """Add each piece's `rank` from 0 among those of its width. Only the salts' counts meet in one task."""
-    counts = pieces.groupBy("width", "salt").count()
+    counts = pieces.groupBy("width", "salt").count().repartitionById(_COUNTING_TASKS, "width")
     before = F.sum("count").over(Window.partitionBy("width").orderBy("salt")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("width", "salt").orderBy(*order)) - 1
     counted = pieces.join(counts.select("width", "salt", before.alias("before")), ["width", "salt"])
