@@ -18,6 +18,7 @@ Likelihood = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _ROUNDING_NOISE = 1e-12
 _NEGLIGIBLE = 1e-9
+_EXTREME = 1e6
 _LARGEST_MOVE = 1e12
 
 
@@ -28,6 +29,7 @@ def fit(
     status = newton.NOT_CONVERGED
     rows, to_original = _standardised(terms)
     if np.isfinite(rows).all():
+        _isolate_extremes(rows, to_original)
         even = rows / np.abs(rows).max(axis=1, keepdims=True)
         if np.linalg.matrix_rank(even, rtol=_NEGLIGIBLE) < len(terms):
             status = newton.SINGULAR
@@ -52,6 +54,22 @@ def _standardised(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, to_original
 
 
+def _isolate_extremes(rows: np.ndarray, to_original: np.ndarray) -> None:
+    """Combine the predictors, in place, so that a row which is extreme in several is so in one only.
+
+    A day of fill values would otherwise make those predictors look like copies of each other.
+    """
+    free = list(range(1, rows.shape[1]))
+    while free and (sizes := np.abs(rows[:, free])).max() > _EXTREME:
+        row, column = np.unravel_index(sizes.argmax(), sizes.shape)
+        pivot = free.pop(column)
+        for place in free:
+            ratio = rows[row, place] / rows[row, pivot]
+            rest = rows[:, place] - ratio * rows[:, pivot]
+            rows[:, place] = np.where(np.abs(rest) > _ROUNDING_NOISE * np.abs(rows[:, place]), rest, 0.0)
+            to_original[:, place] -= ratio * to_original[:, pivot]
+
+
 def _is_separated(signed: np.ndarray) -> bool:
     """Whether some direction is against none of the rows, which point towards their labels, and for some of them.
 

@@ -29,7 +29,7 @@ _SEARCH_COLUMNS = "status string, point array<double>, step array<double>, best
 
 # An extreme row's logit moves by about 1 a step. This many leave room for a weather file's fill value of 1e37.
 _MOST_STEPS = 2 * newton.MAX_STEPS
-_NEGLIGIBLE_MARGIN = 1e-9
+_NEGLIGIBLE_MARGIN = 1e-7
 _UNSETTLED = (newton.RUNNING, newton.NOT_CONVERGED)
 
 

@@ -96,6 +96,15 @@ def test_fill_values_and_rescaling_leave_a_site_usable(spark):
     assert fits["narrow"].se[1:] == pytest.approx(np.multiply(plain.se[1:], [1, 40 / 0.001, 1]))
 
 
+def test_whole_days_of_fill_values_leave_a_site_usable(spark):
+    x, y = simulated_site(np.random.default_rng(2), 400)
+    sites = {
+        f"{value} {labels}": (np.vstack([x, *[[1, 2 * value, value, 1]] * len(labels)]), np.append(y, labels))
+        for value, labels in product((1e15, 9.969e36), ([0], [1], [0, 1, 1]))
+    }
+    assert {fit.status for fit in fit_sites(days_of(spark, sites)).collect()} == {"ok"}
+
+
 def test_a_fit_over_many_tasks_tells_separation_from_a_fill_value(spark):
     x, y = simulated_site(np.random.default_rng(2), 200)
     filled = fit_pooled(days_of(spark, {"a": (np.vstack([x, [1, 2, 1e15, 0]]), np.append(y, True))})).first()
