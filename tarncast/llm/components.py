@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ def smallest_reachable(links: DataFrame, task_links: int = TASK_LINKS) -> DataFr
     n_shares = max(1, math.ceil(links.count() / task_links))
     together = ["node", "root"]
     while True:
-        shares = links.withColumn("share", F.pmod(F.xxhash64(*together), F.lit(n_shares))).groupBy("share")
-        stars = store(shares.applyInArrow(_contract, LINKS), "stars")
+        shares = links.repartitionById(n_shares, F.pmod(F.hash(*together), F.lit(n_shares)))
+        stars = store(shares.mapInArrow(_contract, LINKS), "stars")
         if n_shares == 1:
             return stars
         parents = stars.groupBy("node").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
@@ -38,9 +39,10 @@ def smallest_reachable(links: DataFrame, task_links: int = TASK_LINKS) -> DataFr
         links, together = hops.select("node", F.coalesce("lowest", "root").alias("root")), ["node"]
 
 
-def _contract(links: pa.Table) -> pa.Table:
-    ids, ends = np.unique(np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(ids))
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.hstack([np.empty((2, 0), np.int64), *(np.array([batch["node"], batch["root"]]) for batch in batches)])
+    ids, ends = np.unique(links, return_inverse=True)
+    ends, roots = ends.reshape(links.shape), np.arange(len(ids))
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(hopped := roots[roots], roots):
@@ -48,4 +50,4 @@ def _contract(links: pa.Table) -> pa.Table:
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
     moved = ids[roots] != ids
-    return pa.table({"node": ids[moved], "root": ids[roots[moved]]})
+    yield pa.record_batch({"node": ids[moved], "root": ids[roots[moved]]})

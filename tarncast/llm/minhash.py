@@ -78,7 +78,7 @@ class MinHash:
             keys, least = shingles.astype(np.uint32), np.full(n_hashes, 2**32 - 1, np.uint32)
             for start in range(0, len(keys), _SHINGLES_AT_ONCE):
                 np.minimum(least, (permutations * keys[start : start + _SHINGLES_AT_ONCE]).min(axis=1), out=least)
-            yield doc_id, len(shingles), xxhash.xxh3_128_digest(shingles), least.astype(np.uint16).tobytes()
+            yield doc_id, len(shingles), digest_of(shingles), least.astype(np.uint16).tobytes()
 
     def screen(
         self, tile: int, ids: Sequence[int], groups: Sequence[int], sides: Sequence[int], signatures: Sequence[bytes]
@@ -128,6 +128,11 @@ class MinHash:
         return ((doc_id, root) for doc_id, root in zip(ids, roots.tolist()) if doc_id != root)
 
 
+def digest_of(shingles: np.ndarray) -> bytes:
+    """128 bits that stand for a whole shingle set."""
+    return xxhash.xxh3_128_digest(shingles)
+
+
 def _binomial(k: int, n: int, p: float) -> float:
     """P(Binomial(n, p) = k), for k < n."""
     if p == 1:

@@ -5,18 +5,21 @@
 3. A task screens each block's signatures. Only the survivors' full sets are fetched and compared.
 4. Each band cuts its blocks differently, so that alone connects a crowd of close copies. Where a bucket still
    spans several groups, the members outside its largest group are compared with all others, block against block.
+   Members with too many shingles of their own are ruled out first, which empties a crowd that shares boilerplate.
 
 No bucket is capped, and no table of pairs is made: a tile returns at most one link per member.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarncast.llm.columns import utf8
 from tarncast.llm.components import LINKS, smallest_reachable
-from tarncast.llm.minhash import HASH_BYTES, MinHash
+from tarncast.llm.minhash import HASH_BYTES, MinHash, digest_of
 from tarncast.llm.tasks import map_groups, map_rows
 from tarncast.operators.skew import Lookup
 from tarncast.sources.workspace import store
@@ -47,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_s
     roots = smallest_reachable(_verified_links(_tiles_within_blocks(members, block_seats), sets, minhash))
     crowded = members.where(F.col("load") > block_seats)
     if not crowded.isEmpty():
-        tiles = _tiles_across_blocks(crowded, roots, block_seats)
+        tiles = _tiles_across_blocks(_without_loners(crowded, sets, minhash), roots, block_seats)
         roots = smallest_reachable(roots.union(_verified_links(tiles, sets, minhash)))
 
     groups = originals.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
@@ -85,17 +88,19 @@ def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
     )
     # The same few documents meet in most bands, and one of those buckets is enough.
     shared = buckets.where("size > 1").groupBy("roster", "size", "load").agg(F.min("bucket").alias("bucket"))
-    return banded.join(shared.select("bucket", "load"), "bucket").join(originals.select("node", "signature"), "node")
+    signed = originals.select("node", "signature", F.xxhash64("digest").alias("set_key"))
+    return banded.join(shared.select("bucket", "load"), "bucket").join(signed, "node")
 
 
 def _candidate_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """Sets outweigh the texts they come from, so they are made again for the few documents that need them."""
 
-    def packed_sets(documents):
-        return ((node, shingles.tobytes()) for node, shingles in minhash.shingle_sets(documents) if len(shingles))
+    def packed_sets(documents: Iterator[tuple]) -> Iterator[tuple]:
+        return ((node, digest_of(own), own.tobytes()) for node, own in minhash.shingle_sets(documents) if len(own))
 
     candidates = Lookup(members.select("node").distinct(), "node").select(texts)
-    return map_rows(candidates, packed_sets, "node long, shingles binary")
+    sets = map_rows(candidates, packed_sets, "node long, digest binary, shingles binary")
+    return sets.select("node", F.xxhash64("digest").alias("set_key"), "shingles")
 
 
 def _tiles_within_blocks(members: DataFrame, block_seats: int) -> DataFrame:
@@ -103,6 +108,17 @@ def _tiles_within_blocks(members: DataFrame, block_seats: int) -> DataFrame:
     return members.withColumns({"tile": tile, "group": F.col("node"), "side": F.lit(0)})
 
 
+def _without_loners(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members less those that provably link with no other: too many of their shingles are in no other's set."""
+    sets = sets.join(members, "node", "left_semi").withColumn("size", F.expr("octet_length(shingles) DIV 8"))
+    shingles = sets.withColumn("place", F.explode(F.sequence(F.lit(1), F.octet_length("shingles"), F.lit(8))))
+    holders = shingles.groupBy(F.substring("shingles", "place", 8)).agg(
+        F.count("*").alias("n_sets"), F.min("set_key").alias("set_key"), F.min("size").alias("size")
+    )
+    unshared = holders.where("n_sets = 1").groupBy("set_key").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    return members.join(unshared.where(f"100 * (size - n) < {minhash.percent} * size"), "set_key", "left_anti")
+
+
 def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_seats: int) -> DataFrame:
     """Tiles that hold every pair of a bucket in which at least one member is outside the bucket's largest group."""
     members = store(members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")), "crowds")
