@@ -27,6 +27,7 @@ CHUNK_BYTES = 2**16
 ARCHIVE_BYTES = 2**30
 RESPONSE, REVISIT = "response", "revisit"
 
+_SMALLEST_ARCHIVE_BYTES = 2**20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32, _RADIX32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
@@ -77,7 +78,7 @@ def write_archives(
 
     `records` has the columns of `describe_records`, and one with `refers_to_record` is a revisit, whose chunks are
     skipped. A repeated record or chunk is written once. Chunks that lack their record, or do not add up to it, fail
-    the job. An archive takes about `archive_bytes` of payload at most.
+    the job. Each shuffle partition makes an archive, unless that would be tiny or exceed `archive_bytes` of payload.
     """
     spark, target = records.sparkSession, Folder(records.sparkSession, folder)
     if target.is_file() or target.find("*"):
@@ -94,7 +95,8 @@ def write_archives(
     heads = records.select("record_id", F.lit(warc_files.HEAD_CHUNK), _head(stored_bytes).cast("binary"), stored_bytes)
     parts = chunks.select("record_id", "chunk_no", "data", F.lit(None).alias("stored_bytes")).union(heads)
     total = records.agg(F.sum("payload_bytes")).first()[0] or 0
-    n_archives = max(spark.sparkContext.defaultParallelism, math.ceil(total / archive_bytes))
+    n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // _SMALLEST_ARCHIVE_BYTES)
+    n_archives = max(n_tasks, math.ceil(total / archive_bytes))
     ordered = parts.repartition(n_archives, "record_id").sortWithinPartitions("record_id", "chunk_no")
     n_records = map_rows(ordered, write, "n_records long").agg(F.sum("n_records")).first()[0] or 0
     target.touch(FINISHED_MARKER)
