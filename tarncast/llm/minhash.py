@@ -70,51 +70,45 @@ class MinHash:
                 else:
                     yield doc_id, words.run_hashes(hashes[first:end], max(end - first, 1))
 
-    def sketches(self, documents: Iterator[tuple]) -> Iterator[tuple]:
-        """Each (id, text) with the size, the digest and the signature of its shingle set."""
+    def signed_sets(self, documents: Iterator[tuple]) -> Iterator[tuple[int, bytes, bytes]]:
+        """Each (id, text) with its signature and its shingle set, both as bytes."""
         n_hashes = len(self.least_matches) * self.batch_hashes
         permutations = words.random_constants(n_hashes, seed=1).astype(np.uint32)[:, None] | np.uint32(1)
         for doc_id, shingles in self.shingle_sets(documents):
             keys, least = shingles.astype(np.uint32), np.full(n_hashes, 2**32 - 1, np.uint32)
             for start in range(0, len(keys), _SHINGLES_AT_ONCE):
                 np.minimum(least, (permutations * keys[start : start + _SHINGLES_AT_ONCE]).min(axis=1), out=least)
-            yield doc_id, len(shingles), digest_of(shingles), least.astype(np.uint16).tobytes()
-
-    def screen(
-        self, tile: int, ids: Sequence[int], groups: Sequence[int], sides: Sequence[int], signatures: Sequence[bytes]
-    ) -> Iterator[tuple]:
-        """Compare a tile's signatures batch by batch, and return the members that still have a partner.
+            yield doc_id, least.astype(np.uint16).tobytes(), shingles.tobytes()
 
-        Members of one group, or of one side other than 0, are not compared. Each survivor gets its `seat` in the
-        tile and a bitmap of its partners in later seats.
-        """
-        groups, sides = np.array(groups), np.array(sides, np.int8)
-        left, right = np.nonzero(np.triu((groups[:, None] != groups) & (sides[:, None] * sides <= 0), 1))
-        hashes = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(ids), -1, self.batch_hashes)
+    def sketches(self, documents: Iterator[tuple]) -> Iterator[tuple]:
+        """Each (id, text) with the size, a 128-bit digest and the signature of its shingle set."""
+        for doc_id, signature, shingles in self.signed_sets(documents):
+            yield doc_id, len(shingles) // 8, xxhash.xxh3_128_digest(shingles), signature
+
+    def screen(self, candidates: np.ndarray, signatures: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of those pairs in a matrix of candidates that survive every batch of their hashes."""
+        left, right = np.nonzero(np.triu(candidates, 1))
+        hashes = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(signatures), -1, self.batch_hashes)
         matches = np.zeros(len(left), np.int32)
         for batch, needed in zip(np.ascontiguousarray(hashes.swapaxes(0, 1)), self.least_matches):
             matches += (batch.take(left, axis=0) == batch.take(right, axis=0)).sum(axis=1, dtype=np.int32)
             alive = matches >= needed
             left, right, matches = left[alive], right[alive], matches[alive]
-        partners = np.zeros((len(ids), len(ids)), bool)
-        partners[left, right] = True
-        for seat in np.flatnonzero(partners.any(axis=0) | partners.any(axis=1)).tolist():
-            yield tile, ids[seat], seat, np.packbits(partners[seat]).tobytes()
+        return left, right
 
-    def verify(
-        self, tile: int, ids: Sequence[int], seats: Sequence[int], partners: Sequence[bytes], sets: Sequence[bytes]
-    ) -> Iterator[tuple[int, int]]:
-        """Compare the full sets of a tile's surviving pairs, and link each member to the smallest id it reaches.
+    def verify(self, ids: Sequence[int], sets: Sequence[bytes], left: np.ndarray, right: np.ndarray) -> list[tuple]:
+        """Compare the full sets of the surviving pairs, and link each member to the smallest id that it reaches.
 
         A pair that earlier links already connect is skipped, so a tile of close copies takes linear time.
         """
+        if not left.size:
+            return []
         sizes = np.array([len(shingles) // 8 for shingles in sets])
         universe, codes = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
-        coded = np.split(codes, np.cumsum(sizes)[:-1])
-        seats, roots, marked = np.array(seats), np.array(ids), np.zeros(len(universe), bool)
-        for member, bitmap in enumerate(partners):
-            wanted = np.unpackbits(np.frombuffer(bitmap, np.uint8))[seats]
-            others = np.flatnonzero(wanted & (roots != roots[member]))
+        coded, firsts = np.split(codes, np.cumsum(sizes)[:-1]), np.flatnonzero(words.first_of_run(left))
+        roots, marked = np.array(ids), np.zeros(len(universe), bool)
+        for member, partners in zip(left[firsts], np.split(right, firsts[1:])):
+            others = partners[roots[partners] != roots[member]]
             if not others.size:
                 continue
             marked[coded[member]] = True
@@ -125,12 +119,7 @@ class MinHash:
             if linked.size:
                 joined = np.append(roots[linked], roots[member])
                 roots[(roots[:, None] == joined).any(axis=1)] = joined.min()
-        return ((doc_id, root) for doc_id, root in zip(ids, roots.tolist()) if doc_id != root)
-
-
-def digest_of(shingles: np.ndarray) -> bytes:
-    """128 bits that stand for a whole shingle set."""
-    return xxhash.xxh3_128_digest(shingles)
+        return [(doc_id, root) for doc_id, root in zip(ids, roots.tolist()) if doc_id != root]
 
 
 def _binomial(k: int, n: int, p: float) -> float:

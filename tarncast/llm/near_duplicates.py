@@ -2,7 +2,7 @@
 
 1. Documents with the same shingle set are reduced to one.
 2. Those that agree on a band of their signatures share a bucket. A crowded bucket is cut into blocks.
-3. A task screens each block's signatures. Only the survivors' full sets are fetched and compared.
+3. A task screens each block's signatures. Only the surviving pairs' full sets are compared.
 4. Each band cuts its blocks differently, so that alone connects a crowd of close copies. Where a bucket still
    spans several groups, the members outside its largest group are compared with all others, block against block.
    Members with too many shingles of their own are ruled out first, which empties a crowd that shares boilerplate.
@@ -12,14 +12,13 @@ No bucket is capped, and no table of pairs is made: a tile returns at most one l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarncast.llm.columns import utf8
 from tarncast.llm.components import LINKS, smallest_reachable
-from tarncast.llm.minhash import HASH_BYTES, MinHash, digest_of
+from tarncast.llm.minhash import HASH_BYTES, MinHash
 from tarncast.llm.tasks import map_groups, map_rows
 from tarncast.operators.skew import Lookup
 from tarncast.sources.workspace import store
@@ -88,19 +87,14 @@ def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
     )
     # The same few documents meet in most bands, and one of those buckets is enough.
     shared = buckets.where("size > 1").groupBy("roster", "size", "load").agg(F.min("bucket").alias("bucket"))
-    signed = originals.select("node", "signature", F.xxhash64("digest").alias("set_key"))
-    return banded.join(shared.select("bucket", "load"), "bucket").join(signed, "node")
+    return banded.join(shared.select("bucket", "load"), "bucket")
 
 
 def _candidate_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """Sets outweigh the texts they come from, so they are made again for the few documents that need them."""
-
-    def packed_sets(documents: Iterator[tuple]) -> Iterator[tuple]:
-        return ((node, digest_of(own), own.tobytes()) for node, own in minhash.shingle_sets(documents) if len(own))
-
-    candidates = Lookup(members.select("node").distinct(), "node").select(texts)
-    sets = map_rows(candidates, packed_sets, "node long, digest binary, shingles binary")
-    return sets.select("node", F.xxhash64("digest").alias("set_key"), "shingles")
+    candidates = Lookup(members.select("node"), "node").select(texts)
+    sets = map_rows(candidates, minhash.signed_sets, "node long, signature binary, shingles binary")
+    return sets.where(F.octet_length("shingles") > 0)
 
 
 def _tiles_within_blocks(members: DataFrame, block_seats: int) -> DataFrame:
@@ -110,13 +104,15 @@ def _tiles_within_blocks(members: DataFrame, block_seats: int) -> DataFrame:
 
 def _without_loners(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The members less those that provably link with no other: too many of their shingles are in no other's set."""
-    sets = sets.join(members, "node", "left_semi").withColumn("size", F.expr("octet_length(shingles) DIV 8"))
+    size, of_node = F.expr("octet_length(shingles) DIV 8"), Window.partitionBy("node")
+    spare = F.sum(size).over(of_node) - F.ceil(F.min(size).over(of_node) * minhash.percent / 100)
+    sets = sets.join(members, "node", "left_semi").withColumn("spare", spare)
     shingles = sets.withColumn("place", F.explode(F.sequence(F.lit(1), F.octet_length("shingles"), F.lit(8))))
     holders = shingles.groupBy(F.substring("shingles", "place", 8)).agg(
-        F.count("*").alias("n_sets"), F.min("set_key").alias("set_key"), F.min("size").alias("size")
+        F.count("*").alias("n_sets"), F.min("node").alias("node"), F.min("spare").alias("spare")
     )
-    unshared = holders.where("n_sets = 1").groupBy("set_key").agg(F.count("*").alias("n"), F.min("size").alias("size"))
-    return members.join(unshared.where(f"100 * (size - n) < {minhash.percent} * size"), "set_key", "left_anti")
+    unshared = holders.where("n_sets = 1").groupBy("node").agg((F.count("*") > F.min("spare")).alias("too_many"))
+    return members.join(unshared.where("too_many"), "node", "left_anti")
 
 
 def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_seats: int) -> DataFrame:
@@ -144,9 +140,11 @@ def _block(n_blocks: Column) -> Column:
 
 
 def _verified_links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    seated = tiles.select("tile", "node", "group", "side", "signature")
-    survivors = map_groups(
-        seated, ["tile"], minhash.screen, "tile long, node long, seat int, partners binary", seated.columns[1:]
-    )
-    with_sets = survivors.join(sets, "node").select("tile", "node", "seat", "partners", "shingles")
-    return map_groups(with_sets, ["tile"], minhash.verify, LINKS, ["seat"])
+    """Members of one group, or of one side of a tile other than 0, are not compared."""
+
+    def link(_: int, ids: tuple, groups: tuple, sides: tuple, signatures: tuple, shingles: tuple) -> list[tuple]:
+        candidates = np.not_equal.outer(groups, groups) & (np.multiply.outer(sides, sides) <= 0)
+        return minhash.verify(ids, shingles, *minhash.screen(candidates, signatures))
+
+    seated = tiles.join(sets, "node").select("tile", "node", "group", "side", "signature", "shingles")
+    return map_groups(seated, ["tile"], link, LINKS, ["node"])
