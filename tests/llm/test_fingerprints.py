@@ -45,3 +45,9 @@ def test_odd_texts_get_the_same_fingerprints_from_a_joined_lexicon(spark):
     assert prints[None] == prints[""] == ":".join("-" * 32)
     assert len({prints[text] for text in ODD_TEXTS}) == len(ODD_TEXTS) - 2
     assert broadcast.select(likeness("fingerprint", "fingerprint")).distinct().collect() == [(1,)]
+
+
+def test_an_empty_corpus_has_an_empty_lexicon(spark):
+    imatch = IMatch(documents(spark, []))
+    assert imatch.fingerprint(documents(spark, [])).collect() == []
+    assert len({row.fingerprint for row in imatch.fingerprint(documents(spark, ["a b", "B, a", "c"])).collect()}) == 2

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.compute as pc
+
 from tarncast.llm import repeats
 from tarncast.llm.repeats import MIN_WORDS, SPACING, gear_hashes, remove_repeats
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -73,3 +75,12 @@ def test_odd_texts_and_ids(spark):
     expected = [(100, text), (100, text), (101, ""), (101, prose(3, 80)), (None, text)]
     assert sorted(((row.doc_id, row.text) for row in rows[2 * len(odd) :]), key=str) == expected
     assert {(row["row"], row["data"], row["spans"]) for row in rows} == {("row", "data", "spans")}
+
+
+def test_a_passage_in_a_third_of_all_documents_crowds_no_task(spark):
+    texts = [f"{prose(n, 30)} {prose('shared', 80) * (n % 3 == 0)}" for n in range(900)]
+    found = repeats._chunks(range(900), [0] * 900, [text.encode() for text in texts], MIN_WORDS, SPACING)
+    (marked,) = repeats._with_known_repeats(iter([found]))
+    contenders = marked.filter(pc.invert(marked["known_repeat"]))["digest_high"]
+    assert len(contenders.unique()) == len(contenders)
+    assert [row.doc_id for row in cleaned(spark, texts) if row.removed_bytes] == list(range(3, 900, 3))

@@ -42,7 +42,9 @@ def test_the_longest_listed_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     rows = [*enumerate(cases), *[(None, "://tie.invalid")] * 2]
-    judged = judge_urls(pages(spark, rows), rows_of(spark, rules, LISTED), mine_rules(rows_of(spark, [], LABELLED)))
+    listed, mined = rows_of(spark, rules, LISTED), mine_rules(rows_of(spark, [], LABELLED))
+    assert judge_urls(pages(spark, []), listed.limit(0), mined).collect() == []
+    judged = judge_urls(pages(spark, rows), listed, mined)
     assert Counter(row[:5] for row in judged.collect()) == Counter((page_id, *cases[url]) for page_id, url in rows)
 
 
