@@ -52,7 +52,11 @@ def present(cell: Column | str) -> Column:
 
 def is_damaged(cell: Column | str, data_type: str) -> Column:
     """Whether a cell is neither missing nor a proper value of a type other than text."""
-    return ~is_missing(cell) & _parse(cell, _SPELLINGS[data_type], data_type).isNull()
+    is_proper = _matches(as_column(cell), _SPELLINGS[data_type])
+    # A well-spelt number always is one, whereas a well-spelt date or integer can be out of range.
+    if data_type != "double":
+        is_proper &= as_column(cell).try_cast(data_type).isNotNull()
+    return ~is_missing(cell) & ~is_proper
 
 
 def parse_number(cell: Column | str) -> Column:

@@ -208,11 +208,11 @@ class KeyedTable:
         number = max(numbers, default=0) + 1
         marks = {_DELETED: F.col(deleted) if deleted else F.lit(False), _NUMBER: F.lit(number), _PART: self._part()}
         rows = rows.withColumns(marks).select(*self.schema.names, *marks)
+        if label == _SNAPSHOT or number == 1:
+            # A whole table touches every part. Rebalancing gathers a small one into one file and spreads a large one.
+            rows = rows.hint("rebalance", _PART)
         if self.time or self.bucket:
-            # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, self.bucket or self.time)
-        elif label == _SNAPSHOT:
-            rows = rows.hint("rebalance")
+            rows = rows.sortWithinPartitions(_PART, self.bucket or self.time)
         folder = f"{self.path}/{_FOLDER}={number:010d}-{label}"
         files.replacing(rows, folder).save(format="parquet", partitionBy=_PART, partitionOverwriteMode="static")
 

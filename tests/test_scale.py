@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting import summaries
+from tarncast.models.diagnostics import residuals
 from tarncast.operators import training
 from tarncast.operators.observations import binary_targets, series
 from tarncast.operators.skew import Lookup, ordered_slices
@@ -91,8 +92,11 @@ def test_a_site_with_very_many_depths_is_one_row_to_the_fit_and_many_tasks_to_th
     variables = F.explode(F.lit(list(WEATHER_VARIABLES.values()))).alias("variable")
     weather = history_features(crowded(cramped).select("*", variables, F.lit(1.0).alias("prediction")))
     assert training.training_days(readings, weather).where("site_id = 'dense'").select("n").collect() == [(ROWS / 3,)]
-    tasks = training.training_rows(readings, weather).withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 6
+    days, targets = training.training_days(readings, weather), training.complete_targets(binary_targets(readings))
+    models = days.selectExpr("site_id", "'ok' AS status", "array(0D, 0D, 0D, 0D) AS coef", "0.5D AS sigma")
+    for rows in (training.training_rows(readings, weather), residuals(targets, days, models)):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 6
 
 
 def test_slices_are_bounded_and_in_order(spark):
