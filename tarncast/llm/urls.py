@@ -77,7 +77,9 @@ def mine_rules(
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("token")
     candidates = frequent.attach(itemsets.withColumn("token", F.explode("items"))).groupBy("items").agg(rarest)
 
-    counted = _matches(urls.select("blocked", "tokens"), candidates).groupBy("items", "token").agg(*counts)
+    # Most URLs differ only in their numbers, so each distinct set of tokens is matched once.
+    matched = _matches(urls.groupBy("tokens").agg(*counts), candidates).groupBy("items", "token")
+    counted = matched.agg(F.sum("support").alias("support"), F.sum("n_urls").alias("n_urls"))
     rules = counted.select("items", "token", "support", confidence).where(F.col("confidence") >= min_confidence)
     rules = store(rules, "url-rules")
     covered = _matches(rules.select(F.col("items").alias("tokens")), rules).where("size(items) < size(tokens)")
