@@ -20,6 +20,7 @@ from tarncast.plans import catalogue
 from tarncast.session import TUNING
 from tarncast.settings import BLOOM, WEATHER_VARIABLES
 from tarncast.sources.keyed_table import KeyedTable
+from tarncast.sources.workspace import materialise
 from tarncast.verification import comparison, ensembles, pairing, probabilities
 from tests.comparing import assert_same_rows
 
@@ -88,7 +89,8 @@ def test_copies_and_depths_pair_up_as_one_weighted_row(spark):
 
 def test_a_site_with_very_many_depths_is_one_row_to_the_fit_and_many_tasks_to_the_join(cramped):
     columns = {"depth_m": F.col("id") / 7, "variable": F.lit(BLOOM), "observation": F.lit(1.0)}
-    readings = crowded(cramped).withColumns(columns)
+    # Stored first, or the optimiser would fold the one date out of the join keys.
+    readings = materialise(crowded(cramped).withColumns(columns))
     variables = F.explode(F.lit(list(WEATHER_VARIABLES.values()))).alias("variable")
     weather = history_features(crowded(cramped).select("*", variables, F.lit(1.0).alias("prediction")))
     assert training.training_days(readings, weather).where("site_id = 'dense'").select("n").collect() == [(ROWS / 3,)]
