@@ -67,7 +67,8 @@ def test_the_pipeline_runs_in_a_process_whose_workers_lack_the_package(sample_di
     script = (
         f"import sys; sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r}); import corpus_pipeline; "
         "from tarncast.session import build_session; "
-        f"assert corpus_pipeline.run(build_session('local[2]'), {sample_dir!r}).count() > 0"
+        "spark = build_session('local[4]', {'spark.sql.shuffle.partitions': '4'}); "
+        f"assert corpus_pipeline.run(spark, {sample_dir!r}).count() > 0"
     )
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=900)
