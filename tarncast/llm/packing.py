@@ -12,8 +12,10 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarncast.llm.columns import utf8
 from tarncast.llm.cutting_stock import cutting_patterns
@@ -29,8 +31,9 @@ _MOST_WIDTHS = 512
 _SALTS = 1024
 # Their counts number half a million at most, which these few tasks share evenly.
 _COUNTING_TASKS = 16
-# A larger block has fewer distinct words per byte.
-_TOKENISED_BYTES = 2**24
+# A larger block has fewer distinct words per byte, but takes about twelve times its size in memory.
+_TOKENISED_BYTES = 2**23
+_SLOTS = "width int, first_rank long, end_rank long, first_sequence long, per_sequence long"
 
 
 def token_pieces(
@@ -75,9 +78,8 @@ def lay_out(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFr
         raise ValueError(f"some pieces are longer than a sequence of {sequence_tokens} tokens")
     plan = cutting_patterns({row.width: row.n for row in histogram}, capacity)
     # The number of patterns depends on the widths alone, so their slots are safe to broadcast.
-    slots = pieces.sparkSession.createDataFrame(
-        list(_slots(plan)), "width int, first_rank long, end_rank long, first_sequence long, per_sequence long"
-    )
+    slots = pa.table(list(np.array(list(_slots(plan)), np.int64).reshape(-1, 5).T), StructType.fromDDL(_SLOTS).names)
+    slots = pieces.sparkSession.createDataFrame(slots, _SLOTS)
 
     placed = _ranked(pieces, columns).join(F.broadcast(slots), "width").where("rank >= first_rank AND rank < end_rank")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
