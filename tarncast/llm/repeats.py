@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarncast.llm import words
@@ -42,16 +42,11 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = S
     """
     rows = docs.select("doc_id", F.hash("text").alias("text_key"), F.struct("*").alias("row"))
     rows = rows.join(repeated_spans(docs, min_words, spacing), ["doc_id", "text_key"], "left")
-    spans, data = F.coalesce("spans", F.array()), F.col("row.text").cast("binary")
-    kept = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.octet_length(data)),
-        lambda start, end: F.substring(F.col("data"), start + 1, end - start).cast("string"),
-    )
-    text = F.when(F.col("spans").isNull(), F.col("data").cast("string")).otherwise(F.array_join(kept, ""))
+    spans, whole = F.coalesce("spans", F.array()), F.col("row.text")
+    text = F.when(F.col("spans").isNull(), whole).otherwise(_without_spans(whole, spans))
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     row = F.col("row").withField("text", text).withField("removed_spans", spans).withField("removed_bytes", removed)
-    return rows.withColumn("data", data).select(row.alias("row")).select("row.*")
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = SPACING) -> DataFrame:
@@ -85,6 +80,16 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
+def _without_spans(text: Column, spans: Column) -> Column:
+    def rest(data: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(data))
+        kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        return F.array_join(kept, "")
+
+    # As a lambda's argument the bytes are copied once. A binary column would be copied whole for every span.
+    return F.transform(F.array(text.cast("binary")), rest)[0]
+
+
 def _cuts(found: words.Words, owners: np.ndarray, spacing: int) -> np.ndarray:
     """The numbers of the words that a chunk may start at or end before. Both ends of every text are among them."""
     ranked = gear_hashes(found.data)[found.starts - 1].astype(np.int64) << 32 | np.arange(len(owners))

@@ -84,3 +84,10 @@ def test_a_passage_in_a_third_of_all_documents_crowds_no_task(spark):
     contenders = marked.filter(pc.invert(marked["known_repeat"]))["digest_high"]
     assert len(contenders.unique()) == len(contenders)
     assert [row.doc_id for row in cleaned(spark, texts) if row.removed_bytes] == list(range(3, 900, 3))
+
+
+def test_thousands_of_passages_are_cut_from_one_long_text(spark):
+    texts = [" ".join(f"{prose(n, 55)} {prose(f'{copy, n}', 30)}" for n in range(3000)) for copy in range(2)]
+    rows = cleaned(spark, texts)
+    assert [len(row.removed_spans) for row in rows] == [0, 3000]
+    assert [row.text for row in rows] == one_by_one(texts)
