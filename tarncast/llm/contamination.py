@@ -9,7 +9,7 @@ sentences were swapped or scattered is found too.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -38,28 +38,20 @@ def find_leaks(
 
     Returns `doc_id`, `item_id`, `coverage` (the item's share of words in tiles) and the `tiles`, with words counted
     from 0. Case and punctuation are ignored. A text that is null or shorter than `min_match` words matches nothing.
-    Ids are only carried along, so they may be null; a repeated document repeats its pairs, a repeated item does not.
+    Ids are only carried along, so they may be null. A repeated row of either table is tiled and reported once.
     """
     keyed = benchmark.select("item_id", F.unhex(F.md5("text")).alias("item"), utf8("text").alias("text"))
     items = store(_items(keyed.select("item", "text").distinct(), min_match), "items")
     postings, granted = _seed_index(items, min_match, min_coverage)
-    excerpts = store(_excerpts(docs, _bloom_filter(items), min_match), "excerpts")
+    excerpts = store(_excerpts(docs, _bloom_filter(items), min_match).distinct(), "excerpts")
 
     hits = Lookup(postings, "seed").attach(excerpts.select("excerpt", F.explode("seeds").alias("seed")))
     shared = hits.select("excerpt", "item", F.explode("starts").alias("start")).groupBy("excerpt", "item")
     pairs = Lookup(granted, "item").attach(shared.agg(F.collect_set("start").alias("starts")))
     promising = pairs.where(_covered(F.concat("starts", "granted"), min_match) / F.col("n_words") >= min_coverage)
 
-    def tile(candidates: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, item, item_words, doc_words, places in candidates:
-            item_words, places = np.frombuffer(item_words, np.uint64), np.frombuffer(places, np.int32)
-            tiles = greedy_tiles(item_words, np.frombuffer(doc_words, np.uint64), min_match)
-            coverage = sum(length for _, _, length in tiles) / len(item_words)
-            yield doc_id, item, coverage, [(start, int(places[at]), length) for start, at, length in sorted(tiles)]
-
-    candidates = promising.join(excerpts, "excerpt").select("doc_id", "item", "item_words", "doc_words", "places")
-    tiled = map_rows(candidates, tile, f"doc_id long, item binary, coverage double, tiles {_TILES}")
-    leaks = tiled.where(F.col("coverage") >= min_coverage).join(keyed.select("item", "item_id").distinct(), "item")
+    leaks = _tiled(promising, excerpts, min_match).where(F.col("coverage") >= min_coverage)
+    leaks = leaks.join(keyed.select("item", "item_id").distinct(), "item")
     return leaks.select("doc_id", "item_id", "coverage", "tiles")
 
 
@@ -185,7 +177,7 @@ def _may_hold(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _excerpts(docs: DataFrame, bloom_filter: np.ndarray, min_match: int) -> DataFrame:
-    """The words of each document that lie in a possible seed, with their `places`. A zero stands for each gap."""
+    """The words of each document that lie in a possible seed, with their `places`."""
     cells = docs.sparkSession.sparkContext.broadcast(bloom_filter)
 
     def excerpt(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -197,8 +189,7 @@ def _excerpts(docs: DataFrame, bloom_filter: np.ndarray, min_match: int) -> Data
             hits = hits[hits + min_match <= found.bounds[np.searchsorted(found.bounds, hits, "right")]]
             for doc_id, origin, (first, end) in zip(ids, found.bounds, pairwise(np.searchsorted(hits, found.bounds))):
                 if first < end:
-                    places = words.distinct((hits[first:end, None] + np.arange(min_match + 1)).ravel())
-                    kept = np.where(np.diff(places) == 1, hashes.take(places[:-1], mode="clip"), np.uint64(0))
+                    kept, places = _stretches(hashes, hits[first:end], min_match)
                     own_seeds = words.distinct(seeds[hits[first:end]]).view(np.int64)
                     yield doc_id, kept.tobytes(), (places - origin).astype(np.int32).tobytes(), own_seeds
 
@@ -206,3 +197,50 @@ def _excerpts(docs: DataFrame, bloom_filter: np.ndarray, min_match: int) -> Data
     excerpts = map_rows(texts, excerpt, "doc_id long, doc_words binary, places binary, seeds array<long>")
     identity = F.to_json(F.struct("doc_id", "doc_words", "places"))
     return excerpts.withColumn("excerpt", F.unhex(F.md5(identity)))
+
+
+def _stretches(hashes: np.ndarray, starts: np.ndarray, min_match: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words that the seeds at some starts cover, with a zero for each gap, and their places."""
+    places = words.distinct((starts[:, None] + np.arange(min_match + 1)).ravel())
+    return np.where(np.diff(places) == 1, hashes.take(places[:-1], mode="clip"), np.uint64(0)), places
+
+
+def _tiled(pairs: DataFrame, excerpts: DataFrame, min_match: int) -> DataFrame:
+    """The `coverage` and `tiles` of each pair of an excerpt and an item.
+
+    A document may hold a whole benchmark. So its excerpt is sent and indexed once, ahead of its items, and each
+    item is tiled against the stretches of its own seeds only.
+    """
+
+    def tile(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, group in groupby(rows, lambda row: row[0]):
+            _, doc_id, doc_words, places, *_ = next(group)
+            excerpt = _Excerpt(np.frombuffer(doc_words, np.uint64), np.frombuffer(places, np.int32), min_match)
+            for *_, item, item_words in group:
+                item_words = np.frombuffer(item_words, np.uint64)
+                tiles = excerpt.tiles(item_words)
+                yield doc_id, item, sum(length for _, _, length in tiles) / len(item_words), tiles
+
+    rows = excerpts.select("excerpt", "doc_id", "doc_words", "places")
+    rows = rows.unionByName(pairs.select("excerpt", "item", "item_words"), allowMissingColumns=True)
+    ordered = rows.repartition("excerpt").sortWithinPartitions("excerpt", F.asc_nulls_first("item"))
+    return map_rows(ordered, tile, f"doc_id long, item binary, coverage double, tiles {_TILES}")
+
+
+class _Excerpt:
+    """Some words of a document and their places in it, with an index of their seeds."""
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray, min_match: int) -> None:
+        seeds = words.run_hashes(hashes, min_match)
+        self._hashes, self._places, self._min_match = hashes, places, min_match
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, int, int]]:
+        """The `greedy_tiles` of an item and the whole document, in the item's order."""
+        wanted = words.distinct(words.run_hashes(item, self._min_match))
+        ranges = zip(np.searchsorted(self._seeds, wanted), np.searchsorted(self._seeds, wanted, "right"))
+        starts = np.concatenate([self._starts[first:end] for first, end in ranges])
+        kept, places = _stretches(self._hashes, starts, self._min_match)
+        tiles = sorted(greedy_tiles(item, kept, self._min_match))
+        return [(start, int(self._places[places[at]]), length) for start, at, length in tiles]

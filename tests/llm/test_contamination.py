@@ -85,3 +85,10 @@ def test_null_ids_repeated_rows_and_a_leak_at_the_end_of_a_long_text(spark):
     assert kept.columns == docs.columns
     assert sorted(row[:2] for row in kept.collect()) == [(1, "clean"), (3, None)]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 6
+
+
+def test_copies_of_a_whole_benchmark_leak_each_item_once(spark):
+    items = [f"which of the following is true {prose(n, 14)}" for n in range(500)]
+    benchmark = rows_of(spark, enumerate(items), SCHEMAS["benchmark"])
+    leaks = find_leaks(documents(spark, [(7, "\n".join(items))] * 3), benchmark)
+    assert sorted(leaks.collect()) == [(7, n, 1, [(0, 20 * n, 20)]) for n in range(500)]
