@@ -3,7 +3,7 @@
 1. Documents with the same shingle set are reduced to one.
 2. Those that agree on a band of their signatures share a bucket. A crowded bucket is cut into blocks.
 3. A task screens each block's signatures. Only the surviving pairs' full sets are compared.
-4. Each band cuts its blocks differently, so that alone connects a crowd of close copies. Where a bucket still
+4. Each band cuts its blocks differently, so a few bands connect a crowd of close copies. Where a bucket still
    spans several groups, the members outside its largest group are compared with all others, block against block.
    Members with too many shingles of their own are ruled out first, which empties a crowd that shares boilerplate.
 
@@ -27,6 +27,8 @@ BLOCK_SEATS = 512
 
 # A long document takes several seats of a block, which bounds the block's bytes.
 _SEAT_SHINGLES = 1024
+# A member of a crowd is first sent to this many blocks, not to one per band. The result does not depend on it.
+_FIRST_BLOCKS = 4
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_seats: int = BLOCK_SEATS) -> DataFrame:
@@ -41,10 +43,10 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_s
     sketches = map_rows(texts, minhash.sketches, "doc_id long, n_shingles long, digest binary, signature binary")
     sketches = store(sketches, "sketches")
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    originals = sketches.where(linkable).groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("node"))
-    originals = store(originals, "originals")
+    copies = sketches.where(linkable).groupBy("digest", "n_shingles", "signature")
+    originals = store(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")), "originals")
 
-    members = store(_bucket_members(originals, minhash), "buckets")
+    members = store(_bucket_members(originals, minhash, block_seats), "buckets")
     sets = store(_candidate_sets(texts.withColumnRenamed("doc_id", "node"), members, minhash), "shingles")
     roots = smallest_reachable(_verified_links(_tiles_within_blocks(members, block_seats), sets, minhash))
     crowded = members.where(F.col("load") > block_seats)
@@ -52,9 +54,10 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_s
         tiles = _tiles_across_blocks(_without_loners(crowded, sets, minhash), roots, block_seats)
         roots = smallest_reachable(roots.union(_verified_links(tiles, sets, minhash)))
 
-    groups = originals.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-    component = F.when(linkable, F.col("root")).otherwise(F.col("doc_id"))
-    return sketches.join(groups, "digest", "left").select(
+    groups = originals.join(roots, "node", "left").where("root IS NOT NULL OR n_copies > 1")
+    groups = Lookup(groups.select("digest", F.coalesce("root", "node").alias("root")), "digest")
+    component = F.coalesce(F.when(linkable, F.col("root")), "doc_id")
+    return groups.attach(sketches.drop("signature"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -73,8 +76,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return kept.select("row.*")
 
 
-def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of the buckets that have several, with the `seats` each takes and their bucket's `load` of seats."""
+def _bucket_members(originals: DataFrame, minhash: MinHash, block_seats: int) -> DataFrame:
+    """The members of the buckets that have several, with the `seats` each takes and their bucket's `load` of seats.
+
+    `choice` numbers a member's buckets from 1: the crowded ones first, in random order, so all are chosen as often.
+    """
     width = minhash.band_hashes * HASH_BYTES
     band = F.explode(F.sequence(F.lit(0), F.lit(minhash.n_bands - 1)))
     banded = originals.withColumn("band", band).select(
@@ -87,19 +93,22 @@ def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
     )
     # The same few documents meet in most bands, and one of those buckets is enough.
     shared = buckets.where("size > 1").groupBy("roster", "size", "load").agg(F.min("bucket").alias("bucket"))
-    return banded.join(shared.select("bucket", "load"), "bucket")
+    order = Window.partitionBy("node").orderBy(F.col("load") <= block_seats, F.hash("node", "bucket"), "bucket")
+    return banded.join(shared.select("bucket", "load"), "bucket").withColumn("choice", F.row_number().over(order))
 
 
 def _candidate_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """Sets outweigh the texts they come from, so they are made again for the few documents that need them."""
-    candidates = Lookup(members.select("node"), "node").select(texts)
+    candidates = Lookup(members.where("choice = 1").select("node"), "node").select(texts)
     sets = map_rows(candidates, minhash.signed_sets, "node long, signature binary, shingles binary")
     return sets.where(F.octet_length("shingles") > 0)
 
 
 def _tiles_within_blocks(members: DataFrame, block_seats: int) -> DataFrame:
+    """A tile for each small bucket. Of its crowded buckets, a member sits in a block of its first choices only."""
+    seated = members.where((F.col("load") <= block_seats) | (F.col("choice") <= _FIRST_BLOCKS))
     tile = F.xxhash64("bucket", _block(F.ceil(F.col("load") / block_seats)))
-    return members.withColumns({"tile": tile, "group": F.col("node"), "side": F.lit(0)})
+    return seated.withColumns({"tile": tile, "group": F.col("node"), "side": F.lit(0)})
 
 
 def _without_loners(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
