@@ -3,6 +3,7 @@
 The lexicon is the corpus's terms within a band of inverse document frequency, which leaves out stop words and typos.
 A text's first signature hashes its sorted distinct lexicon terms, so it survives reordering and changes outside the
 lexicon. Each further signature uses a random, ever smaller subset of the lexicon, and survives ever more editing.
+The number that two texts have in common therefore tells how alike they are.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tarncast.operators.skew import BROADCAST_BYTES, Lookup
 from tarncast.sources.workspace import store
 
 NO_TERMS = "-"
+SMALLEST_SHARE = 1 / 4096
 
 # A term is a 48-bit hash. That leaves room for the number of its text, so one sort orders a whole block.
 _TERM_BITS = 48
@@ -43,8 +45,8 @@ class IMatch:
         corpus: DataFrame,
         min_idf: float = 2.0,
         max_idf: float = 10.0,
-        n_signatures: int = 32,
-        smallest_share: float = 1 / 512,
+        n_signatures: int = 64,
+        smallest_share: float = SMALLEST_SHARE,
         broadcast_bytes: int = BROADCAST_BYTES,
     ) -> None:
         counts = corpus.select(utf8("text").alias("text")).mapInArrow(_count_terms, "term long, n_docs long")
@@ -105,13 +107,17 @@ class IMatch:
         return rows.select(F.col("row").withField(into, found).alias("row")).select("row.*")
 
 
-def likeness(one: str | Column, other: str | Column) -> Column:
-    """The share of equal signatures, of those that have terms in either fingerprint; 1 for two empty texts."""
-    equal = F.zip_with(
-        F.split(one, ":"), F.split(other, ":"), lambda a, b: F.when((a != NO_TERMS) | (b != NO_TERMS), a == b)
-    )
-    n_equal = F.size(F.filter(equal, lambda same: same))
-    return F.coalesce(F.try_divide(n_equal, F.size(F.array_compact(equal))), F.lit(1.0))
+def likeness(one: str | Column, other: str | Column, smallest_share: float = SMALLEST_SHARE) -> Column:
+    """From two fingerprints, an estimate of the Jaccard similarity J of their texts' lexicon terms.
+
+    If each subset's share is q times the one before, about ln(1 - J) / ln(q) signatures have terms and agree. That
+    holds for texts of any length up to about `1 / smallest_share` terms; for longer ones the estimate is low.
+    Equal fingerprints, also of two empty texts, give 1, and no others do.
+    """
+    ours, theirs = F.split(one, ":"), F.split(other, ":")
+    agreeing = F.filter(F.zip_with(ours, theirs, lambda a, b: (a == b) & (a != NO_TERMS)), lambda same: same)
+    estimate = 1 - F.pow(smallest_share, F.size(agreeing) / F.greatest(F.size(ours) - 1, F.lit(1)))
+    return F.when(ours == theirs, 1.0).otherwise(estimate)
 
 
 def _distinct_terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

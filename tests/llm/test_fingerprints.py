@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarncast.llm.fingerprints import IMatch, likeness
@@ -34,7 +35,23 @@ def test_likeness_falls_with_editing_and_ignores_order_case_and_stop_words(spark
     imatch, pairs = IMatch(documents(spark, texts)), rows_of(spark, variants, "n_edits int, text string, other string")
     prints = imatch.fingerprint(imatch.fingerprint(pairs), "other", "other")
     means = dict(prints.groupBy("n_edits").agg(F.avg(likeness("fingerprint", "other"))).collect())
-    assert 1 == means[0] > means[3] > 0.5 > means[50] > 0.1 > means[151] == 0
+    assert 1 == means[0] > means[3] > means[50] > means[151] == 0
+    # The new words are outside the lexicon, so an edit only takes a term away.
+    assert [means[3], means[50]] == pytest.approx([147 / 150, 100 / 150], abs=0.05)
+
+
+def test_likeness_estimates_the_jaccard_similarity_of_short_and_long_texts(spark):
+    def pair(n_terms: int, jaccard: float, seed: int) -> tuple:
+        terms = [f"t{n_terms}x{round(100 * jaccard)}x{seed}x{n}" for n in range(n_terms)]
+        n_own = round(n_terms * (1 - jaccard) / 2)
+        return n_terms, jaccard, " ".join(terms[n_own:]), " ".join(terms[:-n_own])
+
+    rows = [pair(n_terms, jaccard, seed) for n_terms in (40, 400) for jaccard in (0.2, 0.5, 0.9) for seed in range(80)]
+    pairs = rows_of(spark, rows, "n_terms int, jaccard double, text string, other string")
+    imatch = IMatch(pairs.select("text").union(pairs.select("other")))
+    prints = imatch.fingerprint(imatch.fingerprint(pairs), "other", "other")
+    for _, jaccard, mean in prints.groupBy("n_terms", "jaccard").agg(F.avg(likeness("fingerprint", "other"))).collect():
+        assert mean == pytest.approx(jaccard, abs=0.07)
 
 
 def test_odd_texts_get_the_same_fingerprints_from_a_joined_lexicon(spark):
@@ -42,7 +59,7 @@ def test_odd_texts_get_the_same_fingerprints_from_a_joined_lexicon(spark):
     broadcast, joined = (IMatch(docs, max_idf=3.5, broadcast_bytes=limit).fingerprint(docs) for limit in (2**20, 0))
     assert_same_rows(joined, broadcast)
     prints = dict(broadcast.select("text", "fingerprint").collect())
-    assert prints[None] == prints[""] == ":".join("-" * 32)
+    assert prints[None] == prints[""] == ":".join("-" * 64)
     assert len({prints[text] for text in ODD_TEXTS}) == len(ODD_TEXTS) - 2
     assert broadcast.select(likeness("fingerprint", "fingerprint")).distinct().collect() == [(1,)]
 
