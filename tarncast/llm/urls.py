@@ -1,20 +1,21 @@
 """URL filtering: listed rules first, then association rules mined from labelled URLs.
 
-FP-growth finds the token combinations that are frequent among blocked URLs. They are counted over all labelled
-URLs, and the shortest ones that are confident enough become rules. Each rule is filed under its rarest token, so a
-URL meets only the few rules that its own tokens lead to.
+FP-growth finds the token combinations that are frequent among blocked URLs; those of long URLs are grown one token
+at a time. They are counted over all labelled URLs, and the shortest ones that are confident enough become rules.
+Each rule is filed under its rarest token, so a URL meets only the few rules that its own tokens lead to.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.llm.columns import lower_ascii
-from tarncast.operators.skew import Lookup
+from tarncast.operators.skew import Lookup, task_count
 from tarncast.sources.workspace import store
 
 ALLOW, BLOCK = "allow", "block"
@@ -56,8 +57,8 @@ def mine_rules(
     A rule must hold for `min_support` of the blocked URLs, and for at least `min_count`. Each distinct URL counts
     once, as blocked if any of its rows says so; rows with a null are skipped.
 
-    FP-growth lists every subset of a frequent basket, so a URL proposes combinations from its `basket_size` most
-    telling tokens. Support, confidence and matching use all tokens of all URLs.
+    A URL's basket is its frequent tokens that are no rule on their own. FP-growth lists every subset of a frequent
+    basket, so one of over `basket_size` tokens is counted level by level. The rules do not depend on that size.
     """
     urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
     urls = store(urls.withColumn("tokens", tokens_of("url")), "labelled-urls")
@@ -69,18 +70,29 @@ def mine_rules(
     if frequent.is_empty:
         return labelled.sparkSession.createDataFrame([], _MINED)
 
-    by_merit = F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False)["token"]
-    baskets = frequent.attach(tokens.where("blocked")).groupBy("url")
-    baskets = store(baskets.agg(F.slice(by_merit, 1, basket_size).alias("items")).select("items"), "baskets")
-    itemsets = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
-    itemsets = itemsets.where(F.size("items") <= max_items).select(F.sort_array("items").alias("items"))
-    rarest = F.min(F.struct("n_urls", "token"))["token"].alias("token")
-    candidates = frequent.attach(itemsets.withColumn("token", F.explode("items"))).groupBy("items").agg(rarest)
-
-    # Most URLs differ only in their numbers, so each distinct set of tokens is matched once.
-    matched = _matches(urls.groupBy("tokens").agg(*counts), candidates).groupBy("items", "token")
-    counted = matched.agg(F.sum("support").alias("support"), F.sum("n_urls").alias("n_urls"))
-    rules = counted.select("items", "token", "support", confidence).where(F.col("confidence") >= min_confidence)
+    weak = frequent.attach(tokens).where(confidence < min_confidence)
+    baskets = weak.where("blocked").groupBy("url").agg(F.collect_list("token").alias("items"))
+    baskets = store(baskets.select("items"), "baskets")
+    short, long = baskets.where(F.size("items") <= basket_size), baskets.where(F.size("items") > basket_size)
+    n_baskets, n_short = baskets.agg(F.count("*"), F.count_if(F.size("items") <= basket_size)).first()
+
+    def confident(counted: DataFrame) -> DataFrame:
+        return counted.select("items", "token", "support", confidence).where(F.col("confidence") >= min_confidence)
+
+    rules = confident(frequent.table.withColumn("items", F.array("token")))
+    if n_short >= least:
+        itemsets = FPGrowth(minSupport=(least - 0.5) / n_short).fit(short).freqItemsets
+        itemsets = itemsets.where(F.size("items").between(2, max_items)).select(F.sort_array("items").alias("items"))
+        rarest = F.min(F.struct("n_urls", "token"))["token"].alias("token")
+        candidates = frequent.attach(itemsets.withColumn("token", F.explode("items"))).groupBy("items").agg(rarest)
+        # Most URLs differ only in their numbers, so each distinct set of tokens is matched once.
+        rules = rules.union(confident(_totals(_matches(urls.groupBy("tokens").agg(*counts), candidates))))
+    if n_short < n_baskets:
+        # Combinations of these tokens are counted in every URL. Any other has all its support in the short baskets.
+        in_long = Lookup(long.select(F.explode("items").alias("token")).distinct(), "token")
+        for counted in _count_by_level(in_long.select(weak), least, min_confidence, max_items):
+            rules = rules.union(confident(counted))
+        rules = rules.distinct()
     rules = store(rules, "url-rules")
     covered = _matches(rules.select(F.col("items").alias("tokens")), rules).where("size(items) < size(tokens)")
     return rules.join(covered.select(F.col("tokens").alias("items")), "items", "left_anti")
@@ -140,3 +152,39 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with the rules whose `items` are all among its `tokens`, found through the inverted index."""
     met = Lookup(rules, "token").attach(rows.withColumn("token", F.explode("tokens")))
     return met.where(F.size(F.array_intersect("tokens", "items")) == F.size("items"))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("items", "token").agg(F.sum("support").alias("support"), F.sum("n_urls").alias("n_urls"))
+
+
+def _count_by_level(tokens: DataFrame, least: int, min_confidence: float, max_items: int) -> Iterator[DataFrame]:
+    """Frequent pairs, then triples and so on, as (items, token, support, n_urls). Every shortest rule is among them.
+
+    `tokens` has a row for each URL and token, with the token's counts. A basket is held as stems, each with the
+    tokens that may follow it, rarest first. A stem and any two of those make a combination of the next level.
+    """
+    n_allowed = (F.col("n_urls") - F.col("support")).alias("n_allowed")
+    ends = F.sort_array(F.collect_list("end")).alias("ends")
+    baskets = tokens.withColumn("end", F.struct("n_urls", "token", n_allowed)).groupBy("url", "blocked").agg(ends)
+    baskets = baskets.groupBy("ends").agg(F.count_if("blocked").alias("support"), F.count("*").alias("n_urls"))
+    baskets = store(baskets.withColumn("basket", F.monotonically_increasing_id()), "distinct-baskets")
+    stems = baskets.repartition(task_count(baskets), "basket").withColumn("stem", F.array().cast("array<string>"))
+    for size in range(2, max_items + 1):
+        stem = F.array_append("stem", F.col("first.token"))
+        grown = stems.select("*", F.posexplode("ends").alias("place", "first")).withColumn("stem", stem)
+        grown = grown.withColumn("end", F.explode(F.slice("ends", F.col("place") + 2, F.size("ends")))).drop("ends")
+        items = F.sort_array(F.array_append("stem", F.col("end.token")))
+        grown = grown.withColumns({"items": items, "token": F.col("stem")[0]})
+        counted = store(_totals(grown).where(F.col("support") >= least), "combinations")
+        yield counted
+        if size == max_items:
+            return
+        unsure = counted.where(F.col("support") / F.col("n_urls") < min_confidence)
+        grown = Lookup(unsure.select("items", n_allowed), "items").attach(grown)
+        # A token that rules out no allowed URL raises no confidence, here or in any longer combination.
+        grown = grown.where(F.col("n_allowed") < F.least("first.n_allowed", "end.n_allowed"))
+        end = F.col("end").withField("n_allowed", F.col("n_allowed")).alias("end")
+        grown = store(grown.select("basket", "stem", "support", "n_urls", end), "stems")
+        grown = grown.repartition(task_count(grown), "basket", "stem")
+        stems = grown.groupBy("basket", "stem", "support", "n_urls").agg(ends)

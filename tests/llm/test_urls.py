@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarncast.llm.urls import judge_urls, mine_rules
@@ -13,6 +14,7 @@ from tests.tables import rows_of
 
 LISTED = "host string, path string, verdict string"
 LABELLED = "url string, blocked boolean"
+WORDS = [first + second for first in "abcdefgh" for second in "abcdefgh"]
 
 
 def pages(spark, rows):
@@ -79,3 +81,44 @@ def test_many_tokens_that_always_come_together_do_not_blow_up(spark):
     path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     labelled = [(f"http://spam.test/{path}/{n}", True) for n in range(20)] + [("http://fine.test/", False)]
     assert {len(row["items"]) for row in mine_rules(rows_of(spark, labelled, LABELLED)).collect()} == {1}
+
+
+def assert_mined_as_by_counting(spark, paths: list[tuple[list[str], bool]], max_items: int = 3, **options):
+    counts, blocks = Counter(), Counter()
+    for words, blocked in paths:
+        tokens = sorted(["host:site", "host:test", *(f"path:{word}" for word in words)])
+        subsets = [items for size in range(1, max_items + 1) for items in combinations(tokens, size)]
+        counts.update(subsets)
+        blocks.update(subsets * blocked)
+    sure = {items for items, n in blocks.items() if n >= 3 and n / counts[items] >= 0.9}
+    shortest = [items for items in sure if all(sure.isdisjoint(combinations(items, n)) for n in range(len(items)))]
+
+    labelled = [(f"http://site.test/{'/'.join(words)}/{n}", blocked) for n, (words, blocked) in enumerate(paths)]
+    mined = mine_rules(rows_of(spark, labelled, LABELLED), max_items=max_items, **options)
+    found = sorted((tuple(row["items"]), row.support, row.confidence) for row in mined.collect())
+    assert len(found) == len(shortest)
+    assert found == sorted((items, blocks[items], blocks[items] / counts[items]) for items in shortest)
+    return mined
+
+
+def test_every_confident_token_of_a_long_url_is_a_rule(spark):
+    assert assert_mined_as_by_counting(spark, [(WORDS, True)] * 20 + [([], False)] * 20).count() == len(WORDS)
+
+
+def test_weak_tokens_make_a_rule_whose_support_is_split_between_short_and_long_urls(spark):
+    blocked = [["free", "win"]] * 2 + [["free", "win", *WORDS]] + [WORDS] * 5 + [["easy", "cash"]] * 3
+    allowed = [["free"], ["win"], ["easy"], ["cash"], WORDS] * 4
+    mined = assert_mined_as_by_counting(spark, [(words, words in blocked) for words in blocked + allowed])
+    unseen = pages(spark, [(0, "http://new.test/win/free"), (1, "http://new.test/win")])
+    judged = judge_urls(unseen, rows_of(spark, [], LISTED), mined)
+    assert [row.verdict for row in sorted(judged.collect())] == ["block", "allow"]
+
+
+@pytest.mark.parametrize("options", [{}, {"basket_size": 0}, {"max_items": 4}])
+def test_rules_from_urls_of_any_length_equal_counting_every_combination(spark, options):
+    chance, paths = random.Random(1), []
+    for _ in range(300):
+        words = chance.sample(WORDS[:36], chance.choice([3, 6, 14, 20]))
+        blocked = {"aa", "ab"} <= {*words} or {"ba", "bb", "bc"} <= {*words} or chance.random() < 0.1
+        paths.append((words, blocked))
+    assert_mined_as_by_counting(spark, paths, **options)
