@@ -36,8 +36,9 @@ class IMatch:
     """Fingerprints under the lexicon of one corpus: the terms with `min_idf <= ln(N / documents) <= max_idf`.
 
     Every row of `corpus` counts, also a repeated one or one whose `text` is null. The signatures' shares of the
-    lexicon fall geometrically from 1 to `smallest_share`. The lexicon is broadcast if it is measured to be small,
-    and joined otherwise; the fingerprints are the same.
+    lexicon fall geometrically from 1 to `smallest_share` over the `n_signatures` that every text gets, and on at that
+    rate for as long as a text has terms in them. The lexicon is broadcast if it is measured to be small, and joined
+    otherwise; the fingerprints are the same.
     """
 
     def __init__(
@@ -54,6 +55,9 @@ class IMatch:
         in_band = counts.groupBy("term").agg(idf.alias("idf")).where(F.col("idf").between(min_idf, max_idf))
         self.lexicon = store(in_band.select("term"), "lexicon")
         self._shares = np.geomspace(1, smallest_share, n_signatures)
+        # The further shares end at one term of all possible ones, so no text is too long for them.
+        rate = smallest_share ** (1 / max(n_signatures - 1, 1))
+        self._further = rate ** np.arange(n_signatures, -_TERM_BITS / np.log2(rate) if rate < 1 else 0)
         self._broadcast = None
         if 8 * self.lexicon.count() <= broadcast_bytes:
             self._broadcast = corpus.sparkSession.sparkContext.broadcast(np.sort(self.lexicon.toArrow()["term"]))
@@ -61,13 +65,14 @@ class IMatch:
     def fingerprint(self, docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
         """Add the fingerprint of a text column to every row, in place of any column named like `into`.
 
-        It is the signatures in hex, joined by colons, with a dash for one that has no terms. Case and punctuation
-        are ignored, and null is the empty text. A text with no lexicon term falls back on all its terms, so that
-        unrelated short texts do not collide.
+        It is the signatures in hex, joined by colons, with a dash for one that has no terms. Those beyond
+        `n_signatures` each follow a semicolon, up to the last that has terms. Case and punctuation are ignored, and
+        null is the empty text. A text with no lexicon term falls back on all its terms, so that unrelated short
+        texts do not collide.
         """
         if self._broadcast is None:
             return self._fingerprint_by_join(docs, text, into)
-        lexicon, shares = self._broadcast, self._shares
+        lexicon, shares, further = self._broadcast, self._shares, self._further
 
         @F.arrow_udf("string")
         def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -78,13 +83,13 @@ class IMatch:
                     owners, terms = _distinct_terms(block)
                     listed = known.get_indexer(terms) >= 0
                     kept = listed | (np.bincount(owners[listed], minlength=len(block)) == 0)[owners]
-                    prints += _signatures(owners[kept], terms[kept], len(block), shares)
+                    prints += _signatures(owners[kept], terms[kept], len(block), shares, further)
                 yield pa.array(prints, pa.string())
 
         return docs.withColumn(into, sign(utf8(text)))
 
     def _fingerprint_by_join(self, docs: DataFrame, text: str, into: str) -> DataFrame:
-        shares = self._shares
+        shares, further = self._shares, self._further
 
         def list_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
             for keys, block in blocks(rows):
@@ -94,7 +99,7 @@ class IMatch:
         def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
             for keys, lists in blocks(rows):
                 owners = np.repeat(np.arange(len(keys)), [len(terms) for terms in lists])
-                yield from zip(keys, _signatures(owners, np.concatenate(lists), len(keys), shares))
+                yield from zip(keys, _signatures(owners, np.concatenate(lists), len(keys), shares, further))
 
         key = F.unhex(F.sha2(utf8(text), 256)).alias("key")
         terms = map_rows(docs.select(key, utf8(text).alias("text")), list_terms, "key binary, terms array<long>")
@@ -111,12 +116,11 @@ def likeness(one: str | Column, other: str | Column, smallest_share: float = SMA
     """From two fingerprints, an estimate of the Jaccard similarity J of their texts' lexicon terms.
 
     If each subset's share is q times the one before, about ln(1 - J) / ln(q) signatures have terms and agree. That
-    holds for texts of any length up to about `1 / smallest_share` terms; for longer ones the estimate is low.
-    Equal fingerprints, also of two empty texts, give 1, and no others do.
+    holds however long the texts are. Equal fingerprints, also of two empty texts, give 1, and no others do.
     """
-    ours, theirs = F.split(one, ":"), F.split(other, ":")
+    ours, theirs = (F.split(F.replace(signed, F.lit(";"), F.lit(":")), ":") for signed in (one, other))
     agreeing = F.filter(F.zip_with(ours, theirs, lambda a, b: (a == b) & (a != NO_TERMS)), lambda same: same)
-    estimate = 1 - F.pow(smallest_share, F.size(agreeing) / F.greatest(F.size(ours) - 1, F.lit(1)))
+    estimate = 1 - F.pow(smallest_share, F.size(agreeing) / F.greatest(F.size(F.split(one, ":")) - 1, F.lit(1)))
     return F.when(ours == theirs, 1.0).otherwise(estimate)
 
 
@@ -135,10 +139,23 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms, "n_docs": counts})
 
 
-def _signatures(owners: np.ndarray, terms: np.ndarray, n_texts: int, shares: np.ndarray) -> list[str]:
+def _signatures(
+    owners: np.ndarray, terms: np.ndarray, n_texts: int, shares: np.ndarray, further: np.ndarray
+) -> list[str]:
+    multipliers = words.random_constants(len(shares) + len(further), seed=3) | np.uint64(1)
+    subsets = (
+        np.flatnonzero(terms.view(np.uint64) * multiplier <= np.uint64(int(share * 2**64) - 1))
+        for share, multiplier in zip([*shares, *further], multipliers)
+    )
     columns, numbers = [], np.arange(n_texts + 1)
-    for share, multiplier in zip(shares, words.random_constants(len(shares), seed=3) | np.uint64(1)):
-        chosen = np.flatnonzero(terms.view(np.uint64) * multiplier <= np.uint64(int(share * 2**64) - 1))
+    for chosen in islice(subsets, len(shares)):
         data, bounds = terms[chosen].tobytes(), (8 * np.searchsorted(owners[chosen], numbers)).tolist()
         columns.append([xxhash.xxh3_64_hexdigest(data[a:b]) if a < b else NO_TERMS for a, b in pairwise(bounds)])
-    return [":".join(signatures) for signatures in zip(*columns)]
+
+    # Few texts have a term in a further subset, so only those are visited.
+    tails = [[] for _ in range(n_texts)]
+    for place, chosen in enumerate(subsets):
+        for owner in set(owners[chosen].tolist()):
+            signature = xxhash.xxh3_64_hexdigest(terms[chosen[owners[chosen] == owner]].tobytes())
+            tails[owner] += [NO_TERMS] * (place - len(tails[owner])) + [signature]
+    return [";".join([":".join(signatures), *tail]) for signatures, tail in zip(zip(*columns), tails)]

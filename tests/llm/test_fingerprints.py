@@ -54,6 +54,23 @@ def test_likeness_estimates_the_jaccard_similarity_of_short_and_long_texts(spark
         assert mean == pytest.approx(jaccard, abs=0.07)
 
 
+@pytest.mark.parametrize(("n_terms", "jaccard"), [(20_000, 0.5), (50_000, 0.9), (600_000, 0.9)])
+def test_likeness_does_not_fade_for_very_long_texts(spark, n_terms, jaccard):
+    n_own = round(n_terms * (1 - jaccard) / 2)
+    lists = ([f"t{seed}x{n}" for n in range(n_terms)] for seed in range(1_200_000 // n_terms))
+    rows = [(" ".join(terms[n_own:]), " ".join(terms[:-n_own])) for terms in lists]
+    imatch, pairs = IMatch(documents(spark, [])), rows_of(spark, rows, "text string, other string")
+    prints = imatch.fingerprint(imatch.fingerprint(pairs), "other", "other")
+    assert prints.agg(F.avg(likeness("fingerprint", "other"))).first()[0] == pytest.approx(jaccard, abs=0.07)
+
+
+def test_a_very_long_text_gets_the_same_further_signatures_from_a_joined_lexicon(spark):
+    docs = documents(spark, [prose("long", 30_000), *(prose(n, 20) for n in range(10))])
+    broadcast, joined = (IMatch(docs, broadcast_bytes=limit).fingerprint(docs) for limit in (2**20, 0))
+    assert_same_rows(joined, broadcast)
+    assert ";" in broadcast.where("doc_id = 0").first().fingerprint
+
+
 def test_odd_texts_get_the_same_fingerprints_from_a_joined_lexicon(spark):
     docs = documents(spark, [*ODD_TEXTS, *(prose(n % 7, n) for n in range(40)), (None, "one"), (3, "one")])
     broadcast, joined = (IMatch(docs, max_idf=3.5, broadcast_bytes=limit).fingerprint(docs) for limit in (2**20, 0))
