@@ -32,7 +32,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has, recount `n_chars`, and drop what that leaves blank."""
+    """Cut out the passages that came earlier in any document, recount `n_chars`, and drop what that leaves blank."""
     tune_for_text(spark)
     cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest")))
     row = F.col("rest").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))

@@ -40,7 +40,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the passages that an earlier document has, and what was removed."""
+    """Each document's text without the passages that came earlier, in it or in another, and what was removed."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     has_repeats = (F.col("removed_bytes") > 0).alias("has_repeats")
     return cleaned.select("doc_id", has_repeats, "removed_bytes", "removed_spans", "text")

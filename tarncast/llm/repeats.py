@@ -1,4 +1,4 @@
-"""Removing passages that repeat across documents, by content-defined chunking.
+"""Removing passages that repeat across or within documents, by content-defined chunking.
 
 A gear hash rolls over the bytes. A word is a cut if its hash is the lowest of some `spacing` words in a row, so
 cuts depend only on the text nearby and an insertion moves none of the others. A chunk runs from a cut to the first
@@ -33,12 +33,12 @@ _CHUNKS = "doc_id long, text_key int, start int, length int, digest_high long, d
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = SPACING) -> DataFrame:
-    """Cut out of each `text` the chunks that a document with a smaller `doc_id` has too.
+    """Cut out of each `text` the chunks that came before: in a document with a smaller `doc_id`, or in its own.
 
     Every row stays, with all its columns. Two are added, in place of any of the same name: `removed_spans`, the
     (start, end) offsets in the original UTF-8, and `removed_bytes`. A null text stays null, and a whole copy becomes
-    blank. Repeats within a document stay; rows that share an id are one document, and a row without an id is left
-    alone.
+    blank. A chunk that overlaps its own first occurrence is no repeat. Rows that share an id are one document, in
+    the order of their texts' hashes, and equal ones are cut alike. A row without an id is left alone.
     """
     rows = docs.select("doc_id", F.hash("text").alias("text_key"), F.struct("*").alias("row"))
     rows = rows.join(repeated_spans(docs, min_words, spacing), ["doc_id", "text_key"], "left")
@@ -59,8 +59,8 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = S
     chunks = texts.toDF("doc_id", "text_key", "text").mapInArrow(chunk, _CHUNKS)
     # A task settles its own repeats. They are salted, so a digest draws only one document per batch of chunks.
     same_digest = Window.partitionBy("digest_high", "digest_low", F.when(F.col("known_repeat"), F.col("doc_id")))
-    owned = chunks.withColumn("owner", F.min("doc_id").over(same_digest))
-    repeats = owned.where("known_repeat OR doc_id > owner").withColumn("end", F.col("start") + F.col("length"))
+    ranked = chunks.withColumn("holder", F.rank().over(same_digest.orderBy("doc_id", "text_key")))
+    repeats = ranked.where("known_repeat OR holder > 1").withColumn("end", F.col("start") + F.col("length"))
 
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
@@ -130,13 +130,18 @@ def _chunks(ids: Sequence[int], keys: Sequence[int], texts: Sequence[bytes], min
 
 
 def _with_known_repeats(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Mark the chunks that a smaller id has in the same batch: they are repeats whatever other tasks hold."""
+    """Mark the chunks that follow an equal one in the same batch: they are repeats whatever other tasks hold.
+
+    A batch holds whole texts, so this settles all repeats within a text.
+    """
+    by = ("digest_high", "digest_low", "doc_id", "text_key", "start")
     for chunks in tables:
         while chunks.num_rows < _CHUNKS_AT_ONCE and (more := next(tables, None)) is not None:
             chunks = pa.concat_tables([chunks, more])
-        order = np.argsort(chunks["digest_high"].to_numpy())
-        high, low, ids = (chunks[name].to_numpy()[order] for name in ("digest_high", "digest_low", "doc_id"))
+        order = np.lexsort([chunks[name].to_numpy() for name in reversed(by)])
+        high, low, ids, keys, starts, lengths = (chunks[name].to_numpy()[order] for name in (*by, "length"))
         opens = words.first_of_run(high) | words.first_of_run(low)
+        owner = np.flatnonzero(opens)[np.cumsum(opens) - 1]
         known = np.empty(len(ids), bool)
-        known[order] = ids > np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        known[order] = (ids != ids[owner]) | (keys != keys[owner]) | (starts - starts[owner] >= lengths)
         yield from chunks.append_column("known_repeat", pa.array(known)).to_batches()

@@ -31,7 +31,8 @@ def one_by_one(texts: list[str]) -> list[str]:
     seen, results = set(), []
     for data in map(str.encode, texts):
         spans = chunks(data)
-        removed = {at for a, b in spans if data[a:b] in seen for at in range(a, b)}
+        first_end = {data[a:b]: b for a, b in sorted(spans, reverse=True)}
+        removed = {at for a, b in spans if data[a:b] in seen or a >= first_end[data[a:b]] for at in range(a, b)}
         seen.update(data[a:b] for a, b in spans)
         results.append(bytes(byte for at, byte in enumerate(data) if at not in removed).decode())
     return results
@@ -66,12 +67,33 @@ def test_fifty_words_are_caught_at_any_shift_and_short_phrases_never(spark):
         assert all(text.encode()[a:b].decode() in prose(f"{50, n}", 50) for a, b in row.removed_spans)
 
 
+def test_fifty_words_repeated_within_a_document_stay_only_the_first_time(spark):
+    def thrice(passage: str, n: int) -> str:
+        return " ".join(f"{prose(f'{passage, copy}', n + copy)} {passage} end{copy}" for copy in range(3))
+
+    passages = [prose(f"{length, n}", length) for length in (26, 50) for n in range(40)]
+    texts = [thrice(passage, n) for n, passage in enumerate(passages)]
+    rows = cleaned(spark, texts)
+    assert [row.text for row in rows[:40]] == texts[:40]
+    for row, text, passage in zip(rows[40:], texts[40:], passages[40:]):
+        assert row.text.count(passage) == 1 and row.text.startswith(text[: text.index("end0")])
+        assert [text.encode()[a:b].decode() in passage for a, b in row.removed_spans] == [True, True]
+
+
+def test_a_passage_stays_once_among_the_rows_of_an_id_and_never_cuts_into_itself(spark):
+    passage, echo = prose("shared", 60), "echo " * (2 * MIN_WORDS - 1)
+    rows = cleaned(spark, [*((0, f"{prose(n, 20)} {passage}") for n in range(6)), (1, echo)])
+    assert sum(passage in row.text for row in rows) == 1
+    assert rows[-1].text == echo
+
+
 def test_odd_texts_and_ids(spark):
     text, ideographs = prose(1, 80), "".join(chr(0x4E00 + 37 * n) for n in range(80))
     odd = [*ODD_TEXTS, ideographs, f"{prose(2, 80)} {prose(2, 80)}"]
     ids = [(100, text), (100, text), (101, text), (101, prose(3, 80)), (None, text)]
     rows = cleaned(spark, [*odd, *odd, *ids])
-    assert [row.text for row in rows[: 2 * len(odd)]] == [*odd, *odd[:-3], " ", "", ""]
+    firsts = [*odd[:-3], "again " * MIN_WORDS + " ", ideographs, *one_by_one(odd[-1:])]
+    assert [row.text for row in rows[: 2 * len(odd)]] == [*firsts, *odd[:-3], " ", "", ""]
     expected = [(100, text), (100, text), (101, ""), (101, prose(3, 80)), (None, text)]
     assert sorted(((row.doc_id, row.text) for row in rows[2 * len(odd) :]), key=str) == expected
     assert {(row["row"], row["data"], row["spans"]) for row in rows} == {("row", "data", "spans")}
