@@ -1,131 +1,209 @@
-"""Logistic fits that plain Newton steps do not settle, one group at a time.
+"""Logistic fits that plain Newton steps do not settle, for a group of any size.
 
-Such a group is degenerate, or badly scaled: a predictor barely varies, or one row holds a fill value like 1e37. Rank
+Such a group is degenerate, or badly scaled: a predictor barely varies, or a row holds a fill value like 1e37. Rank
 and separation do not change when predictors are shifted and scaled, or when rows are scaled. So they are decided on
-rows that have all been brought to the same size, and never from how long a search took.
+rows that have all been brought to the same size, and never from how long a search took. Once the rows have shown that
+there is a maximum, the search goes on until it is there.
+
+The rows are seen only through a `Scan`, and the number of scans hardly depends on how large a fill value is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
-from tarncast.models import newton
-
-# From each row's logit to its log-likelihood, residual and variance.
-Likelihood = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-_ROUNDING_NOISE = 1e-12
-_NEGLIGIBLE = 1e-9
-_EXTREME = 1e6
-_LARGEST_MOVE = 1e12
-
-
-def fit(
-    terms: np.ndarray, trials: np.ndarray, events: np.ndarray, likelihood: Likelihood
-) -> tuple[str, np.ndarray | float, np.ndarray | float, float]:
-    """The status, estimates, covariance and log-likelihood of one group, whose first term is the intercept."""
-    status = newton.NOT_CONVERGED
-    rows, to_original = _standardised(terms)
-    if np.isfinite(rows).all():
-        _isolate_extremes(rows, to_original)
-        even = rows / np.abs(rows).max(axis=1, keepdims=True)
-        if np.linalg.matrix_rank(even, rtol=_NEGLIGIBLE) < len(terms):
-            status = newton.SINGULAR
-        elif _is_separated(np.vstack([even[events > 0], -even[events < trials]])):
-            status = newton.SEPARATED
-        elif found := _maximum(rows, likelihood):
-            coef, root, value = found
-            return newton.OK, to_original @ coef, (to_original @ root) @ (to_original @ root).T, value
-    return status, np.nan, np.nan, np.nan
-
-
-def _standardised(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with each predictor in typical deviations from its median, and the map back for their coefficients."""
-    rows, to_original = terms.T.copy(), np.eye(len(terms))
-    for place in range(1, len(terms)):
-        centre = np.quantile(terms[place], 0.5, method="lower")
-        deviations = terms[place] - centre
-        deviations[np.abs(deviations) <= _ROUNDING_NOISE * abs(centre)] = 0.0
-        unit = np.quantile(np.abs(deviations[deviations != 0]), 0.5, method="lower") if deviations.any() else 1.0
-        rows[:, place] = deviations / unit
-        to_original[[0, place], place] = -centre / unit, 1 / unit
-    return rows, to_original
-
-
-def _isolate_extremes(rows: np.ndarray, to_original: np.ndarray) -> None:
-    """Combine the predictors, in place, so that a row which is extreme in several is so in one only.
-
-    A day of fill values would otherwise make those predictors look like copies of each other.
-    """
-    free = list(range(1, rows.shape[1]))
-    while free and (sizes := np.abs(rows[:, free])).max() > _EXTREME:
-        row, column = np.unravel_index(sizes.argmax(), sizes.shape)
-        pivot = free.pop(column)
-        for place in free:
-            ratio = rows[row, place] / rows[row, pivot]
-            rest = rows[:, place] - ratio * rows[:, pivot]
-            rows[:, place] = np.where(np.abs(rest) > _ROUNDING_NOISE * np.abs(rows[:, place]), rest, 0.0)
-            to_original[:, place] -= ratio * to_original[:, pivot]
-
-
-def _is_separated(signed: np.ndarray) -> bool:
-    """Whether some direction is against none of the rows, which point towards their labels, and for some of them.
-
-    Otherwise the rows cancel under weights of at least 1 (Stiemke's lemma). Non-negative least squares (Lawson and
-    Hanson, 1974) looks for those weights, and what it cannot cancel is such a direction.
+from tarncast.models import newton, scans
+from tarncast.models.rescaled import FAR, NEGLIGIBLE, ROUNDING_NOISE, Basis, Rows
+from tarncast.models.samples import Samples
+from tarncast.models.scans import Report, Scan
+
+# Limits on the least eigenvalue of a matrix with a unit diagonal: for dependent terms, and for untangling a row.
+_DEPENDENT = 1e-13
+_ILL_CONDITIONED = 1e-6
+
+# A line search tries this many points in a scan, and ends this close to the turn: in the logit of the farthest row
+# or, where that logit is large, relatively. Newton steps do the rest.
+_POINTS_PER_SCAN = 31
+_CLOSE_LOGIT = 0.25
+_CLOSE_RATIO = 5e-4
+_LARGEST_COEFFICIENT = 1e6
+
+# So many steps in a row without any gain mean that floating point cannot tell a better point.
+_IDLE_STEPS = 40
+
+
+class Fit(NamedTuple):
+    """The outcome of a fit. The numbers are NaN unless the status is ok."""
+
+    status: str
+    coef: np.ndarray | float = np.nan
+    covariance: np.ndarray | float = np.nan
+    value: float = np.nan
+
+
+class _Curve(NamedTuple):
+    value: float
+    step: np.ndarray
+    root: np.ndarray
+    least_eigenvalue: float
+    reach: np.ndarray
+    tangled: np.ndarray | None
+
+
+class Solver:
+    """The careful fit of one group, from a scan of its rows and the `scans.quartiles` of its terms.
+
+    Attributes:
+        basis, coef: the current point. A far row's logit can be exact in this basis where it is not in the original.
     """
-    total, extra = signed.sum(axis=0), np.zeros(len(signed))
-    for _ in range(3 * len(signed)):
-        rest = total + extra @ signed
-        if (size := np.linalg.norm(rest)) <= _ROUNDING_NOISE * (len(signed) + extra.sum()):
-            break
-        margins = np.where(extra > 0, 0.0, signed @ rest)
-        if margins.min() >= -_NEGLIGIBLE * size:
-            return True
-        used = np.append(np.flatnonzero(extra), margins.argmin())
-        while ((wanted := np.linalg.lstsq(signed[used].T, -total)[0]) < 0).any():
-            shares = np.where(wanted < 0, extra[used] / (extra[used] - wanted), np.inf)
-            extra[used] += shares.min() * (wanted - extra[used])
-            extra[used[shares.argmin()]] = 0.0
-            used = np.delete(used, shares.argmin())
-        extra[used] = wanted
-    return False
-
-
-def _maximum(rows: np.ndarray, likelihood: Likelihood) -> tuple[np.ndarray, np.ndarray, float] | None:
-    """The coefficients, a square root of their covariance and the log-likelihood; None if they do not settle.
-
-    A Newton step moves an extreme row's logit by about 1, however far it has to go. So each step is preceded by
-    solving for one coefficient after the other, which is exact at any scale.
+
+    def __init__(self, scan: Scan, quartiles: np.ndarray, layout: type[Rows] = Rows) -> None:
+        self._scan, self._layout = scan, layout
+        with np.errstate(all="ignore"):
+            self.basis: Basis = layout.basis(quartiles)
+        self.coef = np.zeros(len(self.basis.matrix))
+        self._farthest = 1.0
+
+    def fit(self) -> Fit:
+        """The maximum-likelihood fit, or why there is none. `not_converged` is for numbers beyond floating point."""
+        width = len(self.coef)
+        sums, (farthest,), _ = self._ask(lambda rows: rows.shape())
+        if not np.isfinite(sums).all():
+            return Fit(newton.NOT_CONVERGED)
+        if _inverse_root(sums[width:].reshape(width, width))[1] < _DEPENDENT:
+            return Fit(newton.SINGULAR)
+        return Fit(newton.SEPARATED) if self._is_separated(sums[:width]) else self.maximum(farthest)
+
+    def maximum(self, farthest: float) -> Fit:
+        """Climb to a maximum that is known to exist. `farthest` is the size of the largest row.
+
+        A Newton step moves a far row's logit by about 1, however far it has to go, and does not see a certain row at
+        all until it has overshot it. Line searches take care of both, since they are exact at any scale.
+        """
+        self._farthest = farthest
+        here, best, idle = self._curve(self.coef), -np.inf, 0
+        while idle < _IDLE_STEPS and np.isfinite(here.value):
+            if here.least_eigenvalue < _ILL_CONDITIONED and self._untangle(here):
+                here = self._curve(self.coef)
+            if np.abs(here.step) @ here.reach <= NEGLIGIBLE * max(min(np.abs(self.coef) @ here.reach, FAR), 1):
+                self.coef = self.coef + here.step
+                root = self.basis.to_original(here.root)
+                return Fit(newton.OK, self.basis.to_original(self.coef), root @ root.T, here.value)
+            here = self._advance(here, is_stuck=idle > 0)
+            best, idle = max(best, here.value), 0 if here.value > best * (1 - ROUNDING_NOISE) else idle + 1
+        return Fit(newton.NOT_CONVERGED)
+
+    def _advance(self, here: _Curve, is_stuck: bool) -> _Curve:
+        there = self._curve(self.coef + here.step)
+        if there.value >= here.value * (1 + ROUNDING_NOISE):
+            self.coef = self.coef + here.step
+            lagging = (there.reach > FAR) & (np.abs(here.step) * there.reach > 2 * _CLOSE_LOGIT)
+            if not lagging.any():
+                return there
+            if lagging.sum() > 1:
+                there = self._curve(self._climb(self.coef * ~lagging, self.coef * lagging, 0.0, _LARGEST_COEFFICIENT))
+        else:
+            there = self._curve(self._climb(self.coef, here.step, 0.0, np.abs(here.step).max()))
+            # If a far row blocks the step again and again, the other coefficients have to move first.
+            lagging = (there.reach > FAR) | is_stuck
+        self._untangle(there)
+        for axis in np.eye(len(lagging))[sorted(np.flatnonzero(lagging), key=there.reach.take)]:
+            self._climb(self.coef * (1 - axis), axis, -_LARGEST_COEFFICIENT, _LARGEST_COEFFICIENT)
+        return self._curve(self.coef)
+
+    def _climb(self, start: np.ndarray, direction: np.ndarray, low: float, high: float) -> np.ndarray:
+        """Move to just beside the top of a line, on its gentler side, and return the point on its steeper side.
+
+        The trial points are spread by orders of magnitude.
+        """
+        direction, steepness = direction / np.abs(direction).max(), np.array([0.0, 0.0])
+        unit = max(_CLOSE_LOGIT / self._farthest, high * np.finfo(float).tiny)
+        while high - low > max(unit, _CLOSE_RATIO * min(abs(low), abs(high))):
+            lengths = unit * np.sinh(np.linspace(*np.arcsinh([low / unit, high / unit]), _POINTS_PER_SCAN + 2))
+            slopes = self._ask(lambda rows: rows.slopes(start, direction, lengths[1:-1])).sums
+            around_top = np.append(slopes > 0, False).argmin() + np.arange(2)
+            low, high = lengths[around_top]
+            steepness = np.concatenate([steepness[:1], np.abs(slopes), steepness[1:]])[around_top]
+        gentle, steep = (high, low) if steepness[1] < steepness[0] else (low, high)
+        self.coef = start + gentle * direction
+        return start + steep * direction
+
+    def _untangle(self, curve: _Curve) -> bool:
+        if curve.tangled is not None:
+            self.basis, self.coef = self.basis.untangling(curve.tangled, self.coef)
+        return curve.tangled is not None
+
+    def _curve(self, coef: np.ndarray) -> _Curve:
+        width, shrink = len(coef), self._farthest**-0.5
+        sums, reach, peak = self._ask(lambda rows: rows.curve(coef, shrink))
+        root, least_eigenvalue = _inverse_root(sums[1 + width :].reshape(width, width))
+        root = root * shrink
+        step = root @ (root.T @ sums[1 : 1 + width])
+        return _Curve(sums[0], step, root, least_eigenvalue, reach, peak[1:] if peak[0] > 0 else None)
+
+    def _is_separated(self, total: np.ndarray) -> bool:
+        """Whether some direction is against none of the rows, which point towards their labels, and for some of them.
+
+        Otherwise the rows cancel under weights of at least 1 (Stiemke's lemma). Non-negative least squares (Lawson and
+        Hanson, 1974) looks for those weights, and what it cannot cancel is such a direction. It holds one row per
+        term at most, and each scan brings it the row that objects most.
+        """
+        held, extra, before = np.empty((0, len(total))), np.empty(0), np.inf
+        while True:
+            rest = total + extra @ held
+            if not NEGLIGIBLE * (1 + extra.sum()) < (size := np.linalg.norm(rest)) < before:
+                return False
+            objection, *row = self._ask(lambda rows: rows.objection(rest / size)).peak
+            if objection <= 0:
+                return True
+            held, extra, before = np.vstack([held, row]), np.append(extra, 0.0), size
+            while ((wanted := np.linalg.lstsq(held.T, -total)[0]) < 0).any():
+                shares = np.divide(extra, extra - wanted, out=np.full(len(extra), np.inf), where=wanted < 0)
+                extra = np.delete(extra + shares.min() * (wanted - extra), shares.argmin())
+                held = np.delete(held, shares.argmin(), axis=0)
+            extra = wanted
+
+    def _ask(self, question: Callable[[Rows], Report]) -> Report:
+        layout, basis = self._layout, self.basis
+        return self._scan(lambda samples: question(layout(samples, basis)))
+
+
+class _Prior(NamedTuple):
+    """Independent normal priors, as a batch with one row per term whose logit is that term's coefficient."""
+
+    mean: np.ndarray
+    precision: np.ndarray
+
+    @property
+    def terms(self) -> np.ndarray:
+        return np.eye(len(self.mean))
+
+    def likelihood(self, coef: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pull = (self.mean - coef) * self.precision
+        return pull * (coef - self.mean) / 2, pull, self.precision
+
+
+def fit(group: Samples) -> Fit:
+    """The maximum-likelihood fit of one group that is at hand, whose first term is the intercept."""
+    return Solver(scans.in_memory(group), scans.quartiles(group.terms)).fit()
+
+
+def posterior_mode(group: Samples, mean: np.ndarray, precision: np.ndarray) -> Fit:
+    """The same under independent normal priors, with which there always is a maximum."""
+    solver = Solver(scans.in_memory(group, _Prior(mean, precision)), scans.quartiles(group.terms))
+    return solver.maximum(np.abs(solver.basis.apply(group.terms)).max())
+
+
+def _inverse_root(matrix: np.ndarray) -> tuple[np.ndarray, float]:
+    """A square root of a symmetric matrix's inverse, and its least eigenvalue after scaling to a unit diagonal.
+
+    Unlike eigenvectors, a Cholesky factor does not leak the rounding errors of one term into a far smaller one.
     """
-    coef = np.zeros(rows.shape[1])
-    for _ in range(newton.MAX_STEPS):
-        for place in range(len(coef)):
-            coef[place] = 0.0
-            coef[place] = _best_coefficient(rows[:, place], rows @ coef, likelihood)
-        value, residual, variance = likelihood(logit := rows @ coef)
-        weighted = rows * np.sqrt(variance)[:, None]
-        if not (sizes := np.abs(weighted).max(axis=0)).all():
-            break
-        _, spread, axes = np.linalg.svd(weighted / sizes, full_matrices=False)
-        root = axes.T / spread / sizes[:, None]
-        step = root @ (root.T @ (residual @ rows))
-        if (np.abs(rows @ step) <= _NEGLIGIBLE * np.maximum(np.abs(logit), 1)).all():
-            return coef + step, root, value.sum()
-        trials = (coef + step / 2**halvings for halvings in range(newton.MAX_STEPS))
-        least = value.sum() * (1 + _ROUNDING_NOISE)
-        coef = next((trial for trial in trials if likelihood(rows @ trial)[0].sum() >= least), coef)
-    return None
-
-
-def _best_coefficient(term: np.ndarray, offset: np.ndarray, likelihood: Likelihood) -> float:
-    """Where the likelihood's slope in one coefficient turns. Bisecting the float's bits takes 63 steps at most."""
-    sign = np.sign(likelihood(offset)[1] @ term)
-    low, high = np.array([0.0, _LARGEST_MOVE]).view(np.int64)
-    while high - low > 1:
-        middle = low + (high - low) // 2
-        rising = sign * likelihood(offset + sign * middle.view(np.float64) * term)[1] @ term > 0
-        low, high = (middle, high) if rising else (low, middle)
-    return sign * low.view(np.float64)
+    scale = np.sqrt(np.maximum(np.diag(matrix), np.finfo(float).tiny))
+    scaled = np.nan_to_num(matrix / scale / scale[:, None])
+    least = np.linalg.eigvalsh(scaled)[0]
+    factor = np.linalg.cholesky(scaled + max(_DEPENDENT - least, 0.0) * np.eye(len(scale)), upper=True)
+    return np.linalg.inv(factor) / scale[:, None], least

@@ -1,7 +1,8 @@
 """Logistic fits of groups too large for one task.
 
 Every Newton step is one Spark aggregation over the rows where they lie. Only its sums, a few numbers per
-term, go any further.
+term, go any further. A group that a few such steps do not settle goes to `awkward_fits`, whose scans are
+aggregations too.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarncast.functions.values import add_up, inverse_logit, log_one_plus_exp
-from tarncast.models import newton
+from tarncast.functions.values import add_up, all_of, inverse_logit, log_one_plus_exp
+from tarncast.models import awkward_fits, newton, scans
 from tarncast.models.samples import per_sample, with_terms
 from tarncast.models.site_fits import begin_fits, estimates, fit_samples
 from tarncast.operators.skew import TASK_ROWS, Lookup, split_by_size
@@ -27,14 +28,12 @@ from tarncast.sources.workspace import fresh_folder, materialise
 _POOLED_COLUMNS = "n bigint, status string, coef array<double>, se array<double>, deviance double"
 _SEARCH_COLUMNS = "status string, point array<double>, step array<double>, best double"
 
-# An extreme row's logit moves by about 1 a step. This many leave room for a weather file's fill value of 1e37.
-_MOST_STEPS = 2 * newton.MAX_STEPS
-_NEGLIGIBLE_MARGIN = 1e-7
-_UNSETTLED = (newton.RUNNING, newton.NOT_CONVERGED)
+# Ordinary rows settle within this many passes. No result depends on the number.
+PLAIN_PASSES = 9
 
 
 def _likelihood_sums(keys: Sequence[str], width: int) -> Callable[[DataFrame], DataFrame]:
-    """The aggregation from sample rows with their group's `coef` and last `step` to a `newton.Curve` per group."""
+    """The aggregation from sample rows with their group's `coef` to a `newton.Curve` per group."""
     places = range(width)
     terms = [F.col("terms")[place] for place in places]
     logit, events, clear = F.col("logit"), F.col("n_events"), F.col("n") - F.col("n_events")
@@ -49,47 +48,29 @@ def _likelihood_sums(keys: Sequence[str], width: int) -> Callable[[DataFrame], D
         F.array(*(F.sum(F.col("residual") * term) for term in terms)).alias("gradient"),
         F.array(*(products[min(i, j), max(i, j)] for i in places for j in places)).alias("information"),
         F.array(*(F.max(F.abs(term) * F.sign("variance")) for term in terms)).alias("reach"),
-        _step_separates(width).alias("separated"),
     ]
     return lambda rows: rows.withColumns(linear).withColumns(derivatives).groupBy(*keys).agg(*sums)
 
 
-def _step_separates(width: int) -> Column:
-    """Aggregate: whether the `step` is against none of the rows and for some, which proves them separated."""
-    terms = [F.col("terms")[place] for place in range(width)]
-    lean = add_up(F.col("step")[place] * term for place, term in enumerate(terms)) / add_up(map(F.abs, terms))
-    margin = F.least(F.when(F.col("n_events") > 0, lean), F.when(F.col("n_events") < F.col("n"), -lean))
-    return F.min(margin) > -_NEGLIGIBLE_MARGIN * F.max(margin)
-
-
-def as_curve(sums: Mapping[str, Sequence]) -> newton.Curve:
+def _as_curve(sums: Mapping[str, Sequence]) -> newton.Curve:
     """A curve from columns of likelihood sums, in which each information matrix is flat."""
     value, gradient, information, reach = (np.array(list(sums[field]), dtype=float) for field in newton.Curve._fields)
     return newton.Curve(value, gradient, information.reshape(*gradient.shape, -1), reach)
 
 
-def single_curve(sums: DataFrame) -> newton.Curve:
-    """The curve in a table of likelihood sums that has exactly one row."""
-    return as_curve({field: [value] for field, value in sums.first().asDict().items()})
-
-
 def pooled_model(samples: DataFrame, width: int) -> dict:
-    """One fit to all sample rows: `n`, `status` and, if that is ok, the estimates. Materialise the rows first.
-
-    Raises `NotConverged` if the search neither settles nor finds the rows separated.
-    """
+    """One fit to all sample rows: `n`, `status` and, if that is ok, the estimates. Materialise the rows first."""
     n, n_events = (total or 0 for total in samples.agg(F.sum("n"), F.sum("n_events")).first())
     summed = _likelihood_sums([], width)
-    search = begin_fits(np.array([n]), np.array([n_events]), width)
-    for _ in range(_MOST_STEPS):
-        if search.status[0] != newton.RUNNING:
-            break
-        # As generated columns the coefficients are data, so every step reuses the same compiled code.
-        rows = samples.withColumn("coef", F.explode(F.lit(search.coef.tolist())))
-        sums = summed(rows.withColumn("step", F.explode(F.lit(search.step.tolist())))).first()
-        search = _advance(search, {field: [value] for field, value in sums.asDict().items()})
-    if search.status[0] in _UNSETTLED:
-        raise newton.NotConverged("the pooled fit did not settle; look for impossible values in its rows")
+
+    def curve_at(coef: np.ndarray, _: np.ndarray) -> newton.Curve:
+        # As a generated column the coefficients are data, so every step reuses the same compiled code.
+        sums = summed(samples.withColumn("coef", F.explode(F.lit(coef.tolist())))).first()
+        return _as_curve({field: [value] for field, value in sums.asDict().items()})
+
+    search = newton.maximise(curve_at, begin_fits(np.array([n]), np.array([n_events]), width), PLAIN_PASSES)
+    if search.unsolved().size:
+        search.settle(0, *_careful_fit(samples))
     if search.status[0] != newton.OK:
         return {"n": n, "status": search.status[0]}
     return {"n": n} | {name: values.tolist()[0] for name, values in estimates(search).items()}
@@ -109,8 +90,8 @@ def fit_groups_of_any_size(
     """The keys and `coef` of every group that has a unique finite maximum. Materialise the rows first.
 
     A group that is measured to fit a task is fitted in one. The larger groups all step together, and their
-    searches live in a stored table that is joined to their rows at each step. If one of them neither settles nor
-    finds its rows separated, `NotConverged` is raised.
+    searches live in a stored table that is joined to their rows at each step. Those that this leaves unsolved
+    then get the whole cluster, one after the other.
     """
     small, large = split_by_size(samples, keys, task_rows)
     fits = per_sample(small, keys, lambda batch, _: fit_samples(batch, min_rows=0), "coef array<double>", order)
@@ -132,22 +113,23 @@ def _step_together(samples: DataFrame, keys: list[str], width: int) -> DataFrame
     is_running = F.col("status") == newton.RUNNING
     summed, folder = _likelihood_sums(keys, width), fresh_folder(samples.sparkSession, "searches")
     searches = save_table(searches, f"{folder}/start")
-    for step in range(_MOST_STEPS):
+    for step in range(PLAIN_PASSES):
         running = searches.where(is_running)
-        points = Lookup(running.select(*keys, coef, "step"), *keys)
+        points = Lookup(running.select(*keys, coef), *keys)
         if points.is_empty:
             break
         advanced = running.join(summed(points.attach(samples)), keys).mapInPandas(_advance_searches, schema)
         searches = save_table(searches.where(~is_running).unionByName(advanced), f"{folder}/{step}")
-    if unsettled := searches.where(F.col("status").isin(*_UNSETTLED)).select(*keys).first():
-        raise newton.NotConverged(f"the fit of {unsettled.asDict()} did not settle")
-    return searches.where(F.col("status") == newton.OK).select(*keys, coef)
+    fits = searches.where(F.col("status") == newton.OK).select(*keys, coef)
+    for group in searches.where(F.col("status").isin(*newton.UNSOLVED)).select(*keys).toLocalIterator():
+        is_own = all_of(F.col(key).eqNullSafe(group[key]) for key in keys)
+        if (fit := _careful_fit(materialise(samples.where(is_own)))).status == newton.OK:
+            fits = materialise(fits.union(searches.where(is_own).select(*keys, F.lit(fit.coef.tolist()))))
+    return fits
 
 
-def _advance(search: newton.Search, sums: Mapping[str, Sequence]) -> newton.Search:
-    search = newton.advance(search, as_curve(sums))
-    search.status[np.array(sums["separated"], dtype=bool)] = newton.SEPARATED
-    return search
+def _careful_fit(samples: DataFrame) -> awkward_fits.Fit:
+    return awkward_fits.Solver(scans.on_cluster(samples), scans.quartiles_on_cluster(samples)).fit()
 
 
 def _advance_searches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,7 +137,7 @@ def _advance_searches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         before = newton.begin(np.stack(batch["point"]))._replace(
             step=np.stack(batch["step"]), value=batch["best"].to_numpy()
         )
-        after = _advance(before, batch)
-        yield batch.drop(columns=[*newton.Curve._fields, "separated"]).assign(
+        after = newton.advance(before, _as_curve(batch))
+        yield batch.drop(columns=list(newton.Curve._fields)).assign(
             status=after.status, point=list(after.point), step=list(after.step), best=after.value
         )

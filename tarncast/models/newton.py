@@ -23,8 +23,10 @@ SINGULAR = "singular"
 SEPARATED = "separated"
 NOT_CONVERGED = "not_converged"
 RUNNING = "running"
+UNSOLVED = (SINGULAR, NOT_CONVERGED, RUNNING)
 
-MAX_STEPS = 60
+# A problem that takes more plain steps than this is handed to `awkward_fits`. No result depends on the number.
+PLAIN_STEPS = 30
 
 # Convergence is quadratic, so after a step this small the next point is right to about its square.
 _SETTLED_LOGIT = 1e-4
@@ -37,7 +39,7 @@ _FLAT = 1e-14
 
 
 class NotConverged(ArithmeticError):
-    """An iteration reached its limit before it settled."""
+    """An estimate could not be found, and no stand-in is returned for it."""
 
 
 class Curve(NamedTuple):
@@ -66,6 +68,15 @@ class Search(NamedTuple):
         """The point to evaluate next; once the status is ok, the estimates."""
         return self.point + self.step
 
+    def unsolved(self) -> np.ndarray:
+        """The problems on which plain steps gave up, and which need `awkward_fits`."""
+        return np.flatnonzero(np.isin(self.status, UNSOLVED))
+
+    def settle(self, place: int, status: str, coef: np.ndarray, covariance: np.ndarray, value: float) -> None:
+        """Enter the outcome of a problem that was solved by other means."""
+        self.status[place], self.point[place], self.step[place] = status, coef, 0.0
+        self.covariance[place], self.value[place] = covariance, value
+
     def where_ok(self, values: np.ndarray) -> np.ndarray:
         """Values that have an entry or a row per problem, with NaN for the problems that are not solved."""
         return np.where(self.status == OK, values.T, np.nan).T
@@ -105,7 +116,7 @@ def advance(search: Search, curve: Curve) -> Search:
     )
 
 
-def maximise(curve_at: Callable[[np.ndarray, np.ndarray], Curve], search: Search, steps: int = MAX_STEPS) -> Search:
+def maximise(curve_at: Callable[[np.ndarray, np.ndarray], Curve], search: Search, steps: int = PLAIN_STEPS) -> Search:
     """Run a search to its end. `curve_at(coef, which)` evaluates the problems that the mask `which` selects."""
     for _ in range(steps):
         which = search.status == RUNNING

@@ -11,11 +11,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarncast.models import newton
-from tarncast.models.large_fits import pooled_model, single_curve
+from tarncast.models import awkward_fits, newton, scans
+from tarncast.models.large_fits import pooled_model
+from tarncast.models.rescaled import RowsWithOwnIntercepts, best_intercepts
 from tarncast.models.samples import Samples, per_sample, with_terms
 from tarncast.models.site_fits import by_term
 from tarncast.operators.skew import task_count
@@ -37,13 +38,7 @@ _POPULATION_TOLERANCE = 2e-3
 _MAX_POPULATION_PASSES = 200
 _NORMAL_95 = 1.6448536269514722
 
-_SETTLED_INTERCEPT = 1e-11
-_ROUNDING_NOISE = 1e-12
 _DAY_COLUMNS = ("site_id", "datetime", "n", "n_events", *PREDICTORS)
-_PROFILE_COLUMNS = (
-    "n bigint, has_both_labels boolean, coef array<double>, "
-    "value double, gradient array<double>, information array<double>, reach array<double>"
-)
 
 
 def _scaled_predictors() -> list[Column | str]:
@@ -70,81 +65,42 @@ def _elementwise(aggregate: Callable[[Column], Column], array: str, length: int)
     return F.array(*entries).alias(array)
 
 
-def _best_intercepts(samples: Samples, slopes: np.ndarray) -> np.ndarray:
-    """Per site, the intercept at which the fitted probabilities add up to its events; NaN with one label only.
-
-    Newton steps inside a shrinking bracket, which converge whatever the slopes are.
-    """
-    offset = (samples.terms[1:] * slopes[:, None]).sum(axis=0)
-    n, n_events = samples.total(samples.trials), samples.total(samples.events)
-    base = np.where((n_events > 0) & (n_events < n), np.log(n_events / (n - n_events)), np.nan)
-    low, high = base - samples.greatest(offset), base + samples.greatest(-offset)
-    intercept = base - samples.total(samples.trials * offset) / n
-    for _ in range(2 * newton.MAX_STEPS):
-        residual, variance = samples.likelihood(offset + samples.per_row(intercept))[1:]
-        step = samples.total(residual) / samples.total(variance)
-        moving = np.abs(step) > _SETTLED_INTERCEPT
-        if not moving.any():
-            break
-        low, high = np.where(step > 0, intercept, low), np.where(step < 0, intercept, high)
-        proposal = np.where(np.abs(step) < high - low, intercept + step, (low + high) / 2)
-        intercept = np.where(moving, proposal, intercept)
-    return intercept
-
-
-def _profiles(samples: Samples, slopes: np.ndarray) -> dict[str, np.ndarray]:
-    """Each site's best intercept for the slopes, and its likelihood as a function of the slopes alone."""
-    # Measured from its value nearest to 0, a predictor that never varies at the site is exactly 0.
-    predictors = samples.terms[1:]
-    origin = np.clip(0.0, -samples.greatest(-predictors), samples.greatest(predictors))
-    shifted = predictors - samples.per_row(origin)
-    shifted[np.abs(shifted) < _ROUNDING_NOISE * np.abs(predictors)] = 0.0
-    local = Samples(np.vstack([samples.terms[0], shifted]), samples.trials, samples.events, samples.sizes)
-
-    intercept, every_slope = _best_intercepts(local, slopes), np.broadcast_to(slopes, origin.shape)
-    value, gradient, information, reach = local.curve(np.column_stack([intercept, every_slope]))
-    centre = np.nan_to_num(information[:, 0, 1:] / information[:, 0, :1])
-    return {
-        "n": samples.total(samples.trials).astype(np.int64),
-        "has_both_labels": ~np.isnan(intercept),
-        "coef": np.column_stack([intercept - (origin * slopes).sum(axis=1), every_slope]),
-        "value": value,
-        "gradient": gradient[:, 1:] - centre * gradient[:, :1],
-        "information": information[:, 1:, 1:] - centre[:, :, None] * information[:, :1, 1:],
-        "reach": 2 * reach[:, 1:],
-    }
-
-
 def shared_slopes(days: DataFrame) -> DataFrame:
     """One logistic fit with an intercept per site and common slopes: `site_id`, `n` and `coef`.
 
-    Sites with one label only are left out. Every `coef` is null if there is no unique finite maximum.
-    The intercepts are profiled out site by site, so the search has three unknowns however many sites there are.
+    Sites with one label only are left out. Every `coef` is null if the rows show that there is no unique finite
+    maximum. The intercepts are profiled out site by site, so the search has three unknowns however many sites there are.
     """
-    width = len(PREDICTORS)
-    totals = [
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"),
-        _elementwise(F.sum, "gradient", width),
-        _elementwise(F.sum, "information", width * width),
-        _elementwise(F.max, "reach", width),
-    ]
+    n, n_events = (F.sum(count).over(Window.partitionBy("site_id")) for count in ("n", "n_events"))
     with _held_by_site(days) as held:
-        samples = with_terms(held)
+        samples = with_terms(held).withColumn("has_both_labels", n_events.between(1, n - 1)).where("has_both_labels")
+        if (quartiles := scans.quartiles_on_cluster(samples)).size:
+            solver = awkward_fits.Solver(scans.on_cluster(samples, ["site_id"]), quartiles, RowsWithOwnIntercepts)
+            if (status := solver.fit().status) == newton.OK:
+                return materialise(_with_intercepts(samples, solver))
+            logger.warning("there are no shared slopes, since the rows are %s", status)
+        counts = samples.groupBy("site_id").agg(F.sum("n").alias("n"))
+        return materialise(counts.withColumn("coef", F.lit(None).cast("array<double>")))
+
+
+def _with_intercepts(samples: DataFrame, solver: awkward_fits.Solver) -> DataFrame:
+    basis, coef = solver.basis, solver.coef
+    slopes = basis.to_original(coef)
 
-        def sites_at(slopes: np.ndarray) -> DataFrame:
-            sites = per_sample(samples, ["site_id"], lambda batch, _: _profiles(batch, slopes), _PROFILE_COLUMNS)
-            return sites.where("has_both_labels")
+    def fits(batch: Samples, _: object) -> dict[str, np.ndarray]:
+        rows = RowsWithOwnIntercepts(batch, basis)
+        intercepts = best_intercepts(batch, coef @ rows.terms) - rows.origin @ coef
+        every_slope = np.broadcast_to(slopes, rows.origin.shape)
+        return {"n": batch.total(batch.trials).astype(np.int64), "coef": np.column_stack([intercepts, every_slope])}
 
-        start = newton.begin(np.zeros((1, width)))
-        search = newton.maximise(lambda coef, _: single_curve(sites_at(coef[0]).agg(*totals)), start)
-        if not (found := search.status[0] == newton.OK):
-            logger.warning("there are no shared slopes: their search ended as %s", search.status[0])
-        sites = sites_at(search.coef[0] if found else np.zeros(width))
-        return materialise(sites.select("site_id", "n", F.when(F.lit(found), F.col("coef")).alias("coef")))
+    return per_sample(samples, ["site_id"], fits, "n bigint, coef array<double>")
 
 
 def _posterior_modes(samples: Samples, mean: np.ndarray, sd: np.ndarray) -> dict[str, np.ndarray]:
-    """The mode and covariance of each site's coefficients under independent normal priors."""
+    """The mode and covariance of each site's coefficients under independent normal priors.
+
+    There always is a mode. Only infinite weather has none, and that raises `NotConverged`.
+    """
     precision = sd**-2.0
 
     def curve_at(coef: np.ndarray, which: np.ndarray) -> newton.Curve:
@@ -154,11 +110,15 @@ def _posterior_modes(samples: Samples, mean: np.ndarray, sd: np.ndarray) -> dict
         return newton.Curve(value - penalty, gradient - pull, information + np.diag(precision), reach)
 
     search = newton.maximise(curve_at, newton.begin(np.tile(mean, (len(samples.sizes), 1))))
-    coef = search.where_ok(search.coef)
+    for place in search.unsolved():
+        search.settle(place, *awkward_fits.posterior_mode(samples.group(place), mean, precision))
+    if search.unsolved().size:
+        raise newton.NotConverged("a site's weather is beyond floating point")
+    coef = search.coef
     return {
         "n": samples.total(samples.trials).astype(np.int64),
         "coef": coef,
-        "covariance": search.where_ok(search.covariance),
+        "covariance": search.covariance,
         "deviation": coef - mean,
         "square": (coef - mean) ** 2,
     }

@@ -60,6 +60,11 @@ class Samples:
         """Per group, the greatest of values that have an entry per row."""
         return np.maximum.reduceat(per_row, self.starts, axis=-1).T
 
+    def least_row(self, per_row: np.ndarray) -> np.ndarray:
+        """Per group, the number of the row with the least of values that have an entry per row."""
+        is_least = ~(per_row > self.per_row(-self.greatest(-per_row)))
+        return self.greatest(np.arange(len(per_row)) * is_least)
+
     def per_row(self, per_group: np.ndarray) -> np.ndarray:
         """Each group's values, repeated for its rows."""
         return np.repeat(per_group.T, self.sizes, axis=-1)
@@ -117,21 +122,33 @@ def per_sample(
     A column is an array with an entry or a row per group, in which NaN becomes null. Rows are sorted by `order`,
     so if that is unique within a group, no result depends on how the input was ordered or partitioned.
     """
-    opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
-    marked = rows.select(F.when(opens_group, F.struct(*keys)).alias("key"), "terms", "n", "n_events")
+    marked = mark_groups(rows, keys, order)
     schema = T.StructType([marked.schema["key"], *T.DataType.fromDDL(columns)])
     names = schema.names[1:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches):
-            their_keys = batch["key"].drop_null()
+        for samples, their_keys in sample_batches(batches):
             with np.errstate(all="ignore"):
-                results = work(_samples_in(batch), their_keys)
+                results = work(samples, their_keys)
             yield pa.record_batch({"key": their_keys} | {name: _to_arrow(results[name]) for name in names})
 
     return marked.mapInArrow(run, schema).select("key.*", *names)
 
 
+def mark_groups(rows: DataFrame, keys: Sequence[str], order: str = "datetime") -> DataFrame:
+    """Sample rows group by group, with a `key` on each group's first. Without keys, every row is a group and stays put."""
+    key = F.lit(True)
+    if keys:
+        key = F.when(F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1, F.struct(*keys))
+    return rows.select(key.alias("key"), "terms", "n", "n_events")
+
+
+def sample_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Samples, pa.Array]]:
+    """A task's rows of `mark_groups` as batches of whole groups, each with their keys."""
+    for batch in _whole_groups(batches):
+        yield _samples_in(batch), batch["key"].drop_null()
+
+
 def by_site(days: DataFrame) -> DataFrame:
     """Partition days by site. Variants of a site's model that are exploded after this need no further shuffle."""
     return days.repartition("site_id")

@@ -49,11 +49,8 @@ def estimates(search: newton.Search) -> dict[str, np.ndarray]:
 def solve(samples: Samples, start: newton.Search) -> newton.Search:
     """Search all groups together, then give each that this leaves unsolved a closer look."""
     search = newton.maximise(lambda coef, which: samples.only(which).curve(coef), start)
-    for place in np.flatnonzero((search.status == newton.SINGULAR) | (search.status == newton.NOT_CONVERGED)):
-        group = samples.group(place)
-        found = awkward_fits.fit(group.terms, group.trials, group.events, group.likelihood)
-        search.status[place], search.point[place], search.covariance[place], search.value[place] = found
-        search.step[place] = 0.0
+    for place in search.unsolved():
+        search.settle(place, *awkward_fits.fit(samples.group(place)))
     return search
 
 
