@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,17 @@ from tarncast.llm.licences import scan_licences
 from tarncast.llm.minhash import MinHash
 from tarncast.llm.near_duplicates import near_duplicate_groups
 from tarncast.llm.packing import lay_out, token_pieces
+from tarncast.llm.quality import judge_quality
 from tarncast.llm.repeats import remove_repeats
 from tarncast.llm.tables import read_table
+from tarncast.llm.whitening import distinct_vectors, fit_whitening, usable
 from tarncast.sources.workspace import fresh_folder
 
 END_OF_DOCUMENT = 1
 
+# Embeddings are rounded down to this many steps per unit, so that copies which differ by noise count as one.
+EMBEDDING_STEPS = 256
+
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences. The base columns count only the places where a licence is named outright."""
@@ -80,3 +87,42 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.85 or more."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(percent=85))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is kept, with its probability of being good and the rules that object to it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each usable embedding, a row for each, after rounding it to whole steps.
+
+    `deviation` is its squared distance from the mean, times the square of the number `n` of distinct vectors: an exact
+    whole number, or null if that needs over 64 bits. `identity_error` is measured on the whitened vectors.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(EMBEDDING_STEPS * entry)).alias("embedding")
+    rows = read_table(spark, data_dir, "embeddings").where(usable("embedding")).select("vec_id", steps)
+    vectors = distinct_vectors(rows)
+    model = fit_whitening(vectors, n_components=4)
+    whitened = model.transform(rows).select("vec_id", _deviation(vectors, model.n).alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def _deviation(vectors: DataFrame, n: int) -> Column:
+    entries = vectors.select(F.posexplode("vector").alias("place", "entry"))
+    totals = sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())
+    sums = F.from_json(F.lit(json.dumps([total for _, total in totals])), "array<long>")
+    scaled = F.transform("embedding", lambda entry: F.try_multiply(entry, F.lit(n)))
+    padded = F.concat(scaled, F.array_repeat(F.lit(0), len(totals) - F.size("embedding")))
+    gaps = F.zip_with(padded, sums, lambda entry, total: F.try_subtract(entry, total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))

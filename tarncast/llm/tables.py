@@ -11,6 +11,7 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
+    "embeddings": "vec_id long, embedding array<double>",
 }
 
 # A Python worker holds a batch several times over, so long texts must not fill the default 64 MB.
