@@ -6,6 +6,7 @@ import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True where some condition holds."""
-    return reduce(operator.or_, conditions)
+    """True where some condition holds. They are joined pairwise, so that a thousand do not nest too deep for Spark."""
+    pairs = [reduce(operator.or_, pair) for pair in batched(conditions, 2)]
+    return any_of(pairs) if len(pairs) > 1 else pairs[0]
 
 
 def finite(value: Column | str) -> Column:
@@ -87,6 +89,16 @@ def weighted_mean(value: Column | str, weight: Column | str = "weight") -> Colum
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
 
 
+def summable_parts(value: Column | str) -> tuple[Column, Column]:
+    """A value as a multiple of 2**-16 and a remainder that is right to 2**-49.
+
+    Either part adds up without rounding, and so alike in any order, for millions of values with a total below 1e11.
+    """
+    # Adding a large number and taking it off again rounds to the spacing of doubles at that size.
+    coarse = as_column(value) + 1.5 * 2**36 - 1.5 * 2**36
+    return coarse, as_column(value) - coarse + 1.5 * 2**4 - 1.5 * 2**4
+
+
 def repeatable_mean(probability: Column | str) -> Column:
     """Aggregate: the mean of values in [0, 1], right to 1e-12 and the same to the last bit in any order."""
     return F.avg(F.rint(as_column(probability) * _EXACT_GRID)) / _EXACT_GRID

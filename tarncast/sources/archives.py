@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from tarncast.settings import BASELINES, BLOOM_PRODUCT, DAILY, Product
 from tarncast.sources import deliveries, files, schemas
+from tarncast.sources.feeds import Feed
+
+WEATHER_LEVELS = ("run_date",)
 
 _SUMMARY_LEVELS = ("project_id", "duration", "variable", "model_id")
 _ISSUE_DATE = "reference_datetime"
@@ -22,12 +25,17 @@ _ISSUE_DATE = "reference_datetime"
 
 def add_weather_runs(runs: DataFrame, root: str, delivery: str | None = None) -> bool:
     """Add a delivery of ensemble weather, by run date. A later piece of a run joins the earlier ones."""
-    return deliveries.add(runs, root, ["run_date"], delivery)
+    return deliveries.add(runs, root, WEATHER_LEVELS, delivery)
 
 
 def read_weather_runs(spark: SparkSession, root: str, run_dates: Iterable[date]) -> DataFrame:
     """The archived runs that started on the given dates."""
-    return _read(spark, root, schemas.WEATHER_RUNS, ["run_date"], ([day] for day in run_dates))
+    return _read(spark, root, schemas.WEATHER_RUNS, WEATHER_LEVELS, ([day] for day in run_dates))
+
+
+def follow_weather_runs(spark: SparkSession, root: str, per_batch: int = deliveries.DELIVERIES_PER_BATCH) -> Feed:
+    """The archived weather as a feed, with up to `per_batch` finished deliveries in a micro-batch."""
+    return deliveries.follow(spark, root, schemas.WEATHER_RUNS, per_batch)
 
 
 def add_summaries(summaries: DataFrame, root: str, delivery: str | None = None) -> bool:

@@ -1,11 +1,14 @@
 """Archives that grow by deliveries.
 
-Below an archive's own key=value levels, each delivery has a folder to itself, so none can remove another's rows. It
-counts from the moment its name is entered in the archive's `_deliveries` folder.
+Below an archive's own key=value levels, each attempt at a delivery has folders to itself, so nothing is ever
+overwritten. An attempt counts from the moment its entry, which lists those folders, appears in the archive's ledger.
+Batch jobs and streams both go by the ledger, so neither sees an attempt that broke off.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,41 +16,104 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarncast.sources import files
+from tarncast.sources.feeds import Feed
+from tarncast.sources.schemas import conform, no_rows
+
+DELIVERIES_PER_BATCH = 50
 
 _LEDGER = "_deliveries"
 _LEVEL = "delivery"
+# An attempt is labelled with its delivery's name, this sign, which no name has, and a random part.
+_ATTEMPT_SIGN = "~"
 
 
 def add(rows: DataFrame, root: str, levels: Sequence[str], name: str | None = None) -> bool:
     """Add a delivery to an archive, unless it is there already; return whether it was new.
 
-    Without a name it is known by its rows, in any order. A half-written delivery is invisible, and is replaced
-    when it is added again.
+    Without a name it is known by its rows, in any order. If it broke off before, it is written again in full.
+    Different deliveries may be added at the same time.
     """
-    name = files.checked_name(name or _digest(rows))
-    ledger = files.Folder(rows.sparkSession, f"{root}/{_LEDGER}")
-    if ledger.exists(name):
+    name, ledger = files.checked_name(name or _digest(rows)), _ledger(rows.sparkSession, root)
+
+    def is_entered() -> bool:
+        return ledger.exists(name) or bool(ledger.find(f"{name}{_ATTEMPT_SIGN}*"))
+
+    if is_entered():
         return False
+    attempt = write_attempt(rows, root, levels, name)
+    folders = files.Folder(rows.sparkSession, root).find(_folder_pattern(levels, attempt))
+    # An attempt that was given up for dead may have finished in the meantime.
+    if is_entered():
+        return False
+    # Readers skip names that start with an underscore, so the entry appears whole or not at all.
+    ledger.write_text(f"_{attempt}", json.dumps({"folders": folders}))
+    ledger.rename(f"_{attempt}", attempt)
+    return True
+
+
+def write_attempt(rows: DataFrame, root: str, levels: Sequence[str], name: str) -> str:
+    """The first half of `add`: write the rows under a new label, which is returned. No reader sees them yet."""
+    ledger = _ledger(rows.sparkSession, root)
     if not ledger.exists() and files.Folder(rows.sparkSession, root).find("*"):
         raise FileExistsError(f"{root} holds something other than an archive of deliveries, so it is left as it is")
     ledger.create()
+    attempt = f"{name}{_ATTEMPT_SIGN}{uuid.uuid4().hex[:12]}"
     # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
-    named = rows.hint("rebalance", *levels).withColumn(_LEVEL, F.lit(name))
-    files.replacing_partitions(named, root, *levels, _LEVEL).save(format="parquet")
-    ledger.touch(name)
-    return True
+    labelled = rows.hint("rebalance", *levels).withColumn(_LEVEL, F.lit(attempt))
+    files.replacing_partitions(labelled, root, *levels, _LEVEL).save(format="parquet")
+    return attempt
+
+
+def is_archive(spark: SparkSession, root: str) -> bool:
+    """Whether a path is an archive that grows by deliveries."""
+    return not files.Folder(spark, root).is_file() and _ledger(spark, root).exists()
 
 
 def read(spark: SparkSession, root: str, schema: T.StructType, folders: Sequence[str] = ()) -> DataFrame:
     """A Parquet table, or some of its key=value folders. If it grows by deliveries, only finished ones count."""
     reader = spark.read.option("basePath", root) if folders else spark.read
-    ledger = files.Folder(spark, f"{root}/{_LEDGER}")
     paths = [files.escape_glob(f"{root}/{folder}") for folder in folders] or [root]
-    if files.Folder(spark, root).is_file() or not ledger.exists():
+    if not is_archive(spark, root):
         return reader.schema(schema).parquet(*paths)
+    # The ledger is listed before the files, so that a delivery which finishes in between is left out whole.
+    finished = _ledger(spark, root).find("*")
     rows = reader.schema(T.StructType(list(schema)).add(_LEVEL, "string")).parquet(*paths)
     # Spark files an empty label as null. No archived text is ever null, so that is undone here.
-    return rows.where(F.col(_LEVEL).isin(ledger.find("*"))).drop(_LEVEL).fillna("")
+    return rows.where(F.col(_LEVEL).isin(finished)).drop(_LEVEL).fillna("")
+
+
+def follow(spark: SparkSession, root: str, schema: T.StructType, per_batch: int = DELIVERIES_PER_BATCH) -> Feed:
+    """The rows of an archive, which need not exist yet, in micro-batches of whole finished deliveries.
+
+    The stream watches only the ledger, and a micro-batch opens only the folders that its entries list.
+    """
+    if bare := [entry for entry in _ledger(spark, root).find("*") if _ATTEMPT_SIGN not in entry]:
+        raise ValueError(f"the ledger of {root} lists no folders for {bare}; deliver its rows to a new archive")
+    # By default Spark would skip a file whose time stamp is a week behind the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d", mode="FAILFAST")
+    # Unlike a plain path, a pattern may match nothing at first.
+    entries = reader.schema("folders array<string>").json(f"{files.escape_glob(root)}/{{{_LEDGER}}}")
+
+    def rows(entries: DataFrame) -> DataFrame:
+        folders = [folder for entry in entries.collect() for folder in entry.folders]
+        return conform(read(spark, root, schema, folders), schema) if folders else no_rows(spark, schema)
+
+    return Feed(entries, rows, by_reference=True)
+
+
+def unfinished_folders(spark: SparkSession, root: str, levels: Sequence[str]) -> list[str]:
+    """The folders of attempts that broke off or are still being written. The library leaves them in place."""
+    folders = files.Folder(spark, root).find(_folder_pattern(levels, "*"))
+    finished = set(_ledger(spark, root).find("*"))
+    return [f"{root}/{folder}" for folder in folders if folder.rpartition("=")[2] not in finished]
+
+
+def _ledger(spark: SparkSession, root: str) -> files.Folder:
+    return files.Folder(spark, f"{root}/{_LEDGER}")
+
+
+def _folder_pattern(levels: Sequence[str], attempt: str) -> str:
+    return "/".join([*(f"{level}=*" for level in levels), f"{_LEVEL}={attempt}"])
 
 
 def _digest(rows: DataFrame) -> str:

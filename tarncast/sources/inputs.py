@@ -8,6 +8,7 @@ from tarncast.functions.dates import utc_time
 from tarncast.operators.weather import history_features
 from tarncast.sources import deliveries, files, schemas
 from tarncast.sources.csv_files import read_csv
+from tarncast.sources.feeds import Feed
 
 TABLES = {
     "observations": schemas.OBSERVATIONS,
@@ -57,23 +58,36 @@ class Inputs:
             return read_csv(self.spark, schema, source)
         return schemas.conform(deliveries.read(self.spark, source, schema), schema)
 
-    def can_stream(self, table: str) -> bool:
-        """Whether a table is Parquet or a stream, so that `stream` can follow it."""
+    def can_follow(self, table: str) -> bool:
+        """Whether a table is Parquet or a stream, so that `follow` takes it."""
         source = self._source(table)
         return source.isStreaming if isinstance(source, DataFrame) else not source.endswith(_CSV_ENDINGS)
 
-    def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
-        """A table as a stream, cleaned as by `read`: the Parquet files that arrive in it, or the stream given."""
+    def follow(self, table: str, files_per_batch: int = 1000) -> Feed:
+        """A table's new rows, cleaned as by `read`.
+
+        They are the finished deliveries of an archive, the files that arrive in any other Parquet table, or the
+        stream that was given.
+        """
         source, schema = self._source(table), SCHEMAS[table]
         if isinstance(source, DataFrame):
-            return self.read(table)
+            return Feed(self.read(table))
+        if deliveries.is_archive(self.spark, source):
+            return deliveries.follow(self.spark, source, schema)
+
+        def unless_archived(rows: DataFrame) -> DataFrame:
+            if deliveries.is_archive(self.spark, source):
+                raise RuntimeError(f"{source} has become an archive of deliveries; follow it from a new folder")
+            return rows
+
+        pattern = source
         if files.Folder(self.spark, source).is_file():
             # The file source takes folders and patterns only, so name a single file by a pattern.
             folder, slash, name = files.escape_glob(source).rpartition("/")
-            source = f"{folder}{slash}{{{name}}}"
+            pattern = f"{folder}{slash}{{{name}}}"
         # By default Spark would skip a file whose time stamp is a week behind the newest one.
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return schemas.conform(self.spark.readStream.schema(schema).options(**options).parquet(source), schema)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return Feed(schemas.conform(reader.schema(schema).parquet(pattern), schema), unless_archived)
 
     @property
     def observations(self) -> DataFrame:

@@ -10,22 +10,32 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarncast.functions.values import any_of
 from tarncast.operators.keys import join_null_safe, month_of, months_of, newest_per_key, within
 from tarncast.sources import files
 from tarncast.sources.schemas import no_rows
 from tarncast.sources.workspace import materialise
 
+BUCKETS = 32
+
 _SNAPSHOT = "snapshot"
 _DELETED = "is_deleted"
 _NUMBER = "folder_number"
+_BUCKET = "bucket_number"
 _FOLDER, _PART = "folder", "part"
 _LAYOUT = "_layout.json"
-_BUCKETS = 32
+
+# Up to this many wanted values of the bucket column are named to Parquet, which then skips the pages without them.
+_NAMED_VALUES = 1000
+_PAGE_ROWS = 1000
+# Of a longer list of values, Parquet would compare only the least and the greatest with a page's range.
+_VALUES_PER_LIST = 10
 
 
 @dataclass(frozen=True)
@@ -36,6 +46,7 @@ class KeyedTable:
         time: a key column that is never null. A batch's folder has a part for each month of it, so a batch of
             recent rows opens recent files only.
         bucket: a key column whose hash decides the part instead, for a table that is read key by key over all time.
+        buckets: the number of such parts in a new table. An existing one keeps the number in its layout file.
         version: columns by which the greatest row of a key counts, whichever batch brought it; null always loses.
             Without them, the latest batch counts.
         snapshot_every: after this many batches the table is written out afresh, provided that their changes
@@ -48,6 +59,7 @@ class KeyedTable:
     keys: Sequence[str]
     time: str | None = None
     bucket: str | None = None
+    buckets: int = BUCKETS
     version: Sequence[str] = ()
     snapshot_every: int = 20
     snapshot_share: float = 0.1
@@ -83,7 +95,7 @@ class KeyedTable:
         """The current rows of some groups, given by all or some of the key columns. Only their parts are opened."""
         wanted = F.lit(True)
         if self.bucket in groups.columns:
-            wanted = F.col(_PART).isin([part for (part,) in groups.select(self._part()).distinct().collect()])
+            wanted = self._in_buckets_of(groups)
         elif self.time in groups.columns and not self.bucket:
             months = months_of(groups, self.time)
             wanted = F.col(_PART).isin([month.month for month in months]) & within(months)
@@ -153,10 +165,10 @@ class KeyedTable:
     def _latest(self, wanted: Column) -> DataFrame:
         """The row or deletion that counts per key. Only changed keys are aggregated; the others pass through."""
         first, *later = _since_snapshot(self._folders())
-        snapshot = self._scan(first).where(wanted).drop(_PART)
+        snapshot = self._scan(first).where(wanted).drop(_PART, _BUCKET)
         if not later:
             return snapshot
-        changes = self._scan(*later).where(wanted).drop(_PART)
+        changes = self._scan(*later).where(wanted).drop(_PART, _BUCKET)
         changed_keys = changes.select(*self.keys)
         if self.version:
             contenders = snapshot.where(F.col(self.version[0]).isNotNull())
@@ -183,13 +195,32 @@ class KeyedTable:
         root = files.Folder(self.spark, self.path)
         return root.size(changed) >= self.snapshot_share * root.size([snapshot])
 
-    def _part(self) -> Column:
+    def _in_buckets_of(self, groups: DataFrame) -> Column:
+        """A condition that the groups' rows meet, and by which the scan can skip nearly all others."""
+        placed = groups.select(self._bucket_number().alias(_BUCKET), self.bucket).distinct()
+        named = placed.limit(_NAMED_VALUES + 1).collect()
+        if not 0 < len(named) <= _NAMED_VALUES or any(value is None for _, value in named):
+            return F.col(_PART).isin([str(number) for (number,) in placed.select(_BUCKET).distinct().collect()])
+        # Naming the bucket too keeps the values of other buckets from matching a file's pages by their range.
+        in_pages = (
+            (F.col(_BUCKET).isNull() | (F.col(_BUCKET) == number)) & F.col(self.bucket).isin(*values)
+            for number, own in groupby(sorted(named), lambda row: row[0])
+            for values in batched((value for _, value in own), _VALUES_PER_LIST)
+        )
+        return F.col(_PART).isin({str(number) for number, _ in named}) & any_of(in_pages)
+
+    def _bucket_number(self) -> Column:
+        stored = KeyedTable.open(self.spark, self.path) if self.exists() else self
+        return F.pmod(F.xxhash64(self.bucket), F.lit(stored.buckets))
+
+    def _place(self) -> dict[str, Column]:
         if self.bucket:
-            return F.pmod(F.xxhash64(self.bucket), F.lit(_BUCKETS)).cast("string")
-        return month_of(self.time) if self.time else F.lit("all")
+            number = self._bucket_number()
+            return {_BUCKET: number, _PART: number.cast("string")}
+        return {_PART: month_of(self.time) if self.time else F.lit("all")}
 
     def _scan(self, *folders: str) -> DataFrame:
-        schema = T.StructType(list(self.schema)).add(_DELETED, "boolean").add(_NUMBER, "integer")
+        schema = T.StructType(list(self.schema)).add(_DELETED, "boolean").add(_NUMBER, "integer").add(_BUCKET, "long")
         reader = self.spark.read.schema(schema.add(_FOLDER, "string").add(_PART, "string"))
         paths = (files.escape_glob(f"{self.path}/{name}") for name in folders)
         return reader.option("basePath", self.path).parquet(*paths).drop(_FOLDER)
@@ -198,7 +229,7 @@ class KeyedTable:
         root = files.Folder(self.spark, self.path)
         if not root.exists(_LAYOUT) and root.find("*"):
             raise FileExistsError(f"{self.path} holds something other than a stored table, so it is left as it is")
-        layout = {name: getattr(self, name) for name in ("keys", "time", "bucket", "version")}
+        layout = {name: getattr(self, name) for name in ("keys", "time", "bucket", "buckets", "version")}
         root.write_text(_LAYOUT, json.dumps(layout | {"schema": self.schema.jsonValue()}))
 
     def _append(self, rows: DataFrame, label: str, deleted: str | None = None) -> None:
@@ -206,15 +237,14 @@ class KeyedTable:
         if not numbers:
             self._write_layout()
         number = max(numbers, default=0) + 1
-        marks = {_DELETED: F.col(deleted) if deleted else F.lit(False), _NUMBER: F.lit(number), _PART: self._part()}
-        rows = rows.withColumns(marks).select(*self.schema.names, *marks)
-        if label == _SNAPSHOT or number == 1:
-            # A whole table touches every part. Rebalancing gathers a small one into one file and spreads a large one.
-            rows = rows.hint("rebalance", _PART)
+        marks = {_DELETED: F.col(deleted) if deleted else F.lit(False), _NUMBER: F.lit(number)} | self._place()
+        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
+        rows = rows.withColumns(marks).select(*self.schema.names, *marks).hint("rebalance", _PART)
         if self.time or self.bucket:
             rows = rows.sortWithinPartitions(_PART, self.bucket or self.time)
         folder = f"{self.path}/{_FOLDER}={number:010d}-{label}"
-        files.replacing(rows, folder).save(format="parquet", partitionBy=_PART, partitionOverwriteMode="static")
+        writer = files.replacing(rows, folder).option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.save(format="parquet", partitionBy=_PART, partitionOverwriteMode="static")
 
 
 def _label(batch: str) -> str:

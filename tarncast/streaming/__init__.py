@@ -1,4 +1,4 @@
-"""Stored tables that Structured Streaming keeps current as files arrive."""
+"""Stored tables that Structured Streaming keeps current as files arrive or deliveries finish."""
 
 from tarncast.streaming import ensembles, readings, weather
 

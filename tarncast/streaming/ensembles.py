@@ -13,9 +13,8 @@ from tarncast.streaming.live_table import LiveTable
 def ensemble_moments(inputs: Inputs, folder: str) -> LiveTable:
     """The probability and moments of every bloom ensemble, over the members that have come so far."""
     value = F.col("prediction")
-    members = product_members(inputs.stream("member_forecasts")).withColumns(
-        {"n_members": F.lit(1), "n_missing": value.isNull().cast("int"), "prob": value, "squares": F.lit(0.0)}
-    )
+    alone = {"n_members": F.lit(1), "n_missing": value.isNull().cast("int"), "prob": value, "squares": F.lit(0.0)}
+    members = inputs.follow("member_forecasts").map(lambda rows: product_members(rows).withColumns(alone))
     n, is_whole = F.col("n_members") - F.col("n_missing"), F.sum("n_missing") == 0
     # The squared deviations within the parts, plus those between their means. This is exact for single members,
     # and for two parts of any size (Chan, Golub and LeVeque, 1979).

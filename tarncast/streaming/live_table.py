@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarncast.sources import files
-from tarncast.sources.keyed_table import KeyedTable
+from tarncast.sources.feeds import Feed
+from tarncast.sources.keyed_table import BUCKETS, KeyedTable
 from tarncast.sources.schemas import no_rows
 
 
@@ -27,15 +28,20 @@ class Summary:
         make: turns the totals of some whole groups into those groups' rows.
         group: the key columns that totals and summary share.
         more_keys: what else tells the summary's rows apart.
+        on_change: is given the summary's keys that a micro-batch changed, once they are stored. After a crash it is
+            given the same keys again.
+        buckets: the number of parts of both tables if the groups span all time.
     """
 
     make: Callable[[DataFrame], DataFrame]
     group: Sequence[str]
     more_keys: Sequence[str] = ()
+    on_change: Callable[[DataFrame], None] | None = None
+    buckets: int = BUCKETS
 
 
 class LiveTable:
-    """Totals per key of a stream of rows, and optionally a summary of them, kept current in a folder.
+    """Totals per key of a feed of rows, and optionally a summary of them, kept current in a folder.
 
     The `aggregates` are applied twice, as sums and maxima can be: to a micro-batch's rows, and then to a key's new
     and stored total together. Of the summary, each micro-batch makes again only the groups whose totals changed,
@@ -44,7 +50,7 @@ class LiveTable:
 
     def __init__(
         self,
-        rows: DataFrame,
+        feed: Feed,
         folder: str,
         *,
         keys: Sequence[str],
@@ -53,22 +59,23 @@ class LiveTable:
         summary: Summary | None = None,
         hidden: Sequence[str] = (),
     ) -> None:
-        self._rows, self._folder, self._keys, self._summary, self._hidden = rows, folder, keys, summary, hidden
+        self._feed, self._folder, self._keys, self._summary, self._hidden = feed, folder, keys, summary, hidden
         self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        shape = self._combine(no_rows(rows.sparkSession, rows.schema))
+        shape = self._combine(feed.rows(no_rows(feed.news.sparkSession, feed.news.schema)))
         # A summary over all time reads its groups whole, so such tables are cut by group rather than by month.
-        parts = {"bucket": summary.group[0]} if summary and time not in summary.group else {"time": time}
+        by_group = summary and time not in summary.group
+        parts = {"bucket": summary.group[0], "buckets": summary.buckets} if by_group else {"time": time}
         self._totals = self._result = KeyedTable.shaped_like(shape, f"{folder}/totals", keys, **parts)
         if summary:
             summary_keys = [*summary.group, *summary.more_keys]
             self._result = KeyedTable.shaped_like(summary.make(shape), f"{folder}/summary", summary_keys, **parts)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for new files at every `interval`, such as "5 minutes"; without one, take what is there and stop."""
+        """Look for news at every `interval`, such as "5 minutes"; without one, take what is there and stop."""
         if self._totals.exists() and not files.Folder(self._totals.spark, self._folder).exists("checkpoint"):
             raise FileNotFoundError(f"the table in {self._folder} has lost its checkpoint; start in a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._rows.writeStream.foreachBatch(self._absorb).trigger(**trigger)
+        writer = self._feed.news.writeStream.foreachBatch(self._absorb).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
 
     def read(self) -> DataFrame:
@@ -83,9 +90,9 @@ class LiveTable:
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*self._aggregates)
 
-    def _absorb(self, rows: DataFrame, number: int) -> None:
+    def _absorb(self, news: DataFrame, number: int) -> None:
         batch = str(number)
-        self._totals.accumulate(batch, self._combine(rows), self._combine)
+        self._totals.accumulate(batch, self._combine(self._feed.rows(news)), self._combine)
         if self._summary is None:
             return
         if self._result.exists():
@@ -93,3 +100,5 @@ class LiveTable:
             self._result.replace_groups(batch, touched, self._summary.make(self._totals.read_matching(touched)))
         else:
             self._result.merge(batch, self._summary.make(self._totals.read()))
+        if self._summary.on_change:
+            self._summary.on_change(self._result.keys_changed_by(batch))

@@ -14,7 +14,9 @@ from tarncast.operators.episodes import transitions
 from tarncast.operators.keys import span_of
 from tarncast.operators.observations import READING_KEY, series
 from tarncast.operators.weather import SITE_DAY
+from tarncast.sources.feeds import Feed
 from tarncast.sources.inputs import Inputs
+from tarncast.sources.keyed_table import BUCKETS
 from tarncast.streaming.live_table import LiveTable, Summary
 from tarncast.verification.pairing import published_forecasts, scored_pairs
 
@@ -34,7 +36,7 @@ def latest_readings(inputs: Inputs, folder: str) -> LiveTable:
 
     # Every distinct update is kept: only then can one that is delivered again be told from a new version.
     return LiveTable(
-        inputs.stream("observation_updates"),
+        inputs.follow("observation_updates"),
         folder,
         keys=[*READING_KEY, "update_id"],
         time="datetime",
@@ -56,30 +58,30 @@ def forecast_scores(inputs: Inputs, folder: str) -> LiveTable:
         days = scored_pairs(forecasts, targets).groupBy("model_id", "site_id", day_of("datetime").alias("datetime"))
         return days.agg(F.sum("weight").alias("n"), weighted_mean("crps").alias("mean_crps"))
 
-    news = series(inputs.stream("observation_updates"))
-    if inputs.can_stream("baseline_summaries"):
+    news = inputs.follow("observation_updates").map(series)
+    if inputs.can_follow("baseline_summaries"):
         # A forecast counts as an update without a number: it decides no label, but marks its day as changed.
-        stored = published_forecasts(inputs.stream("baseline_summaries")).select(*SITE_DAY)
-        news = news.unionByName(stored, allowMissingColumns=True)
+        stored = inputs.follow("baseline_summaries").map(lambda rows: published_forecasts(rows).select(*SITE_DAY))
+        news = news.union(stored)
     return _live_labels(news, folder, Summary(score, SITE_DAY, ["model_id"]))
 
 
-def bloom_transitions(inputs: Inputs, folder: str) -> LiveTable:
+def bloom_transitions(inputs: Inputs, folder: str, buckets: int = BUCKETS) -> LiveTable:
     """The onsets and clearings of blooms per site. A report that a later correction undoes is taken back."""
-    updates = series(inputs.stream("observation_updates"))
-    return _live_labels(updates, folder, Summary(transitions, ["site_id"], ["datetime"]))
+    updates = inputs.follow("observation_updates").map(series)
+    return _live_labels(updates, folder, Summary(transitions, ["site_id"], ["datetime"], buckets=buckets))
 
 
 def _deciding(value: str) -> Column:
     return F.max_by(value, "update_id")
 
 
-def _live_labels(updates: DataFrame, folder: str, summary: Summary) -> LiveTable:
+def _live_labels(updates: Feed, folder: str, summary: Summary) -> LiveTable:
     """The current label per target; null once it is withdrawn or corrected to something other than 0 or 1."""
     label = F.when(~F.col("withdrawn"), binary_label("observation"))
     columns = {"observed_at": F.col("datetime"), "datetime": day_of("datetime"), "y": label}
     return LiveTable(
-        updates.withColumns(columns),
+        updates.map(lambda rows: rows.withColumns(columns)),
         folder,
         keys=[*SITE_DAY, "observed_at", "depth_m"],
         time="datetime",

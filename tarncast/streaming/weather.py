@@ -24,7 +24,7 @@ def daily_means(inputs: Inputs, folder: str) -> LiveTable:
     columns = {"datetime": day_of("datetime"), "n_values": value.isNotNull().cast("int"), "total": value}
     mean = weather.in_model_units(F.try_divide(F.sum("total"), F.sum("n_values")))
     return LiveTable(
-        inputs.stream("driver_history").withColumns(columns),
+        inputs.follow("driver_history").map(lambda history: history.withColumns(columns)),
         folder,
         keys=[*weather.SITE_DAY, "variable"],
         time="datetime",
@@ -36,7 +36,7 @@ def daily_means(inputs: Inputs, folder: str) -> LiveTable:
 def run_readiness(inputs: Inputs, folder: str, design: EnsembleDesign = STANDARD_DESIGN) -> LiveTable:
     """Per site and run of forecast weather, its cell counts and whether the forecast can start."""
     return LiveTable(
-        coverage.cell_bits(inputs.stream("driver_forecast"), design),
+        inputs.follow("driver_forecast").map(lambda runs: coverage.cell_bits(runs, design)),
         folder,
         keys=coverage.MASK_KEY,
         time="run_date",
@@ -62,9 +62,12 @@ def bloom_outlook(
         days = predict(weather.features_of_totals(totals), models).groupBy(*FORECAST_DAY)
         return days.agg(F.count("probability").alias("n_driver_members"), F.avg("probability").alias("prediction"))
 
-    ahead = inputs.stream("driver_forecast").where(coverage.issue_horizon(design).between(1, design.horizon))
+    def totals_ahead(runs: DataFrame) -> DataFrame:
+        ahead = runs.where(coverage.issue_horizon(design).between(1, design.horizon))
+        return weather.as_totals(ahead).withColumn("reference_datetime", coverage.issue_date(design))
+
     return LiveTable(
-        weather.as_totals(ahead).withColumn("reference_datetime", coverage.issue_date(design)),
+        inputs.follow("driver_forecast").map(totals_ahead),
         folder,
         keys=[*FORECAST_DAY, "parameter"],
         time="reference_datetime",

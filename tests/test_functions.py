@@ -112,3 +112,10 @@ def test_cells_survive_any_standard_csv_writer(spark, records):
 
     parsed = F.transform(cells.split_cells("line", 3), cells.unquote)
     assert evaluate(spark, map(line, records), "line string", parsed) == records
+
+
+def test_summable_parts_add_up_alike_in_any_order(spark):
+    rows = spark.range(5000).select((F.sin("id") * 300 + 1 / 3).alias("value"))
+    coarse, rest = values.summable_parts("value")
+    totals = {rows.repartition(n).agg(F.sum(coarse) + F.sum(rest)).first()[0] for n in (1, 3, 7)}
+    assert list(totals) == [pytest.approx(math.fsum(value for (value,) in rows.collect()), abs=1e-12)]

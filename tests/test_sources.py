@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tarncast.session import TUNING, tune
-from tarncast.sources import archives, files, schemas, workspace
+from tarncast.sources import archives, deliveries, files, schemas, workspace
 from tarncast.sources.csv_files import read_csv, write_csv
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
@@ -127,13 +127,22 @@ def test_deliveries_join_up_and_neither_a_repeat_nor_a_crash_shows(awkward, tmp_
     rows, root = awkward.read(table), str(tmp_path)
     first, second = rows.where("day(datetime) < 9"), rows.where("day(datetime) >= 9")
     assert add(first, root) and add(second, root, "second")
-    (tmp_path / "_deliveries/second").unlink()
+    next(tmp_path.glob("_deliveries/second~*")).unlink()
     assert_same_rows(awkward.replace(**{table: root}).read(table), first)
     assert add(second, root, "second")
     assert not add(second, root, "second") and not add(first.repartition(3), root)
     assert_same_rows(awkward.replace(**{table: root}).read(table), rows)
 
 
+def test_rows_that_only_a_broken_attempt_had_never_count(awkward, tmp_path):
+    runs, root = awkward.weather_runs, str(tmp_path)
+    attempt = deliveries.write_attempt(runs.where("run_date < '2025-01-02'"), root, archives.WEATHER_LEVELS, "first")
+    assert archives.add_weather_runs(corrected := runs.where("run_date = '2025-01-01'"), root, "first")
+    assert_same_rows(awkward.replace(driver_forecast=root).weather_runs, corrected)
+    leftovers = [f"{root}/run_date={day}/delivery={attempt}" for day in ("2024-12-31", "2025-01-01")]
+    assert deliveries.unfinished_folders(awkward.spark, root, archives.WEATHER_LEVELS) == leftovers
+
+
 def test_member_archive_matches_columns_by_name_and_replaces_only_its_dates(awkward, tmp_path):
     members = awkward.member_forecasts
     runs = [members.where("model_id = 'flat'"), members.where("model_id != 'flat'").select(*reversed(members.columns))]

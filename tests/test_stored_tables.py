@@ -152,3 +152,26 @@ def test_submissions_load_alike_in_any_order_and_rejected_files_are_kept_whole(a
 
     files, rows = (awkward.spark.read.parquet(f"{tmp_path}/rejected/all/{part}") for part in ("files", "rows"))
     assert rows.count() == files.agg(F.sum("n_rows")).first()[0] > 0
+
+
+def test_a_batch_writes_one_file_per_part_however_it_is_partitioned(spark, tmp_path):
+    rows = spark.range(900, numPartitions=8).selectExpr("id", "date_add('2025-01-01', int(id % 90)) AS day")
+    table = KeyedTable.shaped_like(rows, str(tmp_path), ["id", "day"], time="day")
+    for batch in ("first", "second"):
+        table.merge(batch, rows)
+    assert len(list(tmp_path.glob("*-second/*/*.parquet"))) == 3
+
+
+def test_a_hundred_sites_of_a_large_table_cost_a_small_share_of_its_rows(spark, tmp_path):
+    rows = spark.range(3_000_000).selectExpr("string(id DIV 100) AS site_id", "id")
+    KeyedTable.shaped_like(rows, str(tmp_path), ["site_id", "id"], bucket="site_id", buckets=12).start_with(rows)
+    assert len(list(tmp_path.glob("*/part=*"))) == 12
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), rows.schema, ["site_id", "id"], bucket="site_id")
+    found = table.read_matching(session.range(0, 30_000, 300).selectExpr("string(id) AS site_id"))
+    assert len(found.collect()) == 10_000
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.04 * 3_000_000
+    assert table.read_matching(session.range(2000).selectExpr("nullif(string(id), '0') AS site_id")).count() == 199_900
