@@ -16,8 +16,9 @@ from tarncast.forecasting.standard import InvalidForecast
 from tarncast.jobs import readings, site_models, submissions, weather
 from tarncast.jobs.backtest import run_backtest
 from tarncast.jobs.daily import DailyForecast
-from tarncast.jobs.publish import publish_ensembles
+from tarncast.jobs.publish import publish_consensus, publish_ensembles
 from tarncast.jobs.replay import replay
+from tarncast.jobs.state_forecast import forecast_from_state
 from tarncast.jobs.verify import Verification
 from tarncast.operators.versions import readings_at
 from tarncast.session import build_session
@@ -26,6 +27,7 @@ from tarncast.sources import archives, files
 from tarncast.sources.csv_files import write_csv
 from tarncast.sources.inputs import SCHEMAS, Inputs
 from tarncast.sources.keyed_table import KeyedTable
+from tarncast.streaming.forecasts import LiveForecasts
 
 logger = logging.getLogger("tarncast")
 
@@ -81,6 +83,7 @@ _PERIOD = _CUTOFF | {"--last-day": _day(settings.BACKTEST_END, "end of the backt
 _RESUME = {"--resume": {"action": "store_true", "help": "go on from where an earlier run stopped"}}
 _BATCH = {"--batch": {"required": True, "help": "names this delivery; a name that was applied before is skipped"}}
 _ISSUE_DATE = {"--issue-date": _day(None, "default: today in UTC")}
+_RUN_ISSUE_DATES = {"--issue-dates": _day(None, "default: all with a weather run") | {"nargs": "+"}}
 
 _COMMANDS: dict[str, tuple[Handler, dict]] = {}
 
@@ -152,13 +155,26 @@ def _backtest(inputs: Inputs, options: Options) -> None:
         write_csv(backtest.members, f"{options.output}/members.csv")
 
 
-@_command("replay", _PLACES | _SEED | {"--issue-dates": _day(None, "default: all with a weather run") | {"nargs": "+"}})
+@_command("replay", _PLACES | _SEED | _RUN_ISSUE_DATES)
 def _replay(inputs: Inputs, options: Options) -> None:
     """Replay the daily job on past issue dates, with only the readings known on each, and save models and members."""
     unfitted = replay(inputs, options.output, options.issue_dates, options.seed).unfitted
     _log_counts(unfitted, "status", "sites and issue dates without a fit")
 
 
+@_command("state-forecast", _PLACES | _CUTOFF | _RUN_ISSUE_DATES)
+def _state_forecast(inputs: Inputs, options: Options) -> None:
+    """Learn daily transitions between bloom and clear, and forecast from each site's last observed state."""
+    skipped = forecast_from_state(inputs, options.output, options.cutoff, options.issue_dates).skipped
+    _log_counts(skipped, "reason", "sites and issue dates skipped")
+
+
+@_command("consensus", _PLACES | _PRODUCT)
+def _consensus(inputs: Inputs, options: Options) -> None:
+    """Combine all published models into one forecast, weighting each by its record at the site."""
+    publish_consensus(inputs, options.output, _from_options(Product, options))
+
+
 @_command("verify-backtest", _PLACES | _PERIOD | _RESUME | _DESIGN | _PRODUCT)
 def _verify_backtest(inputs: Inputs, options: Options) -> None:
     """Run the weekly backtest and compare its CRPS with the baselines', by date and by horizon."""
@@ -228,6 +244,12 @@ def _readings_at(inputs: Inputs, options: Options) -> None:
     files.write_table(readings_at(history, options.moment), f"{options.output}/observations.parquet")
 
 
+@_command("infer-labels", _PLACES)
+def _infer_labels(inputs: Inputs, options: Options) -> None:
+    """Supply missing bloom labels from chlorophyll, and mark the measured ones that it contradicts."""
+    _log_counts(readings.infer_labels(inputs, options.output), "status", "labels")
+
+
 @_command("export-observations", _PLACES)
 def _export_observations(inputs: Inputs, options: Options) -> None:
     """Write the observations as gzip CSV."""
@@ -294,6 +316,22 @@ def _stream(inputs: Inputs, options: Options) -> None:
     live.start(options.interval).awaitTermination()
 
 
+_FOLLOW = {
+    "archive": {"help": "the folder that 'archive driver_forecast' adds deliveries to"},
+    "--models": {"required": True, "metavar": "FOLDER", "help": "the site fits that 'fit' or 'backtest' stored"},
+    "--interval": _STREAM["--interval"],
+}
+
+
+@_command("stream-forecasts", _FOLLOW | _PLACES | _DESIGN | _PRODUCT)
+def _stream_forecasts(inputs: Inputs, options: Options) -> None:
+    """Follow the weather archive, and publish each site's forecast as soon as its run is complete."""
+    design, product = _from_options(EnsembleDesign, options), _from_options(Product, options)
+    live = LiveForecasts(options.archive, options.models, inputs.sites, options.output, options.seed, design, product)
+    live.start(options.interval).awaitTermination()
+    _log_counts(live.withheld(), "reason", "runs withheld")
+
+
 @_command("dump", {"path": {"help": "a table that a job or stream keeps current"}, "--output": _PLACES["--output"]})
 def _dump(inputs: Inputs, options: Options) -> None:
     """Write the current rows of a stored table as plain Parquet."""

@@ -138,7 +138,7 @@ def site_outcomes(members: DataFrame, models: DataFrame, design: EnsembleDesign
         .groupBy(*SITE_ISSUE)
         .agg(F.collect_list(F.struct("datetime", "prob")).alias("days"), F.sum("n_members").alias("n_members"))
     )
-    reason = _reason(F.coalesce("n_members", F.lit(0)), design.members * design.days)
+    reason = reason_to_withhold(F.coalesce("n_members", F.lit(0)), design.members * design.days)
     return models.join(forecasts, list(SITE_ISSUE), "left").select(*SITE_ISSUE, "days", reason)
 
 
@@ -150,12 +150,13 @@ def sites_to_withhold(
     It takes a design with at least as many members as weather members, so that every cell is needed.
     """
     cells = coverage.present_cells(coverage.runs_for(runs, [issue_date], design), design)
-    reason = _reason(F.coalesce("n_present", F.lit(0)), design.weather_members * design.days)
+    reason = reason_to_withhold(F.coalesce("n_present", F.lit(0)), design.weather_members * design.days)
     sites = models.join(cells, "site_id", "left").withColumn("reference_datetime", F.lit(issue_date))
     return sites.select(*SITE_ISSUE, reason).where(F.col("reason").isNotNull())
 
 
-def _reason(n_with_weather: Column, n_needed: int) -> Column:
+def reason_to_withhold(n_with_weather: Column, n_needed: int) -> Column:
+    """The `reason` not to publish a run, from the site's id and `status` and how much of its weather there is."""
     return (
         F.when(is_missing("site_id"), "unusable_site_id")
         .when(F.col("status") != OK, F.col("status"))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarncast.operators import versions
+from tarncast.operators import labels, versions
 from tarncast.operators.keys import months_of
 from tarncast.operators.observations import READING_KEY, parse_lines, settled_readings
 from tarncast.sources import files
@@ -55,6 +55,12 @@ def export_observations(inputs: Inputs, output: str) -> str:
     return path
 
 
+def infer_labels(inputs: Inputs, output: str) -> DataFrame:
+    """Learn the chlorophyll level that marks a bloom, and write and return the completed `bloom_labels`."""
+    readings = materialise(labels.labels_and_chlorophyll(inputs.observations))
+    return files.save_table(labels.complete_labels(readings, labels.best_threshold(readings)), f"{output}/bloom_labels")
+
+
 def reading_table(inputs: Inputs, output: str) -> KeyedTable:
     """The stored table `readings`, each with the `update_id` that decided it, or null if it was never updated.
 

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tarncast.functions.dates import day_of
+from tarncast.functions.values import summable_parts
 from tarncast.settings import HIGH_RADIATION, WEATHER_VARIABLES, ZERO_CELSIUS_IN_KELVIN
 
 SITE_DAY = ("site_id", "datetime")
 MEMBER_DAY = ("site_id", "run_date", "datetime", "driver_member")
 TOTALS = tuple(f"{kind}_{feature}" for kind in ("sum", "n") for feature in WEATHER_VARIABLES)
+EXACT_TOTALS = (*TOTALS, *(f"rest_{feature}" for feature in WEATHER_VARIABLES))
 
 
 def _value_of(feature: str) -> Column:
@@ -89,3 +91,17 @@ def features_of_totals(totals: DataFrame) -> DataFrame:
     """Put a day's features beside its `TOTALS`."""
     means = {feature: F.try_divide(f"sum_{feature}", f"n_{feature}") for feature in WEATHER_VARIABLES}
     return with_features(totals.withColumns(means))
+
+
+def as_exact_totals(weather: DataFrame) -> DataFrame:
+    """Like `as_totals`, with `EXACT_TOTALS`. No order of adding those can tip a day over the radiation threshold."""
+    parts = {}
+    for feature in WEATHER_VARIABLES:
+        parts[f"sum_{feature}"], parts[f"rest_{feature}"] = summable_parts(f"sum_{feature}")
+    return as_totals(weather).withColumns(parts)
+
+
+def features_of_exact_totals(totals: DataFrame) -> DataFrame:
+    """Put a day's features beside its `EXACT_TOTALS`."""
+    sums = {f"sum_{feature}": F.col(f"sum_{feature}") + F.col(f"rest_{feature}") for feature in WEATHER_VARIABLES}
+    return features_of_totals(totals.withColumns(sums))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
+from tarncast.functions.dates import day_of, horizon_days
 from tarncast.session import tune
 from tarncast.settings import issue_calendar
 from tarncast.sources.inputs import Inputs
@@ -14,6 +15,9 @@ from tarncast.sources.inputs import Inputs
 ISSUE_DATE = date(2026, 2, 1)
 MID_YEAR = date(2025, 7, 1)
 
+# Forecasts that reach further ahead than this many days are delivered later than the rest of their run.
+SHORT_RANGE_DAYS = 16
+
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The input tables in a folder. Settings that the session has left open are tuned for them."""
@@ -28,3 +32,9 @@ def year_after(cutoff: date) -> date:
 def backtest_dates(cutoff: date) -> tuple[date, ...]:
     """The weekly issue dates of that year."""
     return issue_calendar(cutoff, year_after(cutoff))
+
+
+def delivery_pieces(start: str) -> dict[str, Column]:
+    """Which rows come in each of three deliveries, for forecasts that begin on the day in column `start`."""
+    is_far, is_early = horizon_days("datetime", start) > SHORT_RANGE_DAYS, day_of(start) < MID_YEAR
+    return {"early": ~is_far & is_early, "late": ~is_far & ~is_early, "long-range": is_far}

@@ -11,8 +11,10 @@ from tarncast.forecasting import ensemble, expectation
 from tarncast.forecasting.standard import with_file_name
 from tarncast.jobs.backtest import run_backtest
 from tarncast.jobs.daily import DailyForecast
+from tarncast.jobs.publish import publish_consensus
 from tarncast.jobs.replay import replay
 from tarncast.jobs.site_models import fit_every_site
+from tarncast.jobs.state_forecast import forecast_from_state
 from tarncast.models.analogs import analog_forecast
 from tarncast.models.diagnostics import extrapolation
 from tarncast.models.site_fits import fit_sites, predict
@@ -143,6 +145,16 @@ def analog_bloom_forecast(spark: SparkSession, data_dir: str, cutoff: date = BAC
     return analog_forecast(training_days(inputs.observations, inputs.daily_features, before=cutoff), members)
 
 
+def bloom_state_forecast(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """A forecast from every weather run that carries the site's last observed bloom state forward day by day."""
+    return forecast_from_state(open_inputs(spark, data_dir), fresh_folder(spark, "state"), cutoff).forecasts
+
+
+def consensus_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All published models combined, each weighted by its record at the site before the issue day."""
+    return publish_consensus(open_inputs(spark, data_dir), fresh_folder(spark, "consensus"))
+
+
 def climatology_baseline(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """A monthly climatology forecast of the backtest year for every site with earlier labels."""
     targets = binary_targets(open_inputs(spark, data_dir).observations)

@@ -60,6 +60,11 @@ def observations_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.widen(open_inputs(spark, data_dir).observations)
 
 
+def infer_bloom_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bloom labels completed from chlorophyll, with those that it contradicts marked as disputed."""
+    return readings.infer_labels(open_inputs(spark, data_dir), fresh_folder(spark, "labels"))
+
+
 def observation_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings recorded more than once, and whether their values disagree."""
     return observations.repeated_keys(open_inputs(spark, data_dir).observations)

@@ -7,12 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarncast.functions.dates import day_of, horizon_days
 from tarncast.jobs.weather import extract_training_weather, refresh_features, store_filled_weather
 from tarncast.operators import coverage, inventory, quality, weather
 from tarncast.operators.keys import during
 from tarncast.operators.sites import at_sites, target_sites
-from tarncast.plans.common import ISSUE_DATE, MID_YEAR, backtest_dates, open_inputs
+from tarncast.plans.common import ISSUE_DATE, backtest_dates, delivery_pieces, open_inputs
 from tarncast.settings import BACKTEST_CUTOFF, STANDARD_DESIGN
 from tarncast.sources import archives
 from tarncast.sources.workspace import fresh_folder
@@ -20,9 +19,6 @@ from tarncast.verification import weather as skill
 
 SECOND_DELIVERY_FROM = datetime(2025, 12, 15, 6)
 
-# Forecasts that reach further ahead than this many days are delivered later than the rest of their run.
-SHORT_RANGE_DAYS = 16
-
 
 def load_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored extract of training weather holds per site and variable."""
@@ -51,9 +47,7 @@ def ingest_archive_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         ("weather", "driver_forecast", archives.add_weather_runs, "run_date", "prediction"),
         ("summaries", "baseline_summaries", archives.add_summaries, "reference_datetime", "mean"),
     ):
-        is_far = horizon_days("datetime", start) > SHORT_RANGE_DAYS
-        is_early = day_of(start) < MID_YEAR
-        pieces = {"early": ~is_far & is_early, "late": ~is_far & ~is_early, "long-range": is_far}
+        pieces = delivery_pieces(start)
         for name in (*pieces, "late"):
             add(inputs.read(table).where(pieces[name]), f"{root}/{table}.parquet", name)
         stored = inventory.delivered_contents(open_inputs(spark, root).read(table), start, value)

@@ -9,7 +9,8 @@ from datetime import date, timedelta
 # Water variables, as the observation tables spell them.
 BLOOM = "Bloom_binary_mean"
 LOW_OXYGEN = "Low_oxygen_binary"
-WATER_VARIABLES = (BLOOM, LOW_OXYGEN, "chlorophyll_ugl", "water_temp_c", "secchi_m")
+CHLOROPHYLL = "chlorophyll_ugl"
+WATER_VARIABLES = (BLOOM, LOW_OXYGEN, CHLOROPHYLL, "water_temp_c", "secchi_m")
 
 # Daily feature columns, and the weather variable that each one averages.
 WEATHER_VARIABLES = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +30,25 @@ class Releases:
     @contextmanager
     def new(self, name: str) -> Iterator[str]:
         """The path to write a release to. It becomes the current one if the block ends without an error."""
+        staged = f"_staging/{name}-{uuid.uuid4().hex}"
+        yield f"{self._path}/{staged}"
+        self._switch(name, staged)
+
+    @contextmanager
+    def new_per_value(self, column: str) -> Iterator[str]:
+        """Like `new`, for one job that writes many releases as `<column>=<name>` folders. They switch one by one."""
+        staged = f"_staging/{uuid.uuid4().hex}"
+        yield f"{self._path}/{staged}"
+        for folder in self._folder.find(f"{staged}/{column}=*"):
+            self._folder.touch(f"{folder}/{files.FINISHED_MARKER}")
+            self._switch(unquote(folder.partition("=")[2]), folder)
+
+    def _switch(self, name: str, staged: str) -> None:
         version, waiting = f"{name}-{uuid.uuid4().hex}", f"_switching/{name}"
-        yield f"{self._path}/_staging/{version}"
         if self._folder.exists(name):
             self._retire(waiting, f"_replaced/{version}-interrupted")
             self._folder.rename(name, waiting)
-        self._folder.rename(f"_staging/{version}", name)
+        self._folder.rename(staged, name)
         self._retire(waiting, f"_replaced/{version}")
 
     def _retire(self, name: str, place: str) -> None:

@@ -41,8 +41,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute rows once, into a Parquet table. Unlike a checkpoint, it is compressed and read column by column."""
     path = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

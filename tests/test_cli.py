@@ -31,8 +31,11 @@ COMMANDS = {
     "check-submissions": "offending_rows",
     "load-submissions --batch july": "submitted/*-july/*",
     "replay --issue-dates 2025-07-02": "members/reference_datetime=2025-07-02",
+    "state-forecast --issue-dates 2025-07-02": "skipped_runs/reference_datetime=2025-07-02",
+    "consensus": "model_weights",
+    "infer-labels": "bloom_labels",
     "fill-weather": "filled_weather",
-    "archive driver_forecast --batch first": "driver_forecast.parquet/run_date=2025-07-01/delivery=first",
+    "archive driver_forecast --batch first": "driver_forecast.parquet/run_date=2025-07-01/delivery=first~*",
     "extract-weather": "training_weather",
     "archive member_forecasts": "member_forecasts.parquet/reference_datetime=2025-07-02",
     "stream daily_weather": "daily_weather/totals/*/*",
