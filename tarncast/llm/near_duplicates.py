@@ -3,9 +3,9 @@
 1. Documents with the same shingle set are reduced to one.
 2. Those that agree on a band of their signatures share a bucket. A crowded bucket is cut into blocks.
 3. A task screens each block's signatures. Only the surviving pairs' full sets are compared.
-4. Each band cuts its blocks differently, so a few bands connect a crowd of close copies. Where a bucket still
-   spans several groups, the members outside its largest group are compared with all others, block against block.
-   Members with too many shingles of their own are ruled out first, which empties a crowd that shares boilerplate.
+4. Each band cuts its blocks differently, so a few bands connect a crowd of close copies.
+5. A bucket that still spans several groups, as the pages of one template do, is divided by an exact prefix filter:
+   two members can be linked only if they share one of their rarest shingles. Those are screened and verified too.
 
 No bucket is capped, and no table of pairs is made: a tile returns at most one link per member.
 """
@@ -16,9 +16,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarncast.functions.values import sum_where
 from tarncast.llm.columns import utf8
 from tarncast.llm.components import LINKS, smallest_reachable
 from tarncast.llm.minhash import HASH_BYTES, MinHash
+from tarncast.llm.prefixes import rarest_shingles
 from tarncast.llm.tasks import map_groups, map_rows
 from tarncast.operators.skew import Lookup
 from tarncast.sources.workspace import store
@@ -49,9 +51,10 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_s
     members = store(_bucket_members(originals, minhash, block_seats), "buckets")
     sets = store(_candidate_sets(texts.withColumnRenamed("doc_id", "node"), members, minhash), "shingles")
     roots = smallest_reachable(_verified_links(_tiles_within_blocks(members, block_seats), sets, minhash))
-    crowded = members.where(F.col("load") > block_seats)
-    if not crowded.isEmpty():
-        tiles = _tiles_across_blocks(_without_loners(crowded, sets, minhash), roots, block_seats)
+    unsettled = Lookup(_unsettled(members.where(F.col("load") > block_seats), roots), "node")
+    if not unsettled.is_empty:
+        prefixes = rarest_shingles(unsettled.attach(sets.drop("signature")), minhash.percent)
+        tiles = _tiles_across_blocks(store(prefixes, "prefixes"), block_seats)
         roots = smallest_reachable(roots.union(_verified_links(tiles, sets, minhash)))
 
     groups = originals.join(roots, "node", "left").where("root IS NOT NULL OR n_copies > 1")
@@ -101,7 +104,7 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> D
     """Sets outweigh the texts they come from, so they are made again for the few documents that need them."""
     candidates = Lookup(members.where("choice = 1").select("node"), "node").select(texts)
     sets = map_rows(candidates, minhash.signed_sets, "node long, signature binary, shingles binary")
-    return sets.where(F.octet_length("shingles") > 0)
+    return sets.where(F.octet_length("shingles") > 0).withColumn("set_id", F.monotonically_increasing_id())
 
 
 def _tiles_within_blocks(members: DataFrame, block_seats: int) -> DataFrame:
@@ -111,30 +114,49 @@ def _tiles_within_blocks(members: DataFrame, block_seats: int) -> DataFrame:
     return seated.withColumns({"tile": tile, "group": F.col("node"), "side": F.lit(0)})
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members less those that provably link with no other: too many of their shingles are in no other's set."""
-    size, of_node = F.expr("octet_length(shingles) DIV 8"), Window.partitionBy("node")
-    spare = F.sum(size).over(of_node) - F.ceil(F.min(size).over(of_node) * minhash.percent / 100)
-    sets = sets.join(members, "node", "left_semi").withColumn("spare", spare)
-    shingles = sets.withColumn("place", F.explode(F.sequence(F.lit(1), F.octet_length("shingles"), F.lit(8))))
-    holders = shingles.groupBy(F.substring("shingles", "place", 8)).agg(
-        F.count("*").alias("n_sets"), F.min("node").alias("node"), F.min("spare").alias("spare")
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each `node`, with its `group` so far, that is in a bucket with a member of another group."""
+    members = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed")).where("is_mixed")
+    return members.join(mixed, "bucket", "left_semi").select("node", "group").distinct()
+
+
+def _prefix_buckets(prefixes: DataFrame, block_seats: int) -> DataFrame:
+    """The members of a `bucket` for each shingle that can link two groups. `passive` ones need not meet each other.
+
+    In a crowded bucket, those are the largest group or else the members that only probe for the shingle.
+    """
+    prefixes = prefixes.withColumn("seats", F.ceil(F.col("size") / _SEAT_SHINGLES))
+    groups = prefixes.groupBy("shingle", "group").agg(
+        F.sum("seats").alias("seats"),
+        sum_where(~F.col("is_indexed"), "seats").alias("probing"),
+        F.bit_xor(F.xxhash64("set_id")).alias("roster"),
     )
-    unshared = holders.where("n_sets = 1").groupBy("node").agg((F.count("*") > F.min("spare")).alias("too_many"))
-    return members.join(unshared.where("too_many"), "node", "left_anti")
-
-
-def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_seats: int) -> DataFrame:
-    """Tiles that hold every pair of a bucket in which at least one member is outside the bucket's largest group."""
-    members = store(members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")), "crowds")
-    groups = members.groupBy("bucket", "group").agg(F.sum("seats").alias("seats"))
-    buckets = groups.groupBy("bucket").agg(
-        F.max(F.struct("seats", "group"))["group"].alias("largest"),
-        F.ceil(F.max("seats") / block_seats).alias("n_inner"),
-        F.ceil((F.sum("seats") - F.max("seats")) / block_seats).alias("n_outer"),
+    shingles = groups.groupBy("shingle").agg(
+        F.max(F.struct("seats", "group")).alias("largest"),
+        F.sum("seats").alias("load"),
+        F.sum("probing").alias("probing"),
+        F.bit_xor("roster").alias("roster"),
+    )
+    members = prefixes.join(shingles.where("largest.seats < load AND probing < load"), "shingle")
+    by_group, is_crowded = F.col("largest.seats") >= F.col("probing"), F.col("load") > block_seats
+    passive = is_crowded & F.when(by_group, F.col("group") == F.col("largest.group")).otherwise(~F.col("is_indexed"))
+    # Shingles with the same holders share a bucket. So do all those of one large group, which is then sent only once.
+    is_large = by_group & (F.col("largest.seats") > block_seats)
+    bucket = F.when(is_large, F.col("largest.group")).otherwise(F.col("roster")).alias("bucket")
+    return members.groupBy(bucket, "node", "group").agg(
+        F.max("seats").alias("seats"), F.bool_and(passive).alias("passive")
+    )
+
+
+def _tiles_across_blocks(prefixes: DataFrame, block_seats: int) -> DataFrame:
+    """Tiles that hold every pair of the `_prefix_buckets` in which at least one member is not passive."""
+    members, inside = store(_prefix_buckets(prefixes, block_seats), "crowds"), F.col("passive")
+    buckets = members.groupBy("bucket").agg(
+        F.ceil(sum_where(inside, "seats") / block_seats).alias("n_inner"),
+        F.ceil(sum_where(~inside, "seats") / block_seats).alias("n_outer"),
     )
-    members = Lookup(buckets.where("n_outer > 0"), "bucket").attach(members)
-    inside, n_inner, n_outer = F.col("group") == F.col("largest"), F.col("n_inner"), F.col("n_outer")
+    members, n_inner, n_outer = Lookup(buckets, "bucket").attach(members), F.col("n_inner"), F.col("n_outer")
     placed = members.select(
         "*",
         F.when(inside, n_outer + _block(n_inner)).otherwise(_block(n_outer)).alias("own"),
