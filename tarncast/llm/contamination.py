@@ -4,6 +4,9 @@ A seed is a run of `min_match` words. One pass over the corpus keeps only the st
 filter of the benchmark's, so no text is shuffled. Those seeds are joined with the items', and a document is tiled
 against an item only if their shared seeds could cover enough of it. Tiles may come in any order, so an item whose
 sentences were swapped or scattered is found too.
+
+Items often share an instruction that alone covers enough of them. Those that differ only outside it have the same
+*template*. A document is tiled against that once, and against a single one of them only if it shares more with it.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ from collections.abc import Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.llm import words
 from tarncast.llm.columns import utf8
 from tarncast.llm.tasks import blocks, map_rows
-from tarncast.operators.skew import Lookup
+from tarncast.operators.skew import Lookup, running_totals
 from tarncast.sources.workspace import store
 
 MIN_MATCH = 4
@@ -28,7 +32,10 @@ MIN_COVERAGE = 0.5
 _MOST_CELLS = 2**21
 # A seed in more items than this is a stock phrase. It is taken for granted rather than joined.
 _STOCK_PHRASE_ITEMS = 16
+# In a template, this stands for an item's own words. It matches neither a word nor a gap between stretches.
+_OWN_WORD = 1
 _TILES = "array<struct<item_word: int, doc_word: int, n_words: int>>"
+_LEAK = ("doc_id", "item_id", "coverage", "tiles", "n_items")
 
 
 def find_leaks(
@@ -36,30 +43,38 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of a document (doc_id, text) and an item (item_id, text) whose tiles cover enough of the item.
 
-    Returns `doc_id`, `item_id`, `coverage` (the item's share of words in tiles) and the `tiles`, with words counted
-    from 0. Case and punctuation are ignored. A text that is null or shorter than `min_match` words matches nothing.
-    Ids are only carried along, so they may be null. A repeated row of either table is tiled and reported once.
+    Returns `doc_id`, `item_id`, `coverage` (the item's share of words in tiles), the `tiles`, with words counted from
+    0, and `n_items`. That is 1, unless the row stands for all the items that a document matches just by their shared
+    template; `item_id` is then the last of them.
+
+    Case and punctuation are ignored. A text that is null or shorter than `min_match` words matches nothing. Ids are
+    only carried along, so they may be null. A repeated row of either table is tiled and reported once.
     """
     keyed = benchmark.select("item_id", F.unhex(F.md5("text")).alias("item"), utf8("text").alias("text"))
     items = store(_items(keyed.select("item", "text").distinct(), min_match), "items")
-    postings, granted = _seed_index(items, min_match, min_coverage)
+    targets = store(_targets(items, min_match, min_coverage), "targets")
     excerpts = store(_excerpts(docs, _bloom_filter(items), min_match).distinct(), "excerpts")
 
+    postings = targets.select("item", F.inline(F.arrays_zip("seed", "start")))
     hits = Lookup(postings, "seed").attach(excerpts.select("excerpt", F.explode("seeds").alias("seed")))
-    shared = hits.select("excerpt", "item", F.explode("starts").alias("start")).groupBy("excerpt", "item")
-    pairs = Lookup(granted, "item").attach(shared.agg(F.collect_set("start").alias("starts")))
+    shared = hits.groupBy("excerpt", "item").agg(F.collect_set("start").alias("starts"))
+    pairs = Lookup(targets.select("item", "n_words", "item_words", "granted"), "item").attach(shared)
     promising = pairs.where(_covered(F.concat("starts", "granted"), min_match) / F.col("n_words") >= min_coverage)
+    tiled = store(_tiled(promising, excerpts, min_match), "tiles")
 
-    leaks = _tiled(promising, excerpts, min_match).where(F.col("coverage") >= min_coverage)
-    leaks = leaks.join(keyed.select("item", "item_id").distinct(), "item")
-    return leaks.select("doc_id", "item_id", "coverage", "tiles")
+    ids = keyed.select("item", "item_id").distinct()
+    leaks = tiled.join(ids, "item").withColumn("n_items", F.lit(1).cast("long")).select(*_LEAK)
+    templated = targets.select("item", "template").dropna()
+    if not templated.isEmpty():
+        leaks = leaks.union(_template_leaks(tiled, ids.join(templated, "item")).select(*_LEAK))
+    return leaks.where(F.col("coverage") >= min_coverage)
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Each distinct `doc_id` with `contaminated`, `n_items` and its best-covered leak; a tie goes to the last item."""
     rows = docs.select("doc_id").unionByName(leaks, allowMissingColumns=True)
     report = rows.groupBy("doc_id").agg(
-        F.size(F.collect_set(F.when(F.col("coverage").isNotNull(), F.struct("item_id")))).alias("n_items"),
+        F.zeroifnull(F.sum("n_items")).alias("n_items"),
         F.max(F.struct("coverage", "item_id", "tiles")).alias("best"),
     )
     return report.select(
@@ -139,20 +154,51 @@ def _items(texts: DataFrame, min_match: int) -> DataFrame:
     return map_rows(texts, split_items, "item binary, n_words int, item_words binary, seeds array<long>")
 
 
-def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> tuple[DataFrame, DataFrame]:
-    """The `starts` of each seed in each item, and each item with the starts that are `granted` without a join.
+def _targets(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """What documents are tiled against: each item, with its `template` if it has one, and each template as an item.
 
-    An item's stock phrases are granted only if they cannot cover enough of it alone, so no leak is lost.
+    A target lists each `seed` to be joined and its `start`. The starts of an item's stock phrases are `granted` without
+    a join. If those can cover enough of it alone, its template joins them instead, so no leak is lost.
     """
-    seeds = items.select("item", "n_words", F.posexplode("seeds").alias("start", "seed"))
+
+    def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for item, item_words, granted in rows:
+            hashes, stock, template = np.frombuffer(item_words, np.uint64), np.array(granted or [], np.int32), None
+            seeds = words.run_hashes(hashes, min_match).view(np.int64)
+            covered = words.distinct((stock[:, None] + np.arange(min_match)).ravel())
+            if granted and len(covered) / len(hashes) >= min_coverage:
+                masked = np.full_like(hashes, _OWN_WORD)
+                masked[covered] = hashes[covered]
+                template = xxhash.xxh3_128_digest(masked)
+                yield template, None, len(hashes), masked.tobytes(), [], seeds[stock], stock
+            own = np.delete(np.arange(len(seeds), dtype=np.int32), stock)
+            yield item, template, len(hashes), item_words, stock, seeds[own], own
+
+    seeds = items.select("item", F.posexplode("seeds").alias("start", "seed"))
     usage = items.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").count()
     stock = seeds.join(usage.where(F.col("count") > _STOCK_PHRASE_ITEMS), "seed", "left_semi")
-    granted = stock.groupBy("item", "n_words").agg(F.collect_list("start").alias("granted"))
-    granted = store(granted.where(_covered(F.col("granted"), min_match) / F.col("n_words") < min_coverage), "phrases")
-    joined = seeds.join(granted.select("item", F.explode("granted").alias("start")), ["item", "start"], "left_anti")
-    postings = joined.groupBy("seed", "item").agg(F.collect_list("start").alias("starts"))
-    items = items.drop("seeds").join(granted, ["item", "n_words"], "left")
-    return postings, items.withColumn("granted", F.coalesce("granted", F.array()))
+    granted = stock.groupBy("item").agg(F.sort_array(F.collect_list("start")).alias("granted"))
+    schema = (
+        "item binary, template binary, n_words int, item_words binary, "
+        "granted array<int>, seed array<long>, start array<int>"
+    )
+    return map_rows(items.select("item", "item_words").join(granted, "item", "left"), describe, schema).distinct()
+
+
+def _template_leaks(tiled: DataFrame, members: DataFrame) -> DataFrame:
+    """Each tiling of a template, with the number and the last of its members that the document was not tiled against.
+
+    Members are ranked from the last. The one to show has the first rank that the document's own tilings leave free.
+    """
+    members = members.withColumns({"order": F.struct("item_id", "item"), "one": F.lit(1)})
+    ranked = running_totals(members, ["template"], "order", "one").withColumn("rank", F.col("total") - F.col("below"))
+    ranked = store(ranked.select("template", "rank", "total", "item", "item_id"), "templates")
+    taken = tiled.join(ranked, "item").groupBy("excerpt", "template").agg(F.collect_list("rank").alias("ranks"))
+    ranks = F.coalesce("ranks", F.array())
+    free = F.array_min(F.array_except(F.sequence(F.lit(1).cast("long"), F.size(ranks) + 1), ranks))
+    tilings = tiled.withColumnRenamed("item", "template").join(taken, ["excerpt", "template"], "left")
+    shown = Lookup(ranked, "template", "rank").attach(tilings.withColumn("rank", free))
+    return shown.withColumn("n_items", F.col("total") - F.size(ranks))
 
 
 def _covered(starts: Column, min_match: int) -> Column:
@@ -213,18 +259,18 @@ def _tiled(pairs: DataFrame, excerpts: DataFrame, min_match: int) -> DataFrame:
     """
 
     def tile(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, group in groupby(rows, lambda row: row[0]):
+        for key, group in groupby(rows, lambda row: row[0]):
             _, doc_id, doc_words, places, *_ = next(group)
             excerpt = _Excerpt(np.frombuffer(doc_words, np.uint64), np.frombuffer(places, np.int32), min_match)
             for *_, item, item_words in group:
                 item_words = np.frombuffer(item_words, np.uint64)
                 tiles = excerpt.tiles(item_words)
-                yield doc_id, item, sum(length for _, _, length in tiles) / len(item_words), tiles
+                yield key, doc_id, item, sum(length for _, _, length in tiles) / len(item_words), tiles
 
     rows = excerpts.select("excerpt", "doc_id", "doc_words", "places")
     rows = rows.unionByName(pairs.select("excerpt", "item", "item_words"), allowMissingColumns=True)
     ordered = rows.repartition("excerpt").sortWithinPartitions("excerpt", F.asc_nulls_first("item"))
-    return map_rows(ordered, tile, f"doc_id long, item binary, coverage double, tiles {_TILES}")
+    return map_rows(ordered, tile, f"excerpt binary, doc_id long, item binary, coverage double, tiles {_TILES}")
 
 
 class _Excerpt:

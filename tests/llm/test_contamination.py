@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarncast.llm import words
+from tarncast.llm import contamination, words
 from tarncast.llm.contamination import contamination_report, drop_contaminated, find_leaks, greedy_tiles
 from tarncast.llm.queries import benchmark_contamination
 from tarncast.llm.tables import SCHEMAS, read_table
@@ -33,6 +33,16 @@ def naive_tiles(item: list, doc: list, min_match: int) -> list[tuple[int, int, i
         tiles.append((start, at, length))
 
 
+def naive_leaks(texts: list, items: list) -> list[tuple]:
+    leaks = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        item_words, doc_words = (re.findall(r"\w+", (each or "").lower()) for each in (item, text))
+        tiles = naive_tiles(item_words, doc_words, 4)
+        if tiles and (coverage := sum(tile[2] for tile in tiles) / len(item_words)) >= 0.5:
+            leaks.append((doc_id, item_id, coverage, sorted(tiles)))
+    return leaks
+
+
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 3), max_size=25), st.lists(st.integers(1, 3), max_size=40), st.integers(1, 4))
 def test_tiles_equal_naive_greedy_tiling(item, doc, min_match):
@@ -56,17 +66,36 @@ def test_leaks_equal_tiling_every_pair(spark):
         prose(104, 200),
         *ODD_TEXTS[:-1],
     ]
-    expected = []
-    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
-        item_words, doc_words = (re.findall(r"\w+", (each or "").lower()) for each in (item, text))
-        tiles = naive_tiles(item_words, doc_words, 4)
-        if tiles and (coverage := sum(tile[2] for tile in tiles) / len(item_words)) >= 0.5:
-            expected.append((doc_id, item_id, coverage, sorted(tiles)))
+    expected = naive_leaks(texts, items)
     assert [pair[:2] for pair in expected] == [(0, 22), (1, 22), (2, 22), (5, 22), (6, 0), (6, 10), (6, 20), (6, 21)]
     benchmark = rows_of(spark, enumerate(items), SCHEMAS["benchmark"])
+    # Items 20 and 21 are the bare stock phrase, so the last of them stands for both.
+    expected = [(*leak, 2 if leak[1] == 21 else 1) for leak in expected if leak[1] != 20]
     assert sorted(find_leaks(documents(spark, texts), benchmark).collect()) == expected
 
 
+def test_a_shared_instruction_is_tiled_once_per_template_yet_reported_as_for_every_item(spark, monkeypatch):
+    tilings, tiled = [], contamination._tiled
+
+    def counted(pairs, *arguments):
+        tilings.append(pairs.count())
+        return tiled(pairs, *arguments)
+
+    monkeypatch.setattr(contamination, "_tiled", counted)
+    instruction = "read the passage and then choose the one answer that fits"
+    items = [f"{instruction} {prose(n, 10 + n % 3)}" for n in range(150)]
+    texts = [f"{prose(-n, 3)} {instruction} {prose(n + 999, 3)}" for n in range(1, 60)]
+    # These share more with the very items that would otherwise stand for their templates.
+    texts += [items[147], f"{items[148][-30:]} {items[145][-40:]} {instruction}", items[149], instruction[5:]]
+    docs, benchmark = documents(spark, texts), rows_of(spark, enumerate(items), SCHEMAS["benchmark"])
+    leaks, expected = find_leaks(docs, benchmark), naive_leaks(texts, items)
+    assert tilings[0] < 3 * len(texts)
+    assert all(tuple(leak[:4]) in expected for leak in leaks.collect())
+    for row in contamination_report(docs, leaks).collect():
+        own = [(coverage, item_id, tiles) for doc_id, item_id, coverage, tiles in expected if doc_id == row.doc_id]
+        assert row[2:] == (len(own), *max(own, default=(0, None, None)))
+
+
 def test_sample_documents_that_quote_an_item_are_flagged(spark, sample_dir):
     items = [row.text for row in read_table(spark, sample_dir, "benchmark").collect()]
     docs = read_table(spark, sample_dir, "documents").collect()
@@ -91,4 +120,4 @@ def test_copies_of_a_whole_benchmark_leak_each_item_once(spark):
     items = [f"which of the following is true {prose(n, 14)}" for n in range(500)]
     benchmark = rows_of(spark, enumerate(items), SCHEMAS["benchmark"])
     leaks = find_leaks(documents(spark, [(7, "\n".join(items))] * 3), benchmark)
-    assert sorted(leaks.collect()) == [(7, n, 1, [(0, 20 * n, 20)]) for n in range(500)]
+    assert sorted(leaks.collect()) == [(7, n, 1, [(0, 20 * n, 20)], 1) for n in range(500)]
