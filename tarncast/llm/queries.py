@@ -18,11 +18,21 @@ from tarncast.llm.packing import lay_out, token_pieces
 from tarncast.llm.quality import judge_quality
 from tarncast.llm.repeats import remove_repeats
 from tarncast.llm.tables import read_table
+from tarncast.llm.urls import ALLOW, BLOCK, judge_urls, learn_rules, weak_labels
 from tarncast.llm.whitening import distinct_vectors, fit_whitening, usable
 from tarncast.sources.workspace import fresh_folder
 
 END_OF_DOCUMENT = 1
 
+# The list of the ready-made URL filter: host, start of the path and verdict.
+LISTED_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
+
 # Embeddings are rounded down to this many steps per unit, so that copies which differ by noise count as one.
 EMBEDDING_STEPS = 256
 
@@ -54,7 +64,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation in ChatML, with the repairs that made its turns legal."""
+    """Each conversation in ChatML, turn by turn, with the repairs that made its roles legal."""
     return format_chats(read_table(spark, data_dir, "conversations"))
 
 
@@ -66,6 +76,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's URL judged by the listed rules, and where none fits, by rules learnt from the pages themselves."""
+    pages = read_table(spark, data_dir, "pages")
+    listed = spark.createDataFrame(LISTED_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, listed, learn_rules(weak_labels(pages)))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives, with copies as revisits, and list the records that the archives hold."""
     folder = fresh_folder(spark, "warc")

@@ -3,24 +3,35 @@
 FP-growth finds the token combinations that are frequent among blocked URLs; those of long URLs are grown one token
 at a time. They are counted over all labelled URLs, and the shortest ones that are confident enough become rules.
 Each rule is filed under its rarest token, so a URL meets only the few rules that its own tokens lead to.
+
+One spam host with many URLs would turn every word of its name into a rule for the whole web. So a rule that too few
+domains support is confined to the hosts that it was seen on.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarncast.functions.values import add_up
 from tarncast.llm.columns import lower_ascii
 from tarncast.operators.skew import Lookup, task_count
 from tarncast.sources.workspace import store
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark a site as adult, gambling, pharmacy or advertising spam.
+UNWANTED_WORDS = "adult porn xxx casino poker bet bets betting pills viagra spam ads malware phishing".split()
+
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
+# The last two labels of a host, or three where a country registers names below a label like co or gov.
+_DOMAIN = r"[^.]*(\.(ac|co|com|edu|gov|net|org)(?=\.[a-z]{2}$))?\.?[^.]*$"
+_SITE = "site:"
 _MINED = "items array<string>, token string, support long, confidence double"
 
 
@@ -44,6 +55,40 @@ def tokens_of(url: str | Column) -> Column:
     return F.array_distinct(F.concat(marked(1, "host:"), marked(2, "path:"), marked(3, "query:")))
 
 
+def weak_labels(pages: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS, min_words: int = 4) -> DataFrame:
+    """For crawls without labels, (url, blocked) from each row of (url, html).
+
+    A page is blocked if its host has an unwanted word, or its html `min_words` different ones. Null html has none.
+    """
+    in_host = F.arrays_overlap(tokens_of("url"), F.lit([f"host:{word}" for word in unwanted]))
+    html = F.col("html")
+    # The plain search is much faster than the pattern, and rules out nearly every page.
+    found = (html.contains(word) & html.rlike(rf"(?<!\p{{L}})\Q{word}\E(?!\p{{L}})") for word in unwanted)
+    in_page = add_up(is_found.cast("int") for is_found in found) >= min_words
+    lowered = pages.select("url", F.lower(F.coalesce(html, F.lit(""))).alias("html"))
+    return lowered.select("url", (in_host | in_page).alias("blocked"))
+
+
+def learn_rules(labelled: DataFrame, min_domains: int = 3, min_confidence: float = 0.9, **options) -> DataFrame:
+    """The rules of `mine_rules`, for the whole web only if they hold for blocked URLs of `min_domains` domains.
+
+    Any other gives way to a rule for each host on which it is confident, with `site:<host>` for its host words.
+    """
+    urls = store(_distinct_urls(labelled), "labels")
+    rules = store(mine_rules(urls, min_confidence=min_confidence, **options), "mined-rules")
+    seen = urls.groupBy(tokens_of("url").alias("tokens"), host_of("url").alias("host")).agg(*_counts())
+    on_hosts = store(_totals(_matches(seen, rules.select("items", "token")), "host").where("support > 0"), "hosts")
+    domain = F.regexp_extract(F.substring_index("host", ".", -3), _DOMAIN, 0)
+    domains = on_hosts.groupBy("items").agg(F.count_distinct(domain).alias("n_domains"))
+    general = domains.where(F.col("n_domains") >= min_domains)
+
+    site = F.concat(F.lit(_SITE), "host")
+    items = F.array_append(F.filter("items", lambda token: ~token.startswith("host:")), site)
+    confined = on_hosts.join(general, "items", "left_anti").withColumns({"items": items, "token": site})
+    confined = _confident(confined, min_confidence).distinct()
+    return _shortest(rules.join(general, "items", "left_semi").union(confined))
+
+
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.002,
@@ -60,25 +105,20 @@ def mine_rules(
     A URL's basket is its frequent tokens that are no rule on their own. FP-growth lists every subset of a frequent
     basket, so one of over `basket_size` tokens is counted level by level. The rules do not depend on that size.
     """
-    urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
-    urls = store(urls.withColumn("tokens", tokens_of("url")), "labelled-urls")
+    urls = store(_distinct_urls(labelled).withColumn("tokens", tokens_of("url")), "labelled-urls")
     least = max(min_count, math.ceil(min_support * urls.where("blocked").count()))
-    counts = [F.count_if("blocked").alias("support"), F.count("*").alias("n_urls")]
-    confidence = (F.col("support") / F.col("n_urls")).alias("confidence")
+    counts, confident = _counts(), partial(_confident, min_confidence=min_confidence)
     tokens = urls.select("url", "blocked", F.explode("tokens").alias("token"))
     frequent = Lookup(tokens.groupBy("token").agg(*counts).where(F.col("support") >= least), "token")
     if frequent.is_empty:
         return labelled.sparkSession.createDataFrame([], _MINED)
 
-    weak = frequent.attach(tokens).where(confidence < min_confidence)
+    weak = frequent.attach(tokens).where(F.col("support") / F.col("n_urls") < min_confidence)
     baskets = weak.where("blocked").groupBy("url").agg(F.collect_list("token").alias("items"))
     baskets = store(baskets.select("items"), "baskets")
     short, long = baskets.where(F.size("items") <= basket_size), baskets.where(F.size("items") > basket_size)
     n_baskets, n_short = baskets.agg(F.count("*"), F.count_if(F.size("items") <= basket_size)).first()
 
-    def confident(counted: DataFrame) -> DataFrame:
-        return counted.select("items", "token", "support", confidence).where(F.col("confidence") >= min_confidence)
-
     rules = confident(frequent.table.withColumn("items", F.array("token")))
     if n_short >= least:
         itemsets = FPGrowth(minSupport=(least - 0.5) / n_short).fit(short).freqItemsets
@@ -93,9 +133,7 @@ def mine_rules(
         for counted in _count_by_level(in_long.select(weak), least, min_confidence, max_items):
             rules = rules.union(confident(counted))
         rules = rules.distinct()
-    rules = store(rules, "url-rules")
-    covered = _matches(rules.select(F.col("items").alias("tokens")), rules).where("size(items) < size(tokens)")
-    return rules.join(covered.select(F.col("tokens").alias("items")), "items", "left_anti")
+    return _shortest(rules)
 
 
 def fitting_rules(pages: DataFrame, listed: DataFrame) -> DataFrame:
@@ -122,7 +160,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     by_list = fitting_rules(pages, listed).select(
         "page_id", "url", F.struct(F.length("rule"), "verdict", "rule").alias("listed")
     )
-    by_mining = _matches(pages.withColumn("tokens", tokens_of("url")), mined).select(
+    tokens = F.array_append(tokens_of("url"), F.concat(F.lit(_SITE), host_of("url")))
+    by_mining = _matches(pages.withColumn("tokens", tokens), mined).select(
         "page_id", "url", F.struct("confidence", "support", "items").alias("mined")
     )
     findings = pages.withColumn("is_page", F.lit(True))
@@ -154,8 +193,28 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where(F.size(F.array_intersect("tokens", "items")) == F.size("items"))
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("items", "token").agg(F.sum("support").alias("support"), F.sum("n_urls").alias("n_urls"))
+def _distinct_urls(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("url").agg(F.bool_or("blocked").alias("blocked")).dropna()
+
+
+def _counts() -> list[Column]:
+    return [F.count_if("blocked").alias("support"), F.count("*").alias("n_urls")]
+
+
+def _totals(rows: DataFrame, *more_keys: str) -> DataFrame:
+    return rows.groupBy("items", "token", *more_keys).agg(*(F.sum(name).alias(name) for name in ("support", "n_urls")))
+
+
+def _confident(counted: DataFrame, min_confidence: float) -> DataFrame:
+    confidence = (F.col("support") / F.col("n_urls")).alias("confidence")
+    return counted.select("items", "token", "support", confidence).where(F.col("confidence") >= min_confidence)
+
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules that contain no other."""
+    rules = store(rules, "url-rules")
+    covered = _matches(rules.select(F.col("items").alias("tokens")), rules).where("size(items) < size(tokens)")
+    return rules.join(covered.select(F.col("tokens").alias("items")), "items", "left_anti")
 
 
 def _count_by_level(tokens: DataFrame, least: int, min_confidence: float, max_items: int) -> Iterator[DataFrame]:
@@ -167,7 +226,7 @@ def _count_by_level(tokens: DataFrame, least: int, min_confidence: float, max_it
     n_allowed = (F.col("n_urls") - F.col("support")).alias("n_allowed")
     ends = F.sort_array(F.collect_list("end")).alias("ends")
     baskets = tokens.withColumn("end", F.struct("n_urls", "token", n_allowed)).groupBy("url", "blocked").agg(ends)
-    baskets = baskets.groupBy("ends").agg(F.count_if("blocked").alias("support"), F.count("*").alias("n_urls"))
+    baskets = baskets.groupBy("ends").agg(*_counts())
     baskets = store(baskets.withColumn("basket", F.monotonically_increasing_id()), "distinct-baskets")
     stems = baskets.repartition(task_count(baskets), "basket").withColumn("stem", F.array().cast("array<string>"))
     for size in range(2, max_items + 1):

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarncast.llm.urls import judge_urls, mine_rules
+from tarncast.llm.queries import LISTED_RULES, url_verdicts
+from tarncast.llm.tables import SCHEMAS, read_table
+from tarncast.llm.urls import judge_urls, learn_rules, mine_rules
 from tests.tables import rows_of
 
 LISTED = "host string, path string, verdict string"
@@ -122,3 +125,46 @@ def test_rules_from_urls_of_any_length_equal_counting_every_combination(spark, o
         blocked = {"aa", "ab"} <= {*words} or {"ba", "bb", "bc"} <= {*words} or chance.random() < 0.1
         paths.append((words, blocked))
     assert_mined_as_by_counting(spark, paths, **options)
+
+
+def test_a_rule_that_few_domains_support_is_confined_to_its_hosts(spark):
+    blocked = [f"http://{sub}.free-x.co.uk/" for sub in "abc"] + ["http://forum.test/spoilt/"]
+    blocked += [f"http://{name}.co.uk/jackpot/" for name in ("one", "two", "three")]
+    allowed = ["http://forum.test/fine/", *(f"http://{name}.co.uk/" for name in ("one", "two", "three"))]
+    labelled = [(f"{url}{n}", url in blocked) for url in blocked + allowed for n in range(5)]
+    assert sorted(row["items"] for row in learn_rules(rows_of(spark, labelled, LABELLED)).collect()) == [
+        ["path:jackpot"],
+        ["path:spoilt", "site:forum.test"],
+        *([f"site:{sub}.free-x.co.uk"] for sub in "abc"),
+    ]
+
+
+def test_the_ready_made_filter_spares_namesakes_and_blocks_unread_hosts_by_combinations(spark, sample_dir, tmp_path):
+    namesakes = ["https://x.org/wiki", "https://free.fr/", "https://farm.gov.uk/advice", "https://abc.com.au/en/news"]
+    added, chance, is_spam = [(url, None) for url in [*namesakes, None, ""]], random.Random(2), {}
+    for number in range(400):
+        host = chance.sample(["lucky", "star", "daily", "city", "shop", "club"], 2)
+        for path in chance.sample(["bonus", "about", "news", "play"], 3):
+            url = f"http://{'-'.join(host)}{number}.test/{path}"
+            spam = {"lucky", "star"} == {*host} or ("club" in host and path == "bonus")
+            html = "Casino: poker bets, BETTING!" if spam or chance.random() < 0.01 else "a safe bet"
+            # The pages of the last thirty hosts have not been read, so nothing labels them as spam.
+            is_spam |= {url: spam} if number >= 370 else {}
+            added.append((url, None if url in is_spam else html))
+    more = rows_of(spark, [(-n, *page) for n, page in enumerate(added, 1)], SCHEMAS["pages"])
+    crawl = read_table(spark, sample_dir, "pages").union(more)
+    crawl.write.parquet(f"{tmp_path}/pages.parquet")
+    rows = url_verdicts(spark, str(tmp_path)).collect()
+
+    assert len(rows) == crawl.count()
+    for row in rows:
+        host, path = re.search("://([^/?#]*)([^?#]*)", row.url or "://").groups()
+        of_host = [rule for rule in LISTED_RULES if f".{host}".endswith(f".{rule[0]}")]
+        fitting = [(domain + prefix, verdict) for domain, prefix, verdict in of_host if path.startswith(prefix)]
+        default = (None, "block" if row.mined_rule else "allow")
+        assert row[1:5] == (host, path, *max(fitting, key=lambda rule: len(rule[0]), default=default))
+    assert {row.verdict for row in rows if row.url in namesakes} == {"allow"}
+    assert {row.verdict for row in rows if "adult" in row.host and not row.rule} <= {"block"}
+    caught = [row for row in rows if row.url in is_spam and row.verdict == "block"]
+    assert {row.mined_rule for row in caught} == {"host:lucky & host:star", "host:club & path:bonus"}
+    assert {row.url for row in caught} == {url for url, spam in is_spam.items() if spam}
