@@ -17,7 +17,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarncast.llm.columns import utf8
@@ -26,10 +26,12 @@ from tarncast.sources.workspace import store
 
 UNDETERMINED = "und"
 
+_VERDICT = "struct<lang: string, score: double, familiarity: double>"
 _WINDOWS_AT_ONCE = 16
 _FITTING_TASKS = 8
 # Each sampled text also yields a snippet of up to this many characters, which teaches the model short texts.
 _SNIPPET_CHARS = 96
+_LEAST_LANDMARKS_EACH = 2
 
 
 @dataclass(frozen=True)
@@ -82,30 +84,32 @@ class LanguageModel:
         Only `text` is read. One that is null or has no letter gets `und` and 0, as does every text if the model
         knows no language. A tie goes to the language that sorts first.
         """
+        verdict = self.verdict(docs.sparkSession)
+        return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+
+    def verdict(self, spark: SparkSession) -> Column:
+        """A struct of the `lang` and `score` of `predict`, and `familiarity`: the sum of all languages' scores."""
+        undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_VERDICT)
         if not self.languages:
-            return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        model = broadcast(docs.sparkSession, self)
+            return undetermined
+        model = broadcast(spark, self)
+        fields = {"lang": pa.string(), "score": pa.float64(), "familiarity": pa.float64()}
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf(_VERDICT)
         def classify(texts: pa.Array) -> pa.Array:
-            verdicts = [pair for (block,) in blocks(zip(texts.to_pylist())) for pair in model.value.classify(block)]
-            return pa.array(verdicts, pa.struct({"lang": pa.string(), "score": pa.float64()}))
-
-        verdict, readable = classify(utf8("text")), _has_letter()
-        return docs.withColumns(
-            {
-                "lang_pred": F.when(readable, verdict["lang"]).otherwise(UNDETERMINED),
-                "score": F.when(readable, verdict["score"]).otherwise(0.0),
-            }
-        )
-
-    def classify(self, texts: Sequence[bytes]) -> list[tuple[str, float]]:
-        """The best language of each UTF-8 text, and its regression output, which estimates its probability."""
+            verdicts = [each for (block,) in blocks(zip(texts.to_pylist())) for each in model.value.classify(block)]
+            return pa.array(verdicts, pa.struct(fields))
+
+        return F.when(_has_letter(), classify(utf8("text"))).otherwise(undetermined)
+
+    def classify(self, texts: Sequence[bytes]) -> list[tuple[str, float, float]]:
+        """The best language of each UTF-8 text, its regression output and the sum of all, as probabilities."""
         windows = [self.spectrum.windows(text.decode(errors="replace")) for text in texts]
         counts = np.array([len(own) for own in windows])
         outputs = self.spectrum.project([window for own in windows for window in own], self.weights)
         means = np.add.reduceat(outputs, np.cumsum(counts) - counts) * self.unit / counts[:, None]
-        return [(self.languages[k], score) for k, score in zip(means.argmax(axis=1), means.max(axis=1).clip(0, 1))]
+        best = [self.languages[k] for k in means.argmax(axis=1)]
+        return list(zip(best, means.max(axis=1).clip(0, 1), means.sum(axis=1).clip(0, 1)))
 
 
 def fit_language_model(
@@ -114,24 +118,25 @@ def fit_language_model(
     sample_per_language: int = 1000,
     n_landmarks: int = 256,
     ridge: float = 0.01,
+    max_languages: int = 512,
 ) -> LanguageModel:
     """Fit on (text, lang): at most `sample_per_language` distinct texts of each language, chosen by their hash.
 
-    Rows without a language or without a letter teach nothing. The landmarks are shared equally between the
-    languages, so there must be at least one for each.
+    The sample covers the `max_languages` labels with the most texts, which bounds it and the model. Rows without a
+    language or without a letter teach nothing. The landmarks are shared equally between the languages, and their
+    number grows until each has two.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
-    n_texts = F.approx_count_distinct(F.xxhash64("text"))
-    counts = dict(labelled.groupBy("lang").agg(n_texts).limit(n_landmarks + 1).collect())
-    if len(counts) > n_landmarks:
-        raise ValueError(f"there are more languages than the {n_landmarks} landmarks")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n_texts"))
+    counts = dict(sizes.orderBy(F.desc("n_texts"), "lang").limit(max_languages).collect())
     languages = tuple(sorted(counts))
     if not languages:
         return LanguageModel(spectrum, (), np.empty(0), 0.0)
 
     examples = store(_examples(_sample(labelled, counts, sample_per_language), spectrum), "language-examples")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("example"), "example"))
-    chosen = examples.withColumn("place", place).where(F.col("place") <= n_landmarks // len(languages))
+    each = max(n_landmarks // len(languages), _LEAST_LANDMARKS_EACH)
+    chosen = examples.withColumn("place", place).where(F.col("place") <= each)
     landmarks = sorted({row.example for row in chosen.collect()})
 
     gram, moments = _normal_equations(examples, landmarks, languages, spectrum)
@@ -157,6 +162,23 @@ def keep_identified(
     return judged.where(accepted & (F.col("score") >= min_score)).select("row.*")
 
 
+def assign_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.75, min_familiarity: float = 0.35
+) -> DataFrame:
+    """The rows whose text resembles the model's languages, with all their columns and with `lang` set.
+
+    That is the prediction if its score reaches `min_score`, else the row's own label, else `und`. So an unknown
+    language in a foreign script is dropped, and one that is written like the known ones stays as `und`. A model that
+    knows no language cannot judge, and rejects only the texts without a letter.
+    """
+    judged = docs.select("text", F.struct("*").alias("row")).withColumn("verdict", model.verdict(docs.sparkSession))
+    sure = F.when(F.col("verdict.score") >= min_score, F.col("verdict.lang"))
+    row = F.col("row").withField("lang", F.coalesce(sure, "row.lang", F.lit(UNDETERMINED)))
+    is_familiar = F.col("verdict.familiarity") >= min_familiarity if model.languages else _has_letter()
+    # A filter would be pushed below the projection, and every text would be scored twice.
+    return judged.select(F.inline(F.when(is_familiar, F.array(row))))
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

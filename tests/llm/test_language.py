@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarncast.llm.language import Spectrum, fit_language_model, keep_identified
+from tarncast.llm.language import Spectrum, assign_languages, fit_language_model, keep_identified
 from tarncast.llm.queries import language_predictions
 from tarncast.llm.tables import read_table
 from tests.comparing import assert_same_rows
@@ -68,5 +68,42 @@ def test_too_few_and_too_many_languages(spark, labelled):
     ignorant, docs = fit_language_model(labelled.where("lang IS NULL")), documents(spark, ["words", "1"])
     assert {row.lang_pred for row in ignorant.predict(docs).collect()} == {"und"}
     assert keep_identified(docs, ignorant).count() == 1
-    with pytest.raises(ValueError, match="more languages"):
-        fit_language_model(labelled, n_landmarks=2)
+    assert fit_language_model(labelled, n_landmarks=2, max_languages=2).weights.shape == (2**15, 2 + 1)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    scripts = {f"lang{n}": "".join(map(chr, range(0x4E00 + 4 * n, 0x4E06 + 4 * n))) for n in range(300)}
+    rows = [(n, lang, prose(f"{lang}-{n}", 30, letters)) for lang, letters in scripts.items() for n in range(5)]
+    docs = rows_of(spark, rows, "n int, lang string, text string")
+    held_out = fit_language_model(docs.where("n > 0")).predict(docs.where("n = 0"))
+    assert held_out.where("lang = lang_pred").count() >= 297
+
+
+def test_with_every_example_as_a_landmark_the_fit_is_dense_kernel_ridge_regression(spark):
+    # Each text is short enough to be its own snippet, so it counts twice.
+    rows = [(lang, prose(f"{lang}{n}", 3, letters)[:12]) for lang, letters in ALPHABETS.items() for n in range(8)]
+    unseen, spectrum = [prose(n, 4, "abefijαβ") for n in range(20)], Spectrum()
+    model = fit_language_model(rows_of(spark, rows, "lang string, text string"), ridge=0.5)
+    present = spectrum.presence([text for _, text in rows] + unseen).astype(float)
+    present /= np.linalg.norm(present, axis=1, keepdims=True)
+    kernel, targets = present @ present[:24].T, np.equal.outer([lang for lang, _ in rows], model.languages)
+    outputs = kernel[24:] @ np.linalg.solve(kernel[:24] + 0.5 / 2 * np.eye(24), targets)
+    languages, scores, _ = zip(*model.classify([text.encode() for text in unseen]))
+    assert list(languages) == [model.languages[best] for best in outputs.argmax(axis=1)]
+    np.testing.assert_allclose(scores, outputs.max(axis=1), atol=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = fit_language_model(rows_of(spark, [("b", "same text"), ("a", "same text")], "lang string, text string"))
+    assert twins.classify([b"same text"]) == [("a", pytest.approx(0.5, abs=0.01), pytest.approx(1, abs=0.01))]
+
+
+def test_missing_labels_are_filled_and_an_unseen_language_is_marked_or_dropped(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").withColumn("truth", F.col("lang"))
+    docs = docs.withColumn("lang", F.when((F.col("lang") != "de") & (F.col("doc_id") % 3 > 0), F.col("lang")))
+    foreign = documents(spark, [prose(n, 5 + 10 * n, "жщюяфцчш") for n in range(20)]).select("text")
+    both = docs.unionByName(foreign, allowMissingColumns=True)
+    kept = assign_languages(both, fit_language_model(docs)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted(row.doc_id for row in docs.collect())
+    assert np.mean([row.lang == "und" for row in kept if row.truth == "de"]) > 0.9
+    assert np.mean([row.lang == row.truth for row in kept if row.truth != "de" and row.doc_id % 3 == 0]) > 0.95
