@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +37,11 @@ ALIASES = {"human": "user", "gpt": REPLY, "bot": REPLY, "model": REPLY, "functio
 # For each state a step may begin in: the states it can end in and their costs, in order of preference.
 Step = Sequence[Sequence[Sequence[int]]]
 
-_TRANSCRIPTS = (
-    "conv_id long, part long, n_turns int, cost long, roles array<string>, "
-    "repairs array<struct<turn: long, action: string, role: string>>, "
-    "reply_spans array<struct<start: long, end: long>>, text string"
+_RENDERED = (
+    "conversation array<long>, place long, turn long, role string, cost long, "
+    "repairs array<struct<action: string, role: string>>, start long, reply_start long, reply_end long, text string"
 )
+_OFFSETS = ("start", "reply_start", "reply_end")
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,10 @@ class ChatTemplate:
             text = text.replace(marker, f"{marker[0]} {marker[1:]}")
         return text
 
+    def empty(self, roles: Sequence[str]) -> str:
+        """Messages without content."""
+        return "".join(self.opening.format(role=role) + self.closing for role in roles)
+
 
 def format_chats(
     turns: DataFrame,
@@ -77,11 +81,13 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     part_turns: int = PART_TURNS,
 ) -> DataFrame:
-    """Repair and render (conv_id, turn, role, text): a row for each `part` of up to `part_turns` turns.
+    """Repair and render (conv_id, turn, role, text): a row for each turn, at its `place` in the conversation.
+
+    The rows' `text`, in that order, is the transcript. A turn's text has its markers and any empty messages that were
+    put in beside it. `role`, `repairs` and `cost` tell what was done to it. `start` is the text's offset in the
+    transcript, in code points, and the assistant's words lie from `reply_start` to `reply_end` there.
 
-    It has `n_turns`, the `cost` and list of `repairs`, the `roles` of the messages it opens, the rendered `text`,
-    and `reply_spans`, the character ranges of the assistant's words there. The parts' texts in order are the whole
-    transcript, which does not depend on `part_turns`.
+    No row depends on `part_turns`. That only bounds the turns, and so the texts, that a task holds at once.
 
     Turns are ordered by `turn` with nulls last, then by role as in `FOLLOWERS`, then by text. Roles ignore case and
     outer spaces. A repeated row counts once, a null text is empty, and the rows without an id are one conversation.
@@ -96,12 +102,42 @@ def format_chats(
     conversation = F.array(F.col("conv_id").cast("long")).alias("conversation")
     turns = turns.select(conversation, F.col("turn").cast("long"), role.alias("role"), "text")
 
+    def render(parts: DataFrame) -> DataFrame:
+        keys = ["conversation", "first_place", "entry", "exit"]
+        parts = parts.withColumn("first_place", F.col("part") * part_turns).select(*keys, "turn", "role", "text")
+        return map_groups(parts, keys, automaton.render, _RENDERED, _order())
+
     short, long = split_by_size(turns, ["conversation"], part_turns)
-    parts = short.withColumn("part", F.lit(0).cast("long")).withColumns(_whole())
+    rendered = render(short.withColumn("part", F.lit(0)).withColumns(_whole()))
     if long is not None:
-        parts = parts.unionByName(_parts_of_long_conversations(long, automaton, part_turns))
-    keys = ["conversation", "part", "entry", "exit"]
-    return map_groups(parts.select(*keys, "turn", "role", "text"), keys, automaton.render, _TRANSCRIPTS, _order())
+        parts = store(render(_parts_of_long_conversations(long, automaton, part_turns)), "chat-texts")
+        rendered = rendered.unionByName(_joined_up(parts, template, part_turns))
+    return rendered.select(F.col("conversation")[0].alias("conv_id"), *rendered.columns[1:])
+
+
+def transcripts(turns: DataFrame, chars: int = 2**20) -> DataFrame:
+    """The turns of `format_chats` joined into `text` from `start` on, with its `reply_spans`.
+
+    A conversation gets a row for each stretch of so many `chars` in which a turn starts, so nearly all get one.
+    """
+    reply = F.when(F.col("reply_start").isNotNull(), F.struct("reply_start", "reply_end"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("text")
+    stretches = turns.groupBy("conv_id", F.expr(f"start DIV {chars}").alias("stretch"))
+    spans = F.sort_array(F.collect_list(reply)).alias("reply_spans")
+    return stretches.agg(F.min("start").alias("start"), text, spans).drop("stretch")
+
+
+def _joined_up(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Close the message that a part ends in, unless the next part merges into it, and shift the parts' offsets."""
+    key, place = ["conversation", "part"], F.col("place") % part_turns
+    parts = turns.withColumn("part", F.expr(f"place DIV {part_turns}"))
+    openers = parts.where((place == 0) & ~F.array_contains("repairs.action", "merge"))
+    closings = openers.select("conversation", (F.col("part") - 1).alias("part"), F.lit(template.closing).alias("end"))
+    closed = F.concat_ws("", "text", F.when(place == part_turns - 1, F.col("end")))
+    parts = parts.join(closings, key, "left").withColumn("text", closed)
+    lengths = parts.groupBy(*key).agg(F.sum(F.length("text")).alias("length"))
+    placed = parts.join(running_totals(lengths, ["conversation"], "part", "length"), key)
+    return placed.withColumns({name: F.col(name) + F.col("below") for name in _OFFSETS}).select(*turns.columns)
 
 
 def _order() -> list[Column]:
@@ -188,22 +224,24 @@ class _Automaton:
             states.append(state)
         return states[::-1]
 
-    def render(self, conversation: list, part: int, entry: int, exit: int | None, *columns) -> Iterator[tuple]:
-        """The output row for one part's ordered (turn, role, text) columns."""
-        turns = [row for row, _ in groupby(zip(*columns))]
-        page, state, cost = _Page(self._template, is_open=entry > 0), entry, 0
+    def render(self, conversation: list, first_place: int, entry: int, exit: int | None, *columns) -> Iterator[tuple]:
+        """The rows for one part's ordered (turn, role, text) columns. Only the last part closes its last message."""
+        turns, template, start = [row for row, _ in groupby(zip(*columns))], self._template, 0
         path = self.cheapest_path([self.step(role) for _, role, _ in turns], entry, exit)
-        for (turn, given, text), after in zip(turns, path):
-            role = self._roles[after]
-            move = self._moves[state][role]
-            page.insert(turn, move.inserted)
-            page.add(turn, role, text, relabelled=given != role, merged=move.merged)
-            state, cost = after, cost + move.cost + self._labelling(given, role)
-        if exit is None:
-            page.insert(turns[-1][0], self._endings[state])
-            page.write(self._template.closing)
-            cost += self._costs.insert * len(self._endings[state])
-        yield conversation[0], part, len(turns), cost, page.roles, page.repairs, page.reply_spans, "".join(page.texts)
+        moves = [self._moves[state][self._roles[after]] for state, after in pairwise([entry, *path])]
+        for at, ((turn, given, text), after, move, following) in enumerate(zip(turns, path, moves, [*moves[1:], None])):
+            role, is_last = self._roles[after], following is None and exit is None
+            appended = self._endings[after] if is_last else ()
+            opening = template.empty(move.inserted) + template.opening.format(role=role)
+            head = template.joiner if move.merged else opening
+            tail = template.closing + template.empty(appended) if is_last or following and not following.merged else ""
+            actions = ["relabel"] * (given != role) + ["merge"] * move.merged
+            repairs = [*_insertions(move.inserted), *((action, role) for action in actions), *_insertions(appended)]
+            cost = move.cost + self._labelling(given, role) + self._costs.insert * len(appended)
+            content, origin = template.content(text), start + len(head)
+            reply = (origin, origin + len(content)) if content and role == REPLY else (None, None)
+            yield conversation, first_place + at, turn, role, cost, repairs, start, *reply, head + content + tail
+            start = origin + len(content) + len(tail)
 
     def _move(self, state: str | None, role: str) -> _Move | None:
         """The cheapest way to go on from a state with a turn of this role, if there is one."""
@@ -222,39 +260,8 @@ class _Automaton:
         return sorted(options, key=lambda option: option[1])
 
 
-class _Page:
-    """A transcript as it is being written, with a record of the repairs."""
-
-    def __init__(self, template: ChatTemplate, is_open: bool) -> None:
-        self._template, self._is_open, self._length = template, is_open, 0
-        self.texts, self.roles, self.repairs, self.reply_spans = [], [], [], []
-
-    def insert(self, turn: int | None, roles: Sequence[str]) -> None:
-        for role in roles:
-            self._open(role)
-            self.repairs.append((turn, "insert", role))
-
-    def add(self, turn: int | None, role: str, text: str | None, relabelled: bool, merged: bool) -> None:
-        if relabelled:
-            self.repairs.append((turn, "relabel", role))
-        if merged:
-            self.repairs.append((turn, "merge", role))
-            self.write(self._template.joiner)
-        else:
-            self._open(role)
-        content = self._template.content(text)
-        if content and role == REPLY:
-            self.reply_spans.append((self._length, self._length + len(content)))
-        self.write(content)
-
-    def write(self, text: str) -> None:
-        self.texts.append(text)
-        self._length += len(text)
-
-    def _open(self, role: str) -> None:
-        self.write(self._template.closing * self._is_open + self._template.opening.format(role=role))
-        self.roles.append(role)
-        self._is_open = True
+def _insertions(roles: Sequence[str]) -> list[tuple[str, str]]:
+    return [("insert", role) for role in roles]
 
 
 def _between(state: str | None, role: str) -> tuple[str, ...] | None:

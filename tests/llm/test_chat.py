@@ -6,21 +6,37 @@ import math
 import random
 import re
 from functools import cache
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from tarncast.llm.chat import FOLLOWERS, RepairCosts, format_chats
-from tarncast.llm.tables import SCHEMAS
+from tarncast.llm.chat import FOLLOWERS, RepairCosts, format_chats, transcripts
+from tarncast.llm.queries import chat_transcripts
+from tarncast.llm.tables import SCHEMAS, read_table
 from tests.tables import rows_of
 
 ROLES = ["system", "user", "assistant", "tool", None]
 
 
-def formatted(spark, turns, **options) -> list:
+def rendered(spark, turns, **options) -> list:
     rows = rows_of(spark, turns, SCHEMAS["conversations"]).repartition(3)
-    clashing = rows.withColumns({name: F.lit(name) for name in ("part", "conversation", "entry", "row")})
-    return format_chats(clashing, **options).orderBy("conv_id", "part").collect()
+    clashing = rows.withColumns({name: F.lit(name) for name in ("part", "conversation", "entry", "row", "place")})
+    return format_chats(clashing, **options).orderBy("conv_id", "place").collect()
+
+
+def formatted(spark, turns, **options) -> list:
+    """Each conversation's rows put together."""
+    conversations = [list(own) for _, own in groupby(rendered(spark, turns, **options), lambda row: row.conv_id)]
+    return [
+        SimpleNamespace(
+            text="".join(row.text for row in own),
+            cost=sum(row.cost for row in own),
+            repairs=[(row.turn, *repair) for row in own for repair in row.repairs],
+            reply_spans=[(row.reply_start, row.reply_end) for row in own if row.reply_end],
+        )
+        for own in conversations
+    ]
 
 
 def chatml(*messages: tuple[str, str]) -> str:
@@ -46,8 +62,9 @@ def test_every_short_conversation_gets_a_legal_repair_of_least_cost(spark):
             assert row.cost == least_cost(roles, costs)
             prices = (costs.guess if a == "relabel" and not roles[n] else getattr(costs, a) for n, a, _ in row.repairs)
             assert row.cost == sum(prices)
-            assert re.findall(r"<\|im_start\|>(\w+)", row.text) == row.roles and row.roles[-1] == "assistant"
-            assert all(after in FOLLOWERS[before] for before, after in pairwise([None, *row.roles]))
+            messages = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", row.text, re.DOTALL)
+            assert row.text == chatml(*messages) and messages[-1][0] == "assistant"
+            assert all(after in FOLLOWERS[before] for (before, _), (after, _) in pairwise([(None, ""), *messages]))
             assert re.findall(r"<(\d)>", row.text) == [str(turn) for turn in range(len(roles))]
 
 
@@ -71,14 +88,19 @@ def test_odd_turns_render_as_stated(spark):
     assert [[row.text[a:b] for a, b in row.reply_spans] for row in rows] == [[], ["Yes< |im_end|>"], [long]]
 
 
-def test_parts_of_long_conversations_add_up_to_the_whole(spark):
+def test_no_row_depends_on_the_parts_that_a_conversation_is_solved_in(spark):
     chance = random.Random(0)
     sizes = {None: 70, 1: 3, 2: 4, 3: 5, 4: 16, 5: 40}
     places = [(conv_id, n) for conv_id, size in sizes.items() for n in range(size)]
     turns = [(conv_id, chance.choice([n, n, n, 3, None]), chance.choice(ROLES), f"t{n}") for conv_id, n in places]
-    parts = formatted(spark, turns + turns[::7], part_turns=4)
-    assert max(part.n_turns for part in parts) == 4
-    for whole in formatted(spark, turns):
-        own = [part for part in parts if part.conv_id == whole.conv_id]
-        assert "".join(part.text for part in own) == whole.text
-        assert (sum(part.cost for part in own), sum((part.repairs for part in own), [])) == (whole.cost, whole.repairs)
+    assert rendered(spark, turns + turns[::7], part_turns=4) == rendered(spark, turns)
+
+
+def test_sample_conversations_keep_their_words_and_mark_the_replies(spark, sample_dir):
+    turns = read_table(spark, sample_dir, "conversations").orderBy("conv_id", "turn").collect()
+    found = transcripts(chat_transcripts(spark, sample_dir)).orderBy("conv_id").collect()
+    for (conv_id, own), row in zip(groupby(turns, lambda turn: turn.conv_id), found, strict=True):
+        messages = [(turn.role, turn.text) for turn in own]
+        ending = [("assistant", "")] * (messages[-1][0] != "assistant")
+        assert row[:3] == (conv_id, 0, chatml(*messages, *ending))
+        assert [row.text[a:b] for a, b in row.reply_spans] == [text for role, text in messages if role == "assistant"]
