@@ -18,6 +18,10 @@ class Template:
     key_phrases: tuple[str, ...] = ()
 
 
+def _verbatim(identifier: str, text: str) -> Template:
+    return Template(identifier.lower(), text, (text,))
+
+
 NAMES = (
     Template("gpl", "GNU General Public License"),
     Template("apache", "Apache License"),
@@ -25,6 +29,10 @@ NAMES = (
     Template("mit", "MIT License"),
 )
 
+# SPDX identifiers. Those of the GNU licences also stand alone, with "-only" or "-or-later" after them.
+_GNU_IDENTIFIERS = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+_OTHER_IDENTIFIERS = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "Unlicense")
+
 # Customary one-line statements, and the opening words of the licences' own published notices.
 NOTICES = (
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
@@ -78,4 +86,6 @@ NOTICES = (
     Template("cc-by", "licensed under a Creative Commons Attribution", ("Creative Commons Attribution",)),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", ("Attribution-NonCommercial",)),
     Template("all-rights-reserved", "All rights reserved", ("All rights reserved",)),
+    *(_verbatim(name, f"SPDX-License-Identifier: {name}") for name in _GNU_IDENTIFIERS + _OTHER_IDENTIFIERS),
+    *(_verbatim(name, f"{name}-{versions}") for name in _GNU_IDENTIFIERS for versions in ("only", "or-later")),
 )

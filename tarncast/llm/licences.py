@@ -40,6 +40,7 @@ def scan_licences(
     A file looks up its `n_probes` rarest licence words. It also looks up the two rarest words of a key phrase of
     each template, so a long licence cannot crowd out a short one. A null text is empty. Ids are only carried along;
     a repeated row counts each time towards the IDF, and of two equally rare words the first in order is the rarer.
+    A text is split whole, in about ten times its size of memory.
     """
     words = F.regexp_extract_all(lower_ascii(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
     files = docs.select("doc_id", words.alias("words"))

@@ -42,7 +42,8 @@ def token_pieces(
     """Tokenise each (doc_id, text), append `end_id`, and cut the ids into whole sequences and a rest.
 
     A piece has `doc_id`, `start`, `length`, `doc_tokens` and `ids`, as little-endian unsigned 32-bit numbers. A null
-    or empty text is just the end id. Every row is a document, whether its id is null, repeated or neither.
+    or empty text is just the end id. Every row is a document, whether its id is null, repeated or neither. A text
+    is encoded whole, in about twelve times its size of memory.
     """
     encoder = broadcast(docs.sparkSession, Encoder(read_definition(tokenizer_path)))
 

@@ -75,6 +75,8 @@ def _record_chunks(stream: BinaryIO, header: bytes, chunk_bytes: int) -> Iterato
     if not (header.startswith(b"WARC/") and (length := _LENGTH.search(header))):
         raise ValueError(f"expected a record, but found {header[:40]!r}")
     http = _header(stream, min(int(length[1]), _MOST_HEADER_BYTES)) if _HOLDS_HTTP.search(header) else b""
+    if _MOST_HEADER_BYTES <= max(len(header), len(http)):
+        raise ValueError(f"a header does not end within {_MOST_HEADER_BYTES} bytes")
     headers = header.decode(errors="replace"), http.decode("latin-1")
     total, digest = int(length[1]) - len(http), hashlib.sha1(usedforsecurity=False)
     for chunk_no, start in enumerate(range(0, total or 1, chunk_bytes)):

@@ -6,9 +6,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from tarncast.llm import words
 from tarncast.llm.fingerprints import IMatch, likeness
 from tarncast.llm.tables import read_table
 from tests.comparing import assert_same_rows
@@ -28,6 +31,21 @@ def test_first_signatures_are_equal_exactly_if_the_lexicon_terms_are(spark, samp
     assert len(set(kept)) == len(set(signatures)) == len(set(zip(kept, signatures))) < len(set(terms))
 
 
+def test_each_signature_hashes_the_sorted_terms_of_its_random_subset(spark):
+    texts = [prose(n, 10 * n) for n in range(1, 20)]
+    docs = documents(spark, texts)
+    rows = IMatch(docs, min_idf=0, n_signatures=7, smallest_share=1 / 64).fingerprint(docs).collect()
+    multipliers, sizes = [constant | 1 for constant in words.random_constants(7, seed=3).tolist()], np.zeros(7)
+    for row in rows:
+        terms = sorted({int(words.terms([word.encode()]).hashes()[0]) % 2**48 for word in row.text.split()})
+        subsets = [[term for term in terms if term * by % 2**64 < 2**64 >> k] for k, by in enumerate(multipliers)]
+        packed = (b"".join(term.to_bytes(8, "little") for term in subset) for subset in subsets)
+        signatures = [xxhash.xxh3_64_hexdigest(data) if data else "-" for data in packed]
+        assert row.fingerprint.partition(";")[0].split(":") == signatures
+        sizes += [len(subset) for subset in subsets]
+    np.testing.assert_allclose(sizes / sizes[0], 0.5 ** np.arange(7), atol=0.03)
+
+
 def test_likeness_falls_with_editing_and_ignores_order_case_and_stop_words(spark):
     texts = [f"the {prose(n, 150)}" for n in range(60)]
     variants = [(0, text, ", ".join(text.upper().split()[:0:-1])) for text in texts]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -47,6 +48,9 @@ def test_notices_allow_edits_but_need_their_key_phrases(spark):
         "This work is licensed under the GNU General Public License, version 3.": {"gpl", "gpl-3.0"},
         "Licensed under CC BY-NC 4.0. All rights reserved.": {"cc-by", "cc-by-nc", "all-rights-reserved"},
         "CC0 1.0 Universal": {"cc0"},
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "Licence: GPL-2.0-only, parts LGPL-2.1-or-later": {"gpl-2.0", "lgpl-2.1"},
+        "The GPL is not only 2.0 pages long": set(),
     }
     rows = sorted(scan_licences(documents(spark, list(cases))).collect())
     assert [{match.label for match in row.matches} for row in rows] == list(cases.values())
@@ -54,6 +58,32 @@ def test_notices_allow_edits_but_need_their_key_phrases(spark):
     assert all(0.8 < match.score < 1 for match in rows[1].matches)
 
 
+def test_notices_and_their_scores_equal_trying_every_start(spark):
+    notice = Template("trial", "alpha beta gamma delta epsilon zeta", ("gamma delta",))
+    own, chance = notice.text.split(), random.Random(1)
+    files = [[chance.choice([word, word, word, chance.choice(own), "other"]) for word in own * 2] for _ in range(200)]
+    idf = [math.log(1 + (len(files) + 1) / sum(word in words for words in files)) for word in own]
+
+    def matches(words: list[str]):
+        for start in range(-len(own), len(words)):
+            near = [words[max(at - 1, 0) : max(at + 2, 0)] for at in range(start, start + len(own))]
+            score = sum(weight for weight, word, found in zip(idf, own, near) if word in found) / sum(idf)
+            n_in_place = sum(0 <= at < len(words) and words[at] == word for at, word in enumerate(own, start))
+            stretch = " ".join(words[max(start - 1, 0) : start + len(own) + 1])
+            if n_in_place >= 2 and "gamma delta" in stretch and score >= 0.6:
+                yield max(start, 0), "trial", False, pytest.approx(score, abs=1e-6)
+
+    rows = sorted(scan_licences(documents(spark, [" ".join(words) for words in files]), [notice], slack=1).collect())
+    assert [row.matches for row in rows] == [list(matches(words)) for words in files]
+
+
+def test_of_equally_rare_words_the_first_in_order_are_looked_up(spark):
+    # The key phrase's words are always looked up. The others agree on a start of their own only if they are too.
+    for others, n_starts in (("a b", 2), ("y z", 1)):
+        notice, text = Template("trial", f"m n {others}", ("m n",)), f"m n inserted {others}"
+        assert len(scan_licences(documents(spark, [text]), [notice], n_probes=2).first().matches) == n_starts
+
+
 def test_a_key_phrase_must_be_in_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licences(documents(spark, ["text"]), [Template("odd", "some wording", ("other words",))])

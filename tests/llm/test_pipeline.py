@@ -6,10 +6,12 @@ import inspect
 import os
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -17,7 +19,7 @@ from tarncast.llm import queries
 from tarncast.llm.tables import SCHEMAS, read_table
 from tarncast.llm.tokens import read_definition
 from tarncast.sources.workspace import store
-from tests.llm.texts import edited, prose
+from tests.llm.texts import CLASHING, ODD_TEXTS, documents, edited, prose
 from tests.tables import rows_of
 
 QUERIES = [f for f in vars(queries).values() if inspect.isfunction(f) and f.__module__ == queries.__name__]
@@ -63,6 +65,22 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert {row.doc_id: tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in pieces} == texts
 
 
+def test_each_stage_treats_odd_rows_as_it_states(spark, tmp_path):
+    item, text, long = prose("item", 30), prose("text", 80), prose("long", 200_000)
+    blank = [(1, None), (2, ""), (3, ODD_TEXTS[2])]
+    rows = [*blank, (None, text), (4, text), (4, text), (5, text), (6, long), (7, " ".join(item.split()[:15]))]
+    columns = {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    docs, folder = documents(spark, rows).withColumns(columns), write_tables(spark, tmp_path, benchmark=[(0, item)])
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [blank, [(4, text), (5, text)], [(5, text)], rows[-1:]]):
+        kept = stage(spark, docs, folder).collect()
+        assert Counter(row[:2] for row in kept) == Counter(rows) - Counter(gone)
+        assert all(list(row.asDict()) == docs.columns and list(row[2:-3]) == CLASHING for row in kept)
+
+    tokenizer, pieces = Tokenizer.from_str(read_definition()), corpus_pipeline.pack(spark, docs, folder).collect()
+    packed = Counter((row.doc_id, token) for row in pieces for token in np.frombuffer(row.ids, "<u4").tolist())
+    assert packed == Counter((key, token) for key, text in rows for token in [*tokenizer.encode(text or "").ids, 1])
+
+
 def test_the_pipeline_runs_in_a_process_whose_workers_lack_the_package(sample_dir, tmp_path):
     script = (
         f"import sys; sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r}); import corpus_pipeline; "

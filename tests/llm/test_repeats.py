@@ -7,6 +7,7 @@ import re
 import pyarrow.compute as pc
 
 from tarncast.llm import repeats
+from tarncast.llm.queries import repeated_passages
 from tarncast.llm.repeats import MIN_WORDS, SPACING, gear_hashes, remove_repeats
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
@@ -49,8 +50,9 @@ def test_gear_hashes_equal_the_rolling_recurrence():
 
 def test_sample_documents_are_cut_as_when_read_one_by_one(spark, sample_dir):
     texts = [row.text for row in spark.read.parquet(f"{sample_dir}/documents.parquet").orderBy("doc_id").collect()]
-    rows = cleaned(spark, texts)
+    rows = sorted(repeated_passages(spark, sample_dir).collect())
     assert [row.text for row in rows] == one_by_one(texts) != texts
+    assert [row.has_repeats for row in rows] == [row.text != text for row, text in zip(rows, texts)]
     assert all(row.removed_bytes == len(text.encode()) - len(row.text.encode()) for row, text in zip(rows, texts))
 
 

@@ -75,7 +75,7 @@ def test_chains_ties_limits_and_very_long_words(spark):
 
 
 def test_words_are_whole_runs_of_latin_letters_with_only_ascii_folded(spark):
-    texts = [(None, "ÉCLAIRS, short 3rd-Quarter's Kelvins"), *[(1, "Straße")] * 2, *ODD_TEXTS]
+    texts = [(None, "ÉCLAIRS, short 3rd-Quarter's \N{KELVIN SIGN}elvins"), *[(1, "Straße")] * 2, *ODD_TEXTS]
     words = Counter(row.word for row in corpus_words(documents(spark, texts)).collect())
     assert words == Counter(["Éclairs", "quarter", "elvins", "straße", "straße", "x" * 70_000])
     assert group_variants(corpus_words(documents(spark, []))).collect() == []

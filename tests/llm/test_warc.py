@@ -13,7 +13,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tarncast.llm import warc, warc_files
-from tarncast.llm.tables import SCHEMAS
+from tarncast.llm.queries import archived_pages
+from tarncast.llm.tables import SCHEMAS, read_table
 from tests.comparing import assert_same_rows
 from tests.llm.texts import prose
 from tests.tables import rows_of
@@ -55,6 +56,19 @@ def test_payloads_come_back_chunk_by_chunk_with_running_digests(spark, folder):
     assert (records[10].url, records[11].url) == ("about:blank", "http://odd.test/a%20b%0D%0AWARC-Type:%20forged")
 
 
+def test_sample_pages_and_their_copies_come_back_as_responses_and_revisits(spark, sample_dir, tmp_path):
+    pages = read_table(spark, sample_dir, "pages")
+    pages = pages.union(pages.where("page_id % 3 = 0").withColumn("page_id", -1 - F.col("page_id")))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    payloads = {row.page_id: row.html.encode() for row in pages.orderBy("page_id").collect()}
+    responses = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
+    records = sorted(archived_pages(spark, str(tmp_path)).collect())
+    for (page_id, payload), row in zip(payloads.items(), records, strict=True):
+        response = responses.get(payload, page_id)
+        kind = ("response", None) if response == page_id else ("revisit", response)
+        assert row[:5] == (page_id, len(payload), sha1(payload), *kind)
+
+
 def test_an_independent_parser_accepts_the_files(folder):
     data, n_records = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz")), 0
     while data:
@@ -90,7 +104,8 @@ def test_foreign_and_damaged_files(spark, tmp_path):
     records = warc.describe_records(warc.read_chunks(spark, str(tmp_path)))
     found = sorted(records.select("record_type", "payload_bytes", "intact").collect())
     assert found == [("resource", 5, False), ("resource", 5, True)]
-    for damaged in (record("")[:-7], gzip.compress(record(""))[:-12], b"no archive\r\n"):
+    endless = f"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: {2**25}\r\n\r\n".encode() + bytes(2**25)
+    for damaged in (record("")[:-7], gzip.compress(record(""))[:-12], b"no archive\r\n", endless):
         (tmp_path / "damaged").write_bytes(damaged)
         with pytest.raises(ValueError, match="is damaged"):
             list(warc_files.read_file((tmp_path / "damaged").as_uri(), 4))
