@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All but the last return
-the columns of `documents`.
+the columns of `documents`. In every stage an empty table gives an empty result, and a text of any length is processed
+whole. Further columns, whatever their names, are carried along until packing.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarncast.llm.contamination import drop_contaminated
-from tarncast.llm.language import fit_language_model, keep_identified
+from tarncast.llm.language import assign_languages, fit_language_model
 from tarncast.llm.near_duplicates import drop_near_duplicates
 from tarncast.llm.packing import lay_out, token_pieces, with_ids
 from tarncast.llm.queries import END_OF_DOCUMENT
@@ -20,19 +21,32 @@ from tarncast.sources.workspace import store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are in none of them."""
+    """Learn the languages from the labelled documents, set `lang`, and drop the documents that resemble none of them.
+
+    A text that is null or has no letter goes, as does one in an unknown script. Where the model is unsure, as in a tie
+    or for an unknown language in a known script, the label stays, or becomes `und` if it is null. Ids play no part, and
+    repeated rows all stay.
+    """
     tune_for_text(spark)
-    return keep_identified(docs, fit_language_model(docs))
+    return assign_languages(docs, fit_language_model(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    The first is the one with the smallest id. A null or blank text is like no other, and a row without an id stays. Of
+    rows that share an id, only the one whose text sorts last stays.
+    """
     tune_for_text(spark)
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that came earlier in any document, recount `n_chars`, and drop what that leaves blank."""
+    """Cut out the passages that came earlier in any document, recount `n_chars`, and drop what that leaves blank.
+
+    Earlier means a smaller id, or further up in the same text. Null and blank texts and rows without an id are left
+    alone, and repeated rows are cut alike.
+    """
     tune_for_text(spark)
     cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest")))
     row = F.col("rest").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
@@ -41,14 +55,21 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of a benchmark item, in any order."""
+    """Drop the documents that hold at least half of a benchmark item, in any order.
+
+    Exactly half is enough. A null or empty text stays. Ids play no part, so repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of a document: its token ids and its place in a sequence of 2,048."""
+    """A row for each piece of a document: its token ids and its place in a sequence of 2,048.
+
+    A null or empty text is just the end id, and a long one is cut into several pieces. Every row is packed, also a
+    repeated one or one without an id. Pieces of equal length are placed in the order of a hash.
+    """
     tune_for_text(spark)
-    pieces = token_pieces(docs, END_OF_DOCUMENT)
+    pieces = store(token_pieces(docs, END_OF_DOCUMENT), "tokens", compression="zstd")
     return with_ids(lay_out(pieces), pieces)
 
 
