@@ -118,7 +118,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Each `node`, with its `group` so far, that is in a bucket with a member of another group."""
     members = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed")).where("is_mixed")
-    return members.join(mixed, "bucket", "left_semi").select("node", "group").distinct()
+    return Lookup(mixed, "bucket").select(members).select("node", "group").distinct()
 
 
 def _prefix_buckets(prefixes: DataFrame, block_seats: int) -> DataFrame:
@@ -138,7 +138,7 @@ def _prefix_buckets(prefixes: DataFrame, block_seats: int) -> DataFrame:
         F.sum("probing").alias("probing"),
         F.bit_xor("roster").alias("roster"),
     )
-    members = prefixes.join(shingles.where("largest.seats < load AND probing < load"), "shingle")
+    members = Lookup(shingles.where("largest.seats < load AND probing < load"), "shingle").attach(prefixes)
     by_group, is_crowded = F.col("largest.seats") >= F.col("probing"), F.col("load") > block_seats
     passive = is_crowded & F.when(by_group, F.col("group") == F.col("largest.group")).otherwise(~F.col("is_indexed"))
     # Shingles with the same holders share a bucket. So do all those of one large group, which is then sent only once.
