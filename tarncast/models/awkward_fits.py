@@ -88,7 +88,9 @@ class Solver:
         while idle < _IDLE_STEPS and np.isfinite(here.value):
             if here.least_eigenvalue < _ILL_CONDITIONED and self._untangle(here):
                 here = self._curve(self.coef)
-            if np.abs(here.step) @ here.reach <= NEGLIGIBLE * max(min(np.abs(self.coef) @ here.reach, FAR), 1):
+            # Steps that gain nothing any more may be mere rounding noise in the logit of a row that is all but certain.
+            tolerance = NEGLIGIBLE * min(2**idle, FAR)
+            if np.abs(here.step) @ here.reach <= tolerance * max(min(np.abs(self.coef) @ here.reach, FAR), 1):
                 self.coef = self.coef + here.step
                 root = self.basis.to_original(here.root)
                 return Fit(newton.OK, self.basis.to_original(self.coef), root @ root.T, here.value)

@@ -69,7 +69,7 @@ def shared_slopes(days: DataFrame) -> DataFrame:
     """One logistic fit with an intercept per site and common slopes: `site_id`, `n` and `coef`.
 
     Sites with one label only are left out. Every `coef` is null if the rows show that there is no unique finite
-    maximum. The intercepts are profiled out site by site, so the search has three unknowns however many sites there are.
+    maximum. The intercepts are profiled out site by site, which leaves three unknowns however many sites there are.
     """
     n, n_events = (F.sum(count).over(Window.partitionBy("site_id")) for count in ("n", "n_events"))
     with _held_by_site(days) as held:

@@ -50,6 +50,9 @@ class Basis:
         """
         shares, is_far = np.abs(row * coef), np.abs(row) > FAR
         pivot = max(np.flatnonzero(is_far), key=lambda at: (shares[at] > FAR**2, at not in self.pivots, shares[at]))
+        # Shares that cancel are about equal, and only the term in which the row is largest can absorb the others.
+        rival = np.where(shares >= shares[pivot] / 2, np.abs(row), 0.0).argmax()
+        pivot = rival if abs(row[rival]) > FAR * abs(row[pivot]) else pivot
         ratios = np.where(is_far & (np.abs(row) <= FAR * abs(row[pivot])), row / row[pivot], 0.0)
         ratios[pivot] = 0.0
         axis = np.eye(len(row))[pivot]
@@ -100,8 +103,8 @@ class Rows:
 
     def slopes(self, start: np.ndarray, direction: np.ndarray, lengths: np.ndarray) -> Report:
         """The slope of the log-likelihood at several points of a line."""
-        along = direction @ self.terms
-        return Report(np.array([self.samples.likelihood(self.logit(start + t * direction))[1] @ along for t in lengths]))
+        along, logits = direction @ self.terms, (self.logit(start + length * direction) for length in lengths)
+        return Report(np.array([self.samples.likelihood(logit)[1] @ along for logit in logits]))
 
     def _sizes(self) -> np.ndarray:
         return np.maximum(np.abs(self.terms).max(axis=0), 1.0)

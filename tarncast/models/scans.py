@@ -67,7 +67,7 @@ def on_cluster(samples: DataFrame, keys: Sequence[str] = ()) -> Scan:
 def quartiles(terms: np.ndarray) -> np.ndarray:
     """Per term, the extremes and quartiles of its distinct values. A fill value thus counts once, however common."""
     distinct = map(np.unique, terms)
-    return np.array([values[np.ceil(np.multiply(_QUARTILES, len(values))).astype(int).clip(1) - 1] for values in distinct])
+    return np.array([each[np.ceil(np.multiply(_QUARTILES, len(each))).astype(int).clip(1) - 1] for each in distinct])
 
 
 def quartiles_on_cluster(samples: DataFrame) -> np.ndarray:

@@ -31,7 +31,7 @@ def with_day(longwave: float, label: bool, wind: float = 2.0) -> dict:
 
 
 def limit_of_fit(x: np.ndarray, label: bool) -> np.ndarray:
-    """Longwave favours blooms. So a bloom under endless longwave tells nothing, and a clear day forces its slope to 0."""
+    """Longwave favours blooms. Under endless longwave a bloom tells nothing, and a clear day forces its slope to 0."""
     if label:
         return brute_force.logistic(x, Y)[0]
     return np.insert(brute_force.logistic(np.delete(x, -2, axis=1), Y)[0], -1, 0.0)
@@ -70,6 +70,22 @@ def test_a_bloom_on_a_day_of_fill_values_ties_the_slopes_of_wind_and_longwave(la
     assert fit.coef[-3:] == pytest.approx([wind, -2 * wind, bright], abs=1e-8)
 
 
+@pytest.mark.parametrize("layout, x", [(Rows, X), (RowsWithOwnIntercepts, WITH_DUMMIES)], ids=["pooled", "shared"])
+@pytest.mark.parametrize(
+    "days, flattened",
+    [
+        ([(1e15, 296, 1), (2.5e99, 1e15, 1), (1e100, 1e100, 1), (5e99, 250, 0)], [-3]),
+        ([(1e38, 304, 1), (1e38, -5e33, 0), (3e33, 2e38, 1), (1e34, 350, 0), (3, 1e38, 0)], [-3, -2]),
+    ],
+)
+def test_days_that_mix_the_fill_values_of_several_formats_flatten_their_slopes(layout, x, days, flattened):
+    filled = np.array([[1, wind, longwave, 0] for wind, longwave, _ in days]), [label for *_, label in days]
+    fit, n_scans = careful_fit(SITES | {"0": tuple(map(np.concatenate, zip(SITES["0"], filled)))}, layout)
+    assert fit.status == newton.OK and n_scans < 100
+    assert fit.coef[flattened] == pytest.approx(0, abs=1e-25)
+    assert fit.coef[-1] == pytest.approx(brute_force.logistic(np.delete(x, flattened, axis=1), Y)[0][-1], abs=0.05)
+
+
 def test_fill_values_may_outnumber_the_real_ones():
     filled = np.tile([1, 2, NETCDF_FILL, 0], (1000, 1)), np.ones(1000, bool)
     assert careful_fit(SITES | {"filled": filled}, Rows)[0].coef == pytest.approx(limit_of_fit(X, True))
