@@ -136,7 +136,7 @@ def per_sample(
 
 
 def mark_groups(rows: DataFrame, keys: Sequence[str], order: str = "datetime") -> DataFrame:
-    """Sample rows group by group, with a `key` on each group's first. Without keys, every row is a group and stays put."""
+    """Sample rows group by group, with a `key` on each group's first. Without keys, each row is a group of one."""
     key = F.lit(True)
     if keys:
         key = F.when(F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1, F.struct(*keys))
