@@ -22,7 +22,8 @@ from tarncast.sources.workspace import store
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents, edited, prose
 from tests.tables import rows_of
 
-QUERIES = [f for f in vars(queries).values() if inspect.isfunction(f) and f.__module__ == queries.__name__]
+PUBLIC = [value for name, value in vars(queries).items() if not name.startswith("_")]
+QUERIES = [f for f in PUBLIC if inspect.isfunction(f) and f.__module__ == queries.__name__]
 
 
 def write_tables(spark, folder, **tables) -> str:

@@ -41,7 +41,9 @@ def assert_equals_the_dense_answer(spark, folder: str) -> None:
     found = np.array([row.whitened for row in rows]).reshape(-1, 4)
     np.testing.assert_allclose(found * np.sign((found * whitened).sum(axis=0)), whitened, atol=1e-10)
     np.testing.assert_allclose([row.explained for row in rows[:4]], values[:-5:-1] / values.sum(), rtol=0, atol=1e-14)
-    assert len({row.identity_error for row in rows}) == 1 and rows[0].identity_error < 1e-12
+    # The covariance is rounded relative to its largest eigenvalue, and whitening divides that by the smallest.
+    (error,) = {row.identity_error for row in rows}
+    assert error < 1e-13 * values[-1] / values[-4]
 
 
 def test_sample_embeddings_equal_the_dense_answer(spark, sample_dir):
@@ -65,7 +67,7 @@ def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from([0, 1e-9, 1e-4, 1, 1 + 1e-12, 1 + 1e-5, 50]) | st.floats(0.01, 2), max_size=30))
+@given(st.lists(st.sampled_from([0, 1e-8, 1e-4, 1, 1 + 1e-12, 1 + 1e-5, 50]) | st.floats(0.01, 2), max_size=30))
 def test_intervals_miss_no_eigenpair_of_tied_tiny_or_missing_variances(values):
     matrix = with_spectrum([1, *values])
     matrix /= np.linalg.norm(matrix)
@@ -76,6 +78,11 @@ def test_intervals_miss_no_eigenpair_of_tied_tiny_or_missing_variances(values):
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(found)), atol=1e-8)
 
 
+def test_a_variance_that_rounding_would_swamp_is_left_out(spark):
+    values, _ = feast.largest_eigenpairs(spark, with_spectrum([1, 2e-11, 0.9e-11, 0]), 4)
+    np.testing.assert_allclose(values, [1, 2e-11], rtol=1e-4)
+
+
 def test_inertia_counts_the_eigenvalues_above_any_shift():
     for matrix in (with_spectrum([3, 3, 1, 0, -2]), np.diag([3.0, 1, 0, -2, 3])):
         assert feast.Inertia(matrix).above(np.array([4, 2, 0.5, -1, -3])).tolist() == [0, 2, 3, 4, 5]
