@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pyarrow.compute as pc
 
@@ -24,7 +25,7 @@ def chunks(data: bytes) -> list[tuple[int, int]]:
     windows = (range(first, first + SPACING) for first in range(len(words) - SPACING + 1))
     cuts = sorted({0, len(words), *(min(window, key=lambda word: hashes[words[word][0] + 7]) for window in windows)})
     starts = [cut for cut in cuts if cut + MIN_WORDS <= len(words)]
-    spans = [(start, next(cut for cut in cuts if cut >= start + MIN_WORDS)) for start in starts]
+    spans = [(start, cuts[bisect_left(cuts, start + MIN_WORDS)]) for start in starts]
     return [(words[a][0], words[b - 1][1]) for a, b in spans + [(start, len(words)) for start in starts[-1:]]]
 
 
