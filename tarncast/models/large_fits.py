@@ -1,8 +1,8 @@
 """Logistic fits of groups too large for one task.
 
 Every Newton step is one Spark aggregation over the rows where they lie. Only its sums, a few numbers per
-term, go any further. A group that a few such steps do not settle goes to `awkward_fits`, whose scans are
-aggregations too.
+term, go any further. A group that a few such steps do not settle goes to `awkward_fits`, whose scans
+run on the cluster too.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tarncast.functions.values import add_up, all_of, inverse_logit, log_one_plus_exp
 from tarncast.models import awkward_fits, newton, scans
-from tarncast.models.samples import per_sample, with_terms
+from tarncast.models.samples import mark_groups, per_sample, with_terms
 from tarncast.models.site_fits import begin_fits, estimates, fit_samples
 from tarncast.operators.skew import TASK_ROWS, Lookup, split_by_size
 from tarncast.settings import PREDICTORS
@@ -28,8 +28,10 @@ from tarncast.sources.workspace import fresh_folder, materialise
 _POOLED_COLUMNS = "n bigint, status string, coef array<double>, se array<double>, deviance double"
 _SEARCH_COLUMNS = "status string, point array<double>, step array<double>, best double"
 
-# Ordinary rows settle within this many passes. No result depends on the number.
+# Ordinary rows settle within this many passes, and none of their terms is as large as this. A fill value would use up
+# all the passes in vain, so the first one that sees it hands the group over. No result depends on either number.
 PLAIN_PASSES = 9
+PLAIN_REACH = 1e9
 
 
 def _likelihood_sums(keys: Sequence[str], width: int) -> Callable[[DataFrame], DataFrame]:
@@ -68,7 +70,8 @@ def pooled_model(samples: DataFrame, width: int) -> dict:
         sums = summed(samples.withColumn("coef", F.explode(F.lit(coef.tolist())))).first()
         return _as_curve({field: [value] for field, value in sums.asDict().items()})
 
-    search = newton.maximise(curve_at, begin_fits(np.array([n]), np.array([n_events]), width), PLAIN_PASSES)
+    start = begin_fits(np.array([n]), np.array([n_events]), width)
+    search = newton.maximise(curve_at, start, PLAIN_PASSES, PLAIN_REACH)
     if search.unsolved().size:
         search.settle(0, *_careful_fit(samples))
     if search.status[0] != newton.OK:
@@ -129,7 +132,7 @@ def _step_together(samples: DataFrame, keys: list[str], width: int) -> DataFrame
 
 
 def _careful_fit(samples: DataFrame) -> awkward_fits.Fit:
-    return awkward_fits.Solver(scans.on_cluster(samples), scans.quartiles_on_cluster(samples)).fit()
+    return awkward_fits.Solver(scans.on_cluster(mark_groups(samples, ())), scans.quartiles_on_cluster(samples)).fit()
 
 
 def _advance_searches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,7 +140,7 @@ def _advance_searches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         before = newton.begin(np.stack(batch["point"]))._replace(
             step=np.stack(batch["step"]), value=batch["best"].to_numpy()
         )
-        after = newton.advance(before, _as_curve(batch))
+        after = newton.advance(before, _as_curve(batch), PLAIN_REACH)
         yield batch.drop(columns=list(newton.Curve._fields)).assign(
             status=after.status, point=list(after.point), step=list(after.step), best=after.value
         )

@@ -94,8 +94,11 @@ def begin(start: np.ndarray, status: np.ndarray | str = RUNNING) -> Search:
     )
 
 
-def advance(search: Search, curve: Curve) -> Search:
-    """Move on from the curve at `search.coef`: a new step if that point is no worse, else half the old one."""
+def advance(search: Search, curve: Curve, reach: float = np.inf) -> Search:
+    """Move on from the curve at `search.coef`: a new step if that point is no worse, else half the old one.
+
+    A problem with a term beyond `reach` is left unsolved at once.
+    """
     at_start = np.isneginf(search.value)
     with np.errstate(all="ignore"):
         better = at_start | (curve.value >= search.value - _ROUNDING_SLACK * np.abs(search.value))
@@ -105,7 +108,7 @@ def advance(search: Search, curve: Curve) -> Search:
 
     status, is_flat = search.status.copy(), better & (least_eigenvalue < _FLAT)
     status[better & (logit_change < _SETTLED_LOGIT)] = OK
-    status[is_flat] = NOT_CONVERGED
+    status[is_flat | (curve.reach > reach).any(axis=1)] = NOT_CONVERGED
     status[at_start & (least_eigenvalue < _DEPENDENT)] = SINGULAR
     return Search(
         status=status,
@@ -116,14 +119,16 @@ def advance(search: Search, curve: Curve) -> Search:
     )
 
 
-def maximise(curve_at: Callable[[np.ndarray, np.ndarray], Curve], search: Search, steps: int = PLAIN_STEPS) -> Search:
+def maximise(
+    curve_at: Callable[[np.ndarray, np.ndarray], Curve], search: Search, steps: int = PLAIN_STEPS, reach: float = np.inf
+) -> Search:
     """Run a search to its end. `curve_at(coef, which)` evaluates the problems that the mask `which` selects."""
     for _ in range(steps):
         which = search.status == RUNNING
         if not which.any():
             break
         running = Search(*(field[which] for field in search))
-        for field, update in zip(search, advance(running, curve_at(running.coef, which))):
+        for field, update in zip(search, advance(running, curve_at(running.coef, which), reach)):
             field[which] = update
     search.status[search.status == RUNNING] = NOT_CONVERGED
     return search

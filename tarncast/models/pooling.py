@@ -7,17 +7,18 @@ sites. Nothing that grows with the number of sites is ever gathered in one place
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarncast.models import awkward_fits, newton, scans
-from tarncast.models.large_fits import pooled_model
-from tarncast.models.rescaled import RowsWithOwnIntercepts, best_intercepts
-from tarncast.models.samples import Samples, per_sample, with_terms
+from tarncast.models.large_fits import PLAIN_PASSES, PLAIN_REACH, pooled_model
+from tarncast.models.rescaled import Basis, RowsWithOwnIntercepts, best_intercepts
+from tarncast.models.samples import Samples, mark_groups, per_marked_group, with_terms
 from tarncast.models.site_fits import by_term
 from tarncast.operators.skew import task_count
 from tarncast.settings import PREDICTORS
@@ -41,30 +42,33 @@ _NORMAL_95 = 1.6448536269514722
 _DAY_COLUMNS = ("site_id", "datetime", "n", "n_events", *PREDICTORS)
 
 
+class _Slopes(NamedTuple):
+    """Shared slopes, in the basis in which they were found."""
+
+    basis: Basis
+    coef: np.ndarray
+
+
 def _scaled_predictors() -> list[Column | str]:
     return ["cumul_wind", (F.col("longwave") - _TYPICAL_LONGWAVE) / _LONGWAVE_UNIT, "high_rad"]
 
 
 @contextmanager
-def _held_by_site(days: DataFrame) -> Iterator[DataFrame]:
-    """Cache days partitioned and sorted by site, so that repeated passes shuffle nothing.
+def _held_by_site(days: DataFrame, predictors: Sequence[Column | str], wanted: Column) -> Iterator[DataFrame]:
+    """Cache the wanted days as samples marked site by site, so that repeated passes neither shuffle nor sort.
 
     What is lost with an executor is rebuilt from a checkpoint of the days.
     """
     days = materialise(days.select(*_DAY_COLUMNS))
-    held = days.repartition(task_count(days), "site_id").sortWithinPartitions("site_id", "datetime").persist()
+    in_order = days.repartition(task_count(days), "site_id").sortWithinPartitions("site_id", "datetime")
+    samples = with_terms(in_order.withColumn("is_wanted", wanted).where("is_wanted"), predictors)
+    held = mark_groups(samples, ["site_id"]).persist()
     try:
-        held.count()
         yield held
     finally:
         held.unpersist()
 
 
-def _elementwise(aggregate: Callable[[Column], Column], array: str, length: int) -> Column:
-    entries = (F.coalesce(aggregate(F.col(array)[place]), F.lit(0.0)) for place in range(length))
-    return F.array(*entries).alias(array)
-
-
 def shared_slopes(days: DataFrame) -> DataFrame:
     """One logistic fit with an intercept per site and common slopes: `site_id`, `n` and `coef`.
 
@@ -72,28 +76,41 @@ def shared_slopes(days: DataFrame) -> DataFrame:
     maximum. The intercepts are profiled out site by site, which leaves three unknowns however many sites there are.
     """
     n, n_events = (F.sum(count).over(Window.partitionBy("site_id")) for count in ("n", "n_events"))
-    with _held_by_site(days) as held:
-        samples = with_terms(held).withColumn("has_both_labels", n_events.between(1, n - 1)).where("has_both_labels")
-        if (quartiles := scans.quartiles_on_cluster(samples)).size:
-            solver = awkward_fits.Solver(scans.on_cluster(samples, ["site_id"]), quartiles, RowsWithOwnIntercepts)
-            if (status := solver.fit().status) == newton.OK:
-                return materialise(_with_intercepts(samples, solver))
-            logger.warning("there are no shared slopes, since the rows are %s", status)
-        counts = samples.groupBy("site_id").agg(F.sum("n").alias("n"))
-        return materialise(counts.withColumn("coef", F.lit(None).cast("array<double>")))
+    with _held_by_site(days, PREDICTORS, n_events.between(1, n - 1)) as held:
+        slopes = (_plain_slopes(held) or _careful_slopes(held)) if held.count() else None
+        fits = per_marked_group(held, lambda batch, _: _with_intercepts(batch, slopes), "n bigint, coef array<double>")
+        return materialise(fits)
+
+
+def _plain_slopes(held: DataFrame) -> _Slopes | None:
+    """The slopes, if a few Newton steps settle them. That proves the maximum, so ordinary rows need no other scan."""
+    scan, width = scans.on_cluster(held), len(PREDICTORS)
+    basis = Basis(np.eye(width))
 
+    def curve_at(coef: np.ndarray, _: np.ndarray) -> newton.Curve:
+        sums, reach, _ = scan(lambda batch: RowsWithOwnIntercepts(batch, basis).curve(coef[0], shrink=1.0))
+        value, gradient, information = np.split(sums, [1, 1 + width])
+        return newton.Curve(value, gradient[None], information.reshape(1, width, width), reach[None])
 
-def _with_intercepts(samples: DataFrame, solver: awkward_fits.Solver) -> DataFrame:
-    basis, coef = solver.basis, solver.coef
-    slopes = basis.to_original(coef)
+    search = newton.maximise(curve_at, newton.begin(np.zeros((1, width))), PLAIN_PASSES, PLAIN_REACH)
+    return None if search.unsolved().size else _Slopes(basis, search.coef[0])
 
-    def fits(batch: Samples, _: object) -> dict[str, np.ndarray]:
-        rows = RowsWithOwnIntercepts(batch, basis)
-        intercepts = best_intercepts(batch, coef @ rows.terms) - rows.origin @ coef
-        every_slope = np.broadcast_to(slopes, rows.origin.shape)
-        return {"n": batch.total(batch.trials).astype(np.int64), "coef": np.column_stack([intercepts, every_slope])}
 
-    return per_sample(samples, ["site_id"], fits, "n bigint, coef array<double>")
+def _careful_slopes(held: DataFrame) -> _Slopes | None:
+    solver = awkward_fits.Solver(scans.on_cluster(held), scans.quartiles_on_cluster(held), RowsWithOwnIntercepts)
+    if (status := solver.fit().status) == newton.OK:
+        return _Slopes(solver.basis, solver.coef)
+    logger.warning("there are no shared slopes, since the rows are %s", status)
+    return None
+
+
+def _with_intercepts(batch: Samples, slopes: _Slopes | None) -> dict[str, np.ndarray]:
+    coef = np.full((len(batch.sizes), len(batch.terms)), np.nan)
+    if slopes:
+        rows = RowsWithOwnIntercepts(batch, slopes.basis)
+        coef[:, 0] = best_intercepts(batch, slopes.coef @ rows.terms) - rows.origin @ slopes.coef
+        coef[:, 1:] = slopes.basis.to_original(slopes.coef)
+    return {"n": batch.total(batch.trials).astype(np.int64), "coef": coef}
 
 
 def _posterior_modes(samples: Samples, mean: np.ndarray, sd: np.ndarray) -> dict[str, np.ndarray]:
@@ -114,19 +131,25 @@ def _posterior_modes(samples: Samples, mean: np.ndarray, sd: np.ndarray) -> dict
         search.settle(place, *awkward_fits.posterior_mode(samples.group(place), mean, precision))
     if search.unsolved().size:
         raise newton.NotConverged("a site's weather is beyond floating point")
-    coef = search.coef
-    return {
-        "n": samples.total(samples.trials).astype(np.int64),
-        "coef": coef,
-        "covariance": search.covariance,
-        "deviation": coef - mean,
-        "square": (coef - mean) ** 2,
-    }
+    return {"n": samples.total(samples.trials).astype(np.int64), "coef": search.coef, "covariance": search.covariance}
+
+
+def _posteriors(marked: DataFrame, mean: np.ndarray, sd: np.ndarray) -> DataFrame:
+    columns = "n bigint, coef array<double>, covariance array<double>"
+    return per_marked_group(marked, lambda batch, _: _posterior_modes(batch, mean, sd), columns)
+
+
+def _posterior_totals(scan: scans.Scan, mean: np.ndarray, sd: np.ndarray) -> list[np.ndarray]:
+    """The number of sites, and the sums of their modes' deviations from the mean, its squares and their covariances."""
 
+    def totals(batch: Samples) -> scans.Report:
+        modes = _posterior_modes(batch, mean, sd)
+        gaps, covariance = modes["coef"] - mean, modes["covariance"].sum(axis=0).ravel()
+        return scans.Report(np.concatenate([[len(gaps)], gaps.sum(axis=0), (gaps**2).sum(axis=0), covariance]))
 
-def _posteriors(samples: DataFrame, mean: np.ndarray, sd: np.ndarray) -> DataFrame:
-    columns = "n bigint, coef array<double>, covariance array<double>, deviation array<double>, square array<double>"
-    return per_sample(samples, ["site_id"], lambda batch, _: _posterior_modes(batch, mean, sd), columns)
+    *cuts, size = np.cumsum([1, len(mean), len(mean), len(mean) ** 2])
+    sums = scan(totals).sums
+    return np.split(sums if sums.size else np.zeros(size), cuts)
 
 
 def _or_prior(sites: DataFrame, posteriors: DataFrame, mean: np.ndarray, sd: np.ndarray) -> DataFrame:
@@ -151,19 +174,17 @@ def shrink_to_pooled(days: DataFrame, sites: DataFrame, strength: float = 1.0) -
         counts = sites.join(samples.groupBy("site_id").agg(F.sum("n").alias("n")), "site_id", "left")
         return counts.fillna(0, ["n"]).withColumn("coef", F.lit(None).cast("array<double>"))
     mean, sd = np.array(pooled), np.full(len(pooled), strength**-0.5)
-    return _or_prior(sites, _posteriors(samples, mean, sd), mean, sd).drop("covariance")
+    return _or_prior(sites, _posteriors(mark_groups(samples, ["site_id"]), mean, sd), mean, sd).drop("covariance")
 
 
-def _learn_population(samples: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _learn_population(scan: scans.Scan, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean and sd of the coefficients across sites, by empirical Bayes.
 
     Each pass takes a Newton step for the mean and MacKay's (1992) update for the variances.
     """
-    lengths = {"deviation": width, "square": width, "covariance": width * width}
-    totals = [F.count("coef"), *(_elementwise(F.sum, array, length) for array, length in lengths.items())]
     mean, sd = np.zeros(width), np.ones(width)
     for _ in range(_MAX_POPULATION_PASSES):
-        n_sites, deviation, square, covariance = map(np.array, _posteriors(samples, mean, sd).agg(*totals).first())
+        n_sites, deviation, square, covariance = _posterior_totals(scan, mean, sd)
         precision, mean_precision = np.diag(sd**-2.0), np.eye(width) / _POPULATION_MEAN_SD**2
         information = n_sites * precision - precision @ covariance.reshape(width, width) @ precision
         step = np.linalg.solve(information + mean_precision, precision @ deviation - mean_precision @ mean)
@@ -185,10 +206,9 @@ def hierarchical(days: DataFrame, sites: DataFrame) -> DataFrame:
     Raises `NotConverged` rather than return population estimates that are still moving.
     """
     width = len(SCALED_TERMS)
-    with _held_by_site(days) as held:
-        samples = with_terms(held, _scaled_predictors())
-        mean, sd = _learn_population(samples, width)
-        posteriors = materialise(_posteriors(samples, mean, sd))
+    with _held_by_site(days, _scaled_predictors(), F.lit(True)) as held:
+        mean, sd = _learn_population(scans.on_cluster(held), width)
+        posteriors = materialise(_posteriors(held, mean, sd))
 
     arrays = {
         "se": F.array(*(F.sqrt(F.col("covariance")[place * (width + 1)]) for place in range(width))),

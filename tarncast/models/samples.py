@@ -110,19 +110,22 @@ class Samples:
         return Curve(self.total(value), self.total(self.terms * residual), information, reach)
 
 
+GroupWork = Callable[[Samples, pa.StructArray], Mapping[str, np.ndarray]]
+
+
 def per_sample(
-    rows: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[Samples, pa.StructArray], Mapping[str, np.ndarray]],
-    columns: str,
-    order: str = "datetime",
+    rows: DataFrame, keys: Sequence[str], work: GroupWork, columns: str, order: str = "datetime"
 ) -> DataFrame:
     """One row per group: its keys and the `columns` that `work(samples, their_keys)` returns for a batch of groups.
 
     A column is an array with an entry or a row per group, in which NaN becomes null. Rows are sorted by `order`,
     so if that is unique within a group, no result depends on how the input was ordered or partitioned.
     """
-    marked = mark_groups(rows, keys, order)
+    return per_marked_group(mark_groups(rows, keys, order), work, columns)
+
+
+def per_marked_group(marked: DataFrame, work: GroupWork, columns: str) -> DataFrame:
+    """`per_sample` for the rows of `mark_groups`, which a job that makes many passes marks only once."""
     schema = T.StructType([marked.schema["key"], *T.DataType.fromDDL(columns)])
     names = schema.names[1:]
 

@@ -6,17 +6,19 @@ term, so nothing that grows with the rows is ever gathered in one place.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarncast.models.samples import Samples, mark_groups, sample_batches
+from tarncast.models.samples import Samples, sample_batches
 
 _QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
+_REPORT = T.StructType().add("report", T.ArrayType(T.ArrayType(T.DoubleType())))
 
 
 class Report(NamedTuple):
@@ -39,27 +41,23 @@ def in_memory(*batches: Samples) -> Scan:
     return lambda work: _merged(map(work, batches))
 
 
-def on_cluster(samples: DataFrame, keys: Sequence[str] = ()) -> Scan:
-    """A scan that is one Spark aggregation over materialised sample rows. The groups of `keys` are kept whole."""
-    marked = mark_groups(samples, keys)
+def on_cluster(marked: DataFrame) -> Scan:
+    """A scan of the materialised rows of `mark_groups`: one Spark stage, without a shuffle.
+
+    Each task sends one report, as it would to a global aggregate. They are merged in the order of the tasks, so the
+    same question gets the same answer to the last bit, whichever task ends first. No rows give an empty report.
+    """
 
     def scan(work: Work) -> Report:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with np.errstate(all="ignore"):
                 report = _merged(work(batch) for batch, _ in sample_batches(batches))
             if report is not None:
-                entries = [*([value] for value in (*report.sums, *report.maxima)), report.peak.tolist()]
-                fields = ["sums"] * len(report.sums) + ["maxima"] * len(report.maxima) + ["peak"]
-                entries = pa.array(entries, pa.list_(pa.float64()))
-                yield pa.record_batch({"place": np.arange(len(fields)), "field": fields, "entry": entries})
-
-        entries = marked.mapInArrow(run, "place long, field string, entry array<double>").groupBy("place", "field")
-        totals = sorted(entries.agg(F.sum(F.get("entry", 0)).alias("sum"), F.max("entry").alias("max")).collect())
-        return Report(
-            np.array([total.sum for total in totals if total.field == "sums"]),
-            np.array([total.max[0] for total in totals if total.field == "maxima"]),
-            np.array(totals[-1].max if totals else []),
-        )
+                yield pa.record_batch({"report": pa.array([list(report)], pa.list_(pa.list_(pa.float64())))})
+
+        reports = marked.mapInArrow(run, _REPORT).collect()
+        with np.errstate(all="ignore"):
+            return _merged(Report(*map(np.array, report)) for (report,) in reports) or Report()
 
     return scan
 

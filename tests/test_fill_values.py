@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from tarncast.models import awkward_fits, large_fits, newton, pooling, scans
-from tarncast.models.rescaled import Rows, RowsWithOwnIntercepts
-from tarncast.models.samples import Samples, with_terms
+from tarncast.models.rescaled import Basis, Rows, RowsWithOwnIntercepts
+from tarncast.models.samples import Samples, mark_groups, with_terms
+from tarncast.sources.workspace import materialise
 from tests import brute_force
 from tests.simulated import days_of, simulated_site
 
@@ -137,3 +138,37 @@ def test_large_groups_that_plain_steps_leave_unsolved_are_fitted_too(spark):
 def test_infinite_weather_gives_a_status_and_no_error(spark):
     fit = large_fits.fit_pooled(days_of(spark, with_day(math.inf, True))).first()
     assert (fit.n, fit.status, fit.coef) == (451, newton.NOT_CONVERGED, None)
+
+
+def test_ordinary_rows_get_their_shared_slopes_without_the_careful_solver(spark, monkeypatch):
+    monkeypatch.setattr(pooling, "_careful_slopes", lambda _: pytest.fail("plain steps should have been enough"))
+    fits, expected = sorted(pooling.shared_slopes(days_of(spark, SITES)).collect()), limit_of_fit(WITH_DUMMIES, True)
+    np.testing.assert_allclose([fit.coef for fit in fits], [[own, *expected[3:]] for own in expected[:3]], atol=1e-8)
+
+
+def test_plain_steps_hand_a_fill_value_over_after_one_pass():
+    (x, y), passes = with_day(NETCDF_FILL, True)["0"], []
+    group, start = Samples(x.T, np.ones(len(y)), y * 1.0, np.array([len(y)])), newton.begin(np.zeros((1, 4)))
+    search = newton.maximise(lambda at, _: passes.append(at) or group.curve(at), start, reach=large_fits.PLAIN_REACH)
+    assert (search.unsolved().tolist(), len(passes)) == ([0], 1)
+
+
+def test_a_scan_on_the_cluster_is_one_stage_that_equals_one_in_memory(spark):
+    marked = materialise(mark_groups(with_terms(days_of(spark, SITES)).repartition(7), ()))
+    coef, basis = np.array([-5, -0.2, 0.015, 1]), Basis(np.eye(4))
+
+    def work(batch: Samples) -> scans.Report:
+        return Rows(batch, basis).curve(coef, shrink=1.0)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "scan")
+    try:
+        found = scans.on_cluster(marked)(work)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("scan")] == [1]
+    expected = work(Samples(X.T, np.ones(len(Y)), Y * 1.0, np.array([len(Y)])))
+    np.testing.assert_allclose(found.sums, expected.sums, rtol=1e-12)
+    assert found.maxima.tolist() == expected.maxima.tolist()
+    assert scans.on_cluster(marked)(work).sums.tolist() == found.sums.tolist()
+    assert not scans.on_cluster(marked.limit(0))(work).sums.size
