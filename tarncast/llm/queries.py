@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from tarncast.llm.quality import judge_quality
 from tarncast.llm.repeats import remove_repeats
 from tarncast.llm.tables import read_table
 from tarncast.llm.urls import ALLOW, BLOCK, judge_urls, learn_rules, weak_labels
-from tarncast.llm.whitening import distinct_vectors, fit_whitening, usable
+from tarncast.llm.whitening import distinct_vectors, exact_deviation, fit_whitening, usable
 from tarncast.sources.workspace import fresh_folder
 
 END_OF_DOCUMENT = 1
@@ -123,7 +121,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "embeddings").where(usable("embedding")).select("vec_id", steps)
     vectors = distinct_vectors(rows)
     model = fit_whitening(vectors, n_components=4)
-    whitened = model.transform(rows).select("vec_id", _deviation(vectors, model.n).alias("deviation"), "whitened")
+    whitened = model.transform(rows).withColumn("deviation", exact_deviation(vectors, model.n))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
@@ -133,13 +131,3 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
         F.lit(model.identity_error(vectors)).alias("identity_error"),
     )
-
-
-def _deviation(vectors: DataFrame, n: int) -> Column:
-    entries = vectors.select(F.posexplode("vector").alias("place", "entry"))
-    totals = sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())
-    sums = F.from_json(F.lit(json.dumps([total for _, total in totals])), "array<long>")
-    scaled = F.transform("embedding", lambda entry: F.try_multiply(entry, F.lit(n)))
-    padded = F.concat(scaled, F.array_repeat(F.lit(0), len(totals) - F.size("embedding")))
-    gaps = F.zip_with(padded, sums, lambda entry, total: F.try_subtract(entry, total))
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))

@@ -71,13 +71,24 @@ class Whitening:
 
     def identity_error(self, vectors: DataFrame) -> float:
         """The largest entry by which the covariance of the whitened `distinct_vectors` differs from the identity."""
-        covariance = moments(self.transform(vectors, "vector", "vector")).covariance
-        return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+        if not self.variances.size:
+            return 0.0
+        model = broadcast(vectors.sparkSession, self)
+
+        # Whitened vectors are centred already. A column of ones finds what rounding has left of their mean.
+        def products(block: np.ndarray) -> np.ndarray:
+            whitened = np.column_stack([np.ones(len(block)), model.value.apply(block)])
+            return whitened.T @ whitened
+
+        sums = _total(vectors, len(self.mean), products)
+        mean, squares = sums[0, 1:] / sums[0, 0], sums[1:, 1:] / sums[0, 0]
+        return float(np.abs(squares - np.outer(mean, mean) - np.eye(len(mean))).max())
 
 
 def usable(vector: str | Column) -> Column:
     """Whether a vector is not null and holds finite numbers only."""
-    return F.forall(vector, lambda entry: F.abs(entry) < math.inf).eqNullSafe(True)
+    # Unlike a lambda over the entries, this is compiled. It gives null where an entry is null.
+    return F.arrays_overlap(vector, F.lit([math.nan, math.inf, -math.inf])).eqNullSafe(False)
 
 
 def distinct_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
@@ -113,6 +124,31 @@ def moments(vectors: DataFrame) -> Moments:
     return Moments(n, mean, _total(vectors, width, lambda block: (block - mean).T @ (block - mean)) / n)
 
 
+def exact_deviation(vectors: DataFrame, n: int, column: str = "embedding") -> Column:
+    """The squared distance of a vector of whole numbers from the mean of `n` such `distinct_vectors`, times n squared.
+
+    That is a whole number, and exact. It is null if it, or a sum of the vectors, needs over 64 bits. The column must
+    be `usable`, and a short vector is padded with zeros.
+    """
+    entries = vectors.select(F.posexplode("vector").alias("place", "entry"))
+    sums = [total for _, total in sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())]
+    if None in sums:
+        return F.lit(None).cast("long")
+    whole_mean, remainder = np.divmod(np.array(sums, np.int64), max(n, 1))
+
+    @F.arrow_udf("long")
+    def deviation(block: pa.Array) -> pa.Array:
+        steps = _as_matrix(block, len(whole_mean))
+        offsets = steps - whole_mean
+        gaps, rough_gaps = n * offsets - remainder, float(n) * offsets - remainder
+        # Whole numbers wrap around at 64 bits. Floating point is too rough for the result, but tells where they did.
+        squares, rough_squares = np.vecdot(gaps, gaps), np.vecdot(rough_gaps, rough_gaps)
+        wrapped = (squares < 0) | (rough_squares > 1.5 * 2**63) | ((offsets < 0) != (steps < whole_mean)).any(axis=1)
+        return pa.array(squares, mask=wrapped)
+
+    return deviation(F.col(column).cast("array<long>"))
+
+
 def _checked(width: int) -> int:
     if width > MAX_DIMENSIONS:
         raise ValueError(f"vectors of {width} dimensions are more than the {MAX_DIMENSIONS} that can be whitened")
@@ -144,6 +180,6 @@ def _as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     if (lengths == width).all():
         return entries.reshape(len(lengths), width)
     places = np.arange(len(entries)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    matrix = np.zeros((len(lengths), width))
+    matrix = np.zeros((len(lengths), width), entries.dtype)
     matrix[np.arange(width) < lengths[:, None]] = entries[places < width]
     return matrix

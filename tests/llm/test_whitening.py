@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tarncast.llm import feast
 from tarncast.llm.queries import whitened_embeddings
 from tarncast.llm.tables import SCHEMAS, read_table
-from tarncast.llm.whitening import distinct_vectors, fit_whitening, moments
+from tarncast.llm.whitening import distinct_vectors, exact_deviation, fit_whitening, moments, usable
 from tests.tables import rows_of
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -27,16 +28,16 @@ def with_spectrum(values: list[float]) -> np.ndarray:
 
 def assert_equals_the_dense_answer(spark, folder: str) -> None:
     vectors = dict(read_table(spark, folder, "embeddings").collect())
-    usable = {key: v for key, v in sorted(vectors.items()) if v is not None and np.isfinite(np.array(v, float)).all()}
-    width = max(map(len, usable.values()))
-    steps = np.array([[math.floor(256 * entry) for entry in v] + [0] * (width - len(v)) for v in usable.values()])
+    finite = {key: v for key, v in sorted(vectors.items()) if v is not None and np.isfinite(np.array(v, float)).all()}
+    width = max(map(len, finite.values()))
+    steps = np.array([[math.floor(256 * entry) for entry in v] + [0] * (width - len(v)) for v in finite.values()])
     fitted = np.unique(steps, axis=0)
     values, components = np.linalg.eigh(np.cov(fitted.T, bias=True))
     whitened = (steps - fitted.mean(axis=0)) @ components[:, :-5:-1] / np.sqrt(values[:-5:-1])
     deviations = ((len(fitted) * steps - fitted.sum(axis=0)) ** 2).sum(axis=1)
 
     rows = sorted(whitened_embeddings(spark, folder).collect())
-    expected = [(key, k, len(fitted), deviation) for key, deviation in zip(usable, deviations) for k in (1, 2, 3, 4)]
+    expected = [(key, k, len(fitted), deviation) for key, deviation in zip(finite, deviations) for k in (1, 2, 3, 4)]
     assert [row[:4] for row in rows] == expected
     found = np.array([row.whitened for row in rows]).reshape(-1, 4)
     np.testing.assert_allclose(found * np.sign((found * whitened).sum(axis=0)), whitened, atol=1e-10)
@@ -129,3 +130,32 @@ def test_every_row_keeps_its_columns_and_flat_directions_are_left_out(spark):
 def test_a_far_mean_costs_the_covariance_no_digits(spark):
     vectors = rows_of(spark, [([1e12 + step],) for step in (-1, 0, 1)], "vector array<double>")
     assert moments(vectors.repartition(5)).covariance.item() == pytest.approx(2 / 3, rel=1e-15)
+
+
+@pytest.mark.parametrize("centre", [0, -(2**60)])
+def test_deviations_are_exact_up_to_the_last_that_fits_64_bits(spark, centre):
+    fitted = [[centre - 1, 0], [centre, 5], [centre + 2, -1]]
+    edge = math.isqrt(2**63) // 3
+    asked = [[centre + gap, 7] for gap in (0, 1, edge - 1, edge, edge + 1, edge + 2, -edge, 2**32, 2**62)]
+    asked += [[2**63 - 1, 0], [-(2**63), 0], [centre], []]
+    sums = [sum(entries) for entries in zip(*fitted)]
+    exact = [sum((3 * entry - total) ** 2 for entry, total in zip([*vector, 0, 0], sums)) for vector in asked]
+
+    deviation = exact_deviation(rows_of(spark, zip(fitted), "vector array<long>"), 3)
+    found = rows_of(spark, zip(asked), "embedding array<long>").select(deviation).collect()
+    assert [value for (value,) in found] == [value if value < 2**63 else None for value in exact]
+
+
+@pytest.mark.parametrize("entry_type", ["float", "double"])
+def test_only_vectors_of_finite_numbers_are_usable(spark, entry_type):
+    vectors = [[], [0.0], [3e38, -0.0, 1.0, 2.0], *UNUSABLE, [None], [math.inf], [1.0] * 9 + [None], [math.nan] * 9]
+    rows = rows_of(spark, zip(vectors), f"embedding array<{entry_type}>")
+    assert [value for (value,) in rows.select(usable("embedding")).collect()] == [True] * 3 + [False] * 8
+
+
+def test_the_identity_error_is_measured_on_the_vectors(spark):
+    vectors = rows_of(spark, zip(np.random.default_rng(2).standard_normal((50, 3)).tolist()), "vector array<double>")
+    model = fit_whitening(vectors.repartition(3))
+    assert model.identity_error(vectors) < 1e-14
+    assert replace(model, mean=model.mean + 1).identity_error(vectors) < 1e-13
+    assert replace(model, variances=model.variances * [1, 4, 1]).identity_error(vectors) == pytest.approx(0.75)
