@@ -3,19 +3,24 @@
 Each batch writes only the rows it changes, into a numbered folder of its own, and counts from the
 moment Spark marks that folder as finished. A crash therefore leaves the table as it was, and a batch
 that comes again is recognised by its name. A table takes one writer at a time.
+
+A snapshot has a subfolder per part. A later batch would leave a tiny file in each of them, so it keeps its parts
+together, sorted by a stored part number by which Parquet skips the pages that a reader does not want.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarncast.functions.dates import day_of
 from tarncast.functions.values import any_of
 from tarncast.operators.keys import join_null_safe, month_of, months_of, newest_per_key, within
 from tarncast.sources import files
@@ -29,6 +34,7 @@ _DELETED = "is_deleted"
 _NUMBER = "folder_number"
 _BUCKET = "bucket_number"
 _FOLDER, _PART = "folder", "part"
+_ALL_PARTS = "all"
 _LAYOUT = "_layout.json"
 
 # Up to this many wanted values of the bucket column are named to Parquet, which then skips the pages without them.
@@ -43,8 +49,8 @@ class KeyedTable:
     """A stored table with one row per key; null key parts are equal.
 
     Attributes:
-        time: a key column that is never null. A batch's folder has a part for each month of it, so a batch of
-            recent rows opens recent files only.
+        time: a key column that is never null. The table has a part for each month of it, so a batch of recent rows
+            reads recent rows only.
         bucket: a key column whose hash decides the part instead, for a table that is read key by key over all time.
         buckets: the number of such parts in a new table. An existing one keeps the number in its layout file.
         version: columns by which the greatest row of a key counts, whichever batch brought it; null always loses.
@@ -79,6 +85,12 @@ class KeyedTable:
         layout = json.loads(root.read_text(_LAYOUT))
         return cls(spark, path, T.StructType.fromJson(layout.pop("schema")), **layout)
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> KeyedTable | None:
+        """The table at `path`, if any batch has been applied to it."""
+        table = cls.open(spark, path) if files.Folder(spark, path).find(f"{_FOLDER}=*") else None
+        return table if table and table.exists() else None
+
     def exists(self) -> bool:
         """Whether any batch has been applied."""
         return bool(self._folders())
@@ -92,13 +104,13 @@ class KeyedTable:
         return self._current(F.lit(True))
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
-        """The current rows of some groups, given by all or some of the key columns. Only their parts are opened."""
+        """The current rows of some groups, given by all or some of the key columns. Only their parts are read."""
         wanted = F.lit(True)
         if self.bucket in groups.columns:
             wanted = self._in_buckets_of(groups)
         elif self.time in groups.columns and not self.bucket:
-            months = months_of(groups, self.time)
-            wanted = F.col(_PART).isin([month.month for month in months]) & within(months)
+            months = months_of(groups, self.time, F.max(self._month_number()).alias("number"))
+            wanted = _in_parts({month.month: month.number for month in months}) & within(months)
         return join_null_safe(self._current(wanted), groups, groups.columns, "left_semi")
 
     def keys_changed_by(self, batch: str) -> DataFrame:
@@ -151,6 +163,10 @@ class KeyedTable:
             folders = folders[: -len(_since_snapshot(folders))]
         return [f"{self.path}/{folder}" for folder in folders]
 
+    @cached_property
+    def _root(self) -> files.Folder:
+        return files.Folder(self.spark, self.path)
+
     def _replace(self, batch: str, before: DataFrame, after: DataFrame) -> None:
         after = materialise(after)
         gone = join_null_safe(before, after.select(*self.keys), self.keys, "left_anti")
@@ -178,7 +194,7 @@ class KeyedTable:
 
     def _folders(self) -> list[str]:
         """The finished folders, in order. One that was seen finished is not probed again."""
-        root, seen = files.Folder(self.spark, self.path), self._seen_finished
+        root, seen = self._root, self._seen_finished
         names = root.find(f"{_FOLDER}=*")
         folders = [name for name in names if name in seen or root.exists(f"{name}/{files.FINISHED_MARKER}")]
         seen.update(folders)
@@ -192,32 +208,38 @@ class KeyedTable:
         snapshot, *changed = _since_snapshot(self._folders())
         if not changed or len(changed) % self.snapshot_every:
             return False
-        root = files.Folder(self.spark, self.path)
-        return root.size(changed) >= self.snapshot_share * root.size([snapshot])
+        return self._root.size(changed) >= self.snapshot_share * self._root.size([snapshot])
 
     def _in_buckets_of(self, groups: DataFrame) -> Column:
         """A condition that the groups' rows meet, and by which the scan can skip nearly all others."""
         placed = groups.select(self._bucket_number().alias(_BUCKET), self.bucket).distinct()
         named = placed.limit(_NAMED_VALUES + 1).collect()
         if not 0 < len(named) <= _NAMED_VALUES or any(value is None for _, value in named):
-            return F.col(_PART).isin([str(number) for (number,) in placed.select(_BUCKET).distinct().collect()])
+            return _in_parts({str(number): number for (number,) in placed.select(_BUCKET).distinct().collect()})
         # Naming the bucket too keeps the values of other buckets from matching a file's pages by their range.
         in_pages = (
             (F.col(_BUCKET).isNull() | (F.col(_BUCKET) == number)) & F.col(self.bucket).isin(*values)
             for number, own in groupby(sorted(named), lambda row: row[0])
             for values in batched((value for _, value in own), _VALUES_PER_LIST)
         )
-        return F.col(_PART).isin({str(number) for number, _ in named}) & any_of(in_pages)
+        return _in_parts({str(number): number for number, _ in named}) & any_of(in_pages)
 
     def _bucket_number(self) -> Column:
         stored = KeyedTable.open(self.spark, self.path) if self.exists() else self
         return F.pmod(F.xxhash64(self.bucket), F.lit(stored.buckets))
 
-    def _place(self) -> dict[str, Column]:
+    def _month_number(self) -> Column:
+        return F.unix_date(F.trunc(day_of(self.time), "month")).cast("long")
+
+    def _place(self, in_subfolders: bool) -> dict[str, Column]:
+        """Each row's part number and subfolder."""
+        number, name = F.lit(0).cast("long"), F.lit(_ALL_PARTS)
         if self.bucket:
             number = self._bucket_number()
-            return {_BUCKET: number, _PART: number.cast("string")}
-        return {_PART: month_of(self.time) if self.time else F.lit("all")}
+            name = number.cast("string")
+        elif self.time:
+            number, name = self._month_number(), month_of(self.time)
+        return {_BUCKET: number, _PART: name if in_subfolders else F.lit(_ALL_PARTS)}
 
     def _scan(self, *folders: str) -> DataFrame:
         schema = T.StructType(list(self.schema)).add(_DELETED, "boolean").add(_NUMBER, "integer").add(_BUCKET, "long")
@@ -226,27 +248,33 @@ class KeyedTable:
         return reader.option("basePath", self.path).parquet(*paths).drop(_FOLDER)
 
     def _write_layout(self) -> None:
-        root = files.Folder(self.spark, self.path)
-        if not root.exists(_LAYOUT) and root.find("*"):
+        if not self._root.exists(_LAYOUT) and self._root.find("*"):
             raise FileExistsError(f"{self.path} holds something other than a stored table, so it is left as it is")
         layout = {name: getattr(self, name) for name in ("keys", "time", "bucket", "buckets", "version")}
-        root.write_text(_LAYOUT, json.dumps(layout | {"schema": self.schema.jsonValue()}))
+        self._root.write_text(_LAYOUT, json.dumps(layout | {"schema": self.schema.jsonValue()}))
 
     def _append(self, rows: DataFrame, label: str, deleted: str | None = None) -> None:
         numbers = [int(folder.removeprefix(f"{_FOLDER}=").partition("-")[0]) for folder in self._folders()]
         if not numbers:
             self._write_layout()
         number = max(numbers, default=0) + 1
-        marks = {_DELETED: F.col(deleted) if deleted else F.lit(False), _NUMBER: F.lit(number)} | self._place()
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        rows = rows.withColumns(marks).select(*self.schema.names, *marks).hint("rebalance", _PART)
+        marks = {_DELETED: F.col(deleted) if deleted else F.lit(False), _NUMBER: F.lit(number)}
+        marks |= self._place(in_subfolders=label == _SNAPSHOT or not numbers)
+        # Rebalancing gathers small parts into one task and spreads a large one over many.
+        rows = rows.withColumns(marks).select(*self.schema.names, *marks).hint("rebalance", _BUCKET)
         if self.time or self.bucket:
-            rows = rows.sortWithinPartitions(_PART, self.bucket or self.time)
+            rows = rows.sortWithinPartitions(_PART, _BUCKET, self.bucket or self.time)
         folder = f"{self.path}/{_FOLDER}={number:010d}-{label}"
         writer = files.replacing(rows, folder).option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.save(format="parquet", partitionBy=_PART, partitionOverwriteMode="static")
 
 
+def _in_parts(numbers: Mapping[str, int]) -> Column:
+    """Whether a row is in one of some parts, given as their numbers by name. Older files have no part numbers."""
+    has_number = F.col(_BUCKET).isNull() | F.col(_BUCKET).isin(list(numbers.values()))
+    return F.col(_PART).isin(_ALL_PARTS, *numbers) & has_number
+
+
 def _label(batch: str) -> str:
     return f"batch-{files.checked_name(batch)}"
 

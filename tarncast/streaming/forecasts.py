@@ -150,7 +150,7 @@ class LiveForecasts(LiveTable):
 
     def _publish(self, changed: DataFrame) -> None:
         """Report on the issue dates of the changed runs, and release the files that any of those runs is in."""
-        outcomes = materialise(self._result.read_matching(_issue_dates(changed)))
+        outcomes = materialise(self._stored_result().read_matching(_issue_dates(changed)))
         revised = _issue_dates(outcomes.where(F.col("days").isNotNull()).join(changed, list(SITE_ISSUE), "left_semi"))
         if dates := [day for (day,) in revised.collect()]:
             cells = self._as_text(outcomes.where(F.col("reference_datetime").isin(dates)))

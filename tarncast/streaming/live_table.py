@@ -18,6 +18,7 @@ from tarncast.sources import files
 from tarncast.sources.feeds import Feed
 from tarncast.sources.keyed_table import BUCKETS, KeyedTable
 from tarncast.sources.schemas import no_rows
+from tarncast.sources.workspace import materialise
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,9 @@ class LiveTable:
         shape = self._combine(feed.rows(no_rows(feed.news.sparkSession, feed.news.schema)))
         # A summary over all time reads its groups whole, so such tables are cut by group rather than by month.
         by_group = summary and time not in summary.group
-        parts = {"bucket": summary.group[0], "buckets": summary.buckets} if by_group else {"time": time}
-        self._totals = self._result = KeyedTable.shaped_like(shape, f"{folder}/totals", keys, **parts)
-        if summary:
-            summary_keys = [*summary.group, *summary.more_keys]
-            self._result = KeyedTable.shaped_like(summary.make(shape), f"{folder}/summary", summary_keys, **parts)
+        self._parts = {"bucket": summary.group[0], "buckets": summary.buckets} if by_group else {"time": time}
+        self._totals = KeyedTable.shaped_like(shape, f"{folder}/totals", keys, **self._parts)
+        self._result = None if summary else self._totals
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for news at every `interval`, such as "5 minutes"; without one, take what is there and stop."""
@@ -80,13 +79,20 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The stored summary or, without one, the stored totals less their `hidden` columns."""
-        return self._result.read().drop(*self._hidden)
+        table, totals = self._stored_result(), self._totals
+        rows = table.read() if table else self._summary.make(no_rows(totals.spark, totals.schema))
+        return rows.drop(*self._hidden)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived since the last run, and `read` the table."""
         self.start().awaitTermination()
         return self.read()
 
+    def _stored_result(self) -> KeyedTable | None:
+        """The table to read. A summary takes its columns from its first batch, so there is none before that."""
+        self._result = self._result or KeyedTable.find(self._totals.spark, f"{self._folder}/summary")
+        return self._result
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*self._aggregates)
 
@@ -95,10 +101,13 @@ class LiveTable:
         self._totals.accumulate(batch, self._combine(self._feed.rows(news)), self._combine)
         if self._summary is None:
             return
-        if self._result.exists():
-            touched = self._totals.keys_changed_by(batch).select(*self._summary.group).distinct()
-            self._result.replace_groups(batch, touched, self._summary.make(self._totals.read_matching(touched)))
+        if table := self._stored_result():
+            if not table.has(batch):
+                touched = materialise(self._totals.keys_changed_by(batch).select(*self._summary.group).distinct())
+                table.replace_groups(batch, touched, self._summary.make(self._totals.read_matching(touched)))
         else:
-            self._result.merge(batch, self._summary.make(self._totals.read()))
+            rows, keys = self._summary.make(self._totals.read()), [*self._summary.group, *self._summary.more_keys]
+            table = KeyedTable.shaped_like(rows, f"{self._folder}/summary", keys, **self._parts)
+            table.merge(batch, rows)
         if self._summary.on_change:
-            self._summary.on_change(self._result.keys_changed_by(batch))
+            self._summary.on_change(table.keys_changed_by(batch))

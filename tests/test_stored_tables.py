@@ -154,12 +154,38 @@ def test_submissions_load_alike_in_any_order_and_rejected_files_are_kept_whole(a
     assert rows.count() == files.agg(F.sum("n_rows")).first()[0] > 0
 
 
-def test_a_batch_writes_one_file_per_part_however_it_is_partitioned(spark, tmp_path):
+def test_a_first_batch_writes_a_file_per_part_and_a_small_later_one_a_single_file(spark, tmp_path):
     rows = spark.range(900, numPartitions=8).selectExpr("id", "date_add('2025-01-01', int(id % 90)) AS day")
     table = KeyedTable.shaped_like(rows, str(tmp_path), ["id", "day"], time="day")
     for batch in ("first", "second"):
         table.merge(batch, rows)
-    assert len(list(tmp_path.glob("*-second/*/*.parquet"))) == 3
+    assert [len(list(tmp_path.glob(f"*-{batch}/*/*.parquet"))) for batch in ("first", "second")] == [3, 1]
+
+
+@pytest.mark.parametrize("kind, column", [("time", "time"), ("bucket", "site_id")])
+def test_a_reader_skips_the_other_parts_of_a_batch_that_keeps_them_together(spark, tmp_path, kind, column):
+    time = "CAST(date_add('2020-01-01', int(id % 1500)) AS timestamp_ntz) AS time"
+    rows = spark.range(300_000).selectExpr("id", time, "string(id % 1500) AS site_id", "1 AS value")
+    table = KeyedTable.shaped_like(rows, str(tmp_path), ["id", "time", "site_id"], **{kind: column})
+    table.start_with(rows.where("id < 9"))
+    table.merge("all-again", rows.withColumn("value", F.lit(2)))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    wanted = session.range(7, 8).selectExpr(time, "string(id) AS site_id").select(column)
+    found = KeyedTable.open(session, str(tmp_path)).read_matching(wanted)
+    assert sorted((row.id, row.value) for row in found.collect()) == [(key, 2) for key in range(7, 300_000, 1500)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    assert 200 <= max(scan.metrics().apply("numOutputRows").value() for scan in scans) < 0.04 * 300_000
+
+
+def test_a_table_is_found_only_once_a_batch_is_finished(spark, tmp_path):
+    assert KeyedTable.find(spark, str(tmp_path)) is None
+    small_table(spark, tmp_path).merge("first", rows_of(spark, [(date(2025, 1, 1), None, 1, False)], ROWS))
+    assert KeyedTable.find(spark, str(tmp_path)).read().first().value == 1
+    next(tmp_path.glob("*-first/_SUCCESS")).unlink()
+    assert KeyedTable.find(spark, str(tmp_path)) is None
 
 
 def test_a_hundred_sites_of_a_large_table_cost_a_small_share_of_its_rows(spark, tmp_path):
