@@ -82,8 +82,19 @@ class Solver:
 
         A Newton step moves a far row's logit by about 1, however far it has to go, and does not see a certain row at
         all until it has overshot it. Line searches take care of both, since they are exact at any scale.
+
+        A row that was untangled on the way may have become certain since, while its basis tangles the rows that still
+        count. So a climb that stalls goes on from the first basis, until it stalls with the same pivots as before.
         """
-        self._farthest = farthest
+        self._farthest, first, stalled = farthest, self.basis, {frozenset()}
+        while (fit := self._ascend()).status != newton.OK and self.basis.pivots not in stalled:
+            stalled.add(self.basis.pivots)
+            axes = np.eye(len(self.coef))[sorted(self.basis.pivots)]
+            self.basis, self.coef = first, np.linalg.solve(first.matrix.T, self.basis.to_original(self.coef))
+            self._climb_along(axes)
+        return fit
+
+    def _ascend(self) -> Fit:
         here, best, idle = self._curve(self.coef), -np.inf, 0
         while idle < _IDLE_STEPS and np.isfinite(here.value):
             if here.least_eigenvalue < _ILL_CONDITIONED and self._untangle(here):
@@ -112,10 +123,13 @@ class Solver:
             # If a far row blocks the step again and again, the other coefficients have to move first.
             lagging = (there.reach > FAR) | is_stuck
         self._untangle(there)
-        for axis in np.eye(len(lagging))[sorted(np.flatnonzero(lagging), key=there.reach.take)]:
-            self._climb(self.coef * (1 - axis), axis, -_LARGEST_COEFFICIENT, _LARGEST_COEFFICIENT)
+        self._climb_along(np.eye(len(lagging))[sorted(np.flatnonzero(lagging), key=there.reach.take)])
         return self._curve(self.coef)
 
+    def _climb_along(self, axes: np.ndarray) -> None:
+        for axis in axes:
+            self._climb(self.coef * (1 - axis), axis, -_LARGEST_COEFFICIENT, _LARGEST_COEFFICIENT)
+
     def _climb(self, start: np.ndarray, direction: np.ndarray, low: float, high: float) -> np.ndarray:
         """Move to just beside the top of a line, on its gentler side, and return the point on its steeper side.
 

@@ -87,6 +87,19 @@ def test_days_that_mix_the_fill_values_of_several_formats_flatten_their_slopes(l
     assert fit.coef[-1] == pytest.approx(brute_force.logistic(np.delete(x, flattened, axis=1), Y)[0][-1], abs=0.05)
 
 
+@pytest.mark.parametrize("layout, x", [(Rows, X), (RowsWithOwnIntercepts, WITH_DUMMIES)], ids=["pooled", "shared"])
+def test_a_day_of_two_fill_values_that_ends_up_certain_does_not_stall_the_fit(layout, x):
+    days = [(2, -9999, 0), (2, -4.995e33, 0), (2, -9.99e33, 1), (2.4975e33, 3.4e38, 0)]
+    filled = np.array([[1, wind, longwave, 0] for wind, longwave, _ in days]), [label for *_, label in days]
+    fit, _ = careful_fit(SITES | {"0": tuple(map(np.concatenate, zip(SITES["0"], filled)))}, layout)
+
+    # Longwave's slope ends up so small that only the two days of opposite labels feel it.
+    limit = np.vstack([x, x[[0, 0, 0]]])
+    limit[:, -2], limit[-3:, -3:] = 0, [[2, 0, 0], [2, -1, 0], [2, -2, 0]]
+    expected = brute_force.logistic(limit, np.append(Y, [0, 0, 1]))[0]
+    assert fit.coef[-3:] * [1, 4.995e33, 1] == pytest.approx(expected[-3:], abs=1e-8)
+
+
 def test_fill_values_may_outnumber_the_real_ones():
     filled = np.tile([1, 2, NETCDF_FILL, 0], (1000, 1)), np.ones(1000, bool)
     assert careful_fit(SITES | {"filled": filled}, Rows)[0].coef == pytest.approx(limit_of_fit(X, True))
