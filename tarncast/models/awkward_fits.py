@@ -95,20 +95,29 @@ class Solver:
         return fit
 
     def _ascend(self) -> Fit:
-        here, best, idle = self._curve(self.coef), -np.inf, 0
-        while idle < _IDLE_STEPS and np.isfinite(here.value):
-            if here.least_eigenvalue < _ILL_CONDITIONED and self._untangle(here):
+        here, best, idle, blind = self._curve(self.coef), -np.inf, 0, 0
+        while max(idle, blind) < _IDLE_STEPS and np.isfinite(here.value):
+            if here.least_eigenvalue < _ILL_CONDITIONED and self._untangle(here, FAR**2 if blind else FAR):
                 here = self._curve(self.coef)
+            # While a tangled row makes the terms look dependent, steps are blind: they could creep upwards for ever.
+            blind += here.least_eigenvalue < _DEPENDENT and here.tangled is not None
             # Steps that gain nothing any more may be mere rounding noise in the logit of a row that is all but certain.
             tolerance = NEGLIGIBLE * min(2**idle, FAR)
             if np.abs(here.step) @ here.reach <= tolerance * max(min(np.abs(self.coef) @ here.reach, FAR), 1):
                 self.coef = self.coef + here.step
-                root = self.basis.to_original(here.root)
-                return Fit(newton.OK, self.basis.to_original(self.coef), root @ root.T, here.value)
+                return self._solution(here)
+            # Far rows that cancel exactly leave only noise to step by. With none tangled, a point that no line search
+            # along any term can better is the top all the same.
+            if 2**idle > FAR and here.tangled is None and here.least_eigenvalue >= _ILL_CONDITIONED:
+                return self._solution(here)
             here = self._advance(here, is_stuck=idle > 0)
             best, idle = max(best, here.value), 0 if here.value > best * (1 - ROUNDING_NOISE) else idle + 1
         return Fit(newton.NOT_CONVERGED)
 
+    def _solution(self, curve: _Curve) -> Fit:
+        root = self.basis.to_original(curve.root)
+        return Fit(newton.OK, self.basis.to_original(self.coef), root @ root.T, curve.value)
+
     def _advance(self, here: _Curve, is_stuck: bool) -> _Curve:
         there = self._curve(self.coef + here.step)
         if there.value >= here.value * (1 + ROUNDING_NOISE):
@@ -147,9 +156,9 @@ class Solver:
         self.coef = start + gentle * direction
         return start + steep * direction
 
-    def _untangle(self, curve: _Curve) -> bool:
+    def _untangle(self, curve: _Curve, largest_ratio: float = FAR) -> bool:
         if curve.tangled is not None:
-            self.basis, self.coef = self.basis.untangling(curve.tangled, self.coef)
+            self.basis, self.coef = self.basis.untangling(curve.tangled, self.coef, largest_ratio)
         return curve.tangled is not None
 
     def _curve(self, coef: np.ndarray) -> _Curve:

@@ -41,19 +41,20 @@ class Basis:
         """Coefficients of the new terms as those of the old."""
         return self.matrix.T @ coef
 
-    def untangling(self, row: np.ndarray, coef: np.ndarray) -> tuple[Basis, np.ndarray]:
+    def untangling(self, row: np.ndarray, coef: np.ndarray, largest_ratio: float) -> tuple[Basis, np.ndarray]:
         """A basis in which a tangled row is far in one term only, and the same coefficients in that basis.
 
         Otherwise the row's logit is the difference of huge numbers, and its terms look like copies of each other.
         The pivot is the term with the largest share of that logit. Among small shares, one that is no pivot yet comes
-        first, so that earlier rows stay untangled.
+        first, so that earlier rows stay untangled. A term over `largest_ratio` times the pivot is left as it is, since
+        clearing it would cost the ordinary rows as many digits.
         """
         shares, is_far = np.abs(row * coef), np.abs(row) > FAR
         pivot = max(np.flatnonzero(is_far), key=lambda at: (shares[at] > FAR**2, at not in self.pivots, shares[at]))
         # Shares that cancel are about equal, and only the term in which the row is largest can absorb the others.
         rival = np.where(shares >= shares[pivot] / 2, np.abs(row), 0.0).argmax()
         pivot = rival if abs(row[rival]) > FAR * abs(row[pivot]) else pivot
-        ratios = np.where(is_far & (np.abs(row) <= FAR * abs(row[pivot])), row / row[pivot], 0.0)
+        ratios = np.where(is_far & (np.abs(row) <= largest_ratio * abs(row[pivot])), row / row[pivot], 0.0)
         ratios[pivot] = 0.0
         axis = np.eye(len(row))[pivot]
         elimination = Basis(np.eye(len(row)) - np.outer(ratios, axis))

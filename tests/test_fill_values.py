@@ -100,6 +100,28 @@ def test_a_day_of_two_fill_values_that_ends_up_certain_does_not_stall_the_fit(la
     assert fit.coef[-3:] * [1, 4.995e33, 1] == pytest.approx(expected[-3:], abs=1e-8)
 
 
+def test_fill_values_that_pin_both_slopes_at_different_sizes_do_not_make_the_fit_creep():
+    filled = np.array([[1, 1e100, 2.5e36, 1], [1, 2.5e19, 300, 1], [1, 1e21, 300, 0], [1, 2.5e36, -1e34, 0]])
+    fit, n_scans = careful_fit(SITES | {"filled": (filled, np.array([0, 1, 0, 1]))}, Rows)
+
+    # The two middle days decide the slope of wind. The last one then forces that of longwave to 250 times as much.
+    limit = np.vstack([X[:, [0, 1, 3]] * [1, 0, 1], [[1, 0.025, 1], [1, 1, 0]]])
+    intercept, wind, bright = brute_force.logistic(limit, np.append(Y, [1, 0]))[0]
+    assert fit.coef * [1, 1e21, 1e21 / 250, 1] == pytest.approx([intercept, wind, wind, bright], abs=1e-6)
+    assert n_scans < 100
+
+
+def test_fill_values_whose_pulls_cancel_exactly_still_have_a_maximum():
+    days = [(2, 5e19, 1, 1), (2, 5e19, 1, 0), (5e19, 2.5e99, 0, 0), (4.995e33, 5e14, 0, 1), (2, -2499.75, 0, 1)]
+    filled = np.array([[1, *terms] for *terms, _ in days]), [label for *_, label in days]
+    fit, _ = careful_fit(SITES | {"0": tuple(map(np.concatenate, zip(SITES["0"], filled)))}, Rows)
+
+    # Both slopes are flattened, and just half of the bright days bloom, so the first two days pull equally hard.
+    limit = np.vstack([X[:, [0, 3]], [[1, 1], [1, 1], [1, 0]]])
+    intercept, bright = brute_force.logistic(limit, np.append(Y, [1, 0, 1]))[0]
+    assert fit.coef == pytest.approx([intercept, 0, 0, bright], abs=1e-8)
+
+
 def test_fill_values_may_outnumber_the_real_ones():
     filled = np.tile([1, 2, NETCDF_FILL, 0], (1000, 1)), np.ones(1000, bool)
     assert careful_fit(SITES | {"filled": filled}, Rows)[0].coef == pytest.approx(limit_of_fit(X, True))
