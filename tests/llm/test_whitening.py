@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tarncast.llm import feast
 from tarncast.llm.queries import whitened_embeddings
 from tarncast.llm.tables import SCHEMAS, read_table
-from tarncast.llm.whitening import distinct_vectors, exact_deviation, fit_whitening, moments, usable
+from tarncast.llm.whitening import Whitening, distinct_vectors, exact_deviation, fit_whitening, moments, usable
 from tests.tables import rows_of
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -159,3 +162,9 @@ def test_the_identity_error_is_measured_on_the_vectors(spark):
     assert model.identity_error(vectors) < 1e-14
     assert replace(model, mean=model.mean + 1).identity_error(vectors) < 1e-13
     assert replace(model, variances=model.variances * [1, 4, 1]).identity_error(vectors) == pytest.approx(0.75)
+
+
+def test_a_model_loads_on_an_executor_without_the_library(tmp_path):
+    sent = cloudpickle.dumps(Whitening(2, np.zeros(1), np.ones(1), np.eye(1), 1.0))
+    load = "import pickle, sys; sys.modules['tarncast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=sent, cwd=tmp_path, check=True)
