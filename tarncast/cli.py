@@ -23,7 +23,7 @@ from tarncast.jobs.verify import Verification
 from tarncast.operators.versions import readings_at
 from tarncast.session import build_session
 from tarncast.settings import EnsembleDesign, Product
-from tarncast.sources import archives, files
+from tarncast.sources import archives, deliveries, files
 from tarncast.sources.csv_files import write_csv
 from tarncast.sources.inputs import SCHEMAS, Inputs
 from tarncast.sources.keyed_table import KeyedTable
@@ -303,6 +303,15 @@ def _archive(inputs: Inputs, options: Options) -> None:
         logger.info("this delivery is in the archive already")
 
 
+@_command("audit-archive", {"path": {"help": "an archive of weather or summaries"}, "--output": _PLACES["--output"]})
+def _audit_archive(inputs: Inputs, options: Options) -> None:
+    """Check that an archive holds the files of every delivery in its ledger, and list the attempts that broke off."""
+    attempts = files.save_table(deliveries.audit(inputs.spark, options.path), f"{options.output}/archive_audit")
+    _log_counts(attempts, "status", "attempts")
+    if damaged := attempts.where(attempts.status == deliveries.DAMAGED).first():
+        raise deliveries.DamagedDelivery(f"{options.path} has damaged deliveries, such as {damaged.delivery}")
+
+
 _STREAM = {
     "name": {"choices": list(streaming.LIVE_TABLES)},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
@@ -383,13 +392,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code: 1 if a forecast could not be published."""
+    """Run one command and return its exit code: 1 if a forecast could not be published or an archive is damaged."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         options.handler(_open_inputs(options), options)
-    except InvalidForecast as error:
+    except (InvalidForecast, deliveries.DamagedDelivery) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -3,6 +3,10 @@
 Below an archive's own key=value levels, each attempt at a delivery has folders to itself, so nothing is ever
 overwritten. An attempt counts from the moment its entry, which lists those folders, appears in the archive's ledger.
 Batch jobs and streams both go by the ledger, so neither sees an attempt that broke off.
+
+A retry may overlap an attempt that was given up for dead. So a finished attempt first *claims* its delivery, by
+renaming a folder with its entry to the delivery's name. Only one folder can take a name, and only its entry is ever
+copied to the ledger.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,43 +26,51 @@ from tarncast.sources.schemas import conform, no_rows
 
 DELIVERIES_PER_BATCH = 50
 
+COMPLETE, DAMAGED, UNFINISHED = "complete", "damaged", "unfinished"
+
 _LEDGER = "_deliveries"
+_CLAIMS = "_claims"
+_ENTRY = "folders array<string>, n_files bigint"
 _LEVEL = "delivery"
 # An attempt is labelled with its delivery's name, this sign, which no name has, and a random part.
 _ATTEMPT_SIGN = "~"
 
 
+class DamagedDelivery(OSError):
+    """An archive does not hold the files that its ledger lists."""
+
+
 def add(rows: DataFrame, root: str, levels: Sequence[str], name: str | None = None) -> bool:
-    """Add a delivery to an archive, unless it is there already; return whether it was new.
+    """Add a delivery to an archive, unless it is there already; return whether this call entered it.
 
-    Without a name it is known by its rows, in any order. If it broke off before, it is written again in full.
-    Different deliveries may be added at the same time.
+    Without a name it is known by its rows, in any order. If it broke off before its claim, it is written again in
+    full; if after, only its entry is made good. Any deliveries, also the same one, may be added at the same time.
     """
     name, ledger = files.checked_name(name or _digest(rows)), _ledger(rows.sparkSession, root)
-
-    def is_entered() -> bool:
-        return ledger.exists(name) or bool(ledger.find(f"{name}{_ATTEMPT_SIGN}*"))
-
-    if is_entered():
-        return False
-    attempt = write_attempt(rows, root, levels, name)
-    folders = files.Folder(rows.sparkSession, root).find(_folder_pattern(levels, attempt))
-    # An attempt that was given up for dead may have finished in the meantime.
-    if is_entered():
+    claims, attempts = files.Folder(rows.sparkSession, f"{root}/{_CLAIMS}"), f"{name}{_ATTEMPT_SIGN}*"
+    if ledger.exists(name) or ledger.find(attempts):
         return False
+    if not claims.find(f"{name}/{attempts}"):
+        attempt = write_attempt(rows, root, levels, name)
+        parts = files.Folder(rows.sparkSession, root).find(f"{_folder_pattern(levels, attempt)}/*.parquet")
+        entry = {"folders": sorted({part.rpartition("/")[0] for part in parts}), "n_files": len(parts)}
+        claims.write_text(f"_{attempt}/{attempt}", json.dumps(entry))
+        # A folder that loses by a hair is moved into the winner's, where its underscore keeps it from being found.
+        claims.rename_if_free(f"_{attempt}", name)
+    winner = claims.find(f"{name}/{attempts}")[0].partition("/")[2]
     # Readers skip names that start with an underscore, so the entry appears whole or not at all.
-    ledger.write_text(f"_{attempt}", json.dumps({"folders": folders}))
-    ledger.rename(f"_{attempt}", attempt)
-    return True
+    draft = f"_{_new_label(name)}"
+    ledger.write_text(draft, claims.read_text(f"{name}/{winner}"))
+    return ledger.rename_if_free(draft, winner)
 
 
 def write_attempt(rows: DataFrame, root: str, levels: Sequence[str], name: str) -> str:
     """The first half of `add`: write the rows under a new label, which is returned. No reader sees them yet."""
     ledger = _ledger(rows.sparkSession, root)
-    if not ledger.exists() and files.Folder(rows.sparkSession, root).find("*"):
+    if files.Folder(rows.sparkSession, root).find("*") and not ledger.exists():
         raise FileExistsError(f"{root} holds something other than an archive of deliveries, so it is left as it is")
     ledger.create()
-    attempt = f"{name}{_ATTEMPT_SIGN}{uuid.uuid4().hex[:12]}"
+    attempt = _new_label(name)
     # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
     labelled = rows.hint("rebalance", *levels).withColumn(_LEVEL, F.lit(attempt))
     files.replacing_partitions(labelled, root, *levels, _LEVEL).save(format="parquet")
@@ -85,22 +98,54 @@ def read(spark: SparkSession, root: str, schema: T.StructType, folders: Sequence
 def follow(spark: SparkSession, root: str, schema: T.StructType, per_batch: int = DELIVERIES_PER_BATCH) -> Feed:
     """The rows of an archive, which need not exist yet, in micro-batches of whole finished deliveries.
 
-    The stream watches only the ledger, and a micro-batch opens only the folders that its entries list.
+    The stream watches only the ledger, and a micro-batch opens only the folders that its entries list. If files
+    are missing from them, as in a mirror that is still being copied, it stops with `DamagedDelivery` before it counts a
+    row. A restart takes up the same deliveries again.
     """
     if bare := [entry for entry in _ledger(spark, root).find("*") if _ATTEMPT_SIGN not in entry]:
         raise ValueError(f"the ledger of {root} lists no folders for {bare}; deliver its rows to a new archive")
     # By default Spark would skip a file whose time stamp is a week behind the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d", mode="FAILFAST")
     # Unlike a plain path, a pattern may match nothing at first.
-    entries = reader.schema("folders array<string>").json(f"{files.escape_glob(root)}/{{{_LEDGER}}}")
+    entries = reader.schema(_ENTRY).json(f"{files.escape_glob(root)}/{{{_LEDGER}}}")
 
     def rows(entries: DataFrame) -> DataFrame:
-        folders = [folder for entry in entries.collect() for folder in entry.folders]
-        return conform(read(spark, root, schema, folders), schema) if folders else no_rows(spark, schema)
+        batch = entries.collect()
+        folders, counts = [folder for entry in batch for folder in entry.folders], [entry.n_files for entry in batch]
+        if absent := list(filterfalse(files.Folder(spark, root).exists, folders)):
+            raise DamagedDelivery(f"{root} lacks {len(absent)} of the folders in its ledger, such as {absent[0]}")
+        if not folders:
+            return no_rows(spark, schema)
+        delivered = read(spark, root, schema, folders)
+        # The entries of older archives have no count.
+        if None not in counts and (n_found := len(delivered.inputFiles())) != sum(counts):
+            raise DamagedDelivery(f"{root} has {n_found} files for deliveries that were entered with {sum(counts)}")
+        return conform(delivered, schema)
 
     return Feed(entries, rows, by_reference=True)
 
 
+def audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every attempt in an archive: `delivery`, `attempt`, `status`, `n_entered` files, `n_files` found and `n_rows`.
+
+    The status is `unfinished` without an entry in the ledger, `damaged` if the readable files are not as many as were
+    entered, and otherwise `complete`. Of each file only the footer is read.
+    """
+    if not is_archive(spark, root):
+        raise FileNotFoundError(f"{root} is no archive of deliveries")
+    # As in `read`, the ledger is listed first, so a delivery that finishes in between is not taken for damaged.
+    entries = spark.read.schema(_ENTRY).json(f"{files.escape_glob(root)}/{_LEDGER}", mode="FAILFAST")
+    entered = entries.selectExpr("_metadata.file_name AS attempt", "folders", "n_files AS n_entered")
+    rows = spark.read.schema(f"{_LEVEL} string").option("ignoreCorruptFiles", True).parquet(files.escape_glob(root))
+    parts = rows.groupBy(F.col(_LEVEL).alias("attempt"), "_metadata.file_path").count()
+    found = parts.groupBy("attempt").agg(F.count("*").alias("n_files"), F.sum("count").alias("n_rows"))
+    is_whole = F.coalesce(F.col("n_files") == F.col("n_entered"), F.col("n_files") >= F.array_size("folders"))
+    status = F.when(F.isnull("folders"), UNFINISHED).when(is_whole, COMPLETE).otherwise(DAMAGED)
+    delivery = F.substring_index("attempt", _ATTEMPT_SIGN, 1).alias("delivery")
+    attempts = entered.join(found, "attempt", "full").fillna(0, ["n_files", "n_rows"])
+    return attempts.select(delivery, "attempt", status.alias("status"), "n_entered", "n_files", "n_rows")
+
+
 def unfinished_folders(spark: SparkSession, root: str, levels: Sequence[str]) -> list[str]:
     """The folders of attempts that broke off or are still being written. The library leaves them in place."""
     folders = files.Folder(spark, root).find(_folder_pattern(levels, "*"))
@@ -112,6 +157,10 @@ def _ledger(spark: SparkSession, root: str) -> files.Folder:
     return files.Folder(spark, f"{root}/{_LEDGER}")
 
 
+def _new_label(name: str) -> str:
+    return f"{name}{_ATTEMPT_SIGN}{uuid.uuid4().hex[:12]}"
+
+
 def _folder_pattern(levels: Sequence[str], attempt: str) -> str:
     return "/".join([*(f"{level}=*" for level in levels), f"{_LEVEL}={attempt}"])
 

@@ -80,6 +80,16 @@ class Folder:
         if self.exists(new_name) or not self._file_system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self._path}")
 
+    def rename_if_free(self, name: str, new_name: str) -> bool:
+        """`rename`, except that a name which is taken gives False instead of an error."""
+        try:
+            self.rename(name, new_name)
+        except OSError:
+            if not self.exists(new_name):
+                raise
+            return False
+        return True
+
     def size(self, names: Iterable[str]) -> int:
         """The bytes in these subfolders together."""
         return sum(self._file_system.getContentSummary(self._at(name)).getLength() for name in names)
