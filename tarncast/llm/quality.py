@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarncast.functions.values import add_up, inverse_logit
@@ -69,6 +69,9 @@ _BELIEVED_GOOD_SHARE = 0.8
 _BELIEVED_ON_GOOD = 0.99
 _BELIEVED_ON_BAD = 0.3
 
+_SAVED_RULE = "struct<name string, measure string, good array<double>, tolerated array<double>>"
+_SAVED_MODEL = f"rules array<{_SAVED_RULE}>, good_share double, on_good array<double>, on_bad array<double>"
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -108,6 +111,42 @@ class LabelModel:
         }
         return signals.withColumn("votes", _votes(self.rules)).withColumns(verdicts).drop("votes")
 
+    def report(self, signals: DataFrame, min_quality: float = 0.5) -> DataFrame:
+        """What each `rule` does on a corpus, to show which ranges need tuning. An empty corpus gives no rows.
+
+        on_good, on_bad: its fitted accuracies.
+        coverage: the share of texts that it votes on.
+        n_objections: the texts that it votes against.
+        n_alone: those of them that no other rule objects to.
+        n_overruled: those of them that are kept all the same, and that all-must-pass filtering would lose.
+        """
+        judged = self.judge(signals, min_quality).select("kept", _votes(self.rules).alias("votes"))
+        is_alone = F.size(F.array_remove("votes", BAD)) == len(self.rules) - 1
+        cast = judged.select("kept", is_alone.alias("is_alone"), F.posexplode("votes").alias("place", "vote"))
+        objects = F.col("vote") == BAD
+        tallies = {
+            "coverage": F.avg((F.col("vote") != ABSTAIN).cast("int")),
+            "n_objections": F.count_if(objects),
+            "n_alone": F.count_if(objects & F.col("is_alone")),
+            "n_overruled": F.count_if(objects & F.col("kept")),
+        }
+        fitted = {"rule": [rule.name for rule in self.rules], "on_good": self.on_good, "on_bad": self.on_bad}
+        own = (F.lit(list(values))[F.col("place")].alias(name) for name, values in fitted.items())
+        return cast.groupBy("place").agg(*(tally.alias(name) for name, tally in tallies.items())).select(*own, *tallies)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, with its rules, to a new Parquet folder, so that later crawls can be judged alike."""
+        rules = [(name, sql, *(list(map(float, ends)) for ends in ranges)) for name, sql, *ranges in self.rules]
+        model = spark.createDataFrame([(rules, self.good_share, self.on_good, self.on_bad)], _SAVED_MODEL)
+        model.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LabelModel:
+        """A saved model. Its rules are SQL that will be run, so it must come from a trusted place."""
+        saved = spark.read.schema(_SAVED_MODEL).parquet(path).first()
+        rules = tuple(Rule(name, sql, *map(tuple, ranges)) for name, sql, *ranges in saved.rules)
+        return cls(rules, saved.good_share, tuple(saved.on_good), tuple(saved.on_bad))
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """`doc_id` and the `text_signals` of each row of (doc_id, text). They are stored, so no text is read twice."""

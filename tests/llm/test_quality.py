@@ -8,9 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tarncast.llm.quality import RULES, Rule, fit_label_model, judge_quality, keep_good, measure
+from tarncast.llm.quality import RULES, LabelModel, Rule, fit_label_model, judge_quality, keep_good, measure
 from tarncast.llm.queries import quality_verdicts
 from tarncast.llm.tables import read_table
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -106,3 +107,24 @@ def test_an_empty_corpus_leaves_the_beliefs_and_no_python_runs_in_tasks(spark):
     kept = keep_good(docs, model)
     assert kept.count() == 1
     assert not re.search("Python|MapIn", kept._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_report_counts_lone_and_overruled_objections(spark):
+    rules = tuple(Rule(name, name, good=(1, 1), tolerated=(0, 1)) for name in ("trusted", "doubted"))
+    model = LabelModel(rules, 0.8, on_good=(0.99, 0.6), on_bad=(0.9, 0.6))
+    ballots = [(1, 1), (1, -1), (0, -1), (-1, -1), (-1, 1), (None, 0), (0, 1), (1, 1)]
+    schema = "trusted int, doubted int, n_words long, n_repeat_words long"
+    signals = rows_of(spark, [(*ballot, 99, 0) for ballot in ballots], schema)
+    assert sorted(model.report(signals).collect()) == [
+        ("doubted", 0.6, 0.6, 7 / 8, 3, 2, 2),
+        ("trusted", 0.99, 0.9, 5 / 8, 2, 1, 0),
+    ]
+    assert model.report(signals.limit(0)).isEmpty()
+
+
+def test_a_saved_model_comes_back_whole_and_is_never_overwritten(spark, tmp_path):
+    model, path = fit_label_model(measure(documents(spark, [sentences(0), "short"]))), f"{tmp_path}/model"
+    model.save(spark, path)
+    assert LabelModel.load(spark, path) == model
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, path)
