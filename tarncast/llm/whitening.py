@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarncast.llm import feast
@@ -84,6 +84,23 @@ class Whitening:
         mean, squares = sums[0, 1:] / sums[0, 0], sums[1:, 1:] / sums[0, 0]
         return float(np.abs(squares - np.outer(mean, mean) - np.eye(len(mean))).max())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the map to a new Parquet folder, so that later vectors can be whitened into the same space.
+
+        Each `component`, numbered from 1, has a row. Row 0 holds the mean and the total variance.
+        """
+        vectors = pa.array([self.mean, *self.components.T.copy()], pa.list_(pa.float64()))
+        numbers, variances = np.arange(len(vectors)), np.append(self.total_variance, self.variances)
+        rows = {"component": numbers, "n": np.full(len(vectors), self.n), "variance": variances, "vector": vectors}
+        spark.createDataFrame(pa.table(rows)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """A saved map. It gives the same results to the last bit."""
+        saved = spark.read.parquet(path).toArrow().sort_by("component")
+        vectors, variances = np.stack(saved["vector"].to_numpy()), saved["variance"].to_numpy()
+        return cls(saved["n"][0].as_py(), vectors[0], variances[1:], vectors[1:].T, variances[0])
+
 
 def usable(vector: str | Column) -> Column:
     """Whether a vector is not null and holds finite numbers only."""

@@ -168,3 +168,14 @@ def test_a_model_loads_on_an_executor_without_the_library(tmp_path):
     sent = cloudpickle.dumps(Whitening(2, np.zeros(1), np.ones(1), np.eye(1), 1.0))
     load = "import pickle, sys; sys.modules['tarncast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=sent, cwd=tmp_path, check=True)
+
+
+@pytest.mark.parametrize("n_fitted", [0, 1, 30])
+def test_a_saved_model_whitens_later_vectors_to_the_last_bit(spark, tmp_path, n_fitted):
+    vectors = np.random.default_rng(3).standard_normal((40, 5)).tolist()
+    rows = rows_of(spark, enumerate([*vectors, None]), SCHEMAS["embeddings"])
+    model = fit_whitening(distinct_vectors(rows.where(F.col("vec_id") < n_fitted)), n_components=3)
+    model.save(spark, f"{tmp_path}/model")
+    loaded = Whitening.load(spark, f"{tmp_path}/model")
+    assert (loaded.n, loaded.explained.tolist()) == (n_fitted, model.explained.tolist())
+    assert loaded.transform(rows).collect() == model.transform(rows).collect()
