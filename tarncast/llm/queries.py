@@ -122,7 +122,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = distinct_vectors(rows)
     model = fit_whitening(vectors, n_components=4)
     whitened = model.transform(rows).withColumn("deviation", exact_deviation(vectors, model.n))
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+    # From a plain explode Spark infers a filter, for which it would whiten every vector a second time.
+    components = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+    return components.where(F.isnotnull("place")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.n).cast("long").alias("n"),

@@ -25,6 +25,8 @@ from tarncast.sources.workspace import store
 # The covariance is collected and broadcast, and at this dimension it takes half a gigabyte.
 MAX_DIMENSIONS = 8192
 
+_DOUBLES = pa.list_(pa.float64())
+
 
 class Moments(NamedTuple):
     """The count, mean and covariance of some vectors. The covariance has the count as its divisor."""
@@ -59,11 +61,13 @@ class Whitening:
 
         @F.arrow_udf("array<double>")
         def whiten(vectors: pa.Array) -> pa.Array:
-            values = model.value.apply(_as_matrix(vectors, len(model.value.mean)))
-            return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel())
+            vectors = vectors.cast(_DOUBLES, safe=False)
+            with np.errstate(invalid="ignore"):
+                values = model.value.apply(_as_matrix(vectors, len(model.value.mean)))
+            offsets = np.arange(len(values) + 1) * values.shape[1]
+            return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(_unusable(vectors)))
 
-        vector = F.when(usable(column), F.col(column).cast("array<double>"))
-        return rows.withColumn(into, F.when(usable(column), whiten(vector)))
+        return rows.withColumn(into, whiten(column))
 
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         """The whitened rows of a matrix. Unlike a matrix product, `vecdot` rounds a row alike in any batch."""
@@ -176,7 +180,7 @@ def _total(vectors: DataFrame, width: int, measure: Callable[[np.ndarray], np.nd
     """The sum of a matrix over all blocks of vectors. The tasks' sums are added row by row on the executors."""
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(_as_matrix(batch[0], width)) for batch in batches)
+        total = sum(measure(_as_matrix(batch[0].cast(_DOUBLES, safe=False), width)) for batch in batches)
         if np.ndim(total):
             task = [TaskContext.get().partitionId()] * len(total)
             yield pa.record_batch({"row": range(len(total)), "task": task, "sums": [row.tobytes() for row in total]})
@@ -185,15 +189,22 @@ def _total(vectors: DataFrame, width: int, measure: Callable[[np.ndarray], np.nd
         for row, own in groupby(parts, lambda part: part[0]):
             yield row, sum(np.frombuffer(sums) for *_, sums in own).tobytes()
 
-    doubles = vectors.select(F.col("vector").cast("array<double>"))
-    parts = doubles.mapInArrow(of_task, "row long, task long, sums binary")
+    parts = vectors.select("vector").mapInArrow(of_task, "row long, task long, sums binary")
     rows = map_rows(parts.repartition("row").sortWithinPartitions("row", "task"), of_all_tasks, "row long, sums binary")
     return np.stack([np.frombuffer(sums) for _, sums in sorted(rows.collect())])
 
 
+def _unusable(vectors: pa.ListArray) -> np.ndarray:
+    ends = np.cumsum(vectors.value_lengths().fill_null(0).to_numpy())
+    faults = np.flatnonzero(~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False)))
+    unusable = vectors.is_null().to_numpy(zero_copy_only=False)
+    unusable[np.searchsorted(ends, faults, "right")] = True
+    return unusable
+
+
 def _as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     lengths = vectors.value_lengths().fill_null(0).to_numpy()
-    entries = vectors.flatten().to_numpy()
+    entries = vectors.flatten().to_numpy(zero_copy_only=False)
     if (lengths == width).all():
         return entries.reshape(len(lengths), width)
     places = np.arange(len(entries)) - np.repeat(np.cumsum(lengths) - lengths, lengths)

@@ -179,3 +179,14 @@ def test_a_saved_model_whitens_later_vectors_to_the_last_bit(spark, tmp_path, n_
     loaded = Whitening.load(spark, f"{tmp_path}/model")
     assert (loaded.n, loaded.explained.tolist()) == (n_fitted, model.explained.tolist())
     assert loaded.transform(rows).collect() == model.transform(rows).collect()
+
+
+def test_every_vector_goes_to_python_once_for_its_result(spark, sample_dir):
+    plan = whitened_embeddings(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("vectors", [[], UNUSABLE, [[1.0, 2.0]] * 3])
+def test_a_table_without_variance_has_no_components(spark, tmp_path, vectors):
+    rows_of(spark, enumerate(vectors), SCHEMAS["embeddings"]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert whitened_embeddings(spark, str(tmp_path)).collect() == []
