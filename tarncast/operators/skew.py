@@ -49,7 +49,8 @@ class Lookup:
         crowded = F.broadcast(materialise(self._crowded_keys(rows)))
         n_salts = F.coalesce("n_salts", F.lit(1))
         # The partition tells identical copies apart. Unlike a random salt, it is the same when a task is retried.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+        hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), n_salts)
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         salted = rows.join(crowded, self._key, "left").withColumn("salt", salt).drop("n_salts")
         repeated = self.table.join(crowded, self._key, "left").withColumn("salt", every_salt).drop("n_salts")
