@@ -36,6 +36,12 @@ def test_only_whole_variants_change_and_every_row_keeps_its_columns(spark, broad
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_a_column_of_maps_survives_the_shuffled_join(spark):
+    docs = rows_of(spark, [(1, "resevoir")], DOCS).withColumn("headers", F.create_map(F.lit("a"), F.lit("b")))
+    found = respell(docs, rows_of(spark, ROOTS, "word string, root string"), broadcast_bytes=0)
+    assert found.collect() == [(1, "reservoir", {"a": "b"})]
+
+
 def test_either_table_may_be_empty(spark):
     docs, roots = rows_of(spark, [(1, "resevoir")], DOCS), rows_of(spark, ROOTS, "word string, root string")
     assert respell(docs, roots.limit(0)).collect() == docs.collect()
