@@ -122,6 +122,20 @@ def test_fill_values_whose_pulls_cancel_exactly_still_have_a_maximum():
     assert fit.coef == pytest.approx([intercept, 0, 0, bright], abs=1e-8)
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_shared_slopes_under_random_fill_values_reach_the_maximum_of_a_term_per_site(seed):
+    generator, sites = np.random.default_rng(seed), dict(SITES)
+    for site in generator.choice(list(SITES), 4):
+        fills = generator.choice([NETCDF_FILL, 1e100, 9.999e20, -9999, -9.99e33], 2) * generator.uniform(0.25, 1, 2)
+        wind, longwave = np.where(generator.random(2) < 0.7, fills, [2, 300])
+        (x, y), (bright, label) = sites[site], generator.integers(2, size=2)
+        sites[site] = np.vstack([x, [1, abs(wind), longwave, bright]]), np.append(y, label)
+    with_dummies = {site: (np.insert(x, [1, 1], np.eye(3)[int(site), 1:], axis=1), y) for site, (x, y) in sites.items()}
+    shared, expected = careful_fit(sites, RowsWithOwnIntercepts)[0], careful_fit(with_dummies, Rows)[0]
+    assert shared.status == expected.status == newton.OK
+    assert shared.value == pytest.approx(expected.value, abs=1e-6)
+
+
 def test_fill_values_may_outnumber_the_real_ones():
     filled = np.tile([1, 2, NETCDF_FILL, 0], (1000, 1)), np.ones(1000, bool)
     assert careful_fit(SITES | {"filled": filled}, Rows)[0].coef == pytest.approx(limit_of_fit(X, True))
