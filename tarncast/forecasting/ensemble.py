@@ -4,8 +4,8 @@ Parameter: each member draws its own coefficients around the rounded estimates,
 once for all dates. Weather: the weather members are dealt out to the forecast members in turn. Process:
 every prediction gets fresh normal noise on the probability scale and is then clamped to [0, 1].
 
-Members are never shuffled or joined. Each weather row meets its site's model and only then fans out into
-the members it is dealt to, whose draws are computed from their keys.
+Members are never shuffled or joined. The weather rows that go to the same members meet their site's model together,
+and only then fan out into those members, whose draws are computed from their keys.
 """
 
 from __future__ import annotations
@@ -51,6 +51,17 @@ def deal_members(weather: DataFrame, design: EnsembleDesign = STANDARD_DESIGN) -
     return weather.withColumn("parameter", F.explode(F.when(first <= design.members, members)))
 
 
+def _tracks(weather: DataFrame, design: EnsembleDesign) -> DataFrame:
+    """The weather rows of an issue date that are dealt to the same members, as one row with a list of `days`.
+
+    A track has one entry a day. It bears the `driver_member` of `horizon` 0, so `deal_members` deals it as a whole.
+    """
+    at_start = F.pmod(F.col("driver_member") - design.members * F.col("horizon"), F.lit(design.weather_members))
+    days = F.collect_list(F.struct("datetime", "driver_member", *PREDICTORS)).alias("days")
+    tracks = weather.groupBy(*SITE_ISSUE, at_start.alias("at_start")).agg(days)
+    return tracks.withColumnRenamed("at_start", "driver_member").withColumn("horizon", F.lit(0))
+
+
 def member_grid(
     sites: DataFrame, weather: DataFrame, issue_date: date, design: EnsembleDesign = STANDARD_DESIGN
 ) -> DataFrame:
@@ -102,13 +113,16 @@ def simulate(
     keys = [name for name in SITE_ISSUE if name in models.columns]
     drawn = [_coefficient_draw(F.col("centre")[place], F.col("se")[place], F.lit(place)) for place in range(len(TERMS))]
     noise = F.col("sigma") * keyed_normal("noise_stream", "reference_datetime", "datetime", "parameter")
-    cells = weather.join(_ready_to_draw(models, seed, design), keys)
-    members = deal_members(cells.hint("rebalance", gather_by) if gather_by else cells, design).select(
+    tracks = _tracks(weather.repartition(*keys), design).join(_ready_to_draw(models, seed, design), keys)
+    dealt = deal_members(tracks.hint("rebalance", gather_by) if gather_by else tracks, design)
+    # As a generator, the coefficients are drawn once per member. Spark would put off a plain column until each day.
+    dealt = dealt.withColumn("drawn", F.explode(F.array(F.array(*drawn))))
+    members = dealt.select(*SITE_ISSUE, "parameter", "sigma", "noise_stream", "drawn", F.inline("days")).select(
         *FORECAST_DAY,
         "parameter",
         "driver_member",
         "sigma",
-        inverse_logit(logit_of(drawn)).alias("probability"),
+        inverse_logit(logit_of(F.col("drawn"))).alias("probability"),
         noise.alias("noise"),
     )
     return members.withColumn("prediction", clamp(F.col("probability") + F.col("noise")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from tarncast.functions.dates import day_of, time_literal
 from tarncast.functions.values import all_of
 
+# A `KeyFilter` has at most this many words of 64 bits. With five million keys, it lets about 1% of the others through.
+_FILTER_WORDS = 2**20
+
 
 def during(
     rows: DataFrame,
@@ -72,6 +76,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+class KeyFilter:
+    """A Bloom filter that tells, without a shuffle, the rows that may have one of some keys from those that cannot.
+
+    Rows with equal keys fall on the same side, and null matches null. The rows' columns must have the keys' types.
+    Its size is bounded, so any number of keys can be broadcast; more keys only make more rows candidates.
+    """
+
+    def __init__(self, keys: DataFrame, words: int = _FILTER_WORDS) -> None:
+        hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+        bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+        word = F.pmod(hashed, F.lit(words))
+        self._words = F.broadcast(keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
+        self._is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few more."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `candidates`."""
+        return rows.join(self._words, self._is_set, "left_anti")
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest version columns. Rows of the same key and version must be copies.
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tarncast.functions.dates import day_of
 from tarncast.functions.values import any_of
-from tarncast.operators.keys import join_null_safe, month_of, months_of, newest_per_key, within
+from tarncast.operators.keys import KeyFilter, join_null_safe, month_of, months_of, newest_per_key, within
 from tarncast.sources import files
 from tarncast.sources.schemas import no_rows
 from tarncast.sources.workspace import materialise
@@ -57,6 +57,8 @@ class KeyedTable:
             Without them, the latest batch counts.
         snapshot_every: after this many batches the table is written out afresh, provided that their changes
             have reached `snapshot_share` of its size. Rewriting thus costs a fixed multiple of what changes.
+        in_shares: whether a new table of totals stores each batch's share as it comes, without reading older rows.
+            A key then has a row for each such batch since the last snapshot, and its reader adds them up.
     """
 
     spark: SparkSession
@@ -69,6 +71,7 @@ class KeyedTable:
     version: Sequence[str] = ()
     snapshot_every: int = 20
     snapshot_share: float = 0.1
+    in_shares: bool = False
     _seen_finished: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
@@ -105,13 +108,21 @@ class KeyedTable:
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
         """The current rows of some groups, given by all or some of the key columns. Only their parts are read."""
+        return join_null_safe(self.read_around(groups), groups, groups.columns, "left_semi")
+
+    def read_around(self, groups: DataFrame) -> DataFrame:
+        """`read_matching` without its last join, so a few other groups may come too, each of them whole.
+
+        The rest of the table is dropped as it is scanned, so a batch shuffles about the rows that it touches.
+        """
         wanted = F.lit(True)
         if self.bucket in groups.columns:
             wanted = self._in_buckets_of(groups)
         elif self.time in groups.columns and not self.bucket:
             months = months_of(groups, self.time, F.max(self._month_number()).alias("number"))
             wanted = _in_parts({month.month: month.number for month in months}) & within(months)
-        return join_null_safe(self._current(wanted), groups, groups.columns, "left_semi")
+        as_stored = (F.col(name).try_cast(self.schema[name].dataType).alias(name) for name in groups.columns)
+        return self._current(wanted, KeyFilter(groups.select(*as_stored)))
 
     def keys_changed_by(self, batch: str) -> DataFrame:
         """The keys that an applied batch inserted, updated or deleted."""
@@ -125,7 +136,7 @@ class KeyedTable:
         if self.has(batch):
             return
         self._append(newest_per_key(rows, self.keys, self.version) if self.version else rows, _label(batch), deleted)
-        if self._is_due_for_snapshot():
+        if self._is_due_for_snapshot() and not self._as_stored().in_shares:
             # A versioned table keeps its deletions, so that no older row can revive their keys.
             latest = self._latest(F.lit(True))
             self._append(latest if self.version else latest.where(~F.col(_DELETED)), _SNAPSHOT, _DELETED)
@@ -137,10 +148,13 @@ class KeyedTable:
 
     def accumulate(self, batch: str, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold a batch's totals, one row per key, into the stored ones. `combine` makes one row of a key's rows."""
-        if self.exists() and not self.has(batch):
+        in_shares = self._as_stored().in_shares
+        if self.exists() and not self.has(batch) and not in_shares:
             totals = materialise(totals)
             totals = combine(totals.unionByName(self.read_matching(totals.select(*self.keys))))
         self.merge(batch, totals)
+        if in_shares and self._is_due_for_snapshot():
+            self._append(combine(self.read()), _SNAPSHOT)
 
     def replace_groups(self, batch: str, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some groups, which are given by all or some of the key columns."""
@@ -173,18 +187,22 @@ class KeyedTable:
         changes = after.withColumn(_DELETED, F.lit(False)).unionByName(gone.withColumn(_DELETED, F.lit(True)))
         self.merge(batch, changes, _DELETED)
 
-    def _current(self, wanted: Column) -> DataFrame:
+    def _current(self, wanted: Column, groups: KeyFilter | None = None) -> DataFrame:
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        return self._latest(wanted).where(~F.col(_DELETED)).select(*self.schema.names)
+        return self._latest(wanted, groups).where(~F.col(_DELETED)).select(*self.schema.names)
 
-    def _latest(self, wanted: Column) -> DataFrame:
+    def _latest(self, wanted: Column, groups: KeyFilter | None = None) -> DataFrame:
         """The row or deletion that counts per key. Only changed keys are aggregated; the others pass through."""
+
+        def rows_in(*folders: str) -> DataFrame:
+            rows = self._scan(*folders).where(wanted).drop(_PART, _BUCKET)
+            return groups.candidates(rows) if groups else rows
+
         first, *later = _since_snapshot(self._folders())
-        snapshot = self._scan(first).where(wanted).drop(_PART, _BUCKET)
-        if not later:
-            return snapshot
-        changes = self._scan(*later).where(wanted).drop(_PART, _BUCKET)
+        if not later or self._as_stored().in_shares:
+            return rows_in(first, *later)
+        snapshot, changes = rows_in(first), rows_in(*later)
         changed_keys = changes.select(*self.keys)
         if self.version:
             contenders = snapshot.where(F.col(self.version[0]).isNotNull())
@@ -192,6 +210,10 @@ class KeyedTable:
         unchanged = join_null_safe(snapshot, changed_keys, self.keys, "left_anti")
         return unchanged.unionByName(newest_per_key(changes, self.keys, self.version or [_NUMBER]))
 
+    def _as_stored(self) -> KeyedTable:
+        """An existing table as its layout file describes it, which overrules the options given later."""
+        return KeyedTable.open(self.spark, self.path) if self.exists() else self
+
     def _folders(self) -> list[str]:
         """The finished folders, in order. One that was seen finished is not probed again."""
         root, seen = self._root, self._seen_finished
@@ -225,8 +247,7 @@ class KeyedTable:
         return _in_parts({str(number): number for number, _ in named}) & any_of(in_pages)
 
     def _bucket_number(self) -> Column:
-        stored = KeyedTable.open(self.spark, self.path) if self.exists() else self
-        return F.pmod(F.xxhash64(self.bucket), F.lit(stored.buckets))
+        return F.pmod(F.xxhash64(self.bucket), F.lit(self._as_stored().buckets))
 
     def _month_number(self) -> Column:
         return F.unix_date(F.trunc(day_of(self.time), "month")).cast("long")
@@ -250,7 +271,7 @@ class KeyedTable:
     def _write_layout(self) -> None:
         if not self._root.exists(_LAYOUT) and self._root.find("*"):
             raise FileExistsError(f"{self.path} holds something other than a stored table, so it is left as it is")
-        layout = {name: getattr(self, name) for name in ("keys", "time", "bucket", "buckets", "version")}
+        layout = {name: getattr(self, name) for name in ("keys", "time", "bucket", "buckets", "version", "in_shares")}
         self._root.write_text(_LAYOUT, json.dumps(layout | {"schema": self.schema.jsonValue()}))
 
     def _append(self, rows: DataFrame, label: str, deleted: str | None = None) -> None:
@@ -260,8 +281,11 @@ class KeyedTable:
         number = max(numbers, default=0) + 1
         marks = {_DELETED: F.col(deleted) if deleted else F.lit(False), _NUMBER: F.lit(number)}
         marks |= self._place(in_subfolders=label == _SNAPSHOT or not numbers)
-        # Rebalancing gathers small parts into one task and spreads a large one over many.
-        rows = rows.withColumns(marks).select(*self.schema.names, *marks).hint("rebalance", _BUCKET)
+        rows = rows.withColumns(marks).select(*self.schema.names, *marks)
+        # Rebalancing gathers small parts into one task and spreads a large one over many. Shares come straight from
+        # an aggregation, which has spread them evenly.
+        if not self._as_stored().in_shares:
+            rows = rows.hint("rebalance", _BUCKET)
         if self.time or self.bucket:
             rows = rows.sortWithinPartitions(_PART, _BUCKET, self.bucket or self.time)
         folder = f"{self.path}/{_FOLDER}={number:010d}-{label}"

@@ -23,9 +23,11 @@ from tarncast.forecasting import standard
 from tarncast.forecasting.ensemble import FORECAST_DAY, SITE_ISSUE, reason_to_withhold, simulate
 from tarncast.functions.dates import horizon_days
 from tarncast.functions.values import repeatable_mean
+from tarncast.models.samples import by_site
 from tarncast.models.site_fits import load_models
 from tarncast.operators import coverage, weather
 from tarncast.operators.sites import with_site_column
+from tarncast.operators.skew import Lookup
 from tarncast.settings import BLOOM_PRODUCT, DEFAULT_SEED, STANDARD_DESIGN, EnsembleDesign, Product
 from tarncast.sources import archives, files
 from tarncast.sources.csv_files import read_written_csv, write_csv, write_csv_per_value
@@ -73,7 +75,7 @@ class LiveForecasts(LiveTable):
             keys=[*FORECAST_DAY, "driver_member"],
             time="reference_datetime",
             aggregates={name: F.sum(name) for name in ("n_rows", *weather.EXACT_TOTALS)},
-            summary=Summary(self._outcomes, SITE_ISSUE, on_change=self._publish),
+            summary=Summary(self._outcomes, SITE_ISSUE, on_change=self._publish, of_shares=True),
         )
 
     def read(self) -> DataFrame:
@@ -113,25 +115,27 @@ class LiveForecasts(LiveTable):
             }
         )
 
-    def _outcomes(self, cells: DataFrame) -> DataFrame:
+    def _outcomes(self, shares: DataFrame) -> DataFrame:
         """Per run, `n_present` of its cells, any `reason` to withhold it, its `depth_m` and its forecast `days`."""
-        cells, design = materialise(cells), self._design
-        runs = cells.groupBy(*SITE_ISSUE).agg(F.count("driver_member").alias("n_present"))
+        days, design = materialise(_count_days(shares)), self._design
+        runs = days.groupBy(*SITE_ISSUE).agg(F.sum("n_present").alias("n_present"))
         runs = runs.join(self._models.select("site_id", "status"), "site_id", "left").fillna({"status": "no_model"})
         reason = reason_to_withhold(F.col("n_present"), design.weather_members * design.days)
         runs = runs.select(*SITE_ISSUE, "n_present", reason)
-        ready = cells.join(runs.where(F.col("reason").isNull()), list(SITE_ISSUE), "left_semi")
-        outcomes = runs.join(self._forecasts(ready), list(SITE_ISSUE), "left")
+        ready = Lookup(runs.where(F.col("reason").isNull()).select(*SITE_ISSUE), *SITE_ISSUE).select(shares)
+        # The calendar bounds a site's cells, and this one shuffle serves every step up to its forecasts.
+        cells = self._combine(by_site(ready))
+        outcomes = runs.join(self._forecasts(cells, days), list(SITE_ISSUE), "left")
         return self._validated(materialise(with_site_column(outcomes, self._sites, "depth_m")))
 
-    def _forecasts(self, cells: DataFrame) -> DataFrame:
+    def _forecasts(self, cells: DataFrame, counted_days: DataFrame) -> DataFrame:
         ahead = cells.withColumn("horizon", horizon_days()).where(F.col("horizon") > 0)
         features = weather.flag_bright_days(weather.features_of_exact_totals(ahead), self._design.high_radiation)
         members = simulate(features.dropna(subset="driver_member"), self._models, self._seed, self._design)
         means = members.groupBy(*FORECAST_DAY).agg(
             F.count("prediction").alias("n_members"), repeatable_mean("prediction").alias("prob")
         )
-        days = means.join(ahead.groupBy(*FORECAST_DAY).agg(F.sum("n_rows").alias("n_weather_rows")), list(FORECAST_DAY))
+        days = means.join(counted_days, list(FORECAST_DAY))
         day = F.struct("datetime", "n_weather_rows", "n_members", "prob")
         return days.groupBy(*SITE_ISSUE).agg(F.sort_array(F.collect_list(day)).alias("days"))
 
@@ -162,6 +166,15 @@ class LiveForecasts(LiveTable):
         write_csv_per_value(report, f"{self._output}/run_status", "reference_datetime")
 
 
+def _count_days(shares: DataFrame) -> DataFrame:
+    """Per forecast day, its `n_weather_rows` and `n_present` members. As a bit, a member counts once in any shares."""
+    words = shares.groupBy(*FORECAST_DAY, F.shiftright("driver_member", 6)).agg(
+        F.bit_or(F.expr("shiftleft(1L, driver_member % 64)")).alias("present"), F.sum("n_rows").alias("n_rows")
+    )
+    n_present = F.sum(F.coalesce(F.bit_count("present"), F.lit(0)))
+    return words.groupBy(*FORECAST_DAY).agg(n_present.alias("n_present"), F.sum("n_rows").alias("n_weather_rows"))
+
+
 def _days_to_publish(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("reason").isNull()).select(*SITE_ISSUE, "depth_m", F.inline("days"))
 

@@ -2,8 +2,8 @@
 
 A row may come months late and still counts, so no watermark could ever retire a key, and Spark's state store
 would end up holding the whole history on the executors. The totals live in a stored table instead. A micro-batch
-is reduced on its own and then combined with just the stored rows that it touches. It is merged under its number
-in the stream's checkpoint, so a restart neither loses nor doubles a row.
+is reduced on its own and then combined with just the stored rows that it touches, or stored beside them as a share.
+It is merged under its number in the stream's checkpoint, so a restart neither loses nor doubles a row.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tarncast.operators.keys import join_null_safe
 from tarncast.sources import files
 from tarncast.sources.feeds import Feed
 from tarncast.sources.keyed_table import BUCKETS, KeyedTable
@@ -32,6 +33,8 @@ class Summary:
         on_change: is given the summary's keys that a micro-batch changed, once they are stored. After a crash it is
             given the same keys again.
         buckets: the number of parts of both tables if the groups span all time.
+        of_shares: whether `make` takes a key's totals in several rows and adds them up itself. A micro-batch then
+            stores just its own share. The aggregates must hold for any number of shares.
     """
 
     make: Callable[[DataFrame], DataFrame]
@@ -39,6 +42,7 @@ class Summary:
     more_keys: Sequence[str] = ()
     on_change: Callable[[DataFrame], None] | None = None
     buckets: int = BUCKETS
+    of_shares: bool = False
 
 
 class LiveTable:
@@ -66,7 +70,8 @@ class LiveTable:
         # A summary over all time reads its groups whole, so such tables are cut by group rather than by month.
         by_group = summary and time not in summary.group
         self._parts = {"bucket": summary.group[0], "buckets": summary.buckets} if by_group else {"time": time}
-        self._totals = KeyedTable.shaped_like(shape, f"{folder}/totals", keys, **self._parts)
+        in_shares = summary is not None and summary.of_shares
+        self._totals = KeyedTable.shaped_like(shape, f"{folder}/totals", keys, in_shares=in_shares, **self._parts)
         self._result = None if summary else self._totals
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -104,7 +109,9 @@ class LiveTable:
         if table := self._stored_result():
             if not table.has(batch):
                 touched = materialise(self._totals.keys_changed_by(batch).select(*self._summary.group).distinct())
-                table.replace_groups(batch, touched, self._summary.make(self._totals.read_matching(touched)))
+                # The summary has far fewer rows than the totals, so that is where untouched groups are dropped.
+                rows = self._summary.make(self._totals.read_around(touched))
+                table.replace_groups(batch, touched, join_null_safe(rows, touched, touched.columns, "left_semi"))
         else:
             rows, keys = self._summary.make(self._totals.read()), [*self._summary.group, *self._summary.more_keys]
             table = KeyedTable.shaped_like(rows, f"{self._folder}/summary", keys, **self._parts)

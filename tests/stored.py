@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 
 def fingerprint(folder: Path) -> dict[str, int]:
     """Every file below a folder with the time of its last change."""
@@ -21,3 +24,18 @@ def csv_lines(folder: Path) -> tuple[list[str], list[list[str]]]:
             parts.append(list(csv.reader(text, strict=True)))
     assert all(part[0] == parts[0][0] for part in parts)
     return parts[0][0], [row for part in parts for row in part[1:]]
+
+
+def shuffled_rows(spark: SparkSession, query: Callable[[SparkSession], DataFrame]) -> int:
+    """How many rows a query writes to shuffles in a session in which no table is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = query(session)
+    rows.collect()
+
+    def written(step) -> int:
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written(step.children().apply(place)) for place in range(step.children().size()))
+
+    return written(rows._jdf.queryExecution().executedPlan())

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tarncast.forecasting.standard import RULES
 from tarncast.jobs import readings, site_models, submissions, weather
-from tarncast.operators.keys import during
+from tarncast.operators.keys import KeyFilter, during
 from tarncast.operators.weather import history_features
 from tarncast.plans import definitions
 from tarncast.sources.keyed_table import KeyedTable
 from tarncast.sources.schemas import OBSERVATION_UPDATES
 from tests.comparing import assert_same_rows, frame, run_sql
-from tests.stored import fingerprint
+from tests.stored import fingerprint, shuffled_rows
 from tests.tables import LINES, QUOTED, rows_of
 
 ROWS = "day date, depth double, value int, gone boolean"
@@ -201,3 +201,39 @@ def test_a_hundred_sites_of_a_large_table_cost_a_small_share_of_its_rows(spark,
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 0.04 * 3_000_000
     assert table.read_matching(session.range(2000).selectExpr("nullif(string(id), '0') AS site_id")).count() == 199_900
+
+
+@pytest.mark.parametrize("words", [1, 64, 2**20])
+def test_a_key_filter_of_any_size_loses_no_key_and_no_row(spark, words):
+    rows = spark.range(2000).selectExpr("id", "nullif(string(id % 500), '0') AS name", "if(id < 500, -0D, 0D) AS depth")
+    keys = KeyFilter(rows.where("id < 20").select("name", "depth"), words)
+    candidates, others = ([row.id for row in side(rows).collect()] for side in (keys.candidates, keys.others))
+    assert set(candidates) >= {number for number in range(2000) if number % 500 < 20}
+    assert sorted(candidates + others) == list(range(2000))
+
+
+def test_reading_a_few_keys_shuffles_neither_the_rest_of_their_months_nor_earlier_changes(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("id", "date_add('2025-01-01', int(id % 90)) AS day", "1 AS value")
+    table = KeyedTable.shaped_like(rows, str(tmp_path), ["id", "day"], time="day")
+    table.start_with(rows)
+    table.merge("half", rows.where("id % 2 = 0").withColumn("value", F.lit(2)))
+
+    def read(session):
+        wanted = session.range(0, 30_000, 301).selectExpr("int(id)", "date_add('2025-01-01', int(id % 90)) AS day")
+        return KeyedTable.open(session, str(tmp_path)).read_matching(wanted)
+
+    assert sorted(read(spark).select("id", "value").collect()) == [(key, 2 - key % 2) for key in range(0, 30_000, 301)]
+    assert shuffled_rows(spark, read) < 3000
+
+
+@pytest.mark.parametrize("in_shares, n_rows", [(True, [1, 2, 1, 2]), (False, [1, 1, 1, 1])])
+def test_totals_add_up_across_snapshots_in_the_form_that_the_table_began_with(spark, tmp_path, in_shares, n_rows):
+    def add_up(rows):
+        return rows.groupBy("day", "depth").agg(F.sum("value").cast("int").alias("value"))
+
+    share = rows_of(spark, [(date(2025, 1, 1), None, 3, False)], ROWS).drop("gone")
+    for batch, expected in enumerate(n_rows):
+        table = small_table(spark, tmp_path, in_shares=in_shares if batch == 0 else not in_shares, snapshot_every=2)
+        for _ in range(2):
+            table.accumulate(str(batch), share, add_up)
+        assert table.read().agg(F.count("*"), F.sum("value")).first() == (expected, 3 * (batch + 1))
