@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarncast.forecasting.ensemble import FORECAST_DAY
 from tarncast.functions.dates import day_of
+from tarncast.models.samples import by_site
 from tarncast.models.site_fits import fit_sites, load_models, predict
 from tarncast.operators import coverage, weather
 from tarncast.operators.training import training_days
@@ -57,8 +58,11 @@ def bloom_outlook(
         days = training_days(inputs.observations, inputs.daily_features, before=cutoff)
         files.write_table(fit_sites(days), f"{folder}/models")
     models = load_models(inputs.spark, f"{folder}/models")
+    keys = [*FORECAST_DAY, "parameter"]
 
-    def outlook(totals: DataFrame) -> DataFrame:
+    def outlook(shares: DataFrame) -> DataFrame:
+        # One shuffle serves adding the shares up, the join with the models and the mean over the members.
+        totals = by_site(shares).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in weather.TOTALS))
         days = predict(weather.features_of_totals(totals), models).groupBy(*FORECAST_DAY)
         return days.agg(F.count("probability").alias("n_driver_members"), F.avg("probability").alias("prediction"))
 
@@ -69,8 +73,8 @@ def bloom_outlook(
     return LiveTable(
         inputs.follow("driver_forecast").map(totals_ahead),
         folder,
-        keys=[*FORECAST_DAY, "parameter"],
+        keys=keys,
         time="reference_datetime",
         aggregates={name: F.sum(name) for name in weather.TOTALS},
-        summary=Summary(outlook, FORECAST_DAY),
+        summary=Summary(outlook, FORECAST_DAY, of_shares=True),
     )
