@@ -20,12 +20,13 @@ from tarncast.models.newton import OK
 from tarncast.models.samples import by_site
 from tarncast.models.site_fits import fit_sites, for_every
 from tarncast.operators import coverage, training, versions
-from tarncast.operators.keys import during
-from tarncast.operators.observations import series
+from tarncast.operators.keys import KeyFilter, during
+from tarncast.operators.observations import TARGET_KEY, series
 from tarncast.operators.weather import SITE_DAY
 from tarncast.settings import DEFAULT_SEED, PREDICTORS, TRAINING_START
 from tarncast.sources import archives, files
 from tarncast.sources.inputs import Inputs
+from tarncast.sources.workspace import materialise
 
 
 class Replay(NamedTuple):
@@ -54,10 +55,10 @@ class Replay(NamedTuple):
 def replay(inputs: Inputs, output: str, issue_dates: Sequence[date] | None = None, seed: int = DEFAULT_SEED) -> Replay:
     """Replay the issue dates, by default all that have a weather run. A rerun replaces only its own dates."""
     runs = inputs.weather_runs
+    wanted = runs if issue_dates is None else coverage.runs_for(runs, issue_dates)
+    issues = materialise(wanted.select("site_id", coverage.issue_date().alias("reference_datetime")).distinct())
     if issue_dates is None:
-        issue_dates = sorted(day for (day,) in runs.select(coverage.issue_date()).distinct().collect())
-    issued = coverage.issue_date().alias("reference_datetime")
-    issues = coverage.runs_for(runs, issue_dates).select("site_id", issued).distinct()
+        issue_dates = sorted(day for (day,) in issues.select("reference_datetime").distinct().collect())
 
     def save(rows: DataFrame, name: str) -> DataFrame:
         archives.replace_issue_dates(rows, f"{output}/{name}", issue_dates, files.FINISHED_MARKER)
@@ -75,9 +76,7 @@ def _days_as_known(inputs: Inputs, issues: DataFrame) -> DataFrame:
     Labels are counted per day and span of issue dates that knew them, before they meet the issue dates. The calendar
     thus bounds a site's rows, whatever its number of depths and corrections.
     """
-    history = versions.starting_versions(series(during(inputs.observations, TRAINING_START)))
-    history = versions.with_updates(history, series(during(inputs.read("observation_updates"), TRAINING_START)))
-    targets = training.complete_targets(history.withColumn("y", binary_label("observation")))
+    targets = training.complete_targets(_label_history(inputs).withColumn("y", binary_label("observation")))
     span = [_first_noon_after("valid_from").alias("first_issue"), _first_noon_after("valid_to").alias("end_issue")]
     weather = training.complete_weather(during(inputs.daily_features, TRAINING_START))
     counted = training.count_labels(targets, [*SITE_DAY, *span]).join(weather, list(SITE_DAY))
@@ -88,5 +87,14 @@ def _days_as_known(inputs: Inputs, issues: DataFrame) -> DataFrame:
     return days.agg(F.sum("n").alias("n"), F.sum("n_events").alias("n_events"))
 
 
+def _label_history(inputs: Inputs) -> DataFrame:
+    """Every version of the bloom labels. Most are never updated, and their one version needs no ordering."""
+    labels = series(during(inputs.observations, TRAINING_START))
+    updates = series(during(inputs.read("observation_updates"), TRAINING_START))
+    updated = KeyFilter(updates.select(*TARGET_KEY))
+    revised = versions.with_updates(versions.starting_versions(updated.candidates(labels)), updates)
+    return versions.starting_versions(updated.others(labels)).unionByName(revised)
+
+
 def _first_noon_after(time: str) -> Column:
     return day_of(F.col(time) + F.expr("INTERVAL 12 HOURS"))

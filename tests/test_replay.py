@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tarncast.forecasting.ensemble import issue_weather, simulate
 from tarncast.jobs import readings
-from tarncast.jobs.replay import replay
+from tarncast.jobs.replay import _days_as_known, replay
 from tarncast.jobs.site_models import fit_every_site
 from tarncast.operators import versions
 from tarncast.operators.keys import during
 from tarncast.settings import BLOOM
+from tarncast.sources.inputs import Inputs
 from tarncast.sources.schemas import OBSERVATION_UPDATES, OBSERVATIONS
 from tests.comparing import assert_same_rows
-from tests.stored import fingerprint
+from tests.stored import fingerprint, shuffled_rows
 from tests.tables import rows_of
 
 ISSUED, LATER = date(2025, 7, 2), date(2026, 2, 1)
@@ -67,3 +68,26 @@ def test_a_replay_equals_the_daily_ensemble_on_what_was_known_before_noon(awkwar
     assert_same_rows(again.members, members.select(again.members.columns))
     fit, first = (rows.where("site_id = 'alder'").first() for rows in (models, again.forecasts.orderBy("datetime")))
     assert first[2:6] == (ISSUED + timedelta(1), fit.n, fit.n_events, pytest.approx(fit.sigma))
+
+
+def rarely_corrected(spark) -> Inputs:
+    """A site with labels of 0 at 100 depths on 200 days of 2024. Twenty of them are corrected to 1."""
+    day = "CAST(date_add('2024-01-01', int(id % 200)) AS timestamp_ntz) AS datetime"
+    key = [day, "'a' AS site_id", "double(id DIV 200) AS depth_m", f"'{BLOOM}' AS variable"]
+    arrival = ["id AS update_id", "TIMESTAMP_NTZ '2025-01-01' AS received_at"]
+    features = [f"1 AS {name}" for name in ("air_temperature", "shortwave", "longwave", "cumul_wind", "high_rad")]
+    return Inputs(
+        spark,
+        observations=spark.range(20_000).selectExpr(*key, "0D AS observation"),
+        observation_updates=spark.range(20).selectExpr(*arrival, *key, "1D AS observation", "false AS withdrawn"),
+        daily_features=spark.range(200).selectExpr(*key[:2], *features),
+    )
+
+
+def test_a_replay_orders_the_versions_of_corrected_labels_only(spark):
+    def known_days(session):
+        issues = session.range(1).select(F.lit("a").alias("site_id"), F.lit(ISSUED).alias("reference_datetime"))
+        return _days_as_known(rarely_corrected(session), issues)
+
+    assert known_days(spark).agg(F.count("*"), F.sum("n"), F.sum("n_events")).first() == (200, 20_000, 20)
+    assert shuffled_rows(spark, known_days) < 2 * 20_000
