@@ -203,11 +203,15 @@ class KeyedTable:
         if not later or self._as_stored().in_shares:
             return rows_in(first, *later)
         snapshot, changes = rows_in(first), rows_in(*later)
-        changed_keys = changes.select(*self.keys)
+        changed_keys, untouched = changes.select(*self.keys), snapshot.limit(0)
+        if not groups:
+            # Only the rows that may have changed are joined, so most of a whole table is never shuffled.
+            changed = KeyFilter(changed_keys)
+            snapshot, untouched = changed.candidates(snapshot), changed.others(snapshot)
         if self.version:
             contenders = snapshot.where(F.col(self.version[0]).isNotNull())
             changes = changes.unionByName(join_null_safe(contenders, changed_keys, self.keys, "left_semi"))
-        unchanged = join_null_safe(snapshot, changed_keys, self.keys, "left_anti")
+        unchanged = join_null_safe(snapshot, changed_keys, self.keys, "left_anti").unionByName(untouched)
         return unchanged.unionByName(newest_per_key(changes, self.keys, self.version or [_NUMBER]))
 
     def _as_stored(self) -> KeyedTable:

@@ -16,6 +16,7 @@ from tarncast.operators import versions
 from tarncast.operators.keys import during
 from tarncast.settings import BLOOM
 from tarncast.sources.inputs import Inputs
+from tarncast.sources.keyed_table import KeyedTable
 from tarncast.sources.schemas import OBSERVATION_UPDATES, OBSERVATIONS
 from tests.comparing import assert_same_rows
 from tests.stored import fingerprint, shuffled_rows
@@ -91,3 +92,9 @@ def test_a_replay_orders_the_versions_of_corrected_labels_only(spark):
 
     assert known_days(spark).agg(F.count("*"), F.sum("n"), F.sum("n_events")).first() == (200, 20_000, 20)
     assert shuffled_rows(spark, known_days) < 2 * 20_000
+
+
+def test_reading_a_history_shuffles_none_of_its_uncorrected_bulk(spark, tmp_path):
+    history = readings.record_versions(rarely_corrected(spark), str(tmp_path))
+    assert history.agg(F.count("*"), F.count("valid_from"), F.count("valid_to")).first() == (20_020, 20, 20)
+    assert shuffled_rows(spark, lambda session: KeyedTable.open(session, f"{tmp_path}/reading_history").read()) < 1000
