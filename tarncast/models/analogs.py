@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ N_ANALOGS = 25
 _LEAST_SPAN = 1e-6
 _DISTANCE_DIGITS = 9
 _DISTANCES_AT_ONCE = 2**16
+# In this order, a site's record comes before its runs.
+_GROUP = ("site_id", "is_run", "reference_datetime")
 _FORECASTS = (
     "site_id string, reference_datetime date, datetime date, "
     "n_driver_members bigint, prediction double, mean_distance double"
@@ -26,27 +30,45 @@ def analog_forecast(days: DataFrame, members: DataFrame, n_analogs: int = N_ANAL
     """Per site, issue date and valid day, the mean bloom rate and distance of each member's nearest `training_days`.
 
     Each feature counts in units of its sd in the site's record, and the earlier day wins a tie. A site needs
-    `n_analogs` days. One search compares one run with one site's record, and the calendar bounds both.
+    `n_analogs` days. Days and members meet in one shuffle by site. One search compares one run with one site's
+    record, and the calendar bounds both.
     """
-    entry = F.struct("datetime", *ANALOG_FEATURES, (F.col("n_events") / F.col("n")).alias("rate"))
-    records = days.groupBy("site_id").agg(F.sort_array(F.collect_list(entry)).alias("record"))
-    runs = members.dropna(subset=ANALOG_FEATURES).groupBy("site_id", "reference_datetime")
-    runs = runs.agg(F.sort_array(F.collect_list(F.struct("datetime", *ANALOG_FEATURES))).alias("members"))
+    columns, rate = ["site_id", "datetime", *ANALOG_FEATURES], F.col("n_events") / F.col("n")
+    records = days.select(*columns, rate.alias("rate"), F.lit(False).alias("is_run"))
+    runs = members.dropna(subset=["site_id", *ANALOG_FEATURES])
+    runs = runs.select(*columns, "reference_datetime", F.lit(True).alias("is_run"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for site_id, issued, run, record in zip(*batch.columns):
-                valid, day, n = np.unique(run.values.field("datetime"), return_inverse=True, return_counts=True)
-                means = (np.bincount(day, each) / n for each in _nearest(run.values, record.values, n_analogs))
-                columns = [pa.repeat(site_id, len(n)), pa.repeat(issued, len(n)), valid, n, *means]
-                yield pa.record_batch(columns, names=[column.split()[0] for column in _FORECASTS.split(", ")])
+        for _, groups in groupby(_whole_groups(batches), lambda rows: rows["site_id"][0]):
+            record = next(groups)
+            if record["is_run"][0].as_py() or len(record) < n_analogs:
+                continue
+            for run in groups:
+                valid, day, n = np.unique(run["datetime"], return_inverse=True, return_counts=True)
+                means = (np.bincount(day, each) / n for each in _nearest(run, record, n_analogs))
+                keys = (pa.repeat(run[name][0], len(n)) for name in ("site_id", "reference_datetime"))
+                names = [column.split()[0] for column in _FORECASTS.split(", ")]
+                yield pa.record_batch([*keys, valid, n, *means], names=names)
 
-    return runs.join(records.where(F.size("record") >= n_analogs), "site_id").mapInArrow(search, _FORECASTS)
+    by_site = records.unionByName(runs, allowMissingColumns=True).repartition("site_id")
+    return by_site.sortWithinPartitions(*_GROUP, "datetime", *ANALOG_FEATURES, "rate").mapInArrow(search, _FORECASTS)
 
 
-def _nearest(members: pa.StructArray, record: pa.StructArray, n_analogs: int) -> tuple[np.ndarray, np.ndarray]:
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches, cut anew so that each holds one record or one run."""
+
+    def pieces(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        ends = {end for name in _GROUP for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        return [batch[start:end] for start, end in pairwise([0, *sorted(ends)])]
+
+    every_piece = (piece for batch in batches for piece in pieces(batch))
+    for _, group in groupby(every_piece, lambda piece: [piece[name][0].as_py() for name in _GROUP]):
+        yield pa.concat_batches(list(group))
+
+
+def _nearest(members: pa.RecordBatch, record: pa.RecordBatch, n_analogs: int) -> tuple[np.ndarray, np.ndarray]:
     """For each member, the mean rate and the mean distance of its analogs."""
-    ahead, past = (np.array([rows.field(name) for name in ANALOG_FEATURES]) for rows in (members, record))
+    ahead, past = (np.array([rows[name] for name in ANALOG_FEATURES]) for rows in (members, record))
     varies = np.ptp(past, axis=1) >= _LEAST_SPAN
     sd = past[varies].std(axis=1, ddof=1, keepdims=True)
     ahead, past, rates, distances = ahead[varies] / sd, past[varies] / sd, [], []
@@ -57,6 +79,6 @@ def _nearest(members: pa.StructArray, record: pa.StructArray, n_analogs: int) ->
         nearer, tied = rounded < farthest, rounded == farthest
         chosen = nearer | tied & (tied.cumsum(axis=1) <= n_analogs - nearer.sum(axis=1, keepdims=True))
         analogs = np.nonzero(chosen)[1].reshape(-1, n_analogs)
-        rates.append(record.field("rate").to_numpy()[analogs].mean(axis=1))
+        rates.append(record["rate"].to_numpy()[analogs].mean(axis=1))
         distances.append(np.take_along_axis(distance, analogs, axis=1).mean(axis=1))
     return np.concatenate(rates), np.concatenate(distances)

@@ -16,6 +16,8 @@ from tarncast.sources.schemas import FORECAST_SUMMARIES, OBSERVATIONS
 from tests.tables import DAY, rows_of
 
 FEATURES = "cumul_wind double, longwave double, shortwave double"
+DAYS = f"site_id string, datetime date, {FEATURES}, n long, n_events long"
+MEMBERS = f"site_id string, reference_datetime date, datetime date, {FEATURES}"
 
 
 def may(day: int, hour: int = 0) -> datetime:
@@ -36,6 +38,36 @@ def test_the_earlier_day_wins_a_tie_for_the_last_analog_and_a_constant_feature_i
     assert [row[3:] for row in forecast.collect()] == [pytest.approx((1, (1 / 4 + 2 / 4) / 25, distance))]
 
 
+def test_days_and_members_meet_in_one_shuffle(spark, capsys):
+    days = rows_of(spark, [("a", date(2024, 2, 1), 1, 300, 100, 1, 0)], DAYS)
+    members = rows_of(spark, [("a", date(2025, 5, 1), date(2025, 5, 2), 1, 300, 100)], MEMBERS)
+    analog_forecast(days, members).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 10_000])
+def test_analogs_of_odd_rows_do_not_depend_on_where_batches_end(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    # Winds of 0, 1 and 2 have an sd of 1, and the bloom rate is a quarter of the wind.
+    record = [(date(2024, 2, 1) + wind * DAY, wind, 300, 100, 4, wind) for wind in range(3)]
+    days = [(site, *day) for site in ("a", "", "no_runs", None) for day in record] + [("too_short", *record[0])]
+    first, second, valid = date(2025, 5, 1), date(2025, 5, 2), date(2025, 5, 3)
+    winds = {first: [0, 0, 3, None], second: [3], None: [0]}
+    runs = [(issued, valid, wind, 300, 100) for issued in winds for wind in winds[issued]]
+    members = [(site, *member) for site in ("a", "", "no_record", "too_short", None) for member in runs]
+    days, members = rows_of(session, days, DAYS), rows_of(session, members, MEMBERS)
+
+    forecast = analog_forecast(days, members, n_analogs=2).collect()
+    expected = {first: (3, 5 / 24, 5 / 6), second: (1, 3 / 8, 3 / 2), None: (1, 1 / 8, 1 / 2)}
+    assert len(forecast) == 6
+    assert {row[:3]: row[3:] for row in forecast} == {
+        (site, issued, valid): pytest.approx(expected[issued]) for site in ("a", "") for issued in expected
+    }
+    assert not analog_forecast(days.limit(0), members, n_analogs=2).collect()
+    assert not analog_forecast(days, members.limit(0), n_analogs=2).collect()
+
+
 def test_a_model_earns_its_weight_only_from_days_before_the_issue_day(spark, tmp_path):
     forecasts = [
         ("sharp", may(1), may(2), 0.5),
