@@ -1,8 +1,9 @@
-"""An archive's ledger when attempts at one delivery overlap, and when delivered files go missing."""
+"""How a delivery is written, and an archive's ledger when attempts overlap or delivered files go missing."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from threading import Barrier
 
 import pytest
@@ -10,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tarncast.cli import main
 from tarncast.plans import definitions
-from tarncast.sources import archives, deliveries, files
+from tarncast.sources import archives, deliveries, files, schemas
 from tarncast.streaming import LIVE_TABLES
 from tests.comparing import assert_same_rows, run_sql
+from tests.tables import DAY, rows_of
 
 
 def crash() -> None:
@@ -32,6 +34,34 @@ def before_rename(patch: pytest.MonkeyPatch, number: int, interruption) -> None:
     patch.setattr(files.Folder, "rename", interrupted)
 
 
+def interleaved_runs(spark, n_runs: int):
+    """Weather rows whose run changes from row to row, with repeats, nulls and a run without a date."""
+    run_dates = [None, *(date(2025, 1, 1) + day * DAY for day in range(n_runs - 1))]
+    rows = [
+        (datetime(2025, 3, 1), site, "air_temperature", value, 0, run_date)
+        for site, value in (("a", 280.0), ("a", 280.0), ("", None), (None, 281.0))
+        for run_date in run_dates
+    ]
+    return rows_of(spark, rows, schemas.WEATHER_RUNS)
+
+
+def test_a_delivery_is_written_without_a_sort_and_leaves_the_session_as_it_is(spark, tmp_path):
+    runs, settings = interleaved_runs(spark, 5), spark.conf.getAll
+    archives.add_weather_runs(runs, str(tmp_path), "only")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and ") Sort" not in plan
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("n_runs", [5, 100])
+def test_odd_rows_come_back_from_one_file_per_run_however_many_runs_a_task_has(spark, tmp_path, n_runs):
+    runs = interleaved_runs(spark, n_runs)
+    archives.add_weather_runs(runs, str(tmp_path), "only")
+    assert len(list(tmp_path.glob("run_date=*/delivery=*/*.parquet"))) == n_runs
+    assert_same_rows(deliveries.read(spark, str(tmp_path), schemas.WEATHER_RUNS), runs.fillna(""))
+
+
 def test_a_retry_that_overtakes_a_stalled_attempt_doubles_no_row(awkward, tmp_path, monkeypatch):
     root, runs, was_new = str(tmp_path), awkward.weather_runs, []
     before_rename(monkeypatch, 1, lambda: was_new.append(archives.add_weather_runs(runs, root, "only")))
