fill_weather_gaps: hold a row per week instead of per day

Symptom: Filling gaps kept a wide row for every day in two aggregates and a sort, so tasks grow with the weather and spill.
Evidence: On 15.2 million rows the three steps peaked at 117, 134 and 101 MB in a task. Most of each row was its key, and the number of sorting tasks ignored the input size.
Fix: The days of a week share one row through both shuffles, and the series are dealt to a number of tasks that follows the row count. history_daily_means shares the weekly totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1301 -> 609 s, shuffle 3.22 -> 1.37 GB, spill 0.73 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 5706 -> 3832 s, shuffle 19.33 -> 8.44 GB, spill 7.16 -> 0.00 GB, read 3.21 -> 3.22 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 839 -> 260 MB; with hot keys, at 1 GB of input CPU 890 -> 916 s, shuffle 3.20 -> 1.37 GB, spill 0.80 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 839 -> 201 MB.

@@ -17,6 +17,9 @@ from tarncast.sources.files import save_table
 from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
 
+# A task that fills gaps sorts its days, and there are no more days than weather rows.
+_ROWS_PER_FILLING_TASK = 1_000_000
+
 
 def extract_training_weather(inputs: Inputs, output: str, start: date = TRAINING_START) -> DataFrame:
     """Replace the table `training_weather` with the past weather, from `start` on, of sites with a target series."""
@@ -26,7 +29,9 @@ def extract_training_weather(inputs: Inputs, output: str, start: date = TRAINING
 
 def store_filled_weather(inputs: Inputs, output: str) -> DataFrame:
     """Replace the table `filled_weather` with the past weather as unbroken daily series."""
-    return save_table(fill_gaps(daily_means(inputs.weather_history)), f"{output}/filled_weather")
+    history = inputs.weather_history
+    n_tasks = inputs.spark.sparkContext.defaultParallelism + history.count() // _ROWS_PER_FILLING_TASK
+    return save_table(fill_gaps(daily_means(history, n_tasks)), f"{output}/filled_weather")
 
 
 def refresh_features(inputs: Inputs, output: str, batch: str) -> KeyedTable:

@@ -13,6 +13,7 @@ from tarncast.functions.dates import day_of
 from tarncast.functions.values import summable_parts
 from tarncast.settings import HIGH_RADIATION, WEATHER_VARIABLES, ZERO_CELSIUS_IN_KELVIN
 
+SERIES = ("site_id", "variable")
 SITE_DAY = ("site_id", "datetime")
 MEMBER_DAY = ("site_id", "run_date", "datetime", "driver_member")
 TOTALS = tuple(f"{kind}_{feature}" for kind in ("sum", "n") for feature in WEATHER_VARIABLES)
@@ -31,6 +32,13 @@ def _by_site_day(history: DataFrame, *more: str) -> GroupedData:
     return history.groupBy("site_id", day_of("datetime").alias("datetime"), *more)
 
 
+def _totals_of(weekday: int) -> Column:
+    """Aggregate: a weekday's `n_values`, which is null if it has no rows, and their `total`."""
+    is_day, value = F.col("weekday") == weekday, F.col("prediction")
+    n_values = F.sum(F.when(is_day, value.isNotNull().cast("int")))
+    return F.struct(n_values.alias("n_values"), F.sum(F.when(is_day, value)).alias("total"))
+
+
 def flag_bright_days(days: DataFrame, threshold: Column | float = HIGH_RADIATION) -> DataFrame:
     """Set `high_rad`: 1 where the daily mean shortwave reaches the threshold, 0 below it, null if it is missing."""
     return days.withColumn("high_rad", (F.col("shortwave") >= threshold).cast("int"))
@@ -42,10 +50,25 @@ def in_model_units(mean: Column) -> Column:
     return mean - F.when(is_temperature, ZERO_CELSIUS_IN_KELVIN).otherwise(0.0)
 
 
-def daily_means(history: DataFrame) -> DataFrame:
-    """The count and mean of values per site, day and variable."""
-    return _by_site_day(history, "variable").agg(
-        F.count("prediction").alias("n_values"), in_model_units(F.avg("prediction")).alias("prediction")
+def daily_means(history: DataFrame, n_partitions: int | None = None) -> DataFrame:
+    """The count and mean of values per site, day and variable.
+
+    A day's totals are far smaller than its key, so the days of a week share one row until all shuffles are done.
+    With `n_partitions`, each series of a site and variable ends up whole in one of so many partitions.
+    """
+    # Rows without a time count as the first day of a null week.
+    dated = history.withColumn("weekday", F.coalesce(F.weekday(day_of("datetime")), F.lit(0)))
+    by_week = dated.groupBy(*SERIES, F.date_sub(day_of("datetime"), "weekday").alias("monday"))
+    weeks = by_week.agg(F.array(*map(_totals_of, range(7))).alias("days"))
+    if n_partitions is not None:
+        weeks = weeks.repartition(n_partitions, *SERIES)
+    days = weeks.select(*SERIES, "monday", F.posexplode("days").alias("weekday", "day"))
+    return days.where(F.col("day.n_values").isNotNull()).select(
+        "site_id",
+        F.date_add("monday", "weekday").alias("datetime"),
+        "variable",
+        "day.n_values",
+        in_model_units(F.try_divide("day.total", "day.n_values")).alias("prediction"),
     )
 
 

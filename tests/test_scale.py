@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarncast.forecasting import summaries
+from tarncast.jobs import weather as weather_jobs
 from tarncast.models.diagnostics import residuals
 from tarncast.operators import training
+from tarncast.operators.gaps import fill_gaps
 from tarncast.operators.observations import binary_targets, series
 from tarncast.operators.skew import Lookup, ordered_slices
-from tarncast.operators.weather import history_features
+from tarncast.operators.weather import daily_means, history_features
 from tarncast.plans import catalogue
 from tarncast.session import TUNING
 from tarncast.settings import BLOOM, WEATHER_VARIABLES
+from tarncast.sources.inputs import Inputs
 from tarncast.sources.keyed_table import KeyedTable
 from tarncast.sources.workspace import materialise
 from tarncast.verification import comparison, ensembles, pairing, probabilities
@@ -168,3 +171,33 @@ def test_a_batch_is_compared_with_its_own_span_of_a_stored_table(spark, tmp_path
         table.merge(batch, days)
     scans = re.findall(r"PushedFilters: .*", plan_of(table.read_matching(days.where("id >= 90").select("day")), capsys))
     assert sum("GreaterThanOrEqual(day,2025-04-01)" in scan for scan in scans) >= 2
+
+
+def daily_history(spark, n_sites: int) -> DataFrame:
+    """A value a day for ten weeks at every site."""
+    return spark.range(70 * n_sites, numPartitions=5).selectExpr(
+        "CAST(date_add(DATE '2024-01-01', CAST(id % 70 AS INT)) AS TIMESTAMP_NTZ) AS datetime",
+        "CAST(id DIV 70 AS STRING) AS site_id",
+        "IF(id < 70, 'snow', 'rain') AS variable",
+        "CAST(id AS DOUBLE) AS prediction",
+    )
+
+
+def test_series_are_shuffled_by_the_week_on_their_way_to_being_filled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    filled = fill_gaps(daily_means(daily_history(session, 5), 3))
+    assert len(filled.collect()) == 5 * 70
+    node, shuffled = filled._jdf.queryExecution().executedPlan(), []
+    while not node.children().isEmpty():
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+        node = node.children().head()
+    assert shuffled == [5 * 10, 5 * 10]
+
+
+def test_the_tasks_that_fill_gaps_multiply_with_the_weather(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(weather_jobs, "_ROWS_PER_FILLING_TASK", 1000)
+    filled = weather_jobs.store_filled_weather(Inputs(spark, driver_history=daily_history(spark, 300)), str(tmp_path))
+    assert filled.count() == 300 * 70
+    assert len(filled.inputFiles()) > 300 * 70 / 1000
